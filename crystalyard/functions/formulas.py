@@ -114,15 +114,13 @@ def _multiply_out(tokens: str) -> str:
             atoms: ARRAY<STRUCT<symbol: STRING, amount: {_DECIMAL}>>>),
         (walk, token) -> CASE
             WHEN token.symbol IN (')', ']') THEN named_struct(
-                'groups', concat(
-                    array(named_struct(
-                        'opener', IF(token.symbol = ')', '(', '['), 'amount', {scaled})),
-                    walk.groups),
+                'groups', array_prepend(walk.groups, named_struct(
+                    'opener', IF(token.symbol = ')', '(', '['), 'amount', {scaled})),
                 'atoms', walk.atoms)
             WHEN token.symbol NOT IN ('(', '[') THEN named_struct(
                 'groups', walk.groups,
-                'atoms', concat(
-                    walk.atoms, array(named_struct('symbol', token.symbol, 'amount', {scaled}))))
+                'atoms', array_append(walk.atoms, named_struct(
+                    'symbol', token.symbol, 'amount', {scaled})))
             WHEN token.symbol = walk.groups[0].opener THEN named_struct(
                 'groups', slice(walk.groups, 2, size(walk.groups)),
                 'atoms', walk.atoms)

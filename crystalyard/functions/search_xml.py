@@ -57,6 +57,18 @@ def forgiving_content(body: Column | str) -> Column:
     )
 
 
+def within_parent(markup: Column) -> Column:
+    """The content of an unclosed element up to the first end tag of something that it did not open."""
+
+    def is_stray(name: Column) -> Column:
+        before = F.split_part(markup, F.concat(F.lit("</"), name), F.lit(1))
+        return ~before.contains(F.concat(F.lit("<"), name))
+
+    ended = F.array_distinct(F.regexp_extract_all(markup, F.lit(r"</([^\s<>]+)"), 1))
+    stray = F.concat(F.lit("</"), F.get(F.filter(ended, is_stray), 0))
+    return F.coalesce(F.concat(F.split_part(markup, stray, F.lit(1)), stray), markup)
+
+
 def character_data(markup: Column | str) -> Column:
     """The text of an XML fragment, with numeric entities for ASCII characters decoded.
 

@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from crystalyard.functions.sql_text import let, literal
+
+_ION = literal(r"\A[A-Z][a-z]?[+-][0-9]\z")
+_ION_NAMES = f"filter(array_distinct(coalesce(species, array())), name -> name RLIKE {_ION})"
+
 
 def species_symbols() -> Column:
     """The distinct leading runs of ASCII letters, sorted. Misspelt species count as they stand."""
@@ -14,13 +19,18 @@ def species_symbols() -> Column:
 
 def ions() -> Column:
     """``struct<symbol, state>`` for each distinct species made of a symbol, a sign and one digit."""
-    return F.expr(r"""transform(
-        sort_array(filter(
-            array_distinct(coalesce(species, array())), name -> name RLIKE '\\A[A-Z][a-z]?[+-][0-9]\\z')),
-        name -> named_struct('symbol', substr(name, 1, length(name) - 2), 'state', int(substr(name, -2))))""")
+    return F.expr(f"""transform(sort_array({_ION_NAMES}), name -> named_struct(
+        'symbol', substr(name, 1, length(name) - 2), 'state', int(substr(name, -2))))""")
 
 
-def known_states(parsed: str, listed: str) -> Column:
+def known_states(parsed: str) -> Column:
     """For each element of a composition, its state if exactly one of the ``ions`` gives it."""
-    matches = f"transform(`{parsed}`, atom -> filter(`{listed}`, ion -> ion.symbol = atom.symbol))"
-    return F.expr(f"transform({matches}, found -> IF(size(found) = 1, found[0].state, NULL))")
+    own = "filter(names, name -> substr(name, 1, length(name) - 2) = atom.symbol)"
+    return F.expr(
+        let(
+            names=_ION_NAMES,
+            result=f"""transform(
+                transform(`{parsed}`, atom -> {own}),
+                found -> IF(size(found) = 1, int(substr(found[0], -2)), NULL))""",
+        )
+    )

@@ -39,6 +39,11 @@ class Property:
 
 COLLECTION_CODE = Property("CollectionCode", "bigint")
 STRUCTURED_FORMULA = Property("StructuredFormula")
+SPACE_GROUP = Property("SpaceGroup")
+CELL_VOLUME = Property("CellVolume", "double")
+DENSITY = Property("Density", "double")
+TEMPERATURE = Property("Temperature", "double")
+
 STANDARD_PROPERTIES = (COLLECTION_CODE, STRUCTURED_FORMULA)
 
 

@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-import json
-
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crystalyard.functions import formulas
 from crystalyard.functions.elements import PeriodicTable
-from crystalyard.functions.sql_text import literal
 from crystalyard.session import checkpoint
 
-_TOLERANCE = 1e-10
+_TOLERANCE = 1e-12
 
 
 def composition_clusters(
@@ -27,62 +26,70 @@ def composition_clusters(
     the centres but may stop with unused or unsettled ones. So the split is refined until no cluster
     is empty and at most the share ``max_misplaced`` lies nearer to another cluster's mean.
     """
-    points = checkpoint(
-        compounds.select(
-            "reduced_formula",
-            "n_entries",
-            F.col("composition.rank").alias("ranks"),
-            formulas.fractions("composition").alias("shares"),
-        )
-    )
-    n_points = points.count()
-    centres = _first_centres(points, k, len(elements.symbols), seed) if n_points else np.zeros((k, 1))
+    axes = F.expr("transform(composition, atom -> atom.rank - 1) AS axes")
+    shares = formulas.fractions("composition").alias("shares")
+    points = checkpoint(compounds.select("reduced_formula", "n_entries", axes, shares))
+    centres = _first_centres(points, k, len(elements.symbols), seed)
     while True:
-        assigned = checkpoint(points.withColumn("cluster_no", _nearest(centres)["cluster_no"]))
-        centres, empty = _means(assigned, centres.shape)
-        judged = assigned.withColumns({
-            "sq_distance": F.expr(_sq_distance(f"{_as_literal(centres)}[cluster_no]")),
-            "nearest": _nearest(centres)["sq_distance"],
-        })
+        assigned = checkpoint(points.withColumn("cluster_no", _placement(centres, F.lit(0))["nearest_no"]))
+        centres, sizes = _means(assigned, centres.shape)
+        placed = assigned.withColumn("placement", _placement(centres, F.col("cluster_no")))
+        judged = checkpoint(placed.select(*assigned.columns, "placement.*"))
+
+        empty = np.flatnonzero(sizes == 0)
         outliers = judged.where(f"nearest > {_TOLERANCE}").orderBy(F.desc("nearest"), "reduced_formula")
-        new_centres = outliers.take(len(empty)) if empty else []
+        new_centres = outliers.take(len(empty)) if len(empty) else []
         for cluster_no, point in zip(empty, new_centres):
-            centres[cluster_no, np.array(point.ranks) - 1] = point.shares
-        if not new_centres and judged.where(f"nearest < sq_distance - {_TOLERANCE}").count() <= max_misplaced * n_points:
+            centres[cluster_no, point.axes] = point.shares
+        misplaced = judged.where(f"nearest < sq_distance - {_TOLERANCE}")
+        if not new_centres and misplaced.count() <= max_misplaced * sizes.sum():
             return judged.select("reduced_formula", "n_entries", "cluster_no", "sq_distance")
 
 
 def _first_centres(points: DataFrame, k: int, dimensions: int, seed: int) -> np.ndarray:
-    """A ``k`` by ``dimensions`` matrix. Where MLlib finds fewer centres, the first one repeats."""
-    gaps = "transform(ranks, (rank, i) -> concat(array_repeat(0D, rank - coalesce(get(ranks, i - 1), 0) - 1), array(shares[i])))"
-    dense = F.expr(f"concat(flatten({gaps}), array_repeat(0D, {dimensions} - element_at(ranks, -1)))")
-    found = KMeans(k=k, seed=seed, tol=1e-3).fit(points.select(array_to_vector(dense).alias("features"))).clusterCenters()
-    return np.array([*found, *[found[0]] * (k - len(found))])
-
-
-def _means(assigned: DataFrame, shape: tuple[int, int]) -> tuple[np.ndarray, list[int]]:
-    """The matrix of cluster means, and the clusters that have none because they are empty."""
-    cells = assigned.selectExpr("cluster_no", "inline(arrays_zip(ranks, shares))").groupBy("cluster_no", "ranks")
-    sums = np.zeros(shape)
-    for cluster_no, rank, total in cells.sum("shares").collect():
-        sums[cluster_no, rank - 1] = total
-    # The fractions of a compound sum to one, so a row sums to the size of its cluster.
-    sizes = np.rint(sums.sum(axis=1, keepdims=True))
-    return sums / np.maximum(sizes, 1), np.flatnonzero(sizes == 0).tolist()
-
-
-def _nearest(centres: np.ndarray) -> Column:
-    """``struct<sq_distance, cluster_no>`` of the nearest centre. Rows of zeros are no centres."""
-    return F.expr(f"""array_min(transform({_as_literal(centres)}, (centre, i) -> IF(
-        centre.sq_norm > 0, named_struct('sq_distance', {_sq_distance('centre')}, 'cluster_no', i), NULL)))""")
+    """A ``k`` by ``dimensions`` matrix, with rows of zeros if MLlib finds fewer centres."""
+    centres = np.zeros((k, dimensions))
+    if not points.isEmpty():
+        vectors = checkpoint(points.select(_sparse_vector(dimensions).alias("features")))
+        found = KMeans(k=k, seed=seed, tol=1e-3, solver="row").fit(vectors).clusterCenters()
+        centres[: len(found)] = found
+    return centres
 
 
-def _sq_distance(centre: str) -> str:
-    """``|x - c|² = |c|² + Σ x (x - 2c)``, which only visits the few elements that the compound has."""
-    terms = f"zip_with(ranks, shares, (rank, x) -> x * (x - 2 * {centre}.position[rank - 1]))"
-    return f"greatest(aggregate({terms}, {centre}.sq_norm, (total, term) -> total + term), 0D)"
+def _sparse_vector(dimensions: int) -> Column:
+    """A point as a sparse MLlib vector. Going through its JSON form keeps this within the JVM."""
+    parts = f"struct(0 AS type, {dimensions} AS size, axes AS indices, shares AS values)"
+    return F.from_json(F.expr(f"to_json(struct({parts} AS vector))"), StructType().add("vector", VectorUDT()))["vector"]
 
 
-def _as_literal(centres: np.ndarray) -> str:
-    described = [{"position": centre.tolist(), "sq_norm": float(centre @ centre)} for centre in centres]
-    return f"from_json({literal(json.dumps(described))}, 'ARRAY<STRUCT<position: ARRAY<DOUBLE>, sq_norm: DOUBLE>>')"
+def _means(assigned: DataFrame, shape: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The clusters' means and sizes. It collects at most one number per cluster and element."""
+    shares = assigned.selectExpr("cluster_no", "inline(arrays_zip(axes, shares))")
+    sums = np.zeros(shape)
+    for cluster_no, axis, total in shares.groupBy("cluster_no", "axes").sum("shares").collect():
+        sums[cluster_no, axis] = total
+    # The fractions of a compound sum to one, so a row sums to the size of its cluster.
+    sizes = np.rint(sums.sum(axis=1))
+    return sums / np.maximum(sizes, 1)[:, None], sizes
+
+
+def _placement(centres: np.ndarray, own_cluster: Column) -> Column:
+    """A point's nearest centre, and its squared distances to that one and to its own."""
+    sq_norms = np.where(centres.any(axis=1), (centres**2).sum(axis=1), np.inf)
+
+    # Nested, so that it is shipped by value and executors need no copy of this package.
+    @F.arrow_udf("nearest_no int, nearest double, sq_distance double")
+    def place(axes: pa.Array, shares: pa.Array, own: pa.Array) -> pa.Array:
+        # |x - c|² = |c|² + Σ x (x - 2c), which visits only the few elements that a compound has.
+        x = shares.flatten().to_numpy()[:, None]
+        terms = x * (x - 2 * centres.T[axes.flatten().to_numpy()])
+        sizes = axes.value_lengths().to_numpy()
+        distances = np.maximum(sq_norms + np.add.reduceat(terms, np.cumsum(sizes) - sizes), 0)
+        columns = {
+            "nearest_no": distances.argmin(axis=1).astype(np.int32),
+            "nearest": distances.min(axis=1),
+            "sq_distance": distances[np.arange(len(sizes)), own.to_numpy()],
+        }
+        return pa.StructArray.from_arrays(list(columns.values()), list(columns))
+
+    return place("axes", "shares", own_cluster)

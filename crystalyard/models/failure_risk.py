@@ -48,8 +48,9 @@ def download_features(downloads: DataFrame) -> DataFrame:
         "id", "hour", "concat(least(n_failed, 3), ' failed, ', least(n_seen - n_failed, 2), ' ok') AS id_history"
     )
     same_day = Window.partitionBy("run_id", F.expr(f"moment DIV {DAY // _MOMENT}")).orderBy("moment")
+    failure_decile = "floor(10 * (n_failed + 0.5) / (n_seen + 5))"
     of_run = _history(attempts, ["run_id", "moment"], same_day.rangeBetween(-(_RUN_MEMORY // _MOMENT), -1)).selectExpr(
-        "run_id", "moment", "IF(n_refused > 0, 'refused', string(floor(10 * (n_failed + 0.5) / (n_seen + 5)))) AS run_history"
+        "run_id", "moment", f"IF(n_refused > 0, 'refused', string({failure_decile})) AS run_history"
     )
     id_shape = F.when(~is_entry_id("id"), "malformed").when(F.col("id").startswith("0"), "padded")
     return lookup(lookup(attempts, of_id, ["id", "hour"]), of_run, ["run_id", "moment"]).select(
@@ -95,7 +96,11 @@ class RiskModel:
         """The probability of failure, strictly between 0 and 1. Unseen categories add nothing."""
         terms = [f"{self.intercept!r}D"]
         for feature in FEATURES:
-            cases = [f"WHEN {literal(value)} THEN {weight!r}D" for (name, value), weight in self.weights.items() if name == feature]
+            cases = [
+                f"WHEN {literal(value)} THEN {weight!r}D"
+                for (name, value), weight in self.weights.items()
+                if name == feature
+            ]
             if cases:
                 terms.append(f"CASE {feature} {' '.join(cases)} ELSE 0D END")
         return F.expr(f"1 / (1 + exp(-least(greatest({' + '.join(terms)}, -{_MAX_LOG_ODDS}), {_MAX_LOG_ODDS})))")

@@ -1,114 +1,120 @@
 """Oxidation states from formulas alone.
 
-The model is how often each element takes each state, as the most electronegative element of its
-formula and as any other. A prediction is the likeliest choice of states that leaves the compound
-neutral, found by beam search, unless it is likelier to be an alloy with all states zero.
+The model is how often each element takes each state, as the anion (the most electronegative element
+of its formula) and in any other place. A prediction is the likeliest choice of states that leaves
+the compound neutral, found by beam search, unless an alloy with all states zero is likelier.
 """
 
 from __future__ import annotations
 
-import json
-import math
-from collections import Counter, defaultdict
-from collections.abc import Mapping
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crystalyard.functions.elements import PeriodicTable
-from crystalyard.functions.species import ions, known_states
-from crystalyard.functions.sql_text import let, literal, once
+from crystalyard.functions.species import known_states
 from crystalyard.operators.formulas import with_composition
 from crystalyard.session import checkpoint
 
-_BEAM_WIDTH = 16
+STATES = np.arange(-9, 10)
+_ZERO = STATES == 0
+_BEAM_WIDTH = 32
 
 # Costs are negative log-likelihoods. Doping and vacancies leave a small net charge, so missing
 # neutrality costs a fixed amount and then more in proportion to the net charge per atom.
 _NOT_NEUTRAL_COST = 4.0
 _COST_PER_CHARGE = 12.0
 
-_OPTIONS = "ARRAY<STRUCT<state: INT, cost: DOUBLE>>"
-_COSTS = f"ARRAY<STRUCT<as_anion: {_OPTIONS}, otherwise: {_OPTIONS}, alloy_cost: DOUBLE>>"
-_BEAM = "ARRAY<STRUCT<cost: DOUBLE, charge: DOUBLE, states: ARRAY<INT>>>"
-
 
 @dataclass(frozen=True)
 class OxidationModel:
-    """Counts of each state, by an element's rank and whether it is last in its composition."""
+    """``counts[is_anion, rank, i]`` is how often the element of that rank had ``STATES[i]``."""
 
-    counts: Mapping[tuple[int, bool], Counter]
-    n_symbols: int
+    counts: np.ndarray
 
     @classmethod
     def fit(cls, labelled: DataFrame, elements: PeriodicTable) -> OxidationModel:
         """Learn from ``composition`` and ``known``, its elements' states or nulls.
 
-        The counts have at most one row per symbol, role and state from -9 to 9.
+        The collected counts have at most one row per symbol, role and state.
         """
-        observations = labelled.selectExpr(
-            "element_at(composition, -1).rank AS last_rank", "inline(arrays_zip(composition, known))"
-        ).selectExpr("composition.rank", "composition.rank = last_rank AS is_last", "known")
-        counts: dict[tuple[int, bool], Counter] = defaultdict(Counter)
-        for rank, is_last, state, n in observations.dropna().groupBy(observations.columns).count().collect():
-            counts[rank, is_last][state] = n
-        return cls(dict(counts), len(elements.symbols))
+        observations = (
+            labelled.where("size(composition) > 1")
+            .selectExpr("composition.rank AS ranks", "posexplode(known) AS (place, state)")
+            .selectExpr("int(place + 1 = size(ranks)) AS is_anion", "ranks[place] AS rank", "state")
+            .where("state IS NOT NULL")
+        )
+        counts = np.zeros((2, len(elements.symbols) + 1, len(STATES)))
+        for is_anion, rank, state, n in observations.groupBy(observations.columns).count().collect():
+            counts[is_anion, rank, STATES == state] = n
+        return cls(counts)
 
     def predict(self) -> Column:
         """The states of the elements of the column ``composition``, in its order."""
-        costs = [self._costs(rank) for rank in range(1, self.n_symbols + 1)]
-        search = f"""aggregate(
-            composition,
-            CAST(array(struct(0, 0, array())) AS {_BEAM}),
-            (beam, atom) -> slice(sort_array(flatten(transform(
-                IF(atom.rank = anion, costs[atom.rank - 1].as_anion, costs[atom.rank - 1].otherwise),
-                choice -> transform(beam, path -> named_struct(
-                    'cost', path.cost + choice.cost,
-                    'charge', path.charge + double(atom.amount) * choice.state,
-                    'states', concat(path.states, array(choice.state))))))), 1, {_BEAM_WIDTH}))"""
-        return F.expr(
-            let(
-                costs=f"from_json({literal(json.dumps(costs))}, '{_COSTS}')",
-                anion="element_at(composition, -1).rank",
-                n_atoms="aggregate(composition, 0D, (n, atom) -> n + double(atom.amount))",
-                ionic=f"""array_min(transform({search}, path -> named_struct(
-                    'cost', path.cost + IF(abs(path.charge) < 1e-6, 0D,
-                        {_NOT_NEUTRAL_COST}D + {_COST_PER_CHARGE}D * abs(path.charge) / n_atoms),
-                    'states', path.states)))""",
-                result=f"""IF(size(composition) = 1 OR costs[anion - 1].alloy_cost + {_NOT_NEUTRAL_COST}D < ionic.cost,
-                    array_repeat(0, size(composition)), ionic.states)""",
-            )
-        )
-
-    def _costs(self, rank: int) -> dict[str, object]:
-        as_anion = self.counts.get((rank, True), Counter())
-        otherwise = self.counts.get((rank, False), Counter())
-        alloy_share = (as_anion[0] + 0.5) / (as_anion.total() + 1)
-        either = _charged_options(as_anion + otherwise) or [{"state": 0, "cost": 0.0}]
-        anion_options = _charged_options(as_anion) or either
-        return {
-            "as_anion": [{**option, "cost": option["cost"] - math.log(1 - alloy_share)} for option in anion_options],
-            "otherwise": _charged_options(otherwise) or either,
-            "alloy_cost": -math.log(alloy_share),
-        }
-
-
-def _charged_options(counts: Counter) -> list[dict[str, float]]:
-    charged = counts.total() - counts[0]
-    return [{"state": state, "cost": -math.log(n / charged)} for state, n in sorted(counts.items()) if state]
+        options, option_costs = self._charged_options()
+        anions = self.counts[1]
+        alloy_share = (anions[:, _ZERO].sum(axis=1) + 0.5) / (anions.sum(axis=1) + 1)
+        alloy_costs = _NOT_NEUTRAL_COST - np.log(alloy_share / (1 - alloy_share))
+
+        # Nested, so that they are shipped by value and executors need no copy of this package.
+        def search(ranks: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+            """The states for a matrix of formulas that all have the same number of elements."""
+            n_rows, n_elements = ranks.shape
+            row = np.arange(n_rows)[:, None]
+            cost, states = np.zeros((n_rows, 1)), np.zeros((n_rows, 1, 0), dtype=np.int8)
+            for place in range(n_elements):
+                element = (int(place == n_elements - 1), ranks[:, place])
+                extended = (cost[:, :, None] + option_costs[element][:, None]).reshape(n_rows, -1)
+                kept = np.argsort(extended, axis=1, kind="stable")[:, :_BEAM_WIDTH]
+                path, option = np.divmod(kept, options.shape[-1])
+                cost = extended[row, kept]
+                states = np.dstack([states[row, path], options[element][row, option]])
+            charge = np.abs((states * amounts[:, None]).sum(axis=2)) / amounts.sum(axis=1)[:, None]
+            cost += np.where(charge < 1e-9, 0, _NOT_NEUTRAL_COST + _COST_PER_CHARGE * charge)
+            is_ionic = cost.min(axis=1) <= alloy_costs[ranks[:, -1]]
+            return states[row[:, 0], cost.argmin(axis=1)] * is_ionic[:, None]
+
+        @F.arrow_udf("array<int>")
+        def likeliest_states(ranks: pa.Array, amounts: pa.Array) -> pa.Array:
+            sizes = ranks.value_lengths().to_numpy()
+            offsets = np.cumsum([0, *sizes], dtype=np.int32)
+            all_ranks, all_amounts = ranks.flatten().to_numpy(), amounts.flatten().to_numpy()
+            states = np.zeros(len(all_ranks), dtype=np.int32)
+            for size in np.unique(sizes[sizes > 1]):
+                places = offsets[:-1][sizes == size, None] + np.arange(size)
+                states[places] = search(all_ranks[places], all_amounts[places])
+            return pa.ListArray.from_arrays(offsets, states)
+
+        return likeliest_states("composition.rank", F.col("composition.amount").cast("array<double>"))
+
+    def _charged_options(self) -> tuple[np.ndarray, np.ndarray]:
+        """Per role and rank, the non-zero states seen and their costs, padded with infinite cost.
+
+        An element borrows from its other role where one has no examples, and else stays at zero.
+        """
+        charged = np.where(_ZERO, 0, self.counts)
+        for fallback in (charged.sum(axis=0), _ZERO):
+            charged = np.where(charged.any(axis=2, keepdims=True), charged, fallback)
+        with np.errstate(divide="ignore"):
+            costs = -np.log(charged / charged.sum(axis=2, keepdims=True))
+        cheapest = np.argsort(costs, axis=2, kind="stable")[..., : (charged > 0).sum(axis=2).max()]
+        return STATES[cheapest].astype(np.int8), np.take_along_axis(costs, cheapest, axis=2)
 
 
 def infer_oxidation_states(entries: DataFrame, elements: PeriodicTable, held_out: Column) -> DataFrame:
-    """Train on the entries that are not ``held_out`` and predict a state for every element of all."""
+    """Train on the entries that are not ``held_out``, and predict a state for every element of all."""
+    known = known_states("composition").alias("known")
     parsed = checkpoint(
         with_composition(entries, elements)
         .where("composition IS NOT NULL")
-        .withColumn("ions", once(ions()))
-        .select("id", "composition", known_states("composition", "ions").alias("known"), held_out.alias("held_out"))
+        .select("id", "composition", known, held_out.alias("held_out"))
     )
     model = OxidationModel.fit(parsed.where("NOT held_out"), elements)
-    per_element = F.arrays_zip("composition", "known", model.predict().alias("predicted"))
-    return parsed.select("id", "held_out", F.inline(per_element).alias("atom", "known_state", "predicted_state")).select(
-        "id", "atom.symbol", "known_state", "held_out", "predicted_state"
+    return (
+        parsed.withColumn("predicted", model.predict())
+        .selectExpr("id", "held_out", "inline(arrays_zip(composition, known, predicted))")
+        .selectExpr("id", "composition.symbol", "known AS known_state", "held_out", "predicted AS predicted_state")
     )

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crystalyard.functions.ids import is_entry_id
-from crystalyard.functions.paths import artifact_path, run_folder
+from crystalyard.functions.paths import ARTIFACT_FILES, artifact_path, run_folder
 from crystalyard.functions.payloads import fingerprint, payload
 from crystalyard.operators.responses import accepted_responses
-from crystalyard.operators.skew import lookup, newest, with_group_size
+from crystalyard.operators.skew import fits_broadcast, lookup, newest, with_group_size
 from crystalyard.session import checkpoint
 
 ARTIFACT_KEY = ["id", "kind"]
@@ -33,13 +33,26 @@ def malformed_deliveries(downloads: DataFrame) -> DataFrame:
     return malformed.select("response_id", "run_id", *ARTIFACT_KEY).distinct()
 
 
-def latest_artifacts(delivered: DataFrame, wanted_ids: DataFrame | None = None) -> DataFrame:
-    """The last delivery per ID and kind, with its ``path``; only for ``wanted_ids`` if given."""
-    if wanted_ids is not None:
-        delivered = lookup(delivered, wanted_ids.select("id"), ["id"], "left_semi")
+def latest_artifacts(delivered: DataFrame) -> DataFrame:
+    """The last delivery per ID and kind, with its ``path``."""
     return newest(delivered, ARTIFACT_KEY, ARRIVAL_ORDER).withColumn("path", artifact_path())
 
 
+def wanted_artifacts(delivered: DataFrame, ids: DataFrame) -> DataFrame:
+    """``latest_artifacts`` of the checkpointed ``ids`` only, with payloads shuffled just once.
+
+    If the IDs are too many to broadcast, they enter the aggregation as marker rows instead of
+    being joined. A marker has no arrival time and so loses to every delivery.
+    """
+    ids = ids.select("id")
+    if fits_broadcast(ids):
+        return latest_artifacts(delivered.join(F.broadcast(ids), "id", "left_semi"))
+    markers = ids.withColumn("kind", F.explode(F.lit(list(ARTIFACT_FILES))))
+    is_marked = F.bool_or(F.isnull("response_id")).alias("marked")
+    latest = newest(delivered.unionByName(markers, allowMissingColumns=True), ARTIFACT_KEY, ARRIVAL_ORDER, is_marked)
+    return latest.where("marked AND response_id IS NOT NULL").drop("marked").withColumn("path", artifact_path())
+
+
 def fingerprinted(rows: DataFrame) -> DataFrame:
     """Replace ``payload`` by its ``n_bytes`` and ``sha256``."""
     return rows.select("*", *fingerprint("payload")).drop("payload")

@@ -1,60 +1,84 @@
 """Connected components by randomised contraction.
 
-See Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In each pass,
-every vertex takes the name of its neighbour with the lowest hash. The graph shrinks by a constant
-factor on average, so even one long chain needs only a logarithmic number of passes.
+See Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In each pass
+every vertex takes the name of the lowest-hashing vertex near it, and vertices with the same name
+merge. The graph shrinks by a constant factor on average, so even one long chain needs only a
+logarithmic number of passes. Here "near" means connected within a block of edges of bounded size,
+which reaches much further than one step and saves most passes.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crystalyard.operators.skew import lookup
 from crystalyard.session import checkpoint, spill
 
+EDGES_PER_BLOCK = 250_000
+
 
-def connected_members(memberships: DataFrame) -> DataFrame:
+def connected_members(memberships: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
     """Group the ``member`` values that share a ``link`` value, directly or in chains.
 
-    Returns ``member`` and ``component``, the smallest member of its group. Members that share
-    nothing are left out. A link with n members gives n - 1 edges, never all pairs.
+    Returns each ``member`` with its ``component``, the smallest member of its group, and the
+    group's ``n_members``. Members that share nothing are left out. A link with n members gives
+    n - 1 edges, never all pairs.
     """
     hubs = (
         memberships.groupBy("link")
-        .agg(F.min("member").alias("hub"), F.count("*").alias("n_members"))
-        .where("n_members > 1")
+        .agg(F.min("member").alias("hub"), F.count("*").alias("n_linked"))
+        .where("n_linked > 1")
     )
     spokes = lookup(memberships, hubs, ["link"], "inner").where("member != hub")
-    edges = spill(spokes.selectExpr("hub AS a", "member AS b"))
-
-    renamings = [_renaming(edges, seed=0)]
-    while not (edges := spill(_contracted(edges, renamings[-1]))).isEmpty():
-        renamings.append(_renaming(edges, seed=len(renamings)))
-
-    names = renamings.pop()
-    for earlier in reversed(renamings):
-        later = names.toDF("name", "final_name")
-        names = lookup(earlier, later, ["name"]).selectExpr("vertex", "coalesce(final_name, name) AS name")
-    names = checkpoint(names)
-    smallest = names.groupBy("name").agg(F.min("vertex").alias("component"))
-    return lookup(names, smallest, ["name"]).selectExpr("vertex AS member", "component")
-
-
-def _renaming(edges: DataFrame, seed: int) -> DataFrame:
-    """Each ``vertex`` with the ``name`` of whichever of it and its neighbours hashes lowest."""
-    lower_end = f"IF((xxhash64({seed}, a), a) < (xxhash64({seed}, b), b), a, b) AS offer"
-    return (
-        edges.selectExpr("explode(array(a, b)) AS vertex", lower_end)
-        .groupBy("vertex")
-        .agg(F.expr(f"min(struct(xxhash64({seed}, offer), offer)).offer AS name"))
-    )
+    names = _component_names(spokes.selectExpr("hub AS a", "member AS b"), edges_per_block, seed=0)
+    groups = names.groupBy("name").agg(F.min("vertex").alias("component"), F.count("*").alias("n_members"))
+    return lookup(names, groups, ["name"]).selectExpr("vertex AS member", "component", "n_members")
 
 
-def _contracted(edges: DataFrame, renaming: DataFrame) -> DataFrame:
-    renamed = lookup(lookup(edges, renaming.toDF("a", "new_a"), ["a"]), renaming.toDF("b", "new_b"), ["b"])
-    return (
-        renamed.where("new_a != new_b")
-        .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-        .distinct()
-    )
+def _component_names(edges: DataFrame, edges_per_block: int, seed: int) -> DataFrame:
+    """Each ``vertex`` with a ``name`` that it shares with exactly its component."""
+    edges = spill(edges.distinct())
+    n_blocks = math.ceil(edges.count() / edges_per_block)
+    offers = _names_within_blocks(edges.repartition(max(n_blocks, 1), "a", "b"), seed)
+    if n_blocks <= 1:
+        return checkpoint(offers)
+
+    lowest = F.expr(f"min(struct(xxhash64({seed}, name), name)).name AS name")
+    names = spill(offers.groupBy("vertex").agg(lowest))
+    renamed = lookup(lookup(edges, names.toDF("a", "new_a"), ["a"]), names.toDF("b", "new_b"), ["b"])
+    contracted = renamed.where("new_a != new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
+    later = _component_names(contracted, edges_per_block, seed + 1).toDF("name", "final_name")
+    merged = lookup(names, later, ["name"]).selectExpr("vertex", "coalesce(final_name, name) AS name")
+    return checkpoint(merged)
+
+
+def _names_within_blocks(blocks: DataFrame, seed: int) -> DataFrame:
+    """For each partition, its vertices with the lowest-hashing one that they are connected to."""
+
+    # Nested, so that it is shipped by value and executors need no copy of this package.
+    def name_vertices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if not (block := list(batches)):
+            return
+        edges = pd.concat(block)
+        codes, vertices = pd.factorize(np.concatenate([edges.a, edges.b]))
+        hashes = np.empty(len(vertices), dtype=np.int64)
+        hashes[codes] = np.concatenate([edges.hash_a, edges.hash_b])
+        by_hash = np.argsort(hashes)
+        ends = np.argsort(by_hash)[codes].reshape(2, -1)
+
+        root = np.arange(len(vertices))
+        while (ends := ends[:, ends[0] != ends[1]]).size:
+            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+            ends = root[ends]
+        yield pd.DataFrame({"vertex": vertices[by_hash], "name": vertices[by_hash[root]]})
+
+    hashed = blocks.selectExpr("a", "b", f"xxhash64({seed}, a) AS hash_a", f"xxhash64({seed}, b) AS hash_b")
+    return hashed.mapInPandas(name_vertices, blocks.toDF("vertex", "name").schema)

@@ -10,22 +10,17 @@ from crystalyard.functions.elements import PeriodicTable
 from crystalyard.functions.ids import numeric_order
 from crystalyard.operators.components import connected_members
 from crystalyard.operators.formulas import drop_invalid_formulas, with_composition, with_spelling
-from crystalyard.operators.skew import with_group_size
+from crystalyard.operators.skew import spread
 from crystalyard.operators.subsystems import join_subsystems
-from crystalyard.session import checkpoint, task_count
+from crystalyard.session import checkpoint
 
 
 def compounds(entries: DataFrame, elements: PeriodicTable) -> DataFrame:
     """One row per valid ``reduced_formula``, with ``n_entries`` and one entry's ``composition``.
 
-    Each distinct spelling is parsed once. Spellings are few bytes but much work, so they are dealt
-    out to all tasks, where Spark would pack them into a few by size.
+    Each distinct spelling is parsed once.
     """
-    spellings = (
-        entries.groupBy("structured_formula")
-        .agg(F.count("*").alias("n_entries"))
-        .repartition(task_count(entries.sparkSession), F.xxhash64("structured_formula"))
-    )
+    spellings = spread(entries.groupBy("structured_formula").agg(F.count("*").alias("n_entries")))
     return (
         drop_invalid_formulas(with_spelling(with_composition(spellings, elements), elements))
         .groupBy("reduced_formula")
@@ -93,7 +88,6 @@ def substitution_families(compounds: DataFrame) -> DataFrame:
         .selectExpr("member", "terms", "posexplode(amounts) AS (place, amount)")
         .selectExpr("member", "concat_ws('', array_remove(terms, terms[place]), '*', amount) AS link")
     )
-    families = members.join(connected_members(templates), "member", "left").selectExpr(
-        "member AS reduced_formula", "coalesce(component, member) AS family"
+    return members.join(connected_members(templates), "member", "left").selectExpr(
+        "member AS reduced_formula", "coalesce(component, member) AS family", "coalesce(n_members, 1) AS family_size"
     )
-    return with_group_size(checkpoint(families), ["family"], ["reduced_formula"], "family_size")

@@ -19,7 +19,7 @@ from crystalyard.operators.properties import (
     null_properties,
     select_properties,
 )
-from crystalyard.operators.skew import lookup
+from crystalyard.operators.skew import lookup, repeat_rows, salted_lookup, spread
 
 DATASET_COLUMNS = ["id", *VALUES, "reduced_formula"]
 DATASET_SCHEMA = "id string, collection_code bigint, structured_formula string, reduced_formula string"
@@ -29,7 +29,7 @@ _NO_REDUCTION = [Property("reduced_formula")]
 
 def enrich(hits: DataFrame, properties: DataFrame) -> DataFrame:
     """Give every hit the properties of its ID, or nulls. ``properties`` has one row per ID."""
-    return lookup(hits, properties, ["id"])
+    return salted_lookup(hits, properties, ["id"])
 
 
 def build_dataset(hits: DataFrame, ledger: DataFrame, properties: DataFrame, elements: PeriodicTable) -> DataFrame:
@@ -38,11 +38,13 @@ def build_dataset(hits: DataFrame, ledger: DataFrame, properties: DataFrame, ele
     If ``properties`` has no formula column, nothing can be judged and every hit stays. Those in
     the ledger then have null properties, since a run does not ask for them.
     """
+    counted = hits.groupBy("id").agg(F.count("*").alias("n_hits"))
     fetched = properties.join(ledger, "id", "left_anti")
-    if "structured_formula" not in properties.columns:
-        return null_properties(enrich(hits.select("id"), fetched), _NO_REDUCTION)
-    usable = drop_invalid_formulas(with_reduced_formula(fetched, elements))
-    return lookup(hits.select("id"), usable, ["id"], "inner")
+    if "structured_formula" in properties.columns:
+        rows = drop_invalid_formulas(with_reduced_formula(spread(counted.join(fetched, "id")), elements))
+    else:
+        rows = null_properties(counted.join(fetched, "id", "left"), _NO_REDUCTION)
+    return repeat_rows(rows, "n_hits")
 
 
 def preview_dataset(ids: DataFrame, properties: DataFrame, elements: PeriodicTable) -> DataFrame:
@@ -50,7 +52,7 @@ def preview_dataset(ids: DataFrame, properties: DataFrame, elements: PeriodicTab
 
     If no formulas arrived at all, every ID stays with nulls, so that the failure shows.
     """
-    rows = enrich(ids, properties)
+    rows = lookup(ids, properties, ["id"])
     if "structured_formula" not in properties.columns or properties.isEmpty():
         return null_properties(rows, _NO_REDUCTION)
     return drop_invalid_formulas(with_reduced_formula(rows, elements))
@@ -64,7 +66,7 @@ def hit_fates(hits: DataFrame, ledger: DataFrame, properties: DataFrame, element
         ELSE 'kept'
     END AS verdict"""
     known = (
-        with_reduced_formula(properties, elements)
+        with_reduced_formula(spread(properties), elements)
         .selectExpr("*", verdict)
         .join(ledger.selectExpr("id", "'in_ledger' AS skipped"), "id", "full")
     )
@@ -80,7 +82,7 @@ def refreshed(previous: DataFrame, new_rows: DataFrame) -> DataFrame:
 
 def backfill_rows(recorded: DataFrame, chunks: DataFrame, catalog: DataFrame, elements: PeriodicTable) -> DataFrame:
     """Dataset rows from the catalog for downloaded IDs without a usable formula, with the ``reason``."""
-    received = with_composition(newest_properties(chunks), elements).selectExpr(
+    received = with_composition(spread(newest_properties(chunks)), elements).selectExpr(
         "id", "composition IS NOT NULL AS usable"
     )
     progress = (
@@ -97,5 +99,5 @@ def backfill_rows(recorded: DataFrame, chunks: DataFrame, catalog: DataFrame, el
         .where("usable IS NOT TRUE")
         .selectExpr("id", f"{reason} AS reason")
     )
-    filled = with_reduced_formula(gaps.join(select_properties(catalog), "id", "left"), elements)
+    filled = with_reduced_formula(spread(gaps.join(select_properties(catalog), "id", "left")), elements)
     return filled.select(*DATASET_COLUMNS, "reason")

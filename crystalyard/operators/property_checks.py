@@ -14,8 +14,8 @@ from crystalyard.operators.properties import (
     miscounted_chunks,
     property_rows,
 )
-from crystalyard.operators.skew import lookup
-from crystalyard.session import checkpoint
+from crystalyard.operators.skew import lookup, salted_lookup
+from crystalyard.session import checkpoint, spill
 
 
 def property_history(attached: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def misaligned_chunks(attached: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     wrong = "collection_code != catalog_code"
     return (
-        lookup(attached, _catalog_codes(catalog), ["id"])
+        salted_lookup(attached.drop("received_at", "structured_formula"), _catalog_codes(catalog), ["id"])
         .groupBy("chunk_id", "run_id")
         .agg(
             F.count("*").alias("n_rows"),
@@ -83,7 +83,7 @@ def salvage_rejected_chunks(chunks: DataFrame, catalog: DataFrame) -> DataFrame:
     rejected = miscounted_chunks(chunks)
     requested = rejected.selectExpr("chunk_id", "explode(ids) AS id").distinct()
     claimants = F.count("*").over(Window.partitionBy("chunk_id", "catalog_code"))
-    keyed = lookup(requested, _catalog_codes(catalog), ["id"]).select(
+    keyed = salted_lookup(requested, _catalog_codes(catalog), ["id"]).select(
         "chunk_id", "id", F.when(claimants == 1, F.col("catalog_code")).alias("code")
     )
     first_rows = (
@@ -97,15 +97,12 @@ def salvage_rejected_chunks(chunks: DataFrame, catalog: DataFrame) -> DataFrame:
 def conflict_groups(catalog: DataFrame, attached: DataFrame) -> DataFrame:
     """The IDs that are linked to others, directly or in chains, by claiming the same code."""
     claim = ["id AS member", "collection_code AS link"]
-    claims = checkpoint(catalog.selectExpr(claim).union(attached.selectExpr(claim)).dropna().distinct())
-    members = connected_members(claims)
-    groups = (
-        lookup(claims, members, ["member"], "inner")
-        .groupBy("component")
-        .agg(F.count_distinct("member").alias("group_size"), F.count_distinct("link").alias("n_codes"))
-    )
-    return lookup(members, groups, ["component"]).selectExpr(
-        "member AS id", "component AS group_id", "group_size", "n_codes"
+    claims = spill(catalog.selectExpr(claim).union(attached.selectExpr(claim)).dropna().distinct())
+    members = checkpoint(connected_members(claims))
+    grouped_claims = lookup(claims, members, ["member"], "inner")
+    codes = grouped_claims.groupBy("component").agg(F.count_distinct("link").alias("n_codes"))
+    return lookup(members, codes, ["component"]).selectExpr(
+        "member AS id", "component AS group_id", "n_members AS group_size", "n_codes"
     )
 
 

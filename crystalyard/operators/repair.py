@@ -11,11 +11,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crystalyard.functions import formulas
 from crystalyard.functions.elements import PeriodicTable
 from crystalyard.functions.species import ions, known_states, species_symbols
 from crystalyard.functions.sql_text import literals, once
-from crystalyard.operators.formulas import with_composition, with_spelling
+from crystalyard.operators.formulas import invalid_formulas, with_composition, with_spelling
 from crystalyard.operators.skew import lookup
 from crystalyard.session import spill
 
@@ -62,39 +61,31 @@ def repair_formulas(entries: DataFrame, elements: PeriodicTable) -> DataFrame:
     ``confidence`` is ``high`` if the species confirm what the text or a reissue says, ``low`` for a
     guess among several possibilities, and ``medium`` otherwise.
     """
-    described = with_spelling(with_composition(entries, elements), elements).select(
-        "id",
-        "collection_code",
-        "structured_formula",
-        "reduced_formula",
-        F.sort_array("composition.symbol").alias("parsed_symbols"),
-        F.sort_array(F.array_distinct(F.transform(species_symbols(), lambda name: F.initcap(name)))).alias("symbols"),
-        ions().alias("ions"),
-    )
-    described = spill(described)
-    valid = described.where("reduced_formula IS NOT NULL")
-    broken = described.where("reduced_formula IS NULL").drop("reduced_formula", "parsed_symbols")
+    species_set = F.expr("sort_array(array_distinct(species)) AS species")
+    entries = entries.select("id", "collection_code", "structured_formula", species_set)
+    symbols = F.sort_array(F.array_distinct(F.transform(species_symbols(), lambda name: F.initcap(name))))
+    broken = spill(invalid_formulas(entries, elements).withColumns({"symbols": symbols, "ions": ions()}))
 
     offers = [
         _from_text(broken, elements),
-        _from_reissues(broken, valid),
+        _from_reissues(broken, entries, elements),
         _from_charge_balance(broken),
-        _from_same_species(broken, valid),
+        _from_same_species(broken, entries, elements),
     ]
-    columns = ["id", "symbols", "ions", "method", "variant", "guessed", "proposed_formula"]
+    columns = ["id", "symbols", "species", "method", "variant", "guessed", "proposed_formula"]
     candidates = reduce(DataFrame.union, (offer.select(columns) for offer in offers))
-    charge = "aggregate(zip_with(composition, states, (atom, state) -> double(atom.amount) * state), 0D, (a, b) -> a + b)"
+    charges = "zip_with(composition, states, (atom, state) -> double(atom.amount) * state)"
+    neutral = f"abs(aggregate({charges}, 0D, (total, charge) -> total + charge)) < 1e-6 IS TRUE AS neutral"
     best = (
         with_spelling(with_composition(candidates, elements, "proposed_formula"), elements)
         .where("composition IS NOT NULL")
-        .withColumn("states", known_states("composition", "ions"))
-        .selectExpr("*", "sort_array(composition.symbol) = symbols AS fits_species", f"abs({charge}) < 1e-6 IS TRUE AS neutral")
+        .withColumn("states", known_states("composition"))
+        .selectExpr("*", "sort_array(composition.symbol) = symbols AS fits_species", neutral)
         .withColumn("confidence", F.expr(_CONFIDENCE))
         .groupBy("id")
         .agg(F.expr(f"min_by(struct(proposed_formula, reduced_formula, method, confidence), {_PREFERENCE}) AS best"))
     )
-    reason = formulas.defect("structured_formula", elements).alias("reason")
-    return broken.join(best, "id", "left").select("id", "structured_formula", reason, "best.*")
+    return broken.join(best, "id", "left").select("id", "structured_formula", "reason", "best.*")
 
 
 def _from_text(broken: DataFrame, elements: PeriodicTable) -> DataFrame:
@@ -107,9 +98,12 @@ def _from_text(broken: DataFrame, elements: PeriodicTable) -> DataFrame:
     without_one_bracket = """transform(
         filter(sequence(1, length(text)), place -> substr(text, place, 1) IN ('(', ')')),
         place -> overlay(text PLACING '' FROM place FOR 1))"""
-    with_shorter_number = "transform(sequence(length(garbled), 0), n -> replace(text, garbled, substr(garbled, 1, n)))"
+    with_shorter_number = """transform(
+        filter(sequence(length(garbled), 0), n -> NOT endswith(substr(garbled, 1, n), '.')),
+        n -> replace(text, garbled, substr(garbled, 1, n)))"""
     variants = f"""CASE
-        WHEN regexp_count(text, '[(]') != regexp_count(text, '[)]') THEN {without_one_bracket}
+        WHEN regexp_count(text, '[(]') > regexp_count(text, '[)]') THEN {without_one_bracket}
+        WHEN regexp_count(text, '[(]') < regexp_count(text, '[)]') THEN reverse({without_one_bracket})
         WHEN garbled != '' THEN {with_shorter_number}
         ELSE array(text)
     END"""
@@ -138,17 +132,17 @@ def _with_known_symbols(elements: PeriodicTable) -> Column:
         '')""")
 
 
-def _from_reissues(broken: DataFrame, valid: DataFrame) -> DataFrame:
-    siblings = _commonest(valid.where("collection_code IS NOT NULL"), "collection_code")
+def _from_reissues(broken: DataFrame, entries: DataFrame, elements: PeriodicTable) -> DataFrame:
     return (
-        lookup(broken, siblings, ["collection_code"], "inner")
+        _with_commonest_compound(broken.where("collection_code IS NOT NULL"), entries, "collection_code", elements)
         .where("size(array_except(symbols, parsed_symbols)) = 0")
         .selectExpr("*", "'reissue' AS method", "0 AS variant", "n_agreeing < n_similar AS guessed")
     )
 
 
 def _from_charge_balance(broken: DataFrame) -> DataFrame:
-    return broken.where("size(symbols) = 2 AND size(ions) = 2 AND get(ions, 0).state * get(ions, 1).state < 0").selectExpr(
+    two_opposite_ions = "size(symbols) = 2 AND size(ions) = 2 AND get(ions, 0).state * get(ions, 1).state < 0"
+    return broken.where(two_opposite_ions).selectExpr(
         "*",
         "concat(ions[0].symbol, abs(ions[1].state), ' ', ions[1].symbol, abs(ions[0].state)) AS proposed_formula",
         "'charge_balance' AS method",
@@ -157,20 +151,27 @@ def _from_charge_balance(broken: DataFrame) -> DataFrame:
     )
 
 
-def _from_same_species(broken: DataFrame, valid: DataFrame) -> DataFrame:
-    similar = _commonest(valid.where("size(ions) > 0 AND parsed_symbols = symbols"), "ions")
+def _from_same_species(broken: DataFrame, entries: DataFrame, elements: PeriodicTable) -> DataFrame:
     return (
-        lookup(broken, similar, ["ions"], "inner")
+        _with_commonest_compound(broken.where("size(symbols) > 0"), entries, "species", elements)
         .where("parsed_symbols = symbols")
         .selectExpr("*", "'same_species' AS method", "0 AS variant", "2 * n_agreeing <= n_similar + 1 AS guessed")
     )
 
 
-def _commonest(valid: DataFrame, key: str) -> DataFrame:
-    """The compound that most entries with each ``key`` have, with its count and theirs."""
-    return (
-        valid.groupBy(key, F.col("reduced_formula").alias("proposed_formula"), "parsed_symbols")
-        .agg(F.count("*").alias("n_agreeing"))
+def _with_commonest_compound(broken: DataFrame, entries: DataFrame, key: str, elements: PeriodicTable) -> DataFrame:
+    """Add the compound that ``n_agreeing`` of the ``n_similar`` valid entries with the same key have."""
+    similar = lookup(entries, broken.select(key).distinct(), [key], "left_semi")
+    spellings = similar.groupBy(key, "structured_formula").count()
+    commonest = (
+        with_spelling(with_composition(spellings, elements), elements)
+        .where("composition IS NOT NULL")
+        .groupBy(
+            key,
+            F.expr("reduced_formula AS proposed_formula"),
+            F.expr("sort_array(composition.symbol) AS parsed_symbols"),
+        )
+        .agg(F.sum("count").alias("n_agreeing"))
         .groupBy(key)
         .agg(
             F.max(F.struct("n_agreeing", "proposed_formula", "parsed_symbols")).alias("commonest"),
@@ -178,6 +179,7 @@ def _commonest(valid: DataFrame, key: str) -> DataFrame:
         )
         .select(key, "commonest.*", "n_similar")
     )
+    return lookup(broken, commonest, [key], "inner")
 
 
 def _replaced(text: Column, rules: tuple[tuple[str, str], ...]) -> Column:

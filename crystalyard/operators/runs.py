@@ -16,8 +16,8 @@ from crystalyard.operators.ordering import SplitWindow, running_total
 from crystalyard.operators.properties import formula_deliveries, newest_properties
 from crystalyard.operators.responses import search_outcomes
 from crystalyard.operators.search import search_hits
-from crystalyard.operators.skew import lookup, newest, with_group_size
-from crystalyard.operators.worklist import BATCH_SIZE, CHUNK_SIZE, mark_pending
+from crystalyard.operators.skew import lookup, newest, repeat_rows, spread, with_group_size
+from crystalyard.operators.worklist import BATCH_SIZE, CHUNK_SIZE, counted_per_run, mark_pending
 from crystalyard.session import checkpoint
 
 START_ORDER = ["started_at", "run_id"]
@@ -28,23 +28,28 @@ class RunDatasets:
     """What runs save.
 
     ``writers`` has ``run_id``, ``started_at`` and ``dataset_path`` of each run that writes a file,
-    even an empty one. ``rows`` has the files' rows with their ``run_id`` and ``dataset_path``.
+    even an empty one. ``counted`` has each distinct row of those files with its ``run_id``, its
+    ``dataset_path`` and its number of repeats, ``n_listed``.
     """
 
     writers: DataFrame
-    rows: DataFrame
+    counted: DataFrame
+
+    def rows(self) -> DataFrame:
+        """The rows of all files, with their repeats."""
+        return repeat_rows(self.counted, "n_listed")
 
     def surviving_rows(self) -> DataFrame:
         """The rows of each path's last writer, which replaces what the others saved."""
         last_writers = newest(self.writers, ["dataset_path"], START_ORDER).select("run_id")
-        return lookup(self.rows, last_writers, ["run_id"], "left_semi")
+        return repeat_rows(lookup(self.counted, last_writers, ["run_id"], "left_semi"), "n_listed")
 
     def lost_rows(self) -> DataFrame:
         """The IDs that a path once held and holds no more, with the run that replaced them."""
         succession = SplitWindow(["dataset_path"], START_ORDER)
         writers = succession.following(succession.slice(self.writers), "run_id", "replaced_by")
         held = lookup(
-            self.rows.select("run_id", "dataset_path", "id", "reduced_formula"),
+            self.counted.select("run_id", "dataset_path", "id", "reduced_formula"),
             writers.select("run_id", "started_at", "replaced_by"),
             ["run_id"],
         )
@@ -58,11 +63,12 @@ class RunDatasets:
 def run_datasets(work: DataFrame, runs: DataFrame, chunks: DataFrame, elements: PeriodicTable) -> RunDatasets:
     """Build the dataset of every run that has something to do.
 
-    ``work`` has one row per hit or listed ID: ``run_id``, ``id`` and whether it is ``pending``.
-    Only pending IDs get properties. Rows without a valid formula are dropped, unless no formula
-    could have been judged: the run's accepted answers lack the column, or a test run has none.
+    ``work`` has one row per ``run_id`` and ``id``: how often the run found or listed it
+    (``n_listed``) and whether it is ``pending``. Only pending IDs get properties. Rows without a
+    valid formula are dropped, unless no formula could have been judged: the run's accepted answers
+    lack the column, or a test run has none.
     """
-    work = checkpoint(work.select("run_id", "id", "pending"))
+    work = checkpoint(work.select("run_id", "id", "n_listed", "pending"))
     deliveries = formula_deliveries(chunks).groupBy("run_id").agg(F.bool_or("has_formula").alias("has_formula"))
     writers = checkpoint(
         runs.join(work.where("pending").select("run_id").distinct(), "run_id", "left_semi")
@@ -74,23 +80,23 @@ def run_datasets(work: DataFrame, runs: DataFrame, chunks: DataFrame, elements:
         )
     )
     own_chunks = lookup(chunks, writers.select("run_id"), ["run_id"], "left_semi")
-    properties = newest_properties(own_chunks, per=["run_id", "id"]).withColumn("pending", F.lit(True))
+    properties = spread(newest_properties(own_chunks, per=["run_id", "id"])).withColumn("pending", F.lit(True))
     candidates = lookup(work, writers, ["run_id"], "inner").where("pending OR keeps_all")
     rows = (
         lookup(candidates, with_reduced_formula(properties, elements), ["run_id", "id", "pending"])
         .where("keeps_all OR reduced_formula IS NOT NULL")
-        .select("run_id", "dataset_path", *DATASET_COLUMNS)
+        .select("run_id", "dataset_path", *DATASET_COLUMNS, "n_listed")
     )
     return RunDatasets(writers.drop("keeps_all"), checkpoint(rows))
 
 
 def consolidate(saved_rows: DataFrame, runs: DataFrame) -> DataFrame:
-    """One row per ID with a valid formula, from the latest run that saved one.
+    """One row per ID with a valid formula, from the latest of ``runs`` that saved one.
 
     ``n_runs`` and ``n_formulas`` show how many runs have the ID and how far they disagree.
     """
     rows = drop_invalid_formulas(saved_rows).select("run_id", *DATASET_COLUMNS).distinct()
-    dated = lookup(rows, runs.select(START_ORDER), ["run_id"])
+    dated = lookup(rows, runs.select(START_ORDER), ["run_id"], "inner")
     per_formula = newest(dated, ["id", "reduced_formula"], START_ORDER, F.count("*").alias("n_agreeing"))
     counts = [F.sum("n_agreeing").alias("n_runs"), F.count("*").alias("n_formulas")]
     return newest(per_formula, ["id"], START_ORDER, *counts).select(*DATASET_COLUMNS, "run_id", "n_runs", "n_formulas")
@@ -104,10 +110,9 @@ def run_folders(runs: DataFrame) -> DataFrame:
 
 def run_progress(hits: DataFrame, runs: DataFrame, downloads: DataFrame, recorded: DataFrame) -> DataFrame:
     """Per normal run with hits: how many it had, how many were pending and what became of those."""
-    found = hits.groupBy("run_id", "id").agg(F.count("*").alias("n_listed"))
     stored = downloads.where(is_structure_download()).selectExpr("run_id", "id", "true AS stored_here").distinct()
     return (
-        mark_pending(found.join(stored, ["run_id", "id"], "left"), runs, recorded)
+        mark_pending(counted_per_run(hits).join(stored, ["run_id", "id"], "left"), runs, recorded)
         .groupBy("run_id")
         .agg(
             F.sum("n_listed").alias("n_hits"),

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from crystalyard.functions import search_xml
 from crystalyard.functions.sql_text import once
 from crystalyard.operators.responses import accepted_responses
-from crystalyard.operators.skew import broadcast_if_small, lookup
+from crystalyard.operators.skew import fits_broadcast, lookup
+from crystalyard.session import checkpoint
 
 # The service's query for one search, and the only collection that searches cover.
 SEARCH_TEXT = "composition : %s AND numberofelements : %s"
@@ -41,8 +42,8 @@ def catalog_search(catalog: DataFrame, searches: DataFrame) -> DataFrame:
     offers = catalog.where(F.col("collection_name") == SEARCHED_COLLECTION).selectExpr(
         "id", "explode(array_distinct(species)) AS anion", "n_elements AS num_elements"
     )
-    asked = broadcast_if_small(searches.select(SEARCH_KEY).dropna().distinct())
-    return lookup(offers, asked, SEARCH_KEY, "left_semi")
+    asked = checkpoint(searches.select(SEARCH_KEY).dropna().distinct())
+    return lookup(offers, F.broadcast(asked) if fits_broadcast(asked) else asked, SEARCH_KEY, "left_semi")
 
 
 def matching_entries(catalog: DataFrame, anions: Sequence[str], element_counts: Sequence[int]) -> DataFrame:
@@ -99,12 +100,14 @@ def recovered_hits(searches: DataFrame) -> DataFrame:
     names what got in the way. A body that breaks off in the middle of a number leaves what may be
     only the start of an ID; that row has ``possibly_truncated`` set and should not be downloaded.
     """
+    markup = F.col("markup")
     answers = (
         accepted_responses(searches)
         .where(~search_xml.has_idnums("body") | F.col("body").rlike(r"&#|<!--|<!\[CDATA\[|<\?(?!xml\s)"))
         .select(*_LINEAGE, "body")
         .dropDuplicates(["response_id"])
         .select("*", F.inline(F.array(search_xml.forgiving_content("body"))))
+        .withColumn("markup", F.when(F.col("closed"), markup).otherwise(search_xml.within_parent(markup)))
         .withColumn("text", once(search_xml.character_data("markup")))
         .withColumn("ids", search_xml.valid_tokens("text"))
         .where(F.col("ids") != search_xml.valid_tokens(search_xml.idnums_text("body")))

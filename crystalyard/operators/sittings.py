@@ -11,12 +11,14 @@ from crystalyard.functions.times import utc_month
 from crystalyard.operators.formulas import with_reduced_formula
 from crystalyard.operators.properties import ARRIVAL_ORDER, VALUES, attach_ids
 from crystalyard.operators.search import search_hits
-from crystalyard.operators.skew import newest
+from crystalyard.operators.skew import newest, spread
 
 _KEY = ["harvest_month", "id"]
 
 
-def monthly_findings(searches: DataFrame, chunks: DataFrame, downloads: DataFrame, elements: PeriodicTable) -> DataFrame:
+def monthly_findings(
+    searches: DataFrame, chunks: DataFrame, downloads: DataFrame, elements: PeriodicTable
+) -> DataFrame:
     """All that each month has to say about each ID it found, before any ledger is consulted.
 
     One row per ``harvest_month`` and ``id``: ``n_hits``, that month's newest properties with their
@@ -27,4 +29,4 @@ def monthly_findings(searches: DataFrame, chunks: DataFrame, downloads: DataFram
     observed = attach_ids(chunks, keep_copies=True).select(month, "id", *ARRIVAL_ORDER, *VALUES)
     properties = newest(observed, _KEY, ARRIVAL_ORDER).drop(*ARRIVAL_ORDER)
     stored = downloads.where(is_structure_download()).select(month, "id").distinct().withColumn("has_cif", F.lit(True))
-    return with_reduced_formula(hits.join(properties, _KEY, "left").join(stored, _KEY, "left"), elements)
+    return with_reduced_formula(spread(hits.join(properties, _KEY, "left").join(stored, _KEY, "left")), elements)

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crystalyard.session import checkpoint, task_count
+from crystalyard.operators.estimates import frequent_values
+from crystalyard.session import broadcast_limit, task_count
 
-BROADCAST_BYTES = 16 << 20
-_ROW_OVERHEAD_BYTES = 64
+_ROW_OVERHEAD_BYTES = 16
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -29,15 +30,36 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Compute and measure a table, and mark it for broadcast if it has at most ``limit`` bytes.
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", min_rows: int = 10_000
+) -> DataFrame:
+    """``lookup`` for rows that are not pre-aggregated, where one key can dominate at any size.
+
+    A first pass over the keys finds those with over half a task's share and at least ``min_rows``
+    rows; there are at most a few per task. Only they are salted, each in proportion to its share,
+    and only their rows of ``table`` are repeated.
+    """
+    tasks = task_count(rows.sparkSession)
+    key = F.xxhash64(*on)
+    hot = frequent_values(rows.select(key.alias("key")), "key", min_share=1 / (2 * tasks)).collect()
+    fan_outs = {row.key: math.ceil(8 * tasks * row.est_rows / row.n_total) for row in hot if row.est_rows >= min_rows}
+    if not fan_outs:
+        return lookup(rows, table, on, how)
+    by_key = F.expr(f"map({', '.join(f'{hashed}L, {n}L' for hashed, n in fan_outs.items())})")
+    fan_out = F.when(key.isin(list(fan_outs)), by_key[key]).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), fan_out))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), fan_out - 1)))
+    return lookup(salted, repeated, [*on, "_salt"], how).drop("_salt")
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table, which should be checkpointed, against the session's broadcast threshold.
 
     Spark cannot tell that an aggregate of a huge input is tiny until it has also begun to shuffle
     the other side of the join. Measuring first saves that shuffle.
     """
-    table = checkpoint(table)
     (size,) = table.selectExpr(f"sum(octet_length(to_json(struct(*))) + {_ROW_OVERHEAD_BYTES})").first()
-    return F.broadcast(table) if (size or 0) <= limit else table
+    return (size or 0) <= broadcast_limit(table.sparkSession)
 
 
 def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extra: Column) -> DataFrame:
@@ -51,6 +73,14 @@ def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extra: C
     return grouped.select(*keys, "_last.*", *grouped.columns[len(keys) + 1 :])
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal distinct rows out to all tasks, ahead of a step that costs far more than their shuffle.
+
+    Spark sizes tasks by bytes, and would pack small rows that mean much work into a few.
+    """
+    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*rows.columns))
+
+
 def with_group_size(rows: DataFrame, keys: Sequence[str], row_key: Sequence[str], name: str) -> DataFrame:
     """Add the number of rows that share each row's ``keys``.
 
@@ -72,7 +102,7 @@ def repeat_rows(rows: DataFrame, times: str, piece: int = 100_000) -> DataFrame:
     """
     pieces = rows.withColumn("_done", F.expr(f"explode(sequence(0L, `{times}` - 1, {piece}L))"))
     return (
-        pieces.repartition(task_count(rows.sparkSession), *pieces.columns)
+        spread(pieces)
         .withColumn("_copy", F.expr(f"explode(sequence(1L, least(`{times}` - _done, {piece}L)))"))
         .drop(times, "_done", "_copy")
     )

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crystalyard.functions import formulas
+from crystalyard.functions.sql_text import once
 from crystalyard.operators.compounds import chemical_system
 from crystalyard.operators.skew import lookup
 from crystalyard.operators.subsystems import join_subsystems
@@ -81,7 +82,7 @@ def _contenders(solutions: DataFrame, parents: DataFrame, cell_size: int) -> Dat
 
     return (
         reduce(DataFrame.union, found)
-        .selectExpr("reduced_formula", "parent_formula", "best", f"explode(array({_distance('target')})) AS distance")
+        .select("reduced_formula", "parent_formula", "best", once(F.expr(_distance("target"))).alias("distance"))
         .where(f"distance <= best + {_SLACK}")
     )
 
@@ -105,14 +106,15 @@ def _promising(open_cells: DataFrame, level: int) -> DataFrame:
     width = f"{float(_CUTS_PER_AXIS) ** -level!r}D"
     surplus = _total(f"zip_with(point, cell, (share, edge) -> greatest(share - (edge + 1) * {width}, 0D))")
     deficit = _total(f"zip_with(point, cell, (share, edge) -> greatest(edge * {width} - share, 0D))")
+    could_match = f"at_least <= best + {_SLACK}"
+    # Fractions sum to one, so the distance is twice the surplus and also twice the deficit.
+    at_least = F.expr(f"2 * greatest(outside + {surplus}, {deficit})")
     return (
-        # Fractions sum to one, so the distance is twice the surplus and also twice the deficit.
-        open_cells.withColumns({
-            "at_least": F.expr(f"2 * greatest(outside + {surplus}, {deficit})"),
-            "best": F.expr(f"least(best, {_distance('example')})"),
-        })
+        open_cells.withColumn("at_least", once(at_least))
+        .where(could_match)
+        .withColumn("best", F.expr(f"least(best, {_distance('example')})"))
         .withColumn("best", F.min("best").over(Window.partitionBy("reduced_formula")))
-        .where(f"at_least <= best + {_SLACK}")
+        .where(could_match)
         .select(*_SEARCH, "cell", "n_members")
     )
 

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from crystalyard.functions.elements import MAX_SYMBOLS
 from crystalyard.functions.sql_text import literal
-from crystalyard.operators.skew import lookup
-from crystalyard.session import task_count
+from crystalyard.operators.skew import lookup, spread
 
 ANCHOR_SYMBOLS = 4
 _BASE = MAX_SYMBOLS + 1
@@ -31,7 +30,7 @@ def join_subsystems(systems: DataFrame, candidates: DataFrame) -> DataFrame:
     filed = candidates.selectExpr("*", f"{anchor} AS _anchor")
 
     # Each step extends a subset by one later symbol, or ends it by moving past the last one.
-    probes = systems.repartition(task_count(systems.sparkSession), "system").selectExpr(
+    probes = spread(systems).selectExpr(
         "*", f"{ranks('system')} AS _ranks", "0L AS _anchor", "-1 AS _place"
     )
     for _ in range(ANCHOR_SYMBOLS):

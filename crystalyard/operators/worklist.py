@@ -16,6 +16,11 @@ CHUNK_SIZE = 500
 SAMPLE_SIZE = 5
 
 
+def valid_ids(rows: DataFrame) -> DataFrame:
+    """Keep the rows whose ``id`` is made of ASCII digits."""
+    return rows.where(is_entry_id("id"))
+
+
 def distinct_ids(hits: DataFrame) -> DataFrame:
     """Each ID once: an entry that several searches found is downloaded only once."""
     return hits.select("id").distinct()
@@ -28,7 +33,7 @@ def pending_ids(hits: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def sample_ids(ledger: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
     """The ``size`` smallest well-formed IDs of the ledger, so that a test run is repeatable."""
-    return ledger.where(is_entry_id("id")).orderBy(*numeric_order("id")).limit(size)
+    return valid_ids(ledger).orderBy(*numeric_order("id")).limit(size)
 
 
 def id_batches(ids: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
@@ -62,6 +67,11 @@ def recorded_ids(downloads: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def counted_per_run(ids: DataFrame) -> DataFrame:
+    """One row per ``run_id`` and ``id``, with its number of rows as ``n_listed``."""
+    return ids.groupBy("run_id", "id").agg(F.count("*").alias("n_listed"))
+
+
 def mark_pending(hits: DataFrame, runs: DataFrame, recorded: DataFrame) -> DataFrame:
     """The hits of listed normal runs. ``pending`` says that the ID was unrecorded at the start."""
     starts = runs.where("NOT test_mode").select("run_id", "started_at")

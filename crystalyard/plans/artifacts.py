@@ -7,16 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crystalyard.functions.outcomes import succeeded
 from crystalyard.functions.paths import ARTIFACT_FILES
 from crystalyard.operators import artifacts, patterns, worklist
 from crystalyard.operators.responses import download_outcomes
 from crystalyard.operators.search import search_hits
 from crystalyard.plans.datasets import save_harvested_dataset, unused_answers
 from crystalyard.plans.worklists import pattern_requests
-from crystalyard.session import checkpoint, default_settings
+from crystalyard.session import checkpoint, default_settings, side_by_side
 from crystalyard.sources.artifact_folder import read_artifact_folder
 from crystalyard.sources.artifact_store import ArtifactStore
-from crystalyard.sources.files import no_rows
 from crystalyard.sources.landed import Landed
 from crystalyard.sources.ledger import Ledger
 from crystalyard.sources.workspace import Workspace
@@ -39,13 +39,13 @@ def full_harvest(spark: SparkSession, data_dir: str, *, workspace: str | None =
     recorded = ledger.ids()
     pending = worklist.id_batches(worklist.pending_ids(search_hits(landed.searches, keep_copies=True), recorded))
 
-    failed = download_outcomes(landed.downloads).where("outcome != 'ok'").select("kind", "response_id", "run_id", "outcome")
-    output.report("unused_responses", unused_answers(landed).union(failed))
-    store.upsert(artifacts.latest_artifacts(artifacts.deliveries(landed.downloads), pending))
-    if pending.isEmpty():
-        dataset = no_rows(spark, "id string, reduced_formula string")
-    else:
-        dataset = save_harvested_dataset(landed, recorded, output)
+    failed = download_outcomes(landed.downloads.where(~succeeded())).select("kind", "response_id", "run_id", "outcome")
+    dataset, _, _ = side_by_side(
+        spark,
+        lambda: save_harvested_dataset(landed, recorded, pending, output),
+        lambda: store.upsert(artifacts.wanted_artifacts(artifacts.deliveries(landed.downloads), pending)),
+        lambda: output.report("unused_responses", unused_answers(landed).union(failed)),
+    )
     ledger.record(store.structure_ids())
 
     paths = [F.expr(f"max(IF(kind = '{kind}', path, NULL)) AS {kind}_path") for kind in ARTIFACT_FILES]
@@ -82,10 +82,12 @@ def collect_structures(spark: SparkSession, data_dir: str, *, workspace: str | N
     )
 
 
-def store_pending_structures(searches: DataFrame, downloads: DataFrame, ledger: Ledger, store: ArtifactStore) -> DataFrame:
+def store_pending_structures(
+    searches: DataFrame, downloads: DataFrame, ledger: Ledger, store: ArtifactStore
+) -> DataFrame:
     """The first step of ``collect_structures``, which leaves the ledger alone. Returns the work list."""
     pending = checkpoint(worklist.pending_ids(search_hits(searches, keep_copies=True), ledger.ids()))
-    store.add_missing(artifacts.latest_artifacts(artifacts.deliveries(downloads.where("kind = 'cif'")), pending))
+    store.add_missing(artifacts.wanted_artifacts(artifacts.deliveries(downloads.where("kind = 'cif'")), pending))
     return pending
 
 
@@ -97,9 +99,12 @@ def export_patterns(spark: SparkSession, data_dir: str, *, workspace: str | None
     """
     landed, output = Landed(spark, data_dir), Workspace(spark, workspace)
     refused = patterns.pattern_settings(landed.runs).where("refused_key IS NOT NULL")
-    output.report("refused_overrides", refused.select("run_id", "kind", "refused_key"))
     answered = patterns.answered_requests(pattern_requests(spark, data_dir), landed.downloads)
-    stored = output.snapshots("patterns").save(answered, partition_by=["kind"])
+    stored, _ = side_by_side(
+        spark,
+        lambda: output.snapshots("patterns").save(answered, partition_by=["kind"]),
+        lambda: output.report("refused_overrides", refused.select("run_id", "kind", "refused_key")),
+    )
     return artifacts.fingerprinted(stored).select(*patterns.REQUEST_KEY, "path", "outcome", "n_bytes", "sha256")
 
 
@@ -113,12 +118,40 @@ def artifact_store(
     output = Workspace(spark, workspace)
     is_wanted = F.col("kind").isin(*kinds)
     downloads = Landed(spark, data_dir).downloads.where(is_wanted)
-    output.report("malformed_ids", artifacts.malformed_deliveries(downloads))
     store = output.artifacts()
-    store.upsert(artifacts.latest_artifacts(artifacts.deliveries(downloads)))
+    side_by_side(
+        spark,
+        lambda: store.upsert(artifacts.latest_artifacts(artifacts.deliveries(downloads))),
+        lambda: output.report("malformed_ids", artifacts.malformed_deliveries(downloads)),
+    )
     return store.manifest().where(is_wanted).select(MANIFEST_COLUMNS)
 
 
+def cif_ingest(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
+    """Store only the structure files."""
+    return artifact_store(spark, data_dir, kinds=["cif"], workspace=workspace)
+
+
+def image_ingest(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
+    """Store only the powder-pattern images."""
+    return artifact_store(spark, data_dir, kinds=["image"], workspace=workspace)
+
+
+def xy_ingest(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
+    """Store only the XY exports."""
+    return artifact_store(spark, data_dir, kinds=["xy"], workspace=workspace)
+
+
+def ledger_append(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
+    """Store every delivered CIF, searched for or not, and then record it. Returns the IDs appended."""
+    landed, output = Landed(spark, data_dir), Workspace(spark, workspace)
+    ledger, store = output.ledger(landed.ledger_lines), output.artifacts()
+    before = ledger.ids()
+    store.upsert(artifacts.latest_artifacts(artifacts.deliveries(landed.downloads.where("kind = 'cif'"))))
+    ledger.record(store.structure_ids())
+    return ledger.ids().join(before, "id", "left_anti")
+
+
 def import_artifact_folder(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
     """Add a download folder with one file per artifact to the store, and describe the store.
 

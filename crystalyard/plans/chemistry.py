@@ -30,7 +30,8 @@ def drop_invalid_formulas(spark: SparkSession, data_dir: str) -> DataFrame:
 def invalid_formulas(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
     """Quarantine the entries that datasets drop for an unusable formula, each with the reason."""
     landed = Landed(spark, data_dir)
-    rejected = formulas.invalid_formulas(landed.catalog_on_all_cores.select("id", "structured_formula"), landed.elements)
+    entries = landed.catalog_on_all_cores.select("id", "structured_formula")
+    rejected = formulas.invalid_formulas(entries, landed.elements)
     return Workspace(spark, workspace).snapshots("quarantine").save(rejected)
 
 

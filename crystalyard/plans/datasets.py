@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crystalyard.functions.paths import PREVIEW_FILE, search_dataset_path
-from crystalyard.functions.tsv import COLLECTION_CODE, STANDARD_PROPERTIES, Property
+from crystalyard.functions.tsv import CELL_VOLUME, COLLECTION_CODE, DENSITY, SPACE_GROUP, STANDARD_PROPERTIES, Property
 from crystalyard.operators import datasets, worklist
 from crystalyard.operators.datasets import DATASET_COLUMNS, DATASET_SCHEMA
 from crystalyard.operators.formulas import drop_invalid_formulas, with_reduced_formula
@@ -21,7 +21,7 @@ from crystalyard.operators.properties import (
 )
 from crystalyard.operators.responses import search_outcomes
 from crystalyard.operators.search import matching_entries, search_hits
-from crystalyard.session import checkpoint
+from crystalyard.session import checkpoint, side_by_side
 from crystalyard.sources.dataset_csv import dataset_layout, write_dataset_csv
 from crystalyard.sources.files import no_rows
 from crystalyard.sources.landed import Landed
@@ -29,7 +29,7 @@ from crystalyard.sources.workspace import Workspace
 
 DEFAULT_ANIONS = ("O-2", "S-2")
 DEFAULT_ELEMENT_COUNTS = (3, 4)
-CELL_PROPERTIES = (COLLECTION_CODE, Property("SpaceGroup"), Property("CellVolume", "double"), Property("Density", "double"))
+CELL_PROPERTIES = (COLLECTION_CODE, SPACE_GROUP, CELL_VOLUME, DENSITY)
 
 HARVEST_FILE = "crystal_dataset.csv"
 CUSTOM_FILE = "crystal_dataset_custom.csv"
@@ -50,7 +50,7 @@ def build_dataset(
     If no ID is pending, earlier output stays and the result is empty.
     """
     landed = Landed(spark, data_dir)
-    pending = pending_entries(landed, anions, element_counts)
+    pending = checkpoint(pending_entries(landed, anions, element_counts))
     if pending.isEmpty():
         return no_rows(spark, DATASET_SCHEMA)
     rows = drop_invalid_formulas(with_reduced_formula(pending, landed.elements))
@@ -70,10 +70,13 @@ def build_dataset_from_responses(spark: SparkSession, data_dir: str, *, workspac
     If no ID is pending, earlier output stays and the result is empty.
     """
     landed, output = Landed(spark, data_dir), Workspace(spark, workspace)
-    output.report("unused_responses", unused_answers(landed))
-    if worklist.pending_ids(search_hits(landed.searches, keep_copies=True), landed.ledger).isEmpty():
-        return no_rows(spark, DATASET_SCHEMA)
-    return save_harvested_dataset(landed, landed.ledger, output)
+    pending = worklist.pending_ids(search_hits(landed.searches, keep_copies=True), landed.ledger)
+    dataset, _ = side_by_side(
+        spark,
+        lambda: save_harvested_dataset(landed, landed.ledger, pending, output),
+        lambda: output.report("unused_responses", unused_answers(landed)),
+    )
+    return dataset
 
 
 def unused_answers(landed: Landed) -> DataFrame:
@@ -83,14 +86,17 @@ def unused_answers(landed: Landed) -> DataFrame:
     return searches.union(chunks).where("problem != 'ok'")
 
 
-def save_harvested_dataset(landed: Landed, ledger: DataFrame, output: Workspace) -> DataFrame:
-    """Write the dataset of the landed answers under a given ledger, and return it as read back."""
-    rows = datasets.build_dataset(search_hits(landed.searches), ledger, delivered_properties(landed.chunks), landed.elements)
+def save_harvested_dataset(landed: Landed, ledger: DataFrame, pending: DataFrame, output: Workspace) -> DataFrame:
+    """Write the dataset of the landed answers unless nothing is pending, and return it as read back."""
+    if pending.isEmpty():
+        return no_rows(landed.spark, DATASET_SCHEMA)
+    properties = delivered_properties(landed.chunks)
+    rows = datasets.build_dataset(search_hits(landed.searches), ledger, properties, landed.elements)
     return write_dataset_csv(null_properties(rows, STANDARD_PROPERTIES), output.path(HARVEST_FILE))
 
 
 def custom_property_dataset(
-    spark: SparkSession, data_dir: str, *, properties: Sequence[Property] = CELL_PROPERTIES, workspace: str | None = None
+    spark: SparkSession, data_dir: str, *, wanted: Sequence[Property] = CELL_PROPERTIES, workspace: str | None = None
 ) -> DataFrame:
     """One row per pending ID with a property list of the caller's choice.
 
@@ -99,10 +105,10 @@ def custom_property_dataset(
     """
     landed = Landed(spark, data_dir)
     pending = worklist.pending_ids(search_hits(landed.searches, keep_copies=True), landed.ledger)
-    rows = datasets.enrich(pending, newest_properties(landed.chunks, properties))
+    rows = pending.join(newest_properties(landed.chunks, wanted), "id", "left")
     if "structured_formula" in rows.columns:
         rows = drop_invalid_formulas(with_reduced_formula(rows, landed.elements))
-    layout = dataset_layout(properties)
+    layout = dataset_layout(wanted)
     return write_dataset_csv(null_properties(rows, layout), Workspace(spark, workspace).path(CUSTOM_FILE), layout)
 
 
@@ -123,10 +129,18 @@ def preview_ledger_sample(
     return write_dataset_csv(rows, Workspace(spark, workspace).path(PREVIEW_FILE))
 
 
+def enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every search hit with the catalog's properties for its ID, or nulls if the catalog lacks it."""
+    landed = Landed(spark, data_dir)
+    hits = search_hits(landed.searches).select("response_id", "pos", "id")
+    return datasets.enrich(hits, select_properties(landed.catalog))
+
+
 def enrich_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join every search hit to its properties, and say why it does or does not reach the dataset."""
     landed = Landed(spark, data_dir)
-    fates = datasets.hit_fates(search_hits(landed.searches), landed.ledger, newest_properties(landed.chunks), landed.elements)
+    hits = search_hits(landed.searches).select("response_id", "pos", "id")
+    fates = datasets.hit_fates(hits, landed.ledger, newest_properties(landed.chunks), landed.elements)
     return fates.select("response_id", "pos", *DATASET_COLUMNS, "fate")
 
 

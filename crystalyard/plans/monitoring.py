@@ -15,6 +15,19 @@ from crystalyard.sources.landed import Landed
 DEFAULT_TRAINING_END = datetime(2025, 5, 1, tzinfo=timezone.utc)
 
 
+def accepted_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The responses whose bodies are read at all: status 200 and, for searches, an XML type."""
+    landed = Landed(spark, data_dir)
+    lineage = ["run_id", "received_at"]
+    return (
+        responses.accepted_responses(landed.downloads)
+        .select("kind", "response_id", *lineage)
+        .union(responses.accepted_responses(landed.searches).selectExpr("'search'", "response_id", *lineage))
+        .union(responses.accepted_responses(landed.chunks).selectExpr("'properties'", "chunk_id", *lineage))
+        .distinct()
+    )
+
+
 def response_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every response: success, network or HTTP failure, spent quota or unusable search body."""
     landed = Landed(spark, data_dir)
@@ -53,6 +66,8 @@ def approx_payload_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.payload_size_estimates(Landed(spark, data_dir).downloads)
 
 
-def download_failure_risk(spark: SparkSession, data_dir: str, *, training_end: datetime = DEFAULT_TRAINING_END) -> DataFrame:
+def download_failure_risk(
+    spark: SparkSession, data_dir: str, *, training_end: datetime = DEFAULT_TRAINING_END
+) -> DataFrame:
     """Learn from earlier downloads which ones fail, and rate every download from ``training_end`` on."""
     return failure_risk.download_failure_risk(Landed(spark, data_dir).downloads, training_end)

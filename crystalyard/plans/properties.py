@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from crystalyard.functions.tsv import CELL_VOLUME, SPACE_GROUP, STANDARD_PROPERTIES, TEMPERATURE, Property
 from crystalyard.operators import estimates, properties, property_checks
 from crystalyard.operators.formulas import with_reduced_formula
+from crystalyard.operators.skew import spread
 from crystalyard.sources.landed import SCHEMAS, Landed
 from crystalyard.sources.workspace import Workspace
 
+ANSWERED_PROPERTIES = (*STANDARD_PROPERTIES, SPACE_GROUP, CELL_VOLUME, TEMPERATURE)
+
 
 def property_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the answers into typed rows, locating columns by each answer's own header."""
@@ -30,6 +36,35 @@ def latest_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     return properties.latest_properties(Landed(spark, data_dir).chunks)
 
 
+def select_properties(
+    spark: SparkSession, data_dir: str, *, wanted: Sequence[Property] = STANDARD_PROPERTIES
+) -> DataFrame:
+    """Answer a property request for every entry from the catalog, without the service."""
+    return properties.select_properties(Landed(spark, data_dir).catalog, wanted)
+
+
+def null_properties(
+    spark: SparkSession, data_dir: str, *, wanted: Sequence[Property] = STANDARD_PROPERTIES
+) -> DataFrame:
+    """Placeholder rows of typed nulls for the IDs that were requested but never got an accepted answer."""
+    chunks = Landed(spark, data_dir).chunks
+    requested = chunks.selectExpr("explode(ids) AS id").distinct()
+    answered = properties.accepted_chunks(chunks).selectExpr("explode(ids) AS id").distinct()
+    return properties.null_properties(requested.join(answered, "id", "left_anti"), wanted)
+
+
+def union_properties(
+    spark: SparkSession, data_dir: str, *, wanted: Sequence[Property] = ANSWERED_PROPERTIES
+) -> DataFrame:
+    """Stack the catalog's properties and the rows of all accepted answers, aligned by name.
+
+    Catalog rows have a null ``chunk_id``, and every row has nulls for what its source lacks.
+    """
+    landed = Landed(spark, data_dir)
+    answers = properties.attach_ids(landed.chunks, wanted).drop("run_id", "received_at")
+    return properties.union_properties(answers, properties.select_properties(landed.catalog))
+
+
 def property_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dated history of how each entry's properties changed between downloads."""
     return property_checks.property_history(attach_ids(spark, data_dir))
@@ -65,5 +100,6 @@ def catalog_upsert(spark: SparkSession, data_dir: str, *, workspace: str | None
 def approx_frequent_formulas(spark: SparkSession, data_dir: str, *, min_share: float = 0.002) -> DataFrame:
     """The compounds that dominate the downloaded properties, with estimated row counts."""
     landed = Landed(spark, data_dir)
-    rows = with_reduced_formula(properties.attach_ids(landed.chunks), landed.elements)
+    attached = properties.attach_ids(landed.chunks).select("chunk_id", "pos", "structured_formula")
+    rows = with_reduced_formula(spread(attached), landed.elements)
     return estimates.frequent_values(rows, "reduced_formula", min_share)

@@ -33,7 +33,8 @@ def refresh_dataset(
     """Merge the matching entries that the ledger lacks into the saved dataset, as a new snapshot."""
     landed = Landed(spark, data_dir)
     saved = Workspace(spark, workspace).snapshots(SAVED_DATASET)
-    new_rows = drop_invalid_formulas(with_reduced_formula(pending_entries(landed, anions, element_counts), landed.elements))
+    pending = pending_entries(landed, anions, element_counts)
+    new_rows = drop_invalid_formulas(with_reduced_formula(pending, landed.elements))
     return saved.save(datasets.refreshed(saved.load(DATASET_SCHEMA), checkpoint(new_rows)))
 
 

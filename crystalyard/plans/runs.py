@@ -22,15 +22,15 @@ def run_datasets(spark: SparkSession, data_dir: str, *, workspace: str | None =
     landed = Landed(spark, data_dir)
     built = _datasets(landed, _normal_work(landed).unionByName(_test_work(landed)))
     Workspace(spark, workspace).archive(RUN_ARCHIVE).save(built.surviving_rows(), built.writers)
-    return built.rows
+    return built.rows()
 
 
 def preview_dataset(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
     """Carry out the test runs only, and archive each one's rows apart from the real datasets."""
     landed = Landed(spark, data_dir)
     built = _datasets(landed, _test_work(landed))
-    Workspace(spark, workspace).archive(PREVIEW_ARCHIVE).save(built.rows, built.writers)
-    return built.rows.drop("dataset_path")
+    Workspace(spark, workspace).archive(PREVIEW_ARCHIVE).save(built.rows(), built.writers)
+    return built.rows().drop("dataset_path")
 
 
 def normal_run_datasets(landed: Landed) -> runs.RunDatasets:
@@ -63,13 +63,14 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _normal_work(landed: Landed) -> DataFrame:
-    hits = search_hits(landed.searches).select("run_id", "id")
+    hits = worklist.counted_per_run(search_hits(landed.searches))
     recorded = worklist.recorded_ids(landed.downloads, landed.ledger)
     return worklist.mark_pending(hits, landed.runs, recorded).drop("stored_at")
 
 
 def _test_work(landed: Landed) -> DataFrame:
-    return worklist.listed_ids(landed.runs, landed.ledger).withColumn("pending", F.lit(True))
+    listed = worklist.listed_ids(landed.runs, landed.ledger)
+    return worklist.counted_per_run(listed).withColumn("pending", F.lit(True))
 
 
 def _datasets(landed: Landed, work: DataFrame) -> runs.RunDatasets:

@@ -19,6 +19,13 @@ def sample_ids(spark: SparkSession, data_dir: str, *, size: int = worklist.SAMPL
     return worklist.sample_ids(Landed(spark, data_dir).ledger, size)
 
 
+def valid_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The well-formed IDs among those that nothing has checked: ledger lines and typed test IDs."""
+    landed = Landed(spark, data_dir)
+    typed = landed.runs.where("test_mode").selectExpr("explode(test_ids) AS id", "'test_run' AS source")
+    return worklist.valid_ids(typed.distinct().union(landed.ledger.selectExpr("id", "'ledger'")))
+
+
 def distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ID that some search found, once."""
     return worklist.distinct_ids(search.search_hits(Landed(spark, data_dir).searches, keep_copies=True))

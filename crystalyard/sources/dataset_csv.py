@@ -27,6 +27,7 @@ _DIALECT = {
 }
 _WRITE_OPTIONS = {**_DIALECT, "emptyValue": "", "lineSep": "\n"}
 _READ_OPTIONS = {**_DIALECT, "multiLine": True, "mode": "FAILFAST"}
+_READ_AS = {"bigint": "decimal(20, 0)"}
 
 
 def dataset_layout(properties: Sequence[Property] = STANDARD_PROPERTIES) -> tuple[Property, ...]:
@@ -47,10 +48,14 @@ def write_dataset_csv(rows: DataFrame, path: str, layout: Sequence[Property] = D
 def read_dataset_csv(
     spark: SparkSession, paths: Sequence[str], layout: Sequence[Property] = DATASET
 ) -> DataFrame:
-    """Read dataset files, or folders of them, with a declared schema. IDs stay text."""
-    schema = ", ".join(f"`{field.name}` {field.type}" for field in layout)
+    """Read dataset files, or folders of them, with a declared schema. IDs stay text.
+
+    Integers may be written like ``5.0``, as tools without nullable integers do.
+    """
+    schema = ", ".join(f"`{field.name}` {_READ_AS.get(field.type, field.type)}" for field in layout)
     rows = spark.read.schema(schema).options(**_READ_OPTIONS).csv(list(map(files.verbatim, paths)))
-    return rows.withColumnsRenamed({field.name: field.column for field in layout})
+    typed = [f"CAST(`{field.name}` AS {field.type}) AS `{field.column}`" for field in layout]
+    return rows.selectExpr(*typed, *rows.columns[len(layout) :])
 
 
 class DatasetArchive:

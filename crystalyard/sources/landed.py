@@ -107,7 +107,7 @@ class Landed:
         """Read a table with its declared schema."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(files.verbatim(self._path(name)))
 
-    def stream(self, name: str, max_bytes_per_batch: str | None = None) -> DataFrame:
+    def stream(self, name: str, max_bytes_per_batch: int | None = None) -> DataFrame:
         """Follow a table as a stream of the files that land in it."""
         path = files.verbatim(self._path(name))
         if files.is_file(self.spark, self._path(name)):

@@ -9,11 +9,12 @@ from crystalyard.sources import files
 from crystalyard.sources.versions import Versions
 
 
-def read_ledger_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The ``line`` rows of a text file, or of a folder of them. A missing ledger has none."""
-    if not files.exists(spark, path):
+def read_ledger_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """The ``line`` rows of text files, or of folders of them. A missing ledger has none."""
+    present = [files.verbatim(path) for path in paths if files.exists(spark, path)]
+    if not present:
         return files.no_rows(spark, "line string")
-    return spark.read.text(files.verbatim(path)).toDF("line")
+    return spark.read.text(present).selectExpr("value AS line")
 
 
 def ledger_ids(lines: DataFrame) -> DataFrame:
@@ -34,10 +35,7 @@ class Ledger:
 
     def lines(self) -> DataFrame:
         """The lines as they are now. Later appends do not show in the returned frame."""
-        folders = self.versions.current()
-        if not folders:
-            return files.no_rows(self.spark, "line string")
-        return read_ledger_lines(self.spark, folders[0])
+        return read_ledger_lines(self.spark, *self.versions.current())
 
     def ids(self) -> DataFrame:
         """The IDs that are recorded now."""
@@ -50,11 +48,10 @@ class Ledger:
     def record(self, ids: DataFrame) -> None:
         """Append those of the distinct ``ids`` that the ledger lacks, so a repeat adds nothing."""
         new_lines = ids.selectExpr("id AS line").join(self.lines(), "line", "left_anti")
-        folders = self.versions.current()
-        if folders:
-            new_lines.write.mode("append").text(folders[0])
-        else:
-            self.replace(new_lines)
+        with self.versions.create(whole=False) as folder:
+            new_lines.write.text(folder)
+        if self.versions.needs_compaction():
+            self.replace(self.lines())
 
     def replace(self, lines: DataFrame) -> None:
         """Start over from ``lines``. The old ledger stays in force until the new one is complete."""

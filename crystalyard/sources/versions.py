@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from crystalyard.operators.skew import newest
 from crystalyard.sources import files
 
+COMPACT_AFTER = 32
+
 _PREFIX = "version="
 _WHOLE = "_WHOLE"
 _CHANGES = "_CHANGES"
@@ -50,6 +52,10 @@ class Versions:
                 folders.insert(0, folder)
         return folders
 
+    def needs_compaction(self) -> bool:
+        """Whether so many changes have piled up that they should be folded into a whole version."""
+        return len(self.current()) > COMPACT_AFTER
+
     def _numbers(self) -> list[int]:
         names = files.names_in(self.spark, self.path)
         return [int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX)]
@@ -88,7 +94,7 @@ class KeyedTable:
     """A Parquet table with one row per key, updated by saving only the rows that changed.
 
     An update costs as much as its changes, and repeating it is harmless. Readers take each key from
-    the highest version that has it, and every ``compact_after`` updates are folded into one.
+    the highest version that has it, and every ``COMPACT_AFTER`` updates are folded into one.
     """
 
     def __init__(
@@ -98,14 +104,12 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         partition_by: Sequence[str] = (),
-        compact_after: int = 32,
     ):
         self.spark = spark
         self.versions = Versions(spark, path)
         self.schema = schema
         self.keys = keys
         self.partition_by = partition_by
-        self.compact_after = compact_after
 
     def exists(self) -> bool:
         """Whether an update has been saved."""
@@ -114,7 +118,7 @@ class KeyedTable:
     def upsert(self, changes: DataFrame) -> None:
         """Insert or replace rows. ``changes`` holds each key at most once."""
         self._write(changes, whole=False)
-        if len(self.versions.current()) > self.compact_after:
+        if self.versions.needs_compaction():
             self._write(self.load(), whole=True)
 
     def load(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:

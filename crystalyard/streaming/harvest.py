@@ -20,14 +20,17 @@ from crystalyard.streaming.runner import CATCH_UP, Pace, for_each_batch, run_str
 WORK_QUEUE = "work_queue"
 
 
-def stream_pending_ids(spark: SparkSession, data_dir: str, *, workspace: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_pending_ids(
+    spark: SparkSession, data_dir: str, *, workspace: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Queue each found ID that the ledger lacks exactly once, and track how often it is found.
 
     The queue is a text list in the ledger's format, which a downloader can follow.
     """
     landed, output = Landed(spark, data_dir), Workspace(spark, workspace)
     queue = Ledger(spark, output.path(WORK_QUEUE))
-    table = output.keyed_table("pending_ids", "id string, n_hits bigint, first_seen_at timestamp, last_seen_at timestamp", ["id"])
+    schema = "id string, n_hits bigint, first_seen_at timestamp, last_seen_at timestamp"
+    table = output.keyed_table("pending_ids", schema, ["id"])
     sightings = (
         search_hits(landed.stream("search_responses", pace.max_bytes))
         .groupBy("id")
@@ -47,7 +50,9 @@ def stream_pending_ids(spark: SparkSession, data_dir: str, *, workspace: str | N
     return table.load()
 
 
-def stream_artifact_store(spark: SparkSession, data_dir: str, *, workspace: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_artifact_store(
+    spark: SparkSession, data_dir: str, *, workspace: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Store downloads as they land, and record each ID in the ledger once its CIF is stored.
 
     The store itself says which response is newest, so payloads never enter streaming state.
@@ -64,7 +69,9 @@ def stream_artifact_store(spark: SparkSession, data_dir: str, *, workspace: str
     return ledger.mark(store.manifest().select(MANIFEST_COLUMNS), "in_ledger")
 
 
-def stream_dataset_refresh(spark: SparkSession, data_dir: str, *, workspace: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_dataset_refresh(
+    spark: SparkSession, data_dir: str, *, workspace: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep one dataset row per pending ID current, whether its hit or its properties come first.
 
     Both streams feed one aggregate per ID, which needs no join and keeps one row of state. A saved

@@ -20,9 +20,12 @@ SESSION_GAP = timedelta(minutes=10)
 PROPERTY_DEADLINE = DAY
 
 _ALERT = ["response_id", "run_id", "id", "received_at"]
+_ALERT_SCHEMA = "response_id bigint, run_id bigint, id string, received_at timestamp, open boolean"
 
 
-def stream_outcome_counts(spark: SparkSession, data_dir: str, *, workspace: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_outcome_counts(
+    spark: SparkSession, data_dir: str, *, workspace: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Count each outcome per UTC hour and kind of request, with its share of that hour and kind."""
     landed, output = Landed(spark, data_dir), Workspace(spark, workspace)
     keys = ["hour_start", "kind", "outcome"]
@@ -38,7 +41,9 @@ def stream_outcome_counts(spark: SparkSession, data_dir: str, *, workspace: str
     return table.load().withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("hour_start", "kind")))
 
 
-def stream_download_sessions(spark: SparkSession, data_dir: str, *, workspace: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_download_sessions(
+    spark: SparkSession, data_dir: str, *, workspace: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Follow each run as stretches of downloading without a pause longer than ``SESSION_GAP``.
 
     The stream keeps totals per run and time slot, which spreads a busy run over many tasks. Slots
@@ -51,7 +56,9 @@ def stream_download_sessions(spark: SparkSession, data_dir: str, *, workspace: s
     return sessions.sessions(table.load(), SESSION_GAP)
 
 
-def stream_missing_properties(spark: SparkSession, data_dir: str, *, workspace: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_missing_properties(
+    spark: SparkSession, data_dir: str, *, workspace: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """The open alerts: stored CIFs whose run got no properties for the ID within the deadline.
 
     A download opens its alert at once. Properties that were received in time close it, however
@@ -59,9 +66,7 @@ def stream_missing_properties(spark: SparkSession, data_dir: str, *, workspace:
     """
     landed, output = Landed(spark, data_dir), Workspace(spark, workspace)
     arrivals = output.keyed_table("property_arrivals", follow_ups.ARRIVAL_SCHEMA, follow_ups.ARRIVAL_KEY)
-    alerts = output.keyed_table(
-        "property_alerts", "response_id bigint, run_id bigint, id string, received_at timestamp, open boolean", ["response_id"]
-    )
+    alerts = output.keyed_table("property_alerts", _ALERT_SCHEMA, ["response_id"])
     downloads = landed.stream("artifact_responses", pace.max_bytes).where(is_structure_download()).select(_ALERT)
     answered = accepted_chunks(landed.stream("property_responses", pace.max_bytes)).selectExpr(
         "bigint(NULL) AS response_id", "run_id", "explode(ids) AS id", "received_at"

@@ -25,11 +25,11 @@ class Pace:
     """How a stream is cut into batches.
 
     ``interval``, such as ``"5 minutes"``, keeps the job running; without it the job catches up and
-    returns. ``max_bytes``, such as ``"50g"``, limits what one batch reads from each table.
+    returns. ``max_bytes`` limits what one batch reads from each table.
     """
 
     interval: str | None = None
-    max_bytes: str | None = None
+    max_bytes: int | None = None
 
 
 CATCH_UP = Pace()
