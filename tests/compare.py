@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import math
 from pathlib import Path
 
@@ -37,6 +38,18 @@ def bag(tuples) -> list[tuple]:
     return sorted(tuples, key=key)
 
 
+def csv_records(folder: str | Path) -> tuple[list[str], list[list[str]]]:
+    """The one header and the sorted records of a folder's CSV files, as Python reads them."""
+    headers, records = set(), []
+    for part in Path(folder).rglob("part-*.csv"):
+        with part.open(encoding="utf-8", newline="") as file:
+            header, *body = csv.reader(file)
+        headers.add(tuple(header))
+        records += body
+    (header,) = headers
+    return list(header), sorted(records)
+
+
 def assert_same(result: DataFrame, expected: pa.Table) -> None:
     """The same columns, types and rows, with a tolerance for floating-point values."""
     actual = result.toArrow()
@@ -47,7 +60,9 @@ def assert_same(result: DataFrame, expected: pa.Table) -> None:
 
 
 def _types(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [
+        (field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema
+    ]
 
 
 def _close(got: object, wanted: object) -> bool:
