@@ -66,10 +66,13 @@ def defect(formula: str, table: PeriodicTable) -> Column:
 
 
 def fractions(parsed: str) -> Column:
-    """The atomic fractions of a composition, as doubles in the same order."""
+    """The atomic fractions of a composition, as doubles in the same order.
+
+    Amounts are scaled to whole numbers first, so that equal proportions give equal doubles.
+    """
     return F.expr(
         let(
-            amounts=f"CAST(`{parsed}`.amount AS ARRAY<DOUBLE>)",
+            amounts=f"transform(`{parsed}`, atom -> rint(double(atom.amount) * 1e8))",
             total="aggregate(amounts, 0D, (so_far, amount) -> so_far + amount)",
             result="transform(amounts, amount -> amount / total)",
         )

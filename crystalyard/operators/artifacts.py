@@ -38,6 +38,11 @@ def latest_artifacts(delivered: DataFrame) -> DataFrame:
     return newest(delivered, ARTIFACT_KEY, ARRIVAL_ORDER).withColumn("path", artifact_path())
 
 
+def latest_files(delivered: DataFrame) -> DataFrame:
+    """The last delivery per ``path``. Patterns of IDs that differ in leading zeros share one."""
+    return newest(delivered.withColumn("path", artifact_path()), ["path"], ARRIVAL_ORDER)
+
+
 def wanted_artifacts(delivered: DataFrame, ids: DataFrame) -> DataFrame:
     """``latest_artifacts`` of the checkpointed ``ids`` only, with payloads shuffled just once.
 
@@ -99,9 +104,9 @@ def suspect_artifacts(downloads: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_ledger(lines: DataFrame, stored_ids: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row per ID in the ledger's non-blank ``lines`` or with a stored CIF, with a ``finding``."""
-    mentions = lines.where(F.col("line").rlike(r"\S")).selectExpr("line AS id", "1 AS line_count", "false AS stored")
+def reconcile_ledger(entries: DataFrame, stored_ids: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row per ID among the ledger's ``entries`` or with a stored CIF, with a ``finding``."""
+    mentions = entries.selectExpr("id", "1 AS line_count", "false AS stored")
     finding = F.when(~is_entry_id("id"), "malformed").otherwise(
         F.expr("IF(n_lines = 0, 'added', IF(stored, 'downloaded_again', 'kept'))")
     )

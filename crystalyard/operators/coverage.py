@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crystalyard.functions.sql_text import let
+from crystalyard.operators.ordering import running_totals
 from crystalyard.operators.responses import accepted_responses
 from crystalyard.operators.search import SEARCH_KEY
 from crystalyard.operators.skew import lookup
@@ -74,14 +75,9 @@ def greedy_search_cover(outstanding_hits: DataFrame, task_budget: int = 5_000_00
     choices.append(_remaining_choices(groups))
 
     # Gains never rise, so sorting by gain and the tie rule restores the order of choosing.
-    # This window sees one row per chosen search, not per ID.
-    chosen_so_far = Window.orderBy(F.desc("n_new"), *SEARCH_KEY).rowsBetween(Window.unboundedPreceding, 0)
-    return reduce(DataFrame.unionByName, choices).select(
-        F.row_number().over(chosen_so_far).alias("step"),
-        *SEARCH_KEY,
-        "n_new",
-        F.sum("n_new").over(chosen_so_far).alias("n_covered"),
-    )
+    chosen = reduce(DataFrame.unionByName, choices).selectExpr("*", "-n_new AS loss", "1 AS one")
+    numbered = running_totals(chosen, ["loss", *SEARCH_KEY], step="one", n_covered="n_new")
+    return numbered.selectExpr("int(step) AS step", *SEARCH_KEY, "n_new", "n_covered")
 
 
 def _memberships(groups: DataFrame) -> DataFrame:

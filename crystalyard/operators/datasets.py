@@ -15,10 +15,12 @@ from crystalyard.operators.formulas import (
 )
 from crystalyard.operators.properties import (
     VALUES,
+    chunk_check,
     newest_properties,
     null_properties,
     select_properties,
 )
+from crystalyard.operators.responses import search_outcomes
 from crystalyard.operators.skew import lookup, repeat_rows, salted_lookup, spread
 
 DATASET_COLUMNS = ["id", *VALUES, "reduced_formula"]
@@ -47,6 +49,13 @@ def build_dataset(hits: DataFrame, ledger: DataFrame, properties: DataFrame, ele
     return repeat_rows(rows, "n_hits")
 
 
+def unused_answers(searches: DataFrame, chunks: DataFrame) -> DataFrame:
+    """The search and property answers that add nothing to a dataset, with the ``problem``."""
+    of_searches = search_outcomes(searches).selectExpr("kind", "response_id", "run_id", "outcome AS problem")
+    of_chunks = chunk_check(chunks).selectExpr("'properties'", "chunk_id", "run_id", "verdict")
+    return of_searches.union(of_chunks).where("problem != 'ok'")
+
+
 def preview_dataset(ids: DataFrame, properties: DataFrame, elements: PeriodicTable) -> DataFrame:
     """A test run's dataset: the IDs with a valid formula, whatever the ledger holds.
 

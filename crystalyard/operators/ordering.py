@@ -36,12 +36,13 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return sliced.withColumn(name, F.col(name) + _before_slice(sliced, F.count("*"))).drop(SLICE)
 
 
-def running_total(rows: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add the sum of the non-null integer ``value`` over the whole table up to each row."""
+def running_totals(rows: DataFrame, order: Sequence[str], **totals: str) -> DataFrame:
+    """Add, under each given name, the sum of a non-null integer column over the table up to each row."""
     window = SplitWindow((), order)
     sliced = window.slice(rows)
-    within = F.sum(value).over(window.within_slice().rowsBetween(Window.unboundedPreceding, 0))
-    return sliced.withColumn(name, within + _before_slice(sliced, F.sum(value))).drop(SLICE)
+    so_far = window.within_slice().rowsBetween(Window.unboundedPreceding, 0)
+    sums = {name: F.sum(value).over(so_far) + _before_slice(sliced, F.sum(value)) for name, value in totals.items()}
+    return sliced.withColumns(sums).drop(SLICE)
 
 
 def _before_slice(sliced: DataFrame, total: Column) -> Column:

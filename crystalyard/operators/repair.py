@@ -20,7 +20,7 @@ from crystalyard.session import spill
 
 PLACEHOLDERS = ("", "?", "-", "na", "n/a", "nan", "none", "null", "unknown")
 
-_LOOKALIKES = ("₀₁₂₃₄₅₆₇₈₉０１２３４５６７８９（）{}[] 　", "01234567890123456789()()()  ")
+_LOOKALIKES = ("₀₁₂₃₄₅₆₇₈₉０１２３４５６７８９（）{}[]\u00a0\u3000", "01234567890123456789()()()  ")
 _ADDUCT = r"[·•⋅*]\s*([0-9.]*)([^·•⋅*]+)"
 
 # Applied in order. A pattern's match is replaced by the text beside it.

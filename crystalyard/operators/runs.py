@@ -12,7 +12,7 @@ from crystalyard.functions.outcomes import is_structure_download
 from crystalyard.functions.paths import dataset_path, run_folder
 from crystalyard.operators.datasets import DATASET_COLUMNS
 from crystalyard.operators.formulas import drop_invalid_formulas, with_reduced_formula
-from crystalyard.operators.ordering import SplitWindow, running_total
+from crystalyard.operators.ordering import SplitWindow, running_totals
 from crystalyard.operators.properties import formula_deliveries, newest_properties
 from crystalyard.operators.responses import search_outcomes
 from crystalyard.operators.search import search_hits
@@ -136,7 +136,7 @@ def ledger_sizes(runs: DataFrame, recorded: DataFrame) -> DataFrame:
         .withColumn("run_id", F.lit(None).cast("bigint"))
     )
     timeline = growth.unionByName(runs.selectExpr("started_at AS at", "0L AS n_new", "run_id"))
-    sizes = running_total(timeline, ["at", "n_new", "run_id"], "n_new", "ledger_size")
+    sizes = running_totals(timeline, ["at", "n_new", "run_id"], ledger_size="n_new")
     return sizes.where("run_id IS NOT NULL").select("run_id", "ledger_size")
 
 

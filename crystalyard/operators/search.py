@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from crystalyard.functions import search_xml
 from crystalyard.functions.sql_text import once
 from crystalyard.operators.responses import accepted_responses
-from crystalyard.operators.skew import fits_broadcast, lookup
-from crystalyard.session import checkpoint
+from crystalyard.operators.skew import lookup, measured
 
 # The service's query for one search, and the only collection that searches cover.
 SEARCH_TEXT = "composition : %s AND numberofelements : %s"
@@ -42,8 +41,8 @@ def catalog_search(catalog: DataFrame, searches: DataFrame) -> DataFrame:
     offers = catalog.where(F.col("collection_name") == SEARCHED_COLLECTION).selectExpr(
         "id", "explode(array_distinct(species)) AS anion", "n_elements AS num_elements"
     )
-    asked = checkpoint(searches.select(SEARCH_KEY).dropna().distinct())
-    return lookup(offers, F.broadcast(asked) if fits_broadcast(asked) else asked, SEARCH_KEY, "left_semi")
+    asked = measured(searches.select(SEARCH_KEY).dropna().distinct())
+    return lookup(offers, asked, SEARCH_KEY, "left_semi")
 
 
 def matching_entries(catalog: DataFrame, anions: Sequence[str], element_counts: Sequence[int]) -> DataFrame:
@@ -51,8 +50,7 @@ def matching_entries(catalog: DataFrame, anions: Sequence[str], element_counts:
 
     A repeated anion or count is a repeated search, and so repeats its rows.
     """
-    if not anions or not element_counts:
-        raise ValueError("a search needs at least one anion and one element count")
+    _check_search(anions, element_counts)
     fits = [
         F.when((F.col("n_elements") == count) & F.array_contains("species", anion), 1).otherwise(0)
         for anion, count in product(anions, element_counts)
@@ -66,6 +64,12 @@ def matching_entries(catalog: DataFrame, anions: Sequence[str], element_counts:
     )
 
 
+def answers_to(searches: DataFrame, anions: Sequence[str], element_counts: Sequence[int]) -> DataFrame:
+    """The landed answers to one run's searches, whichever run asked."""
+    _check_search(anions, element_counts)
+    return searches.where(F.col("anion").isin(*anions) & F.col("num_elements").isin(*element_counts))
+
+
 def hit_lists(searches: DataFrame, keep_copies: bool = False) -> DataFrame:
     """One row per accepted search answer, with the entry IDs that it lists as the array ``ids``.
 
@@ -148,6 +152,11 @@ def union_hits(catalog_hits: DataFrame, response_hits: DataFrame) -> DataFrame:
     )
 
 
+def _check_search(anions: Sequence[str], element_counts: Sequence[int]) -> None:
+    if isinstance(anions, str) or not anions or not element_counts:
+        raise ValueError("a search needs a list of anions and a list of element counts, neither empty")
+
+
 def _answer_texts(searches: DataFrame, keep_copies: bool) -> DataFrame:
     answers = accepted_responses(searches).select(*_LINEAGE, search_xml.idnums_text("body").alias("text"))
     return answers if keep_copies else answers.dropDuplicates(["response_id"])

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crystalyard.operators.estimates import frequent_values
-from crystalyard.session import broadcast_limit, task_count
+from crystalyard.session import broadcast_limit, checkpoint, task_count
 
 _ROW_OVERHEAD_BYTES = 16
 
@@ -62,6 +62,15 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (size or 0) <= broadcast_limit(table.sparkSession)
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """Compute a join side and fix the join's strategy by its true size: broadcast or sort-merge.
+
+    This also keeps Spark from broadcasting the other side, whose estimate ignores ``explode``.
+    """
+    table = checkpoint(table)
+    return table.hint("broadcast" if fits_broadcast(table) else "merge")
+
+
 def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extra: Column) -> DataFrame:
     """The last row of each key in ``order``, with ``extra`` aggregates over all of the key's rows.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from crystalyard.functions.elements import MAX_SYMBOLS
 from crystalyard.functions.sql_text import literal
-from crystalyard.operators.skew import lookup, spread
+from crystalyard.operators.skew import lookup, measured, spread
 
 ANCHOR_SYMBOLS = 4
 _BASE = MAX_SYMBOLS + 1
@@ -27,7 +27,7 @@ def join_subsystems(systems: DataFrame, candidates: DataFrame) -> DataFrame:
         return f"sort_array(array_remove({found}, 0))"
 
     anchor = f"aggregate(slice({ranks('subsystem')}, 1, {ANCHOR_SYMBOLS}), 0L, (key, rank) -> key * {_BASE} + rank)"
-    filed = candidates.selectExpr("*", f"{anchor} AS _anchor")
+    filed = measured(candidates.selectExpr("*", f"{anchor} AS _anchor"))
 
     # Each step extends a subset by one later symbol, or ends it by moving past the last one.
     probes = spread(systems).selectExpr(

@@ -8,43 +8,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crystalyard.functions.outcomes import succeeded
-from crystalyard.functions.paths import ARTIFACT_FILES
+from crystalyard.functions.paths import ARTIFACT_FILES, search_dataset_path
 from crystalyard.operators import artifacts, patterns, worklist
+from crystalyard.operators.datasets import unused_answers
 from crystalyard.operators.responses import download_outcomes
-from crystalyard.operators.search import search_hits
-from crystalyard.plans.datasets import save_harvested_dataset, unused_answers
+from crystalyard.operators.search import answers_to, search_hits
+from crystalyard.plans.datasets import HARVEST_FILE, save_harvested_dataset
 from crystalyard.plans.worklists import pattern_requests
-from crystalyard.session import checkpoint, default_settings, side_by_side
-from crystalyard.sources.artifact_folder import read_artifact_folder
+from crystalyard.session import checkpoint, default_settings, side_by_side, spill
+from crystalyard.sources.artifact_folder import read_artifact_folder, write_artifact_folder
 from crystalyard.sources.artifact_store import ArtifactStore
 from crystalyard.sources.landed import Landed
-from crystalyard.sources.ledger import Ledger
+from crystalyard.sources.ledger import Ledger, ledger_entries
 from crystalyard.sources.workspace import Workspace
 
+ALL_KINDS = tuple(ARTIFACT_FILES)
 MANIFEST_COLUMNS = ["id", "kind", "path", "response_id", "n_bytes", "sha256"]
 
 # Spark reckons 4 MB for opening a file, which would give each task only 32 of these tiny ones.
 _TINY_FILES = {"spark.sql.files.openCostInBytes": "32k"}
 
 
-def full_harvest(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
-    """A complete normal run over all landed answers, with images and XY exports switched on.
+def full_harvest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    anions: Sequence[str] = (),
+    element_counts: Sequence[int] = (),
+    kinds: Sequence[str] = ALL_KINDS,
+    workspace: str | None = None,
+) -> DataFrame:
+    """A complete normal run, from landed answers to stored files, dataset and updated ledger.
+
+    By default it takes the answers to all searches and every kind of file. Given ``anions`` and
+    ``element_counts``, it takes only those searches and saves the dataset in their own folder.
 
-    Stores the files of the pending IDs, saves their dataset and returns one row per pending ID
-    with what was saved for it. The stages fail independently, and failed responses go to the report
-    ``unused_responses``. The ledger is written last, so a job that stops early can be run again.
+    Returns one row per pending ID with what was saved for it. The stages fail independently, and
+    failed responses go to the report ``unused_responses``. The ledger is written last, so a job
+    that stops early can be run again.
     """
     landed, output = Landed(spark, data_dir), Workspace(spark, workspace)
+    searches, dataset_file = landed.searches, HARVEST_FILE
+    if anions or element_counts:
+        searches = answers_to(searches, anions, element_counts)
+        dataset_file = search_dataset_path(anions, element_counts)
+    downloads = landed.downloads.where(F.col("kind").isin(*kinds))
+    failed = download_outcomes(downloads.where(~succeeded())).select("kind", "response_id", "run_id", "outcome")
+
     ledger, store = output.ledger(landed.ledger_lines), output.artifacts()
     recorded = ledger.ids()
-    pending = worklist.id_batches(worklist.pending_ids(search_hits(landed.searches, keep_copies=True), recorded))
-
-    failed = download_outcomes(landed.downloads.where(~succeeded())).select("kind", "response_id", "run_id", "outcome")
+    pending = worklist.id_batches(worklist.pending_ids(search_hits(searches, keep_copies=True), recorded))
     dataset, _, _ = side_by_side(
         spark,
-        lambda: save_harvested_dataset(landed, recorded, pending, output),
-        lambda: store.upsert(artifacts.wanted_artifacts(artifacts.deliveries(landed.downloads), pending)),
-        lambda: output.report("unused_responses", unused_answers(landed).union(failed)),
+        lambda: save_harvested_dataset(landed, searches, recorded, pending, output.path(dataset_file)),
+        lambda: store.upsert(artifacts.wanted_artifacts(artifacts.deliveries(downloads), pending)),
+        lambda: output.report("unused_responses", unused_answers(searches, landed.chunks).union(failed)),
     )
     ledger.record(store.structure_ids())
 
@@ -109,7 +127,7 @@ def export_patterns(spark: SparkSession, data_dir: str, *, workspace: str | None
 
 
 def artifact_store(
-    spark: SparkSession, data_dir: str, *, kinds: Sequence[str] = tuple(ARTIFACT_FILES), workspace: str | None = None
+    spark: SparkSession, data_dir: str, *, kinds: Sequence[str] = ALL_KINDS, workspace: str | None = None
 ) -> DataFrame:
     """Store the latest successful download of every ID and kind, and describe the store.
 
@@ -163,13 +181,26 @@ def import_artifact_folder(spark: SparkSession, data_dir: str, *, workspace: str
     return store.manifest().select("path", "kind", "id", "n_bytes", "sha256")
 
 
+def export_artifact_folder(
+    spark: SparkSession, data_dir: str, *, kinds: Sequence[str] = ALL_KINDS, workspace: str | None = None
+) -> DataFrame:
+    """Write the latest downloads as single files under ``files``, for tools that need them so.
+
+    Where IDs share a file name, the later download wins. Returns one row per file.
+    """
+    downloads = Landed(spark, data_dir).downloads.where(F.col("kind").isin(*kinds))
+    current = spill(artifacts.latest_files(artifacts.deliveries(downloads)))
+    write_artifact_folder(current, Workspace(spark, workspace).path("files"))
+    return artifacts.fingerprinted(current).select(MANIFEST_COLUMNS)
+
+
 def ledger_rebuild(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
     """Reconcile the ledger with the delivered CIFs, and replace it by one without repeats or junk."""
     landed = Landed(spark, data_dir)
     ledger = Workspace(spark, workspace).ledger()
     lines = ledger.lines() if ledger.exists() else landed.ledger_lines
     delivered = artifacts.deliveries(landed.downloads).where("kind = 'cif'")
-    findings = checkpoint(artifacts.reconcile_ledger(lines, delivered, landed.catalog))
+    findings = checkpoint(artifacts.reconcile_ledger(ledger_entries(lines), delivered, landed.catalog))
     ledger.replace(findings.where("finding != 'malformed'").selectExpr("id AS line"))
     return ledger.mark(findings, "in_new_ledger")
 

@@ -13,13 +13,11 @@ from crystalyard.operators import datasets, worklist
 from crystalyard.operators.datasets import DATASET_COLUMNS, DATASET_SCHEMA
 from crystalyard.operators.formulas import drop_invalid_formulas, with_reduced_formula
 from crystalyard.operators.properties import (
-    chunk_check,
     delivered_properties,
     newest_properties,
     null_properties,
     select_properties,
 )
-from crystalyard.operators.responses import search_outcomes
 from crystalyard.operators.search import matching_entries, search_hits
 from crystalyard.session import checkpoint, side_by_side
 from crystalyard.sources.dataset_csv import dataset_layout, write_dataset_csv
@@ -73,26 +71,21 @@ def build_dataset_from_responses(spark: SparkSession, data_dir: str, *, workspac
     pending = worklist.pending_ids(search_hits(landed.searches, keep_copies=True), landed.ledger)
     dataset, _ = side_by_side(
         spark,
-        lambda: save_harvested_dataset(landed, landed.ledger, pending, output),
-        lambda: output.report("unused_responses", unused_answers(landed)),
+        lambda: save_harvested_dataset(landed, landed.searches, landed.ledger, pending, output.path(HARVEST_FILE)),
+        lambda: output.report("unused_responses", datasets.unused_answers(landed.searches, landed.chunks)),
     )
     return dataset
 
 
-def unused_answers(landed: Landed) -> DataFrame:
-    """The search and property answers that add nothing to a dataset, with the ``problem``."""
-    searches = search_outcomes(landed.searches).selectExpr("kind", "response_id", "run_id", "outcome AS problem")
-    chunks = chunk_check(landed.chunks).selectExpr("'properties'", "chunk_id", "run_id", "verdict")
-    return searches.union(chunks).where("problem != 'ok'")
-
-
-def save_harvested_dataset(landed: Landed, ledger: DataFrame, pending: DataFrame, output: Workspace) -> DataFrame:
-    """Write the dataset of the landed answers unless nothing is pending, and return it as read back."""
+def save_harvested_dataset(
+    landed: Landed, searches: DataFrame, ledger: DataFrame, pending: DataFrame, path: str
+) -> DataFrame:
+    """Write the dataset of these search answers unless nothing is pending, and return it as read back."""
     if pending.isEmpty():
         return no_rows(landed.spark, DATASET_SCHEMA)
     properties = delivered_properties(landed.chunks)
-    rows = datasets.build_dataset(search_hits(landed.searches), ledger, properties, landed.elements)
-    return write_dataset_csv(null_properties(rows, STANDARD_PROPERTIES), output.path(HARVEST_FILE))
+    rows = datasets.build_dataset(search_hits(searches), ledger, properties, landed.elements)
+    return write_dataset_csv(null_properties(rows, STANDARD_PROPERTIES), path)
 
 
 def custom_property_dataset(

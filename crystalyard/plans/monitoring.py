@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from crystalyard.models import failure_risk
-from crystalyard.operators import coverage, downloads, estimates, responses, worklist
+from crystalyard.operators import coverage, downloads, estimates, responses
 from crystalyard.operators.properties import accepted_chunks
 from crystalyard.plans.searches import catalog_search
 from crystalyard.sources.landed import Landed
@@ -43,8 +43,7 @@ def retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 def quota_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each run that hit the quota: how far it got, what was left and which run took over."""
     landed = Landed(spark, data_dir)
-    recorded = worklist.recorded_ids(landed.downloads, landed.ledger)
-    return downloads.quota_stops(landed.runs, landed.searches, landed.downloads, recorded)
+    return downloads.quota_stops(landed.runs, landed.searches, landed.downloads, landed.recorded)
 
 
 def daily_quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from crystalyard.operators.formulas import drop_invalid_formulas, with_reduced_f
 from crystalyard.operators.sittings import monthly_findings
 from crystalyard.operators.skew import repeat_rows
 from crystalyard.plans.datasets import DEFAULT_ANIONS, DEFAULT_ELEMENT_COUNTS, pending_entries
-from crystalyard.session import checkpoint
+from crystalyard.session import checkpoint, spill
 from crystalyard.sources import files
 from crystalyard.sources.landed import Landed
 from crystalyard.sources.workspace import Workspace
@@ -45,8 +45,7 @@ def property_backfill(spark: SparkSession, data_dir: str, *, workspace: str | No
     added to the saved dataset unless it has their ID; the result also lists the others.
     """
     landed = Landed(spark, data_dir)
-    recorded = worklist.recorded_ids(landed.downloads, landed.ledger)
-    gaps = checkpoint(datasets.backfill_rows(recorded, landed.chunks, landed.catalog, landed.elements))
+    gaps = checkpoint(datasets.backfill_rows(landed.recorded, landed.chunks, landed.catalog, landed.elements))
     saved = Workspace(spark, workspace).snapshots(SAVED_DATASET)
     previous = saved.load(DATASET_SCHEMA)
     added = drop_invalid_formulas(gaps).join(worklist.distinct_ids(previous), "id", "left_anti")
@@ -72,7 +71,7 @@ def monthly_refresh(
     due = monthly_findings(landed.searches, landed.chunks, landed.downloads, landed.elements).where(
         ~month_column.isin(finished) & (month_column <= (last_month or date.max))
     )
-    findings = Workspace(spark).snapshots("findings").save(due, partition_by=["harvest_month"])
+    findings = spill(due, partition_by=["harvest_month"])
     for (month,) in sorted(findings.select(month_column).distinct().collect()):
         found = findings.where(month_column == month)
         new_rows = drop_invalid_formulas(found).join(ledger.ids(), "id", "left_anti")

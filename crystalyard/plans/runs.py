@@ -58,14 +58,12 @@ def run_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each normal run's ledger size, searches, hits, pending IDs, batches, chunks and stored files."""
     landed = Landed(spark, data_dir)
-    recorded = worklist.recorded_ids(landed.downloads, landed.ledger)
-    return runs.run_summary(landed.runs, landed.searches, landed.downloads, recorded)
+    return runs.run_summary(landed.runs, landed.searches, landed.downloads, landed.recorded)
 
 
 def _normal_work(landed: Landed) -> DataFrame:
     hits = worklist.counted_per_run(search_hits(landed.searches))
-    recorded = worklist.recorded_ids(landed.downloads, landed.ledger)
-    return worklist.mark_pending(hits, landed.runs, recorded).drop("stored_at")
+    return worklist.mark_pending(hits, landed.runs, landed.recorded).drop("stored_at")
 
 
 def _test_work(landed: Landed) -> DataFrame:

@@ -41,7 +41,7 @@ def run_pending_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each normal run's work list, given that the shared ledger grows with every stored CIF."""
     landed = Landed(spark, data_dir)
     hits = search.search_hits(landed.searches, keep_copies=True)
-    return worklist.run_pending_ids(hits, landed.runs, worklist.recorded_ids(landed.downloads, landed.ledger))
+    return worklist.run_pending_ids(hits, landed.runs, landed.recorded)
 
 
 def id_batches(spark: SparkSession, data_dir: str, *, size: int = worklist.BATCH_SIZE) -> DataFrame:
@@ -73,5 +73,5 @@ def pattern_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan a large download as a short sequence of searches, each adding as much as possible."""
     landed = Landed(spark, data_dir)
-    outstanding = landed.catalog.join(worklist.recorded_ids(landed.downloads, landed.ledger), "id", "left_anti")
+    outstanding = landed.catalog.join(landed.recorded, "id", "left_anti")
     return coverage.greedy_search_cover(search.catalog_search(outstanding, search.search_grid(landed.runs)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -47,8 +47,8 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks keep the cluster busy: its cores, or its shuffle partitions if set higher."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
-    return max(configured, spark.sparkContext.defaultParallelism)
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None) or ""
+    return max(int(configured) if configured.isdigit() else 0, spark.sparkContext.defaultParallelism)
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -92,7 +92,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spill(rows: DataFrame) -> DataFrame:
+def spill(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like ``checkpoint``, but as a Parquet table.
 
     Spark knows the true size of such a table, while a checkpoint inherits an estimate that every
@@ -100,5 +100,5 @@ def spill(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.parquet(folder)
+    rows.write.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

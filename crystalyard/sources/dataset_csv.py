@@ -7,7 +7,9 @@ of part files, so that no single task has to write it.
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,9 +42,22 @@ RUN_DATASET = (Property("run_id", "bigint"), Property("dataset_path"), *DATASET)
 
 
 def write_dataset_csv(rows: DataFrame, path: str, layout: Sequence[Property] = DATASET) -> DataFrame:
-    """Save the rows in place of the path's earlier output, and return them as read back."""
-    _with_header_names(rows, layout).write.options(**_WRITE_OPTIONS).csv(path, mode="overwrite")
-    return read_dataset_csv(rows.sparkSession, [path], layout)
+    """Save the rows in place of the path's earlier output, and return them as read back.
+
+    Earlier output stays where it is until the new one is complete. It is then kept in the folder
+    ``_history`` beside it, so that rows which a resumed run leaves out are not lost for good.
+    """
+    spark = rows.sparkSession
+    writer = _with_header_names(rows, layout).write.options(**_WRITE_OPTIONS)
+    if files.exists(spark, path):
+        parent, name = posixpath.split(path.rstrip("/"))
+        kept = posixpath.join(parent, "_history", f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{name}")
+        writer.csv(f"{kept}.successor")
+        files.move(spark, path, kept)
+        files.move(spark, f"{kept}.successor", path)
+    else:
+        writer.csv(path)
+    return read_dataset_csv(spark, [path], layout)
 
 
 def read_dataset_csv(

@@ -56,6 +56,14 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new name that nothing else has."""
+    file_system, destination = _resolve(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(_resolve(spark, source)[1], destination):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty; it stands for a missing input."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]

@@ -8,8 +8,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from crystalyard.functions.elements import PeriodicTable
+from crystalyard.operators.worklist import recorded_ids
 from crystalyard.sources import files
-from crystalyard.sources.ledger import ledger_ids, read_ledger_lines
+from crystalyard.sources.ledger import ledger_entries, ledger_ids, read_ledger_lines
 
 SCHEMAS = {
     "crystal_entries": (
@@ -83,6 +84,11 @@ class Landed:
         """The distinct IDs of ``ledger_lines``."""
         return ledger_ids(self.ledger_lines)
 
+    @cached_property
+    def recorded(self) -> DataFrame:
+        """The ledger as it grew with every stored CIF; see ``recorded_ids``."""
+        return recorded_ids(self.downloads, ledger_entries(self.ledger_lines))
+
     @cached_property
     def runs(self) -> DataFrame:
         """The arguments of each run."""

@@ -17,9 +17,14 @@ def read_ledger_lines(spark: SparkSession, *paths: str) -> DataFrame:
     return spark.read.text(present).selectExpr("value AS line")
 
 
+def ledger_entries(lines: DataFrame) -> DataFrame:
+    """Every line that is not blank as an ``id``, verbatim and with repeats."""
+    return lines.where(F.col("line").rlike(r"\S")).selectExpr("line AS id")
+
+
 def ledger_ids(lines: DataFrame) -> DataFrame:
-    """The set of recorded IDs: every line that is not blank, verbatim."""
-    return lines.where(F.col("line").rlike(r"\S")).selectExpr("line AS id").distinct()
+    """The set of recorded IDs."""
+    return ledger_entries(lines).distinct()
 
 
 class Ledger:
@@ -47,13 +52,16 @@ class Ledger:
 
     def record(self, ids: DataFrame) -> None:
         """Append those of the distinct ``ids`` that the ledger lacks, so a repeat adds nothing."""
-        new_lines = ids.selectExpr("id AS line").join(self.lines(), "line", "left_anti")
-        with self.versions.create(whole=False) as folder:
-            new_lines.write.text(folder)
+        new_ids = ids.select("id").join(self.ids(), "id", "left_anti")
+        self._write(new_ids.toDF("line"), whole=False)
         if self.versions.needs_compaction():
             self.replace(self.lines())
 
     def replace(self, lines: DataFrame) -> None:
         """Start over from ``lines``. The old ledger stays in force until the new one is complete."""
-        with self.versions.create() as folder:
-            lines.select("line").write.text(folder)
+        self._write(lines, whole=True)
+
+    def _write(self, lines: DataFrame, whole: bool) -> None:
+        # Readers drop a byte order mark at the start of a file, so no line may put one there.
+        with self.versions.create(whole) as folder:
+            lines.select(F.regexp_replace("line", "^\ufeff", "\n\ufeff")).write.text(folder)

@@ -50,6 +50,11 @@ def csv_records(folder: str | Path) -> tuple[list[str], list[list[str]]]:
     return list(header), sorted(records)
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The text that ``explain`` prints."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same(result: DataFrame, expected: pa.Table) -> None:
     """The same columns, types and rows, with a tolerance for floating-point values."""
     actual = result.toArrow()

@@ -28,6 +28,7 @@ def test_a_run_saves_to_its_own_folder_and_replaces_only_if_something_is_pending
     assert saved_ids_after_run("7") == (1, ["8"])
     assert saved_ids_after_run("7", "8", "9") == (0, ["8"])
     assert saved_ids_after_run("7", "8") == (0, [])
+    assert [len(csv_records(kept)[1]) for kept in sorted(saved.with_name("_history").iterdir())] == [3, 1]
 
 
 def test_a_repeated_search_repeats_its_rows(spark, inbox, workspace):
@@ -77,6 +78,22 @@ def test_a_full_harvest_reports_failures_and_a_second_one_does_only_the_rest(spa
     assert rows(artifacts.full_harvest(spark, folder, workspace=workspace)) == [without_cif]
 
 
+def test_a_harvest_can_be_limited_to_some_searches_and_kinds(spark, inbox, workspace):
+    folder = land(
+        inbox,
+        searches=[search("1"), search("2", anion="S-2")],
+        chunks=[chunk({"1": "Fe O", "2": "Fe S"})],
+        downloads=[download(entry_id, kind) for entry_id in "12" for kind in ("cif", "xy")],
+    )
+    manifest = artifacts.full_harvest(
+        spark, folder, anions=["S-2"], element_counts=[3], kinds=["cif"], workspace=workspace
+    )
+    assert rows(manifest) == [("2", 1, "cifs/2.cif", None, None, True, 1, "FeS")]
+    assert csv_records(Path(workspace, "S-2_elements_3"))[1] == [["2", "902", "Fe S", "FeS"]]
+    with pytest.raises(ValueError, match="element counts"):
+        artifacts.full_harvest(spark, folder, anions=["S-2"])
+
+
 def test_a_custom_list_with_the_formula_reduces_it(spark, inbox, workspace):
     folder = land(inbox, searches=[search("1 2")], chunks=[chunk({"1": "Fe2 O2", "2": "?"})])
     datasets.custom_property_dataset(spark, folder, wanted=[Property("Title"), STRUCTURED_FORMULA], workspace=workspace)

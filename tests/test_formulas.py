@@ -42,7 +42,7 @@ REDUCED = {
 }
 DEFECTS = {
     "missing": [None, "", " \t\n"],
-    "bad_character": ["Fe₂ O₃", "Fe O", "Fe O-x", "Xx (?", "Fe٣"],
+    "bad_character": ["Fe₂ O₃", "Fe\u00a0O", "Fe O-x", "Xx (?", "Fe٣"],
     "unknown_symbol": ["nan", "None", "NA", "Fee", "C o", "Fe2x", "Xx0 Fe", "(Xx"],
     "unbalanced": [")Fe(", "(Fe]", "([Fe)]", "Ba (Ti O3", "2 Fe)"],
     "bad_syntax": ["2 Fe", "Fe ()", "Fe 2 3", "Fe1.2.3", "Fe.", "(2 Fe)", "7", "Fe99999999999"],

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crystalyard.operators import skew
 from crystalyard.operators.components import connected_members
-from crystalyard.operators.ordering import SLICE, SplitWindow, number_rows, running_total
+from crystalyard.operators.ordering import SLICE, SplitWindow, number_rows, running_totals
 from tests.compare import rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -97,7 +97,7 @@ def test_split_windows_equal_plain_windows(skewed):
 def test_global_numbers_and_totals_continue_across_slices(spark):
     shuffled = spark.range(5000).repartition(3)
     assert rows(number_rows(shuffled, ["id"], "place")) == [(n, n) for n in range(5000)]
-    assert rows(running_total(shuffled, ["id"], "id", "total")) == [(n, n * (n + 1) // 2) for n in range(5000)]
+    assert rows(running_totals(shuffled, ["id"], total="id")) == [(n, n * (n + 1) // 2) for n in range(5000)]
 
 
 @pytest.mark.parametrize("edges_per_block", [150, 100_000])

@@ -25,7 +25,25 @@ DATASET = "id string, collection_code bigint, structured_formula string, reduced
 
 def test_csv_keeps_every_text_for_spark_and_for_other_readers(spark, workspace):
     rng = random.Random(2)
-    texts = ["NA", "NaN", "None", "null", " x ", '"', '""', "\\", '\\"', "\r", "\n", "\r\n", "#", "a,b", "﻿", "", None]
+    texts = [
+        "NA",
+        "NaN",
+        "None",
+        "null",
+        " x ",
+        '"',
+        '""',
+        "\\",
+        '\\"',
+        "\r",
+        "\n",
+        "\r\n",
+        "#",
+        "\x00",
+        "\ufeff",
+        "",
+        None,
+    ]
     texts += ["".join(rng.choices('a ,"\\\r\n\té𝐎#\'', k=rng.randint(1, 7))) for _ in range(3000)]
     written = [
         (f"00{key}", rng.choice([None, -5, 2**63 - 1]), text, rng.choice(texts)) for key, text in enumerate(texts)
@@ -55,6 +73,11 @@ def test_a_text_ledger_is_a_set_of_verbatim_lines(spark, tmp_path, content, expe
     assert rows(worklists.ledger_scan(spark, str(tmp_path))) == list(zip(expected))
 
 
+def test_a_saved_ledger_keeps_every_line_verbatim(spark, inbox):
+    lines = ["\ufeff7", "7", "e\u0301", "é", "a\u2028b", "\x00", "7\f", '"7"']
+    assert rows(worklists.ledger_scan(spark, land(inbox, ledger=lines))) == bag(zip(lines))
+
+
 def test_a_failed_write_leaves_the_earlier_snapshot_in_force(spark, workspace):
     table = Workspace(spark, workspace).snapshots("numbers")
     table.save(spark.range(2))
