@@ -44,3 +44,15 @@ def with_follow_up(downloads: DataFrame, spans: DataFrame, deadline: timedelta)
     in_time = f"last_at >= received_at OR unix_micros(next_at) - unix_micros(received_at) <= {micros(deadline)}"
     waits = downloads.withColumn("slot", time_slot("received_at", deadline))
     return lookup(waits, nearby, ARRIVAL_KEY).selectExpr(*downloads.columns, f"({in_time}) IS TRUE AS followed_up")
+
+
+def alert_changes(downloads: DataFrame, open_alerts: DataFrame, spans: DataFrame, deadline: timedelta) -> DataFrame:
+    """The alerts to change: new downloads that have to wait (``open``), and old ones now followed up."""
+    waiting = (
+        downloads.withColumn("was_open", F.lit(False))
+        .unionByName(open_alerts.withColumn("was_open", F.lit(True)))
+        .groupBy(downloads.columns)
+        .agg(F.bool_or("was_open").alias("was_open"))
+    )
+    judged = with_follow_up(waiting, spans, deadline).withColumn("open", ~F.col("followed_up"))
+    return judged.where("open != was_open").select(*downloads.columns, "open")

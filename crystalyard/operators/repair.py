@@ -45,7 +45,7 @@ _CONFIDENCE = """CASE
     WHEN method IN ('same_species', 'charge_balance') AND NOT guessed THEN 'medium'
     ELSE 'low'
 END"""
-_PREFERENCE = """struct(
+_RANKING = """struct(
     array_position(array('high', 'medium', 'low'), confidence),
     array_position(array('text', 'reissue', 'charge_balance', 'same_species'), method),
     NOT neutral,
@@ -83,7 +83,7 @@ def repair_formulas(entries: DataFrame, elements: PeriodicTable) -> DataFrame:
         .selectExpr("*", "sort_array(composition.symbol) = symbols AS fits_species", neutral)
         .withColumn("confidence", F.expr(_CONFIDENCE))
         .groupBy("id")
-        .agg(F.expr(f"min_by(struct(proposed_formula, reduced_formula, method, confidence), {_PREFERENCE}) AS best"))
+        .agg(F.expr(f"min_by(struct(proposed_formula, reduced_formula, method, confidence), {_RANKING}) AS best"))
     )
     return broken.join(best, "id", "left").select("id", "structured_formula", "reason", "best.*")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crystalyard.operators.artifacts import ARTIFACT_KEY, fingerprinted
-from crystalyard.sources.versions import KeyedTable
+from crystalyard.sources.versions import KeyedTable, matching
 
 SCHEMA = "id string, path string, response_id bigint, received_at timestamp, payload binary, kind string"
 
@@ -20,14 +20,14 @@ class ArtifactStore:
     def add_missing(self, artifacts: DataFrame) -> None:
         """Store the artifacts that are not stored yet, and replace none."""
         if self.table.exists():
-            artifacts = artifacts.join(self.index(), ARTIFACT_KEY, "left_anti")
+            artifacts = artifacts.join(self._rivals(artifacts), ARTIFACT_KEY, "left_anti")
         self.table.upsert(artifacts)
 
     def upsert(self, artifacts: DataFrame) -> None:
         """Store the artifacts that are new, or were received later than the stored ones."""
         if self.table.exists():
             arrival = F.struct("received_at", "response_id")
-            stored = self.index().select(*ARTIFACT_KEY, arrival.alias("stored_arrival"))
+            stored = self._rivals(artifacts).select(*ARTIFACT_KEY, arrival.alias("stored_arrival"))
             artifacts = (
                 artifacts.join(stored, ARTIFACT_KEY, "left")
                 .where(F.isnull("stored_arrival") | (arrival > F.col("stored_arrival")))
@@ -53,3 +53,8 @@ class ArtifactStore:
     def manifest(self) -> DataFrame:
         """The index with ``n_bytes`` and ``sha256`` of each payload as read back."""
         return self.table.load(fingerprinted)
+
+    def _rivals(self, artifacts: DataFrame) -> DataFrame:
+        """The part of the index that the incoming artifacts could collide with."""
+        touched = matching(artifacts, ARTIFACT_KEY)
+        return self.table.load(lambda rows: touched(rows.drop("payload")))

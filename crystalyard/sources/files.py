@@ -40,14 +40,14 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def is_smaller_than(spark: SparkSession, path: str, limit: int) -> bool:
-    """Whether the files under a path hold fewer bytes than ``limit``. Stops listing at the limit."""
+def size_up_to(spark: SparkSession, path: str, limit: int) -> int:
+    """The bytes in the files under a path, or ``limit`` if there are more. Listing stops there."""
     file_system, location = _resolve(spark, path)
     listing = file_system.listFiles(location, True)
     total = 0
     while total < limit and listing.hasNext():
         total += listing.next().getLen()
-    return total < limit
+    return min(total, limit)
 
 
 def touch(spark: SparkSession, path: str) -> None:

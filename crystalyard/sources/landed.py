@@ -42,6 +42,8 @@ TEXT_LEDGER = "ledger.txt"
 
 # Below this many bytes per core, Spark cuts a table into fewer tasks than there are cores.
 _SMALLEST_SPLIT = 4 << 20
+# Below this many bytes in all, one task is done before a shuffle would be.
+_NEGLIGIBLE = 1 << 20
 
 
 class Landed:
@@ -61,11 +63,8 @@ class Landed:
 
     @cached_property
     def catalog_on_all_cores(self) -> DataFrame:
-        """The catalog for jobs that parse every formula. Only a small one has to be shuffled."""
-        cores = self.spark.sparkContext.defaultParallelism
-        if files.is_smaller_than(self.spark, self._path("crystal_entries"), cores * _SMALLEST_SPLIT):
-            return self.catalog.repartition(cores, "id")
-        return self.catalog
+        """The catalog for jobs that parse every formula."""
+        return self._on_all_cores("crystal_entries", "id")
 
     @cached_property
     def elements(self) -> PeriodicTable:
@@ -97,12 +96,12 @@ class Landed:
     @cached_property
     def searches(self) -> DataFrame:
         """One answer per search."""
-        return self.table("search_responses")
+        return self._on_all_cores("search_responses", "response_id")
 
     @cached_property
     def chunks(self) -> DataFrame:
         """One answer per chunk of IDs whose properties were requested."""
-        return self.table("property_responses")
+        return self._on_all_cores("property_responses", "chunk_id")
 
     @cached_property
     def downloads(self) -> DataFrame:
@@ -124,5 +123,13 @@ class Landed:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
         return reader.parquet(path)
 
+    def _on_all_cores(self, name: str, key: str) -> DataFrame:
+        """A table whose rows are costly to decode. It is shuffled only if its scan would leave cores idle."""
+        cores = self.spark.sparkContext.defaultParallelism
+        enough = cores * _SMALLEST_SPLIT
+        if _NEGLIGIBLE < files.size_up_to(self.spark, self._path(name), enough) < enough:
+            return self.table(name).repartition(cores, key)
+        return self.table(name)
+
     def _path(self, name: str) -> str:
         return posixpath.join(self.folder, f"{name}.parquet")

@@ -13,8 +13,10 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from crystalyard.operators.skew import newest
+from crystalyard.operators.skew import fits_broadcast, newest
+from crystalyard.session import checkpoint
 from crystalyard.sources import files
 
 COMPACT_AFTER = 32
@@ -90,6 +92,22 @@ class Snapshots:
         return self.spark.read.schema(schema).parquet(files.verbatim(folders[0]))
 
 
+def unchanged(rows: DataFrame) -> DataFrame:
+    """For ``KeyedTable.load``: everything."""
+    return rows
+
+
+def matching(batch: DataFrame, on: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """For ``KeyedTable.load``: at least the rows that a batch touches.
+
+    With a small batch, a large table is then only scanned and never shuffled.
+    """
+    keys = checkpoint(batch.select(*on).distinct())
+    if not fits_broadcast(keys):
+        return unchanged
+    return lambda rows: rows.join(F.broadcast(keys), list(on), "left_semi")
+
+
 class KeyedTable:
     """A Parquet table with one row per key, updated by saving only the rows that changed.
 
@@ -121,11 +139,11 @@ class KeyedTable:
         if self.versions.needs_compaction():
             self._write(self.load(), whole=True)
 
-    def load(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def load(self, narrow: Callable[[DataFrame], DataFrame] = unchanged) -> DataFrame:
         """The current rows.
 
-        ``narrow`` may drop or derive columns before versions are merged, which keeps large values
-        out of the shuffle.
+        ``narrow`` is applied before versions are merged, to keep data out of that shuffle. It may
+        drop or derive columns, and filter on columns that never change for a key.
         """
         folders = self.versions.current()
         if not folders:

@@ -13,6 +13,7 @@ from crystalyard.operators import follow_ups, sessions
 from crystalyard.operators.properties import accepted_chunks
 from crystalyard.operators.responses import response_outcomes
 from crystalyard.sources.landed import Landed
+from crystalyard.sources.versions import matching, unchanged
 from crystalyard.sources.workspace import Workspace
 from crystalyard.streaming.runner import CATCH_UP, Pace, for_each_batch, run_streams
 
@@ -73,16 +74,13 @@ def stream_missing_properties(
     )
 
     def save(events: DataFrame) -> None:
+        # Only the alerts of a run and ID that this batch mentions can open or close.
+        touched = matching(events, ["run_id", "id"]) if arrivals.exists() else unchanged
         landed_now = follow_ups.arrival_spans(events.where("response_id IS NULL"), PROPERTY_DEADLINE)
-        arrivals.upsert(follow_ups.widened(landed_now, arrivals.load()))
-        new = events.where("response_id IS NOT NULL").withColumn("was_open", F.lit(False))
-        waiting = (
-            new.union(alerts.load().where("open").select(*_ALERT, "open"))
-            .groupBy(_ALERT)
-            .agg(F.bool_or("was_open").alias("was_open"))
-        )
-        judged = follow_ups.with_follow_up(waiting, arrivals.load(), PROPERTY_DEADLINE)
-        alerts.upsert(judged.where("was_open = followed_up").selectExpr(*_ALERT, "NOT followed_up AS open"))
+        arrivals.upsert(follow_ups.widened(landed_now, arrivals.load(touched)))
+        new = events.where("response_id IS NOT NULL")
+        open_alerts = alerts.load(touched).where("open").drop("open")
+        alerts.upsert(follow_ups.alert_changes(new, open_alerts, arrivals.load(touched), PROPERTY_DEADLINE))
 
     run_streams(output, pace, {"property_alerts": for_each_batch(downloads.union(answered), save)})
     return alerts.load().where("open").select(_ALERT)
