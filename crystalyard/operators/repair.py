@@ -25,24 +25,23 @@ _ADDUCT = r"[·•⋅*]\s*([0-9.]*)([^·•⋅*]+)"
 
 # Applied in order. A pattern's match is replaced by the text beside it.
 _REMARKS = (
-    (r"(?<=[0-9]),(?=[0-9])", "."),
-    (r"""\A[\s"']+""", ""),
-    (r"""(?s)[,;"].*""", ""),
-    (r"(?<=[A-Z0-9)\s])\((?=[^()]*[a-z]{3})[^()0-9]*\)(?![0-9])", ""),
-    (r"[-+±−]\s*(?:δ|delta|[xyzd])(?![A-Za-z])", ""),
+    (r"(?<=[0-9]),(?=[0-9])", "."),  # a decimal comma
+    (r"""\A[\s"']+""", ""),  # opening quotes
+    (r"""(?s)[,;"].*""", ""),  # a trailing remark: , "beta" form
+    (r"(?<=[A-Z0-9)\s])\((?=[^()]*[a-z]{3})[^()0-9]*\)(?![0-9])", ""),  # a remark in brackets: (low T)
+    (r"[-+±−]\s*(?:δ|delta|[xyzd])(?![A-Za-z])", ""),  # an open amount: +δ, -x
 )
 _STRAY_MARKS = (
-    (r"[^A-Za-z0-9\s.()]", " "),
-    (r"\(\s*\)[0-9.]*", " "),
-    (r"\A[\s0-9.)]+|[\s(]+\z", ""),
+    (r"[^A-Za-z0-9\s.()]", " "),  # foreign characters
+    (r"\(\s*\)[0-9.]*", " "),  # empty groups
+    (r"\A[\s0-9.)]+|[\s(]+\z", ""),  # what cannot begin or end a formula
     (r"\s+", " "),
 )
 
 _CONFIDENCE = """CASE
     WHEN method IN ('text', 'reissue') AND fits_species AND NOT guessed THEN 'high'
     WHEN method = 'text' AND fits_species AND neutral THEN 'high'
-    WHEN method IN ('text', 'reissue') AND NOT guessed THEN 'medium'
-    WHEN method IN ('same_species', 'charge_balance') AND NOT guessed THEN 'medium'
+    WHEN NOT guessed THEN 'medium'
     ELSE 'low'
 END"""
 _RANKING = """struct(
@@ -161,8 +160,8 @@ def _from_same_species(broken: DataFrame, entries: DataFrame, elements: Periodic
 
 def _with_commonest_compound(broken: DataFrame, entries: DataFrame, key: str, elements: PeriodicTable) -> DataFrame:
     """Add the compound that ``n_agreeing`` of the ``n_similar`` valid entries with the same key have."""
-    similar = lookup(entries, broken.select(key).distinct(), [key], "left_semi")
-    spellings = similar.groupBy(key, "structured_formula").count()
+    counted = entries.groupBy(key, "structured_formula").count()
+    spellings = lookup(counted, broken.select(key).distinct(), [key], "left_semi")
     commonest = (
         with_spelling(with_composition(spellings, elements), elements)
         .where("composition IS NOT NULL")

@@ -105,7 +105,7 @@ def store_pending_structures(
 ) -> DataFrame:
     """The first step of ``collect_structures``, which leaves the ledger alone. Returns the work list."""
     pending = checkpoint(worklist.pending_ids(search_hits(searches, keep_copies=True), ledger.ids()))
-    store.add_missing(artifacts.wanted_artifacts(artifacts.deliveries(downloads.where("kind = 'cif'")), pending))
+    store.add_missing(artifacts.wanted_artifacts(_structures(downloads), pending))
     return pending
 
 
@@ -165,7 +165,7 @@ def ledger_append(spark: SparkSession, data_dir: str, *, workspace: str | None =
     landed, output = Landed(spark, data_dir), Workspace(spark, workspace)
     ledger, store = output.ledger(landed.ledger_lines), output.artifacts()
     before = ledger.ids()
-    store.upsert(artifacts.latest_artifacts(artifacts.deliveries(landed.downloads.where("kind = 'cif'"))))
+    store.upsert(artifacts.latest_artifacts(_structures(landed.downloads)))
     ledger.record(store.structure_ids())
     return ledger.ids().join(before, "id", "left_anti")
 
@@ -177,7 +177,7 @@ def import_artifact_folder(spark: SparkSession, data_dir: str, *, workspace: str
     """
     store = Workspace(spark, workspace).artifacts()
     with default_settings(spark, _TINY_FILES):
-        store.add_missing(read_artifact_folder(spark, data_dir).hint("rebalance", "kind"))
+        store.add_missing(read_artifact_folder(spark, data_dir).hint("rebalance", "id"))
     return store.manifest().select("path", "kind", "id", "n_bytes", "sha256")
 
 
@@ -195,12 +195,15 @@ def export_artifact_folder(
 
 
 def ledger_rebuild(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
-    """Reconcile the ledger with the delivered CIFs, and replace it by one without repeats or junk."""
-    landed = Landed(spark, data_dir)
-    ledger = Workspace(spark, workspace).ledger()
-    lines = ledger.lines() if ledger.exists() else landed.ledger_lines
-    delivered = artifacts.deliveries(landed.downloads).where("kind = 'cif'")
-    findings = checkpoint(artifacts.reconcile_ledger(ledger_entries(lines), delivered, landed.catalog))
+    """Reconcile the ledger with the stored CIFs, and replace it by one without repeats or junk.
+
+    Landed CIFs that the store lacks are stored first, so that no ID is added without its file.
+    """
+    landed, output = Landed(spark, data_dir), Workspace(spark, workspace)
+    ledger, store = output.ledger(), output.artifacts()
+    entries = ledger_entries(ledger.lines() if ledger.exists() else landed.ledger_lines)
+    store.upsert(artifacts.latest_artifacts(_structures(landed.downloads)))
+    findings = checkpoint(artifacts.reconcile_ledger(entries, store.structure_ids(), landed.catalog))
     ledger.replace(findings.where("finding != 'malformed'").selectExpr("id AS line"))
     return ledger.mark(findings, "in_new_ledger")
 
@@ -214,3 +217,7 @@ def artifact_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def suspect_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that are probably not real: empty ones, and error pages saved under many IDs."""
     return artifacts.suspect_artifacts(Landed(spark, data_dir).downloads)
+
+
+def _structures(downloads: DataFrame) -> DataFrame:
+    return artifacts.deliveries(downloads.where("kind = 'cif'"))

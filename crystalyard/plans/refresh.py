@@ -61,9 +61,11 @@ def monthly_refresh(
     A month saves its rows, then its ledger entries, then a marker, and is skipped once it has the
     marker. Redoing an unmarked month is harmless, so the job can be stopped anywhere. Pass
     ``last_month`` to leave out a month whose responses are still landing.
+
+    The job stores no files, so it keeps a ledger of its own and leaves the artifact store's alone.
     """
     landed, output = Landed(spark, data_dir), Workspace(spark, workspace)
-    ledger = output.ledger(landed.ledger_lines)
+    ledger = output.ledger(landed.ledger_lines, name="monthly_ledger")
     dataset = output.keyed_table("monthly_dataset", f"{DATASET_SCHEMA}, harvest_month date, n_hits bigint", ["id"])
     finished = [date.fromisoformat(name) for name in files.names_in(spark, output.path("finished_months"))]
 

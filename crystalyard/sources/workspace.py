@@ -29,9 +29,9 @@ class Workspace:
             raise ValueError(f"{name!r} points outside the workspace")
         return f"{self.folder.rstrip('/')}/{name}"
 
-    def ledger(self, first_lines: DataFrame | None = None) -> Ledger:
-        """The workspace's text ledger, which starts as ``first_lines`` if it does not exist yet."""
-        ledger = Ledger(self.spark, self.path("ledger"))
+    def ledger(self, first_lines: DataFrame | None = None, name: str = "ledger") -> Ledger:
+        """A text list of IDs, which starts as ``first_lines`` if it does not exist yet."""
+        ledger = Ledger(self.spark, self.path(name))
         if first_lines is not None and not ledger.exists():
             ledger.replace(first_lines)
         return ledger

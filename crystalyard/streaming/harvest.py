@@ -13,9 +13,8 @@ from crystalyard.operators.search import search_hits
 from crystalyard.plans.artifacts import MANIFEST_COLUMNS
 from crystalyard.session import checkpoint
 from crystalyard.sources.landed import Landed
-from crystalyard.sources.ledger import Ledger
 from crystalyard.sources.workspace import Workspace
-from crystalyard.streaming.runner import CATCH_UP, Pace, for_each_batch, run_streams
+from crystalyard.streaming.runner import CATCH_UP, Pace, run_stream
 
 WORK_QUEUE = "work_queue"
 
@@ -28,7 +27,7 @@ def stream_pending_ids(
     The queue is a text list in the ledger's format, which a downloader can follow.
     """
     landed, output = Landed(spark, data_dir), Workspace(spark, workspace)
-    queue = Ledger(spark, output.path(WORK_QUEUE))
+    queue = output.ledger(name=WORK_QUEUE)
     schema = "id string, n_hits bigint, first_seen_at timestamp, last_seen_at timestamp"
     table = output.keyed_table("pending_ids", schema, ["id"])
     sightings = (
@@ -46,7 +45,7 @@ def stream_pending_ids(
         table.upsert(pending)
         queue.record(pending)
 
-    run_streams(output, pace, {"pending_ids": for_each_batch(sightings, save)})
+    run_stream("pending_ids", sightings, save, output, pace)
     return table.load()
 
 
@@ -65,7 +64,7 @@ def stream_artifact_store(
         ledger.record(delivered.where("kind = 'cif'").select("id").distinct())
 
     delivered = artifacts.deliveries(landed.stream("artifact_responses", pace.max_bytes))
-    run_streams(output, pace, {"artifacts": for_each_batch(delivered, save)})
+    run_stream("artifacts", delivered, save, output, pace)
     return ledger.mark(store.manifest().select(MANIFEST_COLUMNS), "in_ledger")
 
 
@@ -94,5 +93,5 @@ def stream_dataset_refresh(
         pending = rows.drop(*ARRIVAL_ORDER).join(landed.ledger, "id", "left_anti")
         table.upsert(with_reduced_formula(pending, landed.elements))
 
-    run_streams(output, pace, {"live_dataset": for_each_batch(known, save)})
+    run_stream("live_dataset", known, save, output, pace)
     return drop_invalid_formulas(table.load())

@@ -15,7 +15,7 @@ from crystalyard.operators.responses import response_outcomes
 from crystalyard.sources.landed import Landed
 from crystalyard.sources.versions import matching, unchanged
 from crystalyard.sources.workspace import Workspace
-from crystalyard.streaming.runner import CATCH_UP, Pace, for_each_batch, run_streams
+from crystalyard.streaming.runner import CATCH_UP, Pace, run_stream
 
 SESSION_GAP = timedelta(minutes=10)
 PROPERTY_DEADLINE = DAY
@@ -38,7 +38,7 @@ def stream_outcome_counts(
         .groupBy(keys)
         .agg(F.count("*").alias("n"))
     )
-    run_streams(output, pace, {"outcome_counts": for_each_batch(counts, table.upsert)})
+    run_stream("outcome_counts", counts, table.upsert, output, pace)
     return table.load().withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("hour_start", "kind")))
 
 
@@ -53,7 +53,7 @@ def stream_download_sessions(
     landed, output = Landed(spark, data_dir), Workspace(spark, workspace)
     table = output.keyed_table("download_activity", sessions.ACTIVITY_SCHEMA, sessions.ACTIVITY_KEY)
     activity = sessions.activity(landed.stream("artifact_responses", pace.max_bytes), SESSION_GAP)
-    run_streams(output, pace, {"download_activity": for_each_batch(activity, table.upsert)})
+    run_stream("download_activity", activity, table.upsert, output, pace)
     return sessions.sessions(table.load(), SESSION_GAP)
 
 
@@ -82,5 +82,5 @@ def stream_missing_properties(
         open_alerts = alerts.load(touched).where("open").drop("open")
         alerts.upsert(follow_ups.alert_changes(new, open_alerts, arrivals.load(touched), PROPERTY_DEADLINE))
 
-    run_streams(output, pace, {"property_alerts": for_each_batch(downloads.union(answered), save)})
+    run_stream("property_alerts", downloads.union(answered), save, output, pace)
     return alerts.load().where("open").select(_ALERT)

@@ -1,12 +1,11 @@
-"""Starting streaming queries and waiting for them."""
+"""Starting a streaming query and waiting for it."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from crystalyard.session import default_settings, task_count
 from crystalyard.sources.workspace import Workspace
@@ -35,24 +34,21 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def for_each_batch(rows: DataFrame, save: Callable[[DataFrame], None]) -> DataStreamWriter:
-    """A writer that hands the new or changed rows of each batch to ``save``."""
-    return rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: save(batch))
+def run_stream(name: str, rows: DataFrame, save: Callable[[DataFrame], None], workspace: Workspace, pace: Pace) -> None:
+    """Hand the new or changed ``rows`` of each batch to ``save``, from where the last call stopped.
 
-
-def run_streams(workspace: Workspace, pace: Pace, writers: Mapping[str, DataStreamWriter]) -> None:
-    """Run the named writers side by side until all have ended. If one fails, all are stopped."""
+    After a stop, ``save`` can get its last batch a second time.
+    """
     spark = workspace.spark
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    settings = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(task_count(spark))}
-    queries = []
+    writer = (
+        rows.writeStream.outputMode("update")
+        .foreachBatch(lambda batch, _: save(batch))
+        .option("checkpointLocation", workspace.path(f"stream_progress/{name}"))
+    )
+    writer = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)
+    with default_settings(spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(task_count(spark))}):
+        query = writer.start()
     try:
-        with default_settings(spark, settings):
-            for name, writer in writers.items():
-                progress = workspace.path(f"stream_progress/{name}")
-                queries.append(writer.option("checkpointLocation", progress).trigger(**trigger).start())
-        while queries:
-            queries = [query for query in queries if not query.awaitTermination(1)]
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()

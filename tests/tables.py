@@ -120,5 +120,6 @@ def land(
             shutil.copyfile(model, table / "all.parquet")
         elif contents[name] or is_new:
             rows = pa.Table.from_pylist(list(contents[name]), pq.read_schema(model))
-            pq.write_table(rows, table / f"{uuid.uuid4().hex}.parquet")
+            pq.write_table(rows, table / "_incoming")
+            (table / "_incoming").rename(table / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
