@@ -54,7 +54,7 @@ def harvest_coverage(catalog_hits: DataFrame, ledger: DataFrame, downloads: Data
     )
 
 
-def greedy_search_cover(outstanding_hits: DataFrame, task_budget: int = 5_000_000) -> DataFrame:
+def greedy_search_cover(outstanding_hits: DataFrame, task_budget: int = 50_000_000) -> DataFrame:
     """Order searches so that each adds as many uncovered IDs as possible, until all are covered.
 
     IDs are first reduced to counts per set of searches that find them. An entry has one element

@@ -1,7 +1,7 @@
 """Parsing, normalizing and checking the formulas of a table.
 
-Formulas are handled in the row that holds them. That needs no shuffle and no join back, so one
-formula shared by a large part of the table slows nothing down.
+By default, formulas are handled in the row that holds them. That needs no shuffle and no join back,
+so one formula shared by a large part of the table unbalances nothing.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from crystalyard.functions import formulas
 from crystalyard.functions.elements import PeriodicTable
 from crystalyard.functions.species import species_symbols
 from crystalyard.functions.sql_text import once
+from crystalyard.operators.skew import salted_lookup, spread
 
 
 def with_composition(rows: DataFrame, elements: PeriodicTable, formula: str = "structured_formula") -> DataFrame:
@@ -25,8 +26,17 @@ def with_spelling(parsed: DataFrame, elements: PeriodicTable) -> DataFrame:
     return parsed.withColumn("reduced_formula", once(formulas.spelling("composition", elements)))
 
 
-def with_reduced_formula(rows: DataFrame, elements: PeriodicTable, formula: str = "structured_formula") -> DataFrame:
-    """Add ``reduced_formula``: lowest terms in one spelling, or null for an invalid formula."""
+def with_reduced_formula(
+    rows: DataFrame, elements: PeriodicTable, formula: str = "structured_formula", per_spelling: bool = False
+) -> DataFrame:
+    """Add ``reduced_formula``: lowest terms in one spelling, or null for an invalid formula.
+
+    With ``per_spelling``, each distinct text is reduced once and joined back, with hot ones salted.
+    That reads ``rows`` again and pays off for large stored tables, where most texts are repeats.
+    """
+    if per_spelling:
+        spellings = with_reduced_formula(spread(rows.select(formula).distinct()), elements, formula)
+        return salted_lookup(rows, spellings, [formula])
     return with_spelling(with_composition(rows, elements, formula), elements).drop("composition")
 
 

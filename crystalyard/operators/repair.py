@@ -41,7 +41,8 @@ _STRAY_MARKS = (
 _CONFIDENCE = """CASE
     WHEN method IN ('text', 'reissue') AND fits_species AND NOT guessed THEN 'high'
     WHEN method = 'text' AND fits_species AND neutral THEN 'high'
-    WHEN NOT guessed THEN 'medium'
+    WHEN method = 'text' AND fits_species THEN 'medium'
+    WHEN method != 'reissue' AND NOT guessed THEN 'medium'
     ELSE 'low'
 END"""
 _RANKING = """struct(
@@ -57,8 +58,8 @@ def repair_formulas(entries: DataFrame, elements: PeriodicTable) -> DataFrame:
     ``method`` names the evidence. ``text`` is the entry's own formula cleaned of remarks and typing
     slips, ``reissue`` an entry with the same collection code and elements, ``charge_balance`` the
     only neutral compound of two ions, and ``same_species`` the commonest compound of the same ions.
-    ``confidence`` is ``high`` if the species confirm what the text or a reissue says, ``low`` for a
-    guess among several possibilities, and ``medium`` otherwise.
+    ``confidence`` is ``high`` if the species confirm what the text or a reissue says, ``low`` for an
+    unconfirmed reissue or a guess among several possibilities, and ``medium`` otherwise.
     """
     species_set = F.expr("sort_array(array_distinct(species)) AS species")
     entries = entries.select("id", "collection_code", "structured_formula", species_set)
@@ -154,7 +155,7 @@ def _from_same_species(broken: DataFrame, entries: DataFrame, elements: Periodic
     return (
         _with_commonest_compound(broken.where("size(symbols) > 0"), entries, "species", elements)
         .where("parsed_symbols = symbols")
-        .selectExpr("*", "'same_species' AS method", "0 AS variant", "2 * n_agreeing <= n_similar + 1 AS guessed")
+        .selectExpr("*", "'same_species' AS method", "0 AS variant", "2 * n_agreeing <= n_similar AS guessed")
     )
 
 

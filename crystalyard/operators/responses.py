@@ -35,12 +35,13 @@ def response_outcomes(searches: DataFrame, chunks: DataFrame, downloads: DataFra
 
     Bodies are judged before copies are removed, so only narrow rows are shuffled. Works on streams.
     """
-    return (
+    labelled = (
         _labelled(searches, F.lit("search"), "response_id", search_outcome())
         .union(_labelled(chunks, F.lit("properties"), "chunk_id", transport_outcome()))
         .union(_labelled(downloads, F.col("kind"), "response_id", artifact_outcome()))
-        .distinct()
     )
+    # Both remove the same rows. Keys alone make smaller state; whole rows make a faster aggregate.
+    return labelled.dropDuplicates(["kind", "response_id"]) if labelled.isStreaming else labelled.distinct()
 
 
 def _labelled(responses: DataFrame, kind: Column, key: str, outcome: Column) -> DataFrame:

@@ -18,7 +18,7 @@ from crystalyard.operators.responses import search_outcomes
 from crystalyard.operators.search import search_hits
 from crystalyard.operators.skew import lookup, newest, repeat_rows, spread, with_group_size
 from crystalyard.operators.worklist import BATCH_SIZE, CHUNK_SIZE, counted_per_run, mark_pending
-from crystalyard.session import checkpoint
+from crystalyard.session import checkpoint, side_by_side
 
 START_ORDER = ["started_at", "run_id"]
 
@@ -68,9 +68,26 @@ def run_datasets(work: DataFrame, runs: DataFrame, chunks: DataFrame, elements:
     valid formula are dropped, unless no formula could have been judged: the run's accepted answers
     lack the column, or a test run has none.
     """
+    properties = spread(newest_properties(chunks, per=["run_id", "id"])).withColumn("pending", F.lit(True))
+    (work, writers), properties = side_by_side(
+        work.sparkSession,
+        lambda: _work_and_writers(work, runs, chunks),
+        lambda: checkpoint(with_reduced_formula(properties, elements)),
+    )
+    candidates = lookup(work, writers, ["run_id"], "inner").where("pending OR keeps_all")
+    rows = (
+        lookup(candidates, properties, ["run_id", "id", "pending"])
+        .where("keeps_all OR reduced_formula IS NOT NULL")
+        .select("run_id", "dataset_path", *DATASET_COLUMNS, "n_listed")
+    )
+    return RunDatasets(writers.drop("keeps_all"), checkpoint(rows))
+
+
+def _work_and_writers(work: DataFrame, runs: DataFrame, chunks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``work``, computed, and the runs that have some: with their path and whether each ``keeps_all`` rows."""
     work = checkpoint(work.select("run_id", "id", "n_listed", "pending"))
     deliveries = formula_deliveries(chunks).groupBy("run_id").agg(F.bool_or("has_formula").alias("has_formula"))
-    writers = checkpoint(
+    writers = (
         runs.join(work.where("pending").select("run_id").distinct(), "run_id", "left_semi")
         .join(deliveries, "run_id", "left")
         .select(
@@ -79,15 +96,7 @@ def run_datasets(work: DataFrame, runs: DataFrame, chunks: DataFrame, elements:
             F.expr("coalesce(NOT has_formula, test_mode) AS keeps_all"),
         )
     )
-    own_chunks = lookup(chunks, writers.select("run_id"), ["run_id"], "left_semi")
-    properties = spread(newest_properties(own_chunks, per=["run_id", "id"])).withColumn("pending", F.lit(True))
-    candidates = lookup(work, writers, ["run_id"], "inner").where("pending OR keeps_all")
-    rows = (
-        lookup(candidates, with_reduced_formula(properties, elements), ["run_id", "id", "pending"])
-        .where("keeps_all OR reduced_formula IS NOT NULL")
-        .select("run_id", "dataset_path", *DATASET_COLUMNS, "n_listed")
-    )
-    return RunDatasets(writers.drop("keeps_all"), checkpoint(rows))
+    return work, checkpoint(writers)
 
 
 def consolidate(saved_rows: DataFrame, runs: DataFrame) -> DataFrame:

@@ -57,9 +57,10 @@ def full_harvest(
 
     ledger, store = output.ledger(landed.ledger_lines), output.artifacts()
     recorded = ledger.ids()
-    pending = worklist.id_batches(worklist.pending_ids(search_hits(searches, keep_copies=True), recorded))
-    dataset, _, _ = side_by_side(
+    pending = checkpoint(worklist.pending_ids(search_hits(searches, keep_copies=True), recorded))
+    batches, dataset, _, _ = side_by_side(
         spark,
+        lambda: worklist.id_batches(pending),
         lambda: save_harvested_dataset(landed, searches, recorded, pending, output.path(dataset_file)),
         lambda: store.upsert(artifacts.wanted_artifacts(artifacts.deliveries(downloads), pending)),
         lambda: output.report("unused_responses", unused_answers(searches, landed.chunks).union(failed)),
@@ -69,7 +70,7 @@ def full_harvest(
     paths = [F.expr(f"max(IF(kind = '{kind}', path, NULL)) AS {kind}_path") for kind in ARTIFACT_FILES]
     rows = dataset.groupBy("id", "reduced_formula").agg(F.count("*").alias("dataset_rows"))
     return (
-        ledger.mark(pending, "in_ledger")
+        ledger.mark(batches, "in_ledger")
         .join(store.index().groupBy("id").agg(*paths), "id", "left")
         .join(rows, "id", "left")
         .fillna({"dataset_rows": 0})

@@ -19,7 +19,7 @@ def formula_elements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reduced_formula(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalize every formula to lowest terms and one spelling, with null for invalid ones."""
-    return _reduced_catalog(Landed(spark, data_dir)).select("id", "structured_formula", "reduced_formula")
+    return Landed(spark, data_dir).reduced_catalog.select("id", "structured_formula", "reduced_formula")
 
 
 def drop_invalid_formulas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def element_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def formula_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the entries that describe the same compound, and count how many are downloaded."""
     landed = Landed(spark, data_dir)
-    return compounds.formula_groups(_reduced_catalog(landed), landed.ledger)
+    return compounds.formula_groups(landed.reduced_catalog, landed.ledger)
 
 
 def chemical_systems(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +84,5 @@ def infer_oxidation_states(spark: SparkSession, data_dir: str, *, held_out_suffi
     return oxidation.infer_oxidation_states(landed.catalog_on_all_cores, landed.elements, held_out)
 
 
-def _reduced_catalog(landed: Landed) -> DataFrame:
-    return formulas.with_reduced_formula(landed.catalog_on_all_cores, landed.elements)
-
-
 def _compounds(landed: Landed) -> DataFrame:
     return compounds.compounds(landed.catalog, landed.elements)

@@ -51,7 +51,7 @@ def build_dataset(
     pending = checkpoint(pending_entries(landed, anions, element_counts))
     if pending.isEmpty():
         return no_rows(spark, DATASET_SCHEMA)
-    rows = drop_invalid_formulas(with_reduced_formula(pending, landed.elements))
+    rows = drop_invalid_formulas(with_reduced_formula(pending, landed.elements, per_spelling=landed.catalog_is_large))
     return write_dataset_csv(rows, Workspace(spark, base_folder).path(search_dataset_path(anions, element_counts)))
 
 
@@ -139,6 +139,4 @@ def enrich_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_csv(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
     """Export the whole catalog with reduced formulas as CSV, and return it as read back."""
-    landed = Landed(spark, data_dir)
-    rows = with_reduced_formula(landed.catalog_on_all_cores, landed.elements)
-    return write_dataset_csv(rows, Workspace(spark, workspace).path(CATALOG_FILE))
+    return write_dataset_csv(Landed(spark, data_dir).reduced_catalog, Workspace(spark, workspace).path(CATALOG_FILE))

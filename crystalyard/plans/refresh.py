@@ -73,8 +73,9 @@ def monthly_refresh(
     due = monthly_findings(landed.searches, landed.chunks, landed.downloads, landed.elements).where(
         ~month_column.isin(finished) & (month_column <= (last_month or date.max))
     )
-    findings = spill(due, partition_by=["harvest_month"])
-    for (month,) in sorted(findings.select(month_column).distinct().collect()):
+    findings = spill(due.hint("rebalance", "harvest_month"), partition_by=["harvest_month"])
+    calendar_months = sorted(row.harvest_month for row in findings.select(month_column).distinct().collect())
+    for month in calendar_months:
         found = findings.where(month_column == month)
         new_rows = drop_invalid_formulas(found).join(ledger.ids(), "id", "left_anti")
         dataset.upsert(new_rows.drop("has_cif"))

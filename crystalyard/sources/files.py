@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,14 +41,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def size_up_to(spark: SparkSession, path: str, limit: int) -> int:
-    """The bytes in the files under a path, or ``limit`` if there are more. Listing stops there."""
+def sizes(spark: SparkSession, path: str) -> Iterator[int]:
+    """The size of each file under a path. Listing goes only as far as the caller reads."""
     file_system, location = _resolve(spark, path)
     listing = file_system.listFiles(location, True)
-    total = 0
-    while total < limit and listing.hasNext():
-        total += listing.next().getLen()
-    return min(total, limit)
+    while listing.hasNext():
+        yield listing.next().getLen()
 
 
 def touch(spark: SparkSession, path: str) -> None:

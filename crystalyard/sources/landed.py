@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import posixpath
 from functools import cached_property
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crystalyard.functions.elements import PeriodicTable
+from crystalyard.operators.formulas import with_reduced_formula
 from crystalyard.operators.worklist import recorded_ids
 from crystalyard.sources import files
 from crystalyard.sources.ledger import ledger_entries, ledger_ids, read_ledger_lines
@@ -40,10 +43,12 @@ SCHEMAS = {
 
 TEXT_LEDGER = "ledger.txt"
 
-# Below this many bytes per core, Spark cuts a table into fewer tasks than there are cores.
+# Spark does not cut files into smaller pieces than this, however many cores there are.
 _SMALLEST_SPLIT = 4 << 20
 # Below this many bytes in all, one task is done before a shuffle would be.
 _NEGLIGIBLE = 1 << 20
+# About a million entries.
+_LARGE_CATALOG = 16 << 20
 
 
 class Landed:
@@ -66,6 +71,18 @@ class Landed:
         """The catalog for jobs that parse every formula."""
         return self._on_all_cores("crystal_entries", "id")
 
+    @cached_property
+    def catalog_is_large(self) -> bool:
+        """Whether reducing each distinct formula once saves more than joining the results back costs."""
+        sizes = files.sizes(self.spark, self._path("crystal_entries"))
+        return any(n_bytes >= _LARGE_CATALOG for n_bytes in accumulate(sizes))
+
+    @cached_property
+    def reduced_catalog(self) -> DataFrame:
+        """The catalog with ``reduced_formula``."""
+        entries = self.catalog if self.catalog_is_large else self.catalog_on_all_cores
+        return with_reduced_formula(entries, self.elements, per_spelling=self.catalog_is_large)
+
     @cached_property
     def elements(self) -> PeriodicTable:
         """The symbols that formulas may use."""
@@ -125,11 +142,14 @@ class Landed:
 
     def _on_all_cores(self, name: str, key: str) -> DataFrame:
         """A table whose rows are costly to decode. It is shuffled only if its scan would leave cores idle."""
-        cores = self.spark.sparkContext.defaultParallelism
-        enough = cores * _SMALLEST_SPLIT
-        if _NEGLIGIBLE < files.size_up_to(self.spark, self._path(name), enough) < enough:
-            return self.table(name).repartition(cores, key)
-        return self.table(name)
+        table, cores = self.table(name), self.spark.sparkContext.defaultParallelism
+        n_bytes = n_splits = 0
+        for size in files.sizes(self.spark, self._path(name)):
+            n_bytes += size
+            n_splits += math.ceil(size / _SMALLEST_SPLIT)
+            if n_splits >= cores:
+                return table
+        return table.repartition(cores, key) if n_bytes > _NEGLIGIBLE else table
 
     def _path(self, name: str) -> str:
         return posixpath.join(self.folder, f"{name}.parquet")

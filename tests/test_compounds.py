@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from crystalyard.definitions import self_contained
@@ -139,3 +141,28 @@ def test_every_invalid_entry_gets_one_row_and_every_proposal_is_valid(spark, ele
         assert all(
             slow_chemistry.reduce_formula(proposed, elements) == reduced for *_, proposed, reduced, _, _ in proposals
         )
+
+
+def test_confidence_says_how_often_a_repair_restores_the_hidden_original(spark, elements, inbox):
+    # Valid formulas are damaged on purpose here, so that the right answer is known.
+    damages = [str.lower, str.upper, "({}".format, "{})".format, "2 {}".format, "{}-x".format, "{} Xq2".format]
+    damages += [
+        '{}, "beta" form'.format,
+        "{}\n(low T)".format,
+        lambda text: text.replace("2", "₂") + " ()",
+        lambda _: None,
+    ]
+    rng = random.Random(10)
+    catalog = pq.read_table(Path(scale_dir("sf0.1"), "crystal_entries.parquet")).to_pylist()
+    originals = {}
+    for row in rng.sample(catalog, len(catalog) // 4):
+        if original := slow_chemistry.reduce_formula(row["structured_formula"], elements):
+            originals[row["id"]] = original
+            row["structured_formula"] = rng.choice(damages)(row["structured_formula"])
+
+    proposals = chemistry.repair_formulas(spark, land(inbox, entries=catalog)).toPandas()
+    proposals = proposals[proposals.id.isin(originals)]
+    restored = proposals.reduced_formula == proposals.id.map(originals)
+    accuracy = restored.groupby(proposals.confidence).mean()
+    assert restored.mean() > 0.85
+    assert accuracy["high"] > 0.98 and accuracy["high"] >= accuracy["medium"] > accuracy["low"]

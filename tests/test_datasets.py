@@ -6,10 +6,12 @@ from pathlib import Path
 
 import pytest
 
+from crystalyard.definitions import definition
 from crystalyard.functions.tsv import STRUCTURED_FORMULA, Property
-from crystalyard.plans import artifacts, datasets, refresh, runs, worklists
+from crystalyard.plans import artifacts, chemistry, datasets, refresh, runs, worklists
+from crystalyard.sources.landed import Landed
 from crystalyard.sources.workspace import Workspace
-from tests.compare import csv_records, rows
+from tests.compare import assert_same, csv_records, rows, run_sql
 from tests.tables import at, chunk, download, entry, land, run, search
 
 OXYSULFIDE = entry("7", "La2 O2 S", "La+3 O-2 S-2")
@@ -31,6 +33,12 @@ def test_a_run_saves_to_its_own_folder_and_replaces_only_if_something_is_pending
     assert [len(csv_records(kept)[1]) for kept in sorted(saved.with_name("_history").iterdir())] == [3, 1]
 
 
+@pytest.mark.parametrize("job", [datasets.build_dataset, datasets.dataset_csv, chemistry.formula_groups])
+def test_a_large_catalog_gives_the_same_results_by_reducing_each_spelling_once(spark, awkward_dir, monkeypatch, job):
+    monkeypatch.setattr(Landed, "catalog_is_large", True)
+    assert_same(job(spark, awkward_dir), run_sql(definition(job.__name__), awkward_dir))
+
+
 def test_a_repeated_search_repeats_its_rows(spark, inbox, workspace):
     built = datasets.build_dataset(
         spark, land(
