@@ -177,6 +177,12 @@ def _is_whole(parsed: str) -> str:
 
 
 def _spelling(parsed: str, table: PeriodicTable) -> str:
+    """Write out a composition: in lowest terms if all amounts are whole, else as it stands.
+
+    ``factors.overall`` divides all amounts. ``factors.polyanion`` divides the last two if they may
+    form a group, and is 0 otherwise; they are bracketed if it is the greater of the two. Every
+    ``DOUBLED`` formula has only amounts of 1, so doubling puts a 2 after each symbol.
+    """
     scale = ",".join("" if value is None else str(value) for value in table.electronegativities)
 
     def electronegativity(index: int) -> str:

@@ -1,4 +1,4 @@
-"""How a request ended, judged from the columns of its landed response."""
+"""How a request ended, going by the columns of its landed response."""
 
 from __future__ import annotations
 

@@ -34,16 +34,16 @@ def composition_clusters(
         assigned = checkpoint(points.withColumn("cluster_no", _placement(centres, F.lit(0))["nearest_no"]))
         centres, sizes = _means(assigned, centres.shape)
         placed = assigned.withColumn("placement", _placement(centres, F.col("cluster_no")))
-        judged = checkpoint(placed.select(*assigned.columns, "placement.*"))
+        scored = checkpoint(placed.select(*assigned.columns, "placement.*"))
 
         empty = np.flatnonzero(sizes == 0)
-        outliers = judged.where(f"nearest > {_TOLERANCE}").orderBy(F.desc("nearest"), "reduced_formula")
+        outliers = scored.where(f"nearest > {_TOLERANCE}").orderBy(F.desc("nearest"), "reduced_formula")
         new_centres = outliers.take(len(empty)) if len(empty) else []
         for cluster_no, point in zip(empty, new_centres):
             centres[cluster_no, point.axes] = point.shares
-        misplaced = judged.where(f"nearest < sq_distance - {_TOLERANCE}")
+        misplaced = scored.where(f"nearest < sq_distance - {_TOLERANCE}")
         if not new_centres and misplaced.count() <= max_misplaced * sizes.sum():
-            return judged.select("reduced_formula", "n_entries", "cluster_no", "sq_distance")
+            return scored.select("reduced_formula", "n_entries", "cluster_no", "sq_distance")
 
 
 def _first_centres(points: DataFrame, k: int, dimensions: int, seed: int) -> np.ndarray:

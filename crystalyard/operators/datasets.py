@@ -37,7 +37,7 @@ def enrich(hits: DataFrame, properties: DataFrame) -> DataFrame:
 def build_dataset(hits: DataFrame, ledger: DataFrame, properties: DataFrame, elements: PeriodicTable) -> DataFrame:
     """A normal run's dataset: one row per hit that is not in the ledger and has a valid formula.
 
-    If ``properties`` has no formula column, nothing can be judged and every hit stays. Those in
+    If ``properties`` has no formula column, nothing can be checked and every hit stays. Those in
     the ledger then have null properties, since a run does not ask for them.
     """
     counted = hits.groupBy("id").agg(F.count("*").alias("n_hits"))

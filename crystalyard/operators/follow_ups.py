@@ -54,5 +54,5 @@ def alert_changes(downloads: DataFrame, open_alerts: DataFrame, spans: DataFrame
         .groupBy(downloads.columns)
         .agg(F.bool_or("was_open").alias("was_open"))
     )
-    judged = with_follow_up(waiting, spans, deadline).withColumn("open", ~F.col("followed_up"))
-    return judged.where("open != was_open").select(*downloads.columns, "open")
+    checked = with_follow_up(waiting, spans, deadline).withColumn("open", ~F.col("followed_up"))
+    return checked.where("open != was_open").select(*downloads.columns, "open")

@@ -33,7 +33,7 @@ def download_outcomes(downloads: DataFrame) -> DataFrame:
 def response_outcomes(searches: DataFrame, chunks: DataFrame, downloads: DataFrame) -> DataFrame:
     """One row per response of the three tables, with its ``kind`` and ``outcome``.
 
-    Bodies are judged before copies are removed, so only narrow rows are shuffled. Works on streams.
+    Bodies are checked before copies are removed, so only narrow rows are shuffled. Works on streams.
     """
     labelled = (
         _labelled(searches, F.lit("search"), "response_id", search_outcome())

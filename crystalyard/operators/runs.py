@@ -65,7 +65,7 @@ def run_datasets(work: DataFrame, runs: DataFrame, chunks: DataFrame, elements:
 
     ``work`` has one row per ``run_id`` and ``id``: how often the run found or listed it
     (``n_listed``) and whether it is ``pending``. Only pending IDs get properties. Rows without a
-    valid formula are dropped, unless no formula could have been judged: the run's accepted answers
+    valid formula are dropped, unless no formula could have been checked: the run's accepted answers
     lack the column, or a test run has none.
     """
     properties = spread(newest_properties(chunks, per=["run_id", "id"])).withColumn("pending", F.lit(True))

@@ -26,8 +26,8 @@ def unconfirmed_hits(hit_lists: DataFrame, catalog: DataFrame) -> DataFrame:
         WHEN n_elements IS DISTINCT FROM num_elements THEN 'other_count'
         WHEN array_contains(species, anion) IS NOT TRUE THEN 'anion_absent'
     END AS reason"""
-    judged = lookup(claims, entries, ["id"]).selectExpr(*SEARCH_KEY, "id", reason, "n_responses")
-    return judged.where("reason IS NOT NULL")
+    checked = lookup(claims, entries, ["id"]).selectExpr(*SEARCH_KEY, "id", reason, "n_responses")
+    return checked.where("reason IS NOT NULL")
 
 
 def search_drift(hit_lists: DataFrame, runs: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def property_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chunk_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each answer by whether it has as many rows as IDs were requested."""
+    """Check that each answer has as many rows as IDs were requested."""
     return properties.chunk_check(Landed(spark, data_dir).chunks)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
 from collections.abc import Iterator
 
@@ -33,12 +34,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly within a folder; none if it is missing."""
-    file_system, location = _resolve(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+def names_in(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """The names directly within a folder that start with ``prefix``; none if the folder is missing."""
+    file_system, pattern = _resolve(spark, verbatim(posixpath.join(folder, prefix)) + "*")
+    return [status.getPath().getName() for status in file_system.globStatus(pattern) or ()]
 
 
 def sizes(spark: SparkSession, path: str) -> Iterator[int]:

@@ -53,15 +53,16 @@ class Ledger:
     def record(self, ids: DataFrame) -> None:
         """Append those of the distinct ``ids`` that the ledger lacks, so a repeat adds nothing."""
         new_ids = ids.select("id").join(self.ids(), "id", "left_anti")
-        self._write(new_ids.toDF("line"), whole=False)
-        if self.versions.needs_compaction():
-            self.replace(self.lines())
+        with self.versions.create(covers_from=None) as folder:
+            _write_lines(new_ids.toDF("line"), folder)
+        self.versions.fold(lambda folders, target: _write_lines(read_ledger_lines(self.spark, *folders), target))
 
     def replace(self, lines: DataFrame) -> None:
         """Start over from ``lines``. The old ledger stays in force until the new one is complete."""
-        self._write(lines, whole=True)
+        with self.versions.create() as folder:
+            _write_lines(lines, folder)
 
-    def _write(self, lines: DataFrame, whole: bool) -> None:
-        # Readers drop a byte order mark at the start of a file, so no line may put one there.
-        with self.versions.create(whole) as folder:
-            lines.select(F.regexp_replace("line", "^\ufeff", "\n\ufeff")).write.text(folder)
+
+def _write_lines(lines: DataFrame, folder: str) -> None:
+    # Readers drop a byte order mark at the start of a file, so no line may put one there.
+    lines.select(F.regexp_replace("line", "^\ufeff", "\n\ufeff")).write.text(folder)

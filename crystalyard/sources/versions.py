@@ -19,48 +19,61 @@ from crystalyard.operators.skew import fits_broadcast, newest
 from crystalyard.session import checkpoint
 from crystalyard.sources import files
 
-COMPACT_AFTER = 32
+FOLD_AT = 32
 
 _PREFIX = "version="
-_WHOLE = "_WHOLE"
-_CHANGES = "_CHANGES"
+_MARKER = "_COVERS_FROM_"
 
 
 class Versions:
-    """The numbered folders under one path."""
+    """The numbered folders under one path.
+
+    A finished version has a marker ``_COVERS_FROM_<k>``: it stands for all versions from ``k`` up
+    to itself. That is only itself for a change, and everything for a replacement.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
     @contextmanager
-    def create(self, whole: bool = True) -> Iterator[str]:
+    def create(self, covers_from: int | None = 0) -> Iterator[str]:
         """Name a new folder to write to, and mark it as finished if the block succeeds.
 
-        A ``whole`` version supersedes all earlier ones; any other holds changes to them.
+        By default it replaces all earlier versions; with ``covers_from=None`` it adds to them.
         """
-        folder = self._folder(max(self._numbers(), default=0) + 1)
-        yield folder
-        files.touch(self.spark, posixpath.join(folder, _WHOLE if whole else _CHANGES))
+        number = max(self._numbers(), default=0) + 1
+        yield self._folder(number)
+        first = number if covers_from is None else covers_from
+        files.touch(self.spark, posixpath.join(self._folder(number), f"{_MARKER}{first}"))
 
     def current(self) -> list[str]:
-        """The finished folders that make up the table: the last whole one and all later changes."""
-        folders: list[str] = []
-        for number in sorted(self._numbers(), reverse=True):
-            folder = self._folder(number)
-            if files.exists(self.spark, posixpath.join(folder, _WHOLE)):
-                return [folder, *folders]
-            if files.exists(self.spark, posixpath.join(folder, _CHANGES)):
-                folders.insert(0, folder)
-        return folders
+        """The finished folders that make up the table, oldest first. All others may be removed."""
+        return [self._folder(number) for _, number in self._spans()]
+
+    def fold(self, merge: Callable[[list[str], str], None]) -> None:
+        """Call ``merge(folders, target)`` whenever ``FOLD_AT`` versions of like reach have piled up.
 
-    def needs_compaction(self) -> bool:
-        """Whether so many changes have piled up that they should be folded into a whole version."""
-        return len(self.current()) > COMPACT_AFTER
+        Readers then open few folders, and a row is rewritten only a logarithmic number of times.
+        """
+        while len(last := self._spans()[-FOLD_AT:]) == FOLD_AT:
+            oldest, youngest = (number - first + 1 for first, number in (last[0], last[-1]))
+            if oldest >= FOLD_AT * youngest:
+                return
+            with self.create(covers_from=last[0][0]) as target:
+                merge([self._folder(number) for _, number in last], target)
+
+    def _spans(self) -> list[tuple[int, int]]:
+        """The first version covered and the number of each current version."""
+        spans: list[tuple[int, int]] = []
+        for number in sorted(self._numbers(), reverse=True):
+            if not spans or number < spans[-1][0]:
+                names = files.names_in(self.spark, self._folder(number), prefix=_MARKER)
+                spans += [(int(name.removeprefix(_MARKER)), number) for name in names]
+        return spans[::-1]
 
     def _numbers(self) -> list[int]:
-        names = files.names_in(self.spark, self.path)
-        return [int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX)]
+        return [int(name.removeprefix(_PREFIX)) for name in files.names_in(self.spark, self.path, prefix=_PREFIX)]
 
     def _folder(self, number: int) -> str:
         return posixpath.join(self.path, f"{_PREFIX}{number}")
@@ -112,7 +125,7 @@ class KeyedTable:
     """A Parquet table with one row per key, updated by saving only the rows that changed.
 
     An update costs as much as its changes, and repeating it is harmless. Readers take each key from
-    the highest version that has it, and every ``COMPACT_AFTER`` updates are folded into one.
+    the highest version that has it.
     """
 
     def __init__(
@@ -135,9 +148,9 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert or replace rows. ``changes`` holds each key at most once."""
-        self._write(changes, whole=False)
-        if self.versions.needs_compaction():
-            self._write(self.load(), whole=True)
+        with self.versions.create(covers_from=None) as folder:
+            self._write(changes, folder)
+        self.versions.fold(lambda folders, target: self._write(self._merged(folders), target))
 
     def load(self, narrow: Callable[[DataFrame], DataFrame] = unchanged) -> DataFrame:
         """The current rows.
@@ -145,7 +158,9 @@ class KeyedTable:
         ``narrow`` is applied before versions are merged, to keep data out of that shuffle. It may
         drop or derive columns, and filter on columns that never change for a key.
         """
-        folders = self.versions.current()
+        return self._merged(self.versions.current(), narrow)
+
+    def _merged(self, folders: list[str], narrow: Callable[[DataFrame], DataFrame] = unchanged) -> DataFrame:
         if not folders:
             return narrow(files.no_rows(self.spark, self.schema))
         rows = narrow(
@@ -157,6 +172,5 @@ class KeyedTable:
             rows = newest(rows, self.keys, ["version"])
         return rows.drop("version")
 
-    def _write(self, rows: DataFrame, whole: bool) -> None:
-        with self.versions.create(whole) as folder:
-            rows.write.partitionBy(*self.partition_by).parquet(folder)
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.partitionBy(*self.partition_by).parquet(folder)

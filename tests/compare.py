@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -55,6 +56,12 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def unscalable_steps(result: DataFrame) -> list[str]:
+    """The plan's products of tables, row-at-a-time Python and windows over a whole table."""
+    global_window = r"Window .*\n.*Sort .*\n.*SinglePartition"
+    return re.findall(f"CartesianProduct|NestedLoopJoin|BatchEvalPython|{global_window}", physical_plan(result))
+
+
 def assert_same(result: DataFrame, expected: pa.Table) -> None:
     """The same columns, types and rows, with a tolerance for floating-point values."""
     actual = result.toArrow()

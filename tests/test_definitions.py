@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from crystalyard.definitions import defined_names, definition
 from crystalyard.jobs import all_jobs
-from tests.compare import assert_same, physical_plan, run_sql
+from tests.compare import assert_same, run_sql, unscalable_steps
 from tests.tables import AS_IF_LARGE, scale_dir
 
 JOBS = {name: job for name, job in all_jobs().items() if name in defined_names()}
 
-# Products of tables, row-at-a-time Python, and windows over a whole table.
-UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Window .*\n.*Sort .*\n.*SinglePartition")
-
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, awkward_dir, empty_dir):
@@ -29,7 +25,7 @@ def comparisons(request, spark, awkward_dir, empty_dir):
             session.conf.set(key, value)
         result = JOBS[name](session, folders[tables])
         assert_same(result, run_sql(definition(name), folders[tables]))
-        assert not UNSCALABLE.findall(physical_plan(result))
+        assert not unscalable_steps(result)
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)

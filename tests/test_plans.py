@@ -5,12 +5,13 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from crystalyard.operators import artifacts
 from crystalyard.plans import chemistry, datasets, monitoring, properties, worklists
 from crystalyard.session import checkpoint
 from crystalyard.sources.landed import Landed
-from tests.compare import physical_plan
+from tests.compare import physical_plan, unscalable_steps
 
 
 @pytest.fixture(autouse=True)
@@ -23,6 +24,12 @@ def scan_of(table: str, frame) -> str:
     return scan
 
 
+def test_the_check_that_all_jobs_pass_does_notice_unscalable_plans(spark):
+    numbers = spark.range(100, numPartitions=4)
+    assert unscalable_steps(numbers.selectExpr("row_number() OVER (ORDER BY -id)"))
+    assert unscalable_steps(numbers.toDF("low").join(numbers, F.expr("low < id")))
+
+
 def test_a_search_is_pushed_down_to_the_catalog(spark, awkward_dir):
     scan = scan_of("crystal_entries", datasets.pending_entries(Landed(spark, awkward_dir), ["O-2"], [3, 4]))
     assert "EqualTo(collection_name,EXPERIMENTAL_INORGANIC)" in scan

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -88,17 +89,33 @@ def test_a_failed_write_leaves_the_earlier_snapshot_in_force(spark, workspace):
     assert rows(table.load("id bigint")) == [(5,), (6,)]
 
 
-def test_compaction_changes_neither_keyed_tables_nor_ledgers(spark, workspace, monkeypatch):
-    monkeypatch.setattr(versions, "COMPACT_AFTER", 2)
+def test_folding_changes_neither_keyed_tables_nor_ledgers(spark, workspace, monkeypatch):
+    monkeypatch.setattr(versions, "FOLD_AT", 3)
     output = Workspace(spark, workspace)
     table, ledger = output.keyed_table("numbers", "id string, step int", ["id"]), output.ledger()
-    for step in range(4):
+    for step in range(7):
         changes = spark.range(step, step + 2, numPartitions=1).selectExpr("string(id) AS id", f"{step} AS step")
         table.upsert(changes)
         ledger.record(changes)
-    assert rows(table.load()) == [("0", 0), ("1", 1), ("2", 2), ("3", 3), ("4", 3)]
-    assert rows(ledger.lines()) == list(zip("01234"))
-    assert len(table.versions.current()) == len(ledger.versions.current()) == 2
+    assert rows(table.load()) == [(str(key), min(key, 6)) for key in range(8)]
+    assert rows(ledger.lines()) == list(zip("01234567"))
+    assert len(table.versions.current()) == len(ledger.versions.current()) == 3
+
+
+def test_folding_rewrites_each_change_only_once_per_tier(spark, workspace, monkeypatch):
+    monkeypatch.setattr(versions, "FOLD_AT", 3)
+    history, contents, rewrites = versions.Versions(spark, workspace), {}, Counter()
+
+    def merge(folders: list[str], target: str) -> None:
+        contents[target] = [change for folder in folders for change in contents[folder]]
+        rewrites.update(contents[target])
+
+    for change in range(30):
+        with history.create(covers_from=None) as folder:
+            contents[folder] = [change]
+        history.fold(merge)
+    assert [contents[folder] for folder in history.current()] == [list(range(27)), [27, 28, 29]]
+    assert max(rewrites.values()) == 3
 
 
 def test_the_store_keeps_bytes_and_only_newer_downloads_replace_them(spark, tmp_path, workspace):
