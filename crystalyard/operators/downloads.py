@@ -57,7 +57,7 @@ def quota_stops(runs: DataFrame, searches: DataFrame, downloads: DataFrame, reco
     )
     stop_times = stopped.select("run_id", "stopped_at")
     own_downloads = lookup(downloads.where(is_structure_download()), stop_times, ["run_id"], "inner")
-    own_hits = search_hits(lookup(searches, stop_times, ["run_id"], "left_semi"), keep_copies=True)
+    own_hits = search_hits(lookup(searches, stop_times, ["run_id"], "left_semi"))
     cifs = (
         own_downloads.selectExpr("run_id", "response_id", "received_at < stopped_at AS in_time")
         .distinct()

@@ -54,17 +54,13 @@ def formula_deliveries(chunks: DataFrame) -> DataFrame:
     return headers.select("run_id", (tsv.header_index("header", STRUCTURED_FORMULA) >= 0).alias("has_formula"))
 
 
-def attach_ids(
-    chunks: DataFrame, properties: Sequence[Property] = STANDARD_PROPERTIES, keep_copies: bool = False
-) -> DataFrame:
+def attach_ids(chunks: DataFrame, properties: Sequence[Property] = STANDARD_PROPERTIES) -> DataFrame:
     """The rows of accepted answers, each with the ``id`` that was requested at its ``pos``.
 
-    IDs and lines are zipped within the row, so there is no join. ``keep_copies`` also saves the
-    one shuffle, for callers that go on to ignore repeats. Works on streams.
+    Copies are dropped first. IDs and lines are then zipped within the row, so there is no join.
+    Works on streams.
     """
-    answers = accepted_chunks(chunks)
-    if not keep_copies:
-        answers = answers.dropDuplicates(["chunk_id"])
+    answers = accepted_chunks(chunks).dropDuplicates(["chunk_id"])
     answers = _with_lines(answers).withColumn("line", F.expr("slice(lines, 2, size(lines))"))
     rows = "posexplode(arrays_zip(ids, line)) AS (place, pair)"
     lineage = ["chunk_id", F.expr("place + 1 AS pos"), "run_id", "received_at", F.expr("pair.ids AS id")]
@@ -75,7 +71,7 @@ def newest_properties(
     chunks: DataFrame, properties: Sequence[Property] = STANDARD_PROPERTIES, per: Sequence[str] = ("id",)
 ) -> DataFrame:
     """The values of the last accepted row per ID, or per run and ID. Its nulls are not filled in."""
-    rows = newest(attach_ids(chunks, properties, keep_copies=True), per, ARRIVAL_ORDER)
+    rows = newest(attach_ids(chunks, properties), per, ARRIVAL_ORDER)
     return rows.select(*per, *(wanted.column for wanted in properties))
 
 

@@ -70,18 +70,18 @@ def answers_to(searches: DataFrame, anions: Sequence[str], element_counts: Seque
     return searches.where(F.col("anion").isin(*anions) & F.col("num_elements").isin(*element_counts))
 
 
-def hit_lists(searches: DataFrame, keep_copies: bool = False) -> DataFrame:
+def hit_lists(searches: DataFrame) -> DataFrame:
     """One row per accepted search answer, with the entry IDs that it lists as the array ``ids``.
 
-    ``keep_copies`` saves a shuffle for callers that go on to ignore repeats. Works on streams.
+    Copies are dropped before any list is split, so even many of them cost little. Works on streams.
     """
-    answers = _answer_texts(searches, keep_copies)
+    answers = _answer_texts(searches)
     return answers.select(*_LINEAGE, search_xml.valid_tokens("text").alias("ids"))
 
 
-def search_hits(searches: DataFrame, keep_copies: bool = False) -> DataFrame:
+def search_hits(searches: DataFrame) -> DataFrame:
     """``hit_lists`` with one row per listed ``id``, repeats included; ``pos`` counts from 1."""
-    answers = _answer_texts(searches, keep_copies)
+    answers = _answer_texts(searches)
     listed = F.posexplode(search_xml.valid_tokens("text")).alias("pos", "id")
     return answers.select(*_LINEAGE, listed).withColumn("pos", F.expr("pos + 1"))
 
@@ -90,7 +90,7 @@ def rejected_id_tokens(searches: DataFrame) -> DataFrame:
     """The tokens that ``search_hits`` drops, counted per answer."""
     token = F.explode(search_xml.rejected_tokens("text")).alias("token")
     return (
-        _answer_texts(searches, keep_copies=False)
+        _answer_texts(searches)
         .select(*_LINEAGE, token)
         .groupBy("response_id", "token", "run_id", *SEARCH_KEY)
         .agg(F.count("*").alias("n"))
@@ -157,6 +157,6 @@ def _check_search(anions: Sequence[str], element_counts: Sequence[int]) -> None:
         raise ValueError("a search needs a list of anions and a list of element counts, neither empty")
 
 
-def _answer_texts(searches: DataFrame, keep_copies: bool) -> DataFrame:
+def _answer_texts(searches: DataFrame) -> DataFrame:
     answers = accepted_responses(searches).select(*_LINEAGE, search_xml.idnums_text("body").alias("text"))
-    return answers if keep_copies else answers.dropDuplicates(["response_id"])
+    return answers.dropDuplicates(["response_id"])

@@ -26,7 +26,7 @@ def monthly_findings(
     """
     month = utc_month("received_at").alias("harvest_month")
     hits = search_hits(searches).groupBy(month, "id").agg(F.count("*").alias("n_hits"))
-    observed = attach_ids(chunks, keep_copies=True).select(month, "id", *ARRIVAL_ORDER, *VALUES)
+    observed = attach_ids(chunks).select(month, "id", *ARRIVAL_ORDER, *VALUES)
     properties = newest(observed, _KEY, ARRIVAL_ORDER).drop(*ARRIVAL_ORDER)
     stored = downloads.where(is_structure_download()).select(month, "id").distinct().withColumn("has_cif", F.lit(True))
     return with_reduced_formula(spread(hits.join(properties, _KEY, "left").join(stored, _KEY, "left")), elements)

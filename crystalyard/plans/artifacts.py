@@ -57,7 +57,7 @@ def full_harvest(
 
     ledger, store = output.ledger(landed.ledger_lines), output.artifacts()
     recorded = ledger.ids()
-    pending = checkpoint(worklist.pending_ids(search_hits(searches, keep_copies=True), recorded))
+    pending = checkpoint(worklist.pending_ids(search_hits(searches), recorded))
     batches, dataset, _, _ = side_by_side(
         spark,
         lambda: worklist.id_batches(pending),
@@ -105,7 +105,7 @@ def store_pending_structures(
     searches: DataFrame, downloads: DataFrame, ledger: Ledger, store: ArtifactStore
 ) -> DataFrame:
     """The first step of ``collect_structures``, which leaves the ledger alone. Returns the work list."""
-    pending = checkpoint(worklist.pending_ids(search_hits(searches, keep_copies=True), ledger.ids()))
+    pending = checkpoint(worklist.pending_ids(search_hits(searches), ledger.ids()))
     store.add_missing(artifacts.wanted_artifacts(_structures(downloads), pending))
     return pending
 

@@ -68,7 +68,7 @@ def build_dataset_from_responses(spark: SparkSession, data_dir: str, *, workspac
     If no ID is pending, earlier output stays and the result is empty.
     """
     landed, output = Landed(spark, data_dir), Workspace(spark, workspace)
-    pending = worklist.pending_ids(search_hits(landed.searches, keep_copies=True), landed.ledger)
+    pending = worklist.pending_ids(search_hits(landed.searches), landed.ledger)
     dataset, _ = side_by_side(
         spark,
         lambda: save_harvested_dataset(landed, landed.searches, landed.ledger, pending, output.path(HARVEST_FILE)),
@@ -97,7 +97,7 @@ def custom_property_dataset(
     properties and is unusable.
     """
     landed = Landed(spark, data_dir)
-    pending = worklist.pending_ids(search_hits(landed.searches, keep_copies=True), landed.ledger)
+    pending = worklist.pending_ids(search_hits(landed.searches), landed.ledger)
     rows = pending.join(newest_properties(landed.chunks, wanted), "id", "left")
     if "structured_formula" in rows.columns:
         rows = drop_invalid_formulas(with_reduced_formula(rows, landed.elements))

@@ -85,7 +85,7 @@ def salvage_rejected_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 def conflict_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of IDs that shared collection codes tangle, and that must be checked together."""
     landed = Landed(spark, data_dir)
-    return property_checks.conflict_groups(landed.catalog, properties.attach_ids(landed.chunks, keep_copies=True))
+    return property_checks.conflict_groups(landed.catalog, properties.attach_ids(landed.chunks))
 
 
 def catalog_upsert(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:

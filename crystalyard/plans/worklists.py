@@ -28,19 +28,19 @@ def valid_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ID that some search found, once."""
-    return worklist.distinct_ids(search.search_hits(Landed(spark, data_dir).searches, keep_copies=True))
+    return worklist.distinct_ids(search.search_hits(Landed(spark, data_dir).searches))
 
 
 def pending_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work list: every ID that searches found and the ledger does not hold."""
     landed = Landed(spark, data_dir)
-    return worklist.pending_ids(search.search_hits(landed.searches, keep_copies=True), landed.ledger)
+    return worklist.pending_ids(search.search_hits(landed.searches), landed.ledger)
 
 
 def run_pending_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each normal run's work list, given that the shared ledger grows with every stored CIF."""
     landed = Landed(spark, data_dir)
-    hits = search.search_hits(landed.searches, keep_copies=True)
+    hits = search.search_hits(landed.searches)
     return worklist.run_pending_ids(hits, landed.runs, landed.recorded)
 
 

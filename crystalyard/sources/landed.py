@@ -46,7 +46,7 @@ TEXT_LEDGER = "ledger.txt"
 # Spark does not cut files into smaller pieces than this, however many cores there are.
 _SMALLEST_SPLIT = 4 << 20
 # Below this many bytes in all, one task is done before a shuffle would be.
-_NEGLIGIBLE = 1 << 20
+_NEGLIGIBLE = 256 << 10
 # About a million entries.
 _LARGE_CATALOG = 16 << 20
 
@@ -68,8 +68,15 @@ class Landed:
 
     @cached_property
     def catalog_on_all_cores(self) -> DataFrame:
-        """The catalog for jobs that parse every formula."""
-        return self._on_all_cores("crystal_entries", "id")
+        """The catalog for jobs that parse every formula. It is shuffled only if its scan would leave cores idle."""
+        catalog, cores = self.catalog, self.spark.sparkContext.defaultParallelism
+        n_bytes = n_splits = 0
+        for size in files.sizes(self.spark, self._path("crystal_entries")):
+            n_bytes += size
+            n_splits += math.ceil(size / _SMALLEST_SPLIT)
+            if n_splits >= cores:
+                return catalog
+        return catalog.repartition(cores, "id") if n_bytes > _NEGLIGIBLE else catalog
 
     @cached_property
     def catalog_is_large(self) -> bool:
@@ -113,12 +120,12 @@ class Landed:
     @cached_property
     def searches(self) -> DataFrame:
         """One answer per search."""
-        return self._on_all_cores("search_responses", "response_id")
+        return self.table("search_responses")
 
     @cached_property
     def chunks(self) -> DataFrame:
         """One answer per chunk of IDs whose properties were requested."""
-        return self._on_all_cores("property_responses", "chunk_id")
+        return self.table("property_responses")
 
     @cached_property
     def downloads(self) -> DataFrame:
@@ -140,16 +147,5 @@ class Landed:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
         return reader.parquet(path)
 
-    def _on_all_cores(self, name: str, key: str) -> DataFrame:
-        """A table whose rows are costly to decode. It is shuffled only if its scan would leave cores idle."""
-        table, cores = self.table(name), self.spark.sparkContext.defaultParallelism
-        n_bytes = n_splits = 0
-        for size in files.sizes(self.spark, self._path(name)):
-            n_bytes += size
-            n_splits += math.ceil(size / _SMALLEST_SPLIT)
-            if n_splits >= cores:
-                return table
-        return table.repartition(cores, key) if n_bytes > _NEGLIGIBLE else table
-
     def _path(self, name: str) -> str:
         return posixpath.join(self.folder, f"{name}.parquet")

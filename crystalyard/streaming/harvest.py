@@ -79,7 +79,7 @@ def stream_dataset_refresh(
     landed, output = Landed(spark, data_dir), Workspace(spark, workspace)
     table = output.keyed_table("live_dataset", f"{DATASET_SCHEMA}, n_hits bigint", ["id"])
     hits = search_hits(landed.stream("search_responses", pace.max_bytes)).selectExpr("id", "1L AS hit")
-    observations = attach_ids(landed.stream("property_responses", pace.max_bytes), keep_copies=True).select(
+    observations = attach_ids(landed.stream("property_responses", pace.max_bytes)).select(
         "id", F.struct(*ARRIVAL_ORDER, *VALUES).alias("observed")
     )
     known = (
