@@ -36,13 +36,13 @@ def connected_members(memberships: DataFrame, edges_per_block: int = EDGES_PER_B
         .where("n_linked > 1")
     )
     spokes = lookup(memberships, hubs, ["link"], "inner").where("member != hub")
-    names = _component_names(spokes.selectExpr("hub AS a", "member AS b"), edges_per_block, seed=0)
+    names = component_names(spokes.selectExpr("hub AS a", "member AS b"), edges_per_block)
     groups = names.groupBy("name").agg(F.min("vertex").alias("component"), F.count("*").alias("n_members"))
     return lookup(names, groups, ["name"]).selectExpr("vertex AS member", "component", "n_members")
 
 
-def _component_names(edges: DataFrame, edges_per_block: int, seed: int) -> DataFrame:
-    """Each ``vertex`` with a ``name`` that it shares with exactly its component."""
+def component_names(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK, seed: int = 0) -> DataFrame:
+    """Each ``vertex`` of the edges ``(a, b)``, with a ``name`` that it shares with exactly its component."""
     edges = spill(edges.distinct())
     n_blocks = math.ceil(edges.count() / edges_per_block)
     offers = _names_within_blocks(edges.repartition(max(n_blocks, 1), "a", "b"), seed)
@@ -53,7 +53,7 @@ def _component_names(edges: DataFrame, edges_per_block: int, seed: int) -> DataF
     names = spill(offers.groupBy("vertex").agg(lowest))
     renamed = lookup(lookup(edges, names.toDF("a", "new_a"), ["a"]), names.toDF("b", "new_b"), ["b"])
     contracted = renamed.where("new_a != new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-    later = _component_names(contracted, edges_per_block, seed + 1).toDF("name", "final_name")
+    later = component_names(contracted, edges_per_block, seed + 1).toDF("name", "final_name")
     merged = lookup(names, later, ["name"]).selectExpr("vertex", "coalesce(final_name, name) AS name")
     return checkpoint(merged)
 

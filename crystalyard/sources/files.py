@@ -5,11 +5,15 @@ from __future__ import annotations
 import posixpath
 import re
 from collections.abc import Iterator
+from contextlib import closing
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_ARROW_SCHEMES = {"s3a": "s3"}
+
 
 def verbatim(path: str) -> str:
     """The path with glob characters escaped, since Spark's readers take every path as a pattern."""
@@ -22,6 +26,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The path as ``pyarrow.fs.FileSystem.from_uri`` takes it, for Python tasks that open files."""
+    scheme, _, location = qualified(spark, path).partition(":")
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(location, safe='/:@')}"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _resolve(spark, path)
@@ -54,6 +64,13 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, which must not exist yet."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new name that nothing else has."""
     file_system, destination = _resolve(spark, target)
