@@ -10,7 +10,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crystalyard.llm import quality, secret_scan, sharding, simhash, token_files
+from crystalyard.llm import (
+    capture_index,
+    decontamination,
+    packing,
+    quality,
+    secret_scan,
+    sharding,
+    simhash,
+    token_counts,
+    token_files,
+    toxicity,
+    warc,
+)
 from crystalyard.llm.corpus import TEXT, read_table
 from crystalyard.llm.tokenizing import tokenizer_file
 from crystalyard.session import scratch_folder
@@ -39,6 +51,12 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per piece of a document with end id 1: its place in a sequence of at most 4,096 tokens."""
+    tokenizer = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
+    return packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer, end_id=1).drop("ids")
+
+
 def token_id_files(
     spark: SparkSession, data_dir: str, folder: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -49,6 +67,19 @@ def token_id_files(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the pages as WARC, look every URL up in the index, and report each record as it is read back."""
+    pages, folder = read_table(spark, data_dir, "pages"), folder or scratch_folder(spark)
+    warc.write_archive(pages, folder)
+    return warc.read_captures(capture_index.find_urls(pages, folder), folder).select(
+        "page_id",
+        F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its main measurements, its failure bits and the verdicts of the base and standard policies."""
     return quality.rule_ledger(read_table(spark, data_dir, "documents")).select(
@@ -59,6 +90,32 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_predictions(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Per document: its toxicity score and verdict. The labels of a ``held_out`` quarter are left for evaluation."""
+    held_out = F.expr("crc32(string(doc_id)) % 4 <=> 2")
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    return toxicity.toxicity_scores(read_table(spark, data_dir, "documents"), labels).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"),
+        F.array_join("terms", " ").alias("terms"),
+        F.get("evidence", 0).similarity.alias("nearest_similarity"),
+    )
+
+
+def unigram_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document: how many tokens its likeliest segmentation into a vocabulary of 32,000 pieces has."""
+    model = token_counts.UnigramModel.from_sentencepiece(tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
+    return token_counts.count_tokens(read_table(spark, data_dir, "documents"), model)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per contaminated document and benchmark item in it: the retrieval score and the verified overlap."""
+    leaks = decontamination.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return leaks.select("doc_id", F.lit(True).alias("contaminated"), *leaks.columns[1:])
+
+
 def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its shard and slot among eight shards in two regions, and its shard once a ninth opens a third."""
     content = F.expr(TEXT).cast("binary")
