@@ -8,6 +8,7 @@ log-likelihood ratio favours the first by a clear margin.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -24,7 +25,9 @@ _SHORTEST_ASSIGNED = 6
 _ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 _HEX = "[0-9a-f]{24,}"
 
-_ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
+_CLASSES = (ascii_uppercase, ascii_lowercase, digits, "+/_-")
+_ALPHABET = "".join(_CLASSES)
+_TOKEN_CHARACTER = "[a-zA-Z0-9+/_-]"
 
 # Words common in source code, so that a corpus with little prose still yields ordinary identifiers.
 _CODE_WORDS = """abstract account adapter application array async attribute buffer builder cache callback check class
@@ -59,36 +62,41 @@ class RandomnessModel:
         )
 
 
-def train_randomness_model(samples: DataFrame, smoothing: float = 0.02) -> RandomnessModel:
+def train_randomness_model(samples: DataFrame, smoothing: float = 0.25) -> RandomnessModel:
     """Fit both Markov models to rows of ``sample`` and ``is_random``; rows with a null are skipped.
 
-    Each model leaves the share ``smoothing`` of its probability to steps that it never saw. Steps
-    from or to a character outside the token alphabet count for neither side. Only the table of step
-    counts is collected, and its size is fixed by the alphabet.
+    Each model gives the share ``smoothing`` of its probability to a coarser chain over capitals, small
+    letters, digits and signs, so that an unknown word still looks like a word. Steps from or to a
+    character outside the token alphabet count for neither side. Only the table of step counts is
+    collected, and its size is fixed by the alphabet.
     """
-    steps = F.regexp_extract_all("sample", F.lit(f"(?=([{_ALPHABET}]{{2}}))"), 1)
+    steps = F.regexp_extract_all("sample", F.lit(f"(?=({_TOKEN_CHARACTER}{{2}}))"), 1)
     counted = samples.dropna(subset="is_random").select("is_random", F.explode(steps).alias("step"))
     counts = np.ones((2, len(_ALPHABET), len(_ALPHABET))) / len(_ALPHABET)
     for is_random, (before, after), n in counted.groupBy("is_random", "step").count().collect():
         counts[int(is_random), _ALPHABET.index(before), _ALPHABET.index(after)] += n
-    ordinary, random = np.log((1 - smoothing) * counts / counts.sum(axis=2, keepdims=True) + smoothing / len(_ALPHABET))
+    classes = np.repeat(np.arange(len(_CLASSES)), list(map(len, _CLASSES)))
+    class_mean = (classes[:, None] == classes) / np.bincount(classes)[classes]
+    fine, coarse = (table / table.sum(axis=2, keepdims=True) for table in (counts, class_mean @ counts @ class_mean))
+    ordinary, random = np.log((1 - smoothing) * fine + smoothing * coarse)
     codes, log_ratios = list(_ALPHABET.encode()), np.zeros((128, 128))
     log_ratios[np.ix_(codes, codes)] = random - ordinary
     return RandomnessModel(log_ratios)
 
 
-def labelled_samples(documents: DataFrame, max_documents: int = 1000, n_random: int = 2000) -> DataFrame:
+def labelled_samples(documents: DataFrame, max_documents: int = 300, n_random: int = 2000) -> DataFrame:
     """Training rows for a corpus that comes without any.
 
-    Ordinary identifiers join the words of up to ``max_documents`` document IDs in the usual naming
-    styles, so the model knows the corpus's languages. Random strings are ``n_random`` digests in
-    each of the encodings that keys are issued in.
+    Ordinary identifiers join words in the usual naming styles: words of source code, and those of up
+    to ``max_documents`` document IDs, so that the model knows the corpus's languages. Random strings
+    are ``n_random`` digests in each of the encodings that keys are issued in.
     """
     spark = documents.sparkSession
     keyed = documents.select(F.xxhash64("doc_id").alias("key"), F.expr(TEXT).alias("text"))
     texts = keyed.join(F.broadcast(bounded_sample(keyed.select("key"), max_documents)), "key").select("text")
-    code = spark.range(20).select(F.concat(F.repeat(F.lit("id "), F.col("id").cast("int")), F.lit(_CODE_WORDS)))
-    word = literal(r"(?<![A-Za-z0-9+/_-])[A-Za-z][a-z]+(?![A-Za-z0-9+/_-])")
+    draws = f"transform(split({literal(_CODE_WORDS)}, '[ \\n]'), word -> struct(xxhash64(id, word), word AS word))"
+    code = spark.range(100).selectExpr(f"array_join(sort_array({draws}).word, ' ')")
+    word = literal(f"(?<!{_TOKEN_CHARACTER})[A-Za-z][a-z]+(?!{_TOKEN_CHARACTER})")
     identifiers = let(
         words=f"transform(regexp_extract_all(text, {word}, 0), word -> lower(word))",
         result=f"transform(words, (word, k) -> {_identifier()})",
@@ -150,7 +158,7 @@ def _spans(model: RandomnessModel) -> str:
         return f"transform({spans}, span -> shiftleft(bigint(span.value_start), 32) + span.end)"
 
     assigned = of_kind("assign", _matches(_ASSIGNMENT), f"length(regexp_extract(hit.found, {literal(_ASSIGNMENT)}, 2))")
-    tokens = _matches(f"(?<![{_ALPHABET}])[{_ALPHABET}]{{{model.min_length},}}={{0,2}}")
+    tokens = _matches(f"(?<!{_TOKEN_CHARACTER}){_TOKEN_CHARACTER}{{{model.min_length},}}={{0,2}}")
     start, end = "int(shiftright(extent, 32))", "int(extent & 4294967295)"
     random = f"struct({start} AS start, {KINDS.index('random')} AS kind, {end} AS end, {start} AS value_start)"
     kind = f"array({literals(KINDS)})[span.kind]"
@@ -186,6 +194,7 @@ def _running(values: str, combine: str) -> str:
 def _identifier() -> str:
     """SQL for an identifier that starts with ``word``, the k-th of ``words``; the style changes with k."""
     parts, number = "word, get(words, k + 1), get(words, k + 2)", "string(pmod(xxhash64(word, k), 100000000))"
+    sign = "array('_', '-', '/')[length(word) % 3]"
     styles = (
         "word",
         "upper(word)",
@@ -196,7 +205,8 @@ def _identifier() -> str:
         f"upper(concat_ws('_', {parts}))",
         f"concat_ws('-', {parts})",
         f"concat_ws('/', {parts})",
-        f"concat_ws(array('_', '-', '/')[k % 3], word, left({number}, 2 + k % 7), initcap(get(words, k + 1)))",
-        f"concat_ws(array('_', '-', '/')[k % 3], word || left({number}, 2), right({number}, 4), get(words, k + 1))",
+        "repeat(array('_', '-', '/', '+', 'x', 'X', '0')[k % 7], 2 + k % 5) || word",
+        f"concat_ws({sign}, word, left({number}, 2 + k % 7), initcap(get(words, k + 1)))",
+        f"concat_ws({sign}, word || left({number}, 2), right({number}, 4), get(words, k + 1))",
     )
     return f"elt(k % {len(styles)} + 1, {', '.join(styles)})"
