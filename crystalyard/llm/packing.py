@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from crystalyard.llm.bin_evolution import Island
 from crystalyard.llm.corpus import TEXT
-from crystalyard.llm.tokenizing import shared_encoder
+from crystalyard.llm.tokenizing import BYTES_PER_CALL, shared_encoder
 from crystalyard.llm.workers import binary_column, runs, ship_package, slices
 from crystalyard.session import default_settings, spill, task_count
 
@@ -67,7 +67,7 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacity:
     encoder = shared_encoder(documents.sparkSession, tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+        for batch in (batch[rows] for batch in batches for rows in slices(batch["text"], BYTES_PER_CALL)):
             ids, bounds = encoder().encode(batch["text"], end_id)
             n_pieces = -(np.diff(bounds) // -capacity)
             owner, piece = np.repeat(np.arange(len(batch)), n_pieces), runs(np.zeros_like(n_pieces), n_pieces)

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crystalyard.llm.corpus import TEXT
-from crystalyard.llm.tokenizing import ID_TYPE, shared_encoder
+from crystalyard.llm.tokenizing import BYTES_PER_CALL, ID_TYPE, shared_encoder
 from crystalyard.llm.workers import binary_column, bounds_of, create_file, even_slices, open_file, ship_package, slices
 from crystalyard.operators.ordering import running_totals
 from crystalyard.session import spill, task_count
@@ -97,7 +97,7 @@ def write_token_files(
         encoded = (
             (batch["doc_id"][rows], *encoder().encode(batch["text"][rows], end_id))
             for batch in chain([first], batches)
-            for rows in slices(batch["text"])
+            for rows in slices(batch["text"], BYTES_PER_CALL)
         )
         with create_file(f"{uri}/{name}") as file:
             n_tokens = _write_file(file, Layout(plane_bits, n_planes, chunk_ids), encoded)

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Callable
 from functools import cached_property, lru_cache
-from itertools import batched, chain
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -19,8 +20,11 @@ from crystalyard.llm.workers import binary_column, bounds_of, bytes_of, runs, sh
 # Ids travel in binary columns as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 2048
+# Each call of the encoder passes over its memo once, so it should get about this much text.
+BYTES_PER_CALL = 6 << 20
+
+_REMEMBERED_WORDS = 1_500_000
+_WORDS_PER_CALL = 128
 # The first bytes of the UTF-8 characters that may be white space, beyond ASCII.
 _SPACE_LEADS = {2: (0xC2,), 3: (0xE1, 0xE2, 0xE3)}
 _PROBE = " It's 12,345.6 km,  e.g. to\tZürich...\n\n\"Déjà vu!\"\r\n  of the end.\n日本語   (x).\n"
@@ -48,8 +52,8 @@ def _encoder_of(definition: str) -> Encoder:
 class Encoder:
     """Gives the ids of ``tokenizer.encode(text, add_special_tokens=False)`` for many texts at once.
 
-    Texts are cut where a word meets the white space after it, which no token of the usual
-    pre-tokenizers crosses. A tokenizer that a probe text shows to differ gets its texts uncut.
+    Texts are cut where a word meets the white space, comma or full stop after it, which no token of
+    the usual pre-tokenizers crosses. A tokenizer that differs on a probe text gets its texts uncut.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -59,8 +63,8 @@ class Encoder:
         self._words = pa.array([], pa.binary())
         self._ids, self._bounds = np.empty(0, ID_TYPE), np.zeros(1, np.int64)
         probe, bounds = bytes_of(pa.array([_PROBE]))
-        in_words = self._ask_library(binary_column(probe, _word_bounds(probe, bounds)))
-        self._may_cut = list(chain(*in_words)) == self._ask_library(binary_column(probe, bounds))[0]
+        whole, in_words = (self._ask_library(binary_column(probe, cuts)) for cuts in (bounds, _word_bounds(probe, bounds)))
+        self._may_cut = np.array_equal(whole[0], in_words[0])
 
     @cached_property
     def largest_id(self) -> int:
@@ -89,26 +93,33 @@ class Encoder:
         entries[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         new_words = words.filter(entries < 0)
         entries[entries < 0] = len(self._words) + np.arange(len(new_words))
-        encoded = self._ask_library(new_words)
+        ids, ends = self._ask_library(new_words)
         self._words = pa.concat_arrays([self._words, new_words])
-        self._bounds = np.concatenate([self._bounds[:-1], self._bounds[-1] + bounds_of(list(map(len, encoded)))])
-        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(encoded), ID_TYPE)])
+        self._bounds = np.concatenate([self._bounds, self._bounds[-1] + ends])
+        self._ids = np.concatenate([self._ids, ids])
         return entries
 
-    def _ask_library(self, words: pa.Array) -> list[list[int]]:
-        return [
-            encoding.ids
-            for some in batched(words.cast(pa.string()).to_pylist(), _WORDS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
-        ]
+    def _ask_library(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and where each word's end."""
+        ids, ends = array("I"), array("q")
+        for some in batched(words.cast(pa.string()).to_pylist(), _WORDS_PER_CALL):
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                ends.append(len(ids))
+        return np.array(ids, ID_TYPE), np.array(ends, np.int64)
 
 
 def _word_bounds(content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and each space or line feed that follows a character which is surely no white space."""
-    spaces = np.flatnonzero((content == 0x20) | (content == 0x0A))
-    after_word = content[spaces - 1] > 0x20
+    """The bounds of the texts and the places within them where a word surely ends.
+
+    These are a space or line feed after anything but white space, and a comma or full stop after a-z.
+    """
+    spaces = np.flatnonzero((content == ord(" ")) | (content == ord("\n")))
+    after_word = content[spaces - 1] > ord(" ")
     for width, leads in _SPACE_LEADS.items():
-        after_word &= ~np.isin(content.take(spaces - width, mode="clip"), leads)
+        after_word &= ~np.isin(np.arange(256), leads)[content.take(spaces - width, mode="clip")]
+    marks = np.flatnonzero((content == ord(",")) | (content == ord(".")))
+    after_letter = (content[marks - 1] >= ord("a")) & (content[marks - 1] <= ord("z"))
     is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[spaces[after_word]] = is_cut[text_bounds] = True
+    is_cut[spaces[after_word]] = is_cut[marks[after_letter]] = is_cut[text_bounds] = True
     return np.flatnonzero(is_cut)
