@@ -25,6 +25,8 @@ from crystalyard.session import default_settings, spill, task_count
 
 CAPACITY = 4096
 
+# Half of the bytes of ids are zeros, and small batches leave a worker's memory to the encoder.
+_WHILE_TOKENIZING = {"spark.sql.parquet.compression.codec": "zstd", "spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 _ISLANDS = "pool long, island long, sizes array<long>, genomes array<array<long>>, cost array<long>"
 
 
@@ -52,7 +54,7 @@ def pack_documents(
     the same ``doc_id``. The search is seeded, so the same files and settings give the same packing.
     """
     pieces = cut_pieces(documents, tokenizer_path, end_id, capacity)
-    with default_settings(documents.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
+    with default_settings(documents.sparkSession, _WHILE_TOKENIZING):
         stored = spill(pieces.withColumn("item", F.monotonically_increasing_id()))
     places = pack_items(stored.select("item", "length"), capacity, search)
     return stored.join(places, "item").select(*pieces.columns, "sequence_id", "offset")
