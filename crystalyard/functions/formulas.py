@@ -2,8 +2,8 @@
 
 A *composition* is ``array<struct<rank int, symbol string, amount decimal(18,8)>>``: one item per
 element with a positive amount, ordered by ``rank``, the element's place in the periodic table
-from 1. It is null for text that is not a formula. No input makes these expressions raise, and
-amounts beyond ten whole digits make a formula invalid.
+from 1. It is null for text that is not a formula. No input makes these expressions raise, and no
+amount is ever rounded: a formula that needs over ten whole or eight decimal digits has no composition.
 
 Every function takes the *name* of its input column.
 """
@@ -30,6 +30,7 @@ _ZERO = f"CAST(0 AS {_DECIMAL})"
 _AMOUNT = r"\s*+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)?+\s*+"
 _TERM_SEQUENCE = literal(rf"\A\s*+(?:(?:[(\[]\s*+)*+[A-Z][a-z]*+{_AMOUNT}(?:[)\]]{_AMOUNT})*+)++\z")
 _TOKEN = literal(r"([A-Z][a-z]*|[()\[\]])\s*([0-9.]*)")
+_TOO_FINE = literal(r"\.[0-9]{8}0*+[1-9]")
 _BRACKET = literal(r"[()\[\]]")
 _VISIBLE = literal(r"\S")
 _FOREIGN = literal(r"[^A-Za-z0-9\s.()\[\]]")
@@ -46,7 +47,7 @@ def spelling(parsed: str, table: PeriodicTable) -> Column:
 
 
 def defect(formula: str, table: PeriodicTable) -> Column:
-    """Why a text without a composition has none: the first of six reasons that applies."""
+    """Why a text without a composition has none: the first of seven reasons that applies."""
     text = f"`{formula}`"
     unknown_symbol = f"""exists(
         regexp_extract_all({text}, '[A-Za-z][a-z]*', 0), word -> {_rank('word', table)} = 0)"""
@@ -55,13 +56,20 @@ def defect(formula: str, table: PeriodicTable) -> Column:
             substr(stack, -1) || bracket IN ('()', '[]'),
             substr(stack, 1, length(stack) - 1),
             stack || bracket))"""
+    by_amounts = let(
+        sums=_element_sums(text, table),
+        result="""CASE
+            WHEN sums IS NULL THEN 'bad_syntax'
+            WHEN exists(sums, atom -> atom.amount IS NULL) THEN 'amount_out_of_range'
+            ELSE 'no_atoms'
+        END""",
+    )
     return F.expr(f"""CASE
         WHEN {text} IS NULL OR {text} NOT RLIKE {_VISIBLE} THEN 'missing'
         WHEN {text} RLIKE {_FOREIGN} THEN 'bad_character'
         WHEN {unknown_symbol} THEN 'unknown_symbol'
         WHEN {unmatched_brackets} != '' THEN 'unbalanced'
-        WHEN forall({_element_sums(text, table)}, atom -> atom.amount = 0) THEN 'no_atoms'
-        ELSE 'bad_syntax'
+        ELSE {by_amounts}
     END""")
 
 
@@ -95,12 +103,14 @@ def _rank(symbol: str, table: PeriodicTable) -> str:
 
 
 def _tokens(text: str) -> str:
-    """Each symbol and bracket of the text with the amount that follows it."""
+    """Each symbol and bracket of the text with the amount that follows it, or null if that is out of range."""
     return f"""zip_with(
         regexp_extract_all({text}, {_TOKEN}, 1),
         regexp_extract_all({text}, {_TOKEN}, 2),
-        (head, digits) -> named_struct(
-            'symbol', head, 'amount', IF(digits = '', {_ONE}, try_cast(digits AS {_DECIMAL}))))"""
+        (head, digits) -> named_struct('symbol', head, 'amount', CASE
+            WHEN digits = '' THEN {_ONE}
+            WHEN length(digits) < 10 OR digits NOT RLIKE {_TOO_FINE} THEN try_cast(digits AS {_DECIMAL})
+        END))"""
 
 
 def _multiply_out(tokens: str) -> str:
@@ -109,7 +119,10 @@ def _multiply_out(tokens: str) -> str:
     Read from the right, a group's multiplier comes before its members. ``groups`` is the stack
     of open groups, innermost first: the bracket that each one awaits and its overall multiplier.
     """
-    scaled = f"try_cast(token.amount * walk.groups[0].amount AS {_DECIMAL})"
+    scaled = let(
+        product="token.amount * walk.groups[0].amount",
+        result=f"IF(round(product, 8) = product, try_cast(product AS {_DECIMAL}), NULL)",
+    )
     return f"""aggregate(
         reverse({tokens}),
         CAST(struct(array(struct('', 1)), array()) AS STRUCT<
@@ -132,7 +145,7 @@ def _multiply_out(tokens: str) -> str:
 
 
 def _element_sums(text: str, table: PeriodicTable) -> str:
-    """Like a composition, but with unknown symbols, zero sums and null for an overflow kept."""
+    """Like a composition, but with unknown symbols, zero sums and null for amounts out of range kept."""
     atoms = f"IF({text} RLIKE {_BRACKET}, {_multiply_out(_tokens(text))}, {_tokens(text)})"
     sums = let(
         ranked=f"""sort_array(transform({atoms}, atom -> named_struct(

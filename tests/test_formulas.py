@@ -28,6 +28,7 @@ REDUCED = {
     "Fe0.950 O10": "Fe0.95O10",
     "(Fe.5 O0.75)4.": "Fe2O3",
     "H0.00000001 O": "H0.00000001O1",
+    "Fe0.500000000000 (O0.0001)0.0001": "Fe0.5O0.00000001",
     "\tFe 2\r\nO 3 Ti0\n": "Fe2O3",
     "C O": "CO",
     "Co": "Co",
@@ -45,7 +46,15 @@ DEFECTS = {
     "bad_character": ["Fe₂ O₃", "Fe\u00a0O", "Fe O-x", "Xx (?", "Fe٣"],
     "unknown_symbol": ["nan", "None", "NA", "Fee", "C o", "Fe2x", "Xx0 Fe", "(Xx"],
     "unbalanced": [")Fe(", "(Fe]", "([Fe)]", "Ba (Ti O3", "2 Fe)"],
-    "bad_syntax": ["2 Fe", "Fe ()", "Fe 2 3", "Fe1.2.3", "Fe.", "(2 Fe)", "7", "Fe99999999999"],
+    "bad_syntax": ["2 Fe", "Fe ()", "Fe 2 3", "Fe1.2.3", "Fe.", "(2 Fe)", "7"],
+    "amount_out_of_range": [
+        "Fe99999999999",
+        "Fe20000000000 O30000000000",
+        "Fe0.000000001 O",
+        "Fe0.999999999 O",
+        "(Fe0.00001)0.00001 O",
+        "Fe9999999999 Fe",
+    ],
     "no_atoms": ["Fe0", "(Fe O)0.0"],
 }
 
