@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +12,10 @@ from crystalyard.operators.estimates import frequent_values
 from crystalyard.session import broadcast_limit, checkpoint, task_count
 
 _ROW_OVERHEAD_BYTES = 16
+# Keys below this share are left to adaptive execution, which fixes the size of the sketch that finds the others.
+_SMALLEST_SALTED_SHARE = 1 / 1024
+_MOST_SALTS = 4096
+_ROWS_PER_PIECE = 100_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -36,12 +40,13 @@ def salted_lookup(
     """``lookup`` for rows that are not pre-aggregated, where one key can dominate at any size.
 
     A first pass over the keys finds those with over half a task's share and at least ``min_rows``
-    rows; there are at most a few per task. Only they are salted, each in proportion to its share,
-    and only their rows of ``table`` are repeated.
+    rows; there are at most two thousand on any cluster. Only they are salted, each in proportion to
+    its share, and only their rows of ``table`` are repeated.
     """
     tasks = task_count(rows.sparkSession)
     key = F.xxhash64(*on)
-    hot = frequent_values(rows.select(key.alias("key")), "key", min_share=1 / (2 * tasks)).collect()
+    min_share = max(1 / (2 * tasks), _SMALLEST_SALTED_SHARE)
+    hot = frequent_values(rows.select(key.alias("key")), "key", min_share).collect()
     fan_outs = {row.key: math.ceil(8 * tasks * row.est_rows / row.n_total) for row in hot if row.est_rows >= min_rows}
     if not fan_outs:
         return lookup(rows, table, on, how)
@@ -52,6 +57,21 @@ def salted_lookup(
     return lookup(salted, repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def per_distinct_value(
+    rows: DataFrame, value: str, salt_by: str, derive: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Add the columns that ``derive`` adds to the distinct values of one column.
+
+    Rows are salted by ``salt_by`` and each value comes back with just the salts that it has, so the
+    join is balanced whichever values are hot, without a pass that looks for them.
+    """
+    n_salts = min(task_count(rows.sparkSession), _MOST_SALTS)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(n_salts)))
+    values = salted.groupBy(value).agg(F.collect_set("_salt").alias("_salt"))
+    derived = derive(values.repartition(task_count(rows.sparkSession), F.xxhash64(value)))
+    return lookup(salted, derived.withColumn("_salt", F.explode("_salt")), [value, "_salt"]).drop("_salt")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table, which should be checkpointed, against the session's broadcast threshold.
 
@@ -104,14 +124,21 @@ def with_group_size(rows: DataFrame, keys: Sequence[str], row_key: Sequence[str]
     return lookup(salted, sizes, [*keys, "_salt"]).drop("_salt")
 
 
-def repeat_rows(rows: DataFrame, times: str, piece: int = 100_000) -> DataFrame:
-    """Undo a count: emit each row as often as its positive ``times`` column says.
+def repeat_rows(rows: DataFrame, times: str, piece: int = _ROWS_PER_PIECE) -> DataFrame:
+    """Undo a count: emit each of the stored rows as often as its positive ``times`` column says.
 
-    Large counts are cut into pieces that are dealt out to all tasks before they are expanded.
+    Small counts are expanded where they lie. Only large ones are cut up and dealt out to all tasks.
     """
+    is_large = F.col(times) > piece
+    return expand(rows.where(~is_large).union(spread_in_pieces(rows.where(is_large), times, piece)), times)
+
+
+def spread_in_pieces(rows: DataFrame, times: str, piece: int = _ROWS_PER_PIECE) -> DataFrame:
+    """``spread``, with each row whose count ``times`` exceeds ``piece`` cut into several that share it."""
     pieces = rows.withColumn("_done", F.expr(f"explode(sequence(0L, `{times}` - 1, {piece}L))"))
-    return (
-        spread(pieces)
-        .withColumn("_copy", F.expr(f"explode(sequence(1L, least(`{times}` - _done, {piece}L)))"))
-        .drop(times, "_done", "_copy")
-    )
+    return spread(pieces).withColumn(times, F.expr(f"least(`{times}` - _done, {piece}L)")).drop("_done")
+
+
+def expand(rows: DataFrame, times: str) -> DataFrame:
+    """Emit each row ``times`` times within its task. The counts must be positive and bounded."""
+    return rows.withColumn("_copy", F.expr(f"explode(sequence(1L, `{times}`))")).drop(times, "_copy")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from crystalyard.operators import skew
 from crystalyard.operators.components import connected_members
 from crystalyard.operators.ordering import SLICE, SplitWindow, number_rows, running_totals
-from tests.compare import rows
+from tests.compare import physical_plan, rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -60,6 +60,21 @@ def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, skewed, con
     assert rows(sized.select("size").distinct()) == [(60,), (N_ROWS // 2,)]
 
 
+def test_hot_keys_are_found_on_a_cluster_of_any_size(spark, skewed, configure):
+    configure({"spark.sql.shuffle.partitions": "100000", "spark.sql.adaptive.coalescePartitions.enabled": "true"})
+    salted = skew.salted_lookup(skewed.coalesce(2), spark.range(1).selectExpr("id AS key", "1 AS value"), ["key"])
+    configure({"spark.sql.shuffle.partitions": "8"})
+    assert "_salt" in physical_plan(salted) and rows(salted.agg(F.sum("value"))) == [(N_ROWS // 2,)]
+
+
+def test_each_distinct_value_is_derived_once_and_a_hot_one_is_spread(skewed, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    keyed = skewed.withColumn("key", F.nullif("key", F.lit(1)))
+    derived = skew.per_distinct_value(keyed, "key", "id", lambda values: values.withColumn("draw", F.rand(1)))
+    assert derived.count() == N_ROWS and largest_share(derived) < 0.35
+    assert derived.select("key", "draw").dropna(subset="draw").distinct().count() == 501
+
+
 def test_a_large_count_is_expanded_by_many_tasks(spark):
     counts = {"hot": 50_001, "exact": 500, "single": 1}
     repeated = skew.repeat_rows(spark.createDataFrame(counts.items(), "name string, n bigint"), "n", piece=500)
