@@ -2,13 +2,14 @@
 
 Parquet and text folders have no transactions, so state is never changed in place. Each write goes
 to a new folder ``version=N`` and counts only once its marker file exists. Nothing is ever removed:
-old and unfinished versions are left to the retention rules of the storage. A table has one writer
-at a time.
+old and unfinished versions are left to the retention rules of the storage, which must spare the empty
+files in ``_claims``. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import posixpath
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -42,7 +43,8 @@ class Versions:
 
         By default it replaces all earlier versions; with ``covers_from=None`` it adds to them.
         """
-        number = max(self._numbers(), default=0) + 1
+        number = self._last_number() + 1
+        files.touch(self.spark, self._claim(number))
         yield self._folder(number)
         first = number if covers_from is None else covers_from
         files.touch(self.spark, posixpath.join(self._folder(number), f"{_MARKER}{first}"))
@@ -64,16 +66,28 @@ class Versions:
                 merge([self._folder(number) for _, number in last], target)
 
     def _spans(self) -> list[tuple[int, int]]:
-        """The first version covered and the number of each current version."""
-        spans: list[tuple[int, int]] = []
-        for number in sorted(self._numbers(), reverse=True):
-            if not spans or number < spans[-1][0]:
-                names = files.names_in(self.spark, self._folder(number), prefix=_MARKER)
-                spans += [(int(name.removeprefix(_MARKER)), number) for name in names]
+        """The first version covered and the number of each current version. Covered ones are never visited."""
+        spans, number = [], self._last_number()
+        while number > 0:
+            for name in files.names_in(self.spark, self._folder(number), prefix=_MARKER):
+                spans.append((int(name.removeprefix(_MARKER)), number))
+                number = spans[-1][0]
+            number -= 1
         return spans[::-1]
 
-    def _numbers(self) -> list[int]:
-        return [int(name.removeprefix(_PREFIX)) for name in files.names_in(self.spark, self.path, prefix=_PREFIX)]
+    def _last_number(self) -> int:
+        """Numbers are claimed without gaps, so doubling and bisecting finds the last without a listing."""
+
+        def is_free(number: int) -> bool:
+            return not (files.exists(self.spark, self._claim(number)) or files.exists(self.spark, self._folder(number)))
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect_left(range(free), True, free // 2 + 1, key=is_free) - 1
+
+    def _claim(self, number: int) -> str:
+        return posixpath.join(self.path, "_claims", str(number))
 
     def _folder(self, number: int) -> str:
         return posixpath.join(self.path, f"{_PREFIX}{number}")
@@ -146,11 +160,12 @@ class KeyedTable:
         """Whether an update has been saved."""
         return bool(self.versions.current())
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Insert or replace rows. ``changes`` holds each key at most once."""
+    def upsert(self, changes: DataFrame) -> DataFrame:
+        """Insert or replace rows, and return them as read back. ``changes`` holds each key at most once."""
         with self.versions.create(covers_from=None) as folder:
             self._write(changes, folder)
         self.versions.fold(lambda folders, target: self._write(self._merged(folders), target))
+        return self._merged([folder])
 
     def load(self, narrow: Callable[[DataFrame], DataFrame] = unchanged) -> DataFrame:
         """The current rows.
