@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
 from crystalyard.functions.paths import ARTIFACT_FILES
 from crystalyard.functions.tsv import Property
 from crystalyard.jobs import all_jobs
+from crystalyard.plans.harvests import Command
 from crystalyard.session import build_session
 from crystalyard.streaming.runner import Pace
 
@@ -18,6 +20,13 @@ def _property(text: str) -> Property:
     return Property(*text.split(":", 1))
 
 
+def _command(text: str) -> Command:
+    options = json.loads(text)
+    if "wanted" in options:
+        options["wanted"] = list(map(_property, options["wanted"]))
+    return Command(**options)
+
+
 def _instant(text: str) -> datetime:
     parsed = datetime.fromisoformat(text)
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)
@@ -32,6 +41,9 @@ _OPTIONS = {
     "ids": {"nargs": "+", "help": "entry IDs"},
     "kinds": {"nargs": "+", "choices": list(ARTIFACT_FILES)},
     "wanted": {"nargs": "+", "type": _property, "help": "such as SpaceGroup CellVolume:double"},
+    "image_overrides": {"help": 'image parameters as a JSON object, such as {"width": 600}'},
+    "xy_overrides": {"help": "parameters of XY exports as a JSON object"},
+    "commands": {"nargs": "+", "type": _command, "help": "JSON objects with the options of full_harvest"},
     "size": {"type": int, "help": "the number of IDs"},
     "k": {"type": int, "help": "the number of clusters"},
     "min_share": {"type": float, "help": "the share of all rows that makes a value frequent"},

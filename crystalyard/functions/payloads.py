@@ -1,4 +1,4 @@
-"""The bytes that a download delivered. They are stored and measured, never interpreted."""
+"""The bytes that a download delivered. They are stored and measured as they came."""
 
 from __future__ import annotations
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from crystalyard.functions.elements import PeriodicTable
 from crystalyard.functions.species import known_states
-from crystalyard.operators.formulas import with_composition
+from crystalyard.operators.formulas import per_spelling, with_composition
 from crystalyard.session import checkpoint
 
 STATES = np.arange(-9, 10)
@@ -108,7 +108,7 @@ def infer_oxidation_states(entries: DataFrame, elements: PeriodicTable, held_out
     """Train on the entries that are not ``held_out``, and predict a state for every element of all."""
     known = known_states("composition").alias("known")
     parsed = checkpoint(
-        with_composition(entries, elements)
+        per_spelling(with_composition, entries, elements)
         .where("composition IS NOT NULL")
         .select("id", "composition", known, held_out.alias("held_out"))
     )

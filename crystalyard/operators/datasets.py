@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crystalyard.functions.elements import PeriodicTable
 from crystalyard.functions.ids import is_entry_id
-from crystalyard.functions.tsv import Property
+from crystalyard.functions.tsv import STANDARD_PROPERTIES, Property
 from crystalyard.operators.formulas import (
     drop_invalid_formulas,
     with_composition,
@@ -21,7 +21,7 @@ from crystalyard.operators.properties import (
     select_properties,
 )
 from crystalyard.operators.responses import search_outcomes
-from crystalyard.operators.skew import lookup, repeat_rows, salted_lookup, spread
+from crystalyard.operators.skew import expand, lookup, salted_lookup, spread, spread_in_pieces
 
 DATASET_COLUMNS = ["id", *VALUES, "reduced_formula"]
 DATASET_SCHEMA = "id string, collection_code bigint, structured_formula string, reduced_formula string"
@@ -34,19 +34,19 @@ def enrich(hits: DataFrame, properties: DataFrame) -> DataFrame:
     return salted_lookup(hits, properties, ["id"])
 
 
-def build_dataset(hits: DataFrame, ledger: DataFrame, properties: DataFrame, elements: PeriodicTable) -> DataFrame:
-    """A normal run's dataset: one row per hit that is not in the ledger and has a valid formula.
+def build_dataset(found: DataFrame, properties: DataFrame, elements: PeriodicTable) -> DataFrame:
+    """A normal run's dataset, from its ``found_ids``: one row per hit that is pending and has a valid formula.
 
     If ``properties`` has no formula column, nothing can be checked and every hit stays. Those in
     the ledger then have null properties, since a run does not ask for them.
     """
-    counted = hits.groupBy("id").agg(F.count("*").alias("n_hits"))
-    fetched = properties.join(ledger, "id", "left_anti")
     if "structured_formula" in properties.columns:
-        rows = drop_invalid_formulas(with_reduced_formula(spread(counted.join(fetched, "id")), elements))
+        known = spread_in_pieces(found.where("pending").join(properties, "id"), "n_hits")
+        rows = drop_invalid_formulas(with_reduced_formula(known, elements))
     else:
-        rows = null_properties(counted.join(fetched, "id", "left"), _NO_REDUCTION)
-    return repeat_rows(rows, "n_hits")
+        known = found.join(properties.withColumn("pending", F.lit(True)), ["id", "pending"], "left")
+        rows = null_properties(spread_in_pieces(known, "n_hits"), _NO_REDUCTION)
+    return expand(rows.drop("pending"), "n_hits")
 
 
 def unused_answers(searches: DataFrame, chunks: DataFrame) -> DataFrame:
@@ -61,10 +61,9 @@ def preview_dataset(ids: DataFrame, properties: DataFrame, elements: PeriodicTab
 
     If no formulas arrived at all, every ID stays with nulls, so that the failure shows.
     """
-    rows = lookup(ids, properties, ["id"])
-    if "structured_formula" not in properties.columns or properties.isEmpty():
-        return null_properties(rows, _NO_REDUCTION)
-    return drop_invalid_formulas(with_reduced_formula(rows, elements))
+    listed = ids.groupBy("id").agg(F.count("*").alias("n_hits"), F.lit(True).alias("pending"))
+    arrived = properties.drop("structured_formula") if properties.isEmpty() else properties
+    return null_properties(build_dataset(listed, arrived, elements), STANDARD_PROPERTIES)
 
 
 def hit_fates(hits: DataFrame, ledger: DataFrame, properties: DataFrame, elements: PeriodicTable) -> DataFrame:

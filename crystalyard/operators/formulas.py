@@ -1,11 +1,13 @@
 """Parsing, normalizing and checking the formulas of a table.
 
-By default, formulas are handled in the row that holds them. That needs no shuffle and no join back,
-so one formula shared by a large part of the table unbalances nothing.
+Formulas are parsed in the row that holds them. Stored tables, where most texts are repeats, go through
+``per_spelling`` so that each text is parsed once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from crystalyard.functions import formulas
 from crystalyard.functions.elements import PeriodicTable
 from crystalyard.functions.species import species_symbols
 from crystalyard.functions.sql_text import once
-from crystalyard.operators.skew import salted_lookup, spread
+from crystalyard.operators.skew import per_distinct_value
 
 
 def with_composition(rows: DataFrame, elements: PeriodicTable, formula: str = "structured_formula") -> DataFrame:
@@ -26,20 +28,18 @@ def with_spelling(parsed: DataFrame, elements: PeriodicTable) -> DataFrame:
     return parsed.withColumn("reduced_formula", once(formulas.spelling("composition", elements)))
 
 
-def with_reduced_formula(
-    rows: DataFrame, elements: PeriodicTable, formula: str = "structured_formula", per_spelling: bool = False
-) -> DataFrame:
-    """Add ``reduced_formula``: lowest terms in one spelling, or null for an invalid formula.
-
-    With ``per_spelling``, each distinct text is reduced once and joined back, with hot ones salted.
-    That reads ``rows`` again and pays off for large stored tables, where most texts are repeats.
-    """
-    if per_spelling:
-        spellings = with_reduced_formula(spread(rows.select(formula).distinct()), elements, formula)
-        return salted_lookup(rows, spellings, [formula])
+def with_reduced_formula(rows: DataFrame, elements: PeriodicTable, formula: str = "structured_formula") -> DataFrame:
+    """Add ``reduced_formula``: lowest terms in one spelling, or null for an invalid formula."""
     return with_spelling(with_composition(rows, elements, formula), elements).drop("composition")
 
 
+def per_spelling(
+    step: Callable[[DataFrame, PeriodicTable], DataFrame], rows: DataFrame, elements: PeriodicTable
+) -> DataFrame:
+    """``step(rows, elements)`` with one evaluation per distinct formula text. It reads ``rows`` twice."""
+    return per_distinct_value(rows, "structured_formula", "id", lambda spellings: step(spellings, elements))
+
+
 def drop_invalid_formulas(rows: DataFrame) -> DataFrame:
     """Drop the rows whose formula could not be reduced."""
     return rows.where("reduced_formula IS NOT NULL")
@@ -48,7 +48,7 @@ def drop_invalid_formulas(rows: DataFrame) -> DataFrame:
 def formula_elements(entries: DataFrame, elements: PeriodicTable) -> DataFrame:
     """One row per entry and element of its formula, with its amount and atomic fraction."""
     return (
-        with_composition(entries, elements)
+        per_spelling(with_composition, entries, elements)
         .withColumn("fraction", formulas.fractions("composition"))
         .selectExpr("id", "inline(arrays_zip(composition, fraction))")
         .selectExpr("id", "composition.symbol", "double(composition.amount) AS amount", "fraction")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crystalyard.functions.ids import is_entry_id
@@ -15,6 +17,12 @@ from crystalyard.operators.artifacts import ARRIVAL_ORDER, deciding_attempts
 from crystalyard.operators.skew import lookup
 
 REQUEST_KEY = ["run_id", "id", "kind"]
+ANSWERED_SCHEMA = (
+    "run_id bigint, id string, params string, path string, received_at timestamp, response_id bigint,"
+    " outcome string, payload binary, kind string"
+)
+
+_PARAMS = "array_join(transform(settings, item -> item.param || '=' || item.setting), '&') AS params"
 
 
 def pattern_settings(runs: DataFrame) -> DataFrame:
@@ -23,18 +31,15 @@ def pattern_settings(runs: DataFrame) -> DataFrame:
     ``refused_key`` is an override that the kind does not accept; such a row allows no requests.
     """
     kinds = "stack(2, 'image', want_image, image_overrides, 'xy', want_xy, xy_overrides) AS (kind, wanted, text)"
-    return (
-        runs.select("run_id", run_folder().alias("folder"), F.expr(kinds))
-        .where("wanted")
-        .withColumn("overrides", once(parse_overrides("text")))
-        .select(
-            "run_id",
-            "kind",
-            "folder",
-            resolve_settings("kind", "overrides").alias("settings"),
-            refused_key("kind", "overrides").alias("refused_key"),
-        )
-    )
+    wanted = runs.select("run_id", run_folder().alias("folder"), F.expr(kinds)).where("wanted")
+    return _resolved(wanted).select("run_id", "kind", "folder", "settings", "refused_key")
+
+
+def single_run_params(spark: SparkSession, overrides: Mapping[str, str]) -> DataFrame:
+    """For each ``kind`` with its JSON overrides: the encoded ``params``, and ``refused_key`` as in ``pattern_settings``."""
+    pairs = F.create_map(*(F.lit(part) for pair in overrides.items() for part in pair))
+    texts = spark.range(1, numPartitions=1).select(F.explode(pairs).alias("kind", "text"))
+    return _resolved(texts).selectExpr("kind", _PARAMS, "refused_key")
 
 
 def pattern_params(settings: DataFrame) -> DataFrame:
@@ -45,8 +50,7 @@ def pattern_params(settings: DataFrame) -> DataFrame:
 
 def pattern_requests(work: DataFrame, settings: DataFrame) -> DataFrame:
     """One request per distinct ``run_id`` and well-formed ``id`` of ``work`` and usable kind."""
-    params = "array_join(transform(settings, item -> item.param || '=' || item.setting), '&') AS params"
-    usable = settings.where("refused_key IS NULL").selectExpr("run_id", "kind", "folder", params)
+    usable = settings.where("refused_key IS NULL").selectExpr("run_id", "kind", "folder", _PARAMS)
     return lookup(work.where(is_entry_id("id")), usable, ["run_id"], "inner").select(
         *REQUEST_KEY, "params", F.concat_ws("/", "folder", artifact_path()).alias("path")
     )
@@ -62,3 +66,9 @@ def answered_requests(requests: DataFrame, downloads: DataFrame) -> DataFrame:
     )
     answers = deciding_attempts(attempts, REQUEST_KEY)
     return requests.join(answers, REQUEST_KEY, "left").fillna({"outcome": "no_response"})
+
+
+def _resolved(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("overrides", once(parse_overrides("text"))).withColumns(
+        {"settings": resolve_settings("kind", "overrides"), "refused_key": refused_key("kind", "overrides")}
+    )

@@ -81,11 +81,11 @@ def latest_properties(chunks: DataFrame) -> DataFrame:
     return rows.select("id", "chunk_id", *VALUES, "n_seen")
 
 
-def delivered_properties(chunks: DataFrame) -> DataFrame:
+def delivered_properties(chunks: DataFrame, wanted: Sequence[Property] = STANDARD_PROPERTIES) -> DataFrame:
     """``newest_properties``, without the formula column if accepted answers exist and none has it."""
     deliveries = formula_deliveries(chunks)
     withheld = deliveries.where("has_formula").isEmpty() and not deliveries.isEmpty()
-    properties = newest_properties(chunks)
+    properties = newest_properties(chunks, wanted)
     return properties.drop(STRUCTURED_FORMULA.column) if withheld else properties
 
 

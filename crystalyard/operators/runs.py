@@ -11,12 +11,12 @@ from crystalyard.functions.elements import PeriodicTable
 from crystalyard.functions.outcomes import is_structure_download
 from crystalyard.functions.paths import dataset_path, run_folder
 from crystalyard.operators.datasets import DATASET_COLUMNS
-from crystalyard.operators.formulas import drop_invalid_formulas, with_reduced_formula
+from crystalyard.operators.formulas import drop_invalid_formulas, per_spelling, with_reduced_formula
 from crystalyard.operators.ordering import SplitWindow, running_totals
 from crystalyard.operators.properties import formula_deliveries, newest_properties
 from crystalyard.operators.responses import search_outcomes
 from crystalyard.operators.search import search_hits
-from crystalyard.operators.skew import lookup, newest, repeat_rows, spread, with_group_size
+from crystalyard.operators.skew import lookup, newest, repeat_rows, with_group_size
 from crystalyard.operators.worklist import BATCH_SIZE, CHUNK_SIZE, counted_per_run, mark_pending
 from crystalyard.session import checkpoint, side_by_side
 
@@ -39,11 +39,6 @@ class RunDatasets:
         """The rows of all files, with their repeats."""
         return repeat_rows(self.counted, "n_listed")
 
-    def surviving_rows(self) -> DataFrame:
-        """The rows of each path's last writer, which replaces what the others saved."""
-        last_writers = newest(self.writers, ["dataset_path"], START_ORDER).select("run_id")
-        return repeat_rows(lookup(self.counted, last_writers, ["run_id"], "left_semi"), "n_listed")
-
     def lost_rows(self) -> DataFrame:
         """The IDs that a path once held and holds no more, with the run that replaced them."""
         succession = SplitWindow(["dataset_path"], START_ORDER)
@@ -68,11 +63,11 @@ def run_datasets(work: DataFrame, runs: DataFrame, chunks: DataFrame, elements:
     valid formula are dropped, unless no formula could have been checked: the run's accepted answers
     lack the column, or a test run has none.
     """
-    properties = spread(newest_properties(chunks, per=["run_id", "id"])).withColumn("pending", F.lit(True))
+    properties = newest_properties(chunks, per=["run_id", "id"]).withColumn("pending", F.lit(True))
     (work, writers), properties = side_by_side(
         work.sparkSession,
         lambda: _work_and_writers(work, runs, chunks),
-        lambda: checkpoint(with_reduced_formula(properties, elements)),
+        lambda: checkpoint(per_spelling(with_reduced_formula, checkpoint(properties), elements)),
     )
     candidates = lookup(work, writers, ["run_id"], "inner").where("pending OR keeps_all")
     rows = (

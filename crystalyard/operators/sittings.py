@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,18 @@ from crystalyard.operators.skew import newest, spread
 _KEY = ["harvest_month", "id"]
 
 
+def monthly_stamps(searches: DataFrame, chunks: DataFrame, downloads: DataFrame) -> dict[date, str]:
+    """For each calendar month a text that changes whenever the month gains a response. No body is read."""
+    month = utc_month("received_at").alias("harvest_month")
+    keys = (
+        searches.select(month, F.xxhash64(F.lit("search"), "response_id").alias("key"))
+        .union(chunks.select(month, F.xxhash64(F.lit("properties"), "chunk_id")))
+        .union(downloads.where(is_structure_download()).select(month, F.xxhash64(F.lit("cif"), "response_id")))
+    )
+    stamp = F.concat_ws(":", F.count("*"), F.sum(F.col("key").cast("decimal(20, 0)")))
+    return dict(keys.groupBy("harvest_month").agg(stamp).collect())
+
+
 def monthly_findings(
     searches: DataFrame, chunks: DataFrame, downloads: DataFrame, elements: PeriodicTable
 ) -> DataFrame:

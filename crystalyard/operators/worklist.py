@@ -31,6 +31,13 @@ def pending_ids(hits: DataFrame, ledger: DataFrame) -> DataFrame:
     return distinct_ids(hits).join(ledger, "id", "left_anti")
 
 
+def found_ids(hits: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Each found ID with its ``n_hits`` and whether it is ``pending``: all that a run needs of its searches."""
+    mentions = hits.selectExpr("id", "true AS is_hit").union(ledger.selectExpr("id", "false"))
+    counted = mentions.groupBy("id").agg(F.count_if("is_hit").alias("n_hits"), F.bool_and("is_hit").alias("pending"))
+    return counted.where("n_hits > 0")
+
+
 def sample_ids(ledger: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
     """The ``size`` smallest well-formed IDs of the ledger, so that a test run is repeatable."""
     return valid_ids(ledger).orderBy(*numeric_order("id")).limit(size)

@@ -7,76 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crystalyard.functions.outcomes import succeeded
-from crystalyard.functions.paths import ARTIFACT_FILES, search_dataset_path
+from crystalyard.functions.paths import ARTIFACT_FILES
 from crystalyard.operators import artifacts, patterns, worklist
-from crystalyard.operators.datasets import unused_answers
 from crystalyard.operators.responses import download_outcomes
-from crystalyard.operators.search import answers_to, search_hits
-from crystalyard.plans.datasets import HARVEST_FILE, save_harvested_dataset
+from crystalyard.operators.search import search_hits
 from crystalyard.plans.worklists import pattern_requests
-from crystalyard.session import checkpoint, default_settings, side_by_side, spill
-from crystalyard.sources.artifact_folder import read_artifact_folder, write_artifact_folder
+from crystalyard.session import checkpoint, side_by_side, spill
+from crystalyard.sources.artifact_folder import list_artifact_folder, with_payloads, write_artifact_folder
 from crystalyard.sources.artifact_store import ArtifactStore
 from crystalyard.sources.landed import Landed
 from crystalyard.sources.ledger import Ledger, ledger_entries
+from crystalyard.sources.versions import matching
 from crystalyard.sources.workspace import Workspace
 
 ALL_KINDS = tuple(ARTIFACT_FILES)
 MANIFEST_COLUMNS = ["id", "kind", "path", "response_id", "n_bytes", "sha256"]
 
-# Spark reckons 4 MB for opening a file, which would give each task only 32 of these tiny ones.
-_TINY_FILES = {"spark.sql.files.openCostInBytes": "32k"}
-
-
-def full_harvest(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    anions: Sequence[str] = (),
-    element_counts: Sequence[int] = (),
-    kinds: Sequence[str] = ALL_KINDS,
-    workspace: str | None = None,
-) -> DataFrame:
-    """A complete normal run, from landed answers to stored files, dataset and updated ledger.
-
-    By default it takes the answers to all searches and every kind of file. Given ``anions`` and
-    ``element_counts``, it takes only those searches and saves the dataset in their own folder.
-
-    Returns one row per pending ID with what was saved for it. The stages fail independently, and
-    failed responses go to the report ``unused_responses``. The ledger is written last, so a job
-    that stops early can be run again.
-    """
-    landed, output = Landed(spark, data_dir), Workspace(spark, workspace)
-    searches, dataset_file = landed.searches, HARVEST_FILE
-    if anions or element_counts:
-        searches = answers_to(searches, anions, element_counts)
-        dataset_file = search_dataset_path(anions, element_counts)
-    downloads = landed.downloads.where(F.col("kind").isin(*kinds))
-    failed = download_outcomes(downloads.where(~succeeded())).select("kind", "response_id", "run_id", "outcome")
-
-    ledger, store = output.ledger(landed.ledger_lines), output.artifacts()
-    recorded = ledger.ids()
-    pending = checkpoint(worklist.pending_ids(search_hits(searches), recorded))
-    batches, dataset, _, _ = side_by_side(
-        spark,
-        lambda: worklist.id_batches(pending),
-        lambda: save_harvested_dataset(landed, searches, recorded, pending, output.path(dataset_file)),
-        lambda: store.upsert(artifacts.wanted_artifacts(artifacts.deliveries(downloads), pending)),
-        lambda: output.report("unused_responses", unused_answers(searches, landed.chunks).union(failed)),
-    )
-    ledger.record(store.structure_ids())
-
-    paths = [F.expr(f"max(IF(kind = '{kind}', path, NULL)) AS {kind}_path") for kind in ARTIFACT_FILES]
-    rows = dataset.groupBy("id", "reduced_formula").agg(F.count("*").alias("dataset_rows"))
-    return (
-        ledger.mark(batches, "in_ledger")
-        .join(store.index().groupBy("id").agg(*paths), "id", "left")
-        .join(rows, "id", "left")
-        .fillna({"dataset_rows": 0})
-        .select("id", "batch", "cif_path", "image_path", "xy_path", "in_ledger", "dataset_rows", "reduced_formula")
-    )
-
 
 def collect_structures(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
     """Store the CIF of every pending ID, record it in the ledger, and say why others stay pending.
@@ -87,7 +33,7 @@ def collect_structures(spark: SparkSession, data_dir: str, *, workspace: str | N
     landed, output = Landed(spark, data_dir), Workspace(spark, workspace)
     ledger, store = output.ledger(landed.ledger_lines), output.artifacts()
     pending = store_pending_structures(landed.searches, landed.downloads, ledger, store)
-    ledger.record(store.structure_ids())
+    ledger.append(store.structure_ids(among=pending))
 
     attempts = download_outcomes(landed.downloads.where("kind = 'cif'")).drop("kind", "run_id")
     decided = artifacts.deciding_attempts(attempts, ["id"], F.count("*").alias("attempts"))
@@ -113,15 +59,21 @@ def store_pending_structures(
 def export_patterns(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
     """Store each run's powder images and XY exports with their paths and parameters.
 
-    A request that failed is kept without a payload. Runs whose image overrides have an unknown key
-    get no images and go to the report ``refused_overrides``.
+    A request that failed is kept without a payload, and never in place of an earlier success. Patterns
+    of other runs stay in the table. Runs whose image overrides have an unknown key get no images and
+    go to the report ``refused_overrides``.
     """
     landed, output = Landed(spark, data_dir), Workspace(spark, workspace)
     refused = patterns.pattern_settings(landed.runs).where("refused_key IS NOT NULL")
     answered = patterns.answered_requests(pattern_requests(spark, data_dir), landed.downloads)
+    table = output.keyed_table("patterns", patterns.ANSWERED_SCHEMA, patterns.REQUEST_KEY, partition_by=["kind"])
+    if table.exists():
+        answered = checkpoint(answered)
+        earlier = table.load(matching(answered, patterns.REQUEST_KEY)).join(answered, patterns.REQUEST_KEY, "left_semi")
+        answered = artifacts.deciding_attempts(answered.unionByName(earlier), patterns.REQUEST_KEY)
     stored, _ = side_by_side(
         spark,
-        lambda: output.snapshots("patterns").save(answered, partition_by=["kind"]),
+        lambda: table.upsert(answered),
         lambda: output.report("refused_overrides", refused.select("run_id", "kind", "refused_key")),
     )
     return artifacts.fingerprinted(stored).select(*patterns.REQUEST_KEY, "path", "outcome", "n_bytes", "sha256")
@@ -177,8 +129,8 @@ def import_artifact_folder(spark: SparkSession, data_dir: str, *, workspace: str
     Here ``data_dir`` is that folder. Its files replace nothing that is stored already.
     """
     store = Workspace(spark, workspace).artifacts()
-    with default_settings(spark, _TINY_FILES):
-        store.add_missing(read_artifact_folder(spark, data_dir).hint("rebalance", "id"))
+    listed = checkpoint(list_artifact_folder(spark, data_dir).join(store.index(), artifacts.ARTIFACT_KEY, "left_anti"))
+    store.table.upsert(with_payloads(listed, data_dir).where("length(payload) > 0"))
     return store.manifest().select("path", "kind", "id", "n_bytes", "sha256")
 
 
@@ -187,12 +139,14 @@ def export_artifact_folder(
 ) -> DataFrame:
     """Write the latest downloads as single files under ``files``, for tools that need them so.
 
-    Where IDs share a file name, the later download wins. Returns one row per file.
+    Where IDs share a file name, the later download wins. Returns one row per file, as read back.
     """
     downloads = Landed(spark, data_dir).downloads.where(F.col("kind").isin(*kinds))
     current = spill(artifacts.latest_files(artifacts.deliveries(downloads)))
-    write_artifact_folder(current, Workspace(spark, workspace).path("files"))
-    return artifacts.fingerprinted(current).select(MANIFEST_COLUMNS)
+    folder = Workspace(spark, workspace).path("files")
+    write_artifact_folder(current, folder)
+    written = with_payloads(current.select("id", "kind", "path", "response_id"), folder)
+    return artifacts.fingerprinted(written).select(MANIFEST_COLUMNS)
 
 
 def ledger_rebuild(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:

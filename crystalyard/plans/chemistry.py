@@ -14,7 +14,7 @@ from crystalyard.sources.workspace import Workspace
 def formula_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every formula into its elements, with amounts and atomic fractions."""
     landed = Landed(spark, data_dir)
-    return formulas.formula_elements(landed.catalog_on_all_cores, landed.elements)
+    return formulas.formula_elements(landed.catalog, landed.elements)
 
 
 def reduced_formula(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def drop_invalid_formulas(spark: SparkSession, data_dir: str) -> DataFrame:
 def invalid_formulas(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
     """Quarantine the entries that datasets drop for an unusable formula, each with the reason."""
     landed = Landed(spark, data_dir)
-    entries = landed.catalog_on_all_cores.select("id", "structured_formula")
+    entries = landed.catalog.select("id", "structured_formula")
     rejected = formulas.invalid_formulas(entries, landed.elements)
     return Workspace(spark, workspace).snapshots("quarantine").save(rejected)
 
@@ -38,13 +38,13 @@ def invalid_formulas(spark: SparkSession, data_dir: str, *, workspace: str | Non
 def repair_formulas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose the intended formula for each invalid one, with the evidence and its strength."""
     landed = Landed(spark, data_dir)
-    return repair.repair_formulas(landed.catalog_on_all_cores, landed.elements)
+    return repair.repair_formulas(landed.catalog, landed.elements)
 
 
 def element_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries that searches miss or misfile because count or species contradict the formula."""
     landed = Landed(spark, data_dir)
-    return formulas.element_count_check(landed.catalog_on_all_cores, landed.elements)
+    return formulas.element_count_check(landed.catalog, landed.elements)
 
 
 def formula_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def infer_oxidation_states(spark: SparkSession, data_dir: str, *, held_out_suffi
     """
     landed = Landed(spark, data_dir)
     held_out = F.col("id").endswith(held_out_suffix)
-    return oxidation.infer_oxidation_states(landed.catalog_on_all_cores, landed.elements, held_out)
+    return oxidation.infer_oxidation_states(landed.catalog, landed.elements, held_out)
 
 
 def _compounds(landed: Landed) -> DataFrame:

@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crystalyard.functions.elements import PeriodicTable
 from crystalyard.functions.paths import PREVIEW_FILE, search_dataset_path
 from crystalyard.functions.tsv import CELL_VOLUME, COLLECTION_CODE, DENSITY, SPACE_GROUP, STANDARD_PROPERTIES, Property
 from crystalyard.operators import datasets, worklist
 from crystalyard.operators.datasets import DATASET_COLUMNS, DATASET_SCHEMA
-from crystalyard.operators.formulas import drop_invalid_formulas, with_reduced_formula
+from crystalyard.operators.formulas import drop_invalid_formulas, per_spelling, with_reduced_formula
 from crystalyard.operators.properties import (
     delivered_properties,
     newest_properties,
@@ -45,20 +46,23 @@ def build_dataset(
     """One normal run over the catalog: the matching entries that are not downloaded yet.
 
     The dataset goes to the run's own folder under ``base_folder`` and replaces what was there.
-    If no ID is pending, earlier output stays and the result is empty.
+    A ledger that other jobs keep in that base folder counts in place of the landed one. If no ID
+    is pending, earlier output stays and the result is empty.
     """
     landed = Landed(spark, data_dir)
-    pending = checkpoint(pending_entries(landed, anions, element_counts))
+    pending = checkpoint(pending_entries(landed, anions, element_counts, base_folder))
     if pending.isEmpty():
         return no_rows(spark, DATASET_SCHEMA)
-    rows = drop_invalid_formulas(with_reduced_formula(pending, landed.elements, per_spelling=landed.catalog_is_large))
+    rows = drop_invalid_formulas(per_spelling(with_reduced_formula, pending, landed.elements))
     return write_dataset_csv(rows, Workspace(spark, base_folder).path(search_dataset_path(anions, element_counts)))
 
 
-def pending_entries(landed: Landed, anions: Sequence[str], element_counts: Sequence[int]) -> DataFrame:
+def pending_entries(
+    landed: Landed, anions: Sequence[str], element_counts: Sequence[int], workspace: str | None = None
+) -> DataFrame:
     """The properties of the catalog entries that the ledger lacks, once per search that they fit."""
-    hits = select_properties(matching_entries(landed.catalog_on_all_cores, anions, element_counts))
-    return hits.join(landed.ledger, "id", "left_anti")
+    hits = select_properties(matching_entries(landed.catalog, anions, element_counts))
+    return hits.join(landed.current_ledger(workspace), "id", "left_anti")
 
 
 def build_dataset_from_responses(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
@@ -68,24 +72,28 @@ def build_dataset_from_responses(spark: SparkSession, data_dir: str, *, workspac
     If no ID is pending, earlier output stays and the result is empty.
     """
     landed, output = Landed(spark, data_dir), Workspace(spark, workspace)
-    pending = worklist.pending_ids(search_hits(landed.searches), landed.ledger)
-    dataset, _ = side_by_side(
+    found, properties, elements, _ = side_by_side(
         spark,
-        lambda: save_harvested_dataset(landed, landed.searches, landed.ledger, pending, output.path(HARVEST_FILE)),
+        lambda: checkpoint(worklist.found_ids(search_hits(landed.searches), landed.current_ledger(workspace))),
+        lambda: delivered_properties(landed.chunks),
+        lambda: landed.elements,
         lambda: output.report("unused_responses", datasets.unused_answers(landed.searches, landed.chunks)),
     )
-    return dataset
+    return save_harvested_dataset(found, properties, elements, output.path(HARVEST_FILE))
 
 
 def save_harvested_dataset(
-    landed: Landed, searches: DataFrame, ledger: DataFrame, pending: DataFrame, path: str
+    found: DataFrame,
+    properties: DataFrame,
+    elements: PeriodicTable,
+    path: str,
+    wanted: Sequence[Property] = STANDARD_PROPERTIES,
 ) -> DataFrame:
-    """Write the dataset of these search answers unless nothing is pending, and return it as read back."""
-    if pending.isEmpty():
-        return no_rows(landed.spark, DATASET_SCHEMA)
-    properties = delivered_properties(landed.chunks)
-    rows = datasets.build_dataset(search_hits(searches), ledger, properties, landed.elements)
-    return write_dataset_csv(null_properties(rows, STANDARD_PROPERTIES), path)
+    """Write the dataset of the checkpointed ``found_ids`` unless nothing is pending, and return it as read back."""
+    layout = dataset_layout(wanted)
+    if found.where("pending").isEmpty():
+        return null_properties(no_rows(found.sparkSession, "id string"), layout)
+    return write_dataset_csv(null_properties(datasets.build_dataset(found, properties, elements), layout), path, layout)
 
 
 def custom_property_dataset(
@@ -97,7 +105,7 @@ def custom_property_dataset(
     properties and is unusable.
     """
     landed = Landed(spark, data_dir)
-    pending = worklist.pending_ids(search_hits(landed.searches), landed.ledger)
+    pending = worklist.pending_ids(search_hits(landed.searches), landed.current_ledger(workspace))
     rows = pending.join(newest_properties(landed.chunks, wanted), "id", "left")
     if "structured_formula" in rows.columns:
         rows = drop_invalid_formulas(with_reduced_formula(rows, landed.elements))
@@ -110,10 +118,11 @@ def preview_ledger_sample(
 ) -> DataFrame:
     """Test mode against the catalog: enrich the given IDs, or a small sample of the ledger.
 
-    The rows are saved apart from real datasets. Without any ID, nothing is written.
+    The rows are saved apart from real datasets. Without any ID, nothing is written. For a test run
+    from landed answers and with powder patterns, see ``trial_harvest``.
     """
     landed = Landed(spark, data_dir)
-    ids = list(ids) or [row.id for row in worklist.sample_ids(landed.ledger).collect()]
+    ids = list(ids) or [row.id for row in worklist.sample_ids(landed.current_ledger(workspace)).collect()]
     if not ids:
         return no_rows(spark, DATASET_SCHEMA)
     listed = spark.range(1, numPartitions=1).select(F.explode(F.lit(ids)).alias("id"))

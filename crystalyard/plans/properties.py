@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crystalyard.functions.tsv import CELL_VOLUME, SPACE_GROUP, STANDARD_PROPERTIES, TEMPERATURE, Property
 from crystalyard.operators import estimates, properties, property_checks
-from crystalyard.operators.formulas import with_reduced_formula
-from crystalyard.operators.skew import spread
+from crystalyard.operators.formulas import per_spelling, with_reduced_formula
 from crystalyard.sources.landed import SCHEMAS, Landed
 from crystalyard.sources.workspace import Workspace
 
@@ -100,6 +99,6 @@ def catalog_upsert(spark: SparkSession, data_dir: str, *, workspace: str | None
 def approx_frequent_formulas(spark: SparkSession, data_dir: str, *, min_share: float = 0.002) -> DataFrame:
     """The compounds that dominate the downloaded properties, with estimated row counts."""
     landed = Landed(spark, data_dir)
-    attached = properties.attach_ids(landed.chunks).select("chunk_id", "pos", "structured_formula")
-    rows = with_reduced_formula(spread(attached), landed.elements)
+    attached = properties.attach_ids(landed.chunks).select("id", "structured_formula")
+    rows = per_spelling(with_reduced_formula, attached, landed.elements)
     return estimates.frequent_values(rows, "reduced_formula", min_share)

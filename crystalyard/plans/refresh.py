@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from crystalyard.operators import datasets, worklist
 from crystalyard.operators.datasets import DATASET_COLUMNS, DATASET_SCHEMA
-from crystalyard.operators.formulas import drop_invalid_formulas, with_reduced_formula
-from crystalyard.operators.sittings import monthly_findings
-from crystalyard.operators.skew import repeat_rows
+from crystalyard.operators.formulas import drop_invalid_formulas, per_spelling, with_reduced_formula
+from crystalyard.operators.sittings import monthly_findings, monthly_stamps
+from crystalyard.operators.skew import newest, repeat_rows
 from crystalyard.plans.datasets import DEFAULT_ANIONS, DEFAULT_ELEMENT_COUNTS, pending_entries
 from crystalyard.session import checkpoint, spill
-from crystalyard.sources import files
 from crystalyard.sources.landed import Landed
+from crystalyard.sources.ledger import ledger_ids
+from crystalyard.sources.sittings import Sittings
 from crystalyard.sources.workspace import Workspace
 
 SAVED_DATASET = "dataset"
@@ -33,8 +34,8 @@ def refresh_dataset(
     """Merge the matching entries that the ledger lacks into the saved dataset, as a new snapshot."""
     landed = Landed(spark, data_dir)
     saved = Workspace(spark, workspace).snapshots(SAVED_DATASET)
-    pending = pending_entries(landed, anions, element_counts)
-    new_rows = drop_invalid_formulas(with_reduced_formula(pending, landed.elements))
+    pending = checkpoint(pending_entries(landed, anions, element_counts, workspace))
+    new_rows = drop_invalid_formulas(per_spelling(with_reduced_formula, pending, landed.elements))
     return saved.save(datasets.refreshed(saved.load(DATASET_SCHEMA), checkpoint(new_rows)))
 
 
@@ -58,27 +59,20 @@ def monthly_refresh(
 ) -> DataFrame:
     """Harvest month by month, carrying the ledger and the dataset from each month to the next.
 
-    A month saves its rows, then its ledger entries, then a marker, and is skipped once it has the
-    marker. Redoing an unmarked month is harmless, so the job can be stopped anywhere. Pass
-    ``last_month`` to leave out a month whose responses are still landing.
+    A month saves its rows, then its ledger entries, then a stamp of the responses that it saw, so the
+    job can be stopped anywhere. If responses land late for a finished month, its stamp no longer fits,
+    and that month and all after it are done again. ``last_month`` leaves later months out.
 
     The job stores no files, so it keeps a ledger of its own and leaves the artifact store's alone.
     """
-    landed, output = Landed(spark, data_dir), Workspace(spark, workspace)
-    ledger = output.ledger(landed.ledger_lines, name="monthly_ledger")
-    dataset = output.keyed_table("monthly_dataset", f"{DATASET_SCHEMA}, harvest_month date, n_hits bigint", ["id"])
-    finished = [date.fromisoformat(name) for name in files.names_in(spark, output.path("finished_months"))]
-
-    month_column = F.col("harvest_month")
-    due = monthly_findings(landed.searches, landed.chunks, landed.downloads, landed.elements).where(
-        ~month_column.isin(finished) & (month_column <= (last_month or date.max))
-    )
-    findings = spill(due.hint("rebalance", "harvest_month"), partition_by=["harvest_month"])
-    calendar_months = sorted(row.harvest_month for row in findings.select(month_column).distinct().collect())
-    for month in calendar_months:
-        found = findings.where(month_column == month)
-        new_rows = drop_invalid_formulas(found).join(ledger.ids(), "id", "left_anti")
-        dataset.upsert(new_rows.drop("has_cif"))
-        ledger.record(found.where("has_cif"))
-        files.touch(spark, output.path(f"finished_months/{month.isoformat()}"))
-    return repeat_rows(dataset.load(), "n_hits")
+    landed, sittings = Landed(spark, data_dir), Sittings(Workspace(spark, workspace).within("months"))
+    responses, last_month = (landed.searches, landed.chunks, landed.downloads), last_month or date.max
+    if due := sittings.due(monthly_stamps(*responses), last_month):
+        findings = monthly_findings(*responses, landed.elements).where(F.col("harvest_month").isin(*due))
+        findings = spill(findings.hint("rebalance", "harvest_month"), partition_by=["harvest_month"])
+        for month, stamp in due.items():
+            recorded = ledger_ids(landed.ledger_lines.union(sittings.ledger_lines(before=month)))
+            pending = checkpoint(findings.where(F.col("harvest_month") == month).join(recorded, "id", "left_anti"))
+            sittings.save(month, stamp, drop_invalid_formulas(pending), pending.where("has_cif"))
+    latest = newest(sittings.rows(through=last_month), ["id"], ["harvest_month"])
+    return repeat_rows(checkpoint(latest), "n_hits")

@@ -18,11 +18,11 @@ PREVIEW_ARCHIVE = "preview_datasets"
 def run_datasets(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
     """Carry out every run and archive each dataset under its own path.
 
-    The archive keeps what each path's last writer saved; the result has the rows of all runs.
+    A path reads as its last writer left it, but the archive and the result have the rows of all runs.
     """
     landed = Landed(spark, data_dir)
     built = _datasets(landed, _normal_work(landed).unionByName(_test_work(landed)))
-    Workspace(spark, workspace).archive(RUN_ARCHIVE).save(built.surviving_rows(), built.writers)
+    Workspace(spark, workspace).archive(RUN_ARCHIVE).save(built.rows(), built.writers)
     return built.rows()
 
 
@@ -36,21 +36,18 @@ def preview_dataset(spark: SparkSession, data_dir: str, *, workspace: str | None
     return built.rows().drop("dataset_path")
 
 
-def normal_run_datasets(landed: Landed) -> runs.RunDatasets:
-    """What the normal runs save, including the files that later runs replace."""
-    return _datasets(landed, _normal_work(landed))
-
-
 def lost_dataset_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that were lost because a resumed run replaced a file with only its new rows."""
-    return normal_run_datasets(Landed(spark, data_dir)).lost_rows()
+    landed = Landed(spark, data_dir)
+    return _datasets(landed, _normal_work(landed)).lost_rows()
 
 
 def consolidate_datasets(spark: SparkSession, data_dir: str, *, workspace: str) -> DataFrame:
     """Merge the archived datasets of normal runs into a master table with one row per ID."""
     output = Workspace(spark, workspace)
     normal_runs = Landed(spark, data_dir).runs.where("NOT test_mode")
-    return output.snapshots("master_dataset").save(runs.consolidate(output.archive(RUN_ARCHIVE).load(), normal_runs))
+    archived = output.archive(RUN_ARCHIVE).all_runs()
+    return output.snapshots("master_dataset").save(runs.consolidate(archived, normal_runs))
 
 
 def run_folders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,9 +14,11 @@ def ledger_scan(spark: SparkSession, data_dir: str, *, workspace: str | None = N
     return Workspace(spark, workspace).ledger(Landed(spark, data_dir).ledger_lines).ids()
 
 
-def sample_ids(spark: SparkSession, data_dir: str, *, size: int = worklist.SAMPLE_SIZE) -> DataFrame:
+def sample_ids(
+    spark: SparkSession, data_dir: str, *, size: int = worklist.SAMPLE_SIZE, workspace: str | None = None
+) -> DataFrame:
     """The ledger IDs that a test run uses if it is given none."""
-    return worklist.sample_ids(Landed(spark, data_dir).ledger, size)
+    return worklist.sample_ids(Landed(spark, data_dir).current_ledger(workspace), size)
 
 
 def valid_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,10 +33,13 @@ def distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return worklist.distinct_ids(search.search_hits(Landed(spark, data_dir).searches))
 
 
-def pending_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The work list: every ID that searches found and the ledger does not hold."""
+def pending_ids(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
+    """The work list: every ID that searches found and the ledger does not hold.
+
+    Given a workspace, the list shrinks as jobs record their downloads there.
+    """
     landed = Landed(spark, data_dir)
-    return worklist.pending_ids(search.search_hits(landed.searches), landed.ledger)
+    return worklist.pending_ids(search.search_hits(landed.searches), landed.current_ledger(workspace))
 
 
 def run_pending_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,16 +49,18 @@ def run_pending_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return worklist.run_pending_ids(hits, landed.runs, landed.recorded)
 
 
-def id_batches(spark: SparkSession, data_dir: str, *, size: int = worklist.BATCH_SIZE) -> DataFrame:
+def id_batches(
+    spark: SparkSession, data_dir: str, *, size: int = worklist.BATCH_SIZE, workspace: str | None = None
+) -> DataFrame:
     """Split the pending IDs into numbered download batches."""
-    return worklist.id_batches(pending_ids(spark, data_dir), size)
+    return worklist.id_batches(pending_ids(spark, data_dir, workspace=workspace), size)
 
 
 def property_chunks(
     spark: SparkSession, data_dir: str, *, size: int = worklist.CHUNK_SIZE, workspace: str | None = None
 ) -> DataFrame:
     """Pack the pending IDs into ordered lists for property requests, and save the lists."""
-    chunks = worklist.property_chunks(pending_ids(spark, data_dir), size)
+    chunks = worklist.property_chunks(pending_ids(spark, data_dir, workspace=workspace), size)
     saved = Workspace(spark, workspace).snapshots("property_requests").save(chunks)
     return saved.selectExpr("chunk_no", "size(ids) AS n_ids", "array_join(ids, ' ') AS id_list")
 

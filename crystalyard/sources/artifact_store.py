@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from crystalyard.operators.artifacts import ARTIFACT_KEY, fingerprinted
 from crystalyard.sources.versions import KeyedTable, matching
 
-SCHEMA = "id string, path string, response_id bigint, received_at timestamp, payload binary, kind string"
+SCHEMA = "id string, path string, response_id bigint, received_at timestamp, payload binary, params string, kind string"
 
 
 class ArtifactStore:
-    """One payload per ``id`` and ``kind``, byte for byte, partitioned by kind."""
+    """One payload per ``id`` and ``kind``, byte for byte, partitioned by kind.
+
+    ``params`` has the parameters that a pattern was requested with, where the job that stored it knew them.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = KeyedTable(spark, path, SCHEMA, ARTIFACT_KEY, partition_by=["kind"])
@@ -46,9 +49,10 @@ class ArtifactStore:
         """What is stored, without reading any payload."""
         return self.table.load(lambda rows: rows.drop("payload"))
 
-    def structure_ids(self) -> DataFrame:
-        """The IDs whose CIF is stored."""
-        return self.index().where("kind = 'cif'").select("id")
+    def structure_ids(self, among: DataFrame | None = None) -> DataFrame:
+        """The IDs whose CIF is stored, of all or ``among`` some."""
+        stored = self.index().where("kind = 'cif'").select("id")
+        return stored if among is None else stored.join(among, "id", "left_semi")
 
     def manifest(self) -> DataFrame:
         """The index with ``n_bytes`` and ``sha256`` of each payload as read back."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from crystalyard.functions.tsv import STANDARD_PROPERTIES, Property
 from crystalyard.operators.skew import lookup
-from crystalyard.session import task_count
+from crystalyard.session import side_by_side, task_count
 from crystalyard.sources import files
 from crystalyard.sources.versions import Versions
 
@@ -40,6 +40,10 @@ def dataset_layout(properties: Sequence[Property] = STANDARD_PROPERTIES) -> tupl
 DATASET = dataset_layout()
 RUN_DATASET = (Property("run_id", "bigint"), Property("dataset_path"), *DATASET)
 
+_RUN_SCHEMA = ", ".join(f"{field.column} {field.type}" for field in RUN_DATASET)
+_WRITER_SCHEMA = "run_id bigint, started_at timestamp, dataset_path string"
+_VERSION = "bigint(regexp_extract(_metadata.file_path, '.*/version=([0-9]+)/')) AS version"
+
 
 def write_dataset_csv(rows: DataFrame, path: str, layout: Sequence[Property] = DATASET) -> DataFrame:
     """Save the rows in place of the path's earlier output, and return them as read back.
@@ -61,53 +65,72 @@ def write_dataset_csv(rows: DataFrame, path: str, layout: Sequence[Property] = D
 
 
 def read_dataset_csv(
-    spark: SparkSession, paths: Sequence[str], layout: Sequence[Property] = DATASET
+    spark: SparkSession, paths: Sequence[str], layout: Sequence[Property] = DATASET, **options: bool
 ) -> DataFrame:
     """Read dataset files, or folders of them, with a declared schema. IDs stay text.
 
     Integers may be written like ``5.0``, as tools without nullable integers do.
     """
     schema = ", ".join(f"`{field.name}` {_READ_AS.get(field.type, field.type)}" for field in layout)
-    rows = spark.read.schema(schema).options(**_READ_OPTIONS).csv(list(map(files.verbatim, paths)))
+    rows = spark.read.schema(schema).options(**_READ_OPTIONS, **options).csv(list(map(files.verbatim, paths)))
     typed = [f"CAST(`{field.name}` AS {field.type}) AS `{field.column}`" for field in layout]
     return rows.selectExpr(*typed, *rows.columns[len(layout) :])
 
 
 class DatasetArchive:
-    """The datasets of many runs as CSV, each retrievable by its ``dataset_path``.
+    """The datasets of many runs as CSV. Every run's rows are kept, and a path reads as its last writer left it.
 
-    A folder per dataset would mean millions of tiny files. Datasets share files instead, in one
-    folder per hash bucket of the path, so reading one dataset scans one bucket.
+    A save adds one version with the rows of its runs and a small table of these ``writers``, and
+    touches no earlier file. A folder per dataset would mean millions of tiny files. Datasets share
+    files instead, in one folder per hash bucket of the path, so reading one dataset scans one bucket.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.versions = Versions(spark, path)
 
-    def save(self, rows: DataFrame, written_paths: DataFrame) -> None:
-        """Replace the datasets at ``written_paths`` by ``rows``, which may leave some empty."""
-        if self.versions.current():
-            replaced = written_paths.select("dataset_path").distinct()
-            rows = rows.unionByName(lookup(self.load(), replaced, ["dataset_path"], "left_anti"))
+    def save(self, rows: DataFrame, writers: DataFrame) -> None:
+        """Add the rows of the runs in ``writers``, some of which may have none. A run saved again is replaced."""
         buckets = task_count(self.spark)
         placed = (
             _with_header_names(rows, RUN_DATASET)
             .selectExpr("*", f"{buckets} AS buckets", f"pmod(xxhash64(dataset_path), {buckets}) AS bucket")
             .hint("rebalance", "bucket")
         )
-        with self.versions.create() as folder:
-            placed.write.partitionBy("buckets", "bucket").options(**_WRITE_OPTIONS).csv(folder)
-
-    def load(self, dataset_path: str | None = None) -> DataFrame:
-        """The rows of one dataset, or of all."""
-        folders = self.versions.current()
+        with self.versions.create(covers_from=None) as folder:
+            side_by_side(
+                self.spark,
+                lambda: placed.write.partitionBy("buckets", "bucket").options(**_WRITE_OPTIONS).csv(f"{folder}/rows"),
+                lambda: writers.select("run_id", "started_at", "dataset_path").write.parquet(f"{folder}/writers"),
+            )
+
+    def load(self, dataset_path: str) -> DataFrame:
+        """The rows that the path's last writer saved."""
+        writers = self._writers().where(F.col("dataset_path") == dataset_path)
+        last = writers.orderBy(F.desc("started_at"), F.desc("run_id"), F.desc("version")).first()
+        if last is None:
+            return files.no_rows(self.spark, _RUN_SCHEMA)
+        rows = read_dataset_csv(self.spark, [f"{self.versions.path}/version={last.version}/rows"], RUN_DATASET)
+        if "bucket" in rows.columns:
+            rows = rows.where(F.col("bucket") == F.pmod(F.xxhash64(F.lit(dataset_path)), "buckets"))
+        return rows.where(F.col("run_id") == last.run_id).drop("buckets", "bucket")
+
+    def all_runs(self) -> DataFrame:
+        """The rows of every run, including those whose path a later run has taken over."""
+        folders = [f"{folder}/rows" for folder in self.versions.current()]
+        if not folders:
+            return files.no_rows(self.spark, _RUN_SCHEMA)
+        rows = read_dataset_csv(self.spark, folders, RUN_DATASET, recursiveFileLookup=True)
+        if len(folders) == 1:
+            return rows
+        last_saves = self._writers().groupBy("run_id").agg(F.max("version").alias("version"))
+        return lookup(rows.selectExpr("*", _VERSION), last_saves, ["run_id", "version"], "left_semi").drop("version")
+
+    def _writers(self) -> DataFrame:
+        folders = [files.verbatim(f"{folder}/writers") for folder in self.versions.current()]
         if not folders:
-            return files.no_rows(self.spark, ", ".join(f"{f.column} {f.type}" for f in RUN_DATASET))
-        rows = read_dataset_csv(self.spark, folders, RUN_DATASET)
-        if dataset_path is not None and "bucket" in rows.columns:
-            bucket = F.pmod(F.xxhash64(F.lit(dataset_path)), "buckets")
-            rows = rows.where((F.col("bucket") == bucket) & (F.col("dataset_path") == dataset_path))
-        return rows.drop("buckets", "bucket")
+            return files.no_rows(self.spark, f"{_WRITER_SCHEMA}, version bigint")
+        return self.spark.read.schema(_WRITER_SCHEMA).parquet(*folders).selectExpr("*", _VERSION)
 
 
 def _with_header_names(rows: DataFrame, layout: Sequence[Property]) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import posixpath
 import re
-from collections.abc import Iterator
 from contextlib import closing
 from urllib.parse import quote
 
@@ -50,14 +49,6 @@ def names_in(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     return [status.getPath().getName() for status in file_system.globStatus(pattern) or ()]
 
 
-def sizes(spark: SparkSession, path: str) -> Iterator[int]:
-    """The size of each file under a path. Listing goes only as far as the caller reads."""
-    file_system, location = _resolve(spark, path)
-    listing = file_system.listFiles(location, True)
-    while listing.hasNext():
-        yield listing.next().getLen()
-
-
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file unless it exists."""
     file_system, location = _resolve(spark, path)

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-import math
 import posixpath
 from functools import cached_property
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crystalyard.functions.elements import PeriodicTable
-from crystalyard.operators.formulas import with_reduced_formula
+from crystalyard.operators.formulas import per_spelling, with_reduced_formula
 from crystalyard.operators.worklist import recorded_ids
 from crystalyard.sources import files
 from crystalyard.sources.ledger import ledger_entries, ledger_ids, read_ledger_lines
+from crystalyard.sources.workspace import Workspace
 
 SCHEMAS = {
     "crystal_entries": (
@@ -43,13 +42,6 @@ SCHEMAS = {
 
 TEXT_LEDGER = "ledger.txt"
 
-# Spark does not cut files into smaller pieces than this, however many cores there are.
-_SMALLEST_SPLIT = 4 << 20
-# Below this many bytes in all, one task is done before a shuffle would be.
-_NEGLIGIBLE = 256 << 10
-# About a million entries.
-_LARGE_CATALOG = 16 << 20
-
 
 class Landed:
     """The tables of an input folder, each a Parquet file or folder named ``<table>.parquet``.
@@ -66,29 +58,10 @@ class Landed:
         """One row per entry of the service's catalog."""
         return self.table("crystal_entries")
 
-    @cached_property
-    def catalog_on_all_cores(self) -> DataFrame:
-        """The catalog for jobs that parse every formula. It is shuffled only if its scan would leave cores idle."""
-        catalog, cores = self.catalog, self.spark.sparkContext.defaultParallelism
-        n_bytes = n_splits = 0
-        for size in files.sizes(self.spark, self._path("crystal_entries")):
-            n_bytes += size
-            n_splits += math.ceil(size / _SMALLEST_SPLIT)
-            if n_splits >= cores:
-                return catalog
-        return catalog.repartition(cores, "id") if n_bytes > _NEGLIGIBLE else catalog
-
-    @cached_property
-    def catalog_is_large(self) -> bool:
-        """Whether reducing each distinct formula once saves more than joining the results back costs."""
-        sizes = files.sizes(self.spark, self._path("crystal_entries"))
-        return any(n_bytes >= _LARGE_CATALOG for n_bytes in accumulate(sizes))
-
     @cached_property
     def reduced_catalog(self) -> DataFrame:
         """The catalog with ``reduced_formula``."""
-        entries = self.catalog if self.catalog_is_large else self.catalog_on_all_cores
-        return with_reduced_formula(entries, self.elements, per_spelling=self.catalog_is_large)
+        return per_spelling(with_reduced_formula, self.catalog, self.elements)
 
     @cached_property
     def elements(self) -> PeriodicTable:
@@ -132,6 +105,11 @@ class Landed:
         """One answer per attempt to download a CIF, an image or an XY export."""
         return self.table("artifact_responses")
 
+    def current_ledger(self, workspace: str | None) -> DataFrame:
+        """The IDs recorded so far: those of the workspace's ledger once it has one, and else the landed ones."""
+        saved = Workspace(self.spark, workspace).ledger() if workspace else None
+        return saved.ids() if saved and saved.exists() else self.ledger
+
     def table(self, name: str) -> DataFrame:
         """Read a table with its declared schema."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(files.verbatim(self._path(name)))

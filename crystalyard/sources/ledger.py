@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crystalyard.operators.skew import fits_broadcast
+from crystalyard.session import checkpoint
 from crystalyard.sources import files
 from crystalyard.sources.versions import Versions
 
@@ -27,6 +29,17 @@ def ledger_ids(lines: DataFrame) -> DataFrame:
     return ledger_entries(lines).distinct()
 
 
+def unrecorded(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """The checkpointed rows whose ``id`` is on none of a ledger's lines.
+
+    For a small batch the ledger is only scanned: the batch's IDs go to it, and those found come back.
+    """
+    ids, entries = rows.select("id"), ledger_entries(lines)
+    if fits_broadcast(ids):
+        return rows.join(F.broadcast(entries.join(F.broadcast(ids), "id", "left_semi").distinct()), "id", "left_anti")
+    return rows.join(entries.distinct(), "id", "left_anti")
+
+
 class Ledger:
     """A ledger that jobs can append to and replace."""
 
@@ -52,9 +65,12 @@ class Ledger:
 
     def record(self, ids: DataFrame) -> None:
         """Append those of the distinct ``ids`` that the ledger lacks, so a repeat adds nothing."""
-        new_ids = ids.select("id").join(self.ids(), "id", "left_anti")
+        self.append(unrecorded(checkpoint(ids.select("id")), self.lines()))
+
+    def append(self, pending: DataFrame) -> None:
+        """Append distinct IDs that are known to be unrecorded, without reading the ledger."""
         with self.versions.create(covers_from=None) as folder:
-            _write_lines(new_ids.toDF("line"), folder)
+            _write_lines(pending.selectExpr("id AS line"), folder)
         self.versions.fold(lambda folders, target: _write_lines(read_ledger_lines(self.spark, *folders), target))
 
     def replace(self, lines: DataFrame) -> None:

@@ -11,6 +11,7 @@ from crystalyard.sources.artifact_store import ArtifactStore
 from crystalyard.sources.dataset_csv import DatasetArchive
 from crystalyard.sources.ledger import Ledger
 from crystalyard.sources.versions import KeyedTable, Snapshots
+from crystalyard.sources.work_queue import WorkQueue
 
 
 class Workspace:
@@ -29,13 +30,21 @@ class Workspace:
             raise ValueError(f"{name!r} points outside the workspace")
         return f"{self.folder.rstrip('/')}/{name}"
 
-    def ledger(self, first_lines: DataFrame | None = None, name: str = "ledger") -> Ledger:
-        """A text list of IDs, which starts as ``first_lines`` if it does not exist yet."""
-        ledger = Ledger(self.spark, self.path(name))
+    def within(self, name: str) -> Workspace:
+        """A subfolder with tables and reports of its own."""
+        return Workspace(self.spark, self.path(name))
+
+    def ledger(self, first_lines: DataFrame | None = None) -> Ledger:
+        """The text list of downloaded IDs, which starts as ``first_lines`` if it does not exist yet."""
+        ledger = Ledger(self.spark, self.path("ledger"))
         if first_lines is not None and not ledger.exists():
             ledger.replace(first_lines)
         return ledger
 
+    def work_queue(self) -> WorkQueue:
+        """The IDs that a stream has handed to the downloader."""
+        return WorkQueue(self.spark, self.path("work_queue"))
+
     def artifacts(self) -> ArtifactStore:
         """The stored CIFs, images and XY exports."""
         return ArtifactStore(self.spark, self.path("artifacts"))
@@ -48,9 +57,9 @@ class Workspace:
         """A table that is replaced as a whole."""
         return Snapshots(self.spark, self.path(name))
 
-    def keyed_table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
+    def keyed_table(self, name: str, schema: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> KeyedTable:
         """A table that is updated by key."""
-        return KeyedTable(self.spark, self.path(name), schema, keys)
+        return KeyedTable(self.spark, self.path(name), schema, keys, partition_by)
 
     def report(self, name: str, rows: DataFrame) -> None:
         """Save rows that a job set aside instead of failing, under ``reports/<name>``."""

@@ -10,24 +10,25 @@ from crystalyard.operators.datasets import DATASET_SCHEMA
 from crystalyard.operators.formulas import drop_invalid_formulas, with_reduced_formula
 from crystalyard.operators.properties import ARRIVAL_ORDER, VALUES, attach_ids
 from crystalyard.operators.search import search_hits
+from crystalyard.operators.worklist import distinct_ids
 from crystalyard.plans.artifacts import MANIFEST_COLUMNS
 from crystalyard.session import checkpoint
 from crystalyard.sources.landed import Landed
+from crystalyard.sources.ledger import unrecorded
+from crystalyard.sources.versions import matching
 from crystalyard.sources.workspace import Workspace
 from crystalyard.streaming.runner import CATCH_UP, Pace, run_stream
 
-WORK_QUEUE = "work_queue"
-
 
 def stream_pending_ids(
     spark: SparkSession, data_dir: str, *, workspace: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Queue each found ID that the ledger lacks exactly once, and track how often it is found.
 
-    The queue is a text list in the ledger's format, which a downloader can follow.
+    The queue gains one folder of text files per batch, which a downloader can follow.
     """
     landed, output = Landed(spark, data_dir), Workspace(spark, workspace)
-    queue = output.ledger(name=WORK_QUEUE)
+    queue = output.work_queue()
     schema = "id string, n_hits bigint, first_seen_at timestamp, last_seen_at timestamp"
     table = output.keyed_table("pending_ids", schema, ["id"])
     sightings = (
@@ -40,10 +41,11 @@ def stream_pending_ids(
         )
     )
 
-    def save(changed: DataFrame) -> None:
-        pending = checkpoint(changed).join(landed.ledger, "id", "left_anti")
+    def save(changed: DataFrame, batch: int) -> None:
+        pending = checkpoint(unrecorded(checkpoint(changed), landed.ledger_lines))
+        seen_before = table.load(matching(pending, ["id"]))
+        queue.publish(batch, pending.join(seen_before, "id", "left_anti"))
         table.upsert(pending)
-        queue.record(pending)
 
     run_stream("pending_ids", sightings, save, output, pace)
     return table.load()
@@ -54,14 +56,17 @@ def stream_artifact_store(
 ) -> DataFrame:
     """Store downloads as they land, and record each ID in the ledger once its CIF is stored.
 
-    The store itself says which response is newest, so payloads never enter streaming state.
+    The store itself says which response is newest, so payloads never enter streaming state. The whole
+    store is compared with the ledger once, at the start; a batch then records only its own IDs.
     """
     landed, output = Landed(spark, data_dir), Workspace(spark, workspace)
     ledger, store = output.ledger(landed.ledger_lines), output.artifacts()
+    if store.table.exists():
+        ledger.record(store.structure_ids())
 
-    def save(delivered: DataFrame) -> None:
+    def save(delivered: DataFrame, batch: int) -> None:
         store.upsert(artifacts.latest_artifacts(delivered))
-        ledger.record(store.structure_ids())
+        ledger.record(distinct_ids(delivered.where("kind = 'cif'")))
 
     delivered = artifacts.deliveries(landed.stream("artifact_responses", pace.max_bytes))
     run_stream("artifacts", delivered, save, output, pace)
@@ -88,9 +93,9 @@ def stream_dataset_refresh(
         .agg(F.count("hit").alias("n_hits"), F.max("observed").alias("observed"))
     )
 
-    def save(changed: DataFrame) -> None:
+    def save(changed: DataFrame, batch: int) -> None:
         rows = changed.where("n_hits > 0 AND observed IS NOT NULL").select("id", "observed.*", "n_hits")
-        pending = rows.drop(*ARRIVAL_ORDER).join(landed.ledger, "id", "left_anti")
+        pending = unrecorded(checkpoint(rows.drop(*ARRIVAL_ORDER)), landed.ledger_lines)
         table.upsert(with_reduced_formula(pending, landed.elements))
 
     run_stream("live_dataset", known, save, output, pace)

@@ -12,6 +12,7 @@ from crystalyard.functions.times import DAY, utc_hour
 from crystalyard.operators import follow_ups, sessions
 from crystalyard.operators.properties import accepted_chunks
 from crystalyard.operators.responses import response_outcomes
+from crystalyard.session import checkpoint
 from crystalyard.sources.landed import Landed
 from crystalyard.sources.versions import matching, unchanged
 from crystalyard.sources.workspace import Workspace
@@ -38,7 +39,7 @@ def stream_outcome_counts(
         .groupBy(keys)
         .agg(F.count("*").alias("n"))
     )
-    run_stream("outcome_counts", counts, table.upsert, output, pace)
+    run_stream("outcome_counts", counts, lambda changed, batch: table.upsert(changed), output, pace)
     return table.load().withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("hour_start", "kind")))
 
 
@@ -53,7 +54,7 @@ def stream_download_sessions(
     landed, output = Landed(spark, data_dir), Workspace(spark, workspace)
     table = output.keyed_table("download_activity", sessions.ACTIVITY_SCHEMA, sessions.ACTIVITY_KEY)
     activity = sessions.activity(landed.stream("artifact_responses", pace.max_bytes), SESSION_GAP)
-    run_stream("download_activity", activity, table.upsert, output, pace)
+    run_stream("download_activity", activity, lambda changed, batch: table.upsert(changed), output, pace)
     return sessions.sessions(table.load(), SESSION_GAP)
 
 
@@ -73,14 +74,16 @@ def stream_missing_properties(
         "bigint(NULL) AS response_id", "run_id", "explode(ids) AS id", "received_at"
     )
 
-    def save(events: DataFrame) -> None:
+    def save(events: DataFrame, batch: int) -> None:
+        events = checkpoint(events)
         # Only the alerts of a run and ID that this batch mentions can open or close.
         touched = matching(events, ["run_id", "id"]) if arrivals.exists() else unchanged
+        known = checkpoint(arrivals.load(touched))
         landed_now = follow_ups.arrival_spans(events.where("response_id IS NULL"), PROPERTY_DEADLINE)
-        arrivals.upsert(follow_ups.widened(landed_now, arrivals.load(touched)))
+        spans = known.unionByName(arrivals.upsert(follow_ups.widened(landed_now, known)))
         new = events.where("response_id IS NOT NULL")
         open_alerts = alerts.load(touched).where("open").drop("open")
-        alerts.upsert(follow_ups.alert_changes(new, open_alerts, arrivals.load(touched), PROPERTY_DEADLINE))
+        alerts.upsert(follow_ups.alert_changes(new, open_alerts, spans, PROPERTY_DEADLINE))
 
     run_stream("property_alerts", downloads.union(answered), save, output, pace)
     return alerts.load().where("open").select(_ALERT)

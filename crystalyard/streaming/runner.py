@@ -34,15 +34,17 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def run_stream(name: str, rows: DataFrame, save: Callable[[DataFrame], None], workspace: Workspace, pace: Pace) -> None:
-    """Hand the new or changed ``rows`` of each batch to ``save``, from where the last call stopped.
+def run_stream(
+    name: str, rows: DataFrame, save: Callable[[DataFrame, int], object], workspace: Workspace, pace: Pace
+) -> None:
+    """Hand the new or changed ``rows`` and the number of each batch to ``save``, from where the last call stopped.
 
     After a stop, ``save`` can get its last batch a second time.
     """
     spark = workspace.spark
     writer = (
         rows.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _: save(batch))
+        .foreachBatch(save)
         .option("checkpointLocation", workspace.path(f"stream_progress/{name}"))
     )
     writer = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)

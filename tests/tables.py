@@ -27,6 +27,8 @@ _keys = count(1000)
 
 def scale_dir(scale: str) -> str:
     """The shared tables at a scale such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 

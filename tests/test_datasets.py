@@ -8,11 +8,10 @@ import pytest
 
 from crystalyard.definitions import definition
 from crystalyard.functions.tsv import STRUCTURED_FORMULA, Property
-from crystalyard.plans import artifacts, chemistry, datasets, refresh, runs, worklists
-from crystalyard.sources.landed import Landed
+from crystalyard.plans import datasets, refresh, runs, worklists
 from crystalyard.sources.workspace import Workspace
 from tests.compare import assert_same, csv_records, rows, run_sql
-from tests.tables import at, chunk, download, entry, land, run, search
+from tests.tables import at, chunk, entry, land, run, scale_dir, search
 
 OXYSULFIDE = entry("7", "La2 O2 S", "La+3 O-2 S-2")
 
@@ -33,12 +32,6 @@ def test_a_run_saves_to_its_own_folder_and_replaces_only_if_something_is_pending
     assert [len(csv_records(kept)[1]) for kept in sorted(saved.with_name("_history").iterdir())] == [3, 1]
 
 
-@pytest.mark.parametrize("job", [datasets.build_dataset, datasets.dataset_csv, chemistry.formula_groups])
-def test_a_large_catalog_gives_the_same_results_by_reducing_each_spelling_once(spark, awkward_dir, monkeypatch, job):
-    monkeypatch.setattr(Landed, "catalog_is_large", True)
-    assert_same(job(spark, awkward_dir), run_sql(definition(job.__name__), awkward_dir))
-
-
 def test_a_repeated_search_repeats_its_rows(spark, inbox, workspace):
     built = datasets.build_dataset(
         spark, land(
@@ -68,40 +61,6 @@ def test_which_hits_stay_depends_on_what_arrived(spark, inbox, answer, ledger, e
     assert rows(datasets.build_dataset_from_responses(spark, folder)) == expected
 
 
-def test_a_full_harvest_reports_failures_and_a_second_one_does_only_the_rest(spark, inbox, workspace):
-    folder = land(
-        inbox,
-        ledger=["3"],
-        searches=[search("1 2 3"), search(status=500)],
-        chunks=[chunk({"1": "?", "2": "Fe O"}), chunk({"2": "Cu"}, ids=["2", "1"])],
-        downloads=[download("1"), download("1", "image"), download("2", status=None), download("3")],
-    )
-    without_cif = ("2", 1, None, None, None, False, 1, "FeO")
-    assert rows(artifacts.full_harvest(spark, folder, workspace=workspace)) == [
-        ("1", 1, "cifs/1.cif", "images/1_powder_pattern.jpg", None, True, 0, None),
-        without_cif,
-    ]
-    report = Workspace(spark, workspace).snapshots("reports/unused_responses").load("kind string, problem string")
-    assert rows(report) == [("cif", "network_error"), ("properties", "too_few_rows"), ("search", "http_error")]
-    assert rows(artifacts.full_harvest(spark, folder, workspace=workspace)) == [without_cif]
-
-
-def test_a_harvest_can_be_limited_to_some_searches_and_kinds(spark, inbox, workspace):
-    folder = land(
-        inbox,
-        searches=[search("1"), search("2", anion="S-2")],
-        chunks=[chunk({"1": "Fe O", "2": "Fe S"})],
-        downloads=[download(entry_id, kind) for entry_id in "12" for kind in ("cif", "xy")],
-    )
-    manifest = artifacts.full_harvest(
-        spark, folder, anions=["S-2"], element_counts=[3], kinds=["cif"], workspace=workspace
-    )
-    assert rows(manifest) == [("2", 1, "cifs/2.cif", None, None, True, 1, "FeS")]
-    assert csv_records(Path(workspace, "S-2_elements_3"))[1] == [["2", "902", "Fe S", "FeS"]]
-    with pytest.raises(ValueError, match="element counts"):
-        artifacts.full_harvest(spark, folder, anions=["S-2"])
-
-
 def test_a_custom_list_with_the_formula_reduces_it(spark, inbox, workspace):
     folder = land(inbox, searches=[search("1 2")], chunks=[chunk({"1": "Fe2 O2", "2": "?"})])
     datasets.custom_property_dataset(spark, folder, wanted=[Property("Title"), STRUCTURED_FORMULA], workspace=workspace)
@@ -142,13 +101,29 @@ def test_the_archive_holds_what_each_paths_last_writer_saved(spark, tmp_path, wo
         [(5, "9")] * 2,
     )
     assert [row[1:] for row in rows(runs.lost_dataset_rows(spark, first))] == [("1", "Fe", 1, 2)]
-    assert rows(runs.consolidate_datasets(spark, first, workspace=workspace)) == [("2", 902, "Zn", "Zn", 4, 2, 2)]
+    master = [("1", 901, "Fe", "Fe", 1, 1, 1), ("2", 902, "Zn", "Zn", 4, 2, 2)]
+    assert rows(runs.consolidate_datasets(spark, first, workspace=workspace)) == master
+    assert rows(Workspace(spark, workspace).snapshots("master_dataset").load("id string")) == [("1",), ("2",)]
 
+    earlier_files = {path: path.stat().st_mtime_ns for path in Path(workspace, runs.RUN_ARCHIVE).rglob("*.csv")}
     later = land(tmp_path / "later", runs=[run(6, started_at=at(days=1))], searches=[search("3", run_id=6)])
     runs.run_datasets(spark, later, workspace=workspace)
+    assert (archived("/data"), archived("/b"), archived("/never")) == ([], [(4, "2")], [])
+    assert {path: path.stat().st_mtime_ns for path in Path(workspace, runs.RUN_ARCHIVE).rglob("*.csv")} == earlier_files
+
+    runs.run_datasets(spark, first, workspace=workspace)
+    assert Workspace(spark, workspace).archive(runs.RUN_ARCHIVE).all_runs().count() == 6
     assert (archived("/data"), archived("/b")) == ([], [(4, "2")])
 
 
+def test_consolidating_the_archive_loses_no_id_of_any_run(spark, workspace):
+    runs.run_datasets(spark, scale_dir("sf0.01"), workspace=workspace)
+    every_id = f"""SELECT DISTINCT id FROM ({definition('run_datasets')}) JOIN harvest_runs USING (run_id)
+        WHERE NOT test_mode AND reduced_formula IS NOT NULL"""
+    master = runs.consolidate_datasets(spark, scale_dir("sf0.01"), workspace=workspace)
+    assert_same(master.select("id"), run_sql(every_id, scale_dir("sf0.01")))
+
+
 def test_refreshing_keeps_earlier_rows_and_repeating_it_changes_nothing(spark, tmp_path, workspace):
     refresh.refresh_dataset(spark, land(tmp_path / "first", entries=[OXYSULFIDE, entry("8")]), workspace=workspace)
     later = land(tmp_path / "later", entries=[OXYSULFIDE, entry("8", "Sr Ti O3"), entry("9")], ledger=["7"])
@@ -168,10 +143,12 @@ def test_backfilling_adds_each_usable_row_once(spark, inbox, workspace):
     assert rows(Workspace(spark, workspace).snapshots(refresh.SAVED_DATASET).load("id string")) == [("1",)]
 
 
-def test_requests_are_packed_in_numeric_order(spark, inbox, as_if_large):
+def test_requests_are_packed_and_saved_in_numeric_order(spark, inbox, workspace, as_if_large):
     folder = land(inbox, searches=[search(f"10 {'9' * 30} 7 007 0 9 1{'0' * 30} 7")])
-    assert rows(worklists.property_chunks(spark, folder, size=3)) == [
+    assert rows(worklists.property_chunks(spark, folder, size=3, workspace=workspace)) == [
         (1, 3, "0 007 7"),
         (2, 3, f"9 10 {'9' * 30}"),
         (3, 1, f"1{'0' * 30}"),
     ]
+    saved = Workspace(spark, workspace).snapshots("property_requests").load("chunk_no bigint, ids array<string>")
+    assert rows(saved)[0] == (1, ["0", "007", "7"])

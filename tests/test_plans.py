@@ -7,10 +7,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from crystalyard.operators import artifacts
+from crystalyard.operators import artifacts, skew, worklist
+from crystalyard.operators.datasets import build_dataset
+from crystalyard.operators.properties import newest_properties
+from crystalyard.operators.search import search_hits
 from crystalyard.plans import chemistry, datasets, monitoring, properties, worklists
 from crystalyard.session import checkpoint
 from crystalyard.sources.landed import Landed
+from crystalyard.sources.ledger import ledger_entries, unrecorded
 from tests.compare import physical_plan, unscalable_steps
 
 
@@ -58,3 +62,24 @@ def test_payloads_are_shuffled_once_even_if_the_work_list_cannot_be_broadcast(sp
     pending = checkpoint(worklists.pending_ids(spark, awkward_dir))
     wanted = artifacts.wanted_artifacts(artifacts.deliveries(Landed(spark, awkward_dir).downloads), pending)
     assert physical_plan(wanted).count("Exchange") == 1
+
+
+def test_a_harvest_decodes_its_hits_once_and_shuffles_its_rows_only_to_parse_them(spark, awkward_dir):
+    landed = Landed(spark, awkward_dir)
+    found = worklist.found_ids(search_hits(landed.searches), ledger_entries(landed.ledger_lines))
+    assert physical_plan(found).count("Exchange") == 2
+    plan = physical_plan(build_dataset(checkpoint(found), newest_properties(landed.chunks), landed.elements))
+    assert "search_responses" not in plan and plan.count("Exchange") == 4
+
+
+def test_small_counts_are_expanded_without_a_shuffle(spark):
+    counts = checkpoint(spark.range(1, 9).toDF("n"))
+    (shuffled,) = physical_plan(skew.repeat_rows(counts, "n", piece=500)).split("Exchange")[1:]
+    assert "> 500" in shuffled and "<= 500" not in shuffled
+
+
+def test_a_small_batch_is_compared_with_the_ledger_without_shuffling_the_ledger(spark, awkward_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "200"})
+    batch = checkpoint(spark.range(3).selectExpr("string(id) AS id"))
+    above, below = physical_plan(unrecorded(batch, Landed(spark, awkward_dir).ledger_lines)).split("LeftSemi")
+    assert "ledger_lines" not in above and "ledger_lines" in below and "hashpartitioning" not in below

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crystalyard import session
 from crystalyard.plans import artifacts, worklists
-from crystalyard.sources import versions
+from crystalyard.sources import files, versions
 from crystalyard.sources.artifact_folder import write_artifact_folder
 from crystalyard.sources.dataset_csv import read_dataset_csv, write_dataset_csv
 from crystalyard.sources.ledger import ledger_ids, read_ledger_lines
@@ -24,6 +24,14 @@ from tests.tables import at, download, land
 DATASET = "id string, collection_code bigint, structured_formula string, reduced_formula string"
 
 
+def counted(function, calls: Counter):
+    def counting(*arguments, **options):
+        calls[function.__name__] += 1
+        return function(*arguments, **options)
+
+    return counting
+
+
 def test_csv_keeps_every_text_for_spark_and_for_other_readers(spark, workspace):
     rng = random.Random(2)
     texts = [
@@ -118,6 +126,31 @@ def test_folding_rewrites_each_change_only_once_per_tier(spark, workspace, monke
     assert max(rewrites.values()) == 3
 
 
+def test_current_versions_are_found_without_visiting_the_past(spark, workspace, monkeypatch):
+    history = versions.Versions(spark, workspace)
+    # A long history whose folders the storage has already expired.
+    Path(workspace, "_claims").mkdir(parents=True)
+    for number in range(1, 1001):
+        Path(workspace, "_claims", str(number)).touch()
+    for covers_from in (0, None):
+        with history.create(covers_from):
+            pass
+
+    calls = Counter()
+    for name in ("exists", "names_in"):
+        monkeypatch.setattr(files, name, counted(getattr(files, name), calls))
+    assert history.current() == [f"{workspace}/version=1001", f"{workspace}/version=1002"]
+    assert calls["names_in"] == 2 and calls["exists"] < 40
+
+
+def test_exported_files_are_described_as_they_lie_in_the_folder(spark, inbox, workspace):
+    folder = land(inbox, downloads=[download("007"), download("7", "xy", body=None)])
+    manifest = artifacts.export_artifact_folder(spark, folder, workspace=workspace)
+    assert Path(workspace, "files/cifs/007.cif").read_bytes() == b"cif 007\n"
+    Path(workspace, "files/cifs/007.cif").write_bytes(b"cut")
+    assert rows(manifest.select("path", "n_bytes")) == [("cifs/007.cif", 3), ("xy_exports/7_xy_export.csv", 0)]
+
+
 def test_the_store_keeps_bytes_and_only_newer_downloads_replace_them(spark, tmp_path, workspace):
     first = [
         download("007", body="é\r\n"),
