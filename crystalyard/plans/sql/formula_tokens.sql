@@ -1,8 +1,11 @@
--- The tokens of every formula in the catalog or in a property answer, with their bracket depth.
--- uses: property_rows
+-- The tokens of every formula in the catalog, a property answer or a CIF, with their bracket depth.
+-- uses: property_rows, structure_tags
 WITH split AS (
   SELECT structured_formula, regexp_extract_all(structured_formula, '[A-Za-z][a-z]*|[0-9.]+|[^\s\v]') AS tokens
-  FROM (SELECT structured_formula FROM crystal_entries UNION SELECT structured_formula FROM property_rows)
+  FROM (
+    SELECT structured_formula FROM crystal_entries UNION SELECT structured_formula FROM property_rows
+    UNION SELECT value FROM structure_tags WHERE tag = '_chemical_formula_structural'
+  )
 ), typed AS (
   SELECT *,
     CASE
