@@ -27,14 +27,14 @@ CAPACITY = 4096
 
 # Half of the bytes of ids are zeros, and small batches leave a worker's memory to the encoder.
 _WHILE_TOKENIZING = {"spark.sql.parquet.compression.codec": "zstd", "spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
-_ISLANDS = "pool long, island long, sizes array<long>, genomes array<array<long>>, cost array<long>"
+_ISLANDS = "pool long, island long, sizes array<long>, genomes array<array<long>>, cost array<long>, emptiest long"
 
 
 @dataclass(frozen=True)
 class Search:
     """How hard to look for a packing. Each island has ``offspring`` births per epoch.
 
-    A pool wastes about half a sequence by rounding, so larger pools pack tighter and evolve more slowly.
+    Larger pools offer more ways to fill a sequence, and evolve more slowly.
     """
 
     pool_size: int = 8192
@@ -85,23 +85,18 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacity:
 def pack_items(items: DataFrame, capacity: int = CAPACITY, search: Search = Search()) -> DataFrame:
     """Give each unique ``item``, whose ``length`` is 1 to ``capacity``, a ``sequence_id`` and an ``offset``.
 
-    A sequence is named by its smallest item and filled without gaps from 0. Items should be stored
-    rows, because they are read three times.
+    A sequence is named by its smallest item and filled without gaps from 0. Each pool ends with about
+    half a sequence unused, so the emptiest sequences of all pools are pooled again, for as long as that
+    leaves fewer pools. Items should be stored rows, because they are read three times.
     """
-    short = items.where(F.col("length") < capacity)
-    n_pools = max(math.ceil(short.count() / search.pool_size), 1)
-    pools = spill(
-        short.groupBy(F.pmod(F.xxhash64("item"), F.lit(n_pools)).alias("pool"))
-        .agg(F.sort_array(F.collect_list(F.struct("length", "item"))).alias("members"))
-        .selectExpr("pool", "members.item AS items", "cast(members.length AS array<long>) AS sizes")
-    )
-    sequence = Window.partitionBy("pool", "genome").orderBy("item").rowsBetween(Window.unboundedPreceding, 0)
-    packed = (
-        pools.join(_best_genomes(pools, capacity, search), "pool")
-        .select("pool", F.inline(F.arrays_zip("items", "sizes", "genome")).alias("item", "length", "genome"))
-        .select("item", F.min("item").over(sequence), F.sum("length").over(sequence) - F.col("length"))
-    )
-    return items.where(F.col("length") >= capacity).selectExpr("item", "item AS sequence_id", "0L AS offset").union(packed)
+    done = items.where(F.col("length") >= capacity).selectExpr("item", "item AS sequence_id", "0L AS offset")
+    waiting, pools_before = items.where(F.col("length") < capacity), math.inf
+    while True:
+        placed, n_pools = _pack_in_pools(waiting, capacity, search)
+        if not 1 < n_pools < pools_before:
+            return done.union(placed.select(done.columns))
+        placed, pools_before = spill(placed), n_pools
+        done, waiting = done.union(placed.where("NOT in_emptiest").select(done.columns)), placed.where("in_emptiest")
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -112,6 +107,25 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     return sequences.selectExpr("sequence_id", joined, "parts.doc_id AS doc_ids", "parts.offset AS offsets")
 
 
+def _pack_in_pools(items: DataFrame, capacity: int, search: Search) -> tuple[DataFrame, int]:
+    """Each item with its place and whether that is ``in_emptiest`` sequence of its pool, and the number of pools."""
+    n_pools = max(math.ceil(items.count() / search.pool_size), 1)
+    pools = spill(
+        items.groupBy(F.pmod(F.xxhash64("item"), F.lit(n_pools)).alias("pool"))
+        .agg(F.sort_array(F.collect_list(F.struct("length", "item"))).alias("members"))
+        .selectExpr("pool", "members.item AS items", "cast(members.length AS array<long>) AS sizes")
+    )
+    sequence = Window.partitionBy("pool", "genome")
+    columns = {
+        "sequence_id": F.min("item").over(sequence),
+        "offset": F.sum("length").over(sequence.orderBy("item")) - F.col("length"),
+    }
+    placed = pools.join(_best_genomes(pools, capacity, search), "pool").select(
+        "pool", "emptiest", F.inline(F.arrays_zip("items", "sizes", "genome")).alias("item", "length", "genome")
+    )
+    return placed.withColumns(columns | {"in_emptiest": F.expr("genome = emptiest")}), n_pools
+
+
 def _best_genomes(pools: DataFrame, capacity: int, search: Search) -> DataFrame:
     ship_package(pools.sparkSession)
     every_island = f"explode(sequence(0L, {search.islands - 1}L)) AS island"
@@ -121,7 +135,8 @@ def _best_genomes(pools: DataFrame, capacity: int, search: Search) -> DataFrame:
         elite = f"struct((island + 1) % {search.islands} AS island, slice(genomes, 1, 1) AS genomes)"
         travellers = islands.selectExpr("pool", f"inline(array(struct(island, genomes), {elite}))", "sizes")
         islands = _epoch(travellers, capacity, search, epoch)
-    return islands.groupBy("pool").agg(F.expr("min_by(genomes[0], struct(cost, island)) AS genome"))
+    best = F.expr("min_by(struct(genomes[0] AS genome, emptiest), struct(cost, island)) AS best")
+    return islands.groupBy("pool").agg(best).select("pool", "best.*")
 
 
 def _epoch(arrivals: DataFrame, capacity: int, search: Search, epoch: int) -> DataFrame:
@@ -134,7 +149,7 @@ def _epoch(arrivals: DataFrame, capacity: int, search: Search, epoch: int) -> Da
         genomes = sorted((one.values.to_numpy() for row in rows["genomes"] for one in row), key=np.ndarray.tobytes)
         fittest = island.evolve(genomes or island.founders(search.population), search.population, search.offspring)
         state = {"pool": pool, "island": number, "sizes": sizes, "genomes": fittest, "cost": island.cost(fittest[0])}
-        return pa.Table.from_pylist([state])
+        return pa.Table.from_pylist([state | {"emptiest": np.bincount(fittest[0], sizes).argmin()}])
 
     dealt = arrivals.repartition(task_count(arrivals.sparkSession), "pool", "island")
     return dealt.groupBy("pool", "island").applyInArrow(evolve, _ISLANDS)

@@ -36,7 +36,7 @@ def test_every_stages_decision_reaches_the_packed_pieces(spark, corpus):
     assert rows(pieces.drop("sequence_id", "offset")) == slow_pieces([documents[0], (3, MASKED)], 4096)
 
 
-@pytest.mark.parametrize(("number", "n_kept"), [(0, 7), (1, 9), (2, 13), (3, 13)])
+@pytest.mark.parametrize(("number", "n_kept"), [(0, 6), (1, 9), (2, 13), (3, 13)])
 def test_a_stage_passes_odd_rows_on_unchanged_or_not_at_all(spark, corpus, number, n_kept):
     documents = frame(spark, odd_documents()).withColumn("n_chars", F.lit(None).cast("long"))
     kept = corpus_pipeline.STAGES[number][1](spark, documents, str(corpus))

@@ -76,6 +76,12 @@ def test_evolution_on_islands_beats_best_fit_decreasing_and_repeats_itself(spark
     assert count_sequences([(key, offset, sizes[item]) for item, key, offset in first], 1000) <= greedy - 4
 
 
+def test_the_leftovers_of_all_pools_share_sequences(spark):
+    items = spark.range(200).selectExpr("id AS item", "10L AS length")
+    placed = packing.pack_items(items, 100, Search(pool_size=30, epochs=1))
+    assert count_sequences(rows(placed.selectExpr("sequence_id", "offset", "10")), 100) == 20
+
+
 def test_crossover_gives_valid_packings_and_never_beats_the_lower_bound():
     rng = np.random.default_rng(3)
     for _ in range(200):
