@@ -34,7 +34,11 @@ LINES_PER_BLOCK = 256
 
 _PLACE = "struct<filename: string, offset: long, length: long>"
 _CAPTURE = f"url string, page_id long, record {_PLACE}, original {_PLACE}"
-_URL = r"(?s)^(?:[A-Za-z][A-Za-z0-9+.-]*://)?(?:[^/?#]*@)?([^/?#]*?)(?::(?:80|443)|(:[0-9]+))?(?=[/?#]|\z)([^?#]*)\??([^#]*)"
+# After the scheme and user, the groups are the host, an unusual port, the path and the query.
+_URL = (
+    r"^(?:[A-Za-z][A-Za-z0-9+.-]*://)?(?:[^/?#]*@)?"
+    r"([^/?#]*?)(?::(?:80|443)|(:[0-9]+))?(?=[/?#]|\z)([^?#]*)\??([^#]*)"
+)
 _ROWS_PER_BATCH = 4096
 
 
@@ -91,7 +95,8 @@ def find_domains(domains: DataFrame, folder: str) -> DataFrame:
     """Every capture from some ``domain`` or its subdomains, on any port, once."""
     hosts = domains.select(F.substring_index(url_key(F.col("domain")), ")", 1).alias("host")).distinct()
     followed = hosts.selectExpr("host", "explode(array(')', ',', ':')) AS mark")
-    return _search(followed.selectExpr("host || mark AS low", "host || char(ascii(mark) + 1) AS high"), folder).distinct()
+    ranges = followed.selectExpr("host || mark AS low", "host || char(ascii(mark) + 1) AS high")
+    return _search(ranges, folder).distinct()
 
 
 def _search(ranges: DataFrame, folder: str) -> DataFrame:
@@ -103,7 +108,7 @@ def _search(ranges: DataFrame, folder: str) -> DataFrame:
     parts = spark.sparkContext.broadcast(sorted((first.encode(), last.encode(), name) for first, last, name in listed))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        routed = ((name, low, high) for low, high in _rows(batches) for *_, name in _overlapping(parts.value, low, high))
+        routed = ((name, *span) for span in _rows(batches) for *_, name in _overlapping(parts.value, *span))
         return _batches(routed, ["part", "low", "high"])
 
     def search_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

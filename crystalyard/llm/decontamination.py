@@ -57,12 +57,12 @@ class Criteria:
 def find_leaks(documents: DataFrame, items: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
     """One row per document and test item that leaked into it, with the best BM25 score and the overlaps.
 
-    ``items`` has ``item_id`` and either ``question`` and ``answer``, or one ``text``. A text's
+    ``items`` has ``item_id`` and one ``text`` or, failing that, ``question`` and ``answer``. A text's
     question ends at its last question mark; without one, its last quarter counts as the answer. An
     overlap is null if the item lacks that part. Null parts are empty, repeated items count once, and
     items of fewer than three words have no term and match nothing. Documents are searched whole,
     however long. Null and empty ones are clean, repeated ones are each reported, and no item is
-    preferred to another.
+    preferred to another. Other columns are ignored, and if either table is empty there are no rows.
     """
     passes = (documents.select("doc_id", F.inline(leaks)) for leaks in _leak_columns(items, criteria))
     return reduce(DataFrame.union, passes)
@@ -81,8 +81,8 @@ class ItemMatcher:
     def __init__(self, items: Sequence[Row], criteria: Criteria):
         self._criteria, self._numbers, self._items = criteria, {}, []
         for item_id, question, answer in items:
-            asked = folded_words(question)
-            words = [self._numbers.setdefault(word, len(self._numbers) + 1) for word in asked + folded_words(answer or "")]
+            asked, answered = folded_words(question), folded_words(answer or "")
+            words = [self._numbers.setdefault(word, len(self._numbers) + 1) for word in asked + answered]
             n_asked = len(asked) - (len(asked) // 4 if answer is None else 0)
             self._items.append((item_id, np.array(words, np.int64), n_asked))
         if len(self._numbers) >> _WORD_BITS:
@@ -153,7 +153,7 @@ class ItemMatcher:
 def _leak_columns(items: DataFrame, criteria: Criteria) -> Iterator[Column]:
     """For each index that the items need, the array of the leaks that it finds in ``text``."""
     spark, parts = items.sparkSession, _questions_and_answers(items).distinct()
-    (n_bytes,) = parts.selectExpr(f"sum(octet_length(concat_ws('', question, answer)) + {_ITEM_OVERHEAD_BYTES})").first()
+    (n_bytes,) = parts.agg(F.sum(F.octet_length(F.concat_ws("", "question", "answer")) + _ITEM_OVERHEAD_BYTES)).first()
     n_indexes = math.ceil((n_bytes or 1) / criteria.index_bytes)
 
     def leaks_in(number: int) -> Column:

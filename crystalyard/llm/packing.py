@@ -51,7 +51,9 @@ def pack_documents(
     """One row per piece of ``cut_pieces``, with the ``sequence_id`` and the ``offset`` at which it is placed.
 
     A null or empty text is a piece that holds the end id alone. Repeated rows are each packed, under
-    the same ``doc_id``. The search is seeded, so the same files and settings give the same packing.
+    the same ``doc_id``, which may be null. The search is seeded and ties go by the order of the rows, so
+    the same files and settings give the same packing. Other columns are ignored, and an empty table
+    gives no pieces.
     """
     pieces = cut_pieces(documents, tokenizer_path, end_id, capacity)
     with default_settings(documents.sparkSession, _WHILE_TOKENIZING):

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from string import whitespace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,7 +65,8 @@ def rule_ledger(documents: DataFrame, carry: Sequence[str] = ("doc_id",)) -> Dat
 
     Words are runs of anything but ASCII white space, and only lines with a word count. A null or
     empty text measures zero throughout and fails ``too_short`` alone. Texts of any length are
-    measured whole, each within its row, so repeated rows give repeated ledger rows.
+    measured whole, each within its row, so repeated rows give repeated ledger rows. A measurement right
+    at a rule's limit passes. Other columns are ignored, and an empty table gives an empty ledger.
     """
     return _with_failures(documents.select(*carry, _measurements().alias("measured")).select(*carry, "measured.*"))
 
@@ -113,14 +115,15 @@ def _measurements() -> Column:
     def whole_words(pattern: str) -> str:
         return matches(f"(?<![^{_SPACE}]){pattern}(?![^{_SPACE}])")
 
-    sentence_end = literal(rf"""[.!?…。！？]["'”»)]?[{_SPACE}]*$""")
+    line_end = f"right(btrim(line, {literal(whitespace)}), 2)"
+    sentence_end = literal(r"""[.!?…。！？]["'”»)]?\z""")
     counts = {
         "n_words": "size(words)",
         "word_chars": "length(concat_ws('', words))",
         "n_symbols": matches("[#*$%&|<>]"),
         "n_lines": "size(lines)",
         "n_dup_lines": "size(lines) - size(array_distinct(lines))",
-        "n_unfinished_lines": f"size(filter(lines, line -> right(rtrim(line), 4) NOT RLIKE {sentence_end}))",
+        "n_unfinished_lines": f"size(filter(lines, line -> {line_end} NOT RLIKE {sentence_end}))",
         "n_repeat_words": f"if(size(words) > {REPEAT_WINDOW}, {_words_in_repeated_windows()}, 0)",
         "n_letterless_words": whole_words(rf"[^\p{{L}}{_SPACE}]++"),
         "n_shouted_words": whole_words(rf"\p{{Lu}}{{2}}[^\p{{Ll}}{_SPACE}]*+"),

@@ -112,7 +112,8 @@ def unigram_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per contaminated document and benchmark item in it: the retrieval score and the verified overlap."""
-    leaks = decontamination.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    documents, items = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    leaks = decontamination.find_leaks(documents, items)
     return leaks.select("doc_id", F.lit(True).alias("contaminated"), *leaks.columns[1:])
 
 

@@ -115,7 +115,8 @@ def find_secrets(documents: DataFrame, model: RandomnessModel) -> DataFrame:
     Places count code points from 0, and ``end`` is exclusive. An ``assign`` span begins at its
     keyword, and ``value_start`` at the secret itself. Spans of different kinds may overlap, but the
     model does not report again what a pattern found. A null or empty text has no spans. Each text is
-    scanned whole within its row, in time close to linear, so repeated rows get equal spans.
+    scanned whole within its row, in time close to linear, so repeated rows get equal spans. A column
+    that is already named ``secrets`` is replaced, and an empty table stays empty.
     """
     return documents.withColumn("secrets", once(F.expr(let(body=TEXT, result=_spans(model)))))
 
@@ -177,7 +178,8 @@ def _matches(pattern: str) -> str:
     located = let(
         gaps=f"split(body, {literal(pattern)})",
         strides="transform(matched, (found, k) -> length(gaps[k]) + length(found))",
-        result=f"zip_with(matched, {_running('strides', 'try_add')}, (found, end) -> struct(found AS found, end AS end))",
+        ends=_running("strides", "try_add"),
+        result="zip_with(matched, ends, (found, end) -> struct(found AS found, end AS end))",
     )
     return let(
         matched=f"regexp_extract_all(body, {literal(pattern)}, 0)", result=f"if(size(matched) = 0, array(), {located})"

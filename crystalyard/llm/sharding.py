@@ -77,7 +77,8 @@ def assign_shards(rows: DataFrame, tree: Sequence[Leaf], key: str = "doc_id") ->
 
     Rows with equal or null keys share a shard and still get a slot each; their contents decide the
     order. Texts are only carried along, whatever they hold. Slots come from sorted ranges of equal
-    size, so neither a shard nor a repeated key passes through one task.
+    size, so neither a shard nor a repeated key passes through one task. Columns that already have one
+    of the four names are replaced, and an empty table stays empty.
     """
     placed = boxed(rows.drop(*_LEVELS, "slot"), place=once(placement(F.col(key), tree))).select(
         "row", "place.*", F.xxhash64(F.col("row").cast("string")).alias("content"), F.spark_partition_id().alias("salt")
@@ -95,8 +96,9 @@ def write_shards(assigned: DataFrame, folder: str) -> None:
 
 def movement(rows: DataFrame, before: Sequence[Leaf], after: Sequence[Leaf], key: str = "doc_id") -> DataFrame:
     """How many rows a change of the tree would move, per ``from_shard`` and ``to_shard``."""
-    trip = [placement(F.col(key), before).shard.alias("from_shard"), placement(F.col(key), after).shard.alias("to_shard")]
-    return rows.groupBy(*trip).agg(F.count("*").alias("n_rows")).where("from_shard != to_shard")
+    source, target = (placement(F.col(key), tree).shard for tree in (before, after))
+    trips = rows.groupBy(source.alias("from_shard"), target.alias("to_shard"))
+    return trips.agg(F.count("*").alias("n_rows")).where("from_shard != to_shard")
 
 
 def _children(leaves: Sequence[Leaf], levels: Sequence[str]) -> str:

@@ -45,7 +45,8 @@ def near_duplicate_groups(
     A group holds all documents that a chain of fingerprints within ``max_distance`` bits connects,
     and is named by its smallest ``doc_id``, which is null only if all are. Texts count whole,
     however long. Null, empty and blank ones have fingerprint 0 and link like any other. Repeated
-    rows stay, in one group; different texts under one ``doc_id`` are not linked by it.
+    rows stay, in one group; different texts under one ``doc_id`` are not linked by it. Other columns
+    are ignored, and an empty table gives no rows.
     """
     hashed = fingerprint(documents.sparkSession, shingle_words).alias("fingerprint")
     rows = spill(documents.select("doc_id", hashed, F.monotonically_increasing_id().alias("row_id")))
@@ -72,7 +73,7 @@ def fingerprint(spark: SparkSession, shingle_words: int = SHINGLE_WORDS) -> Colu
     """The 64-bit SimHash of ``text``: the bits that are set in over half of its shingles' XXH64 hashes.
 
     Words are runs of anything but ASCII white space, with A-Z in lower case. Repeated shingles count
-    each time, and a text shorter than a shingle is one.
+    each time, and a text shorter than a shingle is one. A tied bit is 0.
     """
     compute = text_function(spark, partial(_fingerprints, shingle_words), "long")
     return compute(F.expr(TEXT).cast("binary"))

@@ -119,7 +119,8 @@ def count_tokens(documents: DataFrame, model: UnigramModel, carry: Sequence[str]
 
     Null and empty texts count 0. Texts and pre-tokens of any length count whole, in linear time.
     Equally likely segmentations go to the one with fewer tokens, so repeated texts always agree.
-    Each task builds its tries from its own rows, and nothing is shuffled.
+    Each task builds its tries from its own rows, and nothing is shuffled. Other columns are ignored,
+    and an empty table gives no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
@@ -136,7 +137,7 @@ def count_tokens(documents: DataFrame, model: UnigramModel, carry: Sequence[str]
 
 
 def pretoken_table(documents: DataFrame, model: UnigramModel) -> DataFrame:
-    """Every distinct ``pretoken`` of the corpus with its ``occurrences`` and ``n_tokens``: where a vocabulary fits badly.
+    """Every distinct ``pretoken`` with its ``occurrences`` and ``n_tokens``: where a vocabulary fits badly.
 
     Pre-tokens are counted within tasks first, and then sorted into ranges, which share the most prefixes.
     """

@@ -79,7 +79,8 @@ def write_token_files(
 
     A null or empty text is the end id alone, and a long one spans as many chunks as it needs. Null
     IDs come last. Rows with one ``doc_id`` are all written, ordered by a hash of their texts, and
-    may be split over files. An empty table gives an empty manifest. The folder must be new.
+    may be split over files. Other columns are ignored, and an empty table gives an empty manifest.
+    The folder must be new.
     """
     spark = documents.sparkSession
     if plane_bits not in (1, 8):

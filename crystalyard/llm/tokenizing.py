@@ -63,8 +63,9 @@ class Encoder:
         self._words = pa.array([], pa.binary())
         self._ids, self._bounds = np.empty(0, ID_TYPE), np.zeros(1, np.int64)
         probe, bounds = bytes_of(pa.array([_PROBE]))
-        whole, in_words = (self._ask_library(binary_column(probe, cuts)) for cuts in (bounds, _word_bounds(probe, bounds)))
-        self._may_cut = np.array_equal(whole[0], in_words[0])
+        whole, _ = self._ask_library(binary_column(probe, bounds))
+        in_words, _ = self._ask_library(binary_column(probe, _word_bounds(probe, bounds)))
+        self._may_cut = np.array_equal(whole, in_words)
 
     @cached_property
     def largest_id(self) -> int:

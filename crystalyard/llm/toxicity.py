@@ -20,12 +20,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
 from crystalyard.llm.corpus import TEXT, bounded_sample
 from crystalyard.llm.neighbours import BlockMaxIndex, SparseVector
-from crystalyard.llm.workers import folded_words, text_function
+from crystalyard.llm.workers import arrow_type, folded_words, text_function
 from crystalyard.session import spill, task_count
 
 _STEM_LENGTHS = range(3, 10)
@@ -54,13 +52,14 @@ class Settings:
 
 
 def toxicity_scores(documents: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """One row per document: ``doc_id``, a ``score`` from 0 to 1, the ``terms`` found and the neighbours as ``evidence``.
+    """Per document: ``doc_id``, a ``score`` from 0 to 1, the ``terms`` found and the neighbours as ``evidence``.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Its rows with a null are ignored, and an ID with
     both labels is toxic. Document frequencies come from all documents. A score depends on the whole
     text and on nothing else, so repeated texts score alike, and ties between neighbours go by their
     contents. Texts without any term, null and empty ones included, have no evidence and the lowest
-    score. Without toxic examples every score is 0.
+    score. Without toxic examples every score is 0. Other columns are ignored, and an empty table of
+    documents gives no rows.
     """
     spark, examples = documents.sparkSession, _examples(documents, labels, settings.max_examples)
     vocabulary, known_to_fold = _select_terms(examples, settings)
@@ -70,7 +69,7 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, settings: Settings
     sample = examples.select(counted, "toxic", "fold", "doc_id").collect()
     voters = spark.sparkContext.broadcast(Electorate(sample, idf, settings))
     slope, intercept = _calibrate(sample, idf, known_to_fold, settings)
-    verdict_type = to_arrow_type(DataType.fromDDL(_VERDICT))
+    verdict_type = arrow_type(_VERDICT)
 
     def judge(all_counts: pa.Array) -> pa.Array:
         ballots = map(voters.value.vote, all_counts.to_pylist())

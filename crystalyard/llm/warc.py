@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from crystalyard.llm.capture_index import escaped_url, write_index
 from crystalyard.llm.corpus import HOT_GROUP_ROWS
-from crystalyard.llm.workers import SLICE_BYTES, create_file, open_file, ship_package, slices
+from crystalyard.llm.workers import SLICE_BYTES, arrow_type, create_file, open_file, ship_package, slices
 from crystalyard.operators.skew import fits_broadcast, salted_lookup
 from crystalyard.session import spill, task_count
 from crystalyard.sources import files
@@ -31,13 +31,8 @@ MIN_REVISIT_BYTES = 100
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _NO_URL = "urn:x-page:no-url"
 _EXTENT_BYTES = 1 << 18
-_WRITTEN = pa.schema(
-    dict.fromkeys(("url", "record_id", "source_id", "filename"), pa.string())
-    | dict.fromkeys(("page_id", "offset", "length"), pa.int64())
-)
-_READ = pa.schema(
-    dict(page_id=pa.int64(), url=pa.string(), record_type=pa.string(), refers_to=pa.int64(), payload=pa.binary())
-)
+_WRITTEN = "url string, record_id string, source_id string, filename string, page_id long, offset long, length long"
+_READ = "page_id long, url string, record_type string, refers_to long, payload binary"
 
 
 def write_archive(
@@ -48,29 +43,29 @@ def write_archive(
     The payload is the whole HTML in UTF-8, and empty for null. Of equal payloads with at least
     ``min_revisit_bytes``, the one with the smallest ``page_id`` is a response and the others revisit
     it. Null IDs rank last and URLs break ties; rows that repeat the winner exactly are responses too.
-    A page without a URL is stored and found under null. Other columns are ignored, and an empty
-    table gives an archive without records. ``captured_at`` defaults to now.
+    URLs are stored as ``escaped_url`` gives them, and a page without one is found under null. Other
+    columns are ignored, and an empty table gives an archive without records. ``captured_at`` defaults
+    to now.
     """
     spark = pages.sparkSession
     if files.exists(spark, posixpath.join(folder, "index")):
         raise FileExistsError(f"{folder} already holds an archive")
     ship_package(spark)
     uri, moment = files.arrow_uri(spark, folder), (captured_at or datetime.now()).astimezone(UTC)
-    date = f"{moment:%Y-%m-%dT%H:%M:%SZ}"
+    date, schema = f"{moment:%Y-%m-%dT%H:%M:%SZ}", pa.schema(arrow_type(_WRITTEN))
 
     def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
         name = f"part-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.warc.gz"
         with create_file(f"{uri}/{name}") as file:
-            for some in (batch[rows].to_pylist() for batch in chain([first], batches) for rows in slices(batch["payload"])):
-                for page in some:
+            for batch in (batch[rows] for batch in chain([first], batches) for rows in slices(batch["payload"])):
+                for page in (some := batch.to_pylist()):
                     member = gzip.compress(_record(page, date), compresslevel=5, mtime=0)
                     page.update(filename=name, offset=file.tell(), length=file.write(member))
-                yield pa.RecordBatch.from_pylist(some, _WRITTEN)
+                yield pa.RecordBatch.from_pylist(some, schema)
 
-    located = "url string, record_id string, source_id string, filename string, page_id long, offset long, length long"
-    written = spill(_with_originals(pages, min_revisit_bytes, date).mapInArrow(write_file, located))
+    written = spill(_with_originals(pages, min_revisit_bytes, date).mapInArrow(write_file, _WRITTEN))
     write_index(_captures(written), folder, moment)
 
 
@@ -82,7 +77,7 @@ def read_captures(captures: DataFrame, folder: str) -> DataFrame:
     """
     spark = captures.sparkSession
     ship_package(spark)
-    uri = files.arrow_uri(spark, folder)
+    uri, schema = files.arrow_uri(spark, folder), pa.schema(arrow_type(_READ))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         archive = lru_cache(maxsize=16)(lambda filename: open_file(f"{uri}/{filename}"))
@@ -98,15 +93,15 @@ def read_captures(captures: DataFrame, folder: str) -> DataFrame:
                 _, payload = record_at(**capture["original"])
             pages.append(_page(fields, payload))
             if (n_bytes := n_bytes + len(payload) + capture["record"]["length"]) >= SLICE_BYTES:
-                yield pa.RecordBatch.from_pylist(pages, _READ)
+                yield pa.RecordBatch.from_pylist(pages, schema)
                 pages, n_bytes = [], 0
-        yield pa.RecordBatch.from_pylist(pages, _READ)
+        yield pa.RecordBatch.from_pylist(pages, schema)
 
     return (
         captures.select("record", "original")
         .repartition(task_count(spark), "record.filename", F.expr(f"record.offset DIV {_EXTENT_BYTES}"))
         .sortWithinPartitions("record.filename", "record.offset")
-        .mapInArrow(fetch, "page_id long, url string, record_type string, refers_to long, payload binary")
+        .mapInArrow(fetch, _READ)
     )
 
 
@@ -144,7 +139,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int, date: str) -> Data
 
 def _captures(written: DataFrame) -> DataFrame:
     """Index entries: where each ``record`` lies, and for revisits also where the ``original`` does."""
-    located = written.selectExpr("url", "page_id", "record_id", "source_id", "struct(filename, offset, length) AS record")
+    located = written.withColumn("record", F.struct("filename", "offset", "length"))
     responses, revisits = located.where("source_id IS NULL"), located.where("source_id IS NOT NULL")
     places = responses.groupBy(F.col("record_id").alias("source_id")).agg(F.min("record").alias("original"))
     resolved = salted_lookup(revisits, places, ["source_id"], min_rows=HOT_GROUP_ROWS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import posixpath
 import re
+import threading
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
@@ -24,6 +25,7 @@ from crystalyard.sources import files
 
 _PACKAGE = Path(__file__).parent.parent
 _ARCHIVE = f"{_PACKAGE.name}-sources.zip"
+_SHIPPING = threading.Lock()
 _WORD = re.compile(r"\w+")
 
 SLICE_BYTES = 2 << 20
@@ -31,15 +33,16 @@ SLICE_BYTES = 2 << 20
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, including those that start later."""
-    if any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for source in _PACKAGE.rglob("*.py"):
-            archive.write(source, source.relative_to(_PACKAGE.parent))
-    path = posixpath.join(scratch_folder(spark), _ARCHIVE)
-    files.write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(files.qualified(spark, path))
+    with _SHIPPING:
+        if any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for source in _PACKAGE.rglob("*.py"):
+                archive.write(source, source.relative_to(_PACKAGE.parent))
+        path = posixpath.join(scratch_folder(spark), _ARCHIVE)
+        files.write_bytes(spark, path, content.getvalue())
+        spark.sparkContext.addPyFile(files.qualified(spark, path))
 
 
 def text_function(
@@ -47,15 +50,20 @@ def text_function(
 ) -> Callable[[Column], Column]:
     """A column function from ``compute``, which gives one value for each text of a bounded slice."""
     ship_package(spark)
-    arrow_type = to_arrow_type(DataType.fromDDL(returns))
+    result_type = arrow_type(returns)
 
     def over_slices(texts: pa.Array) -> pa.Array:
-        results = [pa.array(compute(texts[rows]), arrow_type) for rows in slices(texts, slice_bytes)]
-        return pa.chunked_array(results, arrow_type).combine_chunks()
+        results = [pa.array(compute(texts[rows]), result_type) for rows in slices(texts, slice_bytes)]
+        return pa.chunked_array(results, result_type).combine_chunks()
 
     return F.arrow_udf(over_slices, returns)
 
 
+def arrow_type(ddl: str) -> pa.DataType:
+    """The Arrow type of a Spark type or column list. It needs the session, so it cannot be called in a task."""
+    return to_arrow_type(DataType.fromDDL(ddl))
+
+
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive rows that hold at most ``slice_bytes`` plus one text, which bounds a task's memory."""
     return even_slices(pc.binary_length(texts).to_numpy(), slice_bytes)

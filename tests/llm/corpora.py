@@ -17,7 +17,8 @@ Document = tuple[int | None, str | None]
 
 # Names that the operators use for their own columns and lambda variables.
 CLASHING = """row words word body k value place salt first n measured fingerprint row_id item length key digest payload
-counts content number name n_words failed_rules secrets shard slot score toxic n_tokens ids start _salt _slice""".split()
+counts content number name n_words failed_rules secrets shard slot score toxic n_tokens ids start
+_salt _slice""".split()
 
 _SYLLABLES = "an be co di en fa go hi ju ka le mo nu or pa re si tu ve wo".split()
 

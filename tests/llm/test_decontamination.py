@@ -62,16 +62,17 @@ def test_question_and_answer_are_verified_apart(spark):
         6: " ".join(QUESTION.split()[5:13]),
         7: " ".join(reversed(QUESTION.split())),
     }
-    documents = frame(spark, [(key, f"{prose(key, 100)} {text} {prose(key + 50, 100)}") for key, text in inserts.items()])
+    documents = frame(spark, [(n, f"{prose(n, 100)} {text} {prose(n + 50, 100)}") for n, text in inserts.items()])
     items = table(spark, [(1, QUESTION, ANSWER)], item_id=pa.int64(), question=pa.string(), answer=pa.string())
-    found = decontamination.find_leaks(documents, items).select("doc_id", "question_overlap", "answer_overlap", "longest_run")
+    found = decontamination.find_leaks(documents, items).drop("item_id", "bm25", "matched_words")
     assert rows(found) == [(1, 1, 1, 42), (2, 1, 0, 30), (3, 0, 1, 12), (4, 0.9, 0, 9), (5, 13 / 30, 0, 13)]
 
 
 @pytest.mark.parametrize("criteria", [Criteria(), Criteria(index_bytes=2000)], ids=["one index", "several"])
 def test_odd_items_and_documents(spark, criteria):
     long_item, asked = prose(-3.5, 500), "Which river runs through the old town of Quellbach? The Ammer"
-    items = items_frame(spark, [(1, QUESTION), (1, QUESTION), (None, asked), (3, None), (4, ""), (5, "one"), (6, long_item)])
+    without_terms = [(3, None), (4, ""), (5, "one")]
+    items = items_frame(spark, [(1, QUESTION), (1, QUESTION), (None, asked), (6, long_item), *without_terms])
     leaking = [(1, f"{prose(1, 30_000)} {QUESTION}"), (2, asked), (2, asked), (None, f"{long_item} {QUESTION}")]
     documents = frame(spark, leaking + odd_documents())
     found = decontamination.find_leaks(documents, items, criteria).select("doc_id", "item_id", "matched_words")
@@ -86,8 +87,8 @@ def test_empty_tables_have_no_leaks(spark):
 
 def test_the_report_lists_exactly_the_shared_documents_that_contain_an_item(spark):
     def folded(name: str, key: str) -> list[tuple[int, str]]:
-        return [(number, " ".join(re.findall(r"\w+", text.casefold()))) for number, text in shared_rows(name, key, "text")]
+        return [(n, " ".join(re.findall(r"\w+", text.casefold()))) for n, text in shared_rows(name, key, "text")]
 
-    items = folded("benchmark", "item_id")
-    expected = [(doc_id, item_id) for doc_id, text in folded("documents", "doc_id") for item_id, item in items if item in text]
+    documents, items = folded("documents", "doc_id"), folded("benchmark", "item_id")
+    expected = [(doc_id, item_id) for doc_id, text in documents for item_id, item in items if item in text]
     assert rows(queries.benchmark_leaks(spark, scale_dir("sf0.01")).select("doc_id", "item_id")) == sorted(expected)

@@ -65,10 +65,10 @@ def test_the_base_rules_pass_a_text_right_at_their_limits(spark):
 def test_filtering_keeps_rows_whole_and_measures_once_without_python(spark):
     documents = frame(spark, odd_documents())
     kept = quality.keep_passing(documents)
+    plan = physical_plan(kept)
     assert kept.dtypes == documents.dtypes
     assert rows(kept) == [row for row in rows(documents) if row[1] and row[0] not in (903, 904, 906, 907)]
-    plan = physical_plan(kept)
-    assert plan.count("n_repeat_words, ") <= 1 and not re.search("Python|Arrow|Pandas", plan)
+    assert plan.count("n_repeat_words, ") == 1 and not re.search("Python|Arrow|Pandas", plan)
 
 
 def test_ablations_equal_applying_each_policy_again(spark):
@@ -81,7 +81,8 @@ def test_ablations_equal_applying_each_policy_again(spark):
         for rule in policy.rules:
             bit = 1 << list(RULES).index(rule)
             without = sum(not mask & policy.mask & ~bit for mask in masks)
-            assert found[policy.version, rule][:3] == (n_kept, sum(bool(mask & bit) for mask in masks), without - n_kept)
+            n_failed = sum(bool(mask & bit) for mask in masks)
+            assert found[policy.version, rule][:3] == (n_kept, n_failed, without - n_kept)
     assert found[STANDARD.version, "many_symbols"][3] == 8 | 1
     assert found[STANDARD.version, "repeated_lines"][3] is None
 

@@ -54,7 +54,8 @@ def test_pattern_spans_equal_pythons(spark, model):
     documents += [*odd_documents(), (600, "token=token: abcdefgh"), (601, f"😀 token={HEX}\n" * 5000)]
     found = secret_scan.find_secrets(frame(spark, documents), model)
     by_patterns = secret_scan.span_list(F.filter("secrets", lambda span: span.kind != "random"))
-    assert rows(found.select("doc_id", by_patterns)) == bag((key, listed(pattern_spans(text))) for key, text in documents)
+    expected = bag((doc_id, listed(pattern_spans(text))) for doc_id, text in documents)
+    assert rows(found.select("doc_id", by_patterns)) == expected
     assert not re.search("Python|Arrow|Pandas", physical_plan(found))
 
 

@@ -53,7 +53,8 @@ def test_movement_is_confined_to_the_subtrees_whose_weights_change(keys):
 
 
 def test_odd_rows_and_a_hot_key_get_gapless_slots_in_any_partitioning(spark, workspace):
-    documents = frame(spark, [*odd_documents(), *((n, "x") for n in range(200)), *((7, str(n % 5)) for n in range(300))])
+    hot = [(7, str(number % 5)) for number in range(300)]
+    documents = frame(spark, [*odd_documents(), *((number, "x") for number in range(200)), *hot])
     assigned = sharding.assign_shards(documents, even_tree(5))
     assert rows(assigned.drop("region", "rack", "shard", "slot")) == rows(documents.drop("shard", "slot"))
     assert_gapless(rows(assigned.select("shard", "slot")))

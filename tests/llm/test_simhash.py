@@ -49,7 +49,7 @@ def slow_groups(documents: list[Document]) -> list[tuple]:
     return bag(expected)
 
 
-@pytest.mark.parametrize(("distance", "variants_per_cell"), [(4, 1 << 20), (4, 2000), (3, 1 << 20), (1, 1 << 20), (0, 9)])
+@pytest.mark.parametrize(("distance", "variants_per_cell"), [(4, 2**20), (4, 2000), (3, 2**20), (1, 2**20), (0, 9)])
 def test_links_connect_what_all_close_pairs_do(spark, distance, variants_per_cell):
     rng = random.Random(distance)
 
@@ -59,7 +59,8 @@ def test_links_connect_what_all_close_pairs_do(spark, distance, variants_per_cel
     chain = [rng.getrandbits(64)]
     for _ in range(150):
         chain.append(near(chain[-1], rng.randint(1, 5)))
-    values = {*chain, *(near(centre, rng.randint(0, 6), range(0, 64, 3)) for centre in (0, ALL_BITS) for _ in range(150))}
+    crowds = [near(centre, rng.randint(0, 6), range(0, 64, 3)) for centre in (0, ALL_BITS) for _ in range(150)]
+    values = {*chain, *crowds}
     signed = table(spark, [(value - (value >> 63 << 64),) for value in values], fingerprint=pa.int64())
     found = [(a & ALL_BITS, b & ALL_BITS) for a, b in rows(simhash.links(signed, distance, variants_per_cell))]
     assert len(found) == len(set(found)) and set(found) <= set(close_pairs(values, distance))
@@ -74,7 +75,8 @@ def test_odd_rows_and_a_large_group_of_copies_are_grouped(spark):
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
-    documents = frame(spark, [*odd_documents(), (None, prose(910, 60)), (5, prose(905, 30_000) + " tail"), (None, "ONE")])
+    copies = [(None, prose(910, 60)), (5, prose(905, 30_000) + " tail"), (None, "ONE")]
+    documents = frame(spark, odd_documents() + copies)
     kept = simhash.drop_near_duplicates(documents)
     assert kept.dtypes == documents.dtypes
     kept_rows = rows(kept)

@@ -20,7 +20,8 @@ from tests.compare import bag, rows
 from tests.llm.corpora import frame, odd_documents, shared_rows
 from tests.tables import scale_dir
 
-PIECES = {"▁": -2, "a": -2, "b": -2, "x": -3, "ab": -4, "▁a": -3, "▁▁": -3, "aba": -5, "bab": -4.5, "xxx": -4, "cé": -6}
+PIECES = {"▁": -2, "a": -2, "b": -2, "x": -3}
+PIECES |= {"ab": -4, "▁a": -3, "▁▁": -3, "aba": -5, "bab": -4.5, "xxx": -4, "cé": -6}
 
 
 def slow_best(text: str) -> tuple[float, int]:
@@ -28,7 +29,7 @@ def slow_best(text: str) -> tuple[float, int]:
     costs = {piece.replace("▁", " "): -score for piece, score in PIECES.items()}
     best = [(0, 0)]
     for end in range(1, len(text) + 1):
-        steps = [(size, costs[text[end - size : end]], 1) for size in (1, 2, 3)[:end] if text[end - size : end] in costs]
+        steps = [(len(piece), cost, 1) for piece, cost in costs.items() if text.endswith(piece, 0, end)]
         if text[end - 1] not in costs:
             steps.append((1, 16, len(text[end - 1].encode())))
         best.append(min((best[end - size][0] + cost, best[end - size][1] + n) for size, cost, n in steps))

@@ -32,7 +32,8 @@ def encoded(documents: list[Document], end_id: int) -> list[tuple[int | None, by
 @pytest.mark.parametrize(("plane_bits", "chunk_ids", "end_id"), [(8, 1000, 0), (1, 333, 2**32 - 1)])
 def test_odd_documents_come_back_whole_and_in_order(spark, workspace, plane_bits, chunk_ids, end_id):
     documents = [*odd_documents(), *((number * 7 % 50, prose(number, 30)) for number in range(50))]
-    token_files.write_token_files(frame(spark, documents), workspace, tokenizer_file(TOKENIZER), end_id, plane_bits, chunk_ids)
+    tokenizer = tokenizer_file(TOKENIZER)
+    token_files.write_token_files(frame(spark, documents), workspace, tokenizer, end_id, plane_bits, chunk_ids)
     assert len(list(Path(workspace).glob("*.ids"))) > 1
     Path(workspace, "part-000000-lost.ids").write_bytes(b"left by a task whose executor was lost")
 
@@ -40,7 +41,8 @@ def test_odd_documents_come_back_whole_and_in_order(spark, workspace, plane_bits
     doc_ids, starts, sizes, ids = zip(*stored)
     assert bag(zip(doc_ids, ids)) == bag(encoded(documents, end_id))
     assert list(doc_ids) == sorted(doc_ids, key=lambda doc_id: (doc_id is None, doc_id or 0))
-    assert list(starts) == list(accumulate(sizes, initial=0))[:-1] and [4 * size for size in sizes] == list(map(len, ids))
+    assert list(starts) == list(accumulate(sizes, initial=0))[:-1]
+    assert [4 * size for size in sizes] == list(map(len, ids))
 
 
 def test_any_range_is_read_from_its_own_chunks_and_checked(spark, workspace):

@@ -15,9 +15,9 @@ from crystalyard.llm import tokenizing
 from crystalyard.llm.tokenizing import Encoder, tokenizer_file
 
 FRAGMENTS = [
-    *("a", "word", "The", "ΟΔΟΣ", "İ", "é", "e\u0301", "\u0301", "ß", "日本", "한", "😀", "1", "23", "'s", "'", "_"),
-    *(" ", "  ", "\n", "\r", "\t", "\x0b", "\x00", "\x1c", "\x7f", "\x85", "\xa0", "\u1680", "\u2003", "\u3000", "\ufeff"),
-    *(".", ",", "...", "!", "<|endoftext|>", "<|"),
+    *("a", "word", "The", "ΟΔΟΣ", "İ", "é", "e\u0301", "\u0301", "ß", "日本", "한", "😀"),
+    *(" ", "  ", "\n", "\r", "\t", "\x0b", "\x00", "\x1c", "\x7f", "\x85", "\xa0", "\u1680", "\u2003", "\u3000"),
+    *("\ufeff", "1", "23", "'s", "'", "_", ".", ",", "...", "!", "<|endoftext|>", "<|"),
 ]
 
 

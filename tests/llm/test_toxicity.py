@@ -42,7 +42,8 @@ def test_unseen_texts_are_judged_by_their_words_alone(spark):
     training = [(number, rude(number) if number % 5 == 0 else prose(number, 80)) for number in range(200)]
     labels = [(number, int(number % 5 == 0)) for number in range(200)]
     labels += [(0, 0), (1, 0), (None, 1), (2, None), (901, 0), (908, 0), (5000, 1)]
-    unseen = [(300, rude(300)), (None, rude(300)), (301, prose(301, 20_000) + " " + " ".join(map(rude, range(400, 500))))]
+    rude_at_the_end = " ".join([prose(301, 20_000), *map(rude, range(400, 500))])
+    unseen = [(300, rude(300)), (None, rude(300)), (301, rude_at_the_end)]
     documents = training + unseen + odd_documents()
 
     found = toxicity.toxicity_scores(frame(spark, documents), labels_frame(spark, labels)).collect()
@@ -51,7 +52,8 @@ def test_unseen_texts_are_judged_by_their_words_alone(spark):
     assert set(flagged) == {*range(0, 200, 5), 300, 301, None}
     assert all(0 <= row.score <= 1 for row in found) and flagged[300][1:] == flagged[None][1:]
     assert flagged[300].terms and all(term[:3] in ("zxq", "grr") for term in flagged[300].terms)
-    assert len(flagged[300].evidence) == 9 and all(voter.toxic and voter.doc_id < 200 for voter in flagged[300].evidence)
+    assert len(flagged[300].evidence) == 9
+    assert all(voter.toxic and voter.doc_id < 200 for voter in flagged[300].evidence)
     assert all(not row.evidence for row in found if row.doc_id in (901, 902))
 
 

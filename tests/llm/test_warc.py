@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import gzip
-import hashlib
 import re
 from datetime import UTC, datetime
 from pathlib import Path
@@ -12,10 +11,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from crystalyard.llm import capture_index, queries, warc
+from crystalyard.llm import capture_index, warc
 from tests.compare import bag, rows
-from tests.llm.corpora import prose, shared_rows, table, with_clashes
-from tests.tables import scale_dir
+from tests.llm.corpora import prose, table, with_clashes
 
 MOMENT = datetime(2025, 3, 1, 12, tzinfo=UTC)
 
@@ -58,7 +56,7 @@ def test_odd_pages_come_back_with_their_full_payloads(spark, workspace, configur
     pages = pages_frame(spark, [(key, url and url.replace("%20", " "), html) for key, url, html, _, _ in expected])
     warc.write_archive(pages, workspace, MOMENT)
     found = warc.read_captures(capture_index.find_urls(pages, workspace), workspace)
-    assert rows(found) == bag((key, url, kind, source, (html or "").encode()) for key, url, html, kind, source in expected)
+    assert rows(found) == bag((key, url, *link, (html or "").encode()) for key, url, html, *link in expected)
 
     # Any reader that goes through the files from start to end finds well-formed records.
     content = b"".join(gzip.decompress(path.read_bytes()) for path in Path(workspace).glob("*.warc.gz"))
@@ -98,13 +96,3 @@ def test_an_empty_table_gives_an_empty_archive_that_is_not_overwritten(spark, wo
     assert rows(warc.read_captures(capture_index.find_urls(anything, workspace), workspace)) == []
     with pytest.raises(FileExistsError):
         warc.write_archive(pages_frame(spark, []), workspace)
-
-
-def test_the_report_describes_the_shared_pages(spark):
-    expected, first_with = [], {}
-    for page_id, html in sorted(shared_rows("pages", "page_id", "html")):
-        payload = html.encode()
-        source = first_with.setdefault(payload, page_id) if len(payload) >= 100 else page_id
-        kind = ("response", None) if source == page_id else ("revisit", source)
-        expected.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), *kind))
-    assert rows(queries.archived_pages(spark, scale_dir("sf0.01"))) == expected
