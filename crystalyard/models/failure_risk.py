@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from crystalyard.functions.ids import is_entry_id
 from crystalyard.functions.sql_text import literal
-from crystalyard.functions.times import DAY, HOUR, time_slot
+from crystalyard.functions.times import HOUR, time_slot
 from crystalyard.operators.responses import download_outcomes
 from crystalyard.operators.skew import lookup
 from crystalyard.session import checkpoint
@@ -47,9 +47,9 @@ def download_features(downloads: DataFrame) -> DataFrame:
     of_id = _history(attempts, ["id", "hour"], earlier_hours).selectExpr(
         "id", "hour", "concat(least(n_failed, 3), ' failed, ', least(n_seen - n_failed, 2), ' ok') AS id_history"
     )
-    same_day = Window.partitionBy("run_id", F.expr(f"moment DIV {DAY // _MOMENT}")).orderBy("moment")
+    just_before = Window.partitionBy("run_id").orderBy("moment").rangeBetween(-(_RUN_MEMORY // _MOMENT), -1)
     failure_decile = "floor(10 * (n_failed + 0.5) / (n_seen + 5))"
-    of_run = _history(attempts, ["run_id", "moment"], same_day.rangeBetween(-(_RUN_MEMORY // _MOMENT), -1)).selectExpr(
+    of_run = _history(attempts, ["run_id", "moment"], just_before).selectExpr(
         "run_id", "moment", f"IF(n_refused > 0, 'refused', string({failure_decile})) AS run_history"
     )
     id_shape = F.when(~is_entry_id("id"), "malformed").when(F.col("id").startswith("0"), "padded")

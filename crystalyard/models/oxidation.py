@@ -1,8 +1,8 @@
 """Oxidation states from formulas alone.
 
-The model is how often each element takes each state, as the anion (the most electronegative element
-of its formula) and in any other place. A prediction is the likeliest choice of states that leaves
-the compound neutral, found by beam search, unless an alloy with all states zero is likelier.
+The model is how often each element takes each state: as the anion (the most electronegative element
+of its formula), in any other place, and alone. A prediction is the likeliest choice of states that
+leaves the compound neutral, found by beam search, unless an alloy with all states zero is likelier.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from crystalyard.session import checkpoint
 STATES = np.arange(-9, 10)
 _ZERO = STATES == 0
 _BEAM_WIDTH = 32
+_CATION, _ANION, _ALONE = _ROLES = range(3)
 
 # Costs are negative log-likelihoods. Doping and vacancies leave a small net charge, so missing
 # neutrality costs a fixed amount and then more in proportion to the net charge per atom.
@@ -31,7 +32,7 @@ _COST_PER_CHARGE = 12.0
 
 @dataclass(frozen=True)
 class OxidationModel:
-    """``counts[is_anion, rank, i]`` is how often the element of that rank had ``STATES[i]``."""
+    """``counts[role, rank, i]`` is how often the element of that rank had ``STATES[i]``."""
 
     counts: np.ndarray
 
@@ -41,21 +42,21 @@ class OxidationModel:
 
         The collected counts have at most one row per symbol, role and state.
         """
+        by_place = f"CASE size(ranks) WHEN 1 THEN {_ALONE} WHEN place + 1 THEN {_ANION} ELSE {_CATION} END AS role"
         observations = (
-            labelled.where("size(composition) > 1")
-            .selectExpr("composition.rank AS ranks", "posexplode(known) AS (place, state)")
-            .selectExpr("int(place + 1 = size(ranks)) AS is_anion", "ranks[place] AS rank", "state")
+            labelled.selectExpr("composition.rank AS ranks", "posexplode(known) AS (place, state)")
+            .selectExpr(by_place, "ranks[place] AS rank", "state")
             .where("state IS NOT NULL")
         )
-        counts = np.zeros((2, len(elements.symbols) + 1, len(STATES)))
-        for is_anion, rank, state, n in observations.groupBy(observations.columns).count().collect():
-            counts[is_anion, rank, STATES == state] = n
+        counts = np.zeros((len(_ROLES), len(elements.symbols) + 1, len(STATES)))
+        for role, rank, state, n in observations.groupBy(observations.columns).count().collect():
+            counts[role, rank, STATES == state] = n
         return cls(counts)
 
     def predict(self) -> Column:
         """The states of the elements of the column ``composition``, in its order."""
         options, option_costs = self._charged_options()
-        anions = self.counts[1]
+        anions, usual_alone = self.counts[_ANION], STATES[(self.counts[_ALONE] + _ZERO / 2).argmax(axis=1)]
         alloy_share = (anions[:, _ZERO].sum(axis=1) + 0.5) / (anions.sum(axis=1) + 1)
         alloy_costs = _NOT_NEUTRAL_COST - np.log(alloy_share / (1 - alloy_share))
 
@@ -82,7 +83,7 @@ class OxidationModel:
             sizes = ranks.value_lengths().to_numpy()
             offsets = np.cumsum([0, *sizes], dtype=np.int32)
             all_ranks, all_amounts = ranks.flatten().to_numpy(), amounts.flatten().to_numpy()
-            states = np.zeros(len(all_ranks), dtype=np.int32)
+            states = usual_alone[all_ranks].astype(np.int32)
             for size in np.unique(sizes[sizes > 1]):
                 places = offsets[:-1][sizes == size, None] + np.arange(size)
                 states[places] = search(all_ranks[places], all_amounts[places])
@@ -95,7 +96,7 @@ class OxidationModel:
 
         An element borrows from its other role where one has no examples, and else stays at zero.
         """
-        charged = np.where(_ZERO, 0, self.counts)
+        charged = np.where(_ZERO, 0, self.counts[[_CATION, _ANION]])
         for fallback in (charged.sum(axis=0), _ZERO):
             charged = np.where(charged.any(axis=2, keepdims=True), charged, fallback)
         with np.errstate(divide="ignore"):

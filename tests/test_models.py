@@ -10,11 +10,13 @@ import pandas as pd
 import pytest
 
 from crystalyard.definitions import definition, self_contained
+from crystalyard.models.failure_risk import download_features
 from crystalyard.operators import estimates
 from crystalyard.plans import chemistry, monitoring, properties, searches
+from crystalyard.sources.landed import Landed
 from tests import slow_chemistry
 from tests.compare import rows, run_sql
-from tests.tables import at, download, entry, land, scale_dir
+from tests.tables import QUOTA_TEXT, at, download, entry, land, scale_dir
 
 TRAINING_END = "TIMESTAMPTZ '2025-05-01 00:00:00+00'"
 
@@ -122,6 +124,18 @@ def test_states_follow_charge_balance_and_ignore_held_out_labels(spark, inbox):
     assert predicted["17", "Fe"] != 4
 
 
+def test_single_elements_are_learnt_like_any_other_entry(spark, inbox):
+    catalog = [entry("1", "Fe", "Fe+2"), entry("17", "Fe2", ""), entry("2", "Cu", "")]
+    predicted = chemistry.infer_oxidation_states(spark, land(inbox, entries=catalog))
+    assert rows(predicted.select("id", "predicted_state")) == [("1", 2), ("17", 2), ("2", 0)]
+
+
+def test_a_runs_recent_history_reaches_across_midnight(spark, inbox):
+    refused = download("1", status=403, body=QUOTA_TEXT, received_at=at(minutes=-1))
+    downloads = Landed(spark, land(inbox, downloads=[refused, download("2", received_at=at(minutes=1))])).downloads
+    assert rows(download_features(downloads).where("NOT failed").select("run_history")) == [("refused",)]
+
+
 def test_failure_risk_beats_the_training_failure_rate(spark):
     folder = scale_dir("sf0.1")
     sql = f"SELECT avg((outcome <> 'ok')::INT) FROM download_attempts WHERE received_at < {TRAINING_END}"
