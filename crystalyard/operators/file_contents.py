@@ -63,7 +63,8 @@ def peak_lists(exports: DataFrame) -> DataFrame:
 
 def numbered_peaks(lists: DataFrame) -> DataFrame:
     """One row per peak of ``peak_lists``, with its intensity also in percent of the strongest."""
-    return lists.selectExpr("id", "get(peaks, 0).intensity AS strongest", "posexplode(peaks) AS (place, peak)").selectExpr(
+    peaks = lists.selectExpr("id", "get(peaks, 0).intensity AS strongest", "posexplode(peaks) AS (place, peak)")
+    return peaks.selectExpr(
         "id", "place + 1 AS peak_no", "peak.*", "100 * peak.intensity / strongest AS relative_intensity"
     )
 

@@ -36,7 +36,7 @@ def pattern_settings(runs: DataFrame) -> DataFrame:
 
 
 def single_run_params(spark: SparkSession, overrides: Mapping[str, str]) -> DataFrame:
-    """For each ``kind`` with its JSON overrides: the encoded ``params``, and ``refused_key`` as in ``pattern_settings``."""
+    """For each ``kind`` with its JSON overrides: the encoded ``params``, and the ``refused_key`` if any."""
     pairs = F.create_map(*(F.lit(part) for pair in overrides.items() for part in pair))
     texts = spark.range(1, numPartitions=1).select(F.explode(pairs).alias("kind", "text"))
     return _resolved(texts).selectExpr("kind", _PARAMS, "refused_key")

@@ -194,8 +194,11 @@ def download_rounds(spark: SparkSession, data_dir: str, *, workspace: str | None
     landed, output = Landed(spark, data_dir), Workspace(spark, workspace)
     ledger, store = output.ledger(landed.ledger_lines), output.artifacts()
     found = worklist.distinct_ids(search_hits(landed.searches))
-    attempts = landed.downloads.where("kind = 'cif'").dropDuplicates(["response_id"]).select(
-        *artifacts.ARTIFACT_KEY, *artifacts.ARRIVAL_ORDER, artifact_outcome().alias("outcome"), payload().alias("payload")
+    attempts = (
+        landed.downloads.where("kind = 'cif'")
+        .withColumns({"outcome": artifact_outcome(), "payload": payload()})
+        .select(*artifacts.ARTIFACT_KEY, *artifacts.ARRIVAL_ORDER, "outcome", "payload")
+        .dropDuplicates(["response_id"])
     )
     attempt_no = F.row_number().over(Window.partitionBy("id").orderBy(*artifacts.ARRIVAL_ORDER))
     answered = []
@@ -253,13 +256,14 @@ def _resolve_params(output: Workspace, kinds: Sequence[str], *overrides: str) ->
 
 
 def _store(downloads: DataFrame, ids: DataFrame, params: Mapping[str, str | None], output: Workspace) -> None:
-    of_kind = F.coalesce(*(F.when(F.col("kind") == kind, F.lit(params.get(kind)).cast("string")) for kind in PATTERN_KINDS))
+    of_kind = F.coalesce(*(F.when(F.col("kind") == kind, params.get(kind)) for kind in PATTERN_KINDS)).cast("string")
     wanted = artifacts.wanted_artifacts(artifacts.deliveries(downloads), ids)
     output.artifacts().upsert(wanted.withColumn("params", of_kind))
 
 
 def _failures(downloads: DataFrame) -> DataFrame:
-    return download_outcomes(downloads.where(~succeeded())).selectExpr("kind", "response_id", "run_id", "outcome AS problem")
+    failed = download_outcomes(downloads.where(~succeeded()))
+    return failed.selectExpr("kind", "response_id", "run_id", "outcome AS problem")
 
 
 def _of_kinds(value: str, *kinds: str) -> Column:

@@ -37,8 +37,8 @@ class Sittings:
         """The months that are missing or outdated, in order, each with the stamp to save it under."""
         due, stamp = {}, ""
         for month in sorted(month for month in {*response_stamps, *self._finished} if month <= last_month):
-            saved = self._saved_stamp(month)
-            stamp = sha256(f"{stamp} {response_stamps[month]}".encode()).hexdigest() if month in response_stamps else saved
+            saved, own = self._saved_stamp(month), response_stamps.get(month)
+            stamp = sha256(f"{stamp} {own}".encode()).hexdigest() if own else saved
             if stamp != saved:
                 due[month] = stamp
         return due
@@ -59,8 +59,9 @@ class Sittings:
 
     def rows(self, through: date) -> DataFrame:
         """The rows of all months up to this one, with their numbers of repeats as ``n_hits``."""
-        tables = (sitting.snapshots("rows") for month, sitting in self._finished.items() if month <= through)
-        return reduce(DataFrame.union, (table.load(_ROW_SCHEMA) for table in tables), files.no_rows(self.spark, _ROW_SCHEMA))
+        sittings = (sitting for month, sitting in self._finished.items() if month <= through)
+        added = (sitting.snapshots("rows").load(_ROW_SCHEMA) for sitting in sittings)
+        return reduce(DataFrame.union, added, files.no_rows(self.spark, _ROW_SCHEMA))
 
     def _saved_stamp(self, month: date) -> str | None:
         if month not in self._finished:

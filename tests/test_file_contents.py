@@ -53,7 +53,8 @@ def test_a_structure_is_read_by_its_first_tags_and_its_first_site_loop(spark, in
 
 
 def test_peaks_are_level_stretches_between_lower_points(spark, inbox, workspace):
-    lines = ["x y", "0 9", "1 1", " 2 , 4\r", "2.5 7 7", "3\t4", "4,2", "4 8", "5 -3", "6 -1", "7 -2", "1e1 50", "8 4", "9 0", "10 9"]
+    lines = ["x y", "0 9", "1 1", " 2 , 4\r", "2.5 7 7", "3\t4", "4,2", "4 8"]
+    lines += ["5 -3", "6 -1", "7 -2", "1e1 50", "8 4", "9 0", "10 9"]
     bodies = {"1": "\n".join(lines), "2": "1 1\n2 5\n3 5", "3": "<html>Sorry</html>"}
     folder = land(inbox, downloads=[download(key, "xy", body=body) for key, body in bodies.items()])
     expected = [("1", 1, 4, 8, 100), ("1", 2, 2, 4, 50), ("1", 3, 8, 4, 50)]

@@ -138,7 +138,8 @@ def test_a_trial_saves_only_the_given_ids_rows_and_patterns(spark, inbox, worksp
     ]
     output = Workspace(spark, workspace).within(harvests.TRIAL_FOLDER)
     assert rows(output.artifacts().table.load().select("id", "payload")) == [("1", b"\xff\xd81"), ("2", b"\xff\xd82")]
-    assert rows(output.snapshots("reports/unused_responses").load("kind string, problem string")) == [("xy", "http_error")]
+    report = output.snapshots("reports/unused_responses").load("kind string, problem string")
+    assert rows(report) == [("xy", "http_error")]
     assert csv_records(workspace)[1] == [["1", "901", "Fe", "Fe"]] * 2
     assert [path.name for path in Path(workspace).iterdir()] == [harvests.TRIAL_FOLDER]
 
@@ -169,4 +170,5 @@ def test_patterns_accumulate_and_outlive_a_later_failure(spark, tmp_path, worksp
         (1, "10", b"\xff\xd87"),
         (2, "20", None),
     ]
-    assert rows(output.snapshots("reports/refused_overrides").load("run_id bigint, refused_key string")) == [(3, "depth")]
+    report = output.snapshots("reports/refused_overrides").load("run_id bigint, refused_key string")
+    assert rows(report) == [(3, "depth")]

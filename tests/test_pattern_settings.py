@@ -14,7 +14,7 @@ from tests.tables import land, run, search
 SWITCHES = ("dispersion", "color", "intonly", "indices", "standardized")
 OVERRIDES = [
     "{}",
-    '{"width": 500, "height": 500, "xmax": 90}',
+    '{"width": 640, "height": 480, "xmax": 75}',
     ' {"lambda_val":0.710,"color":true,"xmin":-1E+2,"xstep":-0}\n',
     r'{"plot": "a \"1\" é\\", "indices": "TRUE", "radiation": "", "width": 1}',
     '{"width": 1, "width": 2, "xmax": 5, "xmax": null}',

@@ -191,13 +191,14 @@ def test_an_unconfirmed_hit_gets_the_first_reason_that_applies(spark, doubtful_a
 
 
 def test_drift_skips_empty_answers_and_overlap_ignores_repeats(spark, doubtful_answers):
-    assert rows(searches.search_drift(spark, doubtful_answers)) == [(3, 1, "/data/O-2_S-2_elements_3_3", "O-2", 3, 2, 2, 1)]
+    drift = (3, 1, "/data/O-2_S-2_elements_3_3", "O-2", 3, 2, 2, 1)
+    assert rows(searches.search_drift(spark, doubtful_answers)) == [drift]
     assert rows(searches.anion_overlap(spark, doubtful_answers)) == [("O-2", "S-2", 5, 2, 2, 0.4)]
 
 
 def test_enriching_drops_no_hit(spark, doubtful_answers):
-    from_catalog = datasets.enrich(spark, doubtful_answers).where("response_id = 1").select("pos", "id", "collection_code")
-    assert rows(from_catalog) == [(1, "1", 901), (2, "1", 901), (3, "2", 902), (4, "01", None)]
+    from_catalog = datasets.enrich(spark, doubtful_answers).where("response_id = 1").drop("structured_formula")
+    assert rows(from_catalog) == [(1, 1, "1", 901), (1, 2, "1", 901), (1, 3, "2", 902), (1, 4, "01", None)]
     fates = datasets.enrich_hits(spark, doubtful_answers).groupBy("id", "collection_code", "reduced_formula", "fate")
     assert rows(fates.count()) == [
         ("01", None, None, "no_properties", 1),
@@ -226,7 +227,8 @@ def test_only_an_unshared_code_salvages_a_row_and_the_first_row_wins(spark, doub
     ]
 
 
-def test_entries_that_contradict_their_formula_are_listed_and_broken_ones_quarantined(spark, doubtful_answers, workspace):
+def test_contradictory_entries_are_listed_and_broken_ones_quarantined(spark, doubtful_answers, workspace):
     assert rows(chemistry.element_count_check(spark, doubtful_answers)) == [("4", 2, 2, "O", "S"), ("5", 4, 3, "", "")]
     chemistry.invalid_formulas(spark, doubtful_answers, workspace=workspace)
-    assert rows(Workspace(spark, workspace).snapshots("quarantine").load("id string, reason string")) == [("3", "unbalanced")]
+    quarantine = Workspace(spark, workspace).snapshots("quarantine").load("id string, reason string")
+    assert rows(quarantine) == [("3", "unbalanced")]
