@@ -101,6 +101,22 @@ def pack_items(items: DataFrame, capacity: int = CAPACITY, search: Search = Sear
         done, waiting = done.union(placed.where("NOT in_emptiest").select(done.columns)), placed.where("in_emptiest")
 
 
+def evolve_islands(pools: DataFrame, capacity: int, search: Search) -> DataFrame:
+    """For each ``pool`` of ``sizes`` and each ``island``: its ``genomes`` after the last epoch, best first.
+
+    ``cost`` and ``emptiest`` describe the best one. Between epochs it also migrates to the next island.
+    """
+    ship_package(pools.sparkSession)
+    every_island = f"explode(sequence(0L, {search.islands - 1}L)) AS island"
+    unsettled = pools.selectExpr("pool", every_island, "sizes", "cast(array() AS array<array<long>>) AS genomes")
+    islands = _epoch(unsettled, capacity, search, 0)
+    for epoch in range(1, search.epochs):
+        elite = f"struct((island + 1) % {search.islands} AS island, slice(genomes, 1, 1) AS genomes)"
+        travellers = islands.selectExpr("pool", f"inline(array(struct(island, genomes), {elite}))", "sizes")
+        islands = _epoch(travellers, capacity, search, epoch)
+    return islands
+
+
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """One row per sequence of ``pack_documents``: its binary ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
@@ -122,25 +138,14 @@ def _pack_in_pools(items: DataFrame, capacity: int, search: Search) -> tuple[Dat
         "sequence_id": F.min("item").over(sequence),
         "offset": F.sum("length").over(sequence.orderBy("item")) - F.col("length"),
     }
-    placed = pools.join(_best_genomes(pools, capacity, search), "pool").select(
+    best = F.expr("min_by(struct(genomes[0] AS genome, emptiest), struct(cost, island)) AS best")
+    winners = evolve_islands(pools, capacity, search).groupBy("pool").agg(best).select("pool", "best.*")
+    placed = pools.join(winners, "pool").select(
         "pool", "emptiest", F.inline(F.arrays_zip("items", "sizes", "genome")).alias("item", "length", "genome")
     )
     return placed.withColumns(columns | {"in_emptiest": F.expr("genome = emptiest")}), n_pools
 
 
-def _best_genomes(pools: DataFrame, capacity: int, search: Search) -> DataFrame:
-    ship_package(pools.sparkSession)
-    every_island = f"explode(sequence(0L, {search.islands - 1}L)) AS island"
-    unsettled = pools.selectExpr("pool", every_island, "sizes", "cast(array() AS array<array<long>>) AS genomes")
-    islands = _epoch(unsettled, capacity, search, 0)
-    for epoch in range(1, search.epochs):
-        elite = f"struct((island + 1) % {search.islands} AS island, slice(genomes, 1, 1) AS genomes)"
-        travellers = islands.selectExpr("pool", f"inline(array(struct(island, genomes), {elite}))", "sizes")
-        islands = _epoch(travellers, capacity, search, epoch)
-    best = F.expr("min_by(struct(genomes[0] AS genome, emptiest), struct(cost, island)) AS best")
-    return islands.groupBy("pool").agg(best).select("pool", "best.*")
-
-
 def _epoch(arrivals: DataFrame, capacity: int, search: Search, epoch: int) -> DataFrame:
     """Evolve the genomes that arrive at each island, or found its population if there are none."""
 

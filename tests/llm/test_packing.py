@@ -76,6 +76,14 @@ def test_evolution_on_islands_beats_best_fit_decreasing_and_repeats_itself(spark
     assert count_sequences([(key, offset, sizes[item]) for item, key, offset in first], 1000) <= greedy - 4
 
 
+def test_the_best_packing_migrates_one_island_further_in_each_epoch(spark):
+    sizes = random.Random(2).choices(range(200, 500), k=200)
+    pools = table(spark, [(0, sizes)], pool=pa.int64(), sizes=pa.list_(pa.int64()))
+    searches = (Search(islands=5, population=9, epochs=epochs, offspring=0) for epochs in (1, 2))
+    before, after = (dict(rows(packing.evolve_islands(pools, 1000, one).select("island", "cost"))) for one in searches)
+    assert before != after == {island: min(before[island], before[(island - 1) % 5]) for island in range(5)}
+
+
 def test_the_leftovers_of_all_pools_share_sequences(spark):
     items = spark.range(200).selectExpr("id AS item", "10L AS length")
     placed = packing.pack_items(items, 100, Search(pool_size=30, epochs=1))
