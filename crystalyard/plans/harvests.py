@@ -32,8 +32,7 @@ from crystalyard.sources.workspace import Workspace
 PATTERN_KINDS = ("image", "xy")
 TRIAL_FOLDER = "test_mode"
 
-_WORK_LIST = "round_no int, id string, batch bigint, pos int, chunk_no bigint"
-_ANSWERED_LIST = f"{_WORK_LIST}, response_id bigint, outcome string"
+_OUTCOMES = "round_no int, id string, batch bigint, pos int, chunk_no bigint, response_id bigint, outcome string"
 
 
 @dataclass(frozen=True)
@@ -187,36 +186,33 @@ def trial_harvest(
 def download_rounds(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
     """Plan from the saved ledger, store and record what came, and plan again until a pass records nothing.
 
-    Pass n answers each ID on its list with the ID's n-th CIF response. Its list is saved first, as
-    ``downloads/<n>/work_list``. A restart keeps all saved lists and does only the last one again,
-    which stores and records nothing twice. Returns every list with the outcome for each ID.
+    A pass answers each ID on its list with the ID's earliest CIF response that no pass has used. It
+    saves its ``work_list`` and its ``outcomes`` under ``downloads/<n>`` before it stores anything. A
+    restart keeps every pass that had a success and completes its writes, and plans the next one
+    afresh, so IDs and responses that landed since are taken up. Returns the outcomes of all passes.
     """
     landed, output = Landed(spark, data_dir), Workspace(spark, workspace)
     ledger, store = output.ledger(landed.ledger_lines), output.artifacts()
-    found = worklist.distinct_ids(search_hits(landed.searches))
+    found, history = checkpoint(worklist.distinct_ids(search_hits(landed.searches))), no_rows(spark, _OUTCOMES)
     attempts = (
         landed.downloads.where("kind = 'cif'")
         .withColumns({"outcome": artifact_outcome(), "payload": payload()})
         .select(*artifacts.ARTIFACT_KEY, *artifacts.ARRIVAL_ORDER, "outcome", "payload")
-        .dropDuplicates(["response_id"])
     )
-    attempt_no = F.row_number().over(Window.partitionBy("id").orderBy(*artifacts.ARRIVAL_ORDER))
-    answered = []
     for number in count(1):
-        work_list, outcomes = (output.snapshots(f"downloads/{number}/{name}") for name in ("work_list", "outcomes"))
-        if not work_list.exists():
-            work_list.save(_numbered(worklist.pending_ids(found, ledger.ids()), number))
-        found = work_list.load(_WORK_LIST)
+        saved = output.within(f"downloads/{number}")
+        outcomes = saved.snapshots("outcomes").load(_OUTCOMES)
+        if outcomes.where("outcome = 'ok'").isEmpty():
+            listed = saved.snapshots("work_list").save(_numbered(worklist.pending_ids(found, ledger.ids()), number))
+            attempts = spill(lookup(attempts, listed.select("id"), ["id"], "left_semi"))
+            outcomes = saved.snapshots("outcomes").save(_answered(listed, attempts, history))
+        history, successes = history.union(outcomes), outcomes.where("outcome = 'ok'")
+        if successes.isEmpty():
+            return history
         if not output.snapshots(f"downloads/{number + 1}/work_list").exists():
-            attempts = spill(lookup(attempts, found.select("id"), ["id"], "left_semi"))
-            answers = checkpoint(attempts.withColumn("attempt_no", attempt_no).where(F.col("attempt_no") == number))
-            successes = answers.where("outcome = 'ok'").drop("outcome", "attempt_no")
-            store.add_missing(successes.withColumn("path", artifact_path()))
+            delivered = attempts.join(successes, "response_id", "left_semi").drop("outcome")
+            store.add_missing(artifacts.latest_artifacts(delivered))
             ledger.record(successes)
-            outcomes.save(found.join(answers.select("id", "response_id", "outcome"), "id", "left"))
-        answered.append(outcomes.load(_ANSWERED_LIST))
-        if answered[-1].where("outcome = 'ok'").isEmpty():
-            return reduce(DataFrame.union, answered).fillna({"outcome": "no_response"})
 
 
 def _harvest(
@@ -294,3 +290,11 @@ def _trial_ids(landed: Landed, ids: Sequence[str], workspace: str | None) -> Dat
 def _numbered(pending: DataFrame, number: int) -> DataFrame:
     chunk_no = f"((batch - 1) * {worklist.BATCH_SIZE} + pos - 1) DIV {worklist.CHUNK_SIZE} + 1 AS chunk_no"
     return worklist.id_batches(pending).selectExpr(f"{number} AS round_no", "id", "batch", "pos", chunk_no)
+
+
+def _answered(listed: DataFrame, attempts: DataFrame, used: DataFrame) -> DataFrame:
+    """A work list with the ``response_id`` and ``outcome`` of each ID's earliest attempt that is not ``used``."""
+    earliest = F.min(F.struct(*artifacts.ARRIVAL_ORDER, "outcome")).alias("answer")
+    answers = attempts.join(used, "response_id", "left_anti").groupBy("id").agg(earliest)
+    outcome = "coalesce(answer.outcome, 'no_response') AS outcome"
+    return listed.join(answers, "id", "left").selectExpr(*listed.columns, "answer.response_id", outcome)

@@ -22,12 +22,13 @@ SELECT command_no, id,
   (row_number() OVER (PARTITION BY command_no ORDER BY length(ltrim(id, '0')), ltrim(id, '0'), id) - 1) // 1000 + 1
     AS batch,
   folder || cif AS cif_path, folder || path AS pattern_path, CASE WHEN path IS NOT NULL THEN params END AS params,
-  CASE WHEN reduced_formula IS NOT NULL OR NOT (SELECT bool_or(has_formula) FROM formula_deliveries)
-    THEN n_hits ELSE 0 END AS dataset_rows,
-  reduced_formula,
+  CASE WHEN reduced_formula IS NOT NULL OR NOT has_formula THEN n_hits ELSE 0 END AS dataset_rows, reduced_formula,
   CASE WHEN command_no = 2 AND dataset_rows > 0 THEN space_group END AS space_group,
   CASE WHEN command_no = 2 AND dataset_rows > 0 THEN cell_volume END AS cell_volume
-FROM (SELECT * FROM first_list UNION ALL SELECT * FROM second_list)
+FROM (
+  SELECT *, (SELECT bool_or(has_formula) FROM formula_deliveries) AS has_formula
+  FROM (SELECT * FROM first_list UNION ALL SELECT * FROM second_list)
+)
 LEFT JOIN (SELECT id, path AS cif FROM artifact_store WHERE kind = 'cif') USING (id)
 LEFT JOIN artifact_store USING (id, kind)
 LEFT JOIN latest_properties USING (id)
