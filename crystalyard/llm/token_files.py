@@ -2,7 +2,7 @@
 
 The ids of a file form one stream, cut into chunks of a fixed number of ids. A chunk is transposed,
 so that each plane holds the same bit or byte of all its ids, and each plane is one zstandard frame.
-The high planes of token ids are far from uniform and compress much better apart from the low ones.
+Every plane thus gets entropy tables of its own, and planes that the vocabulary leaves empty are not stored.
 
 A file holds, in this order and with all numbers as little-endian 64-bit integers:
 
