@@ -7,7 +7,6 @@ import re
 import struct
 from collections import Counter
 from functools import cache
-from pathlib import Path
 
 import pyarrow as pa
 import pytest
