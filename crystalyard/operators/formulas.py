@@ -6,7 +6,7 @@ Formulas are parsed in the row that holds them. Stored tables, where most texts
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,10 +34,13 @@ def with_reduced_formula(rows: DataFrame, elements: PeriodicTable, formula: str
 
 
 def per_spelling(
-    step: Callable[[DataFrame, PeriodicTable], DataFrame], rows: DataFrame, elements: PeriodicTable
+    step: Callable[[DataFrame, PeriodicTable], DataFrame],
+    rows: DataFrame,
+    elements: PeriodicTable,
+    row_key: Sequence[str] = ("id",),
 ) -> DataFrame:
     """``step(rows, elements)`` with one evaluation per distinct formula text. It reads ``rows`` twice."""
-    return per_distinct_value(rows, "structured_formula", "id", lambda spellings: step(spellings, elements))
+    return per_distinct_value(rows, "structured_formula", row_key, lambda spellings: step(spellings, elements))
 
 
 def drop_invalid_formulas(rows: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ def run_datasets(work: DataFrame, runs: DataFrame, chunks: DataFrame, elements:
     (work, writers), properties = side_by_side(
         work.sparkSession,
         lambda: _work_and_writers(work, runs, chunks),
-        lambda: checkpoint(per_spelling(with_reduced_formula, checkpoint(properties), elements)),
+        lambda: checkpoint(per_spelling(with_reduced_formula, checkpoint(properties), elements, ["run_id", "id"])),
     )
     candidates = lookup(work, writers, ["run_id"], "inner").where("pending OR keeps_all")
     rows = (

@@ -58,15 +58,15 @@ def salted_lookup(
 
 
 def per_distinct_value(
-    rows: DataFrame, value: str, salt_by: str, derive: Callable[[DataFrame], DataFrame]
+    rows: DataFrame, value: str, row_key: Sequence[str], derive: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Add the columns that ``derive`` adds to the distinct values of one column.
 
-    Rows are salted by ``salt_by`` and each value comes back with just the salts that it has, so the
+    Rows are salted by ``row_key`` and each value comes back with just the salts that it has, so the
     join is balanced whichever values are hot, without a pass that looks for them.
     """
     n_salts = min(task_count(rows.sparkSession), _MOST_SALTS)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(n_salts)))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*row_key), F.lit(n_salts)))
     values = salted.groupBy(value).agg(F.collect_set("_salt").alias("_salt"))
     derived = derive(values.repartition(task_count(rows.sparkSession), F.xxhash64(value)))
     return lookup(salted, derived.withColumn("_salt", F.explode("_salt")), [value, "_salt"]).drop("_salt")

@@ -8,11 +8,11 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crystalyard.functions.outcomes import artifact_outcome, succeeded
-from crystalyard.functions.paths import PREVIEW_FILE, artifact_path, search_dataset_path
+from crystalyard.functions.paths import PREVIEW_FILE, search_dataset_path
 from crystalyard.functions.payloads import payload
 from crystalyard.functions.tsv import CELL_VOLUME, SPACE_GROUP, STANDARD_PROPERTIES, STRUCTURED_FORMULA, Property
 from crystalyard.operators import artifacts, datasets, patterns, worklist
@@ -138,10 +138,9 @@ def harvest_campaign(
         files = {"cif_path": _of_kinds("path", "cif"), "pattern": _of_kinds("struct(path, params)", *PATTERN_KINDS)}
         cells = null_properties(saved_datasets[folder], dataset_layout([SPACE_GROUP, CELL_VOLUME]))
         values = ["reduced_formula", SPACE_GROUP.column, CELL_VOLUME.column]
-        return _described(batches, stored, files, cells, values).selectExpr(
-            *(f"{number} AS command_no", "id", "batch", "cif_path", "pattern.path AS pattern_path", "pattern.params"),
-            *("dataset_rows", *values),
-        )
+        saved = ["cif_path", "pattern.path AS pattern_path", "pattern.params", "dataset_rows", *values]
+        described = _described(batches, stored, files, cells, values)
+        return described.selectExpr(f"{number} AS command_no", "id", "batch", *saved)
 
     return reduce(DataFrame.union, (describe(number, *work) for number, work in enumerate(work_lists, 1)))
 

@@ -99,6 +99,6 @@ def catalog_upsert(spark: SparkSession, data_dir: str, *, workspace: str | None
 def approx_frequent_formulas(spark: SparkSession, data_dir: str, *, min_share: float = 0.002) -> DataFrame:
     """The compounds that dominate the downloaded properties, with estimated row counts."""
     landed = Landed(spark, data_dir)
-    attached = properties.attach_ids(landed.chunks).select("id", "structured_formula")
-    rows = per_spelling(with_reduced_formula, attached, landed.elements)
+    attached = properties.attach_ids(landed.chunks).select("chunk_id", "pos", "structured_formula")
+    rows = per_spelling(with_reduced_formula, attached, landed.elements, ["chunk_id", "pos"])
     return estimates.frequent_values(rows, "reduced_formula", min_share)
