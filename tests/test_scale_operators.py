@@ -70,7 +70,7 @@ def test_hot_keys_are_found_on_a_cluster_of_any_size(spark, skewed, configure):
 def test_each_distinct_value_is_derived_once_and_a_hot_one_is_spread(skewed, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
     keyed = skewed.withColumn("key", F.nullif("key", F.lit(1)))
-    derived = skew.per_distinct_value(keyed, "key", "id", lambda values: values.withColumn("draw", F.rand(1)))
+    derived = skew.per_distinct_value(keyed, "key", ["id"], lambda values: values.withColumn("draw", F.rand(1)))
     assert derived.count() == N_ROWS and largest_share(derived) < 0.35
     assert derived.select("key", "draw").dropna(subset="draw").distinct().count() == 501
 
