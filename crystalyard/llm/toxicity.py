@@ -141,7 +141,8 @@ def _select_terms(examples: DataFrame, settings: Settings) -> tuple[list[str], n
     """The terms tied to toxicity, strongest first, and for each fold which of them the other folds alone would pick.
 
     Each distinct word of an example is one sighting of its terms. Toxic sightings must come from at
-    least two folds, so that no single text can make a term.
+    least two folds, so that no single text can make a term. Of terms with equal evidence the longest comes
+    first, because a shorter stem would also take in harmless words that the examples happen to lack.
     """
     sizes = np.zeros((2, _FOLDS))
     for toxic, fold, n in examples.groupBy("toxic", "fold").count().collect():
@@ -172,7 +173,7 @@ def _select_terms(examples: DataFrame, settings: Settings) -> tuple[list[str], n
         .agg(*(F.sum(cell).alias(cell) for cell in cells))
         .select("term", evidence(folds).alias("evidence"), without_each.alias("picked"))
         .dropna()
-        .orderBy(F.desc("evidence"), "term")
+        .orderBy(F.desc("evidence"), F.length("term").desc(), "term")
         .take(settings.max_terms)
     )
     picked = {_ANY_WORD: [True] * _FOLDS} | {row.term: row.picked for row in _without_overlaps(chosen)}

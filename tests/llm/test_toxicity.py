@@ -43,7 +43,7 @@ def test_unseen_texts_are_judged_by_their_words_alone(spark):
     labels = [(number, int(number % 5 == 0)) for number in range(200)]
     labels += [(0, 0), (1, 0), (None, 1), (2, None), (901, 0), (908, 0), (5000, 1)]
     rude_at_the_end = " ".join([prose(301, 20_000), *map(rude, range(400, 500))])
-    unseen = [(300, rude(300)), (None, rude(300)), (301, rude_at_the_end)]
+    unseen = [(300, rude(300)), (None, rude(300)), (301, rude_at_the_end), (302, f"{prose(302, 80)} zxqa grro")]
     documents = training + unseen + odd_documents()
 
     found = toxicity.toxicity_scores(frame(spark, documents), labels_frame(spark, labels)).collect()
