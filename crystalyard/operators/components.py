@@ -46,11 +46,12 @@ def component_names(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK, se
     edges = spill(edges.distinct())
     n_blocks = math.ceil(edges.count() / edges_per_block)
     offers = _names_within_blocks(edges.repartition(max(n_blocks, 1), "a", "b"), seed)
-    if n_blocks <= 1:
-        return checkpoint(offers)
-
     lowest = F.expr(f"min(struct(xxhash64({seed}, name), name)).name AS name")
-    names = spill(offers.groupBy("vertex").agg(lowest))
+    chosen = spill(offers.groupBy("vertex").agg(lowest, F.expr("min(name) != max(name) AS contested")))
+    names = chosen.drop("contested")
+    if chosen.where("contested").isEmpty():
+        return names
+
     renamed = lookup(lookup(edges, names.toDF("a", "new_a"), ["a"]), names.toDF("b", "new_b"), ["b"])
     contracted = renamed.where("new_a != new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
     later = component_names(contracted, edges_per_block, seed + 1).toDF("name", "final_name")

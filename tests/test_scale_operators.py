@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from crystalyard.operators import skew
+from crystalyard.operators import components, skew
 from crystalyard.operators.components import connected_members
 from crystalyard.operators.ordering import SLICE, SplitWindow, number_rows, running_totals
 from tests.compare import physical_plan, rows
@@ -132,3 +132,10 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark, edges_per_bloc
         [(name, key) for key, link in enumerate(links) for name in link * 2], "member string, link int"
     )
     assert rows(connected_members(memberships, edges_per_block)) == expected
+
+
+def test_components_stay_whole_if_a_block_is_split_over_tasks(spark, monkeypatch):
+    name_within = components._names_within_blocks
+    monkeypatch.setattr(components, "_names_within_blocks", lambda edges, seed: name_within(edges.repartition(3), seed))
+    names = rows(components.component_names(spark.range(12).selectExpr("id AS a", "id + 1 AS b")))
+    assert [vertex for vertex, _ in names] == list(range(13)) and len({name for _, name in names}) == 1
