@@ -7,9 +7,10 @@ from __future__ import annotations
 
 import sys
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator
+from collections.abc import Hashable, Iterable, Iterator, Mapping
 from itertools import accumulate
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 
@@ -23,6 +24,14 @@ BLOCK_SIZE = 32
 ENOUGH = 1 - 1e-9
 
 
+class Statistics(NamedTuple):
+    """What BM25 needs of a whole collection. ``items_with`` may leave out the terms that only one item has."""
+
+    n_items: int
+    mean_length: float
+    items_with: Mapping[Hashable, int]
+
+
 class Bm25Index:
     """Posting lists of items, with the largest impact of each list and of each block of a list.
 
@@ -30,15 +39,27 @@ class Bm25Index:
     threshold is the share ``needed[item]`` of the score that the item itself gets as a query.
     """
 
-    def __init__(self, keys: np.ndarray, items: np.ndarray, needed: np.ndarray, block_size: int = BLOCK_SIZE):
-        """Index one pair of a term's key and an item's number per occurrence."""
+    def __init__(
+        self,
+        keys: np.ndarray,
+        items: np.ndarray,
+        needed: np.ndarray,
+        block_size: int = BLOCK_SIZE,
+        whole: Statistics | None = None,
+    ):
+        """Index one pair of a term's key and an item's number per occurrence.
+
+        If the items are only part of a collection, ``whole`` makes them score as they would in one index.
+        """
         n_items, self._block_size = max(len(needed), 1), block_size
         self._keys, terms = np.unique(keys, return_inverse=True)
         postings, frequencies = np.unique(terms * n_items + items, return_counts=True)
         terms, self._items = np.divmod(postings, n_items)
         list_sizes, lengths = np.bincount(terms), np.bincount(items, minlength=n_items)
-        idf = np.log1p((n_items - list_sizes + 0.5) / (list_sizes + 0.5))
-        saturation = frequencies + K1 * (1 - B + B * lengths[self._items] / (lengths.mean() or 1))
+        whole = whole or Statistics(n_items, lengths.mean(), dict(zip(self._keys.tolist(), list_sizes)))
+        n_with_term = np.array([whole.items_with.get(key, 1) for key in self._keys.tolist()])
+        idf = np.log1p((whole.n_items - n_with_term + 0.5) / (n_with_term + 0.5))
+        saturation = frequencies + K1 * (1 - B + B * lengths[self._items] / (whole.mean_length or 1))
         scores = idf[terms] * frequencies * (K1 + 1) / saturation
         self.thresholds = needed * np.bincount(self._items, scores, len(needed))
         self._impacts = scores / self.thresholds[self._items]

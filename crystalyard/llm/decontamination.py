@@ -3,13 +3,14 @@
 Terms are runs of three words, without regard to case, punctuation or spacing. Passages overlap by
 half, so every run of up to ``PASSAGE_STRIDE`` words lies whole in one of them. The index goes to the
 documents and they are never shuffled. A benchmark too large for one index is split into several,
-each of a bounded size and with a pass over the documents of its own.
+each of a bounded size and with a pass over the documents of its own. Term statistics always come from
+the whole benchmark, so the split changes no score.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import chain, islice, repeat
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from crystalyard.llm.bm25 import ENOUGH, Bm25Index
+from crystalyard.llm.bm25 import ENOUGH, Bm25Index, Statistics
 from crystalyard.llm.corpus import TEXT
 from crystalyard.llm.workers import bounds_of, folded_words, text_function
 from crystalyard.session import spill
@@ -76,9 +77,12 @@ def drop_contaminated(documents: DataFrame, items: DataFrame, criteria: Criteria
 
 
 class ItemMatcher:
-    """An index of rows with ``item_id``, ``question`` and ``answer``. A null answer is the question's last quarter."""
+    """An index of rows with ``item_id``, ``question`` and ``answer``. A null answer is the question's last quarter.
 
-    def __init__(self, items: Sequence[Row], criteria: Criteria):
+    ``benchmark`` describes all items, if these are only some. Its terms are words joined by spaces.
+    """
+
+    def __init__(self, items: Sequence[Row], criteria: Criteria, benchmark: Statistics | None = None):
         self._criteria, self._numbers, self._items = criteria, {}, []
         for item_id, question, answer in items:
             asked, answered = folded_words(question), folded_words(answer or "")
@@ -91,7 +95,10 @@ class ItemMatcher:
         n_terms = np.array([len(own) for own in keys], np.int64)
         needed = np.minimum(criteria.min_score_share, criteria.enough_terms / n_terms.clip(1))
         owners = np.repeat(np.arange(len(keys)), n_terms)
-        self._index = Bm25Index(np.concatenate([np.empty(0, np.int64), *keys]), owners, needed)
+        if benchmark:
+            by_key = {_key(map(self._numbers.get, term.split(" "))): n for term, n in benchmark.items_with.items()}
+            benchmark = benchmark._replace(items_with=by_key)
+        self._index = Bm25Index(np.concatenate([np.empty(0, np.int64), *keys]), owners, needed, whole=benchmark)
 
     def leaks(self, texts: Sequence[str]) -> list[list[tuple]]:
         """The leaks in each text."""
@@ -137,9 +144,9 @@ class ItemMatcher:
         """The overlaps of question and answer, the matched words and their longest run, if they make a leak."""
         (_, words, n_asked), criteria = self._items[item], self._criteria
         width = min(criteria.match_words, len(words))
-        seen = {run for stretch in nearby for run in _runs_of(stretch, width)}
+        seen = {run for stretch in nearby for run in _runs_of(stretch.tolist(), width)}
         matched, longest, streak = np.zeros(len(words), bool), 0, 0
-        for place, run in enumerate(_runs_of(words, width)):
+        for place, run in enumerate(_runs_of(words.tolist(), width)):
             streak = streak + 1 if run in seen else 0
             if streak:
                 matched[place : place + width], longest = True, max(longest, streak + width - 1)
@@ -153,12 +160,25 @@ class ItemMatcher:
 def _leak_columns(items: DataFrame, criteria: Criteria) -> Iterator[Column]:
     """For each index that the items need, the array of the leaks that it finds in ``text``."""
     spark, parts = items.sparkSession, _questions_and_answers(items).distinct()
-    (n_bytes,) = parts.agg(F.sum(F.octet_length(F.concat_ws("", "question", "answer")) + _ITEM_OVERHEAD_BYTES)).first()
+    text = F.concat_ws(" ", "question", "answer")
+    analysed = spill(parts.withColumn("terms", text_function(spark, _spelt_terms, "array<string>")(text)))
+    n_items, mean_length, n_bytes = analysed.agg(
+        F.count("*"), F.avg(F.size("terms")), F.sum(F.octet_length(text) + _ITEM_OVERHEAD_BYTES)
+    ).first()
     n_indexes = math.ceil((n_bytes or 1) / criteria.index_bytes)
+    dealt = analysed.withColumn("index", F.pmod(F.xxhash64(*parts.columns), F.lit(n_indexes)))
+    shared_terms = (
+        dealt.selectExpr("index", "explode(array_distinct(terms)) AS term")
+        .groupBy("term")
+        .agg(F.count("*").alias("n_items"), F.collect_set("index").alias("indexes"))
+        .where("n_items > 1")
+    )
 
     def leaks_in(number: int) -> Column:
-        some = parts.where(F.pmod(F.xxhash64(*parts.columns), F.lit(n_indexes)) == number).collect()
-        matcher = spark.sparkContext.broadcast(ItemMatcher(sorted(some, key=repr), criteria))
+        some = dealt.where(F.col("index") == number).select(parts.columns).collect()
+        items_with = dict(shared_terms.where(F.array_contains("indexes", number)).drop("indexes").collect())
+        benchmark = Statistics(n_items, mean_length, items_with)
+        matcher = spark.sparkContext.broadcast(ItemMatcher(sorted(some, key=repr), criteria, benchmark))
 
         def search(texts: pa.Array) -> list[list[tuple]]:
             return matcher.value.leaks(texts.to_pylist())
@@ -182,9 +202,16 @@ def _term_keys(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places where three known words begin, and their keys."""
     shifted = [words[skip:][: max(len(words) - TERM_WORDS + 1, 0)] for skip in range(TERM_WORDS)]
     places = np.flatnonzero(reduce(np.logical_and, shifted))
-    return places, reduce(lambda key, word: key << _WORD_BITS | word, (column[places] for column in shifted))
+    return places, _key(column[places] for column in shifted)
+
+
+def _key(numbers: Iterable[int | np.ndarray]) -> int | np.ndarray:
+    return reduce(lambda key, number: key << _WORD_BITS | number, numbers)
+
+
+def _spelt_terms(texts: pa.Array) -> list[list[str]]:
+    return [list(map(" ".join, _runs_of(folded_words(text), TERM_WORDS))) for text in texts.to_pylist()]
 
 
-def _runs_of(words: np.ndarray, width: int) -> Iterator[tuple[int, ...]]:
-    numbers = words.tolist()
-    return zip(*(islice(numbers, skip, None) for skip in range(width)))
+def _runs_of(words: list, width: int) -> Iterator[tuple]:
+    return zip(*(islice(words, skip, None) for skip in range(width)))

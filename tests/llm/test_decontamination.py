@@ -80,6 +80,16 @@ def test_odd_items_and_documents(spark, criteria):
     assert rows(decontamination.drop_contaminated(documents, items, criteria)) == rows(frame(spark, odd_documents()))
 
 
+def test_splitting_the_benchmark_changes_no_score(spark):
+    texts = [f"Choose the one best answer to this. {prose(-n - 0.25, 12 + 9 * n)}" for n in range(8)]
+    items = items_frame(spark, enumerate(texts))
+    documents = frame(spark, [(n, f"{prose(n, 70)} {text}") for n, text in enumerate(texts)])
+    whole = rows(decontamination.find_leaks(documents, items))
+    split = rows(decontamination.find_leaks(documents, items, Criteria(index_bytes=1000)))
+    assert [leak[:2] for leak in whole] == [(n, n) for n in range(8)]
+    assert split == [pytest.approx(leak) for leak in whole]
+
+
 def test_empty_tables_have_no_leaks(spark):
     assert rows(decontamination.find_leaks(frame(spark, []), items_frame(spark, [(1, QUESTION)]))) == []
     assert rows(decontamination.find_leaks(frame(spark, [(1, QUESTION)]), items_frame(spark, []))) == []
