@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OPENING = r"<((?:[^\s<>/:=\"'!?]++:)?idnums)(?![^\s/>])"
+_NAME = r"(?:[^\s<>/:=\"'!?]++:)?idnums"
+_OPENING = rf"<({_NAME})(?![^\s/>])"
 _ATTRIBUTES = r"""(?:[^<>"'/]++|"[^"<]*+"|'[^'<]*+'|["']|/(?!>))*+"""
 _PLAIN_TEXT = r"(?:[^<]++|<(?![\p{L}_/!?]))*+"
 
@@ -17,11 +18,12 @@ _PLAIN_TEXT = r"(?:[^<]++|<(?![\p{L}_/!?]))*+"
 # Group 2 is non-empty if the element is closed, and group 3 is its text.
 _FIRST_IDNUMS = rf"{_OPENING}{_ATTRIBUTES}(/>|>({_PLAIN_TEXT})</\1\s*>)?"
 
-# Group 2 is the content, markup included, and group 3 the end tag if there is one.
-_FIRST_IDNUMS_TO_ITS_END = rf"{_OPENING}{_ATTRIBUTES}(?:>((?:[^<]++|<(?!/\1\s*>))*+)(</)?)?"
+# Group 2 is all that follows the start tag, unless the element is empty.
+_FROM_FIRST_IDNUMS = rf"(?s){_OPENING}{_ATTRIBUTES}(?:>(.*))?"
 
 _COMMENT_OR_CDATA = r"(?s)<!--.*?(?:-->|\z)|<\?.*?(?:\?>|(?=<)|\z)|<!\[CDATA\[(.*?)(?:\]\]>|\z)"
 _TAG = rf"</?[\p{{L}}_!]{_ATTRIBUTES}/?>?|</?\z"
+_BETWEEN_ITEMS = r"</([^\s<>]++)\s*>(?=<\1[\s/>])|<br\s*/>"
 _ENTITY = r"&#x[0-9A-Fa-f]+;|&#[0-9]+;"
 
 
@@ -48,17 +50,34 @@ def rejected_tokens(text: Column | str) -> Column:
 def forgiving_content(body: Column | str) -> Column:
     """``struct<markup, closed>`` of the first ``idnums`` element outside comments.
 
-    CDATA sections are unwrapped, and an element that is never closed runs to the end of the body.
+    CDATA sections become escaped text, and an element that is never closed runs to the end of the body.
     """
-    visible = F.regexp_replace(body, _COMMENT_OR_CDATA, "$1")
-    return F.struct(
-        F.regexp_extract(visible, _FIRST_IDNUMS_TO_ITS_END, 2).alias("markup"),
-        (F.regexp_extract(visible, _FIRST_IDNUMS_TO_ITS_END, 3) != "").alias("closed"),
-    )
+
+    def rejoined(before: Column, cdata: Column) -> Column:
+        escaped = F.replace(F.replace(cdata, F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;"))
+        return F.concat_ws("", before, escaped)
+
+    def take(so_far: Column, stretch: Column) -> Column:
+        depth = so_far.depth + F.regexp_count(stretch, F.lit(f"{_OPENING}{_ATTRIBUTES}>")) - 1
+        return F.when(so_far.depth > 0, F.struct(depth.alias("depth"), (so_far.n + 1).alias("n"))).otherwise(so_far)
+
+    def to_own_end_tag(stretches: Column) -> Column:
+        """Each stretch ends at an ``idnums`` end tag, which may belong to a nested element of that name."""
+        n = F.aggregate(stretches, F.expr("struct(1 AS depth, 0 AS n)"), take).n
+        markup = F.array_join(F.slice(stretches, 1, n), "</idnums>")
+        return F.struct(markup.alias("markup"), (n < F.size(stretches)).alias("closed"))
+
+    sections = F.regexp_extract_all(body, F.lit(_COMMENT_OR_CDATA), 1)
+    visible = F.array_join(F.zip_with(F.split(body, _COMMENT_OR_CDATA), sections, rejoined), "")
+    between_end_tags = F.split(F.regexp_extract(visible, _FROM_FIRST_IDNUMS, 2), rf"</{_NAME}\s*>")
+    return F.transform(F.array(between_end_tags), to_own_end_tag)[0]
 
 
 def within_parent(markup: Column) -> Column:
-    """The content of an unclosed element up to the first end tag of something that it did not open."""
+    """The content of an unclosed element up to the first end tag of something that it did not open.
+
+    That tag becomes a space, which shows that the last token is complete.
+    """
 
     def is_stray(name: Column) -> Column:
         before = F.split_part(markup, F.concat(F.lit("</"), name), F.lit(1))
@@ -66,14 +85,15 @@ def within_parent(markup: Column) -> Column:
 
     ended = F.array_distinct(F.regexp_extract_all(markup, F.lit(r"</([^\s<>]+)"), 1))
     stray = F.concat(F.lit("</"), F.get(F.filter(ended, is_stray), 0))
-    return F.coalesce(F.concat(F.split_part(markup, stray, F.lit(1)), stray), markup)
+    return F.coalesce(F.concat(F.split_part(markup, stray, F.lit(1)), F.lit(" ")), markup)
 
 
 def character_data(markup: Column | str) -> Column:
     """The text of an XML fragment, with numeric entities for ASCII characters decoded.
 
-    Tags become spaces, so that ``<id>1</id><id>2</id>`` gives two IDs and not the ID 12. Other
-    entities stay as they are: no ID or separator can come of them.
+    Tags vanish, so ``<b>1</b>2`` is the ID 12. Only a line break and the step from one element to the
+    next of the same name separate, so that ``<id>1</id><id>2</id>`` gives two IDs. Other entities stay
+    as they are: no ID or separator can come of them.
     """
 
     def decoded(piece: Column) -> Column:
@@ -82,6 +102,6 @@ def character_data(markup: Column | str) -> Column:
         code = F.when(hexadecimal, F.conv(digits, 16, 10)).otherwise(digits).try_cast("int")
         return F.when(code.between(1, 127), F.char(code)).otherwise(piece)
 
-    text = F.regexp_replace(markup, _TAG, " ")
+    text = F.regexp_replace(F.regexp_replace(markup, _BETWEEN_ITEMS, " "), _TAG, "")
     pieces = F.regexp_extract_all(text, F.lit(f"{_ENTITY}|[^&]+|&"), 0)
     return F.array_join(F.transform(pieces, decoded), "")

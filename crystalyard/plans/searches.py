@@ -30,9 +30,12 @@ def rejected_id_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.rejected_id_tokens(Landed(spark, data_dir).searches)
 
 
-def recover_malformed_searches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The IDs in answers that are cut off or hold comments, CDATA, entities or child elements."""
-    return search.recovered_hits(Landed(spark, data_dir).searches)
+def recover_malformed_searches(spark: SparkSession, data_dir: str, *, table: str = "search_responses") -> DataFrame:
+    """The IDs in answers that are cut off or hold comments, CDATA, entities or child elements.
+
+    ``table`` may name any table of search answers in the input folder, such as one of answers set aside.
+    """
+    return search.recovered_hits(Landed(spark, data_dir).table(table, like="search_responses"))
 
 
 def union_hits(spark: SparkSession, data_dir: str) -> DataFrame:

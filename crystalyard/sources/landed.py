@@ -110,9 +110,9 @@ class Landed:
         saved = Workspace(self.spark, workspace).ledger() if workspace else None
         return saved.ids() if saved and saved.exists() else self.ledger
 
-    def table(self, name: str) -> DataFrame:
-        """Read a table with its declared schema."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(files.verbatim(self._path(name)))
+    def table(self, name: str, like: str | None = None) -> DataFrame:
+        """Read a table with its declared schema, or with that of the table that it is ``like``."""
+        return self.spark.read.schema(SCHEMAS[like or name]).parquet(files.verbatim(self._path(name)))
 
     def stream(self, name: str, max_bytes_per_batch: int | None = None) -> DataFrame:
         """Follow a table as a stream of the files that land in it."""
