@@ -2,7 +2,8 @@
 
 The model is how often each element takes each state: as the anion (the most electronegative element
 of its formula), in any other place, and alone. A prediction is the likeliest choice of states that
-leaves the compound neutral, found by beam search, unless an alloy with all states zero is likelier.
+leaves the compound neutral, unless an alloy with all states zero is likelier. Branch and bound finds
+that choice exactly.
 """
 
 from __future__ import annotations
@@ -21,13 +22,16 @@ from crystalyard.session import checkpoint
 
 STATES = np.arange(-9, 10)
 _ZERO = STATES == 0
-_BEAM_WIDTH = 32
+_CHOICES_AT_ONCE = 4096
+_ROUNDING = 1e-9
 _CATION, _ANION, _ALONE = _ROLES = range(3)
 
 # Costs are negative log-likelihoods. Doping and vacancies leave a small net charge, so missing
 # neutrality costs a fixed amount and then more in proportion to the net charge per atom.
 _NOT_NEUTRAL_COST = 4.0
 _COST_PER_CHARGE = 12.0
+# No anion rules out an alloy altogether. Only choices likelier than the alloy are followed, so this bounds the search.
+_LEAST_ALLOY_SHARE = 1e-5
 
 
 @dataclass(frozen=True)
@@ -57,26 +61,50 @@ class OxidationModel:
         """The states of the elements of the column ``composition``, in its order."""
         options, option_costs = self._charged_options()
         anions, usual_alone = self.counts[_ANION], STATES[(self.counts[_ALONE] + _ZERO / 2).argmax(axis=1)]
-        alloy_share = (anions[:, _ZERO].sum(axis=1) + 0.5) / (anions.sum(axis=1) + 1)
+        alloy_share = ((anions[:, _ZERO].sum(axis=1) + 0.5) / (anions.sum(axis=1) + 1)).clip(_LEAST_ALLOY_SHARE)
         alloy_costs = _NOT_NEUTRAL_COST - np.log(alloy_share / (1 - alloy_share))
 
         # Nested, so that they are shipped by value and executors need no copy of this package.
+        def imbalance_cost(charge: np.ndarray) -> np.ndarray:
+            return np.where(charge < _ROUNDING, 0, _NOT_NEUTRAL_COST + _COST_PER_CHARGE * charge)
+
         def search(ranks: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-            """The states for a matrix of formulas that all have the same number of elements."""
+            """The states for a matrix of formulas that all have the same number of elements.
+
+            Partial choices grow depth first, likelier states first, and of equal choices the first wins.
+            """
             n_rows, n_elements = ranks.shape
-            row = np.arange(n_rows)[:, None]
-            cost, states = np.zeros((n_rows, 1)), np.zeros((n_rows, 1, 0), dtype=np.int8)
-            for place in range(n_elements):
-                element = (int(place == n_elements - 1), ranks[:, place])
-                extended = (cost[:, :, None] + option_costs[element][:, None]).reshape(n_rows, -1)
-                kept = np.argsort(extended, axis=1, kind="stable")[:, :_BEAM_WIDTH]
-                path, option = np.divmod(kept, options.shape[-1])
-                cost = extended[row, kept]
-                states = np.dstack([states[row, path], options[element][row, option]])
-            charge = np.abs((states * amounts[:, None]).sum(axis=2)) / amounts.sum(axis=1)[:, None]
-            cost += np.where(charge < 1e-9, 0, _NOT_NEUTRAL_COST + _COST_PER_CHARGE * charge)
-            is_ionic = cost.min(axis=1) <= alloy_costs[ranks[:, -1]]
-            return states[row[:, 0], cost.argmin(axis=1)] * is_ionic[:, None]
+            roles = np.where(np.arange(n_elements) == n_elements - 1, _ANION, _CATION)
+            states, costs = options[roles, ranks], option_costs[roles, ranks]
+            charges = states * (amounts / amounts.sum(axis=1, keepdims=True))[..., None]
+            possible = np.where(np.isfinite(costs), charges, np.nan)
+            extremes = np.stack([costs[..., 0], np.nanmin(possible, axis=2), np.nanmax(possible, axis=2)])
+            still_to_come = extremes.sum(axis=2, keepdims=True) - extremes.cumsum(axis=2)
+            best, best_cost = np.zeros(ranks.shape, np.int8), alloy_costs[ranks[:, -1]]
+
+            def offer(row: np.ndarray, chosen: np.ndarray, cost: np.ndarray) -> None:
+                ranked = np.lexsort((cost, row))
+                leaders = ranked[np.unique(row[ranked], return_index=True)[1]]
+                better = leaders[cost[leaders] < best_cost[row[leaders]]]
+                best[row[better]], best_cost[row[better]] = chosen[better], cost[better]
+
+            usual_cost = costs[..., 0].sum(axis=1) + imbalance_cost(np.abs(charges[..., 0].sum(axis=1)))
+            offer(np.arange(n_rows), states[..., 0], usual_cost)
+            waiting = [[np.arange(n_rows), best[:, :0], np.zeros(n_rows), np.zeros(n_rows)]]
+            while waiting:
+                row, chosen, cost, charge = waiting.pop()
+                place = chosen.shape[1]
+                cost, charge = cost[:, None] + costs[row, place], charge[:, None] + charges[row, place]
+                cheapest, lowest, highest = still_to_come[:, row, place, None]
+                bound = cost + cheapest + imbalance_cost(np.maximum(charge + lowest, -charge - highest))
+                kept = parent, option = np.nonzero(bound < best_cost[row, None] + _ROUNDING)
+                row, chosen = row[parent], np.column_stack([chosen[parent], states[row[parent], place, option]])
+                if place == n_elements - 1:
+                    offer(row, chosen, bound[kept])
+                    continue
+                grown, firsts = (row, chosen, cost[kept], charge[kept]), range(0, len(row), _CHOICES_AT_ONCE)
+                waiting += ([part[first : first + _CHOICES_AT_ONCE] for part in grown] for first in reversed(firsts))
+            return best
 
         @F.arrow_udf("array<int>")
         def likeliest_states(ranks: pa.Array, amounts: pa.Array) -> pa.Array:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -11,6 +12,7 @@ import pytest
 
 from crystalyard.definitions import definition, self_contained
 from crystalyard.models.failure_risk import download_features
+from crystalyard.models.oxidation import STATES, OxidationModel
 from crystalyard.operators import estimates
 from crystalyard.plans import chemistry, monitoring, properties, searches
 from crystalyard.sources.landed import Landed
@@ -124,6 +126,27 @@ def test_states_follow_charge_balance_and_ignore_held_out_labels(spark, inbox):
     assert predicted["17", "Fe"] != 4
 
 
+def test_the_search_for_states_finds_what_trying_every_choice_does(spark):
+    rng, counts = np.random.default_rng(3), np.zeros((3, 7, len(STATES)))
+    counts[0, :6][:, np.isin(STATES, (1, 2, 5))] = rng.uniform(1, 60, (6, 3))
+    counts[1, 6, np.isin(STATES, (-2, -1))] = 900, 40
+    seen = counts.sum(axis=0)
+    choices = np.array(list(product(*[(1, 2, 5)] * 6, (-2, -1))))
+    costs = -np.log(seen[np.arange(7), choices - STATES[0]] / seen.sum(axis=1)).sum(axis=1)
+
+    formulas = np.column_stack([rng.integers(1, 30, (600, 6)), rng.integers(10, 200, 600)])
+    charges = np.abs(formulas @ choices.T) / formulas.sum(axis=1, keepdims=True)
+    totals = costs + np.where(charges == 0, 0, 4 + 12 * charges)
+    is_ionic = totals.min(axis=1) < 4 + np.log(940.5 / 0.5)
+    expected = choices[totals.argmin(axis=1)] * is_ionic[:, None]
+    assert (costs[totals.argmin(axis=1)] > np.sort(costs)[100])[is_ionic].sum() > 50 and not is_ionic.all()
+
+    compositions = [(number, list(enumerate(amounts))) for number, amounts in enumerate(formulas.tolist())]
+    parsed = spark.createDataFrame(compositions, "number int, composition array<struct<rank: int, amount: int>>")
+    predicted = parsed.coalesce(1).select("number", OxidationModel(counts).predict())
+    assert [states for _, states in sorted(predicted.collect())] == expected.tolist()
+
+
 def test_single_elements_are_learnt_like_any_other_entry(spark, inbox):
     catalog = [entry("1", "Fe", "Fe+2"), entry("17", "Fe2", ""), entry("2", "Cu", "")]
     predicted = chemistry.infer_oxidation_states(spark, land(inbox, entries=catalog))
