@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import cached_property, lru_cache
-from itertools import batched
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +25,13 @@ ID_TYPE = np.dtype("<u4")
 BYTES_PER_CALL = 6 << 20
 
 _REMEMBERED_WORDS = 1_500_000
-_WORDS_PER_CALL = 128
+_ACCENTED_LETTERS = "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_LETTERS = ascii_letters + _ACCENTED_LETTERS
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
+_MARKS = ",.;:!?#$%&*"
 # The first bytes of the UTF-8 characters that may be white space, beyond ASCII.
 _SPACE_LEADS = {2: (0xC2,), 3: (0xE1, 0xE2, 0xE3)}
-_PROBE = " It's 12,345.6 km,  e.g. to\tZürich...\n\n\"Déjà vu!\"\r\n  of the end.\n日本語   (x).\n"
+_PROBE = " It's 12,345.6 km,  e.g. to\tZürich...\n\n\"Déjà vu!\"\r\n  of the end.\n日本語   (x).\n" + "a".join(_MARKS)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -52,14 +56,15 @@ def _encoder_of(definition: str) -> Encoder:
 class Encoder:
     """Gives the ids of ``tokenizer.encode(text, add_special_tokens=False)`` for many texts at once.
 
-    Texts are cut where a word meets the white space, comma or full stop after it, which no token of
-    the usual pre-tokenizers crosses. A tokenizer that differs on a probe text gets its texts uncut.
+    Texts are cut where a word meets the white space or punctuation after it, which no token of the
+    usual pre-tokenizers crosses. A tokenizer that differs on a probe text gets its texts uncut.
+    *Plain* words, Latin letters after at most one space, go straight to the tokenizer's model.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._tokenizer = tokenizer
+        self._tokenizer, self._spelling = tokenizer, _plain_spelling(tokenizer)
         self._words = pa.array([], pa.binary())
         self._ids, self._bounds = np.empty(0, ID_TYPE), np.zeros(1, np.int64)
         probe, bounds = bytes_of(pa.array([_PROBE]))
@@ -102,25 +107,50 @@ class Encoder:
 
     def _ask_library(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in a row, and where each word's end."""
-        ids, ends = array("I"), array("q")
-        for some in batched(words.cast(pa.string()).to_pylist(), _WORDS_PER_CALL):
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                ids.fromlist(encoding.ids)
-                ends.append(len(ids))
+        ids, ends, model = array("I"), array("q"), self._tokenizer.model
+        for word in words.cast(pa.string()).to_numpy(zero_copy_only=False):
+            if self._spelling and _PLAIN_WORD.fullmatch(word):
+                ids.fromlist([token.id for token in model.tokenize(word.translate(self._spelling))])
+            else:
+                ids.fromlist(self._tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids)
+            ends.append(len(ids))
         return np.array(ids, ID_TYPE), np.array(ends, np.int64)
 
 
+def _plain_spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """How the model sees each character of a plain word, or None if the tokenizer does more than respell them."""
+
+    def pretokens(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [pretoken for pretoken, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    if not tokenizer.pre_tokenizer or any(not content.strip(f" {_LETTERS}") for content in added):
+        return None
+    spelling = {ord(character): "".join(pretokens(character)) for character in f" {_LETTERS}"}
+    probes = (_LETTERS, f" {_LETTERS}", f" {_LETTERS[::-1]}")
+    return spelling if all(pretokens(word) == [word.translate(spelling)] for word in probes) else None
+
+
 def _word_bounds(content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """The bounds of the texts and the places within them where a word surely ends.
 
-    These are a space or line feed after anything but white space, and a comma or full stop after a-z.
+    These are a space or line feed after anything but white space, a letter after such a line feed, and
+    a punctuation mark after a letter.
     """
-    spaces = np.flatnonzero((content == ord(" ")) | (content == ord("\n")))
+
+    def is_among(places: np.ndarray, wanted: Iterable[int]) -> np.ndarray:
+        return np.isin(np.arange(256), list(wanted))[content.take(places, mode="clip")]
+
+    letters, signs = ascii_letters.encode(), np.flatnonzero(content < ord("A"))
+    spaces, marks = signs[is_among(signs, b" \n")], signs[is_among(signs, _MARKS.encode())]
     after_word = content[spaces - 1] > ord(" ")
     for width, leads in _SPACE_LEADS.items():
-        after_word &= ~np.isin(np.arange(256), leads)[content.take(spaces - width, mode="clip")]
-    marks = np.flatnonzero((content == ord(",")) | (content == ord(".")))
-    after_letter = (content[marks - 1] >= ord("a")) & (content[marks - 1] <= ord("z"))
+        after_word &= ~is_among(spaces - width, leads)
+    line_starts = spaces[after_word & (content[spaces] == ord("\n"))] + 1
+    accented = _ACCENTED_LETTERS.encode()
+    after_accented = is_among(marks - 2, accented[::2]) & is_among(marks - 1, accented[1::2])
     is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[spaces[after_word]] = is_cut[marks[after_letter]] = is_cut[text_bounds] = True
+    is_cut[spaces[after_word]] = is_cut[line_starts[is_among(line_starts, letters)]] = True
+    is_cut[marks[is_among(marks - 1, letters) | after_accented]] = is_cut[text_bounds] = True
     return np.flatnonzero(is_cut)

@@ -13,11 +13,13 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from crystalyard.llm import tokenizing
 from crystalyard.llm.tokenizing import Encoder, tokenizer_file
+from tests.llm.corpora import shared_rows
 
 FRAGMENTS = [
     *("a", "word", "The", "ΟΔΟΣ", "İ", "é", "e\u0301", "\u0301", "ß", "日本", "한", "😀"),
     *(" ", "  ", "\n", "\r", "\t", "\x0b", "\x00", "\x1c", "\x7f", "\x85", "\xa0", "\u1680", "\u2003", "\u3000"),
     *("\ufeff", "1", "23", "'s", "'", "_", ".", ",", "...", "!", "<|endoftext|>", "<|"),
+    *("Z", "Ñ", "ÿ", "×", "÷", ";", ":", "?", "###", "$", "%", "&", "*"),
 ]
 
 
@@ -40,6 +42,17 @@ def test_cutting_at_words_never_changes_the_ids(name, texts):
     assert_same_ids(*library_and_encoder(name), texts)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_the_shared_documents_get_the_librarys_ids(name):
+    assert_same_ids(*library_and_encoder(name), [text for (text,) in shared_rows("documents", "text")])
+
+
+def test_an_added_token_is_found_within_a_plain_word():
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    tokenizer.add_tokens(["zzq"])
+    assert_same_ids(tokenizer, Encoder(tokenizer), ["a buzzquake"])
+
+
 def test_a_full_memo_forgets_words_without_mixing_them_up(monkeypatch):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 10)
     for first in range(0, 200, 15):
