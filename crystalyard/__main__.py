@@ -50,6 +50,7 @@ _OPTIONS = {
     "held_out_suffix": {"help": "IDs that end in it are kept out of training"},
     "last_month": {"type": date.fromisoformat, "help": "a day of the last month to harvest"},
     "training_end": {"type": _instant, "help": "an ISO time, in UTC unless it says otherwise"},
+    "table": {"help": "the table of search answers to read"},
 }
 
 
