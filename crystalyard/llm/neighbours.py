@@ -27,40 +27,47 @@ class BlockMaxIndex:
 
     These maxima bound the product of a query with any vector of a block. Blocks are scored from the
     highest bound down, until no bound reaches the k-th best product. Similar vectors should be
-    neighbours in the order, which makes the bounds tight.
+    neighbours in the order, which makes the bounds tight. Only the cells of a term and a block that
+    have postings are stored, so a large vocabulary costs no more than its postings.
     """
 
     def __init__(self, vectors: Sequence[SparseVector], n_terms: int, block_size: int = BLOCK_SIZE):
-        self._block_size, n_blocks = block_size, len(vectors) // block_size + 1
+        self._n_blocks = len(vectors) // block_size + 1
         owners = np.repeat(np.arange(len(vectors)), [len(vector.terms) for vector in vectors])
         terms = np.concatenate([np.empty(0, np.int64), *(vector.terms for vector in vectors)])
         weights = np.concatenate([np.empty(0), *(vector.weights for vector in vectors)])
         by_term = np.argsort(terms, kind="stable")
         self._owners, self._weights = owners[by_term], weights[by_term]
-        cells = terms[by_term] * n_blocks + self._owners // block_size
-        self._starts = np.searchsorted(cells, np.arange(n_terms * n_blocks + 1))
-        self._maxima = np.zeros((n_terms, n_blocks))
-        np.maximum.at(self._maxima.reshape(-1), cells, self._weights)
+        cells, starts = np.unique(terms[by_term] * self._n_blocks + self._owners // block_size, return_index=True)
+        self._starts, self._blocks = np.append(starts, len(terms)), cells % self._n_blocks
+        self._first_cells = np.searchsorted(cells, np.arange(n_terms + 1) * self._n_blocks)
+        self._maxima = np.maximum.reduceat(self._weights, starts)
 
     def nearest(self, query: SparseVector, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The up to ``k`` vectors with the largest positive products, and these products. Lower numbers win ties."""
-        bounds = query.weights @ self._maxima[query.terms]
+        firsts = self._first_cells[query.terms]
+        n_cells = self._first_cells[query.terms + 1] - firsts
+        cells, weights = runs(firsts, n_cells), np.repeat(query.weights, n_cells)
+        blocks = self._blocks[cells]
+        bounds = np.bincount(blocks, weights * self._maxima[cells], self._n_blocks)
         waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
-        best, products, stride = np.empty(0, np.int64), np.empty(0), 2
+        best, products, stride = np.empty(0, np.int64), np.empty(0), 16
         while len(waiting):
-            found, more = self._score(query, waiting[:stride])
+            is_due = np.bincount(waiting[:stride], minlength=self._n_blocks)[blocks] > 0
+            found, more = self._score(cells[is_due], weights[is_due])
             best, products = np.concatenate([best, found]), np.concatenate([products, more])
+            if len(best) > k:
+                is_close = products >= np.partition(products, -k)[-k]
+                best, products = best[is_close], products[is_close]
             ranked = np.lexsort((best, -products))[:k]
             best, products, waiting, stride = best[ranked], products[ranked], waiting[stride:], 4 * stride
             if len(best) == k:
                 waiting = waiting[bounds[waiting] >= products[-1] - 10.0**-_DECIMALS]
         return best, products
 
-    def _score(self, query: SparseVector, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        cells = (query.terms[:, None] * self._maxima.shape[1] + blocks).ravel()
+    def _score(self, cells: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         sizes = self._starts[cells + 1] - self._starts[cells]
         postings = runs(self._starts[cells], sizes)
-        shares = self._weights[postings] * np.repeat(np.repeat(query.weights, len(blocks)), sizes)
-        products = np.bincount(self._owners[postings], shares)
-        found = np.flatnonzero(products)
+        products = np.bincount(self._owners[postings], self._weights[postings] * np.repeat(weights, sizes))
+        found = np.flatnonzero(products > 0)
         return found, products[found].round(_DECIMALS)

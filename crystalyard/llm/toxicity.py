@@ -1,9 +1,9 @@
 """Toxicity scores from the nearest labelled examples by TF-IDF cosine.
 
 Over all words, a document's neighbours share its topic and language, not its tone. So the vector
-space keeps only the terms that the labels tie to toxicity. Terms are words and their first letters,
-which carries what is known about a word over to its rare inflections. One more term, the empty
-stem, stands for any word, so that one rude word in a long text is far from a tirade.
+space has every term that the labels tie to toxicity, weighted by how sure that tie is. Terms are words
+and their first letters, which carries what is known about a word over to its rare inflections. One more
+term, the empty stem, stands for any word, so that one rude word in a long text is far from a tirade.
 
 Within that space the search is exact. Close neighbours weigh most in the vote, and votes become
 probabilities by a logistic curve that is fitted to examples which took no part in their own vote.
@@ -14,7 +14,8 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,22 +30,23 @@ from crystalyard.session import spill, task_count
 _STEM_LENGTHS = range(3, 10)
 _ANY_WORD = "*"
 _FOLDS = 5
-_VERDICT = "struct<score: double, evidence: array<struct<doc_id: long, toxic: boolean, similarity: double>>>"
+_VERDICT = """struct<score: double, terms: array<string>,
+    evidence: array<struct<doc_id: long, toxic: boolean, similarity: double>>>"""
 
 
 @dataclass(frozen=True)
 class Settings:
     """The bounds and weights of the model.
 
-    ``max_examples`` labelled documents and ``max_terms`` terms bound the index that every task gets.
-    A term needs a G statistic of ``min_evidence``, and among its sightings those in toxic examples
-    must make up ``min_lift`` of the way from their usual share to all. A neighbour's vote weighs its
-    cosine to the power ``sharpness``, against a standing vote for "not toxic" that weighs ``doubt``.
+    ``max_examples`` labelled documents bound the vocabulary and the index that every task gets. Among
+    a term's sightings those in toxic examples must make up ``min_lift`` of the way from their usual
+    share to all. Its weight grows with its G statistic and is full from ``full_evidence`` on. A
+    neighbour's vote weighs its cosine to the power ``sharpness``, against a standing vote for
+    "not toxic" that weighs ``doubt``.
     """
 
     max_examples: int = 20_000
-    max_terms: int = 2048
-    min_evidence: float = 20.0
+    full_evidence: float = 20.0
     min_lift: float = 0.5
     neighbours: int = 9
     sharpness: float = 8.0
@@ -52,33 +54,37 @@ class Settings:
 
 
 def toxicity_scores(documents: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Per document: ``doc_id``, a ``score`` from 0 to 1, the ``terms`` found and the neighbours as ``evidence``.
+    """Per document: ``doc_id``, a ``score`` from 0 to 1, its most telling ``terms`` and neighbours as ``evidence``.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Its rows with a null are ignored, and an ID with
     both labels is toxic. Document frequencies come from all documents. A score depends on the whole
     text and on nothing else, so repeated texts score alike, and ties between neighbours go by their
-    contents. Texts without any term, null and empty ones included, have no evidence and the lowest
-    score. Without toxic examples every score is 0. Other columns are ignored, and an empty table of
-    documents gives no rows.
+    contents. Every text with a word is searched; the others, null and empty ones included, have no
+    evidence and the lowest score. Without toxic examples every score is 0. Other columns are ignored,
+    and an empty table of documents gives no rows.
     """
     spark, examples = documents.sparkSession, _examples(documents, labels, settings.max_examples)
-    vocabulary, known_to_fold = _select_terms(examples, settings)
+    vocabulary, strengths, strengths_by_fold = _select_terms(examples, settings)
     counted = term_counts(spark, vocabulary).alias("counts")
     vectors = spill(documents.select("doc_id", counted))
     idf = _inverse_frequencies(vectors, len(vocabulary))
     sample = examples.select(counted, "toxic", "fold", "doc_id").collect()
-    voters = spark.sparkContext.broadcast(Electorate(sample, idf, settings))
-    slope, intercept = _calibrate(sample, idf, known_to_fold, settings)
+    model = spark.sparkContext.broadcast((Electorate(sample, idf * strengths, settings), vocabulary, strengths))
+    slope, intercept = _calibrate(sample, idf, strengths_by_fold, settings)
     verdict_type = arrow_type(_VERDICT)
 
+    def verdict(counts: Mapping[str, list[int]]) -> tuple:
+        voters, names, strength = model.value
+        (vote, evidence), terms = voters.vote(counts), counts["terms"][1:]
+        strongest = max((strength[term] for term in terms), default=0)
+        telling = [names[term] for term in terms if strength[term] == strongest]
+        return _logistic(slope * vote + intercept), telling, evidence
+
     def judge(all_counts: pa.Array) -> pa.Array:
-        ballots = map(voters.value.vote, all_counts.to_pylist())
-        return pa.array([(_logistic(slope * vote + intercept), evidence) for vote, evidence in ballots], verdict_type)
+        return pa.array(list(map(verdict, all_counts.to_pylist())), verdict_type)
 
-    names = F.split(F.lit(" ".join(vocabulary)), " ")
-    terms = F.transform(F.array_remove("counts.terms", 0), lambda term: names[term]).alias("terms")
-    judged = vectors.select("doc_id", terms, F.arrow_udf(judge, _VERDICT)("counts").alias("verdict"))
-    return judged.select("doc_id", "verdict.score", "terms", "verdict.evidence")
+    judged = vectors.select("doc_id", F.arrow_udf(judge, _VERDICT)("counts").alias("verdict"))
+    return judged.select("doc_id", "verdict.*")
 
 
 def term_counts(spark: SparkSession, vocabulary: Sequence[str]) -> Column:
@@ -90,24 +96,35 @@ def term_counts(spark: SparkSession, vocabulary: Sequence[str]) -> Column:
 class Electorate:
     """The examples as unit vectors with weights ``(1 + ln frequency) * idf``.
 
-    A text with no term but the empty stem is beyond suspicion: it neither votes nor is voted on.
+    Examples with no term but the empty stem are all the same vector. Each votes with the toxic share
+    of them all, so that it does not matter which of them win the tie, and only those are indexed.
     """
 
     def __init__(self, sample: Sequence[Row], idf: np.ndarray, settings: Settings):
         self._idf, self._settings = idf, settings
-        voters = sorted(example for example in sample if len(example.counts.terms) > 1)
-        self._index = BlockMaxIndex([self._vector(voter.counts) for voter in voters], len(idf))
-        self._toxic = np.array([voter.toxic for voter in voters], bool)
-        self._doc_ids = np.array([voter.doc_id for voter in voters], np.int64)
+        placed = [(self._vector(example.counts), example) for example in sorted(sample) if example.counts.terms]
+        # Every query has the empty stem, so an order by its weight keeps the block maxima tight.
+        placed.sort(key=lambda pair: (len(pair[0].terms) > 1, -pair[0].weights[0]))
+        plain = [example.toxic for vector, example in placed if len(vector.terms) == 1]
+        del placed[settings.neighbours : len(plain)]
+        self._index = BlockMaxIndex([vector for vector, _ in placed], len(idf))
+        self._toxic = np.array([voter.toxic for _, voter in placed], bool)
+        self._doc_ids = np.array([voter.doc_id for _, voter in placed], np.int64)
+        self._ballots = self._toxic.astype(float)
+        self._ballots[: min(len(plain), settings.neighbours)] = sum(plain) / max(len(plain), 1)
+        self._plain_vote = self._search(SparseVector(np.zeros(1, np.int64), np.ones(1)))
 
     def vote(self, counts: Mapping[str, list[int]]) -> tuple[float, list[tuple[int, bool, float]]]:
         """The toxic share of the weighted vote, and the ID, label and cosine of each neighbour."""
-        if np.count_nonzero(self._idf[counts["terms"]]) <= 1:
+        if not counts["terms"]:
             return 0.0, []
-        nearest, cosines = self._index.nearest(self._vector(counts), self._settings.neighbours)
-        weights, toxic = cosines**self._settings.sharpness, self._toxic[nearest]
-        evidence = list(zip(self._doc_ids[nearest].tolist(), toxic.tolist(), cosines.tolist()))
-        return weights[toxic].sum() / (weights.sum() + self._settings.doubt), evidence
+        return self._plain_vote if len(counts["terms"]) == 1 else self._search(self._vector(counts))
+
+    def _search(self, query: SparseVector) -> tuple[float, list[tuple[int, bool, float]]]:
+        nearest, cosines = self._index.nearest(query, self._settings.neighbours)
+        weights = cosines**self._settings.sharpness
+        evidence = list(zip(self._doc_ids[nearest].tolist(), self._toxic[nearest].tolist(), cosines.tolist()))
+        return weights @ self._ballots[nearest] / (weights.sum() + self._settings.doubt), evidence
 
     def _vector(self, counts: Mapping[str, list[int]]) -> SparseVector:
         terms = np.array(counts["terms"], np.int64)
@@ -137,11 +154,11 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
     )
 
 
-def _select_terms(examples: DataFrame, settings: Settings) -> tuple[list[str], np.ndarray]:
-    """The terms tied to toxicity, strongest first, and for each fold which of them the other folds alone would pick.
+def _select_terms(examples: DataFrame, settings: Settings) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """All terms tied to toxicity, strongest first, their weights, and for each fold those that the others alone give.
 
     Each distinct word of an example is one sighting of its terms. Toxic sightings must come from at
-    least two folds, so that no single text can make a term. Of terms with equal evidence the longest comes
+    least two examples, so that no single text can make a term. Of terms with equal evidence the longest comes
     first, because a shorter stem would also take in harmless words that the examples happen to lack.
     """
     sizes = np.zeros((2, _FOLDS))
@@ -155,29 +172,40 @@ def _select_terms(examples: DataFrame, settings: Settings) -> tuple[list[str], n
         share = F.try_divide(toxic, toxic + clean)
         gains = (toxic * F.ln(share / usual), clean * F.ln((1 - share) / (1 - usual)))
         statistic = 2 * sum(F.nvl(gain, F.lit(0.0)) for gain in gains)
-        is_widespread = sum(F.signum(f"n_1_{fold}") for fold in folds) >= 2
-        is_telling = is_widespread & (share >= usual + settings.min_lift * (1 - usual))
-        return F.when(is_telling & (statistic >= settings.min_evidence), statistic)
+        first, last = ([f"{end}_{fold}" for fold in folds] for end in ("min", "max"))
+        is_widespread = F.least(*first) < F.greatest(*last)
+        return F.when(is_widespread & (share >= usual + settings.min_lift * (1 - usual)), statistic)
+
+    def strength(folds: Sequence[int]) -> Column:
+        return F.least(F.nvl(evidence(folds), F.lit(0.0)) / settings.full_evidence, F.lit(1.0))
 
     words = text_function(examples.sparkSession, _distinct_words, "array<string>")
     stems = ", ".join(f"if(length(word) >= {length}, left(word, {length}) || '*', NULL)" for length in _STEM_LENGTHS)
     cells = {f"n_{label}_{fold}": f"int(toxic) = {label} AND fold = {fold}" for label, fold in np.ndindex(sizes.shape)}
     folds = list(range(_FOLDS))
-    without_each = F.array(*(evidence(folds[:fold] + folds[fold + 1 :]).isNotNull() for fold in folds))
+    ends = [(end, fold) for end in ("min", "max") for fold in folds]
+    strengths = F.array(strength(folds), *(strength(folds[:fold] + folds[fold + 1 :]) for fold in folds))
     chosen = (
-        examples.select("toxic", "fold", F.explode(words("text")).alias("word"))
+        examples.select("doc_id", "toxic", "fold", F.explode(words("text")).alias("word"))
         .groupBy("word")
-        .agg(*(F.count_if(F.expr(is_in_cell)).alias(cell) for cell, is_in_cell in cells.items()))
-        .selectExpr(f"explode(array_compact(array(word, {stems}))) AS term", *cells)
+        .agg(
+            *(F.count_if(F.expr(is_in_cell)).alias(cell) for cell, is_in_cell in cells.items()),
+            *(F.expr(f"{end}(if(toxic AND fold = {fold}, doc_id, NULL)) AS {end}_{fold}") for end, fold in ends),
+        )
+        .selectExpr(f"explode(array_compact(array(word, {stems}))) AS term", "*")
         .groupBy("term")
-        .agg(*(F.sum(cell).alias(cell) for cell in cells))
-        .select("term", evidence(folds).alias("evidence"), without_each.alias("picked"))
+        .agg(
+            *(F.sum(cell).alias(cell) for cell in cells),
+            *(F.expr(f"{end}({end}_{fold}) AS {end}_{fold}") for end, fold in ends),
+        )
+        .select("term", evidence(folds).alias("evidence"), strengths.alias("strengths"))
         .dropna()
-        .orderBy(F.desc("evidence"), F.length("term").desc(), "term")
-        .take(settings.max_terms)
+        .collect()
     )
-    picked = {_ANY_WORD: [True] * _FOLDS} | {row.term: row.picked for row in _without_overlaps(chosen)}
-    return list(picked), np.array(list(picked.values())).T
+    chosen.sort(key=lambda row: (-row.evidence, -len(row.term), row.term))
+    picked = {_ANY_WORD: [1.0] * (1 + _FOLDS)} | {row.term: row.strengths for row in _without_overlaps(chosen)}
+    weights = np.array(list(picked.values())).T
+    return list(picked), weights[0], weights[1:]
 
 
 def _without_overlaps(ranked: Sequence[Row]) -> Iterator[Row]:
@@ -234,10 +262,14 @@ def _distinct_words(texts: pa.Array) -> list[list[str]]:
 def _count_terms(numbers: Mapping[str, int], texts: pa.Array) -> list[tuple[list[int], list[int]]]:
     shortest = min(_STEM_LENGTHS)
     heads, counted = {term[:shortest] for term in numbers}, []
+
+    @cache
+    def numbers_of(word: str) -> list[int]:
+        return [numbers[term] for term in _terms_of(word) if term in numbers] if word[:shortest] in heads else []
+
     for text in texts.to_pylist():
         words = folded_words(text)
-        likely = [word for word in words if word[:shortest] in heads]
         found = Counter({numbers[_ANY_WORD]: len(words)} if words else {})
-        found.update(sorted(numbers[term] for word in likely for term in _terms_of(word) if term in numbers))
+        found.update(sorted(chain.from_iterable(filter(None, map(numbers_of, words)))))
         counted.append((list(found), list(found.values())))
     return counted

@@ -57,6 +57,29 @@ def test_unseen_texts_are_judged_by_their_words_alone(spark):
     assert all(not row.evidence for row in found if row.doc_id in (901, 902))
 
 
+def test_a_rare_rude_word_counts_and_every_text_with_a_word_is_searched(spark):
+    insults = ["zxqub"] * 36 + ["wrzlk"] * 4 + [""] * 160
+    training = [(number, f"{prose(number, 12)} {insult}") for number, insult in enumerate(insults)]
+    labels = labels_frame(spark, [(number, int(bool(insult))) for number, insult in enumerate(insults)])
+    documents = frame(spark, [*training, (300, f"{prose(300, 12)} wrzlk"), (301, "quiet words only")])
+    rare, plain = sorted(toxicity.toxicity_scores(documents, labels).where("doc_id >= 300").collect())
+    assert rare.score >= 0.3 > plain.score and rare.terms == ["wrzlk*"]
+    assert {voter.doc_id for voter in rare.evidence[:4]} == {36, 37, 38, 39}
+    assert len(plain.evidence) == 9 and not plain.terms
+
+
+def test_thousands_of_rude_words_are_all_known(spark):
+    insults = [f"{chr(0x4E00 + number)}zx" for number in range(2100)]
+    groups = [" ".join(insults[first::30]) for first in range(30)]
+    texts = [" ".join(random.Random(n).sample(group.split(), 70)) for n in range(8) for group in groups]
+    training = list(enumerate(texts + [prose(number, 10) for number in range(1500)]))
+    labels = labels_frame(spark, [(number, int(number < len(texts))) for number, _ in training])
+    documents = frame(spark, training + list(enumerate(groups, 5000)))
+    found = toxicity.toxicity_scores(documents, labels).where("doc_id >= 5000").collect()
+    assert {term.rstrip("*") for row in found for term in row.terms} == set(insults)
+    assert all(row.score >= 0.3 for row in found)
+
+
 def test_without_labels_or_documents_nothing_is_toxic(spark):
     scores = toxicity.toxicity_scores(frame(spark, [(1, rude(1)), (2, None)]), labels_frame(spark, []))
     assert rows(scores.select("doc_id", "score")) == [(1, 0.0), (2, 0.0)]
