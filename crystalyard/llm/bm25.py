@@ -46,14 +46,16 @@ class Bm25Index:
         needed: np.ndarray,
         block_size: int = BLOCK_SIZE,
         whole: Statistics | None = None,
+        is_core: np.ndarray | None = None,
     ):
         """Index one pair of a term's key and an item's number per occurrence.
 
         If the items are only part of a collection, ``whole`` makes them score as they would in one index.
+        ``is_core`` marks occurrences whose terms together always retrieve their item, whatever their share.
         """
         n_items, self._block_size = max(len(needed), 1), block_size
         self._keys, terms = np.unique(keys, return_inverse=True)
-        postings, frequencies = np.unique(terms * n_items + items, return_counts=True)
+        postings, posting_of, frequencies = np.unique(terms * n_items + items, return_inverse=True, return_counts=True)
         terms, self._items = np.divmod(postings, n_items)
         list_sizes, lengths = np.bincount(terms), np.bincount(items, minlength=n_items)
         whole = whole or Statistics(n_items, lengths.mean(), dict(zip(self._keys.tolist(), list_sizes)))
@@ -62,6 +64,10 @@ class Bm25Index:
         saturation = frequencies + K1 * (1 - B + B * lengths[self._items] / (whole.mean_length or 1))
         scores = idf[terms] * frequencies * (K1 + 1) / saturation
         self.thresholds = needed * np.bincount(self._items, scores, len(needed))
+        if is_core is not None:
+            core = np.unique(posting_of[is_core])
+            core_scores = np.bincount(self._items[core], scores[core], len(needed))
+            self.thresholds = np.where(core_scores > 0, np.minimum(self.thresholds, core_scores), self.thresholds)
         self._impacts = scores / self.thresholds[self._items]
 
         self._starts, n_blocks = bounds_of(list_sizes), -(list_sizes // -block_size)

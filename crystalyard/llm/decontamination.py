@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from crystalyard.llm.bm25 import ENOUGH, Bm25Index, Statistics
 from crystalyard.llm.corpus import TEXT
-from crystalyard.llm.workers import bounds_of, folded_words, text_function
+from crystalyard.llm.workers import bounds_of, folded_words, runs, text_function
 from crystalyard.session import spill
 
 TERM_WORDS = 3
@@ -40,10 +40,12 @@ class Criteria:
     """What counts as a leak.
 
     An item is retrieved by a passage that gets ``min_score_share`` of the item's own BM25 score, or
-    what ``enough_terms`` of its terms give on average if that is less. An item's word is matched if it
-    lies in a run of ``match_words`` that is also near those passages. The item has leaked if
-    ``min_overlap`` of its question or of its answer is matched, with ``min_matched`` words or all that
-    it has, or if ``min_run`` words in a row are. ``index_bytes`` of item text go into one index.
+    what ``enough_terms`` of its terms give on average, or what its question and answer give apart,
+    whichever is least. An item's word is matched if it lies in a run of ``match_words``, or in a whole
+    shorter question or answer, that is also near those passages. The item has leaked if ``min_overlap``
+    of its question or of its answer is matched, with ``min_matched`` words or all that this part has,
+    or if all its words or ``min_run`` in a row are. A part shorter than a term, such as "yes", proves
+    nothing by itself. ``index_bytes`` of item text go into one index.
     """
 
     min_score_share: float = 0.35
@@ -88,17 +90,21 @@ class ItemMatcher:
             asked, answered = folded_words(question), folded_words(answer or "")
             words = [self._numbers.setdefault(word, len(self._numbers) + 1) for word in asked + answered]
             n_asked = len(asked) - (len(asked) // 4 if answer is None else 0)
-            self._items.append((item_id, np.array(words, np.int64), n_asked))
+            self._items.append((item_id, np.array(words, np.int64), n_asked, answer is not None))
         if len(self._numbers) >> _WORD_BITS:
             raise ValueError("too many distinct words for one index; lower index_bytes")
-        keys = [_term_keys(words)[1] for _, words, _ in self._items]
+        keys = [_term_keys(words)[1] for _, words, *_ in self._items]
         n_terms = np.array([len(own) for own in keys], np.int64)
         needed = np.minimum(criteria.min_score_share, criteria.enough_terms / n_terms.clip(1))
         owners = np.repeat(np.arange(len(keys)), n_terms)
+        # Terms that bridge question and answer are missing from a text that puts words between the two.
+        from_answer = runs(-np.array([n_asked for _, _, n_asked, _ in self._items], np.int64), n_terms)
+        is_core = (from_answer >= 0) | (from_answer <= -TERM_WORDS)
         if benchmark:
             by_key = {_key(map(self._numbers.get, term.split(" "))): n for term, n in benchmark.items_with.items()}
             benchmark = benchmark._replace(items_with=by_key)
-        self._index = Bm25Index(np.concatenate([np.empty(0, np.int64), *keys]), owners, needed, whole=benchmark)
+        all_keys = np.concatenate([np.empty(0, np.int64), *keys])
+        self._index = Bm25Index(all_keys, owners, needed, whole=benchmark, is_core=is_core)
 
     def leaks(self, texts: Sequence[str]) -> list[list[tuple]]:
         """The leaks in each text."""
@@ -142,21 +148,37 @@ class ItemMatcher:
 
     def _verify(self, item: int, nearby: Sequence[np.ndarray]) -> tuple | None:
         """The overlaps of question and answer, the matched words and their longest run, if they make a leak."""
-        (_, words, n_asked), criteria = self._items[item], self._criteria
-        width = min(criteria.match_words, len(words))
-        seen = {run for stretch in nearby for run in _runs_of(stretch.tolist(), width)}
-        matched, longest, streak = np.zeros(len(words), bool), 0, 0
-        for place, run in enumerate(_runs_of(words.tolist(), width)):
-            streak = streak + 1 if run in seen else 0
-            if streak:
-                matched[place : place + width], longest = True, max(longest, streak + width - 1)
-        overlaps = [float(part.mean()) if len(part) else None for part in np.split(matched, [n_asked])]
-        is_covered = max(filter(None, overlaps), default=0) >= criteria.min_overlap
-        if longest >= criteria.min_run or is_covered and matched.sum() >= min(criteria.min_matched, len(words)):
-            return *overlaps, int(matched.sum()), longest
+        (_, words, n_asked, has_parts), criteria = self._items[item], self._criteria
+        matched, longest = _matched_words(words, nearby, criteria.match_words)
+        parts = np.split(matched, [n_asked])
+
+        def is_covered(part: np.ndarray) -> bool:
+            return part.mean() >= criteria.min_overlap and matched.sum() >= criteria.min_matched
+
+        has_leaked = any(is_covered(part) for part in parts if len(part))
+        # A last quarter that only stands in for an answer is no unit that a text would quote by itself.
+        if has_parts:
+            for part, own in zip(parts, np.split(words, [n_asked])):
+                if 0 < len(own) < criteria.match_words and _matched_words(own, nearby, len(own))[1]:
+                    part[:], longest = True, max(longest, len(own))
+            has_leaked |= any(part.all() or is_covered(part) for part in parts if len(part) >= TERM_WORDS)
+        if has_leaked or matched.all() or longest >= criteria.min_run:
+            return *(float(part.mean()) if len(part) else None for part in parts), int(matched.sum()), longest
         return None
 
 
+def _matched_words(words: np.ndarray, nearby: Sequence[np.ndarray], width: int) -> tuple[np.ndarray, int]:
+    """Which words lie in a run of ``width``, or of all if they are fewer, that is also nearby, and the longest run."""
+    width = min(width, len(words))
+    seen = {run for stretch in nearby for run in _runs_of(stretch.tolist(), width)}
+    matched, longest, streak = np.zeros(len(words), bool), 0, 0
+    for place, run in enumerate(_runs_of(words.tolist(), width)):
+        streak = streak + 1 if run in seen else 0
+        if streak:
+            matched[place : place + width], longest = True, max(longest, streak + width - 1)
+    return matched, longest
+
+
 def _leak_columns(items: DataFrame, criteria: Criteria) -> Iterator[Column]:
     """For each index that the items need, the array of the leaks that it finds in ``text``."""
     spark, parts = items.sparkSession, _questions_and_answers(items).distinct()

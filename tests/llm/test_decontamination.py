@@ -68,6 +68,27 @@ def test_question_and_answer_are_verified_apart(spark):
     assert rows(found) == [(1, 1, 1, 42), (2, 1, 0, 30), (3, 0, 1, 12), (4, 0.9, 0, 9), (5, 13 / 30, 0, 13)]
 
 
+@pytest.mark.parametrize(
+    ("question", "answer"),
+    [
+        ("Which river runs through the old town of Quellbach?", "The Ammer"),
+        ("Who founded Quellbach?", "Odo Ammerling"),
+        ("Why?", "The river froze"),
+    ],
+)
+def test_a_short_item_is_found_with_words_between_question_and_answer(question, answer):
+    text = f"{prose(1, 70)} {question} Answer: {answer} {prose(2, 70)}"
+    (leaks,) = ItemMatcher([(1, question, answer)], Criteria()).leaks([text])
+    assert [leak[2:5] for leak in leaks] == [(1, 1, len(f"{question} {answer}".split()))]
+
+
+def test_a_whole_short_question_is_a_leak_but_a_stock_phrase_near_a_short_answer_is_not():
+    question = "Does a river run through the town of Quellbach?"
+    texts = [question, "Yes, I saw a river run through the town."]
+    asked, unrelated = ItemMatcher([(1, question, "Yes")], Criteria()).leaks(texts)
+    assert [leak[2:] for leak in asked] == [(1, 0, 9, 9)] and unrelated == []
+
+
 @pytest.mark.parametrize("criteria", [Criteria(), Criteria(index_bytes=2000)], ids=["one index", "several"])
 def test_odd_items_and_documents(spark, criteria):
     long_item, asked = prose(-3.5, 500), "Which river runs through the old town of Quellbach? The Ammer"
