@@ -24,12 +24,17 @@ from pyspark.sql import functions as F
 
 from crystalyard.llm.corpus import TEXT, bounded_sample
 from crystalyard.llm.neighbours import BlockMaxIndex, SparseVector
-from crystalyard.llm.workers import arrow_type, folded_words, text_function
+from crystalyard.llm.workers import arrow_type, folded_words, ship_package, text_function
 from crystalyard.session import spill, task_count
 
 _STEM_LENGTHS = range(3, 10)
 _ANY_WORD = "*"
 _FOLDS = 5
+
+# Texts are copies if this share of their min-hashes agree, which estimates the Jaccard index of their word pairs.
+_MIN_HASHES = 64
+_COPY_AGREEMENT = 0.8
+
 _VERDICT = """struct<score: double, terms: array<string>,
     evidence: array<struct<doc_id: long, toxic: boolean, similarity: double>>>"""
 
@@ -135,25 +140,40 @@ class Electorate:
 def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """A bounded sample of labelled texts, each in a ``fold``.
 
-    Copies would make every word of one toxic text look like evidence, so of the texts that agree in
-    the smallest hash of their word pairs only one stays.
+    Copies would make every word of one toxic text look like evidence, so only one of them stays. Texts
+    that agree in the smallest hash of their word pairs share a fold and are compared to find them.
     """
     marks = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.expr("max(boolean(toxic)) AS toxic"))
     labelled = documents.selectExpr("doc_id", f"{TEXT} AS text").join(
         F.broadcast(bounded_sample(marks, max_examples)), "doc_id"
     )
+    ship_package(documents.sparkSession)
     return spill(
         labelled.groupBy("doc_id", "toxic")
         .agg(F.min("text").alias("text"))
-        .selectExpr("*", "explode(array(split(lower(text), '[ \\n]+'))) AS words")
-        .selectExpr("*", "array_min(transform(words, (word, k) -> xxhash64(word, get(words, k + 1)))) AS signature")
+        .selectExpr("bigint(doc_id)", "toxic", "text", "explode(array(split(lower(text), '[ \\n]+'))) AS words")
+        .selectExpr("* EXCEPT (words)", "transform(words, (word, k) -> xxhash64(word, get(words, k + 1))) AS pairs")
+        .selectExpr("*", "array_min(pairs) AS signature", f"int(pmod(array_min(pairs), {_FOLDS})) AS fold")
+        .repartition(task_count(documents.sparkSession), "signature", "toxic")
         .groupBy("signature", "toxic")
-        .agg(F.min(F.struct("text", "doc_id")).alias("kept"))
-        .repartition(task_count(documents.sparkSession), "signature")
-        .selectExpr("kept.*", "toxic", f"int(pmod(signature, {_FOLDS})) AS fold")
+        .applyInArrow(_without_copies, "text string, doc_id long, toxic boolean, fold int")
     )
 
 
+def _without_copies(candidates: pa.Table) -> pa.Table:
+    """The texts, in alphabetical order, that are no copy of one kept before them."""
+    candidates, kept = candidates.sort_by([("text", "ascending"), ("doc_id", "ascending")]), []
+    multipliers = np.random.PCG64(0).random_raw(_MIN_HASHES) | 1
+    sketches = np.empty((len(candidates), _MIN_HASHES), np.uint64)
+    for number, pairs in enumerate(candidates["pairs"]):
+        hashes = pairs.values.to_numpy().view(np.uint64)
+        sketches[len(kept)] = [(hashes * multiplier).min() for multiplier in multipliers]
+        agreements = (sketches[: len(kept)] == sketches[len(kept)]).mean(axis=1)
+        if (agreements < _COPY_AGREEMENT).all():
+            kept.append(number)
+    return candidates.select(["text", "doc_id", "toxic", "fold"]).take(kept)
+
+
 def _select_terms(examples: DataFrame, settings: Settings) -> tuple[list[str], np.ndarray, np.ndarray]:
     """All terms tied to toxicity, strongest first, their weights, and for each fold those that the others alone give.
 

@@ -80,6 +80,14 @@ def test_thousands_of_rude_words_are_all_known(spark):
     assert all(row.score >= 0.3 for row in found)
 
 
+def test_examples_that_share_a_phrase_stay_and_copies_are_merged(spark):
+    distinct = [(number, f"{prose(500, 9)} {prose(number, 18)}") for number in range(100)]
+    copies = [(100, prose(100, 300)), (101, prose(100, 300)), (102, f"{prose(100, 300)} Indeed.")]
+    labels = labels_frame(spark, [(number, 0) for number in range(103)])
+    examples = toxicity._examples(frame(spark, distinct + copies), labels, toxicity.Settings().max_examples)
+    assert rows(examples.select("doc_id")) == [(number,) for number in range(101)]
+
+
 def test_without_labels_or_documents_nothing_is_toxic(spark):
     scores = toxicity.toxicity_scores(frame(spark, [(1, rude(1)), (2, None)]), labels_frame(spark, []))
     assert rows(scores.select("doc_id", "score")) == [(1, 0.0), (2, 0.0)]
