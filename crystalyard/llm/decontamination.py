@@ -3,16 +3,20 @@
 Terms are runs of three words, without regard to case, punctuation or spacing. Passages overlap by
 half, so every run of up to ``PASSAGE_STRIDE`` words lies whole in one of them. The index goes to the
 documents and they are never shuffled. A benchmark too large for one index is split into several,
-each of a bounded size and with a pass over the documents of its own. Term statistics always come from
-the whole benchmark, so the split changes no score.
+each of a bounded size. Tasks build them and write them to the shared folder, from where the searching
+tasks load one at a time, in a single pass over the documents. Term statistics always come from the
+whole benchmark, so the split changes no score.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
+import posixpath
+import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
 from itertools import chain, islice, repeat
 
 import numpy as np
@@ -22,8 +26,18 @@ from pyspark.sql import functions as F
 
 from crystalyard.llm.bm25 import ENOUGH, Bm25Index, Statistics
 from crystalyard.llm.corpus import TEXT
-from crystalyard.llm.workers import bounds_of, folded_words, runs, text_function
-from crystalyard.session import spill
+from crystalyard.llm.workers import (
+    arrow_type,
+    bounds_of,
+    create_file,
+    folded_words,
+    open_file,
+    runs,
+    slices,
+    text_function,
+)
+from crystalyard.session import scratch_folder, spill
+from crystalyard.sources import files
 
 TERM_WORDS = 3
 PASSAGE_STRIDE = 64
@@ -67,15 +81,12 @@ def find_leaks(documents: DataFrame, items: DataFrame, criteria: Criteria = Crit
     however long. Null and empty ones are clean, repeated ones are each reported, and no item is
     preferred to another. Other columns are ignored, and if either table is empty there are no rows.
     """
-    passes = (documents.select("doc_id", F.inline(leaks)) for leaks in _leak_columns(items, criteria))
-    return reduce(DataFrame.union, passes)
+    return documents.select("doc_id", F.inline(_leak_column(items, criteria)))
 
 
 def drop_contaminated(documents: DataFrame, items: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
     """The documents in which ``find_leaks`` finds nothing, with all their columns unchanged."""
-    for number, leaks in enumerate(_leak_columns(items, criteria)):
-        documents = (spill(documents) if number else documents).where(F.size(leaks) == 0)
-    return documents
+    return documents.where(F.size(_leak_column(items, criteria)) == 0)
 
 
 class ItemMatcher:
@@ -179,8 +190,29 @@ def _matched_words(words: np.ndarray, nearby: Sequence[np.ndarray], width: int)
     return matched, longest
 
 
-def _leak_columns(items: DataFrame, criteria: Criteria) -> Iterator[Column]:
-    """For each index that the items need, the array of the leaks that it finds in ``text``."""
+def _leak_column(items: DataFrame, criteria: Criteria) -> Column:
+    """The array of the leaks in ``text``."""
+    uris, leaks_type = _write_indexes(items, criteria), arrow_type(f"array<{_LEAK}>")
+
+    def search(texts: pa.Array) -> pa.Array:
+        found = [[] for _ in range(len(texts))]
+        for uri in uris:
+            for rows in slices(texts):
+                for leaks, more in zip(found[rows], _load_index(uri).leaks(texts[rows].to_pylist())):
+                    leaks.extend(more)
+        return pa.array(found, leaks_type)
+
+    return F.arrow_udf(search, f"array<{_LEAK}>")(F.expr(TEXT))
+
+
+@lru_cache(maxsize=1)
+def _load_index(uri: str) -> ItemMatcher:
+    with open_file(uri) as file:
+        return pickle.loads(file.read())
+
+
+def _write_indexes(items: DataFrame, criteria: Criteria) -> list[str]:
+    """Build each index that the items need in a task, and return where they lie in the shared folder."""
     spark, parts = items.sparkSession, _questions_and_answers(items).distinct()
     text = F.concat_ws(" ", "question", "answer")
     analysed = spill(parts.withColumn("terms", text_function(spark, _spelt_terms, "array<string>")(text)))
@@ -194,20 +226,22 @@ def _leak_columns(items: DataFrame, criteria: Criteria) -> Iterator[Column]:
         .groupBy("term")
         .agg(F.count("*").alias("n_items"), F.collect_set("index").alias("indexes"))
         .where("n_items > 1")
+        .selectExpr("explode(indexes) AS index", "term", "n_items")
     )
-
-    def leaks_in(number: int) -> Column:
-        some = dealt.where(F.col("index") == number).select(parts.columns).collect()
-        items_with = dict(shared_terms.where(F.array_contains("indexes", number)).drop("indexes").collect())
-        benchmark = Statistics(n_items, mean_length, items_with)
-        matcher = spark.sparkContext.broadcast(ItemMatcher(sorted(some, key=repr), criteria, benchmark))
-
-        def search(texts: pa.Array) -> list[list[tuple]]:
-            return matcher.value.leaks(texts.to_pylist())
-
-        return text_function(spark, search, f"array<{_LEAK}>")(F.expr(TEXT))
-
-    return map(leaks_in, range(n_indexes))
+    folder, columns = files.arrow_uri(spark, scratch_folder(spark)), parts.columns
+
+    def write_index(key: tuple[pa.Scalar], some: pa.Table, terms: pa.Table) -> pa.Table:
+        own = sorted(zip(*(some[name].to_pylist() for name in columns)), key=repr)
+        items_with = dict(zip(terms["term"].to_pylist(), terms["n_items"].to_pylist()))
+        matcher = ItemMatcher(own, criteria, Statistics(n_items, mean_length, items_with))
+        # Every attempt of a task has a file of its own, so a half-written one is never read.
+        uri = posixpath.join(folder, f"{key[0].as_py()}-{uuid.uuid4().hex}.index")
+        with create_file(uri) as file:
+            file.write(pickle.dumps(matcher))
+        return pa.table({"uri": [uri]})
+
+    by_index = dealt.drop("terms").groupBy("index").cogroup(shared_terms.groupBy("index"))
+    return sorted(row.uri for row in by_index.applyInArrow(write_index, "uri string").collect())
 
 
 def _questions_and_answers(items: DataFrame) -> DataFrame:

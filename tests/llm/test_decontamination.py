@@ -111,6 +111,22 @@ def test_splitting_the_benchmark_changes_no_score(spark):
     assert split == [pytest.approx(leak) for leak in whole]
 
 
+def test_a_split_benchmark_stays_in_the_tasks_and_needs_one_pass(spark, monkeypatch):
+    texts = [f"Choose the one best answer to this. {prose(-n - 0.25, 40)}" for n in range(8)]
+    items, documents = items_frame(spark, enumerate(texts)), frame(spark, enumerate(texts))
+    collect, collected = type(items).collect, []
+
+    def recording_collect(self):
+        collected.append(collect(self))
+        return collected[-1]
+
+    monkeypatch.setattr(type(items), "collect", recording_collect)
+    found = decontamination.find_leaks(documents, items, Criteria(index_bytes=500))
+    assert "one best answer" not in str(collected)
+    assert "Union" not in found._jdf.queryExecution().analyzed().toString()
+    assert rows(found.select("doc_id", "item_id")) == [(n, n) for n in range(8)]
+
+
 def test_empty_tables_have_no_leaks(spark):
     assert rows(decontamination.find_leaks(frame(spark, []), items_frame(spark, [(1, QUESTION)]))) == []
     assert rows(decontamination.find_leaks(frame(spark, [(1, QUESTION)]), items_frame(spark, []))) == []
