@@ -51,3 +51,29 @@ SELECT page_id, octet_length(payload) AS payload_bytes, sha256(payload) AS paylo
   CASE WHEN source <> page_id THEN 'revisit' ELSE 'response' END AS record_type, nullif(source, page_id) AS refers_to
 FROM sources
 """
+
+INFILLED_DOCUMENTS = r"""
+WITH drawn AS (
+  SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^\n]*\n|[^\n]+') AS lines, len(lines) AS n,
+    [('0x' || substr(sha256('7:' || doc_id), 8 * k + 1, 8))::BIGINT FOR k IN range(4)] AS h
+  FROM documents
+), parts AS (
+  SELECT *, list_sort([h[1] % (n + 1), h[2] % (n + 1)]) AS cuts,
+    concat(array_to_string(lines[1:cuts[1]], '')) AS prefix,
+    concat(array_to_string(lines[cuts[1] + 1:cuts[2]], '')) AS middle,
+    concat(array_to_string(lines[cuts[2] + 1:], '')) AS suffix,
+    CASE WHEN body = '' OR regexp_matches(body, '<[PSM]>') THEN 'plain'
+      WHEN h[4] % 100 < 50 THEN 'spm' ELSE 'psm' END AS form
+  FROM drawn
+)
+SELECT doc_id, n, form,
+  CASE WHEN form <> 'plain' THEN length(prefix) END AS prefix_chars,
+  CASE WHEN form <> 'plain' THEN length(middle) END AS middle_chars,
+  sha256(CASE form
+    WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
+    WHEN 'spm' THEN '<S>' || suffix || '<P>' || prefix || '<M>' || middle
+    ELSE body
+  END) AS output_sha256,
+  sha256(body) AS restored_sha256
+FROM parts
+"""

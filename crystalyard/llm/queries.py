@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from crystalyard.llm import (
     capture_index,
     decontamination,
+    infilling,
     packing,
+    personal_data,
     quality,
     secret_scan,
     sharding,
@@ -24,6 +26,7 @@ from crystalyard.llm import (
     warc,
 )
 from crystalyard.llm.corpus import TEXT, read_table
+from crystalyard.llm.spans import span_list
 from crystalyard.llm.tokenizing import tokenizer_file
 from crystalyard.session import scratch_folder
 
@@ -39,8 +42,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return secret_scan.find_secrets(documents, model).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.PATTERN_KINDS),
-        F.sha2(secret_scan.span_list(of_kinds(*secret_scan.PATTERN_KINDS)), 256).alias("base_sha256"),
-        secret_scan.span_list(F.col("secrets")).alias("spans"),
+        F.sha2(span_list(of_kinds(*secret_scan.PATTERN_KINDS)), 256).alias("base_sha256"),
+        span_list(F.col("secrets")).alias("spans"),
         F.size(of_kinds("random")).cast("long").alias("n_random"),
     )
 
@@ -126,3 +129,34 @@ def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     grown = sharding.placement(F.col("doc_id"), sharding.even_tree(9)).shard.alias("grown_shard")
     assigned = sharding.assign_shards(sized, sharding.even_tree(8))
     return assigned.select(*sized.columns, F.lit("key").alias("law"), "shard", "slot", grown, "region", "rack")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its seeds of each kind, a digest of their spans, and all spans, discovered ones as ``context``."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+    seeds = F.filter("spans", lambda span: span.pattern.isNull())
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(seeds, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    def by_source(span: Column) -> Column:
+        return span.withField("kind", F.when(span.pattern.isNull(), span.kind).otherwise("context"))
+
+    return found.select(
+        "doc_id",
+        *map(count, personal_data.KINDS),
+        F.sha2(span_list(seeds), 256).alias("base_sha256"),
+        span_list(F.transform("spans", by_source)).alias("spans"),
+        (F.size("spans") - F.size(seeds)).cast("long").alias("n_context"),
+    )
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its lines, its cuts, and digests of the rearranged text and of the text restored from that."""
+    return infilling.fill_in_middle(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        *("form", "prefix_chars", "middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restored_text(), 256).alias("restored_sha256"),
+    )

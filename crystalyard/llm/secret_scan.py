@@ -11,11 +11,12 @@ from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crystalyard.functions.sql_text import let, literal, literals, once
 from crystalyard.llm.corpus import TEXT, bounded_sample
+from crystalyard.llm.spans import matches, replaced
 
 PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "random")
@@ -126,46 +127,30 @@ def mask_secrets(documents: DataFrame, model: RandomnessModel, mask: str = "[SEC
 
     Keywords stay. Texts without a secret, null ones included, and all other columns are unchanged.
     """
-
-    # Cutting UTF-32 needs no walk from the text's start. The byte-order mark protects a leading U+FEFF.
-    def between(start: str, end: str) -> str:
-        return f"decode(concat(X'0000FEFF', substring(wide, 4 * {start} + 1, 4 * ({end} - {start}))), 'UTF-32')"
-
-    lead_in = f"concat({between('reached[k]', 'cut.start')}, {literal(mask)})"
-    masked = let(
-        wide="encode(body, 'UTF-32')",
-        cuts="sort_array(transform(spans, span -> struct(span.value_start AS start, span.end AS end)))",
-        reached=f"array_prepend({_running('cuts.end', 'greatest')}, 0)",
-        parts=f"transform(cuts, (cut, k) -> if(cut.start >= reached[k], {lead_in}, ''))",
-        result=f"concat_ws('', parts, {between('reached[size(cuts)]', 'length(body)')})",
-    )
+    cut = f"struct(span.value_start AS start, span.end AS end, {literal(mask)} AS mask)"
+    masked = replaced(f"transform(spans, span -> {cut})")
     scanned = let(body=TEXT, spans=_spans(model), result=f"if(size(spans) = 0, string(text), {masked})")
     return documents.withColumn("text", once(F.expr(scanned)))
 
 
-def span_list(secrets: Column) -> Column:
-    """Spans as text: ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(secrets, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
-
-
 def _spans(model: RandomnessModel) -> str:
     """SQL for the spans in ``body``."""
 
-    def of_kind(kind: str, matches: str, value_length: str = "length(hit.found)") -> str:
+    def of_kind(kind: str, hits: str, value_length: str = "length(hit.found)") -> str:
         fields = f"hit.end - length(hit.found) AS start, {KINDS.index(kind)} AS kind, hit.end AS end"
-        return f"transform({matches}, hit -> struct({fields}, hit.end - {value_length} AS value_start))"
+        return f"transform({hits}, hit -> struct({fields}, hit.end - {value_length} AS value_start))"
 
     def extents(spans: str) -> str:
         return f"transform({spans}, span -> shiftleft(bigint(span.value_start), 32) + span.end)"
 
-    assigned = of_kind("assign", _matches(_ASSIGNMENT), f"length(regexp_extract(hit.found, {literal(_ASSIGNMENT)}, 2))")
-    tokens = _matches(f"(?<!{_TOKEN_CHARACTER}){_TOKEN_CHARACTER}{{{model.min_length},}}={{0,2}}")
+    assigned = of_kind("assign", matches(_ASSIGNMENT), f"length(regexp_extract(hit.found, {literal(_ASSIGNMENT)}, 2))")
+    tokens = matches(f"(?<!{_TOKEN_CHARACTER}){_TOKEN_CHARACTER}{{{model.min_length},}}={{0,2}}")
     start, end = "int(shiftright(extent, 32))", "int(extent & 4294967295)"
     random = f"struct({start} AS start, {KINDS.index('random')} AS kind, {end} AS end, {start} AS value_start)"
     kind = f"array({literals(KINDS)})[span.kind]"
     return let(
         assigned=f"filter({assigned}, span -> span.end - span.value_start >= {_SHORTEST_ASSIGNED})",
-        known=f"concat(assigned, {of_kind('access', _matches(_ACCESS_KEY))}, {of_kind('hex', _matches(_HEX))})",
+        known=f"concat(assigned, {of_kind('access', matches(_ACCESS_KEY))}, {of_kind('hex', matches(_HEX))})",
         unlikely=of_kind("random", f"filter({tokens}, hit -> {model.ratio('hit.found')} >= {model.min_ratio}D)"),
         added=f"transform(array_except({extents('unlikely')}, {extents('known')}), extent -> {random})",
         result=f"""transform(sort_array(concat(known, added)), span ->
@@ -173,26 +158,6 @@ def _spans(model: RandomnessModel) -> str:
     )
 
 
-def _matches(pattern: str) -> str:
-    """SQL for the matches in ``body`` as ``(found, end)``. Spark gives no places, so they are added up from lengths."""
-    located = let(
-        gaps=f"split(body, {literal(pattern)})",
-        strides="transform(matched, (found, k) -> length(gaps[k]) + length(found))",
-        ends=_running("strides", "try_add"),
-        result="zip_with(matched, ends, (found, end) -> struct(found AS found, end AS end))",
-    )
-    return let(
-        matched=f"regexp_extract_all(body, {literal(pattern)}, 0)", result=f"if(size(matched) = 0, array(), {located})"
-    )
-
-
-def _running(values: str, combine: str) -> str:
-    """SQL for the running ``combine`` of a non-empty array of counts, by doubling: n log n steps and not n squared."""
-    earlier = "coalesce(get(so_far, k - shiftleft(1, level)), 0)"
-    return f"""aggregate(sequence(0, int(log2(size({values})))), {values},
-        (so_far, level) -> transform(so_far, (value, k) -> {combine}(value, {earlier})))"""
-
-
 def _identifier() -> str:
     """SQL for an identifier that starts with ``word``, the k-th of ``words``; the style changes with k."""
     parts, number = "word, get(words, k + 1), get(words, k + 2)", "string(pmod(xxhash64(word, k), 100000000))"

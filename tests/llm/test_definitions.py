@@ -11,8 +11,12 @@ from tests.tables import scale_dir
 
 @pytest.mark.parametrize(
     ("job", "sql"),
-    [(queries.quality_verdicts, definitions.QUALITY_VERDICTS), (queries.archived_pages, definitions.ARCHIVED_PAGES)],
-    ids=["quality_verdicts", "archived_pages"],
+    [
+        (queries.quality_verdicts, definitions.QUALITY_VERDICTS),
+        (queries.archived_pages, definitions.ARCHIVED_PAGES),
+        (queries.infilled_documents, definitions.INFILLED_DOCUMENTS),
+    ],
+    ids=["quality_verdicts", "archived_pages", "infilled_documents"],
 )
 def test_job_matches_its_definition(spark, job, sql):
     result = job(spark, scale_dir("sf0.01"))

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crystalyard.llm import queries, secret_scan
+from crystalyard.llm.spans import span_list
 from tests.compare import bag, physical_plan, rows
 from tests.llm.corpora import frame, odd_documents, prose, shared_rows, table
 from tests.tables import scale_dir
@@ -53,7 +54,7 @@ def test_pattern_spans_equal_pythons(spark, model):
     documents = [(number, "".join(rng.choices(pieces, k=rng.randint(0, 14)))) for number in range(500)]
     documents += [*odd_documents(), (600, "token=token: abcdefgh"), (601, f"😀 token={HEX}\n" * 5000)]
     found = secret_scan.find_secrets(frame(spark, documents), model)
-    by_patterns = secret_scan.span_list(F.filter("secrets", lambda span: span.kind != "random"))
+    by_patterns = span_list(F.filter("secrets", lambda span: span.kind != "random"))
     expected = bag((doc_id, listed(pattern_spans(text))) for doc_id, text in documents)
     assert rows(found.select("doc_id", by_patterns)) == expected
     assert not re.search("Python|Arrow|Pandas", physical_plan(found))
@@ -98,7 +99,7 @@ def test_masking_removes_exactly_the_secrets(spark, model):
 
 def test_the_model_adds_only_what_no_pattern_found(spark, model):
     found = secret_scan.find_secrets(frame(spark, [(1, f"token={HEX} {OPAQUE}")]), model)
-    assert rows(found.select(secret_scan.span_list(F.col("secrets")))) == [("assign:0:38,hex:6:38,random:39:63",)]
+    assert rows(found.select(span_list(F.col("secrets")))) == [("assign:0:38,hex:6:38,random:39:63",)]
 
 
 def test_an_empty_table_still_gives_a_model(spark):
