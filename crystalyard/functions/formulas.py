@@ -1,9 +1,9 @@
 """Chemical formulas as native Spark expressions.
 
-A *composition* is ``array<struct<rank int, symbol string, amount decimal(18,8)>>``: one item per
-element with a positive amount, ordered by ``rank``, the element's place in the periodic table
-from 1. It is null for text that is not a formula. No input makes these expressions raise, and no
-amount is ever rounded: a formula that needs over ten whole or eight decimal digits has no composition.
+A formula's *atoms* are ``array<struct<rank int, symbol string, amount decimal(18,8)>>``: one item per
+element with a positive amount, ordered by ``rank``, the element's place in the periodic table from 1.
+No input makes these expressions raise, and no amount is ever rounded: a formula that needs over ten
+whole or eight decimal digits is reported as out of range, and ``long_amounts`` takes it from there.
 
 Every function takes the *name* of its input column.
 """
@@ -22,6 +22,9 @@ DOUBLED = ("H", "N", "O", "F", "Cl", "HO", "LiO", "NaO", "KO", "RbO", "CsO")
 # Two elements closer than this on the Pauling scale are written as one polyanion, such as (PO4).
 POLYANION_GAP = "1.65"
 
+# A symbol or bracket, and the amount that follows it.
+TOKEN = r"([A-Z][a-z]*|[()\[\]])\s*([0-9.]*)"
+
 _DECIMAL = "DECIMAL(18, 8)"
 _ONE = f"CAST(1 AS {_DECIMAL})"
 _ZERO = f"CAST(0 AS {_DECIMAL})"
@@ -29,25 +32,41 @@ _ZERO = f"CAST(0 AS {_DECIMAL})"
 # Quantifiers are possessive so that matching takes linear time and no stack on any text.
 _AMOUNT = r"\s*+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)?+\s*+"
 _TERM_SEQUENCE = literal(rf"\A\s*+(?:(?:[(\[]\s*+)*+[A-Z][a-z]*+{_AMOUNT}(?:[)\]]{_AMOUNT})*+)++\z")
-_TOKEN = literal(r"([A-Z][a-z]*|[()\[\]])\s*([0-9.]*)")
+_TOKEN = literal(TOKEN)
 _TOO_FINE = literal(r"\.[0-9]{8}0*+[1-9]")
 _BRACKET = literal(r"[()\[\]]")
 _VISIBLE = literal(r"\S")
 _FOREIGN = literal(r"[^A-Za-z0-9\s.()\[\]]")
 
 
-def composition(formula: str, table: PeriodicTable) -> Column:
-    """Parse a formula such as ``Ca3 (P O4)2``: multiply out its groups and sum per element."""
-    return F.expr(_composition(f"`{formula}`", table))
+def element_sums(formula: str, table: PeriodicTable) -> Column:
+    """Parse a formula such as ``Ca3 (P O4)2``: multiply out its groups and sum per element.
+
+    Null for bad grammar. Unlike atoms, the sums keep unknown symbols, zeros, and nulls for amounts out of range.
+    """
+    return F.expr(_element_sums(f"`{formula}`", table))
+
+
+def is_out_of_range(sums: str) -> Column:
+    """Whether the ``element_sums`` are those of a well-formed formula, but lack an amount."""
+    return F.expr(f"array_min(`{sums}`.rank) > 0 AND exists(`{sums}`, atom -> atom.amount IS NULL)")
+
+
+def atoms(sums: str) -> Column:
+    """The atoms of ``element_sums``; null unless all symbols are known, all amounts in range and one positive."""
+    return F.expr(f"""IF(
+        forall(`{sums}`, atom -> atom.rank > 0 AND atom.amount IS NOT NULL) AND array_max(`{sums}`.amount) > {_ZERO},
+        filter(`{sums}`, atom -> atom.amount > {_ZERO}),
+        NULL)""")
 
 
 def spelling(parsed: str, table: PeriodicTable) -> Column:
-    """The one way to write a composition: ``SrTiO3`` for that of ``O6 Sr2 Ti2``."""
+    """The one way to write some atoms: ``SrTiO3`` for those of ``O6 Sr2 Ti2``."""
     return F.expr(_spelling(f"`{parsed}`", table))
 
 
 def defect(formula: str, table: PeriodicTable) -> Column:
-    """Why a text without a composition has none: the first of seven reasons that applies."""
+    """Why a text is no valid formula: the first of six reasons that applies."""
     text = f"`{formula}`"
     unknown_symbol = f"""exists(
         regexp_extract_all({text}, '[A-Za-z][a-z]*', 0), word -> {_rank('word', table)} = 0)"""
@@ -56,25 +75,18 @@ def defect(formula: str, table: PeriodicTable) -> Column:
             substr(stack, -1) || bracket IN ('()', '[]'),
             substr(stack, 1, length(stack) - 1),
             stack || bracket))"""
-    by_amounts = let(
-        sums=_element_sums(text, table),
-        result="""CASE
-            WHEN sums IS NULL THEN 'bad_syntax'
-            WHEN exists(sums, atom -> atom.amount IS NULL) THEN 'amount_out_of_range'
-            ELSE 'no_atoms'
-        END""",
-    )
     return F.expr(f"""CASE
         WHEN {text} IS NULL OR {text} NOT RLIKE {_VISIBLE} THEN 'missing'
         WHEN {text} RLIKE {_FOREIGN} THEN 'bad_character'
         WHEN {unknown_symbol} THEN 'unknown_symbol'
         WHEN {unmatched_brackets} != '' THEN 'unbalanced'
-        ELSE {by_amounts}
+        WHEN {text} NOT RLIKE {_TERM_SEQUENCE} THEN 'bad_syntax'
+        ELSE 'no_atoms'
     END""")
 
 
-def fractions(parsed: str) -> Column:
-    """The atomic fractions of a composition, as doubles in the same order.
+def composition(parsed: str) -> Column:
+    """The atoms with their ``amount`` and atomic ``fraction`` as doubles.
 
     Amounts are scaled to whole numbers first, so that equal proportions give equal doubles.
     """
@@ -82,17 +94,18 @@ def fractions(parsed: str) -> Column:
         let(
             amounts=f"transform(`{parsed}`, atom -> rint(double(atom.amount) * 1e8))",
             total="aggregate(amounts, 0D, (so_far, amount) -> so_far + amount)",
-            result="transform(amounts, amount -> amount / total)",
+            result=f"""transform(`{parsed}`, (atom, i) -> named_struct('rank', atom.rank, 'symbol', atom.symbol,
+                'amount', double(atom.amount), 'fraction', amounts[i] / total))""",
         )
     )
 
 
 def lowest_terms(parsed: str) -> Column:
-    """The amounts of a whole-number composition over their greatest common divisor, else null."""
+    """The amounts over their greatest common divisor, as text; null unless all atoms have whole amounts."""
     reduced = let(
         counts=f"CAST(`{parsed}`.amount AS ARRAY<BIGINT>)",
         factor=_gcd("counts"),
-        result="transform(counts, n -> n DIV factor)",
+        result="transform(counts, n -> string(n DIV factor))",
     )
     return F.expr(f"IF({_is_whole(f'`{parsed}`')}, {reduced}, NULL)")
 
@@ -145,10 +158,9 @@ def _multiply_out(tokens: str) -> str:
 
 
 def _element_sums(text: str, table: PeriodicTable) -> str:
-    """Like a composition, but with unknown symbols, zero sums and null for amounts out of range kept."""
-    atoms = f"IF({text} RLIKE {_BRACKET}, {_multiply_out(_tokens(text))}, {_tokens(text)})"
+    terms = f"IF({text} RLIKE {_BRACKET}, {_multiply_out(_tokens(text))}, {_tokens(text)})"
     sums = let(
-        ranked=f"""sort_array(transform({atoms}, atom -> named_struct(
+        ranked=f"""sort_array(transform({terms}, atom -> named_struct(
             'rank', {_rank('atom.symbol', table)}, 'symbol', atom.symbol, 'amount', atom.amount)))""",
         result=f"""IF(size(array_distinct(ranked.rank)) = size(ranked), ranked, transform(
             filter(ranked, (atom, i) -> i = 0 OR ranked[i - 1].rank != atom.rank),
@@ -160,17 +172,6 @@ def _element_sums(text: str, table: PeriodicTable) -> str:
     return f"IF({text} RLIKE {_TERM_SEQUENCE}, {sums}, NULL)"
 
 
-def _composition(text: str, table: PeriodicTable) -> str:
-    return let(
-        sums=_element_sums(text, table),
-        result=f"""IF(
-            forall(sums, atom -> atom.rank > 0 AND atom.amount IS NOT NULL)
-                AND array_max(sums.amount) > {_ZERO},
-            filter(sums, atom -> atom.amount > {_ZERO}),
-            NULL)""",
-    )
-
-
 def _gcd(numbers: str) -> str:
     """The greatest common divisor of an array of positive integers.
 
@@ -190,7 +191,7 @@ def _is_whole(parsed: str) -> str:
 
 
 def _spelling(parsed: str, table: PeriodicTable) -> str:
-    """Write out a composition: in lowest terms if all amounts are whole, else as it stands.
+    """Write out atoms: in lowest terms if all amounts are whole, else as they stand.
 
     ``factors.overall`` divides all amounts. ``factors.polyanion`` divides the last two if they may
     form a group, and is 0 otherwise; they are bracketed if it is the greater of the two. Every

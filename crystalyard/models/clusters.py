@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crystalyard.functions import formulas
 from crystalyard.functions.elements import PeriodicTable
 from crystalyard.session import checkpoint
 
@@ -27,7 +26,7 @@ def composition_clusters(
     is empty and at most the share ``max_misplaced`` lies nearer to another cluster's mean.
     """
     axes = F.expr("transform(composition, atom -> atom.rank - 1) AS axes")
-    shares = formulas.fractions("composition").alias("shares")
+    shares = F.col("composition.fraction").alias("shares")
     points = checkpoint(compounds.select("reduced_formula", "n_entries", axes, shares))
     centres = _first_centres(points, k, len(elements.symbols), seed)
     while True:

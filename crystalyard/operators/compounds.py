@@ -5,26 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crystalyard.functions import formulas
 from crystalyard.functions.elements import PeriodicTable
 from crystalyard.functions.ids import numeric_order
 from crystalyard.operators.components import connected_members
-from crystalyard.operators.formulas import drop_invalid_formulas, with_composition, with_spelling
+from crystalyard.operators.formulas import drop_invalid_formulas, with_formula_parts
 from crystalyard.operators.skew import spread
 from crystalyard.operators.subsystems import join_subsystems
 from crystalyard.session import checkpoint
 
 
 def compounds(entries: DataFrame, elements: PeriodicTable) -> DataFrame:
-    """One row per valid ``reduced_formula``, with ``n_entries`` and one entry's ``composition``.
+    """One row per valid ``reduced_formula``, with ``n_entries``, its ``lowest_terms`` and one entry's ``composition``.
 
     Each distinct spelling is parsed once.
     """
     spellings = spread(entries.groupBy("structured_formula").agg(F.count("*").alias("n_entries")))
+    shared = ["composition", "lowest_terms"]
     return (
-        drop_invalid_formulas(with_spelling(with_composition(spellings, elements), elements))
+        drop_invalid_formulas(with_formula_parts(spellings, elements, ["reduced_formula", *shared]))
         .groupBy("reduced_formula")
-        .agg(F.sum("n_entries").alias("n_entries"), F.any_value("composition").alias("composition"))
+        .agg(F.sum("n_entries").alias("n_entries"), *(F.any_value(part).alias(part) for part in shared))
     )
 
 
@@ -80,7 +80,7 @@ def substitution_families(compounds: DataFrame) -> DataFrame:
         compounds.where("size(composition) > 1 AND NOT contains(reduced_formula, '.')").select(
             F.col("reduced_formula").alias("member"),
             F.col("composition.symbol").alias("symbols"),
-            formulas.lowest_terms("composition").alias("amounts"),
+            F.col("lowest_terms").alias("amounts"),
         )
     )
     templates = (

@@ -13,24 +13,44 @@ from pyspark.sql import functions as F
 
 from crystalyard.functions import formulas
 from crystalyard.functions.elements import PeriodicTable
+from crystalyard.functions.long_amounts import exact_parts
 from crystalyard.functions.species import species_symbols
 from crystalyard.functions.sql_text import once
 from crystalyard.operators.skew import per_distinct_value
 
 
-def with_composition(rows: DataFrame, elements: PeriodicTable, formula: str = "structured_formula") -> DataFrame:
-    """Add the parsed ``composition``, which is null for an invalid formula."""
-    return rows.withColumn("composition", once(formulas.composition(formula, elements)))
+def with_formula_parts(
+    rows: DataFrame, elements: PeriodicTable, parts: Sequence[str], formula: str = "structured_formula"
+) -> DataFrame:
+    """Add some of the following columns, which are all null for an invalid formula.
+
+    ``reduced_formula`` is exact at any number of digits, and so are the ``lowest_terms``, the amounts of a
+    whole-number formula as text. ``composition`` lists the elements by electronegativity, each with its
+    ``rank`` in that order, its ``symbol``, and its ``amount`` and atomic ``fraction`` as the nearest doubles.
+    Only the formulas that overflow the native decimals leave the JVM.
+    """
+    native = {
+        "composition": lambda: formulas.composition("_atoms"),
+        "reduced_formula": lambda: formulas.spelling("_atoms", elements),
+        "lowest_terms": lambda: formulas.lowest_terms("_atoms"),
+    }
+    exact = exact_parts(elements)(F.when(formulas.is_out_of_range("_sums"), F.col(f"`{formula}`")))
+    chosen = F.struct(*(F.coalesce(native[part](), F.col("_exact")[part]).alias(part) for part in parts))
+    return (
+        rows.withColumn("_sums", once(formulas.element_sums(formula, elements)))
+        .withColumns({"_exact": exact, "_atoms": once(formulas.atoms("_sums"))})
+        .select(*(f"`{name}`" for name in rows.columns if name not in parts), F.inline(F.array(chosen)))
+    )
 
 
-def with_spelling(parsed: DataFrame, elements: PeriodicTable) -> DataFrame:
-    """Add ``reduced_formula`` to rows that have a ``composition``."""
-    return parsed.withColumn("reduced_formula", once(formulas.spelling("composition", elements)))
+def with_composition(rows: DataFrame, elements: PeriodicTable, formula: str = "structured_formula") -> DataFrame:
+    """Add the parsed ``composition``, which is null for an invalid formula."""
+    return with_formula_parts(rows, elements, ["composition"], formula)
 
 
 def with_reduced_formula(rows: DataFrame, elements: PeriodicTable, formula: str = "structured_formula") -> DataFrame:
     """Add ``reduced_formula``: lowest terms in one spelling, or null for an invalid formula."""
-    return with_spelling(with_composition(rows, elements, formula), elements).drop("composition")
+    return with_formula_parts(rows, elements, ["reduced_formula"], formula)
 
 
 def per_spelling(
@@ -50,12 +70,7 @@ def drop_invalid_formulas(rows: DataFrame) -> DataFrame:
 
 def formula_elements(entries: DataFrame, elements: PeriodicTable) -> DataFrame:
     """One row per entry and element of its formula, with its amount and atomic fraction."""
-    return (
-        per_spelling(with_composition, entries, elements)
-        .withColumn("fraction", formulas.fractions("composition"))
-        .selectExpr("id", "inline(arrays_zip(composition, fraction))")
-        .selectExpr("id", "composition.symbol", "double(composition.amount) AS amount", "fraction")
-    )
+    return per_spelling(with_composition, entries, elements).selectExpr("id", "inline(composition)").drop("rank")
 
 
 def invalid_formulas(entries: DataFrame, elements: PeriodicTable) -> DataFrame:

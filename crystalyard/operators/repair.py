@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from crystalyard.functions.elements import PeriodicTable
 from crystalyard.functions.species import ions, known_states, species_symbols
 from crystalyard.functions.sql_text import literals, once
-from crystalyard.operators.formulas import invalid_formulas, with_composition, with_spelling
+from crystalyard.operators.formulas import invalid_formulas, with_formula_parts
 from crystalyard.operators.skew import lookup
 from crystalyard.session import spill
 
@@ -77,7 +77,7 @@ def repair_formulas(entries: DataFrame, elements: PeriodicTable) -> DataFrame:
     charges = "zip_with(composition, states, (atom, state) -> double(atom.amount) * state)"
     neutral = f"abs(aggregate({charges}, 0D, (total, charge) -> total + charge)) < 1e-6 IS TRUE AS neutral"
     best = (
-        with_spelling(with_composition(candidates, elements, "proposed_formula"), elements)
+        with_formula_parts(candidates, elements, ["composition", "reduced_formula"], "proposed_formula")
         .where("composition IS NOT NULL")
         .withColumn("states", known_states("composition"))
         .selectExpr("*", "sort_array(composition.symbol) = symbols AS fits_species", neutral)
@@ -164,7 +164,7 @@ def _with_commonest_compound(broken: DataFrame, entries: DataFrame, key: str, el
     counted = entries.groupBy(key, "structured_formula").count()
     spellings = lookup(counted, broken.select(key).distinct(), [key], "left_semi")
     commonest = (
-        with_spelling(with_composition(spellings, elements), elements)
+        with_formula_parts(spellings, elements, ["composition", "reduced_formula"])
         .where("composition IS NOT NULL")
         .groupBy(
             key,

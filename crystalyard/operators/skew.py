@@ -3,21 +3,48 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from crystalyard.operators.estimates import frequent_values
-from crystalyard.session import broadcast_limit, checkpoint, task_count
+from crystalyard.session import broadcast_limit, checkpoint, observing, task_count
 
 _ROW_OVERHEAD_BYTES = 16
 # Keys below this share are left to adaptive execution, which fixes the size of the sketch that finds the others.
 _SMALLEST_SALTED_SHARE = 1 / 1024
-_MOST_SALTS = 4096
+_FEWEST_SALTED_ROWS = 10_000
 _ROWS_PER_PIECE = 100_000
 
 
+@dataclass(frozen=True)
+class Counted:
+    """Checkpointed ``rows`` with what was observed on the way. ``is_small`` says that they may be broadcast."""
+
+    rows: DataFrame
+    n_rows: int
+    is_small: bool
+    metrics: Mapping[str, Any]
+
+    def hinted(self, part: DataFrame | None = None) -> DataFrame:
+        """The rows, or a part of them, as a join side whose strategy is fixed by their true size."""
+        return (self.rows if part is None else part).hint("broadcast" if self.is_small else "merge")
+
+
+def counted(rows: DataFrame, weighed: Sequence[str] | None = None, **metrics: Column) -> Counted:
+    """Checkpoint the rows, and count, weigh and aggregate them in the same pass.
+
+    ``weighed`` names the columns that would be broadcast, if not all.
+    """
+    watched, observation = observing(rows, _rows=F.count("*"), _bytes=_total_bytes(rows, weighed), **metrics)
+    kept, found = checkpoint(watched), dict(observation.get)
+    return Counted(kept, found.pop("_rows"), (found.pop("_bytes") or 0) <= broadcast_limit(rows.sparkSession), found)
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` with few rows per key.
 
@@ -35,7 +62,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", min_rows: int = 10_000
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", min_rows: int = _FEWEST_SALTED_ROWS
 ) -> DataFrame:
     """``lookup`` for rows that are not pre-aggregated, where one key can dominate at any size.
 
@@ -44,51 +71,43 @@ def salted_lookup(
     its share, and only their rows of ``table`` are repeated.
     """
     tasks = task_count(rows.sparkSession)
-    key = F.xxhash64(*on)
-    min_share = max(1 / (2 * tasks), _SMALLEST_SALTED_SHARE)
-    hot = frequent_values(rows.select(key.alias("key")), "key", min_share).collect()
-    fan_outs = {row.key: math.ceil(8 * tasks * row.est_rows / row.n_total) for row in hot if row.est_rows >= min_rows}
-    if not fan_outs:
-        return lookup(rows, table, on, how)
-    by_key = F.expr(f"map({', '.join(f'{hashed}L, {n}L' for hashed, n in fan_outs.items())})")
-    fan_out = F.when(key.isin(list(fan_outs)), by_key[key]).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), fan_out))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), fan_out - 1)))
-    return lookup(salted, repeated, [*on, "_salt"], how).drop("_salt")
+    frequent = frequent_values(rows.select(F.xxhash64(*on).alias("key")), "key", _hot_share(tasks)).collect()
+    shares = {row.key: row.est_rows / row.n_total for row in frequent if row.est_rows >= min_rows}
+    return _lookup_with_salts(rows, table, on, how, shares, rows.columns)
 
 
 def per_distinct_value(
     rows: DataFrame, value: str, row_key: Sequence[str], derive: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Add the columns that ``derive`` adds to the distinct values of one column.
+    """Add the columns that ``derive`` adds to the distinct values of one column. It reads ``rows`` twice.
 
-    Rows are salted by ``row_key`` and each value comes back with just the salts that it has, so the
-    join is balanced whichever values are hot, without a pass that looks for them.
+    The values are counted as they are found. Unless all of them can be broadcast, those with over half a
+    task's share of the rows are salted by ``row_key``. Every other value is one row of the lookup table.
     """
-    n_salts = min(task_count(rows.sparkSession), _MOST_SALTS)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*row_key), F.lit(n_salts)))
-    values = salted.groupBy(value).agg(F.collect_set("_salt").alias("_salt"))
-    derived = derive(values.repartition(task_count(rows.sparkSession), F.xxhash64(value)))
-    return lookup(salted, derived.withColumn("_salt", F.explode("_salt")), [value, "_salt"]).drop("_salt")
+    tasks = task_count(rows.sparkSession)
+    values = rows.groupBy(value).agg(F.count("*").alias("_n")).repartition(tasks, F.xxhash64(value))
+    derived = counted(derive(values), total=F.sum("_n"), most=F.max("_n"))
+    table, total = derived.hinted().drop("_n"), derived.metrics["total"] or 0
+    hot_from, shares = max(_hot_share(tasks) * total, _FEWEST_SALTED_ROWS), {}
+    if not derived.is_small and (derived.metrics["most"] or 0) >= hot_from:
+        hot = derived.rows.where(F.col("_n") >= hot_from)
+        shares = dict(hot.select(F.xxhash64(value), F.col("_n") / total).collect())
+    return _lookup_with_salts(rows, table, [value], "left", shares, row_key)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table, which should be checkpointed, against the session's broadcast threshold.
-
-    Spark cannot tell that an aggregate of a huge input is tiny until it has also begun to shuffle
-    the other side of the join. Measuring first saves that shuffle.
-    """
-    (size,) = table.selectExpr(f"sum(octet_length(to_json(struct(*))) + {_ROW_OVERHEAD_BYTES})").first()
+    """Measure a saved table against the session's broadcast threshold. ``counted`` does so while saving one."""
+    (size,) = table.select(_total_bytes(table)).first()
     return (size or 0) <= broadcast_limit(table.sparkSession)
 
 
 def measured(table: DataFrame) -> DataFrame:
     """Compute a join side and fix the join's strategy by its true size: broadcast or sort-merge.
 
-    This also keeps Spark from broadcasting the other side, whose estimate ignores ``explode``.
+    Spark cannot tell that an aggregate of a huge input is tiny until it has also begun to shuffle the other
+    side. This also keeps it from broadcasting that other side, whose estimate ignores ``explode``.
     """
-    table = checkpoint(table)
-    return table.hint("broadcast" if fits_broadcast(table) else "merge")
+    return counted(table).hinted()
 
 
 def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extra: Column) -> DataFrame:
@@ -142,3 +161,33 @@ def spread_in_pieces(rows: DataFrame, times: str, piece: int = _ROWS_PER_PIECE)
 def expand(rows: DataFrame, times: str) -> DataFrame:
     """Emit each row ``times`` times within its task. The counts must be positive and bounded."""
     return rows.withColumn("_copy", F.expr(f"explode(sequence(1L, `{times}`))")).drop(times, "_copy")
+
+
+def _hot_share(tasks: int) -> float:
+    return max(1 / (2 * tasks), _SMALLEST_SALTED_SHARE)
+
+
+def _lookup_with_salts(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, shares: Mapping[int, float], row_key: Sequence[str]
+) -> DataFrame:
+    """``lookup``, with the keys whose hashes are in ``shares`` salted in proportion to them."""
+    if not shares:
+        return lookup(rows, table, on, how)
+    key, salts = F.xxhash64(*on), 8 * task_count(rows.sparkSession)
+    by_key = F.expr(f"map({', '.join(f'{hashed}L, {math.ceil(salts * share)}L' for hashed, share in shares.items())})")
+    fan_out = F.when(key.isin(list(shares)), by_key[key]).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*row_key), fan_out))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), fan_out - 1)))
+    return lookup(salted, repeated, [*on, "_salt"], how).drop("_salt")
+
+
+def _total_bytes(rows: DataFrame, columns: Sequence[str] | None = None) -> Column:
+    """An aggregate: about how large the rows are in a broadcast."""
+    sizes = [f"{_ROW_OVERHEAD_BYTES}L"]
+    for field in (rows.schema[name] for name in columns or rows.columns):
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
+        elif not isinstance(field.dataType, AtomicType):
+            sizes.append(f"coalesce(octet_length(to_json(`{field.name}`)), 0)")
+        sizes.append("8")
+    return F.expr(f"sum({' + '.join(sizes)})")

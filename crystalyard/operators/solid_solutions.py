@@ -14,7 +14,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crystalyard.functions import formulas
 from crystalyard.functions.sql_text import once
 from crystalyard.operators.compounds import chemical_system
 from crystalyard.operators.skew import lookup
@@ -35,7 +34,7 @@ def solid_solution_parents(compounds: DataFrame, cell_size: int = 64) -> DataFra
     the smallest tie, and the smallest text wins. ``cell_size`` affects only the running time.
     """
     vectors = spill(
-        compounds.withColumn("fraction", formulas.fractions("composition"))
+        compounds.withColumn("fraction", F.col("composition.fraction"))
         .withColumn("symbol", F.col("composition.symbol"))
         .select(
             "reduced_formula",

@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -94,6 +94,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def observing(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
+    """The same rows, and where to ``get`` aggregates of them once they are written, with no pass of their own.
+
+    Write the returned rows as they are: Spark drops the observation of an empty input to a join or shuffle.
+    """
+    observation = Observation()
+    return rows.observe(observation, *(value.alias(name) for name, value in metrics.items())), observation
+
+
 def spill(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like ``checkpoint``, but as a Parquet table.
 

@@ -6,11 +6,13 @@ import math
 import re
 from collections import Counter
 from decimal import Decimal
+from fractions import Fraction
+from itertools import count
 
 from crystalyard.functions.elements import PeriodicTable
 
 
-def parse(formula: str | None, table: PeriodicTable) -> dict[str, Decimal]:
+def parse(formula: str | None, table: PeriodicTable) -> dict[str, Fraction]:
     """The positive amounts per symbol; empty for an invalid formula."""
     tokens = re.findall(r"[A-Z][a-z]*|[0-9.]+|\S", formula or "", re.ASCII)[::-1]
 
@@ -20,10 +22,10 @@ def parse(formula: str | None, table: PeriodicTable) -> dict[str, Decimal]:
             if token in ("(", "["):
                 term = group(")" if token == "(" else "]")
             elif token in table.symbols:
-                term = {token: Decimal(1)}
+                term = {token: Fraction(1)}
             else:
                 raise ValueError(token)
-            factor = Decimal(tokens.pop()) if tokens and tokens[-1][0] in "0123456789." else 1
+            factor = Fraction(tokens.pop()) if tokens and tokens[-1][0] in "0123456789." else 1
             for symbol, amount in term.items():
                 total[symbol] += amount * factor
         return total
@@ -39,12 +41,18 @@ def fractions(formula: str, table: PeriodicTable) -> dict[str, float]:
     return {symbol: float(amount / sum(amounts.values())) for symbol, amount in amounts.items()}
 
 
+def positional(amount: Fraction) -> str:
+    places = next(n for n in count() if (amount * 10**n).is_integer())
+    whole, rest = divmod(int(amount * 10**places), 10**places)
+    return f"{whole}.{rest:0{places}d}" if places else str(whole)
+
+
 def reduce_formula(formula: str | None, table: PeriodicTable) -> str | None:
     amounts = parse(formula, table)
     pull = dict(zip(table.symbols, table.electronegativities))
     order = sorted(amounts, key=lambda symbol: (pull[symbol] is None, pull[symbol] or 0, symbol))
     if any(amount % 1 for amount in amounts.values()):
-        return "".join(f"{symbol}{amounts[symbol].normalize():f}" for symbol in order)
+        return "".join(symbol + positional(amounts[symbol]) for symbol in order)
 
     def lowest(symbols: list[str]) -> tuple[str, int]:
         factor = math.gcd(*(int(amounts[symbol]) for symbol in symbols))

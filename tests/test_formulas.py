@@ -8,8 +8,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from crystalyard.functions import long_amounts
 from crystalyard.functions.elements import PeriodicTable
-from crystalyard.operators import formulas
+from crystalyard.operators import compounds, formulas
 from tests import slow_chemistry
 from tests.compare import rows
 
@@ -40,22 +41,26 @@ REDUCED = {
     "Fe4807526976 O7778742049": "Fe4807526976O7778742049",
     "(" * 300 + "Fe2 O3" + ")" * 300: "Fe2O3",
     "Fe2 O3 " * 3000: "Fe2O3",
+    "Ba0.333333333 Ti O3": "Ba0.333333333Ti1O3",
+    "Fe99999999999": "Fe",
+    "Fe20000000000 O30000000000": "Fe2O3",
+    "Fe0.000000001 O100": "Fe0.000000001O100",
+    "Fe0.999999999 O": "Fe0.999999999O1",
+    "(Fe0.00001)0.00001 O": "Fe0.0000000001O1",
+    "Fe9999999999 Fe O": "Fe10000000000O",
+    "((Ca3 (P O4)2)0.0000000005)2000000000000": "Ca3(PO4)2",
+    "(Na O)70000000000": "Na2O2",
+    "(Ne2 He2 F)30000000000": "FHe2Ne2",
+    f"Fe{'3' * 5000} O3": f"Fe{'1' * 5000}O",
+    "(" * 2000 + "Fe2 O3" + ")10" * 2000: "Fe2O3",
 }
 DEFECTS = {
     "missing": [None, "", " \t\n"],
     "bad_character": ["Fe₂ O₃", "Fe\u00a0O", "Fe O-x", "Xx (?", "Fe٣"],
-    "unknown_symbol": ["nan", "None", "NA", "Fee", "C o", "Fe2x", "Xx0 Fe", "(Xx"],
+    "unknown_symbol": ["nan", "None", "NA", "Fee", "C o", "Fe2x", "Xx0 Fe", "Xx99999999999", "(Xx"],
     "unbalanced": [")Fe(", "(Fe]", "([Fe)]", "Ba (Ti O3", "2 Fe)"],
     "bad_syntax": ["2 Fe", "Fe ()", "Fe 2 3", "Fe1.2.3", "Fe.", "(2 Fe)", "7"],
-    "amount_out_of_range": [
-        "Fe99999999999",
-        "Fe20000000000 O30000000000",
-        "Fe0.000000001 O",
-        "Fe0.999999999 O",
-        "(Fe0.00001)0.00001 O",
-        "Fe9999999999 Fe",
-    ],
-    "no_atoms": ["Fe0", "(Fe O)0.0"],
+    "no_atoms": ["Fe0", "(Fe O)0.0", "(Fe99999999999)0"],
 }
 
 
@@ -79,15 +84,17 @@ def test_each_invalid_formula_gets_its_first_defect(spark, elements):
     assert {text: reason for _, text, reason in rows(found)} == expected
 
 
-def test_random_texts_agree_with_a_recursive_reader(spark, elements):
+@pytest.mark.parametrize("long_ones", [[], ["20000000000", "0.333333333", "0.00000000005", f"6{'0' * 40}"]])
+def test_random_texts_agree_with_a_recursive_reader(spark, elements, long_ones):
     rng = random.Random(5)
+    amounts = ["", "", "", "2", "2", " 3", "4", "6", "15", "0", ".5", "1.25", *long_ones]
 
     def formula(depth: int) -> str:
         terms = []
         for _ in range(rng.randint(1, 3)):
             symbol = rng.choice("H D O Na Cl C Co S Se P Fe He Ar".split())
             term = rng.choice(["(%s)", "[ %s]"]) % formula(depth - 1) if depth and rng.random() < 0.3 else symbol
-            terms.append(term + rng.choice(["", "", "", "2", "2", " 3", "4", "6", "15", "0", ".5", "1.25"]))
+            terms.append(term + rng.choice(amounts))
         return rng.choice(["", " "]).join(terms)
 
     def damaged(text: str) -> str:
@@ -106,6 +113,20 @@ def test_random_texts_agree_with_a_recursive_reader(spark, elements):
     }
 
 
+def test_only_formulas_out_of_range_are_read_by_python(spark, elements, monkeypatch):
+    monkeypatch.setattr(long_amounts, "_parts", lambda formula, pulls: (None, "python", None))
+    texts = ["Fe2 O3", "Fe9999999999.99999999 O", "Fe0.333333333", "Xx0.333333333", "(Fe0.333333333", None]
+    assert reduce_all(spark, elements, texts) == ["Fe2O3", "Fe9999999999.99999999O1", "python", None, None, None]
+
+
+def test_long_formulas_join_their_compounds_and_families(spark, elements):
+    huge = 10**30 + 1
+    texts = ["(Ca Ti O3)20000000000", "Ca Ti O3", f"(Sr Ti O3){huge}", f"Fe{huge} O", f"Co{huge} O", f"Ni{huge + 1} O"]
+    found = compounds.compounds(frame(spark, texts), elements)
+    assert dict(rows(found.select("reduced_formula", "n_entries")))["CaTiO3"] == 2
+    assert [size for _, _, size in rows(compounds.substitution_families(found))] == [2, 2, 2, 1, 2]
+
+
 TERMS = st.lists(st.tuples(st.sampled_from("H O Na P Ca Fe Ne".split()), st.integers(1, 500)), min_size=1, max_size=5)
 
 

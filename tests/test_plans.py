@@ -7,11 +7,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from crystalyard.operators import artifacts, skew, worklist
+from crystalyard.operators import artifacts, formulas, skew, worklist
 from crystalyard.operators.datasets import build_dataset
 from crystalyard.operators.properties import newest_properties
 from crystalyard.operators.search import search_hits
-from crystalyard.plans import chemistry, datasets, monitoring, properties, worklists
+from crystalyard.plans import datasets, monitoring, properties, worklists
 from crystalyard.session import checkpoint
 from crystalyard.sources.landed import Landed
 from crystalyard.sources.ledger import ledger_entries, unrecorded
@@ -47,9 +47,10 @@ def test_bookkeeping_never_reads_payloads(spark, awkward_dir, job):
 
 
 def test_a_formula_is_parsed_once_even_under_a_filter(spark, awkward_dir):
-    plain, filtered = (
-        physical_plan(job(spark, awkward_dir)) for job in (chemistry.reduced_formula, chemistry.drop_invalid_formulas)
-    )
+    landed = Landed(spark, awkward_dir)
+    reduced = formulas.with_reduced_formula(landed.catalog, landed.elements)
+    plain, filtered = map(physical_plan, (reduced, formulas.drop_invalid_formulas(reduced)))
+    assert plain.count("ArrowEvalPython") == filtered.count("ArrowEvalPython") == 1
     assert plain.count("find_in_set") == filtered.count("find_in_set") == 1
 
 

@@ -75,6 +75,25 @@ def test_each_distinct_value_is_derived_once_and_a_hot_one_is_spread(skewed, con
     assert derived.select("key", "draw").dropna(subset="draw").distinct().count() == 501
 
 
+def test_on_a_large_cluster_only_hot_values_have_more_than_one_lookup_row(spark, configure, as_if_large, monkeypatch):
+    values = spark.range(300_000).selectExpr("id", "if(id % 10 = 0, 0, id % 50000) AS key")
+    joined, plain_lookup = [], skew.lookup
+    monkeypatch.setattr(skew, "lookup", lambda *sides: joined.append(sides[1]) or plain_lookup(*sides))
+    monkeypatch.setattr(skew, "task_count", lambda session: 4096)
+    skew.per_distinct_value(values, "key", ["id"], lambda distinct: distinct.coalesce(4))
+    sizes = dict(rows(joined[0].groupBy("key").count()))
+    assert sizes.pop(0) > 4096 / 10 and len(sizes) == 45_000 and set(sizes.values()) == {1}
+
+
+def test_rows_are_counted_and_weighed_in_the_pass_that_saves_them(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    texts = spark.range(5, numPartitions=3).selectExpr("id", "repeat('x', 3000) AS text")
+    whole, keys = skew.counted(texts, last=F.max("id")), skew.counted(texts, weighed=["id"])
+    assert (whole.n_rows, whole.is_small, whole.metrics, keys.is_small) == (5, False, {"last": 4}, True)
+    for nothing in (texts.limit(0), texts.where("id < 0").distinct().join(texts, "id").select("id")):
+        assert skew.counted(nothing).n_rows == 0
+
+
 def test_a_large_count_is_expanded_by_many_tasks(spark):
     counts = {"hot": 50_001, "exact": 500, "single": 1}
     repeated = skew.repeat_rows(spark.createDataFrame(counts.items(), "name string, n bigint"), "n", piece=500)
