@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
 from crystalyard.functions.paths import ARTIFACT_FILES
-from crystalyard.functions.tsv import Property
+from crystalyard.functions.tsv import QUOTE_AWARE, Property
 from crystalyard.jobs import all_jobs
 from crystalyard.plans.harvests import Command
 from crystalyard.session import build_session
@@ -45,12 +45,16 @@ _OPTIONS = {
     "xy_overrides": {"help": "parameters of XY exports as a JSON object"},
     "commands": {"nargs": "+", "type": _command, "help": "JSON objects with the options of full_harvest"},
     "size": {"type": int, "help": "the number of IDs"},
-    "k": {"type": int, "help": "the number of clusters"},
+    "k": {"type": int, "help": "the number of clusters or matches"},
     "min_share": {"type": float, "help": "the share of all rows that makes a value frequent"},
     "held_out_suffix": {"help": "IDs that end in it are kept out of training"},
     "last_month": {"type": date.fromisoformat, "help": "a day of the last month to harvest"},
     "training_end": {"type": _instant, "help": "an ISO time, in UTC unless it says otherwise"},
-    "table": {"help": "the table of search answers to read"},
+    "tables": {"nargs": "+", "help": "the tables of search answers to read"},
+    "length_limit": {"type": float, "help": "the share by which cell lengths may differ"},
+    "angle_limit": {"type": float, "help": "the degrees by which cell angles may differ"},
+    "batch_until": {"type": _instant, "help": "an ISO time, in UTC unless it says otherwise"},
+    "batch_bytes": {"type": int, "help": "the most that a stream batch reads from a table"},
 }
 
 
@@ -72,6 +76,9 @@ def build_parser() -> argparse.ArgumentParser:
             if keyword.name == "pace":
                 command.add_argument("--interval", help="keep running, with a batch every '5 minutes' or so")
                 command.add_argument("--max-bytes", type=int, help="the most that a batch reads from a table")
+            elif keyword.name == "scanner":
+                quoted = "read tabs and line breaks within the quotes of a property as data"
+                command.add_argument("--quote-aware", dest="scanner", action="store_const", const=QUOTE_AWARE, help=quoted)
             else:
                 flag = "--" + keyword.name.replace("_", "-")
                 command.add_argument(flag, required=keyword.default is keyword.empty, **_OPTIONS[keyword.name])

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from crystalyard.functions.sql_text import let, literal
+
 _NAME = r"(?:[^\s<>/:=\"'!?]++:)?idnums"
 _OPENING = rf"<({_NAME})(?![^\s/>])"
 _ATTRIBUTES = r"""(?:[^<>"'/]++|"[^"<]*+"|'[^'<]*+'|["']|/(?!>))*+"""
@@ -18,13 +20,18 @@ _PLAIN_TEXT = r"(?:[^<]++|<(?![\p{L}_/!?]))*+"
 # Group 2 is non-empty if the element is closed, and group 3 is its text.
 _FIRST_IDNUMS = rf"{_OPENING}{_ATTRIBUTES}(/>|>({_PLAIN_TEXT})</\1\s*>)?"
 
-# Group 2 is all that follows the start tag, unless the element is empty.
-_FROM_FIRST_IDNUMS = rf"(?s){_OPENING}{_ATTRIBUTES}(?:>(.*))?"
-
-_COMMENT_OR_CDATA = r"(?s)<!--.*?(?:-->|\z)|<\?.*?(?:\?>|(?=<)|\z)|<!\[CDATA\[(.*?)(?:\]\]>|\z)"
-_TAG = rf"</?[\p{{L}}_!]{_ATTRIBUTES}/?>?|</?\z"
-_BETWEEN_ITEMS = r"</([^\s<>]++)\s*>(?=<\1[\s/>])|<br\s*/>"
-_ENTITY = r"&#x[0-9A-Fa-f]+;|&#[0-9]+;"
+# The pieces of a body for the forgiving reader. Markup that the body's end cuts off runs to that end.
+_HIDING = r"(?s:<!--.*?(?:-->|\z)|<!\[CDATA\[.*?(?:\]\]>|\z)|<\?.*?(?:\?>|\z))"
+_QUOTED_OR_BARE = r"""(?:"[^"<]*+(?:"|\z)|'[^'<]*+(?:'|\z)|[^<>])*+"""
+_TAG = rf"<(?:[/!\p{{L}}_]{_QUOTED_OR_BARE})?+\z|<[/!\p{{L}}_]{_QUOTED_OR_BARE}>"
+_PIECE = rf"{_HIDING}|{_TAG}|[^<]++|<"
+# Group 2 is all that follows the first start tag outside comments and CDATA, unless the element is empty.
+_FROM_FIRST_IDNUMS = rf"\A(?:{_HIDING}|[^<]++|<(?!{_NAME}(?![^\s/>])))*+{_OPENING}{_ATTRIBUTES}>((?s:.*))"
+_UNFINISHED_REFERENCE = r"&(?:#[0-9]*+|#x[0-9A-Fa-f]*+|[A-Za-z][A-Za-z0-9]*+)?\z"
+_CHARACTER_REFERENCE = r"&#x[0-9A-Fa-f]++;|&#[0-9]++;"
+_SPACE = r"\p{IsWhite_Space}"
+# The code points of Unicode white space that XML allows.
+_SPACE_CODES = (9, 10, 13, 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 
 
 def idnums_text(body: Column | str) -> Column:
@@ -47,61 +54,44 @@ def rejected_tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(r"(?<!\S)[0-9]*+\S++"), 0)
 
 
-def forgiving_content(body: Column | str) -> Column:
-    """``struct<markup, closed>`` of the first ``idnums`` element outside comments.
-
-    CDATA sections become escaped text, and an element that is never closed runs to the end of the body.
-    """
-
-    def rejoined(before: Column, cdata: Column) -> Column:
-        escaped = F.replace(F.replace(cdata, F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;"))
-        return F.concat_ws("", before, escaped)
-
-    def take(so_far: Column, stretch: Column) -> Column:
-        depth = so_far.depth + F.regexp_count(stretch, F.lit(f"{_OPENING}{_ATTRIBUTES}>")) - 1
-        return F.when(so_far.depth > 0, F.struct(depth.alias("depth"), (so_far.n + 1).alias("n"))).otherwise(so_far)
-
-    def to_own_end_tag(stretches: Column) -> Column:
-        """Each stretch ends at an ``idnums`` end tag, which may belong to a nested element of that name."""
-        n = F.aggregate(stretches, F.expr("struct(1 AS depth, 0 AS n)"), take).n
-        markup = F.array_join(F.slice(stretches, 1, n), "</idnums>")
-        return F.struct(markup.alias("markup"), (n < F.size(stretches)).alias("closed"))
-
-    sections = F.regexp_extract_all(body, F.lit(_COMMENT_OR_CDATA), 1)
-    visible = F.array_join(F.zip_with(F.split(body, _COMMENT_OR_CDATA), sections, rejoined), "")
-    between_end_tags = F.split(F.regexp_extract(visible, _FROM_FIRST_IDNUMS, 2), rf"</{_NAME}\s*>")
-    return F.transform(F.array(between_end_tags), to_own_end_tag)[0]
-
+def forgiving_ids(body: str) -> Column:
+    """``struct<ids, maybe_cut>``: the entry IDs in all text of the first ``idnums`` element, closed or not.
 
-def within_parent(markup: Column) -> Column:
-    """The content of an unclosed element up to the first end tag of something that it did not open.
-
-    That tag becomes a space, which shows that the last token is complete.
+    Tags, comments and processing instructions add nothing to that text, so ``<b>1</b>2`` is the ID 12. Any end
+    tag closes the innermost open element. ``maybe_cut`` says that the body breaks off right after the last ID.
     """
-
-    def is_stray(name: Column) -> Column:
-        before = F.split_part(markup, F.concat(F.lit("</"), name), F.lit(1))
-        return ~before.contains(F.concat(F.lit("<"), name))
-
-    ended = F.array_distinct(F.regexp_extract_all(markup, F.lit(r"</([^\s<>]+)"), 1))
-    stray = F.concat(F.lit("</"), F.get(F.filter(ended, is_stray), 0))
-    return F.coalesce(F.concat(F.split_part(markup, stray, F.lit(1)), F.lit(" ")), markup)
-
-
-def character_data(markup: Column | str) -> Column:
-    """The text of an XML fragment, with numeric entities for ASCII characters decoded.
-
-    Tags vanish, so ``<b>1</b>2`` is the ID 12. Only a line break and the step from one element to the
-    next of the same name separate, so that ``<id>1</id><id>2</id>`` gives two IDs. Other entities stay
-    as they are: no ID or separator can come of them.
-    """
-
-    def decoded(piece: Column) -> Column:
-        digits = F.regexp_extract(piece, r"\A&#x?([0-9A-Fa-f]+);\z", 1)
-        hexadecimal = piece.startswith("&#x") & (F.length(digits) < 16)
-        code = F.when(hexadecimal, F.conv(digits, 16, 10)).otherwise(digits).try_cast("int")
-        return F.when(code.between(1, 127), F.char(code)).otherwise(piece)
-
-    text = F.regexp_replace(F.regexp_replace(markup, _BETWEEN_ITEMS, " "), _TAG, "")
-    pieces = F.regexp_extract_all(text, F.lit(f"{_ENTITY}|[^&]+|&"), 0)
-    return F.array_join(F.transform(pieces, decoded), "")
+    step = """CASE
+        WHEN piece LIKE '</%>' THEN -1
+        WHEN piece LIKE '<%>' AND piece NOT LIKE ALL ('<!%', '<?%', '%/>') THEN 1
+        ELSE 0
+    END"""
+    unfinished = f"regexp_replace(piece, {literal(_UNFINISHED_REFERENCE)}, '')"
+    text = f"""CASE
+        WHEN startswith(piece, '<![CDATA[') THEN substr(piece, 10, length(piece) - IF(endswith(piece, ']]>'), 12, 9))
+        WHEN startswith(piece, '<') THEN IF(piece = '<' AND k < size(pieces) - 1, piece, '')
+        WHEN contains(piece, '&') THEN {_decoded(f"IF(k < size(pieces) - 1, piece, {unfinished})")}
+        ELSE piece
+    END"""
+    number = rf"(?<![^{_SPACE}])[0-9]++"
+    ids, ends_in_id = literal(rf"{number}(?![^{_SPACE}])"), literal(rf"{number}\z")
+    return F.expr(
+        let(
+            pieces=f"regexp_extract_all(regexp_extract(`{body}`, {literal(_FROM_FIRST_IDNUMS)}, 2), {literal(_PIECE)}, 0)",
+            walk=f"""aggregate(pieces, struct(1 AS depth, 0 AS n), (so_far, piece) ->
+                IF(so_far.depth > 0, struct(so_far.depth + {step} AS depth, so_far.n + 1 AS n), so_far))""",
+            inside=f"array_join(transform(slice(pieces, 1, walk.n), (piece, k) -> {text}), '')",
+            result=f"""struct(
+                regexp_extract_all(inside, {ids}, 0) AS ids, walk.depth > 0 AND inside RLIKE {ends_in_id} AS maybe_cut)""",
+        )
+    )
+
+
+def _decoded(text: str) -> str:
+    """The text with references to digits and white space decoded. No ID or separator can come of any other."""
+    digits = "regexp_extract(part, '^&#x?0*([0-9A-Fa-f]{1,7});$', 1)"
+    character = let(
+        code=f"try_cast(IF(startswith(part, '&#x'), conv({digits}, 16, 10), {digits}) AS INT)",
+        result=f"CASE WHEN code >= 48 AND code <= 57 THEN char(code) WHEN code IN {_SPACE_CODES} THEN ' ' ELSE part END",
+    )
+    parts = f"regexp_extract_all({text}, {literal(f'{_CHARACTER_REFERENCE}|[^&]++|&')}, 0)"
+    return f"array_join(transform({parts}, part -> {character}), '')"

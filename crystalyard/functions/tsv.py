@@ -18,6 +18,10 @@ _FIELD_FORMATS = {
     "double": r"\A[+-]?[0-9]+(\.[0-9]+)?\z",
 }
 
+# Quantifiers are possessive so that matching takes linear time and no stack on any body.
+_WITHIN_QUOTES = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_WITHIN_QUOTES}"?+)?+[^\t\r\n]*+'
+
 
 @dataclass(frozen=True)
 class Property:
@@ -43,35 +47,64 @@ SPACE_GROUP = Property("SpaceGroup")
 CELL_VOLUME = Property("CellVolume", "double")
 DENSITY = Property("Density", "double")
 TEMPERATURE = Property("Temperature", "double")
+REMARK = Property("Remark")
 
 STANDARD_PROPERTIES = (COLLECTION_CODE, STRUCTURED_FORMULA)
 
 
-def lines(body: str) -> Column:
-    """The lines of non-zero length, header first. A line of tabs is a row of empty fields."""
-    return F.array_remove(F.split(F.coalesce(body, F.lit("")), "\r?\n"), "")
+class Scanner:
+    """Reads a body in which every line is a record and every tab ends a field.
+
+    The methods take the *names* of their input columns.
+    """
+
+    def records(self, body: str) -> Column:
+        """The records of non-zero length, header first. A line of tabs is a row of empty fields."""
+        return F.array_remove(F.split(F.coalesce(body, F.lit("")), "\r?\n"), "")
+
+    def fields(self, record: Column | str) -> Column:
+        """The fields of a record, untrimmed and still with their quotes."""
+        return F.split(record, "\t")
+
+    def header_index(self, header: str, wanted: Property) -> Column:
+        """Where the header's fields first name the property, from 0; -1 if they do not."""
+        names = f"transform(`{header}`, field -> {self._unquoted('field')})"
+        return F.expr(f"CAST(array_position({names}, {literal(wanted.name)}) AS INT) - 1")
+
+    def field_value(self, row: str, index: str, wanted: Property) -> Column:
+        """The row's field at ``index``; null if it is absent, empty or not of the property's type."""
+        text = self._unquoted(f"get(`{row}`, `{index}`)")
+        pattern = _FIELD_FORMATS[wanted.type]
+        if pattern is None:
+            return F.expr(f"IF({text} = '', NULL, {text})")
+        return F.expr(f"IF({text} RLIKE {literal(pattern)}, try_cast({text} AS {wanted.type}), NULL)")
+
+    def _unquoted(self, field: str) -> str:
+        inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+        return f"""IF({field} LIKE '"%"', {inner}, {field})"""
 
 
-def fields(line: Column | str) -> Column:
-    """The untrimmed fields of a line."""
-    return F.split(line, "\t")
+class QuoteAwareScanner(Scanner):
+    """Reads a body as CSV readers do, so that tabs and line breaks within quotes are data.
 
+    A quote opens a field only as its first character. Text after the closing quote is appended as it stands,
+    and a quote that never closes runs to the end of the body. Outside quotes, CR, LF and CRLF end a record.
+    """
 
-def header_index(header: str, wanted: Property) -> Column:
-    """Where the header's fields first name the property, from 0; -1 if they do not."""
-    names = f"transform(`{header}`, field -> {_unquoted('field')})"
-    return F.expr(f"CAST(array_position({names}, {literal(wanted.name)}) AS INT) - 1")
+    def records(self, body: str) -> Column:
+        """The records of non-zero length, header first. One record may span many lines."""
+        record = rf"(?=[^\r\n]){_FIELD}(?:\t{_FIELD})*+"
+        return F.regexp_extract_all(F.coalesce(body, F.lit("")), F.lit(record), 0)
 
+    def fields(self, record: Column | str) -> Column:
+        """The fields between the tabs that stand outside quotes."""
+        return F.regexp_extract_all(F.concat(F.lit("\t"), record), F.lit(rf"\t({_FIELD})"), 1)
 
-def field_value(row: str, index: str, wanted: Property) -> Column:
-    """The row's field at ``index``; null if it is absent, empty or not of the property's type."""
-    text = _unquoted(f"get(`{row}`, `{index}`)")
-    pattern = _FIELD_FORMATS[wanted.type]
-    if pattern is None:
-        return F.expr(f"IF({text} = '', NULL, {text})")
-    return F.expr(f"IF({text} RLIKE {literal(pattern)}, try_cast({text} AS {wanted.type}), NULL)")
+    def _unquoted(self, field: str) -> str:
+        parts = literal(rf'(?s)\A"({_WITHIN_QUOTES})"?(.*)')
+        joined = f"""replace(regexp_extract({field}, {parts}, 1), '""', '"') || regexp_extract({field}, {parts}, 2)"""
+        return f"""IF(startswith({field}, '"'), {joined}, {field})"""
 
 
-def _unquoted(field: str) -> str:
-    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""IF({field} LIKE '"%"', {inner}, {field})"""
+PLAIN = Scanner()
+QUOTE_AWARE = QuoteAwareScanner()

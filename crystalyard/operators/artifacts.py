@@ -8,14 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crystalyard.functions.ids import is_entry_id
-from crystalyard.functions.paths import ARTIFACT_FILES, artifact_path, run_folder
+from crystalyard.functions.paths import artifact_path, run_folder
 from crystalyard.functions.payloads import fingerprint, payload
 from crystalyard.operators.responses import accepted_responses
-from crystalyard.operators.skew import fits_broadcast, lookup, newest, with_group_size
+from crystalyard.operators.skew import lookup, newest, with_group_size
 from crystalyard.session import checkpoint
 
 ARTIFACT_KEY = ["id", "kind"]
 ARRIVAL_ORDER = ["received_at", "response_id"]
+# What ties a stored file to the one row that supplies its bytes, even if that response landed twice.
+ORIGIN = ["place", "response_id"]
+
+
+def with_places(downloads: DataFrame) -> DataFrame:
+    """Add ``place`` to rows that come straight from Parquet files: a hash of where each lies. Works on streams."""
+    return downloads.withColumn("place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
 
 
 def deliveries(downloads: DataFrame) -> DataFrame:
@@ -23,7 +30,8 @@ def deliveries(downloads: DataFrame) -> DataFrame:
     return (
         accepted_responses(downloads)
         .where(is_entry_id("id"))
-        .select(*ARTIFACT_KEY, *ARRIVAL_ORDER, payload().alias("payload"))
+        .withColumn("payload", payload())
+        .drop("run_id", "status", "body", "content")
     )
 
 
@@ -43,21 +51,6 @@ def latest_files(delivered: DataFrame) -> DataFrame:
     return newest(delivered.withColumn("path", artifact_path()), ["path"], ARRIVAL_ORDER)
 
 
-def wanted_artifacts(delivered: DataFrame, ids: DataFrame) -> DataFrame:
-    """``latest_artifacts`` of the checkpointed ``ids`` only, with payloads shuffled just once.
-
-    If the IDs are too many to broadcast, they enter the aggregation as marker rows instead of
-    being joined. A marker has no arrival time and so loses to every delivery.
-    """
-    ids = ids.select("id")
-    if fits_broadcast(ids):
-        return latest_artifacts(delivered.join(F.broadcast(ids), "id", "left_semi"))
-    markers = ids.withColumn("kind", F.explode(F.lit(list(ARTIFACT_FILES))))
-    is_marked = F.bool_or(F.isnull("response_id")).alias("marked")
-    latest = newest(delivered.unionByName(markers, allowMissingColumns=True), ARTIFACT_KEY, ARRIVAL_ORDER, is_marked)
-    return latest.where("marked AND response_id IS NOT NULL").drop("marked").withColumn("path", artifact_path())
-
-
 def fingerprinted(rows: DataFrame) -> DataFrame:
     """Replace ``payload`` by its ``n_bytes`` and ``sha256``."""
     return rows.select("*", *fingerprint("payload")).drop("payload")

@@ -13,15 +13,9 @@ from crystalyard.operators.formulas import (
     with_composition,
     with_reduced_formula,
 )
-from crystalyard.operators.properties import (
-    VALUES,
-    chunk_check,
-    newest_properties,
-    null_properties,
-    select_properties,
-)
-from crystalyard.operators.responses import search_outcomes
-from crystalyard.operators.skew import expand, lookup, salted_lookup, spread, spread_in_pieces
+from crystalyard.operators.properties import VALUES, newest_properties, null_properties, select_properties
+from crystalyard.operators.skew import repeat_rows, salted_lookup, spread
+from crystalyard.session import checkpoint
 
 DATASET_COLUMNS = ["id", *VALUES, "reduced_formula"]
 DATASET_SCHEMA = "id string, collection_code bigint, structured_formula string, reduced_formula string"
@@ -34,36 +28,27 @@ def enrich(hits: DataFrame, properties: DataFrame) -> DataFrame:
     return salted_lookup(hits, properties, ["id"])
 
 
-def build_dataset(found: DataFrame, properties: DataFrame, elements: PeriodicTable) -> DataFrame:
-    """A normal run's dataset, from its ``found_ids``: one row per hit that is pending and has a valid formula.
+def dataset_entries(found: DataFrame, properties: DataFrame, elements: PeriodicTable) -> DataFrame:
+    """A normal run's dataset, from its ``found_ids``: those that are ``pending`` and have a valid formula.
 
-    If ``properties`` has no formula column, nothing can be checked and every hit stays. Those in
-    the ledger then have null properties, since a run does not ask for them.
+    Each stands for its ``n_hits`` rows. If ``properties`` has no formula column, nothing can be checked and
+    every ID stays. Those in the ledger then have null properties, since a run does not ask for them.
     """
     if "structured_formula" in properties.columns:
-        known = spread_in_pieces(found.where("pending").join(properties, "id"), "n_hits")
-        rows = drop_invalid_formulas(with_reduced_formula(known, elements))
-    else:
-        known = found.join(properties.withColumn("pending", F.lit(True)), ["id", "pending"], "left")
-        rows = null_properties(spread_in_pieces(known, "n_hits"), _NO_REDUCTION)
-    return expand(rows.drop("pending"), "n_hits")
-
-
-def unused_answers(searches: DataFrame, chunks: DataFrame) -> DataFrame:
-    """The search and property answers that add nothing to a dataset, with the ``problem``."""
-    of_searches = search_outcomes(searches).selectExpr("kind", "response_id", "run_id", "outcome AS problem")
-    of_chunks = chunk_check(chunks).selectExpr("'properties'", "chunk_id", "run_id", "verdict")
-    return of_searches.union(of_chunks).where("problem != 'ok'")
+        known = spread(found.where("pending").join(properties, "id"))
+        return drop_invalid_formulas(with_reduced_formula(known, elements))
+    known = found.join(properties.withColumn("pending", F.lit(True)), ["id", "pending"], "left")
+    return null_properties(known, _NO_REDUCTION)
 
 
-def preview_dataset(ids: DataFrame, properties: DataFrame, elements: PeriodicTable) -> DataFrame:
+def preview_dataset(ids: DataFrame, properties: DataFrame, elements: PeriodicTable, any_arrived: bool) -> DataFrame:
     """A test run's dataset: the IDs with a valid formula, whatever the ledger holds.
 
-    If no formulas arrived at all, every ID stays with nulls, so that the failure shows.
+    If no properties or no formulas arrived at all, every ID stays with nulls, so that the failure shows.
     """
     listed = ids.groupBy("id").agg(F.count("*").alias("n_hits"), F.lit(True).alias("pending"))
-    arrived = properties.drop("structured_formula") if properties.isEmpty() else properties
-    return null_properties(build_dataset(listed, arrived, elements), STANDARD_PROPERTIES)
+    entries = dataset_entries(listed, properties if any_arrived else properties.drop("structured_formula"), elements)
+    return repeat_rows(checkpoint(null_properties(entries.drop("pending"), STANDARD_PROPERTIES)), "n_hits")
 
 
 def hit_fates(hits: DataFrame, ledger: DataFrame, properties: DataFrame, elements: PeriodicTable) -> DataFrame:
@@ -82,12 +67,6 @@ def hit_fates(hits: DataFrame, ledger: DataFrame, properties: DataFrame, element
     return enrich(hits, known).withColumn("fate", fate).drop("skipped", "verdict")
 
 
-def refreshed(previous: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """New rows replace all earlier rows of their IDs. ``origin`` is ``added`` or ``kept``."""
-    kept = lookup(previous, new_rows.select("id").distinct(), ["id"], "left_anti")
-    return kept.withColumn("origin", F.lit("kept")).unionByName(new_rows.withColumn("origin", F.lit("added")))
-
-
 def backfill_rows(recorded: DataFrame, chunks: DataFrame, catalog: DataFrame, elements: PeriodicTable) -> DataFrame:
     """Dataset rows from the catalog for downloaded IDs without a usable formula, with the ``reason``."""
     received = with_composition(spread(newest_properties(chunks)), elements).selectExpr(

@@ -24,7 +24,7 @@ _POINT = literal(rf"{_LINE_START}({_DECIMAL})(?:{_BLANK}*+,{_BLANK}*+|{_BLANK}++
 _WHITE_SPACE = literal(" \t\x0b\f\r")
 
 
-def structure_fields(structures: DataFrame) -> DataFrame:
+def structure_fields(structures: DataFrame, key: str = "id") -> DataFrame:
     """From the ``text`` of each CIF: its formula, space group, unit cell, cell volume and number of atom sites.
 
     Uncertainties such as ``5.43(2)`` are dropped. A cell that is incomplete or impossible has no volume.
@@ -39,11 +39,11 @@ def structure_fields(structures: DataFrame) -> DataFrame:
     alpha, beta, gamma = (F.cos(F.radians(angle)) for angle in ANGLES)
     skew = 1 - alpha * alpha - beta * beta - gamma * gamma + 2 * alpha * beta * gamma
     volume = F.when(skew >= 0, F.expr(" * ".join(LENGTHS)) * F.sqrt(skew))
-    parsed = structures.select("id", once(F.expr(fields)).alias("fields"))
-    return parsed.select("id", "fields.*").withColumn("cell_volume", volume)
+    parsed = structures.select(key, once(F.expr(fields)).alias("fields"))
+    return parsed.select(key, "fields.*").withColumn("cell_volume", volume)
 
 
-def peak_lists(exports: DataFrame) -> DataFrame:
+def peak_lists(exports: DataFrame, key: str = "id") -> DataFrame:
     """From the ``text`` of each XY export: its ``n_points``, and its ``peaks`` as ``(x, intensity)``, strongest first.
 
     A peak is a level stretch of positive intensity with a lower point on either side, given by its
@@ -58,7 +58,7 @@ def peak_lists(exports: DataFrame) -> DataFrame:
         result="""struct(size(points) AS n_points,
             transform(ranked, peak -> struct(peak.x AS x, -peak.fall AS intensity)) AS peaks)""",
     )
-    return exports.select("id", once(F.expr(summary)).alias("summary")).select("id", "summary.*")
+    return exports.select(key, once(F.expr(summary)).alias("summary")).select(key, "summary.*")
 
 
 def numbered_peaks(lists: DataFrame) -> DataFrame:

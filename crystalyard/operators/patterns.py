@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,15 +56,19 @@ def pattern_requests(work: DataFrame, settings: DataFrame) -> DataFrame:
     )
 
 
-def answered_requests(requests: DataFrame, downloads: DataFrame) -> DataFrame:
-    """Each request with the ``outcome`` of its deciding answer and, if that is ok, the ``payload``."""
-    attempts = downloads.where("kind IN ('image', 'xy')").select(
-        *REQUEST_KEY,
-        *ARRIVAL_ORDER,
-        artifact_outcome().alias("outcome"),
-        F.when(succeeded(), payload()).alias("payload"),
+def answered_requests(
+    requests: DataFrame, downloads: DataFrame, narrow: Callable[[DataFrame], DataFrame] = lambda attempts: attempts
+) -> DataFrame:
+    """Each request with the ``outcome`` of its deciding answer and, if that is ok, the ``payload``.
+
+    ``narrow`` can replace payloads by something smaller before they are shuffled.
+    """
+    attempts = (
+        downloads.where("kind IN ('image', 'xy')")
+        .withColumns({"outcome": artifact_outcome(), "payload": F.when(succeeded(), payload())})
+        .drop("status", "body", "content")
     )
-    answers = deciding_attempts(attempts, REQUEST_KEY)
+    answers = deciding_attempts(narrow(attempts), REQUEST_KEY)
     return requests.join(answers, REQUEST_KEY, "left").fillna({"outcome": "no_response"})
 
 

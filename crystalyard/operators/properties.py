@@ -1,4 +1,7 @@
-"""Property answers: tab-separated rows that belong to the requested IDs by position alone."""
+"""Property answers: tab-separated rows that belong to the requested IDs by position alone.
+
+A ``scanner`` says how a body divides into records and fields. Free-text properties need ``tsv.QUOTE_AWARE``.
+"""
 
 from __future__ import annotations
 
@@ -8,9 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crystalyard.functions import tsv
 from crystalyard.functions.outcomes import succeeded, transport_outcome
-from crystalyard.functions.tsv import STANDARD_PROPERTIES, STRUCTURED_FORMULA, Property
+from crystalyard.functions.tsv import PLAIN, STANDARD_PROPERTIES, STRUCTURED_FORMULA, Property, Scanner
 from crystalyard.operators.responses import accepted_responses
 from crystalyard.operators.skew import newest
 
@@ -18,77 +20,89 @@ VALUES = [wanted.column for wanted in STANDARD_PROPERTIES]
 ARRIVAL_ORDER = ["received_at", "chunk_id", "pos"]
 
 
-def property_rows(chunks: DataFrame, properties: Sequence[Property] = STANDARD_PROPERTIES) -> DataFrame:
+def property_rows(
+    chunks: DataFrame, properties: Sequence[Property] = STANDARD_PROPERTIES, scanner: Scanner = PLAIN
+) -> DataFrame:
     """The typed rows of every status-200 answer, whether or not their number fits the request."""
-    answers = _with_lines(accepted_responses(chunks).dropDuplicates(["chunk_id"]))
-    rows = "posexplode(slice(lines, 2, size(lines))) AS (place, line)"
-    return _decoded(answers, rows, "line", ["chunk_id", F.expr("place + 1 AS pos")], properties)
+    answers = checked_chunks(accepted_responses(chunks).dropDuplicates(["chunk_id"]), scanner)
+    lineage = ["chunk_id", F.expr("place + 1 AS pos")]
+    return _decoded(answers, "posexplode(records) AS (place, record)", "record", lineage, properties, scanner)
 
 
-def chunk_check(chunks: DataFrame) -> DataFrame:
-    """Compare the rows of each answer with the IDs requested. Only the verdict ``ok`` accepts it."""
+def checked_chunks(chunks: DataFrame, scanner: Scanner = PLAIN) -> DataFrame:
+    """Replace each ``body`` by its ``header`` fields and further ``records``, and add the findings.
+
+    These are ``n_ids``, ``n_rows``, the ``verdict`` of ``chunk_check``, and whether the header ``has_formula``.
+    """
     verdict = F.when(~succeeded(), transport_outcome()).otherwise(
         F.expr("IF(n_rows < n_ids, 'too_few_rows', IF(n_rows > n_ids, 'too_many_rows', 'ok'))")
     )
+    parts = {"header": scanner.fields(F.get("body", 0)), "records": F.expr("slice(body, 2, size(body))")}
     return (
-        _with_lines(chunks)
-        .selectExpr("*", "size(ids) AS n_ids", "IF(status = 200, greatest(size(lines) - 1, 0), NULL) AS n_rows")
-        .select("chunk_id", "run_id", "n_ids", "n_rows", verdict.alias("verdict"))
-        .distinct()
+        chunks.withColumn("body", scanner.records("body"))
+        .withColumns(parts)
+        .selectExpr("* EXCEPT (body)", "size(ids) AS n_ids", "IF(status = 200, size(records), NULL) AS n_rows")
+        .withColumns({"verdict": verdict, "has_formula": scanner.header_index("header", STRUCTURED_FORMULA) >= 0})
     )
 
 
-def accepted_chunks(chunks: DataFrame) -> DataFrame:
+def chunk_check(chunks: DataFrame, scanner: Scanner = PLAIN) -> DataFrame:
+    """Compare the rows of each answer with the IDs requested. Only the verdict ``ok`` accepts it."""
+    return checked_chunks(chunks, scanner).select("chunk_id", "run_id", "n_ids", "n_rows", "verdict").distinct()
+
+
+def accepted_chunks(chunks: DataFrame, scanner: Scanner = PLAIN) -> DataFrame:
     """The answers with status 200 and exactly one row per requested ID."""
-    return accepted_responses(chunks).where(_row_count_fits())
+    return accepted_responses(chunks).where(_row_count_fits(scanner))
 
 
-def miscounted_chunks(chunks: DataFrame) -> DataFrame:
+def miscounted_chunks(chunks: DataFrame, scanner: Scanner = PLAIN) -> DataFrame:
     """The answers with status 200 and too few or too many rows."""
-    return accepted_responses(chunks).where(~_row_count_fits())
+    return accepted_responses(chunks).where(~_row_count_fits(scanner))
 
 
 def formula_deliveries(chunks: DataFrame) -> DataFrame:
     """``run_id`` and ``has_formula`` of accepted answers: whether the header names the formula."""
-    headers = _with_header(_with_lines(accepted_chunks(chunks)))
-    return headers.select("run_id", (tsv.header_index("header", STRUCTURED_FORMULA) >= 0).alias("has_formula"))
+    return checked_chunks(accepted_chunks(chunks)).select("run_id", "has_formula")
 
 
-def attach_ids(chunks: DataFrame, properties: Sequence[Property] = STANDARD_PROPERTIES) -> DataFrame:
+def attach_ids(
+    chunks: DataFrame, properties: Sequence[Property] = STANDARD_PROPERTIES, scanner: Scanner = PLAIN
+) -> DataFrame:
     """The rows of accepted answers, each with the ``id`` that was requested at its ``pos``.
 
-    Copies are dropped first. IDs and lines are then zipped within the row, so there is no join.
+    Copies are dropped first. IDs and records are then zipped within the row, so there is no join.
     Works on streams.
     """
-    answers = accepted_chunks(chunks).dropDuplicates(["chunk_id"])
-    answers = _with_lines(answers).withColumn("line", F.expr("slice(lines, 2, size(lines))"))
-    rows = "posexplode(arrays_zip(ids, line)) AS (place, pair)"
+    answers = accepted_chunks(chunks, scanner).dropDuplicates(["chunk_id"])
+    return attach_checked(checked_chunks(answers, scanner), properties, scanner)
+
+
+def attach_checked(accepted: DataFrame, properties: Sequence[Property], scanner: Scanner) -> DataFrame:
+    """``attach_ids`` for those ``checked_chunks`` that were accepted."""
+    rows = "posexplode(arrays_zip(ids, records)) AS (place, pair)"
     lineage = ["chunk_id", F.expr("place + 1 AS pos"), "run_id", "received_at", F.expr("pair.ids AS id")]
-    return _decoded(answers, rows, "pair.line", lineage, properties)
+    return _decoded(accepted, rows, "pair.records", lineage, properties, scanner)
 
 
 def newest_properties(
-    chunks: DataFrame, properties: Sequence[Property] = STANDARD_PROPERTIES, per: Sequence[str] = ("id",)
+    chunks: DataFrame,
+    properties: Sequence[Property] = STANDARD_PROPERTIES,
+    per: Sequence[str] = ("id",),
+    scanner: Scanner = PLAIN,
 ) -> DataFrame:
     """The values of the last accepted row per ID, or per run and ID. Its nulls are not filled in."""
-    rows = newest(attach_ids(chunks, properties), per, ARRIVAL_ORDER)
+    rows = newest(attach_ids(chunks, properties, scanner), per, ARRIVAL_ORDER)
     return rows.select(*per, *(wanted.column for wanted in properties))
 
 
-def latest_properties(chunks: DataFrame) -> DataFrame:
+def latest_properties(chunks: DataFrame, scanner: Scanner = PLAIN) -> DataFrame:
     """``newest_properties`` with the chunk that they come from and how often the ID was seen."""
-    rows = newest(attach_ids(chunks).drop("run_id"), ["id"], ARRIVAL_ORDER, F.count("*").alias("n_seen"))
+    attached = attach_ids(chunks, scanner=scanner).drop("run_id")
+    rows = newest(attached, ["id"], ARRIVAL_ORDER, F.count("*").alias("n_seen"))
     return rows.select("id", "chunk_id", *VALUES, "n_seen")
 
 
-def delivered_properties(chunks: DataFrame, wanted: Sequence[Property] = STANDARD_PROPERTIES) -> DataFrame:
-    """``newest_properties``, without the formula column if accepted answers exist and none has it."""
-    deliveries = formula_deliveries(chunks)
-    withheld = deliveries.where("has_formula").isEmpty() and not deliveries.isEmpty()
-    properties = newest_properties(chunks, wanted)
-    return properties.drop(STRUCTURED_FORMULA.column) if withheld else properties
-
-
 def null_properties(rows: DataFrame, properties: Sequence[Property]) -> DataFrame:
     """Add a typed null column for each of the properties that the rows lack."""
     missing = [wanted for wanted in properties if wanted.column not in rows.columns]
@@ -105,28 +119,24 @@ def union_properties(*tables: DataFrame) -> DataFrame:
     return reduce(lambda stack, table: stack.unionByName(table, allowMissingColumns=True), tables)
 
 
-def _row_count_fits() -> Column:
-    return F.size(tsv.lines("body")) - 1 == F.size("ids")
-
-
-def _with_lines(answers: DataFrame) -> DataFrame:
-    return answers.withColumn("lines", tsv.lines("body"))
-
-
-def _with_header(answers: DataFrame) -> DataFrame:
-    return answers.withColumn("header", tsv.fields(F.get("lines", 0)))
+def _row_count_fits(scanner: Scanner) -> Column:
+    return F.size(scanner.records("body")) - 1 == F.size("ids")
 
 
 def _decoded(
-    answers: DataFrame, rows: str, line: str, lineage: Sequence[Column | str], properties: Sequence[Property]
+    checked: DataFrame,
+    rows: str,
+    record: str,
+    lineage: Sequence[Column | str],
+    properties: Sequence[Property],
+    scanner: Scanner,
 ) -> DataFrame:
     """Locate the properties in each answer's header, then read them from each of its ``rows``."""
     indexes = {wanted: f"_index_of_{wanted.column}" for wanted in properties}
-    values = [tsv.field_value("fields", index, wanted).alias(wanted.column) for wanted, index in indexes.items()]
+    values = [scanner.field_value("fields", index, wanted).alias(wanted.column) for wanted, index in indexes.items()]
     return (
-        _with_header(answers)
-        .withColumns({index: tsv.header_index("header", wanted) for wanted, index in indexes.items()})
+        checked.withColumns({index: scanner.header_index("header", wanted) for wanted, index in indexes.items()})
         .selectExpr("*", rows)
-        .withColumn("fields", tsv.fields(line))
+        .withColumn("fields", scanner.fields(record))
         .select(*lineage, *values)
     )

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crystalyard.functions import search_xml
-from crystalyard.functions.sql_text import once
 from crystalyard.operators.responses import accepted_responses
 from crystalyard.operators.skew import lookup, measured
 
@@ -46,9 +45,9 @@ def catalog_search(catalog: DataFrame, searches: DataFrame) -> DataFrame:
 
 
 def matching_entries(catalog: DataFrame, anions: Sequence[str], element_counts: Sequence[int]) -> DataFrame:
-    """Answer one run's searches: each catalog row once per search it fits, with no join.
+    """Answer one run's searches: the catalog rows that fit some, with their number as ``n_hits``. No join.
 
-    A repeated anion or count is a repeated search, and so repeats its rows.
+    A repeated anion or count is a repeated search, and so counts again.
     """
     _check_search(anions, element_counts)
     fits = [
@@ -59,8 +58,7 @@ def matching_entries(catalog: DataFrame, anions: Sequence[str], element_counts:
         catalog.where(F.col("collection_name") == SEARCHED_COLLECTION)
         .where(F.col("n_elements").isin(*element_counts))
         .where(F.arrays_overlap("species", F.lit(list(anions))))
-        .withColumn("_search", F.explode(F.array_repeat(F.lit(0), sum(fits))))
-        .drop("_search")
+        .withColumn("n_hits", sum(fits).cast("bigint"))
     )
 
 
@@ -98,45 +96,17 @@ def rejected_id_tokens(searches: DataFrame) -> DataFrame:
 
 
 def recovered_hits(searches: DataFrame) -> DataFrame:
-    """The IDs of accepted answers that only a forgiving reader gets right.
+    """Like ``search_hits``, but read as a forgiving XML reader does; see ``search_xml.forgiving_ids``.
 
-    An answer appears, with all of its IDs, if they differ from those in ``search_hits``. ``defect``
-    names what got in the way. A body that breaks off in the middle of a number leaves what may be
-    only the start of an ID; that row has ``possibly_truncated`` set and should not be downloaded.
+    A body that breaks off in the middle of a number leaves what may be only the start of an ID.
+    That row has ``maybe_cut`` set and should not be downloaded.
     """
-    markup = F.col("markup")
-    answers = (
-        accepted_responses(searches)
-        .where(~search_xml.has_idnums("body") | F.col("body").rlike(r"&#|<!--|<!\[CDATA\[|<\?(?!xml\s)"))
-        .select(*_LINEAGE, "body")
-        .dropDuplicates(["response_id"])
-        .select("*", F.inline(F.array(search_xml.forgiving_content("body"))))
-        .withColumn("markup", F.when(F.col("closed"), markup).otherwise(search_xml.within_parent(markup)))
-        .withColumn("text", once(search_xml.character_data("markup")))
-        .withColumn("ids", search_xml.valid_tokens("text"))
-        .where(F.col("ids") != search_xml.valid_tokens(search_xml.idnums_text("body")))
-    )
-    defect = """CASE
-        WHEN NOT closed THEN 'unclosed'
-        WHEN contains(body, '<![CDATA[') THEN 'cdata'
-        WHEN contains(body, '<!--') THEN 'comment'
-        WHEN contains(markup, '<') THEN 'child_elements'
-        WHEN contains(markup, '&') THEN 'entities'
-        ELSE 'other_markup'
-    END AS defect"""
-    breaks_off_at = r"IF(NOT closed AND text RLIKE '(?<!\\S)[0-9]++\\z', size(ids), 0) AS breaks_off_at"
+    answers = accepted_responses(searches).dropDuplicates(["response_id"])
     return (
-        answers.selectExpr(*_LINEAGE, "ids", defect, breaks_off_at)
+        answers.select(*_LINEAGE, F.inline(F.array(search_xml.forgiving_ids("body"))))
+        .selectExpr(*_LINEAGE, "ids", "IF(maybe_cut, size(ids), 0) AS cut_at")
         .selectExpr("*", "posexplode(ids) AS (place, id)")
-        .selectExpr(
-            "response_id",
-            "place + 1 AS pos",
-            "run_id",
-            *SEARCH_KEY,
-            "id",
-            "defect",
-            "place + 1 = breaks_off_at AS possibly_truncated",
-        )
+        .selectExpr("response_id", "place + 1 AS pos", "run_id", *SEARCH_KEY, "id", "place + 1 = cut_at AS maybe_cut")
     )
 
 

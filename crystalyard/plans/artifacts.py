@@ -8,16 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crystalyard.functions.paths import ARTIFACT_FILES
+from crystalyard.functions.payloads import fingerprint
 from crystalyard.operators import artifacts, patterns, worklist
 from crystalyard.operators.responses import download_outcomes
 from crystalyard.operators.search import search_hits
+from crystalyard.operators.skew import counted, lookup
 from crystalyard.plans.worklists import pattern_requests
 from crystalyard.session import checkpoint, side_by_side, spill
-from crystalyard.sources.artifact_folder import list_artifact_folder, with_payloads, write_artifact_folder
+from crystalyard.sources import files
+from crystalyard.sources.artifact_folder import LISTING_SCHEMA, list_artifact_folder, with_payloads, write_artifact_folder
 from crystalyard.sources.artifact_store import ArtifactStore
+from crystalyard.sources.key_index import Probe
 from crystalyard.sources.landed import Landed
 from crystalyard.sources.ledger import Ledger, ledger_entries
-from crystalyard.sources.versions import matching
 from crystalyard.sources.workspace import Workspace
 
 ALL_KINDS = tuple(ARTIFACT_FILES)
@@ -37,7 +40,7 @@ def collect_structures(spark: SparkSession, data_dir: str, *, workspace: str | N
 
     attempts = download_outcomes(landed.downloads.where("kind = 'cif'")).drop("kind", "run_id")
     decided = artifacts.deciding_attempts(attempts, ["id"], F.count("*").alias("attempts"))
-    stored = store.manifest().where("kind = 'cif'").select("id", "path", "sha256")
+    stored = store.manifest(["cif"]).select("id", "path", "sha256")
     return (
         ledger.mark(pending, "in_ledger")
         .join(decided, "id", "left")
@@ -52,7 +55,9 @@ def store_pending_structures(
 ) -> DataFrame:
     """The first step of ``collect_structures``, which leaves the ledger alone. Returns the work list."""
     pending = checkpoint(worklist.pending_ids(search_hits(searches), ledger.ids()))
-    store.add_missing(artifacts.wanted_artifacts(_structures(downloads), pending))
+    delivered = _structures(downloads)
+    entries = artifacts.latest_artifacts(artifacts.fingerprinted(delivered)).join(pending, "id")
+    store.add_missing(entries, delivered)
     return pending
 
 
@@ -68,9 +73,9 @@ def export_patterns(spark: SparkSession, data_dir: str, *, workspace: str | None
     answered = patterns.answered_requests(pattern_requests(spark, data_dir), landed.downloads)
     table = output.keyed_table("patterns", patterns.ANSWERED_SCHEMA, patterns.REQUEST_KEY, partition_by=["kind"])
     if table.exists():
-        answered = checkpoint(answered)
-        earlier = table.load(matching(answered, patterns.REQUEST_KEY)).join(answered, patterns.REQUEST_KEY, "left_semi")
-        answered = artifacts.deciding_attempts(answered.unionByName(earlier), patterns.REQUEST_KEY)
+        probe = Probe(answered, ["id", "run_id", "kind"])
+        earlier = table.load(near=probe).join(probe.rows, patterns.REQUEST_KEY, "left_semi")
+        answered = artifacts.deciding_attempts(probe.rows.unionByName(earlier), patterns.REQUEST_KEY)
     stored, _ = side_by_side(
         spark,
         lambda: table.upsert(answered),
@@ -87,15 +92,14 @@ def artifact_store(
     Successes with a malformed ID go to the report ``malformed_ids``.
     """
     output = Workspace(spark, workspace)
-    is_wanted = F.col("kind").isin(*kinds)
-    downloads = Landed(spark, data_dir).downloads.where(is_wanted)
+    downloads = Landed(spark, data_dir).downloads.where(F.col("kind").isin(*kinds))
     store = output.artifacts()
     side_by_side(
         spark,
-        lambda: store.upsert(artifacts.latest_artifacts(artifacts.deliveries(downloads))),
+        lambda: store.ingest(artifacts.deliveries(artifacts.with_places(downloads))),
         lambda: output.report("malformed_ids", artifacts.malformed_deliveries(downloads)),
     )
-    return store.manifest().where(is_wanted).select(MANIFEST_COLUMNS)
+    return store.manifest(kinds).select(MANIFEST_COLUMNS)
 
 
 def cif_ingest(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
@@ -118,7 +122,7 @@ def ledger_append(spark: SparkSession, data_dir: str, *, workspace: str | None =
     landed, output = Landed(spark, data_dir), Workspace(spark, workspace)
     ledger, store = output.ledger(landed.ledger_lines), output.artifacts()
     before = ledger.ids()
-    store.upsert(artifacts.latest_artifacts(_structures(landed.downloads)))
+    store.ingest(_structures(landed.downloads))
     ledger.record(store.structure_ids())
     return ledger.ids().join(before, "id", "left_anti")
 
@@ -126,11 +130,21 @@ def ledger_append(spark: SparkSession, data_dir: str, *, workspace: str | None =
 def import_artifact_folder(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
     """Add a download folder with one file per artifact to the store, and describe the store.
 
-    Here ``data_dir`` is that folder. Its files replace nothing that is stored already.
+    Here ``data_dir`` is that folder. The table ``seen_files`` remembers the size and time of change of every
+    file, so another import reads only those that are new or have changed. A file replaces what an import
+    stored, but never a landed download. Empty files are not stored.
     """
-    store = Workspace(spark, workspace).artifacts()
-    listed = checkpoint(list_artifact_folder(spark, data_dir).join(store.index(), artifacts.ARTIFACT_KEY, "left_anti"))
-    store.table.upsert(with_payloads(listed, data_dir).where("length(payload) > 0"))
+    output = Workspace(spark, workspace)
+    store, folder = output.artifacts(), files.qualified(spark, data_dir)
+    seen = output.keyed_table("seen_files", f"{LISTING_SCHEMA}, source string", ["path", "source"])
+    listed = list_artifact_folder(spark, data_dir).withColumn("source", F.lit(folder))
+    unseen = counted(lookup(listed, seen.load().where(F.col("source") == folder), listed.columns, "left_anti"))
+    if unseen.n_rows:
+        read = with_payloads(unseen.rows.where("n_bytes > 0").drop("n_bytes"), data_dir)
+        read = spill(read.select("*", *fingerprint("payload")).where("n_bytes > 0"))
+        replaces = F.expr("stored.response_id IS NULL AND stored.sha256 != sha256")
+        store.put(read, read, replaces, origin=["path"])
+        seen.upsert(unseen.rows)
     return store.manifest().select("path", "kind", "id", "n_bytes", "sha256")
 
 
@@ -157,7 +171,7 @@ def ledger_rebuild(spark: SparkSession, data_dir: str, *, workspace: str | None
     landed, output = Landed(spark, data_dir), Workspace(spark, workspace)
     ledger, store = output.ledger(), output.artifacts()
     entries = ledger_entries(ledger.lines() if ledger.exists() else landed.ledger_lines)
-    store.upsert(artifacts.latest_artifacts(_structures(landed.downloads)))
+    store.ingest(_structures(landed.downloads))
     findings = checkpoint(artifacts.reconcile_ledger(entries, store.structure_ids(), landed.catalog))
     ledger.replace(findings.where("finding != 'malformed'").selectExpr("id AS line"))
     return ledger.mark(findings, "in_new_ledger")
@@ -175,4 +189,4 @@ def suspect_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _structures(downloads: DataFrame) -> DataFrame:
-    return artifacts.deliveries(downloads.where("kind = 'cif'"))
+    return artifacts.deliveries(artifacts.with_places(downloads).where("kind = 'cif'"))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from crystalyard.operators import artifacts, file_contents
+from crystalyard.operators import artifacts, file_contents, phases
 from crystalyard.operators.file_contents import ANGLES, LENGTHS
 from crystalyard.operators.formulas import per_spelling, with_reduced_formula
+from crystalyard.operators.pattern_matches import nearest_patterns
 from crystalyard.session import spill
 from crystalyard.sources.landed import Landed
 from crystalyard.sources.workspace import Workspace
@@ -19,7 +22,7 @@ def structure_table(spark: SparkSession, data_dir: str, *, workspace: str | None
     the files that lack a length or an angle.
     """
     landed, output = Landed(spark, data_dir), Workspace(spark, workspace)
-    fields = spill(file_contents.structure_fields(_stored(landed, output, "cif")))
+    fields = _parsed(landed, output, "cif", file_contents.structure_fields)
     lacks_a_value = " OR ".join(f"{name} IS NULL" for name in (*LENGTHS, *ANGLES))
     output.report("incomplete_cells", fields.where(lacks_a_value).select("id", *LENGTHS, *ANGLES))
     reduced = per_spelling(with_reduced_formula, fields, landed.elements)
@@ -33,13 +36,51 @@ def powder_peaks(spark: SparkSession, data_dir: str, *, workspace: str | None =
     The report ``empty_patterns`` lists the files in which no line is a point.
     """
     output = Workspace(spark, workspace)
-    lists = spill(file_contents.peak_lists(_stored(Landed(spark, data_dir), output, "xy")))
+    lists = _parsed(Landed(spark, data_dir), output, "xy", file_contents.peak_lists)
     output.report("empty_patterns", lists.where("n_points = 0").select("id"))
     return output.snapshots("powder_peaks").save(file_contents.numbered_peaks(lists))
 
 
-def _stored(landed: Landed, output: Workspace, kind: str) -> DataFrame:
-    """The workspace's files of one kind, once the landed downloads have been added to them."""
+def duplicate_structures(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    length_limit: float = 0.01,
+    angle_limit: float = 1.0,
+    workspace: str | None = None,
+) -> DataFrame:
+    """Group the stored structures that are repeated determinations of one phase, and keep one of each.
+
+    A phase has one formula and space group, and cells that are nearly equal, directly or in chains: lengths within
+    the share ``length_limit`` and angles within ``angle_limit`` degrees. Axes are compared as named. The table
+    ``distinct_structures`` gets the smallest ID of each phase, and the report ``incomparable_structures``
+    those that lack a formula, a space group or a cell.
+    """
+    output = Workspace(spark, workspace)
+    structures = structure_table(spark, data_dir, workspace=output.folder)
+    output.report("incomparable_structures", structures.where(~phases.is_comparable()))
+    grouped = output.snapshots("phases").save(phases.phases(structures, length_limit, angle_limit))
+    kept = grouped.where("id = phase_id").select("id", "phase_size")
+    output.snapshots("distinct_structures").save(structures.join(kept, "id"))
+    return grouped
+
+
+def pattern_matches(spark: SparkSession, data_dir: str, *, k: int = 5, workspace: str | None = None) -> DataFrame:
+    """For every stored XY export, the ``k`` most similar ones of other entries, by the cosine of their peaks.
+
+    They show which phases a measurement could confuse. The search is approximate, but its cosines are exact.
+    """
+    output = Workspace(spark, workspace)
+    peaks = powder_peaks(spark, data_dir, workspace=output.folder)
+    return output.snapshots("pattern_matches").save(nearest_patterns(peaks, k))
+
+
+def _parsed(landed: Landed, output: Workspace, kind: str, parse: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """What the workspace's files of one kind say, once the landed downloads have been added to them.
+
+    Each distinct file is parsed once, where it is read.
+    """
     store = output.artifacts()
-    store.upsert(artifacts.latest_artifacts(artifacts.deliveries(landed.downloads.where(f"kind = '{kind}'"))))
-    return store.read(kind)
+    store.ingest(artifacts.deliveries(artifacts.with_places(landed.downloads).where(f"kind = '{kind}'")))
+    parsed = store.derive([kind], lambda payloads: parse(payloads, "content_key"))
+    return spill(parsed.drop(*store.index().columns[1:]))

@@ -8,31 +8,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crystalyard.functions.elements import PeriodicTable
+from crystalyard.functions.formulas import defect
 from crystalyard.functions.paths import PREVIEW_FILE, search_dataset_path
-from crystalyard.functions.tsv import CELL_VOLUME, COLLECTION_CODE, DENSITY, SPACE_GROUP, STANDARD_PROPERTIES, Property
+from crystalyard.functions.tsv import (
+    CELL_VOLUME,
+    COLLECTION_CODE,
+    DENSITY,
+    PLAIN,
+    QUOTE_AWARE,
+    REMARK,
+    SPACE_GROUP,
+    STANDARD_PROPERTIES,
+    STRUCTURED_FORMULA,
+    Property,
+    Scanner,
+)
 from crystalyard.operators import datasets, worklist
 from crystalyard.operators.datasets import DATASET_COLUMNS, DATASET_SCHEMA
+from crystalyard.operators.decoding import Chunks, Searches
 from crystalyard.operators.formulas import drop_invalid_formulas, per_spelling, with_reduced_formula
-from crystalyard.operators.properties import (
-    delivered_properties,
-    newest_properties,
-    null_properties,
-    select_properties,
-)
+from crystalyard.operators.properties import newest_properties, null_properties, select_properties
 from crystalyard.operators.search import matching_entries, search_hits
+from crystalyard.operators.skew import Counted, counted, expand, repeat_rows
 from crystalyard.session import checkpoint, side_by_side
-from crystalyard.sources.dataset_csv import dataset_layout, write_dataset_csv
+from crystalyard.sources.dataset_csv import dataset_layout, finish_replacement, write_dataset_csv
 from crystalyard.sources.files import no_rows
 from crystalyard.sources.landed import Landed
+from crystalyard.sources.ledger import ledger_entries
 from crystalyard.sources.workspace import Workspace
 
 DEFAULT_ANIONS = ("O-2", "S-2")
 DEFAULT_ELEMENT_COUNTS = (3, 4)
 CELL_PROPERTIES = (COLLECTION_CODE, SPACE_GROUP, CELL_VOLUME, DENSITY)
+REMARKED_PROPERTIES = (COLLECTION_CODE, REMARK, STRUCTURED_FORMULA)
 
 HARVEST_FILE = "crystal_dataset.csv"
 CUSTOM_FILE = "crystal_dataset_custom.csv"
 CATALOG_FILE = "crystal_catalog.csv"
+FREE_TEXT_FILE = "crystal_dataset_free_text.csv"
 
 
 def build_dataset(
@@ -50,54 +63,102 @@ def build_dataset(
     is pending, earlier output stays and the result is empty.
     """
     landed = Landed(spark, data_dir)
-    pending = checkpoint(pending_entries(landed, anions, element_counts, base_folder))
-    if pending.isEmpty():
-        return no_rows(spark, DATASET_SCHEMA)
-    rows = drop_invalid_formulas(per_spelling(with_reduced_formula, pending, landed.elements))
-    return write_dataset_csv(rows, Workspace(spark, base_folder).path(search_dataset_path(anions, element_counts)))
+    path = Workspace(spark, base_folder).path(search_dataset_path(anions, element_counts))
+    pending, entries = reduced_pending_entries(landed, anions, element_counts, base_folder)
+    if not pending.n_rows:
+        return _nothing_pending(spark, path, STANDARD_PROPERTIES)
+    return write_dataset_csv(expand(entries, "n_hits"), path)
 
 
 def pending_entries(
     landed: Landed, anions: Sequence[str], element_counts: Sequence[int], workspace: str | None = None
 ) -> DataFrame:
-    """The properties of the catalog entries that the ledger lacks, once per search that they fit."""
-    hits = select_properties(matching_entries(landed.catalog, anions, element_counts))
+    """The properties of the catalog entries that the ledger lacks, with the ``n_hits`` searches that they fit."""
+    hits = matching_entries(landed.catalog, anions, element_counts).select(*DATASET_COLUMNS[:-1], "n_hits")
     return hits.join(landed.current_ledger(workspace), "id", "left_anti")
 
 
-def build_dataset_from_responses(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
+def reduced_pending_entries(
+    landed: Landed, anions: Sequence[str], element_counts: Sequence[int], workspace: str | None = None
+) -> tuple[Counted, DataFrame]:
+    """All ``pending_entries``, and those of them that have a ``reduced_formula``. The catalog is scanned once."""
+    pending, elements = side_by_side(
+        landed.spark,
+        lambda: counted(pending_entries(landed, anions, element_counts, workspace), weighed=["id"]),
+        lambda: landed.elements,
+    )
+    return pending, drop_invalid_formulas(per_spelling(with_reduced_formula, pending.rows, elements))
+
+
+def build_dataset_from_responses(
+    spark: SparkSession, data_dir: str, *, scanner: Scanner = PLAIN, workspace: str | None = None
+) -> DataFrame:
     """Build the dataset from all landed answers, as if they belonged to one normal run.
 
     Failed searches and discarded property answers are listed in the report ``unused_responses``.
     If no ID is pending, earlier output stays and the result is empty.
     """
     landed, output = Landed(spark, data_dir), Workspace(spark, workspace)
-    found, properties, elements, _ = side_by_side(
-        spark,
-        lambda: checkpoint(worklist.found_ids(search_hits(landed.searches), landed.current_ledger(workspace))),
-        lambda: delivered_properties(landed.chunks),
-        lambda: landed.elements,
-        lambda: output.report("unused_responses", datasets.unused_answers(landed.searches, landed.chunks)),
+
+    def search() -> tuple[Searches, Counted]:
+        searches = Searches.decode(landed.searches)
+        return searches, find_ids(searches.hits(), landed.current_ledger_lines(workspace))
+
+    (searches, found), chunks, elements = side_by_side(
+        spark, search, lambda: Chunks.decode(landed.chunks, scanner=scanner), lambda: landed.elements
     )
-    return save_harvested_dataset(found, properties, elements, output.path(HARVEST_FILE))
+
+    def save_dataset() -> DataFrame:
+        entries = checkpoint(datasets.dataset_entries(found.rows, chunks.delivered(), elements))
+        return save_harvested_dataset(found, entries, output.path(HARVEST_FILE))
+
+    unused = searches.unused().union(chunks.unused())
+    return side_by_side(spark, save_dataset, lambda: output.report("unused_responses", unused))[0]
+
+
+def find_ids(hits: DataFrame, ledger_lines: DataFrame) -> Counted:
+    """Fix a run's ``found_ids`` before the ledger changes, and observe ``n_pending``."""
+    found = worklist.found_ids(hits, ledger_entries(ledger_lines))
+    return counted(found, weighed=["id"], n_pending=F.count_if("pending"))
 
 
 def save_harvested_dataset(
-    found: DataFrame,
-    properties: DataFrame,
-    elements: PeriodicTable,
-    path: str,
-    wanted: Sequence[Property] = STANDARD_PROPERTIES,
+    found: Counted, entries: DataFrame, path: str, wanted: Sequence[Property] = STANDARD_PROPERTIES
 ) -> DataFrame:
-    """Write the dataset of the checkpointed ``found_ids`` unless nothing is pending, and return it as read back."""
+    """Write the rows of the checkpointed ``dataset_entries`` unless nothing is pending, and return them as read back."""
+    if not found.metrics["n_pending"]:
+        return _nothing_pending(entries.sparkSession, path, wanted)
     layout = dataset_layout(wanted)
-    if found.where("pending").isEmpty():
-        return null_properties(no_rows(found.sparkSession, "id string"), layout)
-    return write_dataset_csv(null_properties(datasets.build_dataset(found, properties, elements), layout), path, layout)
+    return write_dataset_csv(null_properties(repeat_rows(entries, "n_hits"), layout), path, layout)
+
+
+def save_free_text_dataset(
+    chunks: DataFrame, elements: PeriodicTable, output: Workspace, wanted: Sequence[Property] = REMARKED_PROPERTIES
+) -> DataFrame:
+    """Build a dataset from property answers alone, whose quoted fields may hold tabs and line breaks.
+
+    It has one row per answered ID with a valid formula, and is returned as read back from CSV. ``wanted`` must
+    include the formula. The reports ``unused_responses`` and ``invalid_formulas`` list what was left out.
+    """
+    decoded = Chunks.decode(chunks, wanted, QUOTE_AWARE)
+    rows = checkpoint(per_spelling(with_reduced_formula, decoded.newest, elements))
+    reason = defect(STRUCTURED_FORMULA.column, elements).alias("reason")
+    invalid = rows.where("reduced_formula IS NULL").select("id", STRUCTURED_FORMULA.column, reason)
+    return side_by_side(
+        output.spark,
+        lambda: write_dataset_csv(drop_invalid_formulas(rows), output.path(FREE_TEXT_FILE), dataset_layout(wanted)),
+        lambda: output.report("unused_responses", decoded.unused()),
+        lambda: output.report("invalid_formulas", invalid),
+    )[0]
 
 
 def custom_property_dataset(
-    spark: SparkSession, data_dir: str, *, wanted: Sequence[Property] = CELL_PROPERTIES, workspace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    wanted: Sequence[Property] = CELL_PROPERTIES,
+    scanner: Scanner = PLAIN,
+    workspace: str | None = None,
 ) -> DataFrame:
     """One row per pending ID with a property list of the caller's choice.
 
@@ -106,7 +167,7 @@ def custom_property_dataset(
     """
     landed = Landed(spark, data_dir)
     pending = worklist.pending_ids(search_hits(landed.searches), landed.current_ledger(workspace))
-    rows = pending.join(newest_properties(landed.chunks, wanted), "id", "left")
+    rows = pending.join(newest_properties(landed.chunks, wanted, scanner=scanner), "id", "left")
     if "structured_formula" in rows.columns:
         rows = drop_invalid_formulas(with_reduced_formula(rows, landed.elements))
     layout = dataset_layout(wanted)
@@ -126,8 +187,8 @@ def preview_ledger_sample(
     if not ids:
         return no_rows(spark, DATASET_SCHEMA)
     listed = spark.range(1, numPartitions=1).select(F.explode(F.lit(ids)).alias("id"))
-    properties = checkpoint(select_properties(landed.catalog.where(F.col("id").isin(ids))))
-    rows = datasets.preview_dataset(listed, properties, landed.elements)
+    properties = counted(select_properties(landed.catalog.where(F.col("id").isin(ids))))
+    rows = datasets.preview_dataset(listed, properties.rows, landed.elements, any_arrived=properties.n_rows > 0)
     return write_dataset_csv(rows, Workspace(spark, workspace).path(PREVIEW_FILE))
 
 
@@ -149,3 +210,9 @@ def enrich_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_csv(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
     """Export the whole catalog with reduced formulas as CSV, and return it as read back."""
     return write_dataset_csv(Landed(spark, data_dir).reduced_catalog, Workspace(spark, workspace).path(CATALOG_FILE))
+
+
+def _nothing_pending(spark: SparkSession, path: str, wanted: Sequence[Property]) -> DataFrame:
+    """No rows. Earlier output stays, and gets to its path if the run that wrote it stopped short of that."""
+    finish_replacement(spark, path)
+    return null_properties(no_rows(spark, "id string"), dataset_layout(wanted))

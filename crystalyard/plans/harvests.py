@@ -4,29 +4,36 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crystalyard.functions.outcomes import artifact_outcome, succeeded
+from crystalyard.functions.outcomes import artifact_outcome
 from crystalyard.functions.paths import PREVIEW_FILE, search_dataset_path
-from crystalyard.functions.payloads import payload
-from crystalyard.functions.tsv import CELL_VOLUME, SPACE_GROUP, STANDARD_PROPERTIES, STRUCTURED_FORMULA, Property
+from crystalyard.functions.payloads import fingerprint, payload
+from crystalyard.functions.tsv import (
+    CELL_VOLUME,
+    PLAIN,
+    SPACE_GROUP,
+    STANDARD_PROPERTIES,
+    STRUCTURED_FORMULA,
+    Property,
+    Scanner,
+)
 from crystalyard.operators import artifacts, datasets, patterns, worklist
-from crystalyard.operators.properties import delivered_properties, null_properties
-from crystalyard.operators.responses import download_outcomes
+from crystalyard.operators.decoding import Chunks, Downloads, Searches
+from crystalyard.operators.properties import null_properties
 from crystalyard.operators.search import answers_to, search_hits
-from crystalyard.operators.skew import lookup
+from crystalyard.operators.skew import Counted, counted, lookup
 from crystalyard.plans.artifacts import ALL_KINDS
-from crystalyard.plans.datasets import HARVEST_FILE, save_harvested_dataset
+from crystalyard.plans.datasets import HARVEST_FILE, find_ids, save_harvested_dataset
 from crystalyard.session import checkpoint, side_by_side, spill
 from crystalyard.sources.dataset_csv import dataset_layout, write_dataset_csv
 from crystalyard.sources.files import no_rows
 from crystalyard.sources.landed import Landed
-from crystalyard.sources.ledger import Ledger, ledger_entries
 from crystalyard.sources.workspace import Workspace
 
 PATTERN_KINDS = ("image", "xy")
@@ -37,7 +44,10 @@ _OUTCOMES = "round_no int, id string, batch bigint, pos int, chunk_no bigint, re
 
 @dataclass(frozen=True)
 class Command:
-    """The arguments of one normal run. Without anions and counts it takes the answers to all searches."""
+    """The arguments of one normal run. Without anions and counts it takes the answers to all searches.
+
+    If no answer has a formula column, a run keeps all its hits unchecked, unless it ``needs_formula``.
+    """
 
     anions: Sequence[str] = ()
     element_counts: Sequence[int] = ()
@@ -45,6 +55,7 @@ class Command:
     kinds: Sequence[str] = ALL_KINDS
     image_overrides: str = "{}"
     xy_overrides: str = "{}"
+    needs_formula: bool = False
 
     @property
     def dataset_file(self) -> str:
@@ -52,7 +63,7 @@ class Command:
         return search_dataset_path(self.anions, self.element_counts) if self._is_limited else HARVEST_FILE
 
     def own_searches(self, searches: DataFrame) -> DataFrame:
-        """The answers to the searches that the run sends."""
+        """Those of some answers or hits that belong to the searches that the run sends."""
         return answers_to(searches, self.anions, self.element_counts) if self._is_limited else searches
 
     @property
@@ -73,6 +84,78 @@ OXIDES_THEN_SULFIDES = (
 )
 
 
+class Harvest:
+    """Normal runs over one input folder and one workspace, whose ledger, CIFs and accumulated dataset they share.
+
+    The answers that the ``commands`` need are decoded once for all of them. ``source`` labels what is saved.
+    """
+
+    def __init__(
+        self,
+        landed: Landed,
+        output: Workspace,
+        commands: Sequence[Command],
+        scanner: Scanner = PLAIN,
+        source: str = "harvest",
+    ):
+        self._landed, self._output, self._source = landed, output, source
+        searches = reduce(DataFrame.union, (command.own_searches(landed.searches) for command in commands))
+        wanted = list(dict.fromkeys(one for command in commands for one in command.wanted))
+        if len({one.column for one in wanted}) < len(wanted):
+            raise ValueError("the commands must agree on the type of each property")
+        self.ledger, self._searches, self._chunks, _ = side_by_side(
+            landed.spark,
+            lambda: output.ledger(landed.ledger_lines),
+            lambda: Searches.decode(searches),
+            lambda: Chunks.decode(landed.chunks, wanted, scanner),
+            lambda: landed.elements,
+        )
+
+    def find(self, command: Command) -> Counted:
+        """The ``found_ids`` of a command, by the ledger as it is now."""
+        return find_ids(command.own_searches(self._searches.hits()), self.ledger.lines())
+
+    def run(self, command: Command, found: Counted, own: Workspace, dataset_path: str) -> DataFrame:
+        """Save what came for the pending IDs, with patterns and reports in ``own``. Returns the run's dataset.
+
+        The ledger is written last, so an ID that it holds has both its CIF and its dataset rows.
+        """
+        spark, pending = self._landed.spark, replace(found, rows=pending_among(found))
+
+        def save_rows() -> DataFrame:
+            delivered = self._chunks.delivered(command.wanted)
+            delivered = null_properties(delivered, [STRUCTURED_FORMULA] if command.needs_formula else [])
+            entries = checkpoint(datasets.dataset_entries(found.rows, delivered, self._landed.elements))
+            return side_by_side(
+                spark,
+                lambda: save_harvested_dataset(found, entries, dataset_path, command.wanted),
+                lambda: self._output.dataset().merge(entries.where("pending").drop("pending"), self._source),
+            )[0]
+
+        def save_files() -> None:
+            params = _resolve_params(own, command.kinds, command.image_overrides, command.xy_overrides)
+            downloads = Downloads.decode(self._landed.downloads.where(F.col("kind").isin(list(params))), pending)
+            files = _with_params(downloads.files(), params).withColumn("source", F.lit(self._source))
+            unused = self._searches.unused().union(self._chunks.unused()).union(downloads.unused())
+            side_by_side(spark, lambda: self._store(files, own), lambda: own.report("unused_responses", unused))
+
+        dataset, _ = side_by_side(spark, save_rows, save_files)
+        if "cif" in command.kinds:
+            self.ledger.append(self._output.artifacts().structure_ids(among=pending.rows))
+        return dataset
+
+    def _store(self, files: DataFrame, own: Workspace) -> None:
+        if own.folder != self._output.folder:
+            own.artifacts().upsert(files.where("kind != 'cif'"), files, Downloads.ORIGIN)
+            files = files.where("kind = 'cif'")
+        self._output.artifacts().upsert(files, files, Downloads.ORIGIN)
+
+
+def pending_among(found: Counted) -> DataFrame:
+    """The work list within a run's ``found_ids``."""
+    return found.rows.where("pending").select("id")
+
+
 def full_harvest(
     spark: SparkSession,
     data_dir: str,
@@ -83,13 +166,15 @@ def full_harvest(
     kinds: Sequence[str] = ALL_KINDS,
     image_overrides: str = "{}",
     xy_overrides: str = "{}",
+    scanner: Scanner = PLAIN,
     workspace: str | None = None,
 ) -> DataFrame:
     """A complete normal run, from landed answers to stored files, dataset and updated ledger.
 
     By default it takes the answers to all searches and every kind of file. Given ``anions`` and
     ``element_counts``, it takes only those searches and saves the dataset in their own folder. The
-    dataset has the ``wanted`` properties, and patterns are stored with their resolved parameters.
+    dataset has the ``wanted`` properties, and its rows also join the workspace's accumulated dataset.
+    Patterns are stored with their resolved parameters.
 
     Returns one row per pending ID with what was saved for it. The stages fail independently; see the
     reports ``unused_responses`` and ``refused_overrides``. The ledger is written last and gains only
@@ -97,10 +182,15 @@ def full_harvest(
     """
     landed, output = Landed(spark, data_dir), Workspace(spark, workspace)
     command = Command(anions, element_counts, wanted, kinds, image_overrides, xy_overrides)
-    ledger = output.ledger(landed.ledger_lines)
-    batches, dataset = _harvest(landed, command, ledger, output, output.path(command.dataset_file))
+    harvest = Harvest(landed, output, [command], scanner)
+    found = harvest.find(command)
+    batches, dataset = side_by_side(
+        spark,
+        lambda: worklist.id_batches(pending_among(found)),
+        lambda: harvest.run(command, found, output, output.path(command.dataset_file)),
+    )
     paths = {f"{kind}_path": _of_kinds("path", kind) for kind in ALL_KINDS}
-    described = _described(ledger.mark(batches, "in_ledger"), output.artifacts().index(), paths, dataset)
+    described = _described(harvest.ledger.mark(batches, "in_ledger"), output.artifacts().index(), paths, dataset)
     return described.select(
         "id", "batch", "cif_path", "image_path", "xy_path", "in_ledger", "dataset_rows", "reduced_formula"
     )
@@ -112,10 +202,14 @@ def harvest_campaign(
     *,
     commands: Sequence[Command] = OXIDES_THEN_SULFIDES,
     base_folder: str = "saved",
+    scanner: Scanner = PLAIN,
     workspace: str | None = None,
 ) -> DataFrame:
     """Run several harvests in order over the workspace's ledger, each in its own folder under ``base_folder``.
 
+    A folder gets its command's dataset, patterns and reports. CIFs go to the workspace's own store, because
+    the shared ledger vouches for them, and all rows also go to its accumulated dataset.
+
     Returns one row per command and ID that was pending when it began, as read back at the end. An ID
     that got no CIF is pending again for the next command that finds it. For a command that wants both
     kinds of pattern, ``pattern_path`` and ``params`` show the XY export if there is one.
@@ -123,17 +217,19 @@ def harvest_campaign(
     if not commands:
         raise ValueError("a campaign needs at least one command")
     landed, output = Landed(spark, data_dir), Workspace(spark, workspace)
-    ledger, work_lists, saved_datasets = output.ledger(landed.ledger_lines), [], {}
+    harvest, work_lists, saved_datasets = Harvest(landed, output, commands, scanner), [], {}
     for command in commands:
         path = posixpath.join(base_folder, command.dataset_file)
-        folder = posixpath.dirname(path)
-        batches, dataset = _harvest(landed, command, ledger, output.within(folder), output.path(path))
-        work_lists.append((command, folder, batches))
-        if folder not in saved_datasets or not batches.isEmpty():
+        folder, found = posixpath.dirname(path), harvest.find(command)
+        dataset = harvest.run(command, found, output.within(folder), output.path(path))
+        work_lists.append((command, folder, worklist.id_batches(pending_among(found))))
+        if folder not in saved_datasets or found.metrics["n_pending"]:
             saved_datasets[folder] = dataset
 
     def describe(number: int, command: Command, folder: str, batches: DataFrame) -> DataFrame:
-        stored = output.within(folder).artifacts().index().where(F.col("kind").isin(*command.kinds))
+        stored = output.artifacts().index().where("kind = 'cif'")
+        stored = stored.union(output.within(folder).artifacts().index().where("kind != 'cif'"))
+        stored = stored.where(F.col("kind").isin(*command.kinds))
         stored = stored.withColumn("path", F.concat(F.lit(posixpath.join(folder, "")), "path"))
         files = {"cif_path": _of_kinds("path", "cif"), "pattern": _of_kinds("struct(path, params)", *PATTERN_KINDS)}
         cells = null_properties(saved_datasets[folder], dataset_layout([SPACE_GROUP, CELL_VOLUME]))
@@ -153,6 +249,7 @@ def trial_harvest(
     kinds: Sequence[str] = PATTERN_KINDS,
     image_overrides: str = '{"color":true}',
     xy_overrides: str = '{"xmax":90}',
+    scanner: Scanner = PLAIN,
     workspace: str | None = None,
 ) -> DataFrame:
     """A complete test run: the dataset and the powder patterns of some IDs, saved under ``test_mode``.
@@ -162,23 +259,27 @@ def trial_harvest(
     Returns one row per distinct ID with what was saved for it.
     """
     landed, output = Landed(spark, data_dir), Workspace(spark, workspace).within(TRIAL_FOLDER)
-    listed, dataset = _trial_ids(landed, ids, workspace), no_rows(spark, datasets.DATASET_SCHEMA)
-    distinct, kinds = checkpoint(worklist.distinct_ids(listed)), [kind for kind in kinds if kind in PATTERN_KINDS]
-    if not distinct.isEmpty():
+    (listed, distinct), dataset = _trial_ids(landed, ids, workspace), no_rows(spark, datasets.DATASET_SCHEMA)
+    kinds = [kind for kind in kinds if kind in PATTERN_KINDS]
+
+    def save_rows() -> DataFrame:
+        chunks = Chunks.decode(landed.chunks, scanner=scanner)
+        rows = datasets.preview_dataset(listed, chunks.delivered(), landed.elements, any_arrived=chunks.n_accepted > 0)
+        return write_dataset_csv(rows, output.path(PREVIEW_FILE))
+
+    def save_patterns() -> None:
         params = _resolve_params(output, kinds, image_overrides, xy_overrides)
-        downloads = landed.downloads.where(F.col("kind").isin(list(params)))
-        rows = datasets.preview_dataset(listed, checkpoint(delivered_properties(landed.chunks)), landed.elements)
-        failed = _failures(lookup(downloads.where(~succeeded()), distinct, ["id"], "left_semi"))
-        dataset, _, _ = side_by_side(
-            spark,
-            lambda: write_dataset_csv(rows, output.path(PREVIEW_FILE)),
-            lambda: _store(downloads, distinct, params, output),
-            lambda: output.report("unused_responses", failed),
-        )
+        downloads = Downloads.decode(landed.downloads.where(F.col("kind").isin(list(params))), distinct)
+        output.artifacts().upsert(_with_params(downloads.files(), params), downloads.files(), Downloads.ORIGIN)
+        own_failures = lookup(downloads.failed(), distinct.hinted(), ["id"], "left_semi")
+        output.report("unused_responses", Downloads(own_failures).unused())
+
+    if distinct.n_rows:
+        dataset, _ = side_by_side(spark, save_rows, save_patterns)
     stored = output.artifacts().index().where(F.col("kind").isin(kinds))
     files = {f"{kind}_{field}": _of_kinds(field, kind) for kind in PATTERN_KINDS for field in ("path", "params")}
     # CSV reads an empty ID back as null.
-    described = _described(distinct, stored, files, dataset.fillna({"id": ""}))
+    described = _described(distinct.rows, stored, files, dataset.fillna({"id": ""}))
     return described.select("id", "dataset_rows", "reduced_formula", *files)
 
 
@@ -193,51 +294,30 @@ def download_rounds(spark: SparkSession, data_dir: str, *, workspace: str | None
     landed, output = Landed(spark, data_dir), Workspace(spark, workspace)
     ledger, store = output.ledger(landed.ledger_lines), output.artifacts()
     found, history = checkpoint(worklist.distinct_ids(search_hits(landed.searches))), no_rows(spark, _OUTCOMES)
-    attempts = (
-        landed.downloads.where("kind = 'cif'")
-        .withColumns({"outcome": artifact_outcome(), "payload": payload()})
-        .select(*artifacts.ARTIFACT_KEY, *artifacts.ARRIVAL_ORDER, "outcome", "payload")
-    )
+    structures = artifacts.with_places(landed.downloads).where("kind = 'cif'")
+    # Passes work on keys alone. A payload is fetched only by the pass that stores it.
+    described = "place", artifact_outcome().alias("outcome"), *fingerprint(payload())
+    attempts = spill(structures.select(*artifacts.ARTIFACT_KEY, *artifacts.ARRIVAL_ORDER, *described))
+
+    def successes_of(outcomes: DataFrame) -> Counted:
+        return counted(outcomes.where("outcome = 'ok'").select("id", "response_id"))
+
     for number in count(1):
         saved = output.within(f"downloads/{number}")
         outcomes = saved.snapshots("outcomes").load(_OUTCOMES)
-        if outcomes.where("outcome = 'ok'").isEmpty():
+        if output.snapshots(f"downloads/{number + 1}/work_list").exists():
+            history = history.union(outcomes)
+            continue
+        if not (successes := successes_of(outcomes)).n_rows:
             listed = saved.snapshots("work_list").save(_numbered(worklist.pending_ids(found, ledger.ids()), number))
-            attempts = spill(lookup(attempts, listed.select("id"), ["id"], "left_semi"))
             outcomes = saved.snapshots("outcomes").save(_answered(listed, attempts, history))
-        history, successes = history.union(outcomes), outcomes.where("outcome = 'ok'")
-        if successes.isEmpty():
+            successes = successes_of(outcomes)
+        history = history.union(outcomes)
+        if not successes.n_rows:
             return history
-        if not output.snapshots(f"downloads/{number + 1}/work_list").exists():
-            delivered = attempts.join(successes, "response_id", "left_semi").drop("outcome")
-            store.add_missing(artifacts.latest_artifacts(delivered))
-            ledger.record(successes)
-
-
-def _harvest(
-    landed: Landed, command: Command, ledger: Ledger, output: Workspace, dataset_path: str
-) -> tuple[DataFrame, DataFrame]:
-    """Carry out one command, and return its batches of pending IDs and its dataset. Hits are decoded once."""
-    spark, searches = landed.spark, command.own_searches(landed.searches)
-    found, properties, elements, params = side_by_side(
-        spark,
-        lambda: checkpoint(worklist.found_ids(search_hits(searches), ledger_entries(ledger.lines()))),
-        lambda: delivered_properties(landed.chunks, command.wanted),
-        lambda: landed.elements,
-        lambda: _resolve_params(output, command.kinds, command.image_overrides, command.xy_overrides),
-    )
-    pending, downloads = found.where("pending").select("id"), landed.downloads.where(F.col("kind").isin(list(params)))
-    unused = datasets.unused_answers(searches, landed.chunks).union(_failures(downloads))
-    batches, dataset, _, _ = side_by_side(
-        spark,
-        lambda: worklist.id_batches(pending),
-        lambda: save_harvested_dataset(found, properties, elements, dataset_path, command.wanted),
-        lambda: _store(downloads, pending, params, output),
-        lambda: output.report("unused_responses", unused),
-    )
-    if "cif" in params:
-        ledger.append(output.artifacts().structure_ids(among=pending))
-    return batches, dataset
+        delivered = attempts.join(successes.hinted(), "response_id", "left_semi")
+        store.add_missing(artifacts.latest_artifacts(delivered), artifacts.deliveries(structures))
+        ledger.record(successes.rows)
 
 
 def _resolve_params(output: Workspace, kinds: Sequence[str], *overrides: str) -> dict[str, str | None]:
@@ -250,15 +330,9 @@ def _resolve_params(output: Workspace, kinds: Sequence[str], *overrides: str) ->
     return {kind: resolved[kind].params if kind in resolved else None for kind in kinds if kind not in refused}
 
 
-def _store(downloads: DataFrame, ids: DataFrame, params: Mapping[str, str | None], output: Workspace) -> None:
-    of_kind = F.coalesce(*(F.when(F.col("kind") == kind, params.get(kind)) for kind in PATTERN_KINDS)).cast("string")
-    wanted = artifacts.wanted_artifacts(artifacts.deliveries(downloads), ids)
-    output.artifacts().upsert(wanted.withColumn("params", of_kind))
-
-
-def _failures(downloads: DataFrame) -> DataFrame:
-    failed = download_outcomes(downloads.where(~succeeded()))
-    return failed.selectExpr("kind", "response_id", "run_id", "outcome AS problem")
+def _with_params(files: DataFrame, params: Mapping[str, str | None]) -> DataFrame:
+    of_kind = F.coalesce(*(F.when(F.col("kind") == kind, params.get(kind)) for kind in PATTERN_KINDS))
+    return files.withColumn("params", of_kind.cast("string"))
 
 
 def _of_kinds(value: str, *kinds: str) -> Column:
@@ -279,11 +353,14 @@ def _described(
     return ids.join(per_id, "id", "left").join(rows, "id", "left").fillna({"dataset_rows": 0})
 
 
-def _trial_ids(landed: Landed, ids: Sequence[str], workspace: str | None) -> DataFrame:
-    if ids:
-        return landed.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(ids))).alias("id"))
-    typed = landed.runs.where("test_mode").selectExpr("explode(test_ids) AS id")
-    return worklist.sample_ids(landed.current_ledger(workspace)) if typed.isEmpty() else typed
+def _trial_ids(landed: Landed, ids: Sequence[str], workspace: str | None) -> tuple[DataFrame, Counted]:
+    """A trial's IDs as they are listed, and each of them once."""
+    given = landed.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(ids))).alias("id"))
+    listed = given if ids else landed.runs.where("test_mode").selectExpr("explode(test_ids) AS id")
+    if (distinct := counted(worklist.distinct_ids(listed))).n_rows:
+        return listed, distinct
+    sample = counted(worklist.sample_ids(landed.current_ledger(workspace)))
+    return sample.rows, sample
 
 
 def _numbered(pending: DataFrame, number: int) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crystalyard.functions.tsv import CELL_VOLUME, SPACE_GROUP, STANDARD_PROPERTIES, TEMPERATURE, Property
+from crystalyard.functions.tsv import CELL_VOLUME, PLAIN, SPACE_GROUP, STANDARD_PROPERTIES, TEMPERATURE, Property, Scanner
 from crystalyard.operators import estimates, properties, property_checks
 from crystalyard.operators.formulas import per_spelling, with_reduced_formula
 from crystalyard.sources.landed import SCHEMAS, Landed
@@ -15,24 +15,24 @@ from crystalyard.sources.workspace import Workspace
 ANSWERED_PROPERTIES = (*STANDARD_PROPERTIES, SPACE_GROUP, CELL_VOLUME, TEMPERATURE)
 
 
-def property_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def property_rows(spark: SparkSession, data_dir: str, *, scanner: Scanner = PLAIN) -> DataFrame:
     """Decode the answers into typed rows, locating columns by each answer's own header."""
-    return properties.property_rows(Landed(spark, data_dir).chunks)
+    return properties.property_rows(Landed(spark, data_dir).chunks, scanner=scanner)
 
 
-def chunk_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def chunk_check(spark: SparkSession, data_dir: str, *, scanner: Scanner = PLAIN) -> DataFrame:
     """Check that each answer has as many rows as IDs were requested."""
-    return properties.chunk_check(Landed(spark, data_dir).chunks)
+    return properties.chunk_check(Landed(spark, data_dir).chunks, scanner=scanner)
 
 
-def attach_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_ids(spark: SparkSession, data_dir: str, *, scanner: Scanner = PLAIN) -> DataFrame:
     """Give each row of an accepted answer the ID that was requested at its position."""
-    return properties.attach_ids(Landed(spark, data_dir).chunks)
+    return properties.attach_ids(Landed(spark, data_dir).chunks, scanner=scanner)
 
 
-def latest_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_properties(spark: SparkSession, data_dir: str, *, scanner: Scanner = PLAIN) -> DataFrame:
     """The newest accepted properties of each ID."""
-    return properties.latest_properties(Landed(spark, data_dir).chunks)
+    return properties.latest_properties(Landed(spark, data_dir).chunks, scanner=scanner)
 
 
 def select_properties(

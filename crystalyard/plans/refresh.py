@@ -8,20 +8,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crystalyard.operators import datasets, worklist
-from crystalyard.operators.datasets import DATASET_COLUMNS, DATASET_SCHEMA
-from crystalyard.operators.formulas import drop_invalid_formulas, per_spelling, with_reduced_formula
+from crystalyard.operators import datasets
+from crystalyard.operators.datasets import DATASET_COLUMNS
+from crystalyard.operators.formulas import drop_invalid_formulas
 from crystalyard.operators.sittings import monthly_findings, monthly_stamps
-from crystalyard.operators.skew import newest, repeat_rows
-from crystalyard.plans.datasets import DEFAULT_ANIONS, DEFAULT_ELEMENT_COUNTS, pending_entries
+from crystalyard.operators.skew import lookup, newest, repeat_rows
+from crystalyard.plans.datasets import DEFAULT_ANIONS, DEFAULT_ELEMENT_COUNTS, reduced_pending_entries
 from crystalyard.session import checkpoint, spill
 from crystalyard.sources.landed import Landed
 from crystalyard.sources.ledger import ledger_ids
 from crystalyard.sources.sittings import Sittings
 from crystalyard.sources.workspace import Workspace
 
-SAVED_DATASET = "dataset"
-
 
 def refresh_dataset(
     spark: SparkSession,
@@ -31,12 +29,16 @@ def refresh_dataset(
     element_counts: Sequence[int] = DEFAULT_ELEMENT_COUNTS,
     workspace: str | None = None,
 ) -> DataFrame:
-    """Merge the matching entries that the ledger lacks into the saved dataset, as a new snapshot."""
-    landed = Landed(spark, data_dir)
-    saved = Workspace(spark, workspace).snapshots(SAVED_DATASET)
-    pending = checkpoint(pending_entries(landed, anions, element_counts, workspace))
-    new_rows = drop_invalid_formulas(per_spelling(with_reduced_formula, pending, landed.elements))
-    return saved.save(datasets.refreshed(saved.load(DATASET_SCHEMA), checkpoint(new_rows)))
+    """Merge the matching entries that the ledger lacks into the workspace's accumulated dataset.
+
+    Returns all of its rows, with the ``origin`` ``added`` for those of this refresh and ``kept`` for earlier ones.
+    Only the parts of the saved table in which a row changes are written again.
+    """
+    saved = Workspace(spark, workspace).dataset()
+    pending, entries = reduced_pending_entries(Landed(spark, data_dir), anions, element_counts, workspace)
+    saved.merge(entries, source="catalog")
+    added = pending.hinted(entries.selectExpr("id", "'added' AS origin"))
+    return lookup(saved.rows(), added, ["id"]).fillna({"origin": "kept"})
 
 
 def property_backfill(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
@@ -47,10 +49,8 @@ def property_backfill(spark: SparkSession, data_dir: str, *, workspace: str | No
     """
     landed = Landed(spark, data_dir)
     gaps = checkpoint(datasets.backfill_rows(landed.recorded, landed.chunks, landed.catalog, landed.elements))
-    saved = Workspace(spark, workspace).snapshots(SAVED_DATASET)
-    previous = saved.load(DATASET_SCHEMA)
-    added = drop_invalid_formulas(gaps).join(worklist.distinct_ids(previous), "id", "left_anti")
-    saved.save(previous.union(added.select(DATASET_COLUMNS)))
+    entries = drop_invalid_formulas(gaps).selectExpr(*DATASET_COLUMNS, "1 AS n_hits")
+    Workspace(spark, workspace).dataset().add_missing(entries, source="backfill")
     return gaps
 
 

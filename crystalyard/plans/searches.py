@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crystalyard.operators import estimates, search, search_checks
 from crystalyard.sources.landed import Landed
@@ -30,12 +34,20 @@ def rejected_id_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.rejected_id_tokens(Landed(spark, data_dir).searches)
 
 
-def recover_malformed_searches(spark: SparkSession, data_dir: str, *, table: str = "search_responses") -> DataFrame:
-    """The IDs in answers that are cut off or hold comments, CDATA, entities or child elements.
+def recover_malformed_searches(
+    spark: SparkSession, data_dir: str, *, tables: Sequence[str] = ("search_responses", "irregular_searches")
+) -> DataFrame:
+    """The IDs of all answers, even those that are cut off or hold comments, CDATA, entities or child elements.
 
-    ``table`` may name any table of search answers in the input folder, such as one of answers set aside.
+    ``tables`` names the input folder's tables of search answers, and each row has its own as ``source``.
     """
-    return search.recovered_hits(Landed(spark, data_dir).table(table, like="search_responses"))
+    landed = Landed(spark, data_dir)
+
+    def recovered(table: str) -> DataFrame:
+        hits = search.recovered_hits(landed.table(table, like="search_responses"))
+        return hits.select(F.lit(table).alias("source"), "*")
+
+    return reduce(DataFrame.union, map(recovered, tables))
 
 
 def union_hits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,64 +1,173 @@
-"""Downloaded files as one table, instead of one small file per entry."""
+"""Downloaded files as two tables, instead of one small file per entry.
+
+*Payloads* are content-addressed: equal bytes are kept once, under their SHA-256, and never change. The narrow
+*manifest* says which of them each ID and kind has. So new parameters, a repeated download or an error page that
+thousands of IDs share cost no payload, and merging the manifest's versions moves none. An entry counts only
+once its bytes are saved, wherever a job stops.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import posixpath
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crystalyard.operators.artifacts import ARTIFACT_KEY, fingerprinted
-from crystalyard.sources.versions import KeyedTable, matching
+from crystalyard.functions.paths import ARTIFACT_FILES
+from crystalyard.operators.artifacts import ARRIVAL_ORDER, ARTIFACT_KEY, ORIGIN, fingerprinted, latest_artifacts
+from crystalyard.operators.skew import Counted, counted, lookup
+from crystalyard.sources import files
+from crystalyard.sources.key_index import Probe
+from crystalyard.sources.versions import KeyedTable, Versions
+
+# ``params``, ``run_id`` and ``started_at`` describe the request for a pattern, and ``source`` names the job that
+# stored a file. Each is null where that job did not know it.
+_ENTRY = {
+    "id": "string",
+    "kind": "string",
+    "path": "string",
+    "sha256": "string",
+    "n_bytes": "bigint",
+    "response_id": "bigint",
+    "received_at": "timestamp",
+    "params": "string",
+    "run_id": "bigint",
+    "started_at": "timestamp",
+    "source": "string",
+}
+_REQUEST = ["params", "run_id", "started_at"]
+_CONTENT_KEY = ["sha256", "kind"]
+_PAYLOAD_SCHEMA = "sha256 string, payload binary, kind string"
 
-SCHEMA = "id string, path string, response_id bigint, received_at timestamp, payload binary, params string, kind string"
+
+class Payloads:
+    """The distinct payloads of each kind, partitioned by kind. The table only grows."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.versions = Versions(spark, path)
+
+    def load(self) -> DataFrame:
+        """``sha256``, ``payload`` and ``kind``, as a plain scan."""
+        return self._read(self.versions.current())
+
+    def add(self, entries: Counted, sources: DataFrame, origin: Sequence[str] = ORIGIN) -> None:
+        """Save what the entries refer to and the table lacks, from the rows of ``sources`` with their ``origin``.
+
+        Payloads are picked by origin, not by digest, so bytes that a third of all rows share make no hot key.
+        They are shuffled once if the origins are too many to broadcast, and otherwise not at all.
+        """
+        wanted = entries.rows.groupBy(_CONTENT_KEY).agg(*(F.min_by(name, origin[0]).alias(name) for name in origin))
+        if self.versions.last():
+            probe = Probe(wanted, _CONTENT_KEY)
+            stored = self.versions.near(probe, lambda folders: self._read(folders).select(_CONTENT_KEY))
+            entries = counted(probe.absent_from(stored), weighed=origin)
+            wanted = entries.rows
+        if entries.n_rows:
+            picked = sources.join(entries.hinted(wanted.select(*origin)), list(origin), "left_semi")
+            with self.versions.create(covers_from=None) as folder:
+                _write(picked.select(F.sha2("payload", 256).alias("sha256"), "payload", "kind"), folder)
+            self.versions.fold(lambda folders, target: _write(self._read(folders), target))
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return files.no_rows(self.spark, _PAYLOAD_SCHEMA)
+        reader = self.spark.read.schema(_PAYLOAD_SCHEMA).option("basePath", self.versions.path)
+        return reader.parquet(*map(files.verbatim, folders)).drop("version")
 
 
 class ArtifactStore:
-    """One payload per ``id`` and ``kind``, byte for byte, partitioned by kind.
+    """One payload per ``id`` and ``kind``, byte for byte.
 
-    ``params`` has the parameters that a pattern was requested with, where the job that stored it knew them.
+    Writers pass *entries*, one per ID and kind and with a ``sha256`` in place of the bytes, and the *sources*
+    that hold these bytes as ``payload``, or None if they are saved already. The columns ``origin``, which both
+    have, lead from an entry to exactly one source.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, SCHEMA, ARTIFACT_KEY, partition_by=["kind"])
+        schema = ", ".join(map(" ".join, _ENTRY.items()))
+        self.table = KeyedTable(spark, posixpath.join(path, "manifest"), schema, ARTIFACT_KEY)
+        self.payloads = Payloads(spark, posixpath.join(path, "payloads"))
 
-    def add_missing(self, artifacts: DataFrame) -> None:
-        """Store the artifacts that are not stored yet, and replace none."""
-        if self.table.exists():
-            artifacts = artifacts.join(self._rivals(artifacts), ARTIFACT_KEY, "left_anti")
-        self.table.upsert(artifacts)
+    def ingest(self, delivered: DataFrame) -> None:
+        """``upsert`` the last of the ``deliveries`` of each ID and kind. They need their places."""
+        self.upsert(latest_artifacts(fingerprinted(delivered)), delivered)
 
-    def upsert(self, artifacts: DataFrame) -> None:
-        """Store the artifacts that are new, or were received later than the stored ones."""
+    def upsert(self, entries: DataFrame, sources: DataFrame | None, origin: Sequence[str] = ORIGIN) -> None:
+        """Store the entries that are new, were received later than the stored ones, or answer a request.
+
+        An entry with ``params`` answers a request. It replaces the stored one even if its response is older,
+        unless a run that started later stored that. An entry without keeps the stored request if the bytes are equal.
+        """
+        is_later = F.struct(*ARRIVAL_ORDER) > _stored(ARRIVAL_ORDER)
+        is_outrun = F.isnotnull("started_at") & (F.struct("started_at", "run_id") < _stored(["started_at", "run_id"]))
+        differs = F.struct("sha256", *_REQUEST) != _stored(["sha256", *_REQUEST])
+        replaces = F.when(F.isnull("params"), is_later).otherwise(~is_outrun & (differs | is_later))
+        self.put(entries, sources, replaces, origin)
+
+    def add_missing(self, entries: DataFrame, sources: DataFrame) -> None:
+        """Store the entries that are not stored yet, and replace none."""
+        self.put(entries, sources, F.lit(False))
+
+    def put(
+        self, entries: DataFrame, sources: DataFrame | None, replaces: Column, origin: Sequence[str] = ORIGIN
+    ) -> None:
+        """Store the new entries, and those for which ``replaces`` holds.
+
+        That condition sees the old entry as the struct ``stored``. If nothing changes, nothing is written.
+        """
+        unknown = {name: F.lit(None).cast(kind) for name, kind in _ENTRY.items() if name not in entries.columns}
+        entries = entries.withColumns(unknown).select(*dict.fromkeys([*_ENTRY, *origin]))
         if self.table.exists():
-            arrival = F.struct("received_at", "response_id")
-            stored = self._rivals(artifacts).select(*ARTIFACT_KEY, arrival.alias("stored_arrival"))
-            artifacts = (
-                artifacts.join(stored, ARTIFACT_KEY, "left")
-                .where(F.isnull("stored_arrival") | (arrival > F.col("stored_arrival")))
-                .drop("stored_arrival")
+            probe = Probe(entries, ARTIFACT_KEY)
+            rivals = self.table.load(near=probe).select(*ARTIFACT_KEY, F.struct("*").alias("stored"))
+            inherits = "params IS NULL AND sha256 = stored.sha256"
+            entries = (
+                probe.rows.join(rivals, ARTIFACT_KEY, "left")
+                .where(F.isnull("stored") | replaces)
+                .withColumns({name: F.expr(f"IF({inherits}, stored.{name}, {name})") for name in _REQUEST})
+                .drop("stored")
             )
-        self.table.upsert(artifacts)
-
-    def read(self, kind: str) -> DataFrame:
-        """The artifacts of one kind. CIFs and XY exports also come as ``text``."""
-        artifacts = self.table.load().where(F.col("kind") == kind)
-        if kind == "image":
-            return artifacts
-        return artifacts.withColumn("text", F.col("payload").cast("string"))
+        changes = counted(entries, weighed=origin)
+        if changes.n_rows:
+            fetch = [] if sources is None else [lambda: self.payloads.add(changes, sources, origin)]
+            self.table.upsert(changes.rows.select(*_ENTRY), *fetch)
 
     def index(self) -> DataFrame:
         """What is stored, without reading any payload."""
-        return self.table.load(lambda rows: rows.drop("payload"))
+        return self.table.load()
 
     def structure_ids(self, among: DataFrame | None = None) -> DataFrame:
         """The IDs whose CIF is stored, of all or ``among`` some."""
         stored = self.index().where("kind = 'cif'").select("id")
         return stored if among is None else stored.join(among, "id", "left_semi")
 
-    def manifest(self) -> DataFrame:
+    def derive(self, kinds: Sequence[str], describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The index of some kinds, with what ``describe`` makes of each payload.
+
+        It gets each distinct payload once, as ``content_key``, ``payload`` and ``text``, and keeps that key.
+        It runs where the payloads are read, so only its results are shuffled.
+        """
+        key, is_wanted = F.concat_ws("/", *_CONTENT_KEY).alias("content_key"), F.col("kind").isin(*kinds)
+        text = F.expr("IF(kind = 'image', NULL, make_valid_utf8(string(payload))) AS text")
+        described = describe(self.payloads.load().where(is_wanted).select(key, "payload", text))
+        entries = self.index().where(is_wanted)
+        kept = [name for name in entries.columns if name not in described.columns]
+        return lookup(entries.select(*kept, key), described, ["content_key"]).drop("content_key")
+
+    def read(self, *kinds: str) -> DataFrame:
+        """The artifacts of some kinds with their ``payload``. CIFs and XY exports also come as ``text``."""
+        return self.derive(kinds, lambda payloads: payloads)
+
+    def manifest(self, kinds: Sequence[str] = tuple(ARTIFACT_FILES)) -> DataFrame:
         """The index with ``n_bytes`` and ``sha256`` of each payload as read back."""
-        return self.table.load(fingerprinted)
+        return self.derive(kinds, lambda payloads: fingerprinted(payloads.drop("text")))
+
+
+def _stored(names: Sequence[str]) -> Column:
+    return F.struct(*(F.col("stored")[name].alias(name) for name in names))
+
 
-    def _rivals(self, artifacts: DataFrame) -> DataFrame:
-        """The part of the index that the incoming artifacts could collide with."""
-        touched = matching(artifacts, ARTIFACT_KEY)
-        return self.table.load(lambda rows: touched(rows.drop("payload")))
+def _write(payloads: DataFrame, folder: str) -> None:
+    payloads.write.partitionBy("kind").parquet(folder)

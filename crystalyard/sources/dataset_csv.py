@@ -3,6 +3,9 @@
 Files are UTF-8 with a header. Fields are never trimmed, are quoted where needed with inner quotes
 doubled, and are empty for null; an empty string therefore comes back as null. A dataset is a folder
 of part files, so that no single task has to write it.
+
+Spark cannot split a file whose records may span lines. So the few rows with a line break are set apart,
+in small parts of their own, and all other parts are read by as many tasks as their size calls for.
 """
 
 from __future__ import annotations
@@ -10,14 +13,16 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Sequence
 from datetime import datetime, timezone
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from crystalyard.functions.tsv import STANDARD_PROPERTIES, Property
 from crystalyard.operators.skew import lookup
-from crystalyard.session import side_by_side, task_count
+from crystalyard.session import observing, side_by_side, task_count
 from crystalyard.sources import files
+from crystalyard.sources.csv_records import csv_records
 from crystalyard.sources.versions import Versions
 
 _DIALECT = {
@@ -28,9 +33,15 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _WRITE_OPTIONS = {**_DIALECT, "emptyValue": "", "lineSep": "\n"}
-_READ_OPTIONS = {**_DIALECT, "multiLine": True, "mode": "FAILFAST"}
+_READ_OPTIONS = {**_DIALECT, "mode": "FAILFAST"}
 _READ_AS = {"bigint": "decimal(20, 0)"}
 
+# The last file that a write makes. It also tells readers that the rows with line breaks were set apart.
+_COMPLETE = "_COMPLETE"
+_SPANNING_PARTS = "part-multiline-"
+_ROWS_PER_SPANNING_PART = 200_000
+_SUCCESSOR = ".successor"
+
 
 def dataset_layout(properties: Sequence[Property] = STANDARD_PROPERTIES) -> tuple[Property, ...]:
     """The columns of a dataset file, in order."""
@@ -49,32 +60,48 @@ def write_dataset_csv(rows: DataFrame, path: str, layout: Sequence[Property] = D
     """Save the rows in place of the path's earlier output, and return them as read back.
 
     Earlier output stays where it is until the new one is complete. It is then kept in the folder
-    ``_history`` beside it, so that rows which a resumed run leaves out are not lost for good.
+    ``_history`` beside it, so that rows which a resumed run leaves out are not lost for good. Wherever
+    a job stops, ``read_dataset_csv`` gives one of the two whole. If some of the rows have line breaks,
+    they are computed twice, so checkpoint costly ones.
     """
-    spark = rows.sparkSession
-    writer = _with_header_names(rows, layout).write.options(**_WRITE_OPTIONS)
-    if files.exists(spark, path):
-        parent, name = posixpath.split(path.rstrip("/"))
-        kept = posixpath.join(parent, "_history", f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{name}")
-        writer.csv(f"{kept}.successor")
-        files.move(spark, path, kept)
-        files.move(spark, f"{kept}.successor", path)
-    else:
-        writer.csv(path)
-    return read_dataset_csv(spark, [path], layout)
-
-
-def read_dataset_csv(
-    spark: SparkSession, paths: Sequence[str], layout: Sequence[Property] = DATASET, **options: bool
-) -> DataFrame:
-    """Read dataset files, or folders of them, with a declared schema. IDs stay text.
-
-    Integers may be written like ``5.0``, as tools without nullable integers do.
+    spark, named = rows.sparkSession, _with_header_names(rows, layout)
+    history, name = _history_of(path)
+    successor = posixpath.join(history, f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{name}{_SUCCESSOR}")
+    watched, observation = observing(named, n_spanning=F.count_if(_spans_lines(layout)))
+    watched.where(~_spans_lines(layout)).write.options(**_WRITE_OPTIONS).csv(successor)
+    if observation.get["n_spanning"]:
+        apart = posixpath.join(successor, "_apart")
+        options = {**_WRITE_OPTIONS, "maxRecordsPerFile": _ROWS_PER_SPANNING_PART}
+        named.where(_spans_lines(layout)).hint("rebalance").write.options(**options).csv(apart)
+        for part in files.names_in(spark, apart, prefix="part-"):
+            files.move(spark, f"{apart}/{part}", f"{successor}/{part.replace('part-', _SPANNING_PARTS)}")
+    files.touch(spark, posixpath.join(successor, _COMPLETE))
+    finish_replacement(spark, path)
+    return _read_one(spark, path, layout)
+
+
+def finish_replacement(spark: SparkSession, path: str) -> None:
+    """Put every complete dataset that still waits beside the path in its place, oldest first."""
+    for successor in _waiting_successors(spark, path):
+        if files.exists(spark, path):
+            files.move(spark, path, successor.removesuffix(_SUCCESSOR))
+        files.move(spark, successor, path)
+
+
+def read_dataset_csv(spark: SparkSession, paths: Sequence[str], layout: Sequence[Property] = DATASET) -> DataFrame:
+    """Read datasets with a declared schema. IDs stay text, and large files are split among tasks.
+
+    A path may also be a file, or a folder of files, that another tool wrote. Integers may be
+    written like ``5.0``, as tools without nullable integers do.
     """
-    schema = ", ".join(f"`{field.name}` {_READ_AS.get(field.type, field.type)}" for field in layout)
-    rows = spark.read.schema(schema).options(**_READ_OPTIONS, **options).csv(list(map(files.verbatim, paths)))
-    typed = [f"CAST(`{field.name}` AS {field.type}) AS `{field.column}`" for field in layout]
-    return rows.selectExpr(*typed, *rows.columns[len(layout) :])
+    current = [max(_waiting_successors(spark, path), default=path) for path in paths]
+    own = [path for path in current if files.exists(spark, posixpath.join(path, _COMPLETE))]
+    parts = [_read_one(spark, path, layout) for path in own]
+    if foreign := [path for path in current if path not in own]:
+        options = {name: str(value) for name, value in _READ_OPTIONS.items()}
+        parsed = csv_records(spark, foreign).select(F.inline(F.array(F.from_csv("record", _schema(layout), options))))
+        parts.append(_typed(parsed, layout))
+    return reduce(DataFrame.union, parts)
 
 
 class DatasetArchive:
@@ -83,6 +110,7 @@ class DatasetArchive:
     A save adds one version with the rows of its runs and a small table of these ``writers``, and
     touches no earlier file. A folder per dataset would mean millions of tiny files. Datasets share
     files instead, in one folder per hash bucket of the path, so reading one dataset scans one bucket.
+    Rows with line breaks have folders of their own.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -95,12 +123,14 @@ class DatasetArchive:
         placed = (
             _with_header_names(rows, RUN_DATASET)
             .selectExpr("*", f"{buckets} AS buckets", f"pmod(xxhash64(dataset_path), {buckets}) AS bucket")
+            .withColumn("multiline", _spans_lines(RUN_DATASET))
             .hint("rebalance", "bucket")
         )
+        writer = placed.write.partitionBy("multiline", "buckets", "bucket").options(**_WRITE_OPTIONS)
         with self.versions.create(covers_from=None) as folder:
             side_by_side(
                 self.spark,
-                lambda: placed.write.partitionBy("buckets", "bucket").options(**_WRITE_OPTIONS).csv(f"{folder}/rows"),
+                lambda: writer.csv(f"{folder}/rows"),
                 lambda: writers.select("run_id", "started_at", "dataset_path").write.parquet(f"{folder}/writers"),
             )
 
@@ -110,21 +140,28 @@ class DatasetArchive:
         last = writers.orderBy(F.desc("started_at"), F.desc("run_id"), F.desc("version")).first()
         if last is None:
             return files.no_rows(self.spark, _RUN_SCHEMA)
-        rows = read_dataset_csv(self.spark, [f"{self.versions.path}/version={last.version}/rows"], RUN_DATASET)
-        if "bucket" in rows.columns:
-            rows = rows.where(F.col("bucket") == F.pmod(F.xxhash64(F.lit(dataset_path)), "buckets"))
-        return rows.where(F.col("run_id") == last.run_id).drop("buckets", "bucket")
+        in_bucket = F.col("bucket") == F.pmod(F.xxhash64(F.lit(dataset_path)), "buckets")
+        rows = self._rows([f"{self.versions.path}/version={last.version}"], in_bucket)
+        return rows.where(F.col("run_id") == last.run_id).drop("version")
 
     def all_runs(self) -> DataFrame:
         """The rows of every run, including those whose path a later run has taken over."""
-        folders = [f"{folder}/rows" for folder in self.versions.current()]
-        if not folders:
-            return files.no_rows(self.spark, _RUN_SCHEMA)
-        rows = read_dataset_csv(self.spark, folders, RUN_DATASET, recursiveFileLookup=True)
-        if len(folders) == 1:
-            return rows
-        last_saves = self._writers().groupBy("run_id").agg(F.max("version").alias("version"))
-        return lookup(rows.selectExpr("*", _VERSION), last_saves, ["run_id", "version"], "left_semi").drop("version")
+        rows = self._rows(folders := self.versions.current())
+        if len(folders) > 1:
+            last_saves = self._writers().groupBy("run_id").agg(F.max("version").alias("version"))
+            rows = lookup(rows, last_saves, ["run_id", "version"], "left_semi")
+        return rows.drop("version")
+
+    def _rows(self, versions: Sequence[str], in_bucket: Column | None = None) -> DataFrame:
+        """The rows of some versions with their ``version``, or those ``in_bucket`` of a single one."""
+        rows = files.no_rows(self.spark, f"{_RUN_SCHEMA}, version bigint")
+        for spanning in ("false", "true"):
+            folders = [f"{version}/rows/multiline={spanning}" for version in versions]
+            if paths := [files.verbatim(folder) for folder in folders if files.exists(self.spark, folder)]:
+                reader = _reader(self.spark, RUN_DATASET)
+                some = reader.csv(paths, multiLine=spanning, recursiveFileLookup=in_bucket is None)
+                rows = rows.union(_typed(some if in_bucket is None else some.where(in_bucket), RUN_DATASET, _VERSION))
+        return rows
 
     def _writers(self) -> DataFrame:
         folders = [files.verbatim(f"{folder}/writers") for folder in self.versions.current()]
@@ -135,3 +172,40 @@ class DatasetArchive:
 
 def _with_header_names(rows: DataFrame, layout: Sequence[Property]) -> DataFrame:
     return rows.selectExpr(*(f"`{field.column}` AS `{field.name}`" for field in layout))
+
+
+def _spans_lines(layout: Sequence[Property]) -> Column:
+    texts = F.concat_ws("", *(f"`{field.name}`" for field in layout if field.type == "string"))
+    return texts.contains("\n") | texts.contains("\r")
+
+
+def _history_of(path: str) -> tuple[str, str]:
+    parent, name = posixpath.split(path.rstrip("/"))
+    return posixpath.join(parent, "_history"), name
+
+
+def _waiting_successors(spark: SparkSession, path: str) -> list[str]:
+    history, name = _history_of(path)
+    drafts = sorted(draft for draft in files.names_in(spark, history) if draft.partition("-")[2] == name + _SUCCESSOR)
+    folders = (posixpath.join(history, draft) for draft in drafts)
+    return [folder for folder in folders if files.exists(spark, posixpath.join(folder, _COMPLETE))]
+
+
+def _read_one(spark: SparkSession, path: str, layout: Sequence[Property]) -> DataFrame:
+    folder = files.verbatim(path)
+    rows = _reader(spark, layout).csv(folder, pathGlobFilter="part-[0-9]*")
+    if files.names_in(spark, path, prefix=_SPANNING_PARTS):
+        rows = rows.union(_reader(spark, layout).csv(folder, pathGlobFilter=f"{_SPANNING_PARTS}*", multiLine=True))
+    return _typed(rows, layout)
+
+
+def _reader(spark: SparkSession, layout: Sequence[Property]) -> DataFrameReader:
+    return spark.read.schema(_schema(layout)).options(**_READ_OPTIONS)
+
+
+def _schema(layout: Sequence[Property]) -> str:
+    return ", ".join(f"`{field.name}` {_READ_AS.get(field.type, field.type)}" for field in layout)
+
+
+def _typed(rows: DataFrame, layout: Sequence[Property], *others: str) -> DataFrame:
+    return rows.selectExpr(*(f"CAST(`{field.name}` AS {field.type}) AS `{field.column}`" for field in layout), *others)

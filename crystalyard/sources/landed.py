@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import posixpath
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crystalyard.functions.elements import PeriodicTable
 from crystalyard.operators.formulas import per_spelling, with_reduced_formula
@@ -47,11 +49,13 @@ class Landed:
     """The tables of an input folder, each a Parquet file or folder named ``<table>.parquet``.
 
     Responses may have landed more than once; rows with the same first column are exact copies.
+    With ``received_before``, the tables are seen without any later response.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, received_before: datetime | None = None):
         self.spark = spark
         self.folder = folder
+        self.received_before = received_before
 
     @cached_property
     def catalog(self) -> DataFrame:
@@ -93,22 +97,26 @@ class Landed:
     @cached_property
     def searches(self) -> DataFrame:
         """One answer per search."""
-        return self.table("search_responses")
+        return self._responses("search_responses")
 
     @cached_property
     def chunks(self) -> DataFrame:
         """One answer per chunk of IDs whose properties were requested."""
-        return self.table("property_responses")
+        return self._responses("property_responses")
 
     @cached_property
     def downloads(self) -> DataFrame:
         """One answer per attempt to download a CIF, an image or an XY export."""
-        return self.table("artifact_responses")
+        return self._responses("artifact_responses")
 
-    def current_ledger(self, workspace: str | None) -> DataFrame:
-        """The IDs recorded so far: those of the workspace's ledger once it has one, and else the landed ones."""
+    def current_ledger_lines(self, workspace: str | None) -> DataFrame:
+        """The lines of the workspace's ledger once it has one, and else the landed ones."""
         saved = Workspace(self.spark, workspace).ledger() if workspace else None
-        return saved.ids() if saved and saved.exists() else self.ledger
+        return saved.lines() if saved and saved.exists() else self.ledger_lines
+
+    def current_ledger(self, workspace: str | None) -> DataFrame:
+        """The IDs recorded so far, by ``current_ledger_lines``."""
+        return ledger_ids(self.current_ledger_lines(workspace))
 
     def table(self, name: str, like: str | None = None) -> DataFrame:
         """Read a table with its declared schema, or with that of the table that it is ``like``."""
@@ -125,5 +133,9 @@ class Landed:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
         return reader.parquet(path)
 
+    def _responses(self, name: str) -> DataFrame:
+        responses = self.table(name)
+        return responses.where(F.col("received_at") < self.received_before) if self.received_before else responses
+
     def _path(self, name: str) -> str:
         return posixpath.join(self.folder, f"{name}.parquet")

@@ -1,13 +1,15 @@
-"""The ledger: plain text with one line for each ID whose structure file is stored."""
+"""The ledger: plain text with one line for each ID whose structure file is stored.
+
+The text is the truth. Beside it lie indexes of its large parts, so that a small batch reads little of it.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crystalyard.operators.skew import fits_broadcast
-from crystalyard.session import checkpoint
 from crystalyard.sources import files
+from crystalyard.sources.key_index import Probe
 from crystalyard.sources.versions import Versions
 
 
@@ -29,17 +31,6 @@ def ledger_ids(lines: DataFrame) -> DataFrame:
     return ledger_entries(lines).distinct()
 
 
-def unrecorded(rows: DataFrame, lines: DataFrame) -> DataFrame:
-    """The checkpointed rows whose ``id`` is on none of a ledger's lines.
-
-    For a small batch the ledger is only scanned: the batch's IDs go to it, and those found come back.
-    """
-    ids, entries = rows.select("id"), ledger_entries(lines)
-    if fits_broadcast(ids):
-        return rows.join(F.broadcast(entries.join(F.broadcast(ids), "id", "left_semi").distinct()), "id", "left_anti")
-    return rows.join(entries.distinct(), "id", "left_anti")
-
-
 class Ledger:
     """A ledger that jobs can append to and replace."""
 
@@ -49,7 +40,7 @@ class Ledger:
 
     def exists(self) -> bool:
         """Whether the ledger has been written."""
-        return bool(self.versions.current())
+        return self.versions.last() is not None
 
     def lines(self) -> DataFrame:
         """The lines as they are now. Later appends do not show in the returned frame."""
@@ -63,9 +54,15 @@ class Ledger:
         """Add a column that says whether each row's ``id`` is recorded now."""
         return rows.join(self.ids().withColumn(name, F.lit(True)), "id", "left").fillna({name: False})
 
+    def unrecorded(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``id`` is not recorded now. For a small batch the ledger is neither shuffled nor read whole."""
+        probe = Probe(rows, ["id"])
+        entries = self.versions.near(probe, lambda folders: ledger_entries(read_ledger_lines(self.spark, *folders)))
+        return probe.absent_from(entries)
+
     def record(self, ids: DataFrame) -> None:
         """Append those of the distinct ``ids`` that the ledger lacks, so a repeat adds nothing."""
-        self.append(unrecorded(checkpoint(ids.select("id")), self.lines()))
+        self.append(self.unrecorded(ids.select("id")))
 
     def append(self, pending: DataFrame) -> None:
         """Append distinct IDs that are known to be unrecorded, without reading the ledger."""

@@ -12,13 +12,14 @@ import posixpath
 from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from crystalyard.operators.skew import fits_broadcast, newest
-from crystalyard.session import checkpoint
+from crystalyard.operators.skew import newest
+from crystalyard.session import side_by_side
 from crystalyard.sources import files
+from crystalyard.sources.key_index import Probe
 
 FOLD_AT = 32
 
@@ -53,6 +54,22 @@ class Versions:
         """The finished folders that make up the table, oldest first. All others may be removed."""
         return [self._folder(number) for _, number in self._spans()]
 
+    def last(self) -> str | None:
+        """The newest finished folder, if there is one."""
+        return next((self._folder(number) for _, number in self._spans_backwards()), None)
+
+    def near(self, probe: Probe, read: Callable[[list[str]], DataFrame]) -> DataFrame:
+        """At least those rows of ``read(current())`` that match the probe. Large versions are read through an index."""
+        scanned, parts = [], []
+        for folder in self.current():
+            n_bytes = files.size_of(self.spark, folder)
+            if probe.gains_by_index(n_bytes):
+                indexes = posixpath.join(self.path, "indexes", posixpath.basename(folder))
+                parts.append(probe.through_index(read([folder]), n_bytes, indexes))
+            else:
+                scanned.append(folder)
+        return reduce(DataFrame.unionByName, parts, read(scanned))
+
     def fold(self, merge: Callable[[list[str], str], None]) -> None:
         """Call ``merge(folders, target)`` whenever ``FOLD_AT`` versions of like reach have piled up.
 
@@ -66,14 +83,17 @@ class Versions:
                 merge([self._folder(number) for _, number in last], target)
 
     def _spans(self) -> list[tuple[int, int]]:
+        return list(self._spans_backwards())[::-1]
+
+    def _spans_backwards(self) -> Iterator[tuple[int, int]]:
         """The first version covered and the number of each current version. Covered ones are never visited."""
-        spans, number = [], self._last_number()
+        number = self._last_number()
         while number > 0:
             for name in files.names_in(self.spark, self._folder(number), prefix=_MARKER):
-                spans.append((int(name.removeprefix(_MARKER)), number))
-                number = spans[-1][0]
+                first = int(name.removeprefix(_MARKER))
+                yield first, number
+                number = first
             number -= 1
-        return spans[::-1]
 
     def _last_number(self) -> int:
         """Numbers are claimed without gaps, so doubling and bisecting finds the last without a listing."""
@@ -102,7 +122,7 @@ class Snapshots:
 
     def exists(self) -> bool:
         """Whether a snapshot has been saved."""
-        return bool(self.versions.current())
+        return self.versions.last() is not None
 
     def save(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table and return it as read back. ``rows`` may derive from ``load``."""
@@ -119,22 +139,6 @@ class Snapshots:
         return self.spark.read.schema(schema).parquet(files.verbatim(folders[0]))
 
 
-def unchanged(rows: DataFrame) -> DataFrame:
-    """For ``KeyedTable.load``: everything."""
-    return rows
-
-
-def matching(batch: DataFrame, on: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """For ``KeyedTable.load``: at least the rows that a batch touches.
-
-    With a small batch, a large table is then only scanned and never shuffled.
-    """
-    keys = checkpoint(batch.select(*on).distinct())
-    if not fits_broadcast(keys):
-        return unchanged
-    return lambda rows: rows.join(F.broadcast(keys), list(on), "left_semi")
-
-
 class KeyedTable:
     """A Parquet table with one row per key, updated by saving only the rows that changed.
 
@@ -158,34 +162,33 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether an update has been saved."""
-        return bool(self.versions.current())
+        return self.versions.last() is not None
+
+    def upsert(self, changes: DataFrame, *prerequisites: Callable[[], None]) -> DataFrame:
+        """Insert or replace rows, and return them as read back. ``changes`` holds each key at most once.
 
-    def upsert(self, changes: DataFrame) -> DataFrame:
-        """Insert or replace rows, and return them as read back. ``changes`` holds each key at most once."""
+        ``prerequisites`` run beside the write, which counts only once they have all succeeded.
+        """
         with self.versions.create(covers_from=None) as folder:
-            self._write(changes, folder)
-        self.versions.fold(lambda folders, target: self._write(self._merged(folders), target))
-        return self._merged([folder])
+            side_by_side(self.spark, lambda: self._write(changes, folder), *prerequisites)
+        self.versions.fold(lambda some, target: self._write(self._merged(self._read(some), len(some)), target))
+        return self._read([folder]).drop("version")
 
-    def load(self, narrow: Callable[[DataFrame], DataFrame] = unchanged) -> DataFrame:
-        """The current rows.
+    def load(self, near: Probe | None = None) -> DataFrame:
+        """The current rows, or at least those ``near`` a batch. Its columns must never change for a key."""
+        folders = self.versions.current()
+        rows = self._read(folders) if near is None else near.matching(self.versions.near(near, self._read))
+        return self._merged(rows, len(folders))
 
-        ``narrow`` is applied before versions are merged, to keep data out of that shuffle. It may
-        drop or derive columns, and filter on columns that never change for a key.
-        """
-        return self._merged(self.versions.current(), narrow)
+    def _merged(self, rows: DataFrame, n_versions: int) -> DataFrame:
+        return (newest(rows, self.keys, ["version"]) if n_versions > 1 else rows).drop("version")
 
-    def _merged(self, folders: list[str], narrow: Callable[[DataFrame], DataFrame] = unchanged) -> DataFrame:
+    def _read(self, folders: list[str]) -> DataFrame:
+        schema = f"{self.schema}, version bigint"
         if not folders:
-            return narrow(files.no_rows(self.spark, self.schema))
-        rows = narrow(
-            self.spark.read.schema(f"{self.schema}, version bigint")
-            .option("basePath", self.versions.path)
-            .parquet(*map(files.verbatim, folders))
-        )
-        if len(folders) > 1:
-            rows = newest(rows, self.keys, ["version"])
-        return rows.drop("version")
+            return files.no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.versions.path)
+        return reader.parquet(*map(files.verbatim, folders))
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows.write.partitionBy(*self.partition_by).parquet(folder)

@@ -10,6 +10,7 @@ from crystalyard.session import scratch_folder
 from crystalyard.sources.artifact_store import ArtifactStore
 from crystalyard.sources.dataset_csv import DatasetArchive
 from crystalyard.sources.ledger import Ledger
+from crystalyard.sources.saved_dataset import SavedDataset
 from crystalyard.sources.versions import KeyedTable, Snapshots
 from crystalyard.sources.work_queue import WorkQueue
 
@@ -49,6 +50,10 @@ class Workspace:
         """The stored CIFs, images and XY exports."""
         return ArtifactStore(self.spark, self.path("artifacts"))
 
+    def dataset(self) -> SavedDataset:
+        """The rows of all harvests and refreshes so far."""
+        return SavedDataset(self.spark, self.path("dataset"))
+
     def archive(self, name: str) -> DatasetArchive:
         """A collection of per-run CSV datasets."""
         return DatasetArchive(self.spark, self.path(name))

@@ -12,10 +12,11 @@ from crystalyard.operators.properties import ARRIVAL_ORDER, VALUES, attach_ids
 from crystalyard.operators.search import search_hits
 from crystalyard.operators.worklist import distinct_ids
 from crystalyard.plans.artifacts import MANIFEST_COLUMNS
-from crystalyard.session import checkpoint
+from crystalyard.session import side_by_side
+from crystalyard.sources.key_index import Probe
 from crystalyard.sources.landed import Landed
-from crystalyard.sources.ledger import unrecorded
-from crystalyard.sources.versions import matching
+from crystalyard.sources.ledger import Ledger
+from crystalyard.sources.versions import KeyedTable
 from crystalyard.sources.workspace import Workspace
 from crystalyard.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -25,10 +26,11 @@ def stream_pending_ids(
 ) -> DataFrame:
     """Queue each found ID that the ledger lacks exactly once, and track how often it is found.
 
-    The queue gains one folder of text files per batch, which a downloader can follow.
+    The queue gains one folder of text files per batch, which a downloader can follow. The ledger is taken
+    as it stood in the workspace when the stream first started.
     """
     landed, output = Landed(spark, data_dir), Workspace(spark, workspace)
-    queue = output.work_queue()
+    queue, ledger = output.work_queue(), _pinned_ledger("pending_ids", output, landed.current_ledger_lines(workspace))
     schema = "id string, n_hits bigint, first_seen_at timestamp, last_seen_at timestamp"
     table = output.keyed_table("pending_ids", schema, ["id"])
     sightings = (
@@ -42,10 +44,9 @@ def stream_pending_ids(
     )
 
     def save(changed: DataFrame, batch: int) -> None:
-        pending = checkpoint(unrecorded(checkpoint(changed), landed.ledger_lines))
-        seen_before = table.load(matching(pending, ["id"]))
-        queue.publish(batch, pending.join(seen_before, "id", "left_anti"))
-        table.upsert(pending)
+        pending = Probe(ledger.unrecorded(changed), ["id"])
+        queue.publish(batch, pending.absent_from(table.load(near=pending)))
+        table.upsert(pending.rows)
 
     run_stream("pending_ids", sightings, save, output, pace)
     return table.load()
@@ -65,10 +66,10 @@ def stream_artifact_store(
         ledger.record(store.structure_ids())
 
     def save(delivered: DataFrame, batch: int) -> None:
-        store.upsert(artifacts.latest_artifacts(delivered))
+        store.ingest(delivered)
         ledger.record(distinct_ids(delivered.where("kind = 'cif'")))
 
-    delivered = artifacts.deliveries(landed.stream("artifact_responses", pace.max_bytes))
+    delivered = artifacts.deliveries(artifacts.with_places(landed.stream("artifact_responses", pace.max_bytes)))
     run_stream("artifacts", delivered, save, output, pace)
     return ledger.mark(store.manifest().select(MANIFEST_COLUMNS), "in_ledger")
 
@@ -78,11 +79,23 @@ def stream_dataset_refresh(
 ) -> DataFrame:
     """Keep one dataset row per pending ID current, whether its hit or its properties come first.
 
-    Both streams feed one aggregate per ID, which needs no join and keeps one row of state. A saved
-    row without a ``reduced_formula`` marks an ID as deleted.
+    The ledger is taken as it stood in the workspace when the stream first started.
     """
     landed, output = Landed(spark, data_dir), Workspace(spark, workspace)
-    table = output.keyed_table("live_dataset", f"{DATASET_SCHEMA}, n_hits bigint", ["id"])
+    table = follow_pending_entries("live_dataset", landed, output, landed.current_ledger_lines(workspace), pace)
+    return drop_invalid_formulas(table.load())
+
+
+def follow_pending_entries(
+    name: str, landed: Landed, output: Workspace, ledger_lines: DataFrame, pace: Pace
+) -> KeyedTable:
+    """Stream searches and properties into the table ``name``: each pending ID with its ``n_hits`` and newest values.
+
+    Both streams feed one aggregate per ID, which needs no join and keeps one row of state. An ID that has
+    no valid formula, or no longer has one, is saved without a ``reduced_formula``.
+    """
+    table = output.keyed_table(name, f"{DATASET_SCHEMA}, n_hits bigint", ["id"])
+    ledger, _ = side_by_side(landed.spark, lambda: _pinned_ledger(name, output, ledger_lines), lambda: landed.elements)
     hits = search_hits(landed.stream("search_responses", pace.max_bytes)).selectExpr("id", "1L AS hit")
     observations = attach_ids(landed.stream("property_responses", pace.max_bytes)).select(
         "id", F.struct(*ARRIVAL_ORDER, *VALUES).alias("observed")
@@ -94,9 +107,13 @@ def stream_dataset_refresh(
     )
 
     def save(changed: DataFrame, batch: int) -> None:
-        rows = changed.where("n_hits > 0 AND observed IS NOT NULL").select("id", "observed.*", "n_hits")
-        pending = unrecorded(checkpoint(rows.drop(*ARRIVAL_ORDER)), landed.ledger_lines)
-        table.upsert(with_reduced_formula(pending, landed.elements))
+        rows = changed.where("n_hits > 0").select("id", "observed.*", "n_hits").drop(*ARRIVAL_ORDER)
+        table.upsert(with_reduced_formula(ledger.unrecorded(rows), landed.elements))
 
-    run_stream("live_dataset", known, save, output, pace)
-    return drop_invalid_formulas(table.load())
+    run_stream(name, known, save, output, pace)
+    return table
+
+
+def _pinned_ledger(name: str, output: Workspace, lines: DataFrame) -> Ledger:
+    """A stream's own copy of the ledger at its first start, so that restarts do not change its result."""
+    return output.within(f"stream_ledgers/{name}").ledger(lines)

@@ -13,8 +13,8 @@ from crystalyard.operators import follow_ups, sessions
 from crystalyard.operators.properties import accepted_chunks
 from crystalyard.operators.responses import response_outcomes
 from crystalyard.session import checkpoint
+from crystalyard.sources.key_index import Probe
 from crystalyard.sources.landed import Landed
-from crystalyard.sources.versions import matching, unchanged
 from crystalyard.sources.workspace import Workspace
 from crystalyard.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -75,14 +75,13 @@ def stream_missing_properties(
     )
 
     def save(events: DataFrame, batch: int) -> None:
-        events = checkpoint(events)
         # Only the alerts of a run and ID that this batch mentions can open or close.
-        touched = matching(events, ["run_id", "id"]) if arrivals.exists() else unchanged
-        known = checkpoint(arrivals.load(touched))
+        touched = Probe(events, ["id", "run_id"])
+        events, known = touched.rows, checkpoint(arrivals.load(near=touched))
         landed_now = follow_ups.arrival_spans(events.where("response_id IS NULL"), PROPERTY_DEADLINE)
         spans = known.unionByName(arrivals.upsert(follow_ups.widened(landed_now, known)))
         new = events.where("response_id IS NOT NULL")
-        open_alerts = alerts.load(touched).where("open").drop("open")
+        open_alerts = alerts.load(near=touched).where("open").drop("open")
         alerts.upsert(follow_ups.alert_changes(new, open_alerts, spans, PROPERTY_DEADLINE))
 
     run_stream("property_alerts", downloads.union(answered), save, output, pace)
