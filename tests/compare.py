@@ -53,6 +53,19 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(result: DataFrame) -> set[str]:
+    """The names of all columns that the plan shuffles or broadcasts."""
+    plan = result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"Exchange\nInput .*", plan))))
+
+
+def rows_scanned(result: DataFrame) -> int:
+    """How many rows the file scans of a collected result decoded. Adaptive execution must be off."""
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(number) for number in range(leaves.size()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "FileScan" in scan.toString())
+
+
 def unscalable_steps(result: DataFrame) -> list[str]:
     """The plan's products of tables, row-at-a-time Python and windows over a whole table."""
     global_window = r"Window .*\n.*Sort .*\n.*SinglePartition"

@@ -14,7 +14,8 @@ def spark():
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
         # The tests run many short queries, for which the optimizing compiler costs more than it gains.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # A small young generation keeps the JVM from touching memory that it does not need.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn384m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and not a whole hour, so that any reliance on the session's zone shows.

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from crystalyard import __main__ as command_line
-from crystalyard.functions.tsv import Property
+from crystalyard.functions.tsv import QUOTE_AWARE, Property
 from tests.compare import csv_records
 from tests.tables import download, entry, land
 
@@ -33,6 +33,6 @@ def test_a_result_can_be_saved(inbox, tmp_path):
 
 def test_properties_are_read_with_their_types():
     options = command_line.build_parser().parse_args(
-        ["custom_property_dataset", "in", "--wanted", "Title", "Density:double"]
+        ["custom_property_dataset", "in", "--wanted", "Title", "Density:double", "--quote-aware"]
     )
-    assert options.wanted == [Property("Title"), Property("Density", "double")]
+    assert options.wanted == [Property("Title"), Property("Density", "double")] and options.scanner is QUOTE_AWARE

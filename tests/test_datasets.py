@@ -140,7 +140,7 @@ def test_backfilling_adds_each_usable_row_once(spark, inbox, workspace):
     )
     for _ in range(2):
         assert rows(refresh.property_backfill(spark, folder, workspace=workspace).select("id")) == [("1",), ("2",)]
-    assert rows(Workspace(spark, workspace).snapshots(refresh.SAVED_DATASET).load("id string")) == [("1",)]
+    assert rows(Workspace(spark, workspace).dataset().rows().select("id")) == [("1",)]
 
 
 def test_requests_are_packed_and_saved_in_numeric_order(spark, inbox, workspace, as_if_large):

@@ -9,6 +9,7 @@ import pytest
 from crystalyard.functions.tsv import CELL_VOLUME, STRUCTURED_FORMULA
 from crystalyard.plans import artifacts, datasets, harvests, refresh, worklists
 from crystalyard.plans.harvests import Command
+from crystalyard.sources.landed import Landed
 from crystalyard.sources.workspace import Workspace
 from tests.compare import csv_records, rows
 from tests.tables import chunk, download, entry, land, run, search
@@ -34,6 +35,28 @@ def test_a_full_harvest_reports_failures_and_a_second_one_does_only_the_rest(spa
     assert rows(harvests.full_harvest(spark, folder, workspace=workspace)) == [without_cif]
 
 
+def test_a_harvest_scans_each_response_table_once_and_runs_no_job_to_test_for_rows(spark, inbox, monkeypatch):
+    tables = {"searches": [search("1 2")], "chunks": [chunk({"1": "Fe"})], "downloads": [download("1")]}
+    folder, plain_table = land(inbox, entries=[entry("1")], **tables), Landed.table
+    names = ["search_responses", "property_responses", "artifact_responses", "crystal_entries"]
+    n_read = {name: spark.sparkContext.accumulator(0) for name in names}
+
+    def counting_table(landed: Landed, name: str):
+        def count(batches):
+            for batch in batches:
+                n_read[name].add(len(batch))
+                yield batch
+
+        table = plain_table(landed, name)
+        return table.mapInArrow(count, table.schema) if name in names else table
+
+    monkeypatch.setattr(Landed, "table", counting_table)
+    for action in ("isEmpty", "count", "first"):
+        monkeypatch.setattr(type(spark.range(1)), action, None)
+    assert len(rows(harvests.full_harvest(spark, folder))) == 2 and len(rows(datasets.build_dataset(spark, folder))) == 1
+    assert [counter.value for counter in n_read.values()] == [1, 1, 1, 1]
+
+
 def test_a_harvest_can_be_limited_to_some_searches_and_kinds(spark, inbox, workspace):
     folder = land(
         inbox,
@@ -118,7 +141,9 @@ def test_a_campaign_shares_the_ledger_and_keeps_each_commands_folder(spark, inbo
         (1, "2", "b/O-2_elements_3/cifs/2.cif", None, None, None),
         (2, "1", None, "b/S-2_elements_3/xy_exports/1_xy_export.csv", "80", 80.5),
     ]
-    assert rows(Workspace(spark, workspace).ledger().lines()) == [("2",)]
+    output = Workspace(spark, workspace)
+    assert rows(output.ledger().lines()) == rows(output.artifacts().read("cif", "xy").select("id")) == [("2",)]
+    assert rows(output.dataset().rows().select("id", "reduced_formula")) == [("1", "FeO"), ("2", "FeS")]
     assert [len(csv_records(own)[1]) for own in sorted(Path(workspace, "b").iterdir())] == [2, 1]
 
 
@@ -137,7 +162,8 @@ def test_a_trial_saves_only_the_given_ids_rows_and_patterns(spark, inbox, worksp
         ("x", 0, None, None, None),
     ]
     output = Workspace(spark, workspace).within(harvests.TRIAL_FOLDER)
-    assert rows(output.artifacts().table.load().select("id", "payload")) == [("1", b"\xff\xd81"), ("2", b"\xff\xd82")]
+    stored = output.artifacts().read("cif", "image", "xy")
+    assert rows(stored.select("id", "payload")) == [("1", b"\xff\xd81"), ("2", b"\xff\xd82")]
     report = output.snapshots("reports/unused_responses").load("kind string, problem string")
     assert rows(report) == [("xy", "http_error")]
     assert csv_records(workspace)[1] == [["1", "901", "Fe", "Fe"]] * 2

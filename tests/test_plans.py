@@ -7,14 +7,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from crystalyard.operators import artifacts, formulas, skew, worklist
-from crystalyard.operators.datasets import build_dataset
+from crystalyard.operators import formulas, skew, worklist
+from crystalyard.operators.datasets import dataset_entries
+from crystalyard.operators.decoding import deciding_downloads
 from crystalyard.operators.properties import newest_properties
 from crystalyard.operators.search import search_hits
 from crystalyard.plans import datasets, monitoring, properties, worklists
 from crystalyard.session import checkpoint
 from crystalyard.sources.landed import Landed
-from crystalyard.sources.ledger import ledger_entries, unrecorded
+from crystalyard.sources.ledger import ledger_entries
+from crystalyard.sources.workspace import Workspace
 from tests.compare import physical_plan, unscalable_steps
 
 
@@ -60,8 +62,8 @@ def test_ids_are_attached_without_a_join(spark, awkward_dir):
 
 
 def test_payloads_are_shuffled_once_even_if_the_work_list_cannot_be_broadcast(spark, awkward_dir):
-    pending = checkpoint(worklists.pending_ids(spark, awkward_dir))
-    wanted = artifacts.wanted_artifacts(artifacts.deliveries(Landed(spark, awkward_dir).downloads), pending)
+    pending = skew.counted(worklists.pending_ids(spark, awkward_dir))
+    wanted = deciding_downloads(Landed(spark, awkward_dir).downloads, pending)
     assert physical_plan(wanted).count("Exchange") == 1
 
 
@@ -69,7 +71,7 @@ def test_a_harvest_decodes_its_hits_once_and_shuffles_its_rows_only_to_parse_the
     landed = Landed(spark, awkward_dir)
     found = worklist.found_ids(search_hits(landed.searches), ledger_entries(landed.ledger_lines))
     assert physical_plan(found).count("Exchange") == 2
-    plan = physical_plan(build_dataset(checkpoint(found), newest_properties(landed.chunks), landed.elements))
+    plan = physical_plan(dataset_entries(checkpoint(found), newest_properties(landed.chunks), landed.elements))
     assert "search_responses" not in plan and plan.count("Exchange") == 4
 
 
@@ -82,5 +84,6 @@ def test_small_counts_are_expanded_without_a_shuffle(spark):
 def test_a_small_batch_is_compared_with_the_ledger_without_shuffling_the_ledger(spark, awkward_dir, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "200"})
     batch = checkpoint(spark.range(3).selectExpr("string(id) AS id"))
-    above, below = physical_plan(unrecorded(batch, Landed(spark, awkward_dir).ledger_lines)).split("LeftSemi")
-    assert "ledger_lines" not in above and "ledger_lines" in below and "hashpartitioning" not in below
+    ledger = Workspace(spark).ledger(Landed(spark, awkward_dir).ledger_lines)
+    above, below = physical_plan(ledger.unrecorded(batch)).split("LeftSemi")
+    assert "FileScan text" not in above and "FileScan text" in below and "hashpartitioning" not in below

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import csv
+import io
+import random
+
 import pytest
 
-from crystalyard.functions.tsv import Property
-from crystalyard.plans import properties
-from tests.compare import bag, rows
-from tests.tables import HEADER, at, chunk, entry, land
+from crystalyard.functions.tsv import QUOTE_AWARE, REMARK, Property
+from crystalyard.operators.properties import property_rows
+from crystalyard.plans import datasets, harvests, properties
+from crystalyard.sources.landed import Landed
+from crystalyard.sources.workspace import Workspace
+from tests.compare import bag, csv_records, rows
+from tests.tables import HEADER, at, chunk, entry, land, search
 
 ANSWERS = [
     (["2", "1"], HEADER + "902\tFe2 O3\t\n901\tNa Cl\t\n", "ok", [(902, "Fe2 O3"), (901, "Na Cl")]),
@@ -71,3 +78,39 @@ def test_property_names_and_types():
     ]
     with pytest.raises(ValueError, match="type"):
         Property("Authors", "array<string>")
+
+
+def test_the_quote_aware_scanner_reads_any_body_as_pythons_csv_does(spark, inbox):
+    rng, names = random.Random(8), ["A", "B\tb", "C"]
+    pieces = ["\t", "\t", "\n", "\r\n", "\r", '"', '"', '""', "a", "é ", "\\"]
+    bodies = ['\nA\t"B\tb"\t"C"\r\n' + "".join(rng.choices(pieces, k=rng.randint(0, 16))) for _ in range(4000)]
+    bodies.append('A\t"B\tb"\n"' + '""\n' * 30_000 + '"' + "\t" * 50_000)
+    expected = []
+    for number, body in enumerate(bodies):
+        _, *records = filter(None, csv.reader(io.StringIO(body, newline=""), delimiter="\t"))
+        padded = ([field or None for field in [*record, "", ""][:3]] for record in records)
+        expected += [(number, pos, *fields) for pos, fields in enumerate(padded, 1)]
+    folder = land(inbox, chunks=[chunk({"1": ""}, chunk_id=number, body=body) for number, body in enumerate(bodies)])
+    assert rows(property_rows(Landed(spark, folder).chunks, list(map(Property, names)), QUOTE_AWARE)) == expected
+
+
+def test_quoted_separators_are_data_only_on_request(spark, inbox):
+    folder = land(inbox, searches=[search("1 2")], chunks=[chunk({"1": '"Ba\tTi O3"', "2": '"Fe\r\nO"'})])
+    assert rows(properties.chunk_check(spark, folder).select("n_rows", "verdict")) == [(3, "too_many_rows")]
+    assert rows(properties.chunk_check(spark, folder, scanner=QUOTE_AWARE).select("n_rows", "verdict")) == [(2, "ok")]
+    latest = properties.latest_properties(spark, folder, scanner=QUOTE_AWARE)
+    assert rows(latest.select("id", "structured_formula")) == [("1", "Ba\tTi O3"), ("2", "Fe\r\nO")]
+    harvested = harvests.full_harvest(spark, folder, scanner=QUOTE_AWARE)
+    assert rows(harvested.select("id", "reduced_formula")) == [("1", "BaTiO3"), ("2", "FeO")]
+
+
+def test_a_free_text_dataset_keeps_remarks_and_long_amounts_and_reports_the_rest(spark, elements, inbox, workspace):
+    body = f'StructuredFormula\t{REMARK.name}\n(Fe2 O3)20000000000\t" a\tb\n""7"""\n(Fe\tbroken\n'
+    answers = [chunk({}, ids=["007", "8"], body=body), chunk({}, ids=["1", "2", "3"], body=body, chunk_id=5)]
+    output, chunks = Workspace(spark, workspace), Landed(spark, land(inbox, chunks=answers)).chunks
+    saved = datasets.save_free_text_dataset(chunks, elements, output)
+    assert rows(saved) == [("007", None, ' a\tb\n"7"', "(Fe2 O3)20000000000", "Fe2O3")]
+    assert csv_records(workspace)[1] == [["007", "", ' a\tb\n"7"', "(Fe2 O3)20000000000", "Fe2O3"]]
+    assert rows(output.snapshots("reports/invalid_formulas").load("id string, reason string")) == [("8", "unbalanced")]
+    unused = output.snapshots("reports/unused_responses").load("response_id bigint, problem string")
+    assert rows(unused) == [(5, "too_few_rows")]

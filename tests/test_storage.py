@@ -171,7 +171,7 @@ def test_the_store_keeps_bytes_and_only_newer_downloads_replace_them(spark, tmp_
     assert rows(store.read("cif").select("path", "text")) == [("cifs/007.cif", "é\r\n")]
     assert rows(store.read("image").select("path", "payload")) == [("images/7_powder_pattern.jpg", b"\xff\x00")]
     assert rows(store.read("xy").select("path", "text")) == [("xy_exports/8_xy_export.csv", "")]
-    assert not list(Path(workspace, "artifacts", "version=3").rglob("*.parquet"))
+    assert not list(Path(workspace, "artifacts").glob("*/version=3"))
     assert rows(output.snapshots("reports/malformed_ids").load("id string")) == [("x1",)]
 
 
@@ -195,7 +195,7 @@ def test_a_download_folder_can_be_imported_and_written_out_again(spark, tmp_path
         name: hashlib.sha256(content).hexdigest() for name, content in wanted.items()
     }
 
-    write_artifact_folder(Workspace(spark, workspace).artifacts().table.load(), str(target))
+    write_artifact_folder(Workspace(spark, workspace).artifacts().read("cif", "image"), str(target))
     assert {str(file.relative_to(target)): file.read_bytes() for file in target.rglob("*.*")} == wanted
 
 
