@@ -29,6 +29,8 @@ _HEX = "[0-9a-f]{24,}"
 _CLASSES = (ascii_uppercase, ascii_lowercase, digits, "+/_-")
 _ALPHABET = "".join(_CLASSES)
 _TOKEN_CHARACTER = "[a-zA-Z0-9+/_-]"
+# From the end of a host to the query. Paths are full of random names that are no secrets.
+_URL_PATH = r"""(?:\.[a-z]{2,12}+|://[\w.:\[\]-]++)/[^\s?#"'<>]*+"""
 
 # Words common in source code, so that a corpus with little prose still yields ordinary identifiers.
 _CODE_WORDS = """abstract account adapter application array async attribute buffer builder cache callback check class
@@ -68,8 +70,9 @@ def train_randomness_model(samples: DataFrame, smoothing: float = 0.25) -> Rando
 
     Each model gives the share ``smoothing`` of its probability to a coarser chain over capitals, small
     letters, digits and signs, so that an unknown word still looks like a word. Steps from or to a
-    character outside the token alphabet count for neither side. Only the table of step counts is
-    collected, and its size is fixed by the alphabet.
+    character outside the token alphabet count for neither side, and a step to the very next character, as in
+    a spelt-out alphabet, never counts as random. Only the table of step counts is collected,
+    and its size is fixed by the alphabet.
     """
     steps = F.regexp_extract_all("sample", F.lit(f"(?=({_TOKEN_CHARACTER}{{2}}))"), 1)
     counted = samples.dropna(subset="is_random").select("is_random", F.explode(steps).alias("step"))
@@ -82,7 +85,8 @@ def train_randomness_model(samples: DataFrame, smoothing: float = 0.25) -> Rando
     ordinary, random = np.log((1 - smoothing) * fine + smoothing * coarse)
     codes, log_ratios = list(_ALPHABET.encode()), np.zeros((128, 128))
     log_ratios[np.ix_(codes, codes)] = random - ordinary
-    return RandomnessModel(log_ratios)
+    onwards = np.eye(128, k=1, dtype=bool)
+    return RandomnessModel(np.where(onwards, log_ratios.clip(max=0), log_ratios))
 
 
 def labelled_samples(documents: DataFrame, max_documents: int = 300, n_random: int = 2000) -> DataFrame:
@@ -115,7 +119,8 @@ def find_secrets(documents: DataFrame, model: RandomnessModel) -> DataFrame:
 
     Places count code points from 0, and ``end`` is exclusive. An ``assign`` span begins at its
     keyword, and ``value_start`` at the secret itself. Spans of different kinds may overlap, but the
-    model does not report again what a pattern found. A null or empty text has no spans. Each text is
+    model does not report again what a pattern found, and it leaves the paths of URLs alone, though not their
+    queries or logins. A null or empty text has no spans. Each text is
     scanned whole within its row, in time close to linear, so repeated rows get equal spans. A column
     that is already named ``secrets`` is replaced, and an empty table stays empty.
     """
@@ -125,7 +130,9 @@ def find_secrets(documents: DataFrame, model: RandomnessModel) -> DataFrame:
 def mask_secrets(documents: DataFrame, model: RandomnessModel, mask: str = "[SECRET]") -> DataFrame:
     """Replace each secret in ``text`` by ``mask``, and overlapping ones by a single mask.
 
-    Keywords stay. Texts without a secret, null ones included, and all other columns are unchanged.
+    Keywords stay. Every row is kept and its text scanned whole, however long, so repeated rows are masked alike.
+    Texts without a secret, null and empty ones included, and all other columns are unchanged, whatever their
+    names. An empty table stays empty.
     """
     cut = f"struct(span.value_start AS start, span.end AS end, {literal(mask)} AS mask)"
     masked = replaced(f"transform(spans, span -> {cut})")
@@ -144,14 +151,15 @@ def _spans(model: RandomnessModel) -> str:
         return f"transform({spans}, span -> shiftleft(bigint(span.value_start), 32) + span.end)"
 
     assigned = of_kind("assign", matches(_ASSIGNMENT), f"length(regexp_extract(hit.found, {literal(_ASSIGNMENT)}, 2))")
-    tokens = matches(f"(?<!{_TOKEN_CHARACTER}){_TOKEN_CHARACTER}{{{model.min_length},}}={{0,2}}")
+    tokens = matches(f"{_URL_PATH}|(?<!{_TOKEN_CHARACTER}){_TOKEN_CHARACTER}{{{model.min_length},}}={{0,2}}")
+    is_random = f"left(hit.found, 1) NOT IN ('.', ':') AND {model.ratio('hit.found')} >= {model.min_ratio}D"
     start, end = "int(shiftright(extent, 32))", "int(extent & 4294967295)"
     random = f"struct({start} AS start, {KINDS.index('random')} AS kind, {end} AS end, {start} AS value_start)"
     kind = f"array({literals(KINDS)})[span.kind]"
     return let(
         assigned=f"filter({assigned}, span -> span.end - span.value_start >= {_SHORTEST_ASSIGNED})",
         known=f"concat(assigned, {of_kind('access', matches(_ACCESS_KEY))}, {of_kind('hex', matches(_HEX))})",
-        unlikely=of_kind("random", f"filter({tokens}, hit -> {model.ratio('hit.found')} >= {model.min_ratio}D)"),
+        unlikely=of_kind("random", f"filter({tokens}, hit -> {is_random})"),
         added=f"transform(array_except({extents('unlikely')}, {extents('known')}), extent -> {random})",
         result=f"""transform(sort_array(concat(known, added)), span ->
             struct({kind} AS kind, span.start AS start, span.end AS end, span.value_start AS value_start))""",

@@ -6,8 +6,10 @@ import hashlib
 import random
 import re
 import string
+from pathlib import Path
 
 import pyarrow as pa
+import pyspark
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,6 +77,19 @@ def test_the_model_tells_unseen_keys_from_unseen_identifiers(spark, model):
     assert [name for name in names if name in flagged] == []
 
 
+def test_urls_alphabets_and_nearly_all_names_of_large_libraries_stay_whole(spark, model):
+    harmless = [f"https://videos.example/channel/{OPAQUE}", f"example.org/d/{OPAQUE}/edit", f"http://[::1]/{OPAQUE}"]
+    harmless += [f"http://localhost:8080/{OPAQUE}", string.ascii_uppercase, string.ascii_letters + string.digits]
+    exposed = [f"https://example.org/a?sig={OPAQUE}", f"https://me:{OPAQUE}@example.org/a"]
+    masked = secret_scan.mask_secrets(frame(spark, enumerate(harmless + exposed)), model).select("doc_id", "text")
+    assert [text for _, text in rows(masked)] == harmless + [url.replace(OPAQUE, "[SECRET]") for url in exposed]
+
+    sources = (file.read_text(encoding="utf-8") for file in Path(pyspark.__file__).parent.rglob("*.py"))
+    names = {name for source in sources for name in re.findall(r"(?:def|class|self\.) ?([A-Za-z_]\w{15,})", source)}
+    found = secret_scan.find_secrets(frame(spark, enumerate(names)), model)
+    assert len(names) > 2000 and found.where("size(secrets) > 0").count() <= 0.002 * len(names)
+
+
 def test_the_ratio_is_that_of_the_two_chains(spark):
     labelled = [("abab", False), ("ab", False), ("aa", True), ("ba é", True), (None, True), ("bb", None)]
     model = secret_scan.train_randomness_model(table(spark, labelled, sample=pa.string(), is_random=pa.bool_()), 0)
