@@ -36,7 +36,7 @@ WITH split AS (
   FROM split LEFT JOIN repeats USING (doc_id)
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
-  failed_rules & 3 <> 0 AS base_failed, failed_rules & 255 = 0 AS kept, failed_rules
+  failed_rules & 3 <> 0 AS base_failed, failed_rules & 255 = 0 AS kept, failed_rules, 'standard-1' AS policy
 FROM ledger
 """
 

@@ -10,11 +10,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from string import whitespace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crystalyard.functions.sql_text import let, literal, once
 from crystalyard.llm.corpus import TEXT, boxed
+from crystalyard.sources import files
+from crystalyard.sources.workspace import Workspace
 
 # Each rule with the condition under which a document fails it. A rule's place is its bit in stored
 # ledgers, so new rules go at the end.
@@ -58,6 +60,29 @@ STANDARD = Policy(
     (*BASE.rules, "repeated_lines", "many_symbols", "odd_word_length", "few_letters", "shouting", "stuttering"),
 )
 PROSE_ONLY = Policy("prose-1", (*STANDARD.rules, "unfinished_lines"))
+POLICIES = {policy.version: policy for policy in (BASE, STANDARD, PROSE_ONLY)}
+
+
+class LedgerFolder:
+    """A corpus's saved ``ledger`` and ``ablations``. Only ``record`` reads the documents."""
+
+    def __init__(self, spark: SparkSession, folder: str | None = None):
+        self._output = Workspace(spark, folder)
+
+    def record(self, documents: DataFrame) -> None:
+        """Save the ``rule_ledger`` and the ablations of all ``POLICIES``, in place of earlier ones."""
+        ledger = self._output.snapshots("ledger").save(rule_ledger(documents))
+        self._output.snapshots("ablations").save(ablations(ledger))
+
+    def load(self, table: str) -> DataFrame:
+        """The saved ``ledger`` or ``ablations``."""
+        if (folder := self._output.snapshots(table).versions.last()) is None:
+            raise FileNotFoundError(f"no {table} has been recorded in {self._output.folder}")
+        return self._output.spark.read.parquet(files.verbatim(folder))
+
+    def verdicts(self, policy: Policy) -> DataFrame:
+        """The ledger with the ``policy``'s version and whether each document is ``kept``, from the stored bits."""
+        return self.load("ledger").withColumns({"policy": F.lit(policy.version), "kept": policy.keeps()})
 
 
 def rule_ledger(documents: DataFrame, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -66,9 +91,13 @@ def rule_ledger(documents: DataFrame, carry: Sequence[str] = ("doc_id",)) -> Dat
     Words are runs of anything but ASCII white space, and only lines with a word count. A null or
     empty text measures zero throughout and fails ``too_short`` alone. Texts of any length are
     measured whole, each within its row, so repeated rows give repeated ledger rows. A measurement right
-    at a rule's limit passes. Other columns are ignored, and an empty table gives an empty ledger.
+    at a rule's limit passes. A carried column with the name of one of the ledger's own is replaced by it.
+    Other columns are ignored, and an empty table gives an empty ledger.
     """
-    return _with_failures(documents.select(*carry, _measurements().alias("measured")).select(*carry, "measured.*"))
+    measured = boxed(documents, measured=_measurements())
+    own = {*measured.schema["measured"].dataType.names, "failed_rules"}
+    carried = (F.col("row")[name].alias(name) for name in carry if name not in own)
+    return _with_failures(measured.select(*carried, "measured.*"))
 
 
 def keep_passing(documents: DataFrame, policy: Policy = STANDARD) -> DataFrame:
@@ -77,7 +106,7 @@ def keep_passing(documents: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     return ledger.where(policy.keeps()).select("row.*")
 
 
-def ablations(ledger: DataFrame, policies: Sequence[Policy] = (BASE, STANDARD, PROSE_ONLY)) -> DataFrame:
+def ablations(ledger: DataFrame, policies: Sequence[Policy] = (*POLICIES.values(),)) -> DataFrame:
     """What each rule of each policy does to the corpus, from the bits alone.
 
     ``n_kept`` documents pass the policy, ``n_failed`` fail the rule and ``n_regained`` would pass

@@ -83,13 +83,16 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
     )
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its main measurements, its failure bits and the verdicts of the base and standard policies."""
-    return quality.rule_ledger(read_table(spark, data_dir, "documents")).select(
+def quality_verdicts(
+    spark: SparkSession, data_dir: str, folder: str | None = None, policy: str = quality.STANDARD.version
+) -> DataFrame:
+    """Save the rule ledger and its ablations, and report each document's main measurements, bits and verdicts."""
+    saved = quality.LedgerFolder(spark, folder)
+    saved.record(read_table(spark, data_dir, "documents"))
+    return saved.verdicts(quality.POLICIES[policy]).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         (~quality.BASE.keeps()).alias("base_failed"),
-        quality.STANDARD.keeps().alias("kept"),
-        "failed_rules",
+        *("kept", "failed_rules", "policy"),
     )
 
 

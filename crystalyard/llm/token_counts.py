@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from crystalyard.llm.corpus import TEXT
+from crystalyard.llm.corpus import TEXT, boxed
 from crystalyard.llm.workers import binary_column, bounds_of, bytes_of, ship_package, slices, text_function
 
 _SPACE_MARK = "▁"
@@ -119,21 +119,21 @@ def count_tokens(documents: DataFrame, model: UnigramModel, carry: Sequence[str]
 
     Null and empty texts count 0. Texts and pre-tokens of any length count whole, in linear time.
     Equally likely segmentations go to the one with fewer tokens, so repeated texts always agree.
-    Each task builds its tries from its own rows, and nothing is shuffled. Other columns are ignored,
-    and an empty table gives no rows.
+    Each task builds its tries from its own rows, and nothing is shuffled. A carried column with the name
+    of a count is replaced by it. Other columns are ignored, and an empty table gives no rows.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared, names = documents.sparkSession.sparkContext.broadcast(model), ["n_pretokens", "n_tokens", "log_prob"]
 
     def count(texts: pa.Array) -> pa.Array:
         pretokens, bounds = _pretokens(texts)
         terminals = shared.value.terminals(pretokens.dictionary)
         n_tokens, costs = (np.diff(bounds_of(values[pretokens.indices.to_numpy()])[bounds]) for values in terminals)
-        names = ["n_pretokens", "n_tokens", "log_prob"]
         return pa.StructArray.from_arrays([np.diff(bounds), n_tokens, -costs / _COST_UNITS], names)
 
     returns = "struct<n_pretokens: long, n_tokens: long, log_prob: double>"
     counted = text_function(documents.sparkSession, count, returns, _SLICE_BYTES)(F.expr(_SPACED_TEXT))
-    return documents.select(*carry, counted.alias("counted")).select(*carry, "counted.*")
+    carried = (F.col("row")[name].alias(name) for name in carry if name not in names)
+    return boxed(documents, counted=counted).select(*carried, "counted.*")
 
 
 def pretoken_table(documents: DataFrame, model: UnigramModel) -> DataFrame:

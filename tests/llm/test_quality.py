@@ -98,3 +98,19 @@ def test_the_standard_policy_agrees_with_the_labels(spark):
     assert not any(verdict.kept and verdict.base_failed for verdict in verdicts.values())
     agreement = [verdict.kept == good for verdict, good in labelled if not verdict.base_failed]
     assert sum(agreement) >= 0.99 * len(agreement)
+
+
+def test_another_policy_is_applied_to_the_saved_ledger_without_reading_a_text(spark, workspace):
+    report = queries.quality_verdicts(spark, scale_dir("sf0.001"), workspace)
+    saved = quality.LedgerFolder(spark, workspace)
+    laxer = saved.verdicts(quality.POLICIES["base-1"])
+    for verdicts in (report, laxer):
+        assert all("/ledger/" in file for file in verdicts.inputFiles())
+    assert {"n_unfinished_lines", "n_shouted_words", *MEASURES} < set(laxer.columns)
+    n_kept = dict(rows(saved.load("ablations").select("policy", "n_kept")))
+    assert n_kept["standard-1"] == report.where("kept").count() < laxer.where("kept").count() == n_kept["base-1"]
+
+
+def test_a_carried_column_gives_way_to_a_measurement_of_its_name(spark):
+    ledger = quality.rule_ledger(frame(spark, [(1, "a b")]), carry=["doc_id", "n_words", "failed_rules", "measured"])
+    assert rows(ledger.select("doc_id", "n_words", "measured", ledger.failed_rules % 2)) == [(1, 2, "theirs", 1)]

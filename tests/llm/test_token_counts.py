@@ -83,6 +83,12 @@ def test_an_empty_table_has_no_counts(spark):
         assert rows(operator(frame(spark, []), UnigramModel(PIECES))) == []
 
 
+def test_a_carried_column_gives_way_to_a_count_of_its_name(spark):
+    documents = frame(spark, [(1, None)]).selectExpr("*", "7 AS counted")
+    counts = token_counts.count_tokens(documents, UnigramModel(PIECES), carry=["n_tokens", "counted", "row"])
+    assert rows(counts.select("n_tokens", "counted", "row")) == [(0, 7, "theirs")]
+
+
 def test_pieces_across_words_are_refused():
     with pytest.raises(ValueError, match="across words"):
         UnigramModel({"of▁the": -1})
