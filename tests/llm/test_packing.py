@@ -110,3 +110,22 @@ def test_the_shared_documents_need_no_more_sequences_than_their_tokens_fill(spar
     assert [row[:5] for row in found] == [(*row[:4], row[5]) for row in expected]
     n_sequences = count_sequences([(row[5], row[6], row[3]) for row in found], 4096)
     assert n_sequences == math.ceil(sum(row[3] for row in expected) / 4096)
+
+
+def test_small_instances_are_packed_as_tightly_as_trying_every_packing(spark):
+    def fewest_bins(sizes: list[int], loads: tuple[int, ...] = ()) -> int:
+        if not sizes:
+            return len(loads)
+        grown = (loads[:n] + (load + sizes[0],) + loads[n + 1 :] for n, load in enumerate((*loads, 0)))
+        return min(fewest_bins(sizes[1:], option) for option in grown if max(option) <= 100)
+
+    rng, hard = random.Random(5), []
+    while len(hard) < 2:
+        sizes = [rng.randint(18, 55) for _ in range(10)]
+        island = Island(np.array(sizes), 100, np.random.default_rng(0))
+        if island.cost(island.founders(1)[0])[0] > fewest_bins(sizes):
+            hard.append(sizes)
+    for sizes in hard:
+        packed = rows(packing.pack_items(table(spark, enumerate(sizes), item=pa.int64(), length=pa.int64()), 100))
+        places = [(sequence_id, offset, sizes[item]) for item, sequence_id, offset in packed]
+        assert count_sequences(places, 100) == fewest_bins(sizes)

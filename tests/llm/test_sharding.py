@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import re
+import struct
 import zlib
 from collections import Counter
 from dataclasses import replace
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from crystalyard.llm import queries, sharding
@@ -80,3 +83,28 @@ def test_the_report_places_every_shared_document(spark):
     assert_gapless([(row.shard, row.slot) for row in found])
     assert {row.shard for row in found} == set(range(8))
     assert {row.grown_shard for row in found if row.grown_shard != row.shard} == {8}
+
+
+def test_a_plain_descent_of_the_tree_reaches_the_same_shards(spark):
+    tree = [replace(leaf, weight=1 + leaf.shard % 4 / 2) for leaf in even_tree(14, shards_per_rack=3)]
+
+    def hashed(*parts: bytes) -> int:
+        state = 42
+        for part in parts:
+            state = xxhash.xxh64_intdigest(part, state)
+        return state
+
+    def descend(key: int) -> int:
+        leaves, path, seed = tree, [], struct.pack("<Q", hashed(str(key).encode()))
+        for depth, level in enumerate(("region", "rack", "shard")):
+            times = []
+            for name in {getattr(leaf, level) for leaf in leaves}:
+                below = [leaf for leaf in leaves if getattr(leaf, level) == name]
+                label = struct.pack("<i", name) if level == "shard" else name.encode()
+                uniform = ((hashed(seed, struct.pack("<i", depth), *path, label) >> 11) + 1) / 2**53
+                times.append((-math.log(uniform) / sum(leaf.weight for leaf in below), [*path, label], below))
+            _, path, leaves = min(times)
+        return leaves[0].shard
+
+    placed = spark.range(3000).select("id", sharding.placement(F.col("id"), tree).shard)
+    assert rows(placed) == [(key, descend(key)) for key in range(3000)]

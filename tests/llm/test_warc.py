@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import hashlib
 import re
 from datetime import UTC, datetime
 from pathlib import Path
@@ -11,9 +12,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from crystalyard.llm import capture_index, warc
+from crystalyard.llm import capture_index, queries, warc
 from tests.compare import bag, rows
-from tests.llm.corpora import prose, table, with_clashes
+from tests.llm.corpora import prose, shared_rows, table, with_clashes
+from tests.tables import scale_dir
 
 MOMENT = datetime(2025, 3, 1, 12, tzinfo=UTC)
 
@@ -96,3 +98,13 @@ def test_an_empty_table_gives_an_empty_archive_that_is_not_overwritten(spark, wo
     assert rows(warc.read_captures(capture_index.find_urls(anything, workspace), workspace)) == []
     with pytest.raises(FileExistsError):
         warc.write_archive(pages_frame(spark, []), workspace)
+
+
+def test_the_report_agrees_with_a_walk_through_the_shared_pages(spark):
+    first_with, expected = {}, []
+    for page_id, html in sorted(shared_rows("pages", "page_id", "html")):
+        payload = (html or "").encode()
+        source = first_with.setdefault(payload, page_id) if len(payload) >= 100 else page_id
+        record = ("response", None) if source == page_id else ("revisit", source)
+        expected.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), *record))
+    assert rows(queries.archived_pages(spark, scale_dir("sf0.01"))) == expected
