@@ -1,10 +1,10 @@
 """Finding test items in training text: BM25 retrieval for every passage, then a check of the overlap.
 
-Terms are runs of three words, without regard to case, punctuation or spacing. Passages overlap by
-half, so every run of up to ``PASSAGE_STRIDE`` words lies whole in one of them. The index goes to the
-documents and they are never shuffled. A benchmark too large for one index is split into several,
-each of a bounded size. Tasks build them and write them to the shared folder, from where the searching
-tasks load one at a time, in a single pass over the documents. Term statistics always come from the
+Terms are runs of three words, without regard to case, punctuation or spacing, and a shorter question or
+answer is a term by itself. Passages overlap by half, so every run of up to ``PASSAGE_STRIDE`` words lies whole
+in one of them. The index goes to the documents and they are never shuffled. A benchmark too large for one index
+is split into several, each of a bounded size. Tasks build them and write them to the shared folder. Terms are
+hashes, so a text is divided into them once, however many indexes it meets. Term statistics always come from the
 whole benchmark, so the split changes no score.
 """
 
@@ -14,10 +14,11 @@ import math
 import pickle
 import posixpath
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache, reduce
-from itertools import chain, islice, repeat
+from functools import lru_cache
+from itertools import batched, islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,24 +27,16 @@ from pyspark.sql import functions as F
 
 from crystalyard.llm.bm25 import ENOUGH, Bm25Index, Statistics
 from crystalyard.llm.corpus import TEXT
-from crystalyard.llm.workers import (
-    arrow_type,
-    bounds_of,
-    create_file,
-    folded_words,
-    open_file,
-    runs,
-    slices,
-    text_function,
-)
+from crystalyard.llm.word_hashes import Words, mixed
+from crystalyard.llm.workers import arrow_type, bounds_of, create_file, open_file, runs, ship_package, slices
 from crystalyard.session import scratch_folder, spill
 from crystalyard.sources import files
 
 TERM_WORDS = 3
 PASSAGE_STRIDE = 64
 
-# Word numbers fit in this many bits, three to a key, as long as an index holds under two million words.
-_WORD_BITS = 21
+_INDEXES_IN_MEMORY = 8
+_SLICE_BYTES = 1 << 18
 _ITEM_OVERHEAD_BYTES = 16
 _LEAK = """struct<item_id: long, bm25: double, question_overlap: double, answer_overlap: double,
     matched_words: long, longest_run: long>"""
@@ -55,11 +48,18 @@ class Criteria:
 
     An item is retrieved by a passage that gets ``min_score_share`` of the item's own BM25 score, or
     what ``enough_terms`` of its terms give on average, or what its question and answer give apart,
-    whichever is least. An item's word is matched if it lies in a run of ``match_words``, or in a whole
-    shorter question or answer, that is also near those passages. The item has leaked if ``min_overlap``
-    of its question or of its answer is matched, with ``min_matched`` words or all that this part has,
-    or if all its words or ``min_run`` in a row are. A part shorter than a term, such as "yes", proves
-    nothing by itself. ``index_bytes`` of item text go into one index.
+    whichever is least. An item's word is matched if it lies in a run of ``match_words`` that is also near
+    those passages. The item has leaked in any of these cases:
+
+    - ``min_overlap`` of its question or of its answer is matched, and ``min_matched`` words in all;
+    - ``min_run`` words in a row are matched, or all of its words;
+    - a whole question or answer of at least ``min_alone`` words is matched;
+    - the whole answer follows the whole question, with at most two words fewer between them than they have
+      together, though one may always stand there. So a short item needs both its parts, and neither a
+      stock question nor "None of the above" proves anything alone.
+
+    In scripts without spaces every character is a word, and counts half towards the three minimums.
+    ``index_bytes`` of item text go into one index.
     """
 
     min_score_share: float = 0.35
@@ -68,6 +68,7 @@ class Criteria:
     min_overlap: float = 0.6
     min_matched: int = 10
     min_run: int = 13
+    min_alone: int = 8
     index_bytes: int = 4 << 20
 
 
@@ -76,8 +77,8 @@ def find_leaks(documents: DataFrame, items: DataFrame, criteria: Criteria = Crit
 
     ``items`` has ``item_id`` and one ``text`` or, failing that, ``question`` and ``answer``. A text's
     question ends at its last question mark; without one, its last quarter counts as the answer. An
-    overlap is null if the item lacks that part. Null parts are empty, repeated items count once, and
-    items of fewer than three words have no term and match nothing. Documents are searched whole,
+    overlap is null if the item lacks that part. Null parts are empty, and repeated items count once. An
+    item of a single word leaks only into a text that has no other, and an empty one into none. Documents are searched whole,
     however long. Null and empty ones are clean, repeated ones are each reported, and no item is
     preferred to another. Other columns are ignored, and if either table is empty there are no rows.
     """
@@ -89,93 +90,110 @@ def drop_contaminated(documents: DataFrame, items: DataFrame, criteria: Criteria
     return documents.where(F.size(_leak_column(items, criteria)) == 0)
 
 
+class Passages:
+    """The words of some texts in a row, as hashes. Texts are padded with zeros, so that no passage holds two."""
+
+    def __init__(self, texts: Sequence[str]):
+        words = Words(texts)
+        self.sizes = np.diff(words.bounds)
+        self.bounds = bounds_of(self.sizes + PASSAGE_STRIDE + -self.sizes % PASSAGE_STRIDE)
+        self.words = np.zeros(self.bounds[-1], np.uint64)
+        self.words[runs(self.bounds[:-1], self.sizes)] = words.hashes
+
+
+class _Item(NamedTuple):
+    """An item's words. Unless it ``has_parts``, its last quarter only stands in for an answer."""
+
+    words: np.ndarray
+    weights: np.ndarray
+    n_asked: int
+    has_parts: bool
+
+    def parts(self) -> list[np.ndarray]:
+        return [part for part in np.split(self.words, [self.n_asked] if self.has_parts else []) if len(part)]
+
+    def terms(self) -> tuple[np.ndarray, np.ndarray]:
+        """The keys of the terms within the parts, and of those that bridge the two, which a text may lack."""
+        within = [_term_keys(part, min(len(part), TERM_WORDS)) for part in self.parts()]
+        around = self.words[max(self.n_asked - TERM_WORDS + 1, 0) : self.n_asked + TERM_WORDS - 1]
+        bridging = _term_keys(around if len(within) == 2 else around[:0], TERM_WORDS)
+        return np.concatenate([bridging[:0], *within]), bridging
+
+
 class ItemMatcher:
     """An index of rows with ``item_id``, ``question`` and ``answer``. A null answer is the question's last quarter.
 
-    ``benchmark`` describes all items, if these are only some. Its terms are words joined by spaces.
+    ``benchmark`` describes all items, if these are only some.
     """
 
     def __init__(self, items: Sequence[Row], criteria: Criteria, benchmark: Statistics | None = None):
-        self._criteria, self._numbers, self._items = criteria, {}, []
-        for item_id, question, answer in items:
-            asked, answered = folded_words(question), folded_words(answer or "")
-            words = [self._numbers.setdefault(word, len(self._numbers) + 1) for word in asked + answered]
-            n_asked = len(asked) - (len(asked) // 4 if answer is None else 0)
-            self._items.append((item_id, np.array(words, np.int64), n_asked, answer is not None))
-        if len(self._numbers) >> _WORD_BITS:
-            raise ValueError("too many distinct words for one index; lower index_bytes")
-        keys = [_term_keys(words)[1] for _, words, *_ in self._items]
-        n_terms = np.array([len(own) for own in keys], np.int64)
-        needed = np.minimum(criteria.min_score_share, criteria.enough_terms / n_terms.clip(1))
-        owners = np.repeat(np.arange(len(keys)), n_terms)
-        # Terms that bridge question and answer are missing from a text that puts words between the two.
-        from_answer = runs(-np.array([n_asked for _, _, n_asked, _ in self._items], np.int64), n_terms)
-        is_core = (from_answer >= 0) | (from_answer <= -TERM_WORDS)
-        if benchmark:
-            by_key = {_key(map(self._numbers.get, term.split(" "))): n for term, n in benchmark.items_with.items()}
-            benchmark = benchmark._replace(items_with=by_key)
+        self._criteria, self._ids = criteria, [item_id for item_id, _, _ in items]
+        self._items = list(_read_items([parts for _, *parts in items]))
+        self._widths = {TERM_WORDS} | {min(len(part), TERM_WORDS) for item in self._items for part in item.parts()}
+        keys = [keys for item in self._items for keys in item.terms()]
+        sizes = np.array(list(map(len, keys)), np.int64)
+        owners, is_bridge = np.divmod(np.repeat(np.arange(len(keys)), sizes), 2)
+        needed = np.minimum(criteria.min_score_share, criteria.enough_terms / (sizes[::2] + sizes[1::2]).clip(1))
         all_keys = np.concatenate([np.empty(0, np.int64), *keys])
-        self._index = Bm25Index(all_keys, owners, needed, whole=benchmark, is_core=is_core)
+        self._index = Bm25Index(all_keys, owners, needed, whole=benchmark, is_core=is_bridge == 0)
 
-    def leaks(self, texts: Sequence[str]) -> list[list[tuple]]:
+    def leaks(self, passages: Passages) -> list[list[tuple]]:
         """The leaks in each text."""
-        words, bounds = self._numbered(texts)
-        retrieved: dict[tuple[int, int], list[tuple[int, float]]] = {}
-        for start, terms in self._promising_passages(words):
+        bounds, retrieved = passages.bounds, {}
+        for start, terms in self._promising_passages(passages.words):
             document = int(np.searchsorted(bounds, start, "right")) - 1
             for item, score in self._index.search(terms):
-                retrieved.setdefault((document, item), []).append((start, score))
-        found = [[] for _ in texts]
-        for (document, item), passages in sorted(retrieved.items()):
-            own = words[bounds[document] : bounds[document + 1]]
-            starts, scores = np.array(passages).T
+                if len(self._items[item].words) > 1 or passages.sizes[document] == 1:
+                    retrieved.setdefault((document, item), []).append((start, score))
+        found = [[] for _ in passages.sizes]
+        for (document, item), hits in sorted(retrieved.items()):
+            own = passages.words[bounds[document] : bounds[document + 1]]
+            starts, scores = np.array(hits).T
             places = (starts - bounds[document]).astype(int)
             nearby = [own[max(place - PASSAGE_STRIDE, 0) : place + 3 * PASSAGE_STRIDE] for place in places]
-            if overlaps := self._verify(item, nearby):
-                found[document].append((self._items[item][0], scores.max(), *overlaps))
+            if overlaps := _verify(self._items[item], nearby, self._criteria):
+                found[document].append((self._ids[item], scores.max(), *overlaps))
         return found
 
-    def _numbered(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The word numbers of all texts, 0 if unknown. Texts are padded so that no passage holds two of them."""
-        padded = []
-        for words in map(folded_words, texts):
-            padding = repeat(0, PASSAGE_STRIDE + -len(words) % PASSAGE_STRIDE)
-            padded.append(np.fromiter(chain(map(self._numbers.get, words, repeat(0)), padding), np.int64))
-        return np.concatenate(padded), bounds_of([len(words) for words in padded])
-
     def _promising_passages(self, words: np.ndarray) -> Iterator[tuple[int, set[int]]]:
         """The start and the terms of each passage that has a pivot.
 
         This is the first step of WAND for all passages at once: where the maxima of all posting lists
         together stay below the threshold, the query is already answered.
         """
-        places, keys = _term_keys(words)
-        terms = self._index.terms_of(keys)
-        places, terms = places[terms >= 0], terms[terms >= 0]
+        table = np.full((len(words), len(self._widths)), -1)
+        for column, width in enumerate(self._widths):
+            table[: len(words) - width + 1, column] = self._index.terms_of(_term_keys(words, width))
+        places, terms = np.nonzero(table >= 0)[0], table[table >= 0]
         halves = np.bincount(places // PASSAGE_STRIDE, self._index.list_maxima[terms], len(words) // PASSAGE_STRIDE + 1)
         for start in PASSAGE_STRIDE * np.flatnonzero((halves[:-1] > 0) & (halves[:-1] + halves[1:] >= ENOUGH)):
             first, stop = np.searchsorted(places, [start, start + 2 * PASSAGE_STRIDE])
             yield start, set(terms[first:stop].tolist())
 
-    def _verify(self, item: int, nearby: Sequence[np.ndarray]) -> tuple | None:
-        """The overlaps of question and answer, the matched words and their longest run, if they make a leak."""
-        (_, words, n_asked, has_parts), criteria = self._items[item], self._criteria
-        matched, longest = _matched_words(words, nearby, criteria.match_words)
-        parts = np.split(matched, [n_asked])
 
-        def is_covered(part: np.ndarray) -> bool:
-            return part.mean() >= criteria.min_overlap and matched.sum() >= criteria.min_matched
+def _verify(item: _Item, nearby: Sequence[np.ndarray], criteria: Criteria) -> tuple | None:
+    """The overlaps of question and answer, the matched words and their longest run, if they make a leak."""
+    matched, longest = _matched_words(item.words, nearby, criteria.match_words)
+    if len(parts := item.parts()) == 2 and any(_follow_closely(*parts, stretch) for stretch in nearby):
+        matched[:], longest = True, max(longest, *map(len, parts))
+    halves = list(zip(np.split(matched, [item.n_asked]), np.split(item.weights, [item.n_asked])))
+    overlaps = [float(half.mean()) if len(half) else None for half, _ in halves]
+    is_covered = max(overlap or 0 for overlap in overlaps) >= criteria.min_overlap
+    has_leaked = (
+        (is_covered and item.weights @ matched >= criteria.min_matched)
+        or longest * item.weights.mean() >= criteria.min_run
+        or matched.all()
+        or (item.has_parts and any(half.all() and weights.sum() >= criteria.min_alone for half, weights in halves))
+    )
+    return (*overlaps, int(matched.sum()), longest) if has_leaked else None
+
+
+def _follow_closely(question: np.ndarray, answer: np.ndarray, stretch: np.ndarray) -> bool:
+    def places(part: np.ndarray) -> list[int]:
+        return [at for at in np.flatnonzero(stretch == part[0]) if np.array_equal(stretch[at : at + len(part)], part)]
 
-        has_leaked = any(is_covered(part) for part in parts if len(part))
-        # A last quarter that only stands in for an answer is no unit that a text would quote by itself.
-        if has_parts:
-            for part, own in zip(parts, np.split(words, [n_asked])):
-                if 0 < len(own) < criteria.match_words and _matched_words(own, nearby, len(own))[1]:
-                    part[:], longest = True, max(longest, len(own))
-            has_leaked |= any(part.all() or is_covered(part) for part in parts if len(part) >= TERM_WORDS)
-        if has_leaked or matched.all() or longest >= criteria.min_run:
-            return *(float(part.mean()) if len(part) else None for part in parts), int(matched.sum()), longest
-        return None
+    widest_gap, answered = max(len(question) + len(answer) - 2, 1), places(answer)
+    return any(0 <= later - asked - len(question) <= widest_gap for asked in places(question) for later in answered)
 
 
 def _matched_words(words: np.ndarray, nearby: Sequence[np.ndarray], width: int) -> tuple[np.ndarray, int]:
@@ -196,16 +214,17 @@ def _leak_column(items: DataFrame, criteria: Criteria) -> Column:
 
     def search(texts: pa.Array) -> pa.Array:
         found = [[] for _ in range(len(texts))]
-        for uri in uris:
-            for rows in slices(texts):
-                for leaks, more in zip(found[rows], _load_index(uri).leaks(texts[rows].to_pylist())):
+        read = [(rows, Passages(texts[rows].to_pylist())) for rows in slices(texts, _SLICE_BYTES)]
+        for matcher in map(_load_index, uris):
+            for rows, passages in read:
+                for leaks, more in zip(found[rows], matcher.leaks(passages)):
                     leaks.extend(more)
         return pa.array(found, leaks_type)
 
     return F.arrow_udf(search, f"array<{_LEAK}>")(F.expr(TEXT))
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=_INDEXES_IN_MEMORY)
 def _load_index(uri: str) -> ItemMatcher:
     with open_file(uri) as file:
         return pickle.loads(file.read())
@@ -215,7 +234,8 @@ def _write_indexes(items: DataFrame, criteria: Criteria) -> list[str]:
     """Build each index that the items need in a task, and return where they lie in the shared folder."""
     spark, parts = items.sparkSession, _questions_and_answers(items).distinct()
     text = F.concat_ws(" ", "question", "answer")
-    analysed = spill(parts.withColumn("terms", text_function(spark, _spelt_terms, "array<string>")(text)))
+    ship_package(spark)
+    analysed = spill(parts.withColumn("terms", F.arrow_udf(_item_terms, "array<long>")("question", "answer")))
     n_items, mean_length, n_bytes = analysed.agg(
         F.count("*"), F.avg(F.size("terms")), F.sum(F.octet_length(text) + _ITEM_OVERHEAD_BYTES)
     ).first()
@@ -246,27 +266,36 @@ def _write_indexes(items: DataFrame, criteria: Criteria) -> list[str]:
 
 def _questions_and_answers(items: DataFrame) -> DataFrame:
     if "text" in items.columns:
-        after_mark = f"substring_index({TEXT}, '?', -1)"
-        asked = f"if(contains({TEXT}, '?'), left({TEXT}, length({TEXT}) - length({after_mark})), {TEXT})"
-        parts = asked, f"if(contains({TEXT}, '?'), {after_mark}, NULL)"
+        text = f"replace({TEXT}, '\N{FULLWIDTH QUESTION MARK}', '?')"
+        after_mark = f"substring_index({text}, '?', -1)"
+        asked = f"if(contains({text}, '?'), left({text}, length({text}) - length({after_mark})), {text})"
+        parts = asked, f"if(contains({text}, '?'), {after_mark}, NULL)"
     else:
         parts = (f"make_valid_utf8(coalesce(string({name}), ''))" for name in ("question", "answer"))
     return items.selectExpr("bigint(item_id)", *parts).toDF("item_id", "question", "answer")
 
 
-def _term_keys(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places where three known words begin, and their keys."""
-    shifted = [words[skip:][: max(len(words) - TERM_WORDS + 1, 0)] for skip in range(TERM_WORDS)]
-    places = np.flatnonzero(reduce(np.logical_and, shifted))
-    return places, _key(column[places] for column in shifted)
+def _read_items(texts: Sequence[Sequence[str | None]]) -> Iterator[_Item]:
+    """The items of pairs of a question and an answer."""
+    for some in batched(texts, 1000):
+        words = Words([part or "" for pair in some for part in pair])
+        weights = np.where(words.is_unspaced, 0.5, 1)
+        for (_, answer), first, middle, stop in zip(some, *(words.bounds[skip::2] for skip in range(3))):
+            n_asked = middle - first - ((middle - first) // 4 if answer is None else 0)
+            yield _Item(words.hashes[first:stop], weights[first:stop], int(n_asked), answer is not None)
 
 
-def _key(numbers: Iterable[int | np.ndarray]) -> int | np.ndarray:
-    return reduce(lambda key, number: key << _WORD_BITS | number, numbers)
+def _item_terms(questions: pa.Array, answers: pa.Array) -> pa.Array:
+    items = _read_items(list(zip(questions.to_pylist(), answers.to_pylist())))
+    return pa.array([np.concatenate(item.terms()) for item in items], pa.list_(pa.int64()))
 
 
-def _spelt_terms(texts: pa.Array) -> list[list[str]]:
-    return [list(map(" ".join, _runs_of(folded_words(text), TERM_WORDS))) for text in texts.to_pylist()]
+def _term_keys(words: np.ndarray, width: int) -> np.ndarray:
+    """The key of each run of ``width`` words."""
+    keys = words[: max(len(words) - width + 1, 0)]
+    for skip in range(1, width):
+        keys = mixed(keys) + words[skip : skip + len(keys)]
+    return keys.view(np.int64)
 
 
 def _runs_of(words: list, width: int) -> Iterator[tuple]:

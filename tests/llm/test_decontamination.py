@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import numpy as np
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from crystalyard.llm import bm25, decontamination, queries
-from crystalyard.llm.decontamination import Criteria, ItemMatcher
+from crystalyard.llm.decontamination import Criteria, ItemMatcher, Passages
 from tests.compare import rows
 from tests.llm.corpora import frame, odd_documents, prose, shared_rows, table
 from tests.tables import scale_dir
@@ -46,9 +47,9 @@ def test_block_max_wand_retrieves_exactly_what_scoring_every_item_does(block_siz
 def test_an_item_is_found_wherever_the_passages_are_cut():
     matcher, filler = ItemMatcher([(1, ANSWER, None)], Criteria()), prose(1, 300).split()
     texts = [" ".join([*filler[:place], ANSWER, *filler[place : place + place % 3]]) for place in range(200)]
-    assert all(len(leaks) == 1 for leaks in matcher.leaks(texts))
+    assert all(len(leaks) == 1 for leaks in matcher.leaks(Passages(texts)))
     halves = [" ".join(filler[:58] + ANSWER.split()[:6]), " ".join(ANSWER.split()[6:])]
-    assert matcher.leaks(halves) == [[], []]
+    assert matcher.leaks(Passages(halves)) == [[], []]
 
 
 def test_question_and_answer_are_verified_apart(spark):
@@ -78,21 +79,59 @@ def test_question_and_answer_are_verified_apart(spark):
 )
 def test_a_short_item_is_found_with_words_between_question_and_answer(question, answer):
     text = f"{prose(1, 70)} {question} Answer: {answer} {prose(2, 70)}"
-    (leaks,) = ItemMatcher([(1, question, answer)], Criteria()).leaks([text])
+    (leaks,) = ItemMatcher([(1, question, answer)], Criteria()).leaks(Passages([text]))
     assert [leak[2:5] for leak in leaks] == [(1, 1, len(f"{question} {answer}".split()))]
 
 
 def test_a_whole_short_question_is_a_leak_but_a_stock_phrase_near_a_short_answer_is_not():
     question = "Does a river run through the town of Quellbach?"
     texts = [question, "Yes, I saw a river run through the town."]
-    asked, unrelated = ItemMatcher([(1, question, "Yes")], Criteria()).leaks(texts)
+    asked, unrelated = ItemMatcher([(1, question, "Yes")], Criteria()).leaks(Passages(texts))
     assert [leak[2:] for leak in asked] == [(1, 0, 9, 9)] and unrelated == []
 
 
+def test_short_items_are_found_whole_but_their_stock_phrases_are_not(spark):
+    japanese = "次のうち正しいものはどれですか？富士山は日本で一番高い山です"
+    items = [japanese, "Define entropy", "Capital Peru? Lima city", "Why? Because", "Quellbach"]
+    items += ["Which is prime? None of the above", "What is this? A cat"]
+    leaking = [f"今日の問題：{japanese}。", "Now define entropy.", "Capital Peru? Answer: Lima city", "Q: Why? A: Because"]
+    leaking += ["QUELLBACH!", "Which is prime? The answer is: none of the above.", "So, what is this? A cat."]
+    clean = ["次のうち正しいものはどれですか？猫は魚です", "Define the entropy", "Lima city is the capital, Peru says"]
+    clean += ["Why did it fail? Because", "Visit Quellbach", "If none of the above fixes your printer, call support"]
+    clean += ["What is this fee for? I have a cat"]
+    found = decontamination.find_leaks(frame(spark, enumerate(leaking + clean)), items_frame(spark, enumerate(items)))
+    assert rows(found.select("doc_id", "item_id")) == [(number, number) for number in range(len(items))]
+
+
+def test_edited_passages_are_found_as_by_comparing_every_item_with_every_text():
+    rng, criteria = random.Random(7), Criteria()
+    items = [re.findall(r"\w+", prose(-number - 0.5, rng.randint(15, 60)).lower()) for number in range(40)]
+
+    def edited(words: list[str], rate: float) -> list[str]:
+        edits = ([[], ["other"], [word, "extra"]] if rng.random() < rate else [[word]] for word in words)
+        return [word for choices in edits for word in rng.choice(choices)]
+
+    def has_leaked(item: list[str], text: str) -> bool:
+        def starts(width: int) -> list[int]:
+            return [at for at in range(len(item) - width + 1) if f" {' '.join(item[at : at + width])} " in text]
+
+        matched = np.isin(np.arange(len(item)), [at + step for at in starts(5) for step in range(5)])
+        overlap = max(part.mean() for part in np.split(matched, [len(item) - len(item) // 4]))
+        return bool(starts(criteria.min_run)) or (overlap >= criteria.min_overlap and matched.sum() >= 10)
+
+    inserts = [" ".join(edited(items[n % 40], rate=n % 7 / 25)) for n in range(400)]
+    texts = [f"{prose(n, 50 + n % 90)} {insert} {prose(n + 0.25, 30)}" for n, insert in enumerate(inserts)]
+    expected = {(n, key) for n, text in enumerate(texts) for key, item in enumerate(items) if has_leaked(item, text)}
+    matcher = ItemMatcher([(key, " ".join(item), None) for key, item in enumerate(items)], criteria)
+    found = {(n, leak[0]) for n, leaks in enumerate(matcher.leaks(Passages(texts))) for leak in leaks}
+    assert found <= expected and len(found) >= 0.99 * len(expected) and 300 < len(expected) < 400
+    assert sum(n % 7 <= 2 for n, _ in found) >= 0.95 * sum(n % 7 <= 2 for n in range(400))
+
+
 @pytest.mark.parametrize("criteria", [Criteria(), Criteria(index_bytes=2000)], ids=["one index", "several"])
 def test_odd_items_and_documents(spark, criteria):
     long_item, asked = prose(-3.5, 500), "Which river runs through the old town of Quellbach? The Ammer"
-    without_terms = [(3, None), (4, ""), (5, "one")]
+    without_terms = [(3, None), (4, ""), (5, " ?")]
     items = items_frame(spark, [(1, QUESTION), (1, QUESTION), (None, asked), (6, long_item), *without_terms])
     leaking = [(1, f"{prose(1, 30_000)} {QUESTION}"), (2, asked), (2, asked), (None, f"{long_item} {QUESTION}")]
     documents = frame(spark, leaking + odd_documents())
