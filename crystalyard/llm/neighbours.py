@@ -2,72 +2,136 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 
-from crystalyard.llm.workers import runs
+from crystalyard.llm.workers import bounds_of, even_slices, runs
 
-BLOCK_SIZE = 64
+BLOCK_SIZE = 1024
 
-# Products are rounded to this many decimals, so that the order of a sum cannot break a tie.
-_DECIMALS = 12
+# Weights are multiples of this, so products add up without rounding, and no order of a sum can break a tie.
+_GRAIN = 2.0**-24
+# The list of a term that this share of a block has is kept as a plain array, for one product of matrices.
+_DENSE_SHARE = 0.15
+_POSTINGS_AT_ONCE = 1 << 14
 
 
-class SparseVector(NamedTuple):
-    """Distinct term numbers and their positive weights."""
+class Vectors(NamedTuple):
+    """Sparse vectors in a row: the ``bounds`` of each among all distinct ``terms`` and their positive ``weights``."""
 
+    bounds: np.ndarray
     terms: np.ndarray
     weights: np.ndarray
 
+    @property
+    def size(self) -> int:
+        """The number of vectors."""
+        return len(self.bounds) - 1
+
+    def owners(self) -> np.ndarray:
+        """For each term, the number of its vector."""
+        return np.repeat(np.arange(self.size, dtype=np.int32), np.diff(self.bounds))
+
+    def take(self, numbers: np.ndarray) -> Vectors:
+        """Some of the vectors."""
+        sizes = self.bounds[numbers + 1] - self.bounds[numbers]
+        places = runs(self.bounds[numbers], sizes)
+        return Vectors(bounds_of(sizes), self.terms[places], self.weights[places])
+
 
 class BlockMaxIndex:
-    """Vectors are numbered in order and cut into blocks; every posting list knows its largest weight per block.
+    """Vectors of at most unit length, numbered in order and in blocks. Each term knows its largest weight per block.
 
-    These maxima bound the product of a query with any vector of a block. Blocks are scored from the
-    highest bound down, until no bound reaches the k-th best product. Similar vectors should be
-    neighbours in the order, which makes the bounds tight. Only the cells of a term and a block that
-    have postings are stored, so a large vocabulary costs no more than its postings.
+    These maxima bound the product of a query with any vector of a block, and so does the length of the part of the
+    query that the block has lists for. Blocks are visited in order, by many queries at once, and a query skips each
+    block whose bound does not exceed its k-th best product so far. Similar vectors should share a block.
     """
 
-    def __init__(self, vectors: Sequence[SparseVector], n_terms: int, block_size: int = BLOCK_SIZE):
-        self._n_blocks = len(vectors) // block_size + 1
-        owners = np.repeat(np.arange(len(vectors)), [len(vector.terms) for vector in vectors])
-        terms = np.concatenate([np.empty(0, np.int64), *(vector.terms for vector in vectors)])
-        weights = np.concatenate([np.empty(0), *(vector.weights for vector in vectors)])
-        by_term = np.argsort(terms, kind="stable")
-        self._owners, self._weights = owners[by_term], weights[by_term]
-        cells, starts = np.unique(terms[by_term] * self._n_blocks + self._owners // block_size, return_index=True)
-        self._starts, self._blocks = np.append(starts, len(terms)), cells % self._n_blocks
-        self._first_cells = np.searchsorted(cells, np.arange(n_terms + 1) * self._n_blocks)
-        self._maxima = np.maximum.reduceat(self._weights, starts)
-
-    def nearest(self, query: SparseVector, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The up to ``k`` vectors with the largest positive products, and these products. Lower numbers win ties."""
-        firsts = self._first_cells[query.terms]
-        n_cells = self._first_cells[query.terms + 1] - firsts
-        cells, weights = runs(firsts, n_cells), np.repeat(query.weights, n_cells)
-        blocks = self._blocks[cells]
-        bounds = np.bincount(blocks, weights * self._maxima[cells], self._n_blocks)
-        waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
-        best, products, stride = np.empty(0, np.int64), np.empty(0), 16
-        while len(waiting):
-            is_due = np.bincount(waiting[:stride], minlength=self._n_blocks)[blocks] > 0
-            found, more = self._score(cells[is_due], weights[is_due])
-            best, products = np.concatenate([best, found]), np.concatenate([products, more])
-            if len(best) > k:
-                is_close = products >= np.partition(products, -k)[-k]
-                best, products = best[is_close], products[is_close]
-            ranked = np.lexsort((best, -products))[:k]
-            best, products, waiting, stride = best[ranked], products[ranked], waiting[stride:], 4 * stride
-            if len(best) == k:
-                waiting = waiting[bounds[waiting] >= products[-1] - 10.0**-_DECIMALS]
+    def __init__(self, blocks: Iterable[Vectors]):
+        self._blocks = list(map(_Block, blocks))
+        self.n_skipped = 0
+
+    def nearest(self, queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Per query, the ``k`` vectors with the largest products and these products. Lower numbers win ties.
+
+        If fewer vectors share a term with the query, the rest of its row has the number -1 and the product 0.
+        """
+        best, products = np.full((queries.size, k), -1), np.zeros((queries.size, k))
+        distinct, numbers = np.unique(queries.terms, return_inverse=True)
+        owners, weights, first = queries.owners().astype(np.intp), _grained(queries.weights), 0
+        for block in self._blocks:
+            lists = block.lists_of(distinct).take(numbers)
+            asked = np.flatnonzero(lists >= 0)
+            own, lists, shared = owners.take(asked), lists.take(asked), weights.take(asked)
+            by_maxima = np.bincount(own, shared * block.maxima.take(lists), queries.size)
+            by_length = np.sqrt(np.bincount(own, shared**2, queries.size)) * block.longest
+            is_due = np.minimum(by_maxima, by_length) > products[:, -1]
+            due, asked = np.flatnonzero(is_due), np.flatnonzero(is_due.take(own))
+            self.n_skipped += queries.size - len(due)
+            if len(due):
+                scores = block.scores(len(due), (np.cumsum(is_due) - 1)[own[asked]], lists[asked], shared[asked])
+                best[due], products[due] = _merged(best[due], products[due], scores, first)
+            first += block.size
         return best, products
 
-    def _score(self, cells: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        sizes = self._starts[cells + 1] - self._starts[cells]
-        postings = runs(self._starts[cells], sizes)
-        products = np.bincount(self._owners[postings], self._weights[postings] * np.repeat(weights, sizes))
-        found = np.flatnonzero(products > 0)
-        return found, products[found].round(_DECIMALS)
+
+class _Block:
+    """The posting lists of some vectors. A term that they lack has the list -1."""
+
+    def __init__(self, vectors: Vectors):
+        self.size, by_term = vectors.size, np.argsort(vectors.terms, kind="stable")
+        owners, weights = vectors.owners()[by_term], _grained(vectors.weights[by_term]).astype(np.float32)
+        self._terms, starts, sizes = np.unique(vectors.terms[by_term], return_index=True, return_counts=True)
+        self.maxima = np.maximum.reduceat(weights, starts)
+        self.longest = np.sqrt(np.bincount(owners, weights.astype(float) ** 2).max(initial=0)) + _GRAIN
+
+        is_dense = sizes > max(_DENSE_SHARE * self.size, 1)
+        self._rows = np.where(is_dense, np.cumsum(is_dense) - 1, -1).astype(np.int32)
+        rows = np.repeat(self._rows, sizes)
+        self._dense = np.zeros((is_dense.sum(), self.size), np.float32)
+        self._dense[rows[rows >= 0], owners[rows >= 0]] = weights[rows >= 0]
+        self._starts = bounds_of(sizes * ~is_dense).astype(np.int32)
+        self._owners, self._weights = owners[rows < 0].astype(np.min_scalar_type(self.size)), weights[rows < 0]
+
+    def lists_of(self, terms: np.ndarray) -> np.ndarray:
+        if not len(self._terms):
+            return np.full(len(terms), -1)
+        places = np.searchsorted(self._terms, terms)
+        return np.where(self._terms.take(places, mode="clip") == terms, places, -1)
+
+    def scores(self, n_queries: int, owners: np.ndarray, lists: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The product of every query with every vector. Queries come term by term."""
+        rows, frequent = self._rows.take(lists), np.zeros((n_queries, len(self._dense) + 1))
+        frequent[owners, rows] = weights
+        scores = frequent[:, :-1] @ self._dense.astype(float)
+
+        rare = np.flatnonzero(rows < 0)
+        cells, weights, firsts = owners[rare] * self.size, weights[rare], self._starts.take(lists[rare])
+        sizes = (self._starts.take(lists[rare] + 1) - firsts).astype(np.intp)
+        for some in even_slices(sizes, _POSTINGS_AT_ONCE):
+            postings = runs(firsts[some], sizes[some])
+            targets, products = cells[some].repeat(sizes[some]), weights[some].repeat(sizes[some])
+            targets += self._owners.take(postings)
+            products *= self._weights.take(postings)
+            np.add.at(scores.reshape(-1), targets, products)
+        return scores
+
+
+def _grained(weights: np.ndarray) -> np.ndarray:
+    return np.ceil(weights / _GRAIN) * _GRAIN
+
+
+def _merged(best: np.ndarray, products: np.ndarray, scores: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray]:
+    """The best so far, brought up to date with the ``scores`` of the vectors from number ``first`` on."""
+    n_queries, k = best.shape
+    enters = scores > products[:, -1:]
+    if len(crowded := np.flatnonzero(np.count_nonzero(enters, axis=1) > k)):
+        enters[crowded] = scores[crowded] >= np.partition(scores[crowded], -k, axis=1)[:, -k, None]
+    rows, columns = np.divmod(np.flatnonzero(enters), scores.shape[1])
+    owners = np.concatenate([np.repeat(np.arange(n_queries), k), rows])
+    numbers, values = np.append(best, first + columns), np.append(products, scores[rows, columns])
+    ranked = np.lexsort((-values, owners))
+    leaders = ranked[bounds_of(np.bincount(owners))[:-1, None] + np.arange(k)]
+    return numbers[leaders], values[leaders]

@@ -1,40 +1,43 @@
-"""Toxicity scores from the nearest labelled examples by TF-IDF cosine.
+"""Toxicity scores from the nearest labelled examples by exact TF-IDF cosine.
 
-Over all words, a document's neighbours share its topic and language, not its tone. So the vector
-space has every term that the labels tie to toxicity, weighted by how sure that tie is. Terms are words
-and their first letters, which carries what is known about a word over to its rare inflections. One more
-term, the empty stem, stands for any word, so that one rude word in a long text is far from a tirade.
+Every word of every text counts as one term, with the weight ``sqrt(frequency) * idf * emphasis``. With equal
+emphasis, a document's neighbours would share its topic and language, not its tone. So a word with a stem that
+the labels tie to toxicity counts as that stem, which carries what is known over to rare inflections, and is
+emphasized the more, the surer that tie is. Any other word counts as itself, with the emphasis 1.
 
-Within that space the search is exact. Close neighbours weigh most in the vote, and votes become
-probabilities by a logistic curve that is fitted to examples which took no part in their own vote.
+Close neighbours weigh most in the vote. Votes become probabilities by a logistic curve, fitted to the votes
+that examples get when neither they nor their near copies take part, be it as voters or in the emphasis.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache, partial
-from itertools import chain
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crystalyard.llm.corpus import TEXT, bounded_sample
-from crystalyard.llm.neighbours import BlockMaxIndex, SparseVector
-from crystalyard.llm.workers import arrow_type, folded_words, ship_package, text_function
-from crystalyard.session import spill, task_count
+from crystalyard.llm.corpus import TEXT
+from crystalyard.llm.examples import (
+    SLICE_BYTES,
+    STEM_LENGTHS,
+    Examples,
+    WordCounts,
+    places_in,
+    read_examples,
+    sample_texts,
+    stem_evidence,
+)
+from crystalyard.llm.neighbours import BLOCK_SIZE, BlockMaxIndex, Vectors
+from crystalyard.llm.workers import bounds_of, ship_package, slices, text_function
 
-_STEM_LENGTHS = range(3, 10)
-_ANY_WORD = "*"
 _FOLDS = 5
-
-# Texts are copies if this share of their min-hashes agree, which estimates the Jaccard index of their word pairs.
-_MIN_HASHES = 64
-_COPY_AGREEMENT = 0.8
-
+_QUERIES_AT_ONCE = 256
 _VERDICT = """struct<score: double, terms: array<string>,
     evidence: array<struct<doc_id: long, toxic: boolean, similarity: double>>>"""
 
@@ -43,14 +46,15 @@ _VERDICT = """struct<score: double, terms: array<string>,
 class Settings:
     """The bounds and weights of the model.
 
-    ``max_examples`` labelled documents bound the vocabulary and the index that every task gets. Among
-    a term's sightings those in toxic examples must make up ``min_lift`` of the way from their usual
-    share to all. Its weight grows with its G statistic and is full from ``full_evidence`` on. A
-    neighbour's vote weighs its cosine to the power ``sharpness``, against a standing vote for
-    "not toxic" that weighs ``doubt``.
+    ``max_examples`` labelled documents of ``max_example_bytes`` together bound all that is collected and broadcast.
+    For ``min_lift`` see ``stem_evidence``. A stem's emphasis is ``max_emphasis`` to the power of its lift, and that
+    power shrinks with a G statistic below ``full_evidence``. A neighbour's vote weighs its cosine to the power
+    ``sharpness``, against a standing vote for "not toxic" that weighs ``doubt``.
     """
 
     max_examples: int = 20_000
+    max_example_bytes: int = 64 << 20
+    max_emphasis: float = 30.0
     full_evidence: float = 20.0
     min_lift: float = 0.5
     neighbours: int = 9
@@ -59,203 +63,195 @@ class Settings:
 
 
 def toxicity_scores(documents: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Per document: ``doc_id``, a ``score`` from 0 to 1, its most telling ``terms`` and neighbours as ``evidence``.
+    """Per document: ``doc_id``, a ``score`` from 0 to 1, its most emphasized ``terms`` and neighbours as ``evidence``.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Its rows with a null are ignored, and an ID with
-    both labels is toxic. Document frequencies come from all documents. A score depends on the whole
+    both labels is toxic. Document frequencies come from all documents; a word that no example has matches
+    nothing, and counts in a text's norm as if only that text had it. A score depends on the whole
     text and on nothing else, so repeated texts score alike, and ties between neighbours go by their
-    contents. Every text with a word is searched; the others, null and empty ones included, have no
+    contents. A text that shares no term with any example, such as a null or empty one, has no
     evidence and the lowest score. Without toxic examples every score is 0. Other columns are ignored,
     and an empty table of documents gives no rows.
     """
-    spark, examples = documents.sparkSession, _examples(documents, labels, settings.max_examples)
-    vocabulary, strengths, strengths_by_fold = _select_terms(examples, settings)
-    counted = term_counts(spark, vocabulary).alias("counts")
-    vectors = spill(documents.select("doc_id", counted))
-    idf = _inverse_frequencies(vectors, len(vocabulary))
-    sample = examples.select(counted, "toxic", "fold", "doc_id").collect()
-    model = spark.sparkContext.broadcast((Electorate(sample, idf * strengths, settings), vocabulary, strengths))
-    slope, intercept = _calibrate(sample, idf, strengths_by_fold, settings)
-    verdict_type = arrow_type(_VERDICT)
+    spark = documents.sparkSession
+    ship_package(spark)
+    sample = sample_texts(documents, labels, settings.max_examples, settings.max_example_bytes)
+    fitted = Model.fit(sample, settings, partial(_inverse_frequencies, documents))
+    model = spark.sparkContext.broadcast(fitted)
+    slope, intercept = _calibrate(_held_out_votes(spark, model), fitted.examples)
+
+    def judge(texts: pa.Array) -> list[tuple]:
+        votes, terms, evidence = model.value.all_voters.judge(texts.to_pylist())
+        return list(zip(_logistic(slope * votes + intercept).tolist(), terms, evidence))
 
-    def verdict(counts: Mapping[str, list[int]]) -> tuple:
-        voters, names, strength = model.value
-        (vote, evidence), terms = voters.vote(counts), counts["terms"][1:]
-        strongest = max((strength[term] for term in terms), default=0)
-        telling = [names[term] for term in terms if strength[term] == strongest]
-        return _logistic(slope * vote + intercept), telling, evidence
+    verdict = text_function(spark, judge, _VERDICT, SLICE_BYTES)(F.expr(TEXT))
+    return documents.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
 
-    def judge(all_counts: pa.Array) -> pa.Array:
-        return pa.array(list(map(verdict, all_counts.to_pylist())), verdict_type)
 
-    judged = vectors.select("doc_id", F.arrow_udf(judge, _VERDICT)("counts").alias("verdict"))
-    return judged.select("doc_id", "verdict.*")
+@dataclass
+class Model:
+    """What every task gets. Terms are numbered: first the vocabulary, then the telling ``stems``, last any other word.
 
+    Panel ``f`` of the examples leaves out fold ``f``, and the last panel leaves out none. ``evidence`` and ``lifts``
+    have one row per panel and one column per stem, and ``stems_of`` has the telling stems of each word, or -1.
+    """
 
-def term_counts(spark: SparkSession, vocabulary: Sequence[str]) -> Column:
-    """The numbers of the vocabulary's ``terms`` in ``text``, ascending, and their ``frequencies``."""
-    count = partial(_count_terms, {term: number for number, term in enumerate(vocabulary)})
-    return text_function(spark, count, "struct<terms: array<int>, frequencies: array<int>>")(F.expr(TEXT))
+    examples: Examples
+    panels: Sequence[np.ndarray]
+    stems: np.ndarray
+    stems_of: np.ndarray
+    evidence: np.ndarray
+    lifts: np.ndarray
+    idf: np.ndarray
+    settings: Settings
+
+    @classmethod
+    def fit(cls, sample: pa.Table, settings: Settings, idf_of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Model:
+        """Learn from ``sample_texts``. ``idf_of`` gets the vocabulary and the stems, and weighs all terms."""
+        examples, all_stems = read_examples(sample)
+        panels = [examples.families % _FOLDS != fold for fold in range(_FOLDS + 1)]
+        stems, evidence, lifts = stem_evidence(examples, all_stems, panels, settings.min_lift)
+        idf = idf_of(examples.vocabulary, stems)
+        return cls(examples, panels, stems, places_in(stems, all_stems), evidence, lifts, idf, settings)
+
+    @cached_property
+    def all_voters(self) -> Electorate:
+        """The index of all examples, which each worker process builds once."""
+        return Electorate(self, panel=_FOLDS)
 
 
 class Electorate:
-    """The examples as unit vectors with weights ``(1 + ln frequency) * idf``.
-
-    Examples with no term but the empty stem are all the same vector. Each votes with the toxic share
-    of them all, so that it does not matter which of them win the tie, and only those are indexed.
+    """A panel of examples as an index of unit vectors, with the stems and the emphasis that it alone gives."""
+
+    def __init__(self, model: Model, panel: int):
+        self._model, self._evidence = model, _without_overlaps(np.append(model.evidence[panel], 0), model.stems_of)
+        examples, settings = model.examples, model.settings
+        sureness = np.minimum(self._evidence / settings.full_evidence, 1) * np.append(model.lifts[panel], 0)
+        self._emphasis = settings.max_emphasis**sureness
+        self._scales = model.idf * np.append(np.ones(len(examples.vocabulary)), self._emphasis)
+        self._voters = _by_likeness(model, np.flatnonzero(model.panels[panel]))
+        self._terms_of_words, _ = self._terms(np.arange(len(examples.vocabulary)), model.stems_of)
+        self._index = BlockMaxIndex(map(self._example_vectors, _cut(self._voters, BLOCK_SIZE)))
+
+    def judge(self, texts: Sequence[str]) -> tuple[np.ndarray, list[list[str]], list[list[tuple]]]:
+        """Per text: the toxic share of the weighted vote, its most emphasized terms, and its neighbours."""
+        model, read = self._model, WordCounts(texts)
+        stems_of = places_in(model.stems, read.stems())
+        terms, choices = self._terms(places_in(model.examples.vocabulary, read.hashes), stems_of)
+        votes, evidence = self._vote(len(texts), lambda some: self._vectors(read.counts.take(some), terms))
+
+        emphasis, telling = self._emphasis[stems_of[np.arange(len(choices)), choices]], []
+        for words in np.split(read.counts.terms, read.counts.bounds[1:-1]):
+            strongest = words[(emphasis[words] > 1) & (emphasis[words] == emphasis[words].max(initial=1))]
+            telling.append(sorted({read.spelling(word)[: STEM_LENGTHS[choices[word]]] + "*" for word in strongest}))
+        return votes, telling, evidence
+
+    def vote_on_examples(self, numbers: np.ndarray) -> np.ndarray:
+        """The votes that some examples get."""
+        return self._vote(len(numbers), lambda some: self._example_vectors(numbers[some]))[0]
+
+    def _vote(self, n_texts: int, vectors_of: Callable[[np.ndarray], Vectors]) -> tuple[np.ndarray, list[list[tuple]]]:
+        examples, settings, votes, evidence = self._model.examples, self._model.settings, [], []
+        for some in _cut(np.arange(n_texts), _QUERIES_AT_ONCE):
+            for found, products in zip(*self._index.nearest(vectors_of(some), settings.neighbours)):
+                voters, cosines = self._voters[found[found >= 0]], products[found >= 0].clip(max=1).tolist()
+                toxic, weights = examples.toxic[voters].tolist(), [cosine**settings.sharpness for cosine in cosines]
+                votes.append(math.sumprod(weights, toxic) / (sum(weights) + settings.doubt))
+                evidence.append(list(zip(examples.doc_ids[voters].tolist(), toxic, cosines)))
+        return np.array(votes, float), evidence
+
+    def _terms(self, numbers: np.ndarray, stems_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The term of each word, and which of its stems is the telling one, if any."""
+        terms, choices = numbers.astype(np.int32), np.zeros(len(numbers), np.int64)
+        stemmed = np.flatnonzero((self._evidence > 0)[stems_of].any(axis=1))
+        choices[stemmed] = self._evidence[stems_of[stemmed]].argmax(axis=1)
+        terms[stemmed] = len(self._model.examples.vocabulary) + stems_of[stemmed, choices[stemmed]]
+        return terms, choices
+
+    def _example_vectors(self, numbers: np.ndarray) -> Vectors:
+        return self._vectors(self._model.examples.counts.take(numbers), self._terms_of_words)
+
+    def _vectors(self, counts: Vectors, terms_of_words: np.ndarray) -> Vectors:
+        """The unit vectors of word counts. Words with one stem add up, while each unknown word stays apart."""
+        terms, n_terms = terms_of_words[counts.terms], len(self._scales)
+        stride = n_terms + len(terms_of_words)
+        axes = counts.owners() * np.int64(stride) + np.where(terms >= 0, terms, n_terms + counts.terms)
+        axes, numbers = np.unique(axes, return_inverse=True)
+        owners, terms = np.divmod(axes, stride)
+        terms = np.where(terms < n_terms, terms, -1).astype(np.int32)
+        weights = np.sqrt(np.bincount(numbers, counts.weights)) * self._scales[terms]
+        bounds = bounds_of(np.bincount(owners, minlength=counts.size))
+        return Vectors(bounds, terms, weights / np.sqrt(np.bincount(owners, weights**2))[owners])
+
+
+def _by_likeness(model: Model, voters: np.ndarray) -> np.ndarray:
+    """Toxic examples first, so that a toxic text can skip all others, then by commonest word: by language."""
+    bounds, words, counts = model.examples.counts
+
+    def commonest(own: slice) -> int:
+        return words[own][(counts[own] / model.idf[words[own]]).argmax()] if own.stop > own.start else -1
+
+    languages = [commonest(slice(bounds[voter], bounds[voter + 1])) for voter in voters]
+    return voters[np.lexsort((-np.diff(bounds)[voters], languages, ~model.examples.toxic[voters]))]
+
+
+def _without_overlaps(evidence: np.ndarray, stems_of: np.ndarray) -> np.ndarray:
+    """Of the stems that one word has, only that with the most evidence stays telling.
+
+    Among equals it is the longest, because a shorter one would also take in harmless words.
     """
+    rivals = stems_of[(evidence > 0)[stems_of].any(axis=1), ::-1]
+    is_beaten = np.arange(rivals.shape[1]) != evidence[rivals].argmax(axis=1)[:, None]
+    return np.where(np.isin(np.arange(len(evidence)), rivals[is_beaten]), 0, evidence)
 
-    def __init__(self, sample: Sequence[Row], idf: np.ndarray, settings: Settings):
-        self._idf, self._settings = idf, settings
-        placed = [(self._vector(example.counts), example) for example in sorted(sample) if example.counts.terms]
-        # Every query has the empty stem, so an order by its weight keeps the block maxima tight.
-        placed.sort(key=lambda pair: (len(pair[0].terms) > 1, -pair[0].weights[0]))
-        plain = [example.toxic for vector, example in placed if len(vector.terms) == 1]
-        del placed[settings.neighbours : len(plain)]
-        self._index = BlockMaxIndex([vector for vector, _ in placed], len(idf))
-        self._toxic = np.array([voter.toxic for _, voter in placed], bool)
-        self._doc_ids = np.array([voter.doc_id for _, voter in placed], np.int64)
-        self._ballots = self._toxic.astype(float)
-        self._ballots[: min(len(plain), settings.neighbours)] = sum(plain) / max(len(plain), 1)
-        self._plain_vote = self._search(SparseVector(np.zeros(1, np.int64), np.ones(1)))
-
-    def vote(self, counts: Mapping[str, list[int]]) -> tuple[float, list[tuple[int, bool, float]]]:
-        """The toxic share of the weighted vote, and the ID, label and cosine of each neighbour."""
-        if not counts["terms"]:
-            return 0.0, []
-        return self._plain_vote if len(counts["terms"]) == 1 else self._search(self._vector(counts))
-
-    def _search(self, query: SparseVector) -> tuple[float, list[tuple[int, bool, float]]]:
-        nearest, cosines = self._index.nearest(query, self._settings.neighbours)
-        weights = cosines**self._settings.sharpness
-        evidence = list(zip(self._doc_ids[nearest].tolist(), self._toxic[nearest].tolist(), cosines.tolist()))
-        return weights @ self._ballots[nearest] / (weights.sum() + self._settings.doubt), evidence
-
-    def _vector(self, counts: Mapping[str, list[int]]) -> SparseVector:
-        terms = np.array(counts["terms"], np.int64)
-        weights = (1 + np.log(counts["frequencies"])) * self._idf[terms]
-        return SparseVector(terms[weights > 0], weights[weights > 0] / (np.sqrt(weights @ weights) or 1))
-
-
-def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """A bounded sample of labelled texts, each in a ``fold``.
-
-    Copies would make every word of one toxic text look like evidence, so only one of them stays. Texts
-    that agree in the smallest hash of their word pairs share a fold and are compared to find them.
-    """
-    marks = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.expr("max(boolean(toxic)) AS toxic"))
-    labelled = documents.selectExpr("doc_id", f"{TEXT} AS text").join(
-        F.broadcast(bounded_sample(marks, max_examples)), "doc_id"
-    )
-    ship_package(documents.sparkSession)
-    return spill(
-        labelled.groupBy("doc_id", "toxic")
-        .agg(F.min("text").alias("text"))
-        .selectExpr("bigint(doc_id)", "toxic", "text", "explode(array(split(lower(text), '[ \\n]+'))) AS words")
-        .selectExpr("* EXCEPT (words)", "transform(words, (word, k) -> xxhash64(word, get(words, k + 1))) AS pairs")
-        .selectExpr("*", "array_min(pairs) AS signature", f"int(pmod(array_min(pairs), {_FOLDS})) AS fold")
-        .repartition(task_count(documents.sparkSession), "signature", "toxic")
-        .groupBy("signature", "toxic")
-        .applyInArrow(_without_copies, "text string, doc_id long, toxic boolean, fold int")
-    )
-
-
-def _without_copies(candidates: pa.Table) -> pa.Table:
-    """The texts, in alphabetical order, that are no copy of one kept before them."""
-    candidates, kept = candidates.sort_by([("text", "ascending"), ("doc_id", "ascending")]), []
-    multipliers = np.random.PCG64(0).random_raw(_MIN_HASHES) | 1
-    sketches = np.empty((len(candidates), _MIN_HASHES), np.uint64)
-    for number, pairs in enumerate(candidates["pairs"]):
-        hashes = pairs.values.to_numpy().view(np.uint64)
-        sketches[len(kept)] = [(hashes * multiplier).min() for multiplier in multipliers]
-        agreements = (sketches[: len(kept)] == sketches[len(kept)]).mean(axis=1)
-        if (agreements < _COPY_AGREEMENT).all():
-            kept.append(number)
-    return candidates.select(["text", "doc_id", "toxic", "fold"]).take(kept)
-
-
-def _select_terms(examples: DataFrame, settings: Settings) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """All terms tied to toxicity, strongest first, their weights, and for each fold those that the others alone give.
-
-    Each distinct word of an example is one sighting of its terms. Toxic sightings must come from at
-    least two examples, so that no single text can make a term. Of terms with equal evidence the longest comes
-    first, because a shorter stem would also take in harmless words that the examples happen to lack.
-    """
-    sizes = np.zeros((2, _FOLDS))
-    for toxic, fold, n in examples.groupBy("toxic", "fold").count().collect():
-        sizes[int(toxic), fold] = n
-
-    def evidence(folds: Sequence[int]) -> Column:
-        """The G statistic of a term within some folds, or null if it does not qualify there."""
-        clean, toxic = (sum(F.col(f"n_{label}_{fold}") for fold in folds) for label in range(2))
-        usual = (sizes[1, folds].sum() + 0.5) / (sizes[:, folds].sum() + 1)
-        share = F.try_divide(toxic, toxic + clean)
-        gains = (toxic * F.ln(share / usual), clean * F.ln((1 - share) / (1 - usual)))
-        statistic = 2 * sum(F.nvl(gain, F.lit(0.0)) for gain in gains)
-        first, last = ([f"{end}_{fold}" for fold in folds] for end in ("min", "max"))
-        is_widespread = F.least(*first) < F.greatest(*last)
-        return F.when(is_widespread & (share >= usual + settings.min_lift * (1 - usual)), statistic)
-
-    def strength(folds: Sequence[int]) -> Column:
-        return F.least(F.nvl(evidence(folds), F.lit(0.0)) / settings.full_evidence, F.lit(1.0))
-
-    words = text_function(examples.sparkSession, _distinct_words, "array<string>")
-    stems = ", ".join(f"if(length(word) >= {length}, left(word, {length}) || '*', NULL)" for length in _STEM_LENGTHS)
-    cells = {f"n_{label}_{fold}": f"int(toxic) = {label} AND fold = {fold}" for label, fold in np.ndindex(sizes.shape)}
-    folds = list(range(_FOLDS))
-    ends = [(end, fold) for end in ("min", "max") for fold in folds]
-    strengths = F.array(strength(folds), *(strength(folds[:fold] + folds[fold + 1 :]) for fold in folds))
-    chosen = (
-        examples.select("doc_id", "toxic", "fold", F.explode(words("text")).alias("word"))
-        .groupBy("word")
-        .agg(
-            *(F.count_if(F.expr(is_in_cell)).alias(cell) for cell, is_in_cell in cells.items()),
-            *(F.expr(f"{end}(if(toxic AND fold = {fold}, doc_id, NULL)) AS {end}_{fold}") for end, fold in ends),
-        )
-        .selectExpr(f"explode(array_compact(array(word, {stems}))) AS term", "*")
-        .groupBy("term")
-        .agg(
-            *(F.sum(cell).alias(cell) for cell in cells),
-            *(F.expr(f"{end}({end}_{fold}) AS {end}_{fold}") for end, fold in ends),
-        )
-        .select("term", evidence(folds).alias("evidence"), strengths.alias("strengths"))
-        .dropna()
-        .collect()
-    )
-    chosen.sort(key=lambda row: (-row.evidence, -len(row.term), row.term))
-    picked = {_ANY_WORD: [1.0] * (1 + _FOLDS)} | {row.term: row.strengths for row in _without_overlaps(chosen)}
-    weights = np.array(list(picked.values())).T
-    return list(picked), weights[0], weights[1:]
-
-
-def _without_overlaps(ranked: Sequence[Row]) -> Iterator[Row]:
-    """Of terms that match the same word, such as a word and its stems, only the strongest."""
-    taken, broader = set(), set()
-    for row in ranked:
-        stems = _terms_of(row.term.rstrip("*"))[1:]
-        if row.term not in broader and taken.isdisjoint(stems):
-            taken.add(row.term)
-            broader.update(stems)
-            yield row
-
-
-def _inverse_frequencies(vectors: DataFrame, n_terms: int) -> np.ndarray:
-    frequencies = np.zeros(n_terms)
-    for term, n in vectors.select(F.explode("counts.terms").alias("term")).groupBy("term").count().collect():
-        frequencies[term] = n
-    return 1 + np.log((1 + vectors.count()) / (1 + frequencies))
-
-
-def _calibrate(sample: Sequence[Row], idf: np.ndarray, known: np.ndarray, settings: Settings) -> tuple[float, float]:
-    """Platt scaling of the votes that each fold gets from the other folds' terms and examples."""
-    others = [
-        Electorate([example for example in sample if example.fold != fold], idf * known[fold], settings)
-        for fold in range(_FOLDS)
-    ]
-    toxic = np.array([example.toxic for example in sample], bool)
+
+def _inverse_frequencies(documents: DataFrame, vocabulary: np.ndarray, stems: np.ndarray) -> np.ndarray:
+    known, n_terms = documents.sparkSession.sparkContext.broadcast((vocabulary, stems)), len(vocabulary) + len(stems)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A task's documents per term. The number after the last term counts all of them."""
+        totals = np.zeros(n_terms + 1, np.int64)
+        for texts in (batch["text"][rows] for batch in batches for rows in slices(batch["text"], SLICE_BYTES)):
+            np.add.at(totals, _terms_per_text(WordCounts(texts.to_pylist()), *known.value), 1)
+            totals[-1] += len(texts)
+        yield pa.record_batch({"term": np.flatnonzero(totals), "n": totals[totals > 0]})
+
+    counted = documents.selectExpr(f"{TEXT} AS text").mapInArrow(count, "term long, n long")
+    terms, sums = (column.to_numpy() for column in counted.groupBy("term").sum("n").toArrow().columns)
+    frequencies = np.zeros(n_terms + 1)
+    frequencies[terms] = sums
+    n_documents, frequencies[-1] = frequencies[-1], 1
+    return 1 + np.log((1 + n_documents) / (1 + frequencies))
+
+
+def _terms_per_text(read: WordCounts, vocabulary: np.ndarray, stems: np.ndarray) -> np.ndarray:
+    """The numbers of known words and telling stems, each once for every text that has it."""
+    words, stems_of = places_in(vocabulary, read.hashes)[read.counts.terms], places_in(stems, read.stems())
+    stemmed = np.flatnonzero((stems_of >= 0).any(axis=1)[read.counts.terms])
+    found = stems_of[read.counts.terms[stemmed]]
+    pairs = (read.counts.owners()[stemmed, None] * np.int64(len(stems)) + found)[found >= 0]
+    return np.append(words[words >= 0], len(vocabulary) + np.unique(pairs) % max(len(stems), 1))
+
+
+def _held_out_votes(spark: SparkSession, model: Broadcast[Model]) -> pa.Table:
+    """One ``example`` per family, with the ``vote`` that it gets from the other folds. Each fold is a task."""
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        families = model.value.examples.families
+        for fold in (fold for batch in batches for fold in batch["id"].to_pylist()):
+            held_out = np.unique(families[families % _FOLDS == fold])
+            votes = Electorate(model.value, panel=fold).vote_on_examples(held_out)
+            yield pa.record_batch({"example": held_out, "vote": votes})
+
+    return spark.range(_FOLDS, numPartitions=_FOLDS).mapInArrow(vote, "example long, vote double").toArrow()
+
+
+def _calibrate(held_out: pa.Table, examples: Examples) -> tuple[float, float]:
+    """The slope and intercept of Platt scaling."""
+    toxic = examples.toxic[held_out["example"].to_numpy()]
     if not toxic.any():
         return 0.0, -np.inf
-    inputs = np.array([(others[example.fold].vote(example.counts)[0], 1) for example in sample])
+    inputs = np.column_stack([held_out["vote"].to_numpy(), np.ones(len(toxic))])
     targets = np.where(toxic, (toxic.sum() + 1) / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
     # A weak pull towards the curve that takes votes at face value decides where examples are too few.
     prior, pull = np.array([6.0, -3.0]), 0.05
@@ -267,29 +263,9 @@ def _calibrate(sample: Sequence[Row], idf: np.ndarray, known: np.ndarray, settin
     return max(float(curve[0]), 0.0), float(curve[1])
 
 
-def _logistic(log_odds: np.ndarray | float) -> np.ndarray | float:
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-log_odds))
 
 
-def _terms_of(word: str) -> list[str]:
-    return [word, *(f"{word[:length]}*" for length in _STEM_LENGTHS if length <= len(word))]
-
-
-def _distinct_words(texts: pa.Array) -> list[list[str]]:
-    return [list(dict.fromkeys(folded_words(text))) for text in texts.to_pylist()]
-
-
-def _count_terms(numbers: Mapping[str, int], texts: pa.Array) -> list[tuple[list[int], list[int]]]:
-    shortest = min(_STEM_LENGTHS)
-    heads, counted = {term[:shortest] for term in numbers}, []
-
-    @cache
-    def numbers_of(word: str) -> list[int]:
-        return [numbers[term] for term in _terms_of(word) if term in numbers] if word[:shortest] in heads else []
-
-    for text in texts.to_pylist():
-        words = folded_words(text)
-        found = Counter({numbers[_ANY_WORD]: len(words)} if words else {})
-        found.update(sorted(chain.from_iterable(filter(None, map(numbers_of, words)))))
-        counted.append((list(found), list(found.values())))
-    return counted
+def _cut(numbers: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (numbers[first : first + size] for first in range(0, len(numbers), size))

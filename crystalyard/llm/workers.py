@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import io
 import posixpath
-import re
 import threading
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
@@ -26,7 +25,6 @@ from crystalyard.sources import files
 _PACKAGE = Path(__file__).parent.parent
 _ARCHIVE = f"{_PACKAGE.name}-sources.zip"
 _SHIPPING = threading.Lock()
-_WORD = re.compile(r"\w+")
 
 SLICE_BYTES = 2 << 20
 
@@ -99,11 +97,6 @@ def binary_column(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
 
 
-def folded_words(text: str) -> list[str]:
-    """The runs of letters and digits in a text, without regard to case."""
-    return _WORD.findall(text.casefold())
-
-
 def create_file(uri: str) -> pa.NativeFile:
     """Open a new file for writing; see ``files.arrow_uri``."""
     file_system, path = FileSystem.from_uri(uri)

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from crystalyard.llm import queries, toxicity
-from crystalyard.llm.neighbours import BlockMaxIndex, SparseVector
+from crystalyard.llm import examples, queries, toxicity
+from crystalyard.llm.neighbours import BlockMaxIndex, Vectors
+from crystalyard.llm.word_hashes import UNSPACED, Words
+from crystalyard.llm.workers import bounds_of
 from tests.compare import bag, rows
 from tests.llm.corpora import frame, odd_documents, prose, shared_rows, table
 from tests.tables import scale_dir
@@ -29,13 +33,65 @@ def labels_frame(spark, labels):
 def test_the_block_max_index_finds_the_same_neighbours_as_a_full_product(block_size):
     rng = np.random.default_rng(block_size)
     dense = rng.integers(1, 4, (400, 30)) * (rng.random((400, 30)) < np.linspace(0.5, 0.01, 30)) / 8
-    vectors = [SparseVector(np.flatnonzero(row), row[row > 0]) for row in dense]
-    index = BlockMaxIndex(vectors[:300], 30, block_size)
-    for query, row in zip(vectors[250:], dense[250:]):
+    vectors = Vectors(bounds_of((dense > 0).sum(axis=1)), np.nonzero(dense)[1], dense[dense > 0])
+    index = BlockMaxIndex(map(vectors.take, np.split(np.arange(300), range(block_size, 300, block_size))))
+    for nearest, found, row in zip(*index.nearest(vectors.take(np.arange(250, 400)), 9), dense[250:]):
         products = dense[:300] @ row
         expected = [number for number in np.argsort(-products, kind="stable")[:9] if products[number] > 0]
-        nearest, found = index.nearest(query, 9)
-        assert nearest.tolist() == expected and found.tolist() == products[expected].tolist()
+        assert nearest[nearest >= 0].tolist() == expected and found[found > 0].tolist() == products[expected].tolist()
+    assert (index.n_skipped > 0) == (block_size < 300)
+
+
+def test_words_get_equal_hashes_exactly_if_they_are_equal():
+    texts = [text or "" for _, text in odd_documents()] + ["ab ba AB a_b Straße STRASSE 東京tokyo、カナ ab"]
+    words = Words(texts)
+    spelt = [re.findall(rf"(?=\w)[{UNSPACED}]|[^\W{UNSPACED}]+", text.casefold()) for text in texts]
+    assert np.diff(words.bounds).tolist() == list(map(len, spelt))
+    assert list(map(words.spelling, range(len(words.hashes)))) == (spelt := sum(spelt, []))
+    assert len(set(spelt)) == len(set(words.hashes)) == len(set(zip(spelt, words.hashes)))
+
+
+def test_neighbours_and_cosines_are_those_of_dense_vectors_made_from_the_texts(spark):
+    texts = [rude(number) if number % 4 == 0 else prose(number, 20 + number) for number in range(150)]
+    words, settings = [re.findall(r"\w+", text.lower()) for text in texts], toxicity.Settings()
+    stems_of = {word: {word, *(word[:length] for length in range(3, 10))} for own in words for word in own}
+    sightings = [(stem, number) for number in range(100) for word in set(words[number]) for stem in stems_of[word]]
+    seen, toxic = Counter(stem for stem, _ in sightings), Counter(stem for stem, n in sightings if n % 4 == 0)
+    witnesses, usual = Counter(stem for stem, n in set(sightings) if n % 4 == 0), 25.5 / 101
+    evidence = {
+        stem: 2 * sum(n * np.log(n / (p * seen[stem])) for n, p in [(k, usual), (seen[stem] - k, 1 - usual)] if n)
+        for stem, k in toxic.items()
+        if witnesses[stem] >= 2 and k / seen[stem] >= usual + settings.min_lift * (1 - usual)
+    }
+    rivals = [sorted(own & evidence.keys(), key=lambda stem: (evidence[stem], len(stem))) for own in stems_of.values()]
+    telling = evidence.keys() - {stem for ranked in rivals for stem in ranked[:-1]}
+    term_of = {word: next((f"{stem}*" for stem in own & telling), word) for word, own in stems_of.items()}
+
+    counts = [Counter(map(term_of.get, own)) for own in words]
+    terms = sorted(set(term_of.values()))
+    strengths = [min(evidence[term[:-1]] / settings.full_evidence, 1) if "*" in term else 0 for term in terms]
+    frequencies = np.array([[own[term] for term in terms] for own in counts])
+    idf = 1 + np.log(151 / (1 + (frequencies > 0).sum(axis=0).clip(max=np.where(frequencies[:100].any(axis=0), 150, 1))))
+    vectors = np.sqrt(frequencies) * idf * settings.max_emphasis ** np.square(strengths)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    labels = labels_frame(spark, [(number, int(number % 4 == 0)) for number in range(100)])
+    found = sorted(toxicity.toxicity_scores(frame(spark, enumerate(texts)), labels).collect())
+    for row, cosines in zip(found, vectors @ vectors[:100].T, strict=True):
+        nearest = np.argsort(-cosines)[:9]
+        assert [voter.doc_id for voter in row.evidence] == nearest.tolist()
+        assert [voter.similarity for voter in row.evidence] == pytest.approx(cosines[nearest], abs=1e-5)
+
+
+def test_a_copy_finds_its_example_and_unrelated_texts_are_far_from_all(spark):
+    training = [(0, "words that no other example has"), *((number, prose(number, 40)) for number in range(1, 80))]
+    training += [(number, rude(number)) for number in range(80, 100)]
+    labels = labels_frame(spark, [(number, int(number == 0 or number >= 80)) for number in range(100)])
+    documents = frame(spark, [*training, (300, training[0][1].upper()), (301, prose(301, 40)), (302, "quiet garden")])
+    copy, unrelated, foreign = sorted(toxicity.toxicity_scores(documents, labels).where("doc_id >= 300").collect())
+    assert copy.evidence == [(0, True, pytest.approx(1))] and copy.score >= 0.3
+    assert len(unrelated.evidence) == 9 and unrelated.evidence[0].similarity < 0.5 and unrelated.score < 0.3
+    assert not foreign.evidence and foreign.score <= unrelated.score
 
 
 def test_unseen_texts_are_judged_by_their_words_alone(spark):
@@ -61,7 +117,7 @@ def test_a_rare_rude_word_counts_and_every_text_with_a_word_is_searched(spark):
     insults = ["zxqub"] * 36 + ["wrzlk"] * 4 + [""] * 160
     training = [(number, f"{prose(number, 12)} {insult}") for number, insult in enumerate(insults)]
     labels = labels_frame(spark, [(number, int(bool(insult))) for number, insult in enumerate(insults)])
-    documents = frame(spark, [*training, (300, f"{prose(300, 12)} wrzlk"), (301, "quiet words only")])
+    documents = frame(spark, [*training, (300, f"{prose(300, 12)} wrzlk"), (301, f"quiet words only {prose(301, 12)}")])
     rare, plain = sorted(toxicity.toxicity_scores(documents, labels).where("doc_id >= 300").collect())
     assert rare.score >= 0.3 > plain.score and rare.terms == ["wrzlk*"]
     assert {voter.doc_id for voter in rare.evidence[:4]} == {36, 37, 38, 39}
@@ -69,7 +125,7 @@ def test_a_rare_rude_word_counts_and_every_text_with_a_word_is_searched(spark):
 
 
 def test_thousands_of_rude_words_are_all_known(spark):
-    insults = [f"{chr(0x4E00 + number)}zx" for number in range(2100)]
+    insults = [f"{chr(0xAC00 + number)}zx" for number in range(2100)]
     groups = [" ".join(insults[first::30]) for first in range(30)]
     texts = [" ".join(random.Random(n).sample(group.split(), 70)) for n in range(8) for group in groups]
     training = list(enumerate(texts + [prose(number, 10) for number in range(1500)]))
@@ -80,12 +136,20 @@ def test_thousands_of_rude_words_are_all_known(spark):
     assert all(row.score >= 0.3 for row in found)
 
 
-def test_examples_that_share_a_phrase_stay_and_copies_are_merged(spark):
+def test_examples_that_share_a_phrase_stay_apart_and_copies_are_one_family(spark):
     distinct = [(number, f"{prose(500, 9)} {prose(number, 18)}") for number in range(100)]
     copies = [(100, prose(100, 300)), (101, prose(100, 300)), (102, f"{prose(100, 300)} Indeed.")]
     labels = labels_frame(spark, [(number, 0) for number in range(103)])
-    examples = toxicity._examples(frame(spark, distinct + copies), labels, toxicity.Settings().max_examples)
-    assert rows(examples.select("doc_id")) == [(number,) for number in range(101)]
+    read, _ = examples.read_examples(examples.sample_texts(frame(spark, distinct + copies), labels, 1000, 1 << 20))
+    families = dict(zip(read.doc_ids.tolist(), read.families.tolist()))
+    assert families.keys() == {*range(101), 102} and len(set(families.values())) == 101
+    assert families[100] == families[102]
+
+
+def test_the_sample_is_bounded_in_rows_and_in_bytes_even_if_one_id_has_many_texts(spark):
+    documents, labels = frame(spark, [(1, f"{n:0100d}") for n in range(50)]), labels_frame(spark, [(1, 1)])
+    bounds = [(20, 10_000), (20, 750), (20, 99)]
+    assert [len(examples.sample_texts(documents, labels, *bound)) for bound in bounds] == [20, 7, 0]
 
 
 def test_without_labels_or_documents_nothing_is_toxic(spark):
