@@ -78,9 +78,9 @@ def find_leaks(documents: DataFrame, items: DataFrame, criteria: Criteria = Crit
     ``items`` has ``item_id`` and one ``text`` or, failing that, ``question`` and ``answer``. A text's
     question ends at its last question mark; without one, its last quarter counts as the answer. An
     overlap is null if the item lacks that part. Null parts are empty, and repeated items count once. An
-    item of a single word leaks only into a text that has no other, and an empty one into none. Documents are searched whole,
-    however long. Null and empty ones are clean, repeated ones are each reported, and no item is
-    preferred to another. Other columns are ignored, and if either table is empty there are no rows.
+    item of a single word leaks only into a text that has no other, and an empty one into none. Documents
+    are searched whole, however long. Null and empty ones are clean, repeated ones are each reported, and no
+    item is preferred to another. Other columns are ignored, and if either table is empty there are no rows.
     """
     return documents.select("doc_id", F.inline(_leak_column(items, criteria)))
 

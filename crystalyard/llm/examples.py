@@ -24,6 +24,7 @@ SLICE_BYTES = 1 << 19
 # Texts are near copies if this share of their min-hashes agree, which estimates the Jaccard index of their word pairs.
 _COPY_AGREEMENT = 0.8
 _BANDS, _BAND_SIZE = 16, 4
+_SIEVE_SIZE = 1 << 18
 
 
 class WordCounts:
@@ -141,10 +142,14 @@ def stem_evidence(
 
 def places_in(ordered: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """The place of each hash in a sorted array, or -1."""
-    if not len(ordered):
-        return np.full(hashes.shape, -1, np.int32)
-    places = np.searchsorted(ordered, hashes).astype(np.int32)
-    places[ordered.take(places, mode="clip") != hashes] = -1
+    places, is_possible = np.full(hashes.shape, -1, np.int32), np.ones(hashes.shape, bool)
+    if len(ordered) < _SIEVE_SIZE / 4:
+        # Their low bits rule out most hashes, at a fraction of the cost of a search.
+        sieve = np.zeros(_SIEVE_SIZE, bool)
+        sieve[ordered.view(np.int64) & _SIEVE_SIZE - 1] = True
+        is_possible = sieve.take(hashes.view(np.int64) & _SIEVE_SIZE - 1)
+    found = np.searchsorted(ordered, sought := hashes[is_possible])
+    places[is_possible] = np.where(ordered.take(found, mode="clip") == sought, found, -1)
     return places
 
 

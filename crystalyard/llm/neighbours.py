@@ -53,21 +53,26 @@ class BlockMaxIndex:
         self._blocks = list(map(_Block, blocks))
         self.n_skipped = 0
 
-    def nearest(self, queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(self, queries: Vectors, k: int, n_watched: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Per query, the ``k`` vectors with the largest products and these products. Lower numbers win ties.
 
         If fewer vectors share a term with the query, the rest of its row has the number -1 and the product 0.
+        With ``n_watched``, a query's search ends once it is certain that none of that many first vectors is among
+        its best. Its row then has the best so far; all other rows are complete.
         """
         best, products = np.full((queries.size, k), -1), np.zeros((queries.size, k))
         distinct, numbers = np.unique(queries.terms, return_inverse=True)
         owners, weights, first = queries.owners().astype(np.intp), _grained(queries.weights), 0
         for block in self._blocks:
+            if n_watched is not None and first >= n_watched:
+                is_open = ((best >= 0) & (best < n_watched)).any(axis=1).take(owners)
+                owners, weights, numbers = owners[is_open], weights[is_open], numbers[is_open]
+                is_used = np.bincount(numbers, minlength=len(distinct)) > 0
+                distinct, numbers = distinct[is_used], (np.cumsum(is_used) - 1).take(numbers)
             lists = block.lists_of(distinct).take(numbers)
             asked = np.flatnonzero(lists >= 0)
             own, lists, shared = owners.take(asked), lists.take(asked), weights.take(asked)
-            by_maxima = np.bincount(own, shared * block.maxima.take(lists), queries.size)
-            by_length = np.sqrt(np.bincount(own, shared**2, queries.size)) * block.longest
-            is_due = np.minimum(by_maxima, by_length) > products[:, -1]
+            is_due = block.bounds(queries.size, own, lists, shared) > products[:, -1]
             due, asked = np.flatnonzero(is_due), np.flatnonzero(is_due.take(own))
             self.n_skipped += queries.size - len(due)
             if len(due):
@@ -84,8 +89,8 @@ class _Block:
         self.size, by_term = vectors.size, np.argsort(vectors.terms, kind="stable")
         owners, weights = vectors.owners()[by_term], _grained(vectors.weights[by_term]).astype(np.float32)
         self._terms, starts, sizes = np.unique(vectors.terms[by_term], return_index=True, return_counts=True)
-        self.maxima = np.maximum.reduceat(weights, starts)
-        self.longest = np.sqrt(np.bincount(owners, weights.astype(float) ** 2).max(initial=0)) + _GRAIN
+        self._maxima = np.maximum.reduceat(weights, starts)
+        self._longest = np.sqrt(np.bincount(owners, weights.astype(float) ** 2).max(initial=0)) + _GRAIN
 
         is_dense = sizes > max(_DENSE_SHARE * self.size, 1)
         self._rows = np.where(is_dense, np.cumsum(is_dense) - 1, -1).astype(np.int32)
@@ -101,8 +106,13 @@ class _Block:
         places = np.searchsorted(self._terms, terms)
         return np.where(self._terms.take(places, mode="clip") == terms, places, -1)
 
+    def bounds(self, n_queries: int, owners: np.ndarray, lists: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The most that each query's product with any of the vectors can be. Queries come term by term."""
+        by_maxima = np.bincount(owners, weights * self._maxima.take(lists), n_queries)
+        return np.minimum(by_maxima, np.sqrt(np.bincount(owners, weights**2, n_queries)) * self._longest)
+
     def scores(self, n_queries: int, owners: np.ndarray, lists: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """The product of every query with every vector. Queries come term by term."""
+        """The product of every query with every vector."""
         rows, frequent = self._rows.take(lists), np.zeros((n_queries, len(self._dense) + 1))
         frequent[owners, rows] = weights
         scores = frequent[:, :-1] @ self._dense.astype(float)

@@ -100,13 +100,16 @@ def toxicity_predictions(spark: SparkSession, data_dir: str, threshold: float =
     """Per document: its toxicity score and verdict. The labels of a ``held_out`` quarter are left for evaluation."""
     held_out = F.expr("crc32(string(doc_id)) % 4 <=> 2")
     labels = read_table(spark, data_dir, "labels").where(~held_out)
-    return toxicity.toxicity_scores(read_table(spark, data_dir, "documents"), labels).select(
+    documents, settings = read_table(spark, data_dir, "documents"), toxicity.Settings(acquit_early=True)
+    accusers = F.filter("evidence", lambda neighbour: neighbour.toxic)
+    return toxicity.toxicity_scores(documents, labels, settings).select(
         "doc_id",
         held_out.alias("held_out"),
         "score",
         (F.col("score") >= threshold).cast("int").alias("predicted"),
         F.array_join("terms", " ").alias("terms"),
-        F.get("evidence", 0).similarity.alias("nearest_similarity"),
+        F.size(accusers).alias("n_toxic_neighbours"),
+        F.get(accusers, 0).similarity.alias("toxic_similarity"),
     )
 
 

@@ -120,9 +120,9 @@ def find_secrets(documents: DataFrame, model: RandomnessModel) -> DataFrame:
     Places count code points from 0, and ``end`` is exclusive. An ``assign`` span begins at its
     keyword, and ``value_start`` at the secret itself. Spans of different kinds may overlap, but the
     model does not report again what a pattern found, and it leaves the paths of URLs alone, though not their
-    queries or logins. A null or empty text has no spans. Each text is
-    scanned whole within its row, in time close to linear, so repeated rows get equal spans. A column
-    that is already named ``secrets`` is replaced, and an empty table stays empty.
+    queries or logins. A null or empty text has no spans. Each text is scanned whole within its row, in time
+    close to linear, so repeated rows get equal spans. A column that is already named ``secrets`` is replaced,
+    and an empty table stays empty.
     """
     return documents.withColumn("secrets", once(F.expr(let(body=TEXT, result=_spans(model)))))
 

@@ -37,6 +37,7 @@ from crystalyard.llm.neighbours import BLOCK_SIZE, BlockMaxIndex, Vectors
 from crystalyard.llm.workers import bounds_of, ship_package, slices, text_function
 
 _FOLDS = 5
+_LANDMARKS = 256
 _QUERIES_AT_ONCE = 256
 _VERDICT = """struct<score: double, terms: array<string>,
     evidence: array<struct<doc_id: long, toxic: boolean, similarity: double>>>"""
@@ -50,6 +51,10 @@ class Settings:
     For ``min_lift`` see ``stem_evidence``. A stem's emphasis is ``max_emphasis`` to the power of its lift, and that
     power shrinks with a G statistic below ``full_evidence``. A neighbour's vote weighs its cosine to the power
     ``sharpness``, against a standing vote for "not toxic" that weighs ``doubt``.
+
+    A text is *acquitted* once enough clean examples are closer to it than the closest toxic one, for then its vote
+    is 0 whichever are the closest. ``acquit_early`` ends its search there. That changes no score, but the evidence
+    of such a text is then that proof, and need not be its nearest examples.
     """
 
     max_examples: int = 20_000
@@ -60,6 +65,7 @@ class Settings:
     neighbours: int = 9
     sharpness: float = 8.0
     doubt: float = 0.25
+    acquit_early: bool = False
 
 
 def toxicity_scores(documents: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -129,9 +135,11 @@ class Electorate:
         sureness = np.minimum(self._evidence / settings.full_evidence, 1) * np.append(model.lifts[panel], 0)
         self._emphasis = settings.max_emphasis**sureness
         self._scales = model.idf * np.append(np.ones(len(examples.vocabulary)), self._emphasis)
-        self._voters = _by_likeness(model, np.flatnonzero(model.panels[panel]))
+        blocks = _blocks_of(model, model.panels[panel])
+        self._voters = np.concatenate([np.empty(0, np.int64), *blocks])
+        self._n_watched = int(examples.toxic[self._voters].sum()) if settings.acquit_early else None
         self._terms_of_words, _ = self._terms(np.arange(len(examples.vocabulary)), model.stems_of)
-        self._index = BlockMaxIndex(map(self._example_vectors, _cut(self._voters, BLOCK_SIZE)))
+        self._index = BlockMaxIndex(map(self._example_vectors, blocks))
 
     def judge(self, texts: Sequence[str]) -> tuple[np.ndarray, list[list[str]], list[list[tuple]]]:
         """Per text: the toxic share of the weighted vote, its most emphasized terms, and its neighbours."""
@@ -153,7 +161,7 @@ class Electorate:
     def _vote(self, n_texts: int, vectors_of: Callable[[np.ndarray], Vectors]) -> tuple[np.ndarray, list[list[tuple]]]:
         examples, settings, votes, evidence = self._model.examples, self._model.settings, [], []
         for some in _cut(np.arange(n_texts), _QUERIES_AT_ONCE):
-            for found, products in zip(*self._index.nearest(vectors_of(some), settings.neighbours)):
+            for found, products in zip(*self._index.nearest(vectors_of(some), settings.neighbours, self._n_watched)):
                 voters, cosines = self._voters[found[found >= 0]], products[found >= 0].clip(max=1).tolist()
                 toxic, weights = examples.toxic[voters].tolist(), [cosine**settings.sharpness for cosine in cosines]
                 votes.append(math.sumprod(weights, toxic) / (sum(weights) + settings.doubt))
@@ -184,15 +192,24 @@ class Electorate:
         return Vectors(bounds, terms, weights / np.sqrt(np.bincount(owners, weights**2))[owners])
 
 
-def _by_likeness(model: Model, voters: np.ndarray) -> np.ndarray:
-    """Toxic examples first, so that a toxic text can skip all others, then by commonest word: by language."""
-    bounds, words, counts = model.examples.counts
+def _blocks_of(model: Model, panel: np.ndarray) -> list[np.ndarray]:
+    """The examples of each block of the index.
+
+    Toxic ones come first, so that a toxic text can skip most others. The longest clean ones follow, because they
+    are close to most clean texts. The rest go by their commonest word, which tells the language, and by length.
+    """
+    (bounds, words, counts), toxic = model.examples.counts, model.examples.toxic
 
-    def commonest(own: slice) -> int:
+    def commonest(example: int) -> int:
+        own = slice(bounds[example], bounds[example + 1])
         return words[own][(counts[own] / model.idf[words[own]]).argmax()] if own.stop > own.start else -1
 
-    languages = [commonest(slice(bounds[voter], bounds[voter + 1])) for voter in voters]
-    return voters[np.lexsort((-np.diff(bounds)[voters], languages, ~model.examples.toxic[voters]))]
+    def by_language(examples: np.ndarray) -> Iterator[np.ndarray]:
+        return _cut(np.array(sorted(examples, key=commonest), np.int64), BLOCK_SIZE)
+
+    longest_first = np.argsort(-np.diff(bounds), kind="stable")
+    bad, clean = (longest_first[(panel & side)[longest_first]] for side in (toxic, ~toxic))
+    return [*by_language(bad), *by_language(clean[:_LANDMARKS]), *by_language(clean[_LANDMARKS:])]
 
 
 def _without_overlaps(evidence: np.ndarray, stems_of: np.ndarray) -> np.ndarray:

@@ -71,7 +71,7 @@ def test_neighbours_and_cosines_are_those_of_dense_vectors_made_from_the_texts(s
     terms = sorted(set(term_of.values()))
     strengths = [min(evidence[term[:-1]] / settings.full_evidence, 1) if "*" in term else 0 for term in terms]
     frequencies = np.array([[own[term] for term in terms] for own in counts])
-    idf = 1 + np.log(151 / (1 + (frequencies > 0).sum(axis=0).clip(max=np.where(frequencies[:100].any(axis=0), 150, 1))))
+    idf = 1 + np.log(151 / (1 + np.where(frequencies[:100].any(axis=0), (frequencies > 0).sum(axis=0), 1)))
     vectors = np.sqrt(frequencies) * idf * settings.max_emphasis ** np.square(strengths)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
 
@@ -83,6 +83,21 @@ def test_neighbours_and_cosines_are_those_of_dense_vectors_made_from_the_texts(s
         assert [voter.similarity for voter in row.evidence] == pytest.approx(cosines[nearest], abs=1e-5)
 
 
+def test_acquitting_early_spares_work_and_changes_no_vote_and_no_accused_texts_evidence(monkeypatch):
+    monkeypatch.setattr(toxicity, "BLOCK_SIZE", 64)
+    texts, labels = dict(shared_rows("documents", "doc_id", "text")), shared_rows("labels", "doc_id", "toxic")
+    labelled = [{"doc_id": n, "text": texts[n], "toxic": bool(bad)} for n, bad in labels]
+
+    def judged(**options) -> tuple:
+        sample, settings = pa.Table.from_pylist(labelled), toxicity.Settings(**options)
+        model = toxicity.Model.fit(sample, settings, lambda words, stems: np.ones(len(words) + len(stems) + 1))
+        return model.all_voters.judge(list(texts.values()))
+
+    (votes, _, evidence), (early_votes, _, early_evidence) = judged(), judged(acquit_early=True)
+    assert votes.tolist() == early_votes.tolist() and evidence != early_evidence
+    assert all(whole == early for vote, whole, early in zip(votes, evidence, early_evidence) if vote > 0)
+
+
 def test_a_copy_finds_its_example_and_unrelated_texts_are_far_from_all(spark):
     training = [(0, "words that no other example has"), *((number, prose(number, 40)) for number in range(1, 80))]
     training += [(number, rude(number)) for number in range(80, 100)]
