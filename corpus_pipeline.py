@@ -17,22 +17,39 @@ from crystalyard.session import spill
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the standard policy rejects, which includes null and empty texts. Repeated rows share a verdict."""
+    """Drop what the standard policy rejects, which includes null and empty texts.
+
+    Long texts are measured whole, and a measurement right at a limit passes. Repeated rows share a verdict.
+    Other columns pass through, whatever their names and nulls. An empty table stays empty.
+    """
     return quality.keep_passing(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each SimHash group, that with the smallest ``doc_id``. Null and empty texts are one group."""
+    """Keep one row of each SimHash group, that with the smallest ``doc_id``.
+
+    Null and empty texts are one group, and long ones are hashed whole. Of repeated or tied rows just one stays.
+    Other columns pass through, whatever their names and nulls. An empty table stays empty.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds an item of ``benchmark``, anywhere in its text. Null and empty texts stay."""
+    """Drop every row that holds an item of ``benchmark``, anywhere in its text, however long.
+
+    Null and empty texts stay. Repeated rows share a verdict, and it does not matter which of several items leaked.
+    Other columns pass through, whatever their names and nulls. An empty table stays empty.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials and keep every row. Only texts with a secret change, and their ``n_chars`` with them."""
+    """Mask credentials and keep every row. Only texts with a secret change, and their ``n_chars`` with them.
+
+    Null and empty texts stay as they are, and long ones are scanned whole. Overlapping secrets get one mask, and
+    repeated rows are masked alike. Other columns pass through, whatever their names and nulls. An empty table
+    stays empty.
+    """
     model = secret_scan.train_randomness_model(secret_scan.labelled_samples(docs))
     masked = secret_scan.mask_secrets(boxed(docs, text=F.col("text")), model)
     row = F.col("row").withField("text", F.col("text"))
@@ -43,7 +60,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's ids and the end id 1 in sequences of 4,096 tokens; long texts are cut, null ones are empty."""
+    """Place every row's ids and the end id 1 in sequences of 4,096 tokens.
+
+    Longer texts are cut into pieces, and a null or empty one is just the end id. Repeated rows and null IDs are each
+    placed, and pieces of equal length in a repeatable order. Other columns are ignored. An empty table gives no pieces.
+    """
     return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=1)
 
 
