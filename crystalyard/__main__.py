@@ -50,6 +50,12 @@ _OPTIONS = {
     "held_out_suffix": {"help": "IDs that end in it are kept out of training"},
     "last_month": {"type": date.fromisoformat, "help": "a day of the last month to harvest"},
     "training_end": {"type": _instant, "help": "an ISO time, in UTC unless it says otherwise"},
+    "scanner": {
+        "dest": "scanner",
+        "action": "store_const",
+        "const": QUOTE_AWARE,
+        "help": "read tabs and line breaks within the quotes of a property as data",
+    },
     "tables": {"nargs": "+", "help": "the tables of search answers to read"},
     "length_limit": {"type": float, "help": "the share by which cell lengths may differ"},
     "angle_limit": {"type": float, "help": "the degrees by which cell angles may differ"},
@@ -77,8 +83,7 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument("--interval", help="keep running, with a batch every '5 minutes' or so")
                 command.add_argument("--max-bytes", type=int, help="the most that a batch reads from a table")
             elif keyword.name == "scanner":
-                quoted = "read tabs and line breaks within the quotes of a property as data"
-                command.add_argument("--quote-aware", dest="scanner", action="store_const", const=QUOTE_AWARE, help=quoted)
+                command.add_argument("--quote-aware", **_OPTIONS["scanner"])
             else:
                 flag = "--" + keyword.name.replace("_", "-")
                 command.add_argument(flag, required=keyword.default is keyword.empty, **_OPTIONS[keyword.name])

@@ -72,16 +72,17 @@ def forgiving_ids(body: str) -> Column:
         WHEN contains(piece, '&') THEN {_decoded(f"IF(k < size(pieces) - 1, piece, {unfinished})")}
         ELSE piece
     END"""
+    rest = f"regexp_extract(`{body}`, {literal(_FROM_FIRST_IDNUMS)}, 2)"
     number = rf"(?<![^{_SPACE}])[0-9]++"
     ids, ends_in_id = literal(rf"{number}(?![^{_SPACE}])"), literal(rf"{number}\z")
     return F.expr(
         let(
-            pieces=f"regexp_extract_all(regexp_extract(`{body}`, {literal(_FROM_FIRST_IDNUMS)}, 2), {literal(_PIECE)}, 0)",
+            pieces=f"regexp_extract_all({rest}, {literal(_PIECE)}, 0)",
             walk=f"""aggregate(pieces, struct(1 AS depth, 0 AS n), (so_far, piece) ->
                 IF(so_far.depth > 0, struct(so_far.depth + {step} AS depth, so_far.n + 1 AS n), so_far))""",
             inside=f"array_join(transform(slice(pieces, 1, walk.n), (piece, k) -> {text}), '')",
-            result=f"""struct(
-                regexp_extract_all(inside, {ids}, 0) AS ids, walk.depth > 0 AND inside RLIKE {ends_in_id} AS maybe_cut)""",
+            result=f"""struct(regexp_extract_all(inside, {ids}, 0) AS ids,
+                walk.depth > 0 AND inside RLIKE {ends_in_id} AS maybe_cut)""",
         )
     )
 
@@ -91,7 +92,7 @@ def _decoded(text: str) -> str:
     digits = "regexp_extract(part, '^&#x?0*([0-9A-Fa-f]{1,7});$', 1)"
     character = let(
         code=f"try_cast(IF(startswith(part, '&#x'), conv({digits}, 16, 10), {digits}) AS INT)",
-        result=f"CASE WHEN code >= 48 AND code <= 57 THEN char(code) WHEN code IN {_SPACE_CODES} THEN ' ' ELSE part END",
+        result=f"IF(code >= 48 AND code <= 57, char(code), IF(code IN {_SPACE_CODES}, ' ', part))",
     )
     parts = f"regexp_extract_all({text}, {literal(f'{_CHARACTER_REFERENCE}|[^&]++|&')}, 0)"
     return f"array_join(transform({parts}, part -> {character}), '')"

@@ -37,12 +37,12 @@ class Searches:
         """Read the landed answers."""
         ids = F.when(F.col("outcome") == "ok", search_xml.valid_tokens("text")).alias("ids")
         lineage = ["response_id", "run_id", *SEARCH_KEY]
-        read = searches.select(*lineage, search_outcome().alias("outcome"), search_xml.idnums_text("body").alias("text"))
+        read = searches.withColumns({"outcome": search_outcome(), "text": search_xml.idnums_text("body")})
         return cls(checkpoint(read.dropDuplicates(["response_id"]).select(*lineage, "outcome", ids)))
 
     def hits(self) -> DataFrame:
-        """One row per listed ``id``, with its search."""
-        return self.answers.selectExpr(*SEARCH_KEY, "explode(ids) AS id")
+        """One row per listed ``id``."""
+        return self.answers.selectExpr("explode(ids) AS id")
 
     def unused(self) -> DataFrame:
         """The answers that list no ID, with the ``problem``."""
@@ -137,7 +137,7 @@ def deciding_downloads(downloads: DataFrame, wanted: Counted) -> DataFrame:
 
 
 def unused_responses(searches: DataFrame, chunks: DataFrame, downloads: DataFrame) -> DataFrame:
-    """What the three ``unused`` methods list, straight from landed responses and with their copies. Works on streams."""
+    """What the three ``unused`` methods list, straight from landed responses, copies included. Works on streams."""
     return (
         Searches(searches.withColumn("outcome", search_outcome()))
         .unused()

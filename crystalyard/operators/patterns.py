@@ -13,7 +13,7 @@ from crystalyard.functions.paths import artifact_path, run_folder
 from crystalyard.functions.pattern_settings import parse_overrides, refused_key, resolve_settings
 from crystalyard.functions.payloads import payload
 from crystalyard.functions.sql_text import once
-from crystalyard.operators.artifacts import ARRIVAL_ORDER, deciding_attempts
+from crystalyard.operators.artifacts import deciding_attempts
 from crystalyard.operators.skew import lookup
 
 REQUEST_KEY = ["run_id", "id", "kind"]

@@ -60,12 +60,13 @@ def phases(
 
 
 def _point(length_limit: float, angle_limit: float) -> Column:
-    """With s the share and m the margin, ``b - a <= s b + m`` is the same as ``(b + m/s) / (a + m/s) <= 1 / (1 - s)``."""
+    """With share s and margin m, ``b - a <= s b + m`` is the same as ``(b + m/s) / (a + m/s) <= 1 / (1 - s)``."""
 
     def scaled(length: Column) -> Column:
         return F.ln(length + MARGIN / length_limit) / -math.log1p(-length_limit) if length_limit else length / MARGIN
 
-    return F.array(*(scaled(F.col(name)) for name in LENGTHS), *(F.col(name) / (angle_limit + MARGIN) for name in ANGLES))
+    angles = (F.col(name) / (angle_limit + MARGIN) for name in ANGLES)
+    return F.array(*(scaled(F.col(name)) for name in LENGTHS), *angles)
 
 
 def _summary() -> list[Column]:
@@ -87,7 +88,8 @@ def _neighbours(boxes: DataFrame) -> DataFrame:
     steps = F.lit([list(step) for step in product((-1.0, 0.0, 1.0), repeat=3)])
 
     def around(corner: Column) -> Column:
-        return F.explode(F.array_distinct(F.transform(steps, lambda step: F.zip_with(corner, step, lambda a, b: a + b))))
+        moved = F.transform(steps, lambda step: F.zip_with(corner, step, lambda a, b: a + b))
+        return F.explode(F.array_distinct(moved))
 
     lengths, angles = F.slice("box.corner", 1, 3), F.slice("box.corner", 4, 3)
     of_kind = boxes.select("*", *(f"box.{name}" for name in KIND))
@@ -104,8 +106,8 @@ def _links(points: DataFrame, boxes: DataFrame, block_size: int) -> DataFrame:
     facing = salted_lookup(points.select("box", "point").distinct(), _neighbours(boxes), ["box"], "inner")
     off_centre = """aggregate(transform(point, (value, axis) -> abs(2 * value - other_low[axis] - other_high[axis])),
         0D, (total, gap) -> total + gap * gap) AS off_centre"""
-    facing = facing.where(_reaches("point", "point")).selectExpr("name AS box", "other_name AS other", "point", off_centre)
-    facing = spill(facing)
+    facing = facing.where(_reaches("point", "point"))
+    facing = spill(facing.selectExpr("name AS box", "other_name AS other", "point", off_centre))
 
     # The two points that lie nearest to each other's boxes nearly always settle a pair.
     scouts = facing.groupBy(_PAIR).agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crystalyard.functions import search_xml
@@ -62,10 +62,10 @@ def matching_entries(catalog: DataFrame, anions: Sequence[str], element_counts:
     )
 
 
-def answers_to(searches: DataFrame, anions: Sequence[str], element_counts: Sequence[int]) -> DataFrame:
-    """The landed answers to one run's searches, whichever run asked."""
+def is_search_for(anions: Sequence[str], element_counts: Sequence[int]) -> Column:
+    """Whether a landed answer is to one of a run's searches, whichever run asked."""
     _check_search(anions, element_counts)
-    return searches.where(F.col("anion").isin(*anions) & F.col("num_elements").isin(*element_counts))
+    return F.col("anion").isin(*anions) & F.col("num_elements").isin(*element_counts)
 
 
 def hit_lists(searches: DataFrame) -> DataFrame:

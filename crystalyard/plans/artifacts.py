@@ -16,7 +16,12 @@ from crystalyard.operators.skew import counted, lookup
 from crystalyard.plans.worklists import pattern_requests
 from crystalyard.session import checkpoint, side_by_side, spill
 from crystalyard.sources import files
-from crystalyard.sources.artifact_folder import LISTING_SCHEMA, list_artifact_folder, with_payloads, write_artifact_folder
+from crystalyard.sources.artifact_folder import (
+    LISTING_SCHEMA,
+    list_artifact_folder,
+    with_payloads,
+    write_artifact_folder,
+)
 from crystalyard.sources.artifact_store import ArtifactStore
 from crystalyard.sources.key_index import Probe
 from crystalyard.sources.landed import Landed

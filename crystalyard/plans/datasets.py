@@ -125,7 +125,7 @@ def find_ids(hits: DataFrame, ledger_lines: DataFrame) -> Counted:
 def save_harvested_dataset(
     found: Counted, entries: DataFrame, path: str, wanted: Sequence[Property] = STANDARD_PROPERTIES
 ) -> DataFrame:
-    """Write the rows of the checkpointed ``dataset_entries`` unless nothing is pending, and return them as read back."""
+    """Write the rows of the checkpointed ``dataset_entries`` unless nothing is pending, and read them back."""
     if not found.metrics["n_pending"]:
         return _nothing_pending(entries.sparkSession, path, wanted)
     layout = dataset_layout(wanted)

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import count
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from crystalyard.functions.tsv import (
 from crystalyard.operators import artifacts, datasets, patterns, worklist
 from crystalyard.operators.decoding import Chunks, Downloads, Searches
 from crystalyard.operators.properties import null_properties
-from crystalyard.operators.search import answers_to, search_hits
+from crystalyard.operators.search import is_search_for, search_hits
 from crystalyard.operators.skew import Counted, counted, lookup
 from crystalyard.plans.artifacts import ALL_KINDS
 from crystalyard.plans.datasets import HARVEST_FILE, find_ids, save_harvested_dataset
@@ -62,9 +63,9 @@ class Command:
         """Where the run saves its dataset, relative to the base folder."""
         return search_dataset_path(self.anions, self.element_counts) if self._is_limited else HARVEST_FILE
 
-    def own_searches(self, searches: DataFrame) -> DataFrame:
-        """Those of some answers or hits that belong to the searches that the run sends."""
-        return answers_to(searches, self.anions, self.element_counts) if self._is_limited else searches
+    def sends(self) -> Column:
+        """Whether a landed answer is to a search that the run sends."""
+        return is_search_for(self.anions, self.element_counts) if self._is_limited else F.lit(True)
 
     @property
     def _is_limited(self) -> bool:
@@ -99,7 +100,7 @@ class Harvest:
         source: str = "harvest",
     ):
         self._landed, self._output, self._source = landed, output, source
-        searches = reduce(DataFrame.union, (command.own_searches(landed.searches) for command in commands))
+        searches = landed.searches.where(reduce(or_, (command.sends() for command in commands)))
         wanted = list(dict.fromkeys(one for command in commands for one in command.wanted))
         if len({one.column for one in wanted}) < len(wanted):
             raise ValueError("the commands must agree on the type of each property")
@@ -113,7 +114,7 @@ class Harvest:
 
     def find(self, command: Command) -> Counted:
         """The ``found_ids`` of a command, by the ledger as it is now."""
-        return find_ids(command.own_searches(self._searches.hits()), self.ledger.lines())
+        return find_ids(self._searches_of(command).hits(), self.ledger.lines())
 
     def run(self, command: Command, found: Counted, own: Workspace, dataset_path: str) -> DataFrame:
         """Save what came for the pending IDs, with patterns and reports in ``own``. Returns the run's dataset.
@@ -136,7 +137,7 @@ class Harvest:
             params = _resolve_params(own, command.kinds, command.image_overrides, command.xy_overrides)
             downloads = Downloads.decode(self._landed.downloads.where(F.col("kind").isin(list(params))), pending)
             files = _with_params(downloads.files(), params).withColumn("source", F.lit(self._source))
-            unused = self._searches.unused().union(self._chunks.unused()).union(downloads.unused())
+            unused = self._searches_of(command).unused().union(self._chunks.unused()).union(downloads.unused())
             side_by_side(spark, lambda: self._store(files, own), lambda: own.report("unused_responses", unused))
 
         dataset, _ = side_by_side(spark, save_rows, save_files)
@@ -144,6 +145,9 @@ class Harvest:
             self.ledger.append(self._output.artifacts().structure_ids(among=pending.rows))
         return dataset
 
+    def _searches_of(self, command: Command) -> Searches:
+        return Searches(self._searches.answers.where(command.sends()))
+
     def _store(self, files: DataFrame, own: Workspace) -> None:
         if own.folder != self._output.folder:
             own.artifacts().upsert(files.where("kind != 'cif'"), files, Downloads.ORIGIN)

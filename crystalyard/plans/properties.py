@@ -6,7 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crystalyard.functions.tsv import CELL_VOLUME, PLAIN, SPACE_GROUP, STANDARD_PROPERTIES, TEMPERATURE, Property, Scanner
+from crystalyard.functions.tsv import (
+    CELL_VOLUME,
+    PLAIN,
+    SPACE_GROUP,
+    STANDARD_PROPERTIES,
+    TEMPERATURE,
+    Property,
+    Scanner,
+)
 from crystalyard.operators import estimates, properties, property_checks
 from crystalyard.operators.formulas import per_spelling, with_reduced_formula
 from crystalyard.sources.landed import SCHEMAS, Landed

@@ -36,7 +36,8 @@ def pattern_reruns(spark: SparkSession, data_dir: str, *, workspace: str | None
     requests = spill(lookup(answered, landed.runs.select("run_id", "started_at"), ["run_id"], "inner"))
 
     def apply_months() -> None:
-        successes = requests.where("outcome = 'ok'").withColumns({"month": utc_month("started_at"), "path": artifact_path()})
+        successes = requests.where("outcome = 'ok'")
+        successes = successes.withColumns({"month": utc_month("started_at"), "path": artifact_path()})
         last = counted(newest(successes, [*ARTIFACT_KEY, "month"], _RUN_ORDER), months=F.collect_set("month"))
         # Bytes have no month, so one pass over the downloads fetches them for all.
         store.payloads.add(last, artifacts.deliveries(downloads.where(F.col("kind").isin(*PATTERN_KINDS))))
@@ -51,13 +52,16 @@ def pattern_reruns(spark: SparkSession, data_dir: str, *, workspace: str | None
         lambda: output.report("refused_overrides", refused.select("run_id", "kind", "refused_key")),
         lambda: output.report("failed_requests", failed),
     )
+    return _states(requests, store.manifest(PATTERN_KINDS))
 
-    was_delivered = F.bool_or(F.col("outcome") == "ok").alias("delivered")
-    settings = newest(requests.select(*ARTIFACT_KEY, "params", "outcome", *_RUN_ORDER), [*ARTIFACT_KEY, "params"], _RUN_ORDER, was_delivered)
+
+def _states(requests: DataFrame, stored: DataFrame) -> DataFrame:
+    asked = requests.select(*ARTIFACT_KEY, "params", "outcome", *_RUN_ORDER)
+    settings = newest(asked, [*ARTIFACT_KEY, "params"], _RUN_ORDER, F.expr("bool_or(outcome = 'ok') AS delivered"))
     wanted = newest(settings, ARTIFACT_KEY, _RUN_ORDER, F.count_if("delivered").alias("n_settings"))
-    state = "CASE WHEN sha256 IS NULL THEN 'missing' WHEN params = wanted_params THEN 'current' ELSE 'stale' END AS state"
+    state = "IF(sha256 IS NULL, 'missing', IF(params = wanted_params, 'current', 'stale')) AS state"
     return (
         wanted.selectExpr(*ARTIFACT_KEY, "n_settings", "params AS wanted_params")
-        .join(store.manifest(PATTERN_KINDS), ARTIFACT_KEY, "left")
+        .join(stored, ARTIFACT_KEY, "left")
         .selectExpr(*ARTIFACT_KEY, "run_id", "params", "sha256", "n_settings", "wanted_params", state)
     )

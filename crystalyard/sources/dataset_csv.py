@@ -186,8 +186,8 @@ def _history_of(path: str) -> tuple[str, str]:
 
 def _waiting_successors(spark: SparkSession, path: str) -> list[str]:
     history, name = _history_of(path)
-    drafts = sorted(draft for draft in files.names_in(spark, history) if draft.partition("-")[2] == name + _SUCCESSOR)
-    folders = (posixpath.join(history, draft) for draft in drafts)
+    drafts = sorted(files.names_in(spark, history, suffix=_SUCCESSOR))
+    folders = (posixpath.join(history, draft) for draft in drafts if draft.partition("-")[2] == name + _SUCCESSOR)
     return [folder for folder in folders if files.exists(spark, posixpath.join(folder, _COMPLETE))]
 
 

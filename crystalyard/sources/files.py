@@ -43,9 +43,9 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def names_in(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
-    """The names directly within a folder that start with ``prefix``; none if the folder is missing."""
-    file_system, pattern = _resolve(spark, verbatim(posixpath.join(folder, prefix)) + "*")
+def names_in(spark: SparkSession, folder: str, prefix: str = "", suffix: str = "") -> list[str]:
+    """The names directly within a folder that have this ``prefix`` and ``suffix``; none if the folder is missing."""
+    file_system, pattern = _resolve(spark, verbatim(posixpath.join(folder, prefix)) + "*" + verbatim(suffix))
     return [status.getPath().getName() for status in file_system.globStatus(pattern) or ()]
 
 

@@ -55,7 +55,7 @@ class Ledger:
         return rows.join(self.ids().withColumn(name, F.lit(True)), "id", "left").fillna({name: False})
 
     def unrecorded(self, rows: DataFrame) -> DataFrame:
-        """The rows whose ``id`` is not recorded now. For a small batch the ledger is neither shuffled nor read whole."""
+        """The rows whose ``id`` is not recorded now. A small batch neither shuffles the ledger nor reads it all."""
         probe = Probe(rows, ["id"])
         entries = self.versions.near(probe, lambda folders: ledger_entries(read_ledger_lines(self.spark, *folders)))
         return probe.absent_from(entries)

@@ -95,7 +95,7 @@ class SavedDataset:
         with self.versions.create(covers_from=None if any(left_alone) else 0) as folder:
             placed.write.partitionBy(BUCKET).parquet(folder)
             filled = {int(name.partition("=")[2]) for name in files.names_in(self.spark, folder, prefix=BUCKET)}
-            versions = [posixpath.basename(folder) if bucket in filled else old for bucket, old in enumerate(left_alone)]
+            versions = [posixpath.basename(folder) if n in filled else old for n, old in enumerate(left_alone)]
             # Hash buckets are of nearly equal size, so those just written tell the size of the whole.
             n_ids = observation.get["n_ids"] * n_buckets // len(written)
             files.write_bytes(self.spark, posixpath.join(folder, _LAYOUT), json.dumps([versions, n_ids]).encode())

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from crystalyard.operators import artifacts
 from crystalyard.operators.decoding import unused_responses
 from crystalyard.operators.formulas import drop_invalid_formulas
-from crystalyard.operators.skew import counted
 from crystalyard.plans.datasets import DEFAULT_ANIONS, DEFAULT_ELEMENT_COUNTS, HARVEST_FILE, reduced_pending_entries
 from crystalyard.plans.harvests import Command, Harvest
 from crystalyard.sources import files
@@ -72,17 +71,18 @@ def mixed_mode_harvest(
     listed = reduce(DataFrame.union, (sitting.work_list.load(_WORK_LIST) for sitting in sittings))
     pending = listed.groupBy("id").agg(F.count("*").cast("int").alias("n_sittings"))
     stored = output.artifacts().manifest(["cif"]).select("id", _sitting_number("cif_sitting"), "sha256")
-    saved = output.dataset().entries().select("id", _sitting_number("dataset_sitting"), "collection_code", "reduced_formula")
+    entries = output.dataset().entries()
+    saved = entries.select("id", _sitting_number("dataset_sitting"), "collection_code", "reduced_formula")
     return ledger.mark(pending.join(stored, "id", "left"), "in_ledger").join(saved, "id", "left")
 
 
 def _batch_run(landed: Landed, sitting: _Sitting) -> None:
     command = Command(kinds=["cif"], needs_formula=True)
     harvest = Harvest(landed, sitting.shared, [command], source=sitting.source)
+    found = harvest.find(command)
+    # After a stop the ledger may have grown already, so the first attempt's list is the one that counts.
     if not sitting.work_list.exists():
-        sitting.work_list.save(harvest.find(command).rows.where("pending"))
-    found = sitting.work_list.load(_WORK_LIST).join(harvest.ledger.ids(), "id", "left_anti")
-    found = counted(found.withColumn("pending", F.lit(True)), weighed=["id"], n_pending=F.count("*"))
+        sitting.work_list.save(found.rows.where("pending"))
     harvest.run(command, found, sitting.own, sitting.own.path(HARVEST_FILE))
 
 
@@ -98,13 +98,12 @@ def _streaming_run(landed: Landed, pace: Pace, sitting: _Sitting) -> None:
         wanted = latest.rows.join(table.load(near=latest), "id", "left_semi")
         store.upsert(wanted.withColumn("source", F.lit(sitting.source)), delivered)
 
-    def report(unused: DataFrame, batch: int) -> None:
-        sitting.own.keyed_table("reports/unused_responses", _PROBLEMS, ["kind", "response_id"]).upsert(unused.distinct())
-
+    report = sitting.own.keyed_table("reports/unused_responses", _PROBLEMS, ["kind", "response_id"])
     streams = [landed.stream(f"{name}_responses", pace.max_bytes) for name in ("search", "property", "artifact")]
     structures = artifacts.deliveries(artifacts.with_places(streams[-1]).where("kind = 'cif'"))
     run_stream("structures", structures, store_structures, sitting.own, pace)
-    run_stream("unused_responses", unused_responses(*streams), report, sitting.own, pace)
+    unused = unused_responses(*streams)
+    run_stream("unused_responses", unused, lambda some, batch: report.upsert(some.distinct()), sitting.own, pace)
     shared.ledger().record(store.structure_ids(among=pending))
 
 

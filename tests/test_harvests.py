@@ -53,7 +53,8 @@ def test_a_harvest_scans_each_response_table_once_and_runs_no_job_to_test_for_ro
     monkeypatch.setattr(Landed, "table", counting_table)
     for action in ("isEmpty", "count", "first"):
         monkeypatch.setattr(type(spark.range(1)), action, None)
-    assert len(rows(harvests.full_harvest(spark, folder))) == 2 and len(rows(datasets.build_dataset(spark, folder))) == 1
+    assert len(rows(harvests.full_harvest(spark, folder))) == 2
+    assert len(rows(datasets.build_dataset(spark, folder))) == 1
     assert [counter.value for counter in n_read.values()] == [1, 1, 1, 1]
 
 

@@ -54,7 +54,8 @@ def test_further_properties_are_kept_and_a_run_without_formulas_spoils_no_record
 
 def test_one_changed_entry_rewrites_one_bucket_and_no_change_rewrites_none(spark, tmp_path, workspace):
     def files_after_refresh(name: str, catalog: list[dict]) -> set[str]:
-        assert refresh.refresh_dataset(spark, land(tmp_path / name, entries=catalog), workspace=workspace).count() == 200
+        folder = land(tmp_path / name, entries=catalog)
+        assert refresh.refresh_dataset(spark, folder, workspace=workspace).count() == 200
         return set(Workspace(spark, workspace).dataset().entries().inputFiles())
 
     catalog = [entry(str(key)) for key in range(200)]
