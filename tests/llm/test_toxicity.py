@@ -69,10 +69,11 @@ def test_neighbours_and_cosines_are_those_of_dense_vectors_made_from_the_texts(s
 
     counts = [Counter(map(term_of.get, own)) for own in words]
     terms = sorted(set(term_of.values()))
-    strengths = [min(evidence[term[:-1]] / settings.full_evidence, 1) if "*" in term else 0 for term in terms]
+    lifts = {stem: (toxic[stem] / seen[stem] - usual) / (1 - usual) for stem in telling}
+    sureness = {f"{stem}*": lifts[stem] * min(evidence[stem] / settings.full_evidence, 1) for stem in telling}
     frequencies = np.array([[own[term] for term in terms] for own in counts])
     idf = 1 + np.log(151 / (1 + np.where(frequencies[:100].any(axis=0), (frequencies > 0).sum(axis=0), 1)))
-    vectors = np.sqrt(frequencies) * idf * settings.max_emphasis ** np.square(strengths)
+    vectors = np.sqrt(frequencies) * idf * [settings.max_emphasis ** sureness.get(term, 0) for term in terms]
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
 
     labels = labels_frame(spark, [(number, int(number % 4 == 0)) for number in range(100)])
