@@ -35,3 +35,10 @@ def test_property_tables(spark, folder):
     assert rows(properties.null_properties(spark, folder)) == [("5", None, None), ("6", None, None)]
     chosen = properties.select_properties(spark, folder, wanted=[DENSITY, STRUCTURED_FORMULA])
     assert rows(chosen) == [("1", None, "Ba Ti O3"), ("2", None, None), ("4", None, "Cu")]
+
+
+def test_a_chain_of_shared_codes_is_one_conflict_group(spark, inbox):
+    catalog = [entry("9"), entry("10"), entry("3"), *(entry(key, collection_code=None) for key in "45")]
+    claims = chunk({}, ids=["77", "77", "77", "3"], body=HEADER + "909\tK\n910\tK\n910\tK\n903\tK\n")
+    found = properties.conflict_groups(spark, land(inbox, entries=catalog, chunks=[claims]))
+    assert rows(found) == [(key, "10", 3, 2) for key in ("10", "77", "9")]
