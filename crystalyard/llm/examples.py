@@ -96,11 +96,11 @@ def read_examples(sample: pa.Table) -> tuple[Examples, np.ndarray]:
     for some in in_slices():
         numbers, (bounds, words, counts) = places_in(vocabulary, some.hashes), some.counts
         stems[numbers] = some.stems()
-        parts.append((np.diff(bounds), numbers[words], counts.astype(np.int32), _sketches(some.words)))
+        counts = counts.astype(np.min_scalar_type(counts.max(initial=0)))
+        parts.append((np.diff(bounds), numbers[words], counts, _sketches(some.words)))
     sizes, words, counts, sketches = map(np.concatenate, zip(*parts))
-    counts = Vectors(bounds_of(sizes), words, counts.astype(np.min_scalar_type(counts.max(initial=0))))
     doc_ids, toxic = (sample[name].to_numpy() for name in ("doc_id", "toxic"))
-    return Examples(doc_ids, toxic, _families(sketches), vocabulary, counts), stems
+    return Examples(doc_ids, toxic, _families(sketches), vocabulary, Vectors(bounds_of(sizes), words, counts)), stems
 
 
 def stem_evidence(
@@ -115,8 +115,8 @@ def stem_evidence(
     owners, words = examples.counts.owners(), examples.counts.terms
     suspects = np.unique_counts(stems[np.unique_counts(words[examples.toxic[owners]]).values]).values
     suspects = suspects[suspects > 0]
-    numbers = places_in(suspects, stems)
-    bearers, numbers = np.nonzero(numbers >= 0)[0], numbers[numbers >= 0]
+    numbers = np.column_stack([places_in(suspects, column) for column in stems.T])
+    bearers, numbers = np.flatnonzero(numbers >= 0) // len(STEM_LENGTHS), numbers[numbers >= 0]
 
     def per_stem(combine: np.ufunc, start: int, is_seen: np.ndarray, values: np.ndarray | int) -> np.ndarray:
         of_word, of_stem = np.full(len(stems), start, np.int32), np.full(len(suspects), start, np.int32)
