@@ -3,7 +3,7 @@
 Vectors are rounded to integers, so every score is exact and the same on any machine. Each row is stored
 once with its one-bit code; see ``bit_codes``. Anchors and rows are cut into blocks by hash, whatever their
 labels or vectors, and each pair of blocks is a tile of bounded size that one task searches. A tile passes on only
-its own best matches. Nothing is broadcast, and only the centre of the vectors is collected.
+its own best matches. No broadcast is needed, and only the centre of the vectors is collected.
 """
 
 from __future__ import annotations

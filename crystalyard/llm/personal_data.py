@@ -8,7 +8,7 @@ further patterns. See Agichtein and Gravano, "Snowball" (2000). This finds what
 local phone numbers or ``name [at] host [dot] org``.
 
 Texts are read once. The graph has one edge per distinct pattern and identifier, so that copies of a text,
-or a footer on every page, are one piece of evidence. Nothing is collected, and hot keys are salted.
+or a footer on every page, are one piece of evidence. Only the few hot keys are collected, to be salted.
 """
 
 from __future__ import annotations
