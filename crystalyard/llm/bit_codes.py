@@ -34,6 +34,10 @@ class Codes(NamedTuple):
     alignment: np.ndarray
     offset: np.ndarray
 
+    def take(self, rows: np.ndarray) -> Codes:
+        """The codes of some of the vectors."""
+        return Codes(*(field[rows] for field in self))
+
 
 @dataclass(frozen=True)
 class Coder:
@@ -72,6 +76,7 @@ class CodedBlock:
 
     def __init__(self, coder: Coder, vectors: np.ndarray, codes: Codes):
         self._coder, self._vectors, self._codes = coder, vectors, codes
+        self._by_word, self._gathered = np.ascontiguousarray(codes.code.T), np.empty_like(vectors)
         self._n_set = np.bitwise_count(codes.code).sum(axis=1, dtype=float)
         self._along = codes.radius * codes.alignment
         self._across = codes.radius * np.sqrt(1 - codes.alignment**2)
@@ -89,10 +94,11 @@ class CodedBlock:
         planes = np.stack([_words(levels >> bit & 1) for bit in range(_QUERY_BITS)], axis=1)
         errors, lengths = np.linalg.norm(rotated - rounded, axis=1), np.linalg.norm(rounded, axis=1)
         slacks = _SLACK * (lengths + np.linalg.norm(centre))
+        worth = np.repeat(2.0 ** np.arange(_QUERY_BITS), len(self._by_word))
         for n, query in enumerate(queries):
-            shared = (np.bitwise_count(self._codes.code & plane).sum(axis=1, dtype=np.int32) for plane in planes[n])
-            on_set_bits = bases[n] * self._n_set + steps[n] * sum(count << bit for bit, count in enumerate(shared))
-            with_code = (2 * on_set_bits - rounded[n].sum()) / np.sqrt(n_bits)
+            shared = np.bitwise_count(self._by_word & planes[n, :, :, None]).reshape(len(worth), -1)
+            on_set_bits = bases[n] * self._n_set + (steps[n] * worth) @ shared
+            with_code = (on_set_bits - rounded[n].sum() / 2) * (2 / np.sqrt(n_bits))
             estimate = self._along * with_code + self._codes.offset + query @ centre
             residual = self._across * np.sqrt(np.maximum(lengths[n] ** 2 - with_code**2, 0))
             reach = residual + self._codes.radius * errors[n] + self._longest * slacks[n]
@@ -110,21 +116,23 @@ class CodedBlock:
         (low, high), top = interval, max(ceiling for _, ceiling in bands)
         bar = min(floor for floor, _ in bands)
         waiting = np.flatnonzero(is_eligible & (high >= bar) & (low <= top))
-        n_probes = _PROBES_PER_MATCH * k
-        if len(waiting) > n_probes:
-            aim = min(top, high.max())
-            waiting = waiting[np.argpartition(np.abs((low + high)[waiting] - 2 * aim), n_probes)]
-        probes, waiting = waiting[:n_probes], waiting[n_probes:]
+        if len(waiting) <= (n_probes := _PROBES_PER_MATCH * k):
+            return _leaders(waiting, self._scores(query, waiting), bands, k)
+        likeliest = np.argpartition(np.abs((low + high)[waiting] - 2 * min(top, high.max())), n_probes)[:n_probes]
+        probes, waiting = waiting[likeliest], np.delete(waiting, likeliest)
         probed = self._scores(query, probes)
         so_far = _leaders(probes, probed, bands, k)
         bar = min(scores[-1] if len(scores) == k else floor for (_, scores), (floor, _) in zip(so_far, bands))
         waiting = waiting[high[waiting] >= bar]
         rows, scores = np.concatenate([probes, waiting]), np.concatenate([probed, self._scores(query, waiting)])
-        return _leaders(rows[scores >= bar], scores[scores >= bar], bands, k)
+        contenders = np.flatnonzero((scores >= bar) & (scores <= top))
+        return _leaders(rows[contenders], scores[contenders], bands, k)
 
     def _scores(self, query: np.ndarray, rows: np.ndarray) -> np.ndarray:
         self.n_scored += len(rows)
-        return np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query).astype(np.int64)
+        # A new array for each query would cost more in page faults than the products do.
+        gathered = self._vectors.take(rows, axis=0, out=self._gathered[: len(rows)], mode="clip")
+        return np.einsum("ij,j->i", gathered, query).astype(np.int64)
 
 
 def _leaders(
@@ -132,8 +140,8 @@ def _leaders(
 ) -> list[tuple[np.ndarray, np.ndarray]]:
     ranked = np.lexsort((rows, -scores))
     rows, scores = rows[ranked], scores[ranked]
-    places = (np.flatnonzero((scores >= floor) & (scores <= ceiling))[:k] for floor, ceiling in bands)
-    return [(rows[first], scores[first]) for first in places]
+    places = np.searchsorted(-scores, [(-ceiling, 1 - floor) for floor, ceiling in bands]).tolist()
+    return [(rows[first:stop][:k], scores[first:stop][:k]) for first, stop in places]
 
 
 def _words(bits: np.ndarray) -> np.ndarray:

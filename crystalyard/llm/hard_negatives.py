@@ -9,7 +9,7 @@ its own best matches. No broadcast is needed, and only the centre of the vectors
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -158,22 +158,33 @@ def _search_tile(coder: Coder, anchors: pa.Table, rows: pa.Table, k: int, same_l
     if len(anchors) and len(rows):
         code = np.frombuffer(bytes_of(rows["code"].combine_chunks())[0].tobytes(), np.uint64).reshape(len(rows), -1)
         codes = Codes(code, *(rows[name].to_numpy() for name in Codes._fields[1:]))
-        block = CodedBlock(coder, _matrix(rows["vector"], len(coder.centre)), codes)
-        ids, queries = rows["vec_id"].to_numpy(), _matrix(anchors["vector"], len(coder.centre))
+        vectors, queries = (_matrix(side["vector"], len(coder.centre)) for side in (rows, anchors))
         labels, own_labels = (
             pc.index_in(side["label"], rows["label"].unique()).fill_null(-1).to_numpy() for side in (rows, anchors)
         )
-        asked = zip(anchors["vec_id"].to_pylist(), own_labels, anchors["bands"].to_pylist())
-        for (anchor_id, label, bands), query, interval in zip(asked, queries, block.intervals(queries)):
-            is_eligible = ((labels == label) == same_label) & (ids != anchor_id)
-            limits = [(band["floor"], band["ceiling"]) for band in bands]
-            for band, (best, scores) in zip(bands, block.best(query, interval, is_eligible, limits, k)):
-                matches = np.empty((len(best), len(_MATCH_COLUMNS)), np.int64)
-                matches[:, :3], matches[:, 3], matches[:, 4] = (anchor_id, band["id"], band["score"]), ids[best], scores
-                found.append(matches)
+        ids, anchor_ids, bands = rows["vec_id"].to_numpy(), anchors["vec_id"].to_pylist(), anchors["bands"].to_pylist()
+        everyone = [(np.arange(len(anchors)), np.arange(len(rows)))]
+        for asking, offered in _by_label(own_labels, labels) if same_label else everyone:
+            block = CodedBlock(coder, vectors[offered], codes.take(offered))
+            block_ids, block_labels = ids[offered], labels[offered]
+            for n, interval in zip(asking, block.intervals(queries[asking])):
+                is_eligible = block_ids != anchor_ids[n] if same_label else block_labels != own_labels[n]
+                limits = [(band["floor"], band["ceiling"]) for band in bands[n]]
+                best, scores = zip(*block.best(queries[n], interval, is_eligible, limits, k))
+                asked = np.array([(anchor_ids[n], band["id"], band["score"]) for band in bands[n]])
+                asked = asked.repeat(list(map(len, best)), axis=0)
+                found.append(np.column_stack([asked, block_ids[np.concatenate(best)], np.concatenate(scores)]))
     return pa.table(dict(zip(_MATCH_COLUMNS, np.concatenate(found).T)))
 
 
+def _by_label(*sides: np.ndarray) -> Iterator[list[np.ndarray]]:
+    """For each label number that both sides have, its places on either side, in ascending order."""
+    orders = [np.argsort(labels, kind="stable") for labels in sides]
+    ordered = [labels[order] for labels, order in zip(sides, orders)]
+    for label in np.intersect1d(*sides):
+        yield [order[slice(*np.searchsorted(labels, [label, label + 1]))] for order, labels in zip(orders, ordered)]
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
     """The vectors padded with zeros: as 32-bit integers if the product of any two such fits them, else as 64-bit."""
     matrix, sizes = np.zeros((len(vectors), dimension), np.int64), pc.list_value_length(vectors).to_numpy()

@@ -85,6 +85,21 @@ def test_small_tiles_a_hot_label_and_a_hot_vector_change_nothing(spark):
     assert mined(spark, embeddings, 5, settings, pa.string()) == every_pair(embeddings, 5, settings) != []
 
 
+def test_labels_that_most_tiles_lack_lose_no_positive(spark):
+    points, clusters = clustered(400, 16, 150, 0.7)
+    embeddings = list(zip(range(400), points.tolist(), clusters.tolist()))
+    assert mined(spark, embeddings, 3) == every_pair(embeddings, 3) != []
+
+
+def test_both_ends_of_a_band_are_within_it_and_ties_go_to_the_earlier_vector():
+    vectors = np.tile(np.arange(-20, 21), 10)[:, None]
+    coder, query = Coder(vectors.mean(axis=0)), np.array([1])
+    block = CodedBlock(coder, vectors, coder.encode(vectors))
+    bands, is_eligible = [(5, 5), (-3, 7), (-20, -20), (21, 30)], np.arange(len(vectors)) > 0
+    found = block.best(query, next(block.intervals(query[None])), is_eligible, bands, 2)
+    assert [best.tolist() for best, _ in found] == [[25, 66], [27, 68], [41, 82], []]
+
+
 def test_odd_rows_take_no_part_or_count_once(spark):
     points, labels = clustered(60, 4, 3, 1.0)
     usable = list(zip(range(60), points.tolist(), labels.tolist()))
