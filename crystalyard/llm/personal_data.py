@@ -75,7 +75,9 @@ class Settings:
     iterations: int = 4
 
 
-def find_personal_data(documents: DataFrame, settings: Settings = Settings()) -> DataFrame:
+def find_personal_data(
+    documents: DataFrame, settings: Settings = Settings(), patterns: DataFrame | None = None
+) -> DataFrame:
     """Per document: ``doc_id`` and ``spans``, an array of ``(kind, start, end, pattern, confidence)``.
 
     Seeds come first, in the order of ``KINDS`` and then by start; they have no pattern and confidence 1, and
@@ -83,11 +85,17 @@ def find_personal_data(documents: DataFrame, settings: Settings = Settings()) ->
     tie for a span, the later kind and then the later pattern wins. Places count code points from 0, and
     ``end`` is exclusive. Null and empty texts have no spans, and long ones are scanned whole. Every row is
     reported, even if it is repeated or its ID is null. Other columns are ignored, and an empty table gives no rows.
+
+    Given ``patterns`` from ``learn_patterns``, nothing is learnt and only these are trusted. So a list can be learnt
+    on a whole corpus, reviewed, and applied to batches that are too small to prove anything. A row of the list with a
+    null, a kind outside ``KINDS`` or less than ``min_confidence`` is ignored, and repeated rows change nothing.
     """
-    return _with_spans(_scan(documents, F.struct("doc_id")), settings).select("row.*", "spans")
+    return _with_spans(_scan(documents, F.struct("doc_id")), settings, patterns).select("row.*", "spans")
 
 
-def mask_personal_data(documents: DataFrame, settings: Settings = Settings()) -> DataFrame:
+def mask_personal_data(
+    documents: DataFrame, settings: Settings = Settings(), patterns: DataFrame | None = None
+) -> DataFrame:
     """Replace each span of ``find_personal_data`` in ``text`` by its kind, as in ``[EMAIL]``.
 
     Overlapping spans become one mask. Every row stays, repeated or not. Texts without a span, null and empty
@@ -96,7 +104,7 @@ def mask_personal_data(documents: DataFrame, settings: Settings = Settings()) ->
     mask = "upper('[' || span.kind || ']')"
     cuts = f"transform(spans, span -> struct(span.start AS start, span.end AS end, {mask} AS mask))"
     masked = F.expr(f"if(size(spans) = 0, string(text), {let(body=TEXT, result=spans.replaced(cuts))})")
-    found = _with_spans(_scan(documents, F.struct("*")), settings).withColumn("text", F.col("row.text"))
+    found = _with_spans(_scan(documents, F.struct("*")), settings, patterns).withColumn("text", F.col("row.text"))
     return found.select(F.col("row").withField("text", masked).alias("row")).select("row.*")
 
 
@@ -196,11 +204,19 @@ def _reliable_patterns(edges: DataFrame, settings: Settings, iteration: int) ->
     )
 
 
-def _with_spans(scanned: DataFrame, settings: Settings) -> DataFrame:
+def _usable(patterns: DataFrame, settings: Settings) -> DataFrame:
+    """A caller's list of patterns in the form that ``_bootstrap`` gives them."""
+    kind = f"int(array_position(array({literals(KINDS)}), kind)) - 1 AS kind"
+    numbered = patterns.selectExpr("pattern", kind, "double(confidence) AS confidence").dropna()
+    return numbered.where((F.col("kind") >= 0) & (F.col("confidence") >= settings.min_confidence))
+
+
+def _with_spans(scanned: DataFrame, settings: Settings, patterns: DataFrame | None) -> DataFrame:
     """Each ``row`` with its ``spans``. Only the rows with a candidate are shuffled."""
+    trusted = _bootstrap(scanned, settings) if patterns is None else _usable(patterns, settings)
     candidates = _sightings(scanned).where("kind IS NULL").select("row_id", "start", "end", "pattern")
     discovered = (
-        salted_lookup(candidates, _bootstrap(scanned, settings), ["pattern"], "inner", HOT_GROUP_ROWS)
+        salted_lookup(candidates, trusted, ["pattern"], "inner", HOT_GROUP_ROWS)
         .groupBy("row_id", "start", "end")
         .agg(F.max(F.struct("confidence", "kind", "pattern")).alias("best"))
         .groupBy("row_id")
