@@ -2,23 +2,24 @@
 
 It is a Parquet table in hash buckets of ``id``. A merge rewrites only the buckets in which a row really
 changes, into a new version. That version's small layout file says where each bucket now lies, so readers scan
-plain files, with nothing to reconcile, and see the earlier table until the merge is complete.
+plain files, with nothing to reconcile, and see the earlier table until the merge is complete. Two layouts
+also tell which buckets differ, so what changed between two versions is found without reading the rest.
 """
 
 from __future__ import annotations
 
 import json
 import posixpath
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crystalyard.functions.tsv import STANDARD_PROPERTIES
+from crystalyard.functions.tsv import STANDARD_PROPERTIES, Property
 from crystalyard.operators.datasets import DATASET_COLUMNS, DATASET_SCHEMA
 from crystalyard.operators.properties import null_properties
-from crystalyard.operators.skew import Counted, counted, lookup, repeat_rows
+from crystalyard.operators.skew import Counted, counted, repeat_rows
 from crystalyard.session import observing
 from crystalyard.sources import files
 from crystalyard.sources.key_index import BUCKET, bucket_count, bucket_of, read_buckets
@@ -29,6 +30,7 @@ IDS_PER_BUCKET = 4_000_000
 FEWEST_BUCKETS = 8
 
 _LAYOUT = "_layout.json"
+_VALUES = [*DATASET_COLUMNS[1:], "other_properties", "n_hits", "source"]
 
 
 class _Layout(NamedTuple):
@@ -49,36 +51,67 @@ class SavedDataset:
         self.spark = spark
         self.versions = Versions(spark, path)
 
+    def version(self) -> str | None:
+        """The name of the present state, for ``changes``; None before the first merge."""
+        folder = self.versions.last()
+        return folder and posixpath.basename(folder)
+
     def entries(self) -> DataFrame:
         """The saved entries. Later merges do not show in the returned frame."""
-        layout = self._layout()
+        layout = self._layout(self.version())
         return self._read(layout, range(len(layout.versions)))
 
     def rows(self) -> DataFrame:
         """The dataset itself, with one row per hit."""
         return repeat_rows(self.entries().select(*DATASET_COLUMNS, "n_hits"), "n_hits")
 
+    def changes(self, since: str | None, until: str | None) -> DataFrame:
+        """The IDs whose entries differ between two versions, with both as the structs ``old`` and ``new``.
+
+        ``change`` is ``added``, ``revised`` or ``withdrawn``. Another ``source`` alone is no change, and neither
+        is one that was undone in between. Buckets that both versions share are not read.
+        """
+        earlier, later = self._layout(since), self._layout(until)
+        shared = set(enumerate(earlier.versions)) & set(enumerate(later.versions))
+        old, new = (
+            _packed(self._read(layout, sorted(n for n, _ in set(enumerate(layout.versions)) - shared)), name)
+            for layout, name in ((earlier, "old"), (later, "new"))
+        )
+        is_same = F.col("old").dropFields("source").eqNullSafe(F.col("new").dropFields("source"))
+        change = "IF(old IS NULL, 'added', IF(new IS NULL, 'withdrawn', 'revised')) AS change"
+        return old.join(new, "id", "full").where(~is_same).selectExpr("id", change, "old", "new")
+
     def merge(self, entries: DataFrame, source: str) -> None:
-        """Replace the saved entries of the given ones' IDs, and keep all others. Each ID may come once."""
-        entries = _conformed(entries, source)
-        self._merge(entries, same_if_equal_in=entries.columns)
+        """Lay the given entries over the saved ones of their IDs, and keep all others. Each ID may come once.
+
+        A property that ``entries`` has as a column is replaced, even by a null. Any other keeps its saved value,
+        so a run with a short property list erases nothing that a run with a longer one brought.
+        """
+
+        def differing(given: DataFrame, saved: DataFrame) -> DataFrame:
+            merged = given.join(_packed(saved, "old"), "id", "left").withColumns(_inherited(entries.columns))
+            return merged.where(~F.struct(*_VALUES).eqNullSafe(F.col("old"))).drop("old")
+
+        self._merge(_conformed(entries, source), differing)
 
     def add_missing(self, entries: DataFrame, source: str) -> None:
         """Like ``merge``, but replace nothing."""
-        self._merge(_conformed(entries, source), same_if_equal_in=["id"])
-
-    def _merge(self, entries: DataFrame, same_if_equal_in: list[str]) -> None:
-        layout = self._layout()
+        self._merge(_conformed(entries, source), lambda given, saved: given.join(saved, "id", "left_anti"))
 
-        def with_buckets(rows: DataFrame) -> Counted:
-            return counted(rows, weighed=["id"], buckets=F.collect_set(bucket_of("id", len(layout.versions))))
+    def revise(self, entries: DataFrame) -> None:
+        """Save altered rows of ``entries()`` in one step. An entry whose ``n_hits`` is now 0 is withdrawn."""
+        layout = self._layout(self.version())
+        if (changes := _with_buckets(entries.select("id", *_VALUES), layout)).n_rows:
+            self._rewrite(layout, changes)
 
-        changes = with_buckets(entries)
+    def _merge(self, entries: DataFrame, to_write: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        layout = self._layout(self.version())
+        changes = _with_buckets(entries, layout)
         if any(layout.versions[bucket] for bucket in changes.metrics["buckets"]):
             saved = self._read(layout, changes.metrics["buckets"])
             if changes.is_small:
                 saved = saved.join(changes.hinted(changes.rows.select("id")), "id", "left_semi")
-            changes = with_buckets(lookup(changes.rows, saved, same_if_equal_in, "left_anti"))
+            changes = _with_buckets(to_write(changes.rows, saved), layout)
         if changes.n_rows:
             self._rewrite(layout, changes)
 
@@ -90,7 +123,7 @@ class SavedDataset:
         left_alone = [None if bucket in written else layout.versions[bucket] for bucket in range(n_buckets)]
 
         kept = self._read(layout, touched).join(changes.hinted(changes.rows.select("id")), "id", "left_anti")
-        placed = kept.union(changes.rows).withColumn(BUCKET, bucket_of("id", n_buckets))
+        placed = kept.union(changes.rows.where("n_hits > 0")).withColumn(BUCKET, bucket_of("id", n_buckets))
         placed, observation = observing(placed.repartition(len(written), BUCKET), n_ids=F.count("*"))
         with self.versions.create(covers_from=None if any(left_alone) else 0) as folder:
             placed.write.partitionBy(BUCKET).parquet(folder)
@@ -100,19 +133,45 @@ class SavedDataset:
             n_ids = observation.get["n_ids"] * n_buckets // len(written)
             files.write_bytes(self.spark, posixpath.join(folder, _LAYOUT), json.dumps([versions, n_ids]).encode())
 
-    def _layout(self) -> _Layout:
-        if (folder := self.versions.last()) is None:
+    def _layout(self, version: str | None) -> _Layout:
+        if version is None:
             return _Layout([None] * FEWEST_BUCKETS, 0)
-        return _Layout(*json.loads(files.read_bytes(self.spark, posixpath.join(folder, _LAYOUT))))
+        return _Layout(*json.loads(files.read_bytes(self.spark, posixpath.join(self.versions.path, version, _LAYOUT))))
 
     def _read(self, layout: _Layout, buckets: Iterable[int]) -> DataFrame:
         folders = (f"{self.versions.path}/{layout.versions[n]}/{BUCKET}={n}" for n in buckets if layout.versions[n])
         return read_buckets(self.spark, SCHEMA, folders)
 
 
+def _with_buckets(entries: DataFrame, layout: _Layout) -> Counted:
+    return counted(entries, weighed=["id"], buckets=F.collect_set(bucket_of("id", len(layout.versions))))
+
+
+def _packed(entries: DataFrame, name: str) -> DataFrame:
+    return entries.select("id", F.struct(*_VALUES).alias(name))
+
+
+def _other_properties(columns: Sequence[str]) -> list[str]:
+    return [name for name in columns if name not in (*DATASET_COLUMNS, "n_hits")]
+
+
+def _inherited(supplied: Sequence[str]) -> dict[str, Column]:
+    """The values that an entry with the ``supplied`` columns takes over from the ``old`` one."""
+    lacking = [one.column for one in STANDARD_PROPERTIES if one.column not in supplied]
+    lacking += ["reduced_formula"] if "structured_formula" in lacking else []
+    old, new = (F.from_json(name, "map<string, variant>") for name in ("old.other_properties", "other_properties"))
+    kept = F.map_filter(old, lambda name, _: ~name.isin(_other_properties(supplied)))
+    # A variant lists its keys in order, so equal properties give equal text whichever run came last.
+    both = F.to_json(F.to_variant_object(F.map_concat(kept, F.coalesce(new, F.create_map()))))
+    others = F.when(F.size(kept) > 0, both).otherwise(F.col("other_properties"))
+    is_unchanged = F.to_json(F.parse_json(others)) == F.to_json(F.parse_json("old.other_properties"))
+    others = F.when(is_unchanged, F.col("old.other_properties")).otherwise(others)
+    return {name: F.col("old")[name] for name in lacking} | {"other_properties": others}
+
+
 def _conformed(entries: DataFrame, source: str) -> DataFrame:
-    others = [name for name in entries.columns if name not in (*DATASET_COLUMNS, "n_hits")]
-    return null_properties(entries, STANDARD_PROPERTIES).select(
+    others = _other_properties(entries.columns)
+    return null_properties(entries, [*STANDARD_PROPERTIES, Property("reduced_formula")]).select(
         *DATASET_COLUMNS,
         (F.to_json(F.struct(*others)) if others else F.lit(None).cast("string")).alias("other_properties"),
         F.col("n_hits").cast("bigint"),
