@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +13,11 @@ from crystalyard.functions.paths import artifact_path, run_folder
 from crystalyard.functions.pattern_settings import parse_overrides, refused_key, resolve_settings
 from crystalyard.functions.payloads import payload
 from crystalyard.functions.sql_text import once
-from crystalyard.operators.artifacts import deciding_attempts
+from crystalyard.operators.artifacts import deciding_attempts, fingerprinted
 from crystalyard.operators.skew import lookup
 
+PATTERN_KINDS = ("image", "xy")
 REQUEST_KEY = ["run_id", "id", "kind"]
-ANSWERED_SCHEMA = (
-    "run_id bigint, id string, params string, path string, received_at timestamp, response_id bigint,"
-    " outcome string, payload binary, kind string"
-)
 
 _PARAMS = "array_join(transform(settings, item -> item.param || '=' || item.setting), '&') AS params"
 
@@ -56,19 +53,17 @@ def pattern_requests(work: DataFrame, settings: DataFrame) -> DataFrame:
     )
 
 
-def answered_requests(
-    requests: DataFrame, downloads: DataFrame, narrow: Callable[[DataFrame], DataFrame] = lambda attempts: attempts
-) -> DataFrame:
-    """Each request with the ``outcome`` of its deciding answer and, if that is ok, the ``payload``.
+def answered_requests(requests: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Each request with the ``outcome`` of its deciding answer and, if that is ok, its ``n_bytes`` and ``sha256``.
 
-    ``narrow`` can replace payloads by something smaller before they are shuffled.
+    Payloads are hashed as they are read, so none is shuffled.
     """
     attempts = (
         downloads.where("kind IN ('image', 'xy')")
         .withColumns({"outcome": artifact_outcome(), "payload": F.when(succeeded(), payload())})
         .drop("status", "body", "content")
     )
-    answers = deciding_attempts(narrow(attempts), REQUEST_KEY)
+    answers = deciding_attempts(fingerprinted(attempts), REQUEST_KEY)
     return requests.join(answers, REQUEST_KEY, "left").fillna({"outcome": "no_response"})
 
 

@@ -70,23 +70,19 @@ def export_patterns(spark: SparkSession, data_dir: str, *, workspace: str | None
     """Store each run's powder images and XY exports with their paths and parameters.
 
     A request that failed is kept without a payload, and never in place of an earlier success. Patterns
-    of other runs stay in the table. Runs whose image overrides have an unknown key get no images and
-    go to the report ``refused_overrides``.
+    of other runs stay in the archive, and equal bytes are stored once however many runs got them. Runs whose
+    image overrides have an unknown key get no images and go to the report ``refused_overrides``.
     """
     landed, output = Landed(spark, data_dir), Workspace(spark, workspace)
     refused = patterns.pattern_settings(landed.runs).where("refused_key IS NOT NULL")
-    answered = patterns.answered_requests(pattern_requests(spark, data_dir), landed.downloads)
-    table = output.keyed_table("patterns", patterns.ANSWERED_SCHEMA, patterns.REQUEST_KEY, partition_by=["kind"])
-    if table.exists():
-        probe = Probe(answered, ["id", "run_id", "kind"])
-        earlier = table.load(near=probe).join(probe.rows, patterns.REQUEST_KEY, "left_semi")
-        answered = artifacts.deciding_attempts(probe.rows.unionByName(earlier), patterns.REQUEST_KEY)
+    downloads = artifacts.with_places(landed.downloads).where(F.col("kind").isin(*patterns.PATTERN_KINDS))
+    archive, answered = output.patterns(), patterns.answered_requests(pattern_requests(spark, data_dir), downloads)
     stored, _ = side_by_side(
         spark,
-        lambda: table.upsert(answered),
+        lambda: archive.record(answered, artifacts.deliveries(downloads)),
         lambda: output.report("refused_overrides", refused.select("run_id", "kind", "refused_key")),
     )
-    return artifacts.fingerprinted(stored).select(*patterns.REQUEST_KEY, "path", "outcome", "n_bytes", "sha256")
+    return archive.manifest(stored).select(*patterns.REQUEST_KEY, "path", "outcome", "n_bytes", "sha256")
 
 
 def artifact_store(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import count
 from operator import or_
 
@@ -26,6 +26,7 @@ from crystalyard.functions.tsv import (
 )
 from crystalyard.operators import artifacts, datasets, patterns, worklist
 from crystalyard.operators.decoding import Chunks, Downloads, Searches
+from crystalyard.operators.patterns import PATTERN_KINDS
 from crystalyard.operators.properties import null_properties
 from crystalyard.operators.search import is_search_for, search_hits
 from crystalyard.operators.skew import Counted, counted, lookup
@@ -37,7 +38,6 @@ from crystalyard.sources.files import no_rows
 from crystalyard.sources.landed import Landed
 from crystalyard.sources.workspace import Workspace
 
-PATTERN_KINDS = ("image", "xy")
 TRIAL_FOLDER = "test_mode"
 
 _OUTCOMES = "round_no int, id string, batch bigint, pos int, chunk_no bigint, response_id bigint, outcome string"
@@ -99,7 +99,7 @@ class Harvest:
         scanner: Scanner = PLAIN,
         source: str = "harvest",
     ):
-        self._landed, self._output, self._source = landed, output, source
+        self._landed, self._output, self._commands, self._source = landed, output, commands, source
         searches = landed.searches.where(reduce(or_, (command.sends() for command in commands)))
         wanted = list(dict.fromkeys(one for command in commands for one in command.wanted))
         if len({one.column for one in wanted}) < len(wanted):
@@ -135,10 +135,14 @@ class Harvest:
 
         def save_files() -> None:
             params = _resolve_params(own, command.kinds, command.image_overrides, command.xy_overrides)
-            downloads = Downloads.decode(self._landed.downloads.where(F.col("kind").isin(list(params))), pending)
-            files = _with_params(downloads.files(), params).withColumn("source", F.lit(self._source))
+            downloads, entries = self._downloads_of(list(params), pending)
+            entries = _with_params(entries, params).withColumn("source", F.lit(self._source))
             unused = self._searches_of(command).unused().union(self._chunks.unused()).union(downloads.unused())
-            side_by_side(spark, lambda: self._store(files, own), lambda: own.report("unused_responses", unused))
+            side_by_side(
+                spark,
+                lambda: self._store(entries, downloads.files(), own),
+                lambda: own.report("unused_responses", unused),
+            )
 
         dataset, _ = side_by_side(spark, save_rows, save_files)
         if "cif" in command.kinds:
@@ -148,11 +152,27 @@ class Harvest:
     def _searches_of(self, command: Command) -> Searches:
         return Searches(self._searches.answers.where(command.sends()))
 
-    def _store(self, files: DataFrame, own: Workspace) -> None:
+    def _downloads_of(self, kinds: Sequence[str], pending: Counted) -> tuple[Downloads, DataFrame]:
+        """The decoded downloads of some kinds, and the files of the ``pending`` IDs among them, without payloads."""
+        is_wanted = F.col("kind").isin(*kinds)
+        if len(self._commands) == 1:
+            downloads = Downloads.decode(self._landed.downloads.where(is_wanted), pending)
+            return downloads, downloads.files().drop("payload")
+        downloads = Downloads(self._downloads_of_all.attempts.where(is_wanted))
+        return downloads, downloads.files().drop("payload").join(pending.hinted(), "id", "left_semi")
+
+    @cached_property
+    def _downloads_of_all(self) -> Downloads:
+        """For the IDs that are pending now for any command. The ledger only grows, so no later one needs others."""
+        found = find_ids(self._searches.hits(), self.ledger.lines())
+        is_wanted = F.col("kind").isin(sorted({kind for command in self._commands for kind in command.kinds}))
+        return Downloads.decode(self._landed.downloads.where(is_wanted), replace(found, rows=pending_among(found)))
+
+    def _store(self, entries: DataFrame, sources: DataFrame, own: Workspace) -> None:
         if own.folder != self._output.folder:
-            own.artifacts().upsert(files.where("kind != 'cif'"), files, Downloads.ORIGIN)
-            files = files.where("kind = 'cif'")
-        self._output.artifacts().upsert(files, files, Downloads.ORIGIN)
+            own.artifacts().upsert(entries.where("kind != 'cif'"), sources.where("kind != 'cif'"), Downloads.ORIGIN)
+            entries, sources = entries.where("kind = 'cif'"), sources.where("kind = 'cif'")
+        self._output.artifacts().upsert(entries, sources, Downloads.ORIGIN)
 
 
 def pending_among(found: Counted) -> DataFrame:

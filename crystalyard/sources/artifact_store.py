@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from crystalyard.functions.paths import ARTIFACT_FILES
 from crystalyard.operators.artifacts import ARRIVAL_ORDER, ARTIFACT_KEY, ORIGIN, fingerprinted, latest_artifacts
-from crystalyard.operators.skew import Counted, counted, lookup
+from crystalyard.operators.skew import Counted, counted, salted_lookup
 from crystalyard.sources import files
 from crystalyard.sources.key_index import Probe
 from crystalyard.sources.versions import KeyedTable, Versions
@@ -70,6 +70,22 @@ class Payloads:
                 _write(picked.select(F.sha2("payload", 256).alias("sha256"), "payload", "kind"), folder)
             self.versions.fold(lambda folders, target: _write(self._read(folders), target))
 
+    def describing(
+        self, entries: DataFrame, kinds: Sequence[str], describe: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """The saved entries of some kinds, with what ``describe`` makes of their payloads.
+
+        It gets each distinct payload once, as ``content_key``, ``payload`` and ``text``, and keeps that key.
+        It runs where the payloads are read, so only its results are shuffled. A digest that a large share
+        of the entries has, such as that of an error page, is salted.
+        """
+        key, is_wanted = F.concat_ws("/", *_CONTENT_KEY).alias("content_key"), F.col("kind").isin(*kinds)
+        text = F.expr("IF(kind = 'image', NULL, make_valid_utf8(string(payload))) AS text")
+        described = describe(self.load().where(is_wanted).select(key, "payload", text))
+        kept = [name for name in entries.columns if name not in described.columns]
+        keyed = entries.where(is_wanted).select(*kept, key)
+        return salted_lookup(keyed, described, ["content_key"]).drop("content_key")
+
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return files.no_rows(self.spark, _PAYLOAD_SCHEMA)
@@ -144,17 +160,8 @@ class ArtifactStore:
         return stored if among is None else stored.join(among, "id", "left_semi")
 
     def derive(self, kinds: Sequence[str], describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The index of some kinds, with what ``describe`` makes of each payload.
-
-        It gets each distinct payload once, as ``content_key``, ``payload`` and ``text``, and keeps that key.
-        It runs where the payloads are read, so only its results are shuffled.
-        """
-        key, is_wanted = F.concat_ws("/", *_CONTENT_KEY).alias("content_key"), F.col("kind").isin(*kinds)
-        text = F.expr("IF(kind = 'image', NULL, make_valid_utf8(string(payload))) AS text")
-        described = describe(self.payloads.load().where(is_wanted).select(key, "payload", text))
-        entries = self.index().where(is_wanted)
-        kept = [name for name in entries.columns if name not in described.columns]
-        return lookup(entries.select(*kept, key), described, ["content_key"]).drop("content_key")
+        """The index of some kinds, with what ``describe`` makes of each payload; see ``Payloads.describing``."""
+        return self.payloads.describing(self.index(), kinds, describe)
 
     def read(self, *kinds: str) -> DataFrame:
         """The artifacts of some kinds with their ``payload``. CIFs and XY exports also come as ``text``."""
@@ -162,7 +169,12 @@ class ArtifactStore:
 
     def manifest(self, kinds: Sequence[str] = tuple(ARTIFACT_FILES)) -> DataFrame:
         """The index with ``n_bytes`` and ``sha256`` of each payload as read back."""
-        return self.derive(kinds, lambda payloads: fingerprinted(payloads.drop("text")))
+        return self.derive(kinds, measure_payloads)
+
+
+def measure_payloads(payloads: DataFrame) -> DataFrame:
+    """Describe payloads by ``n_bytes`` and ``sha256`` alone."""
+    return fingerprinted(payloads.drop("text"))
 
 
 def _stored(names: Sequence[str]) -> Column:

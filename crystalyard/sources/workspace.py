@@ -10,6 +10,8 @@ from crystalyard.session import scratch_folder
 from crystalyard.sources.artifact_store import ArtifactStore
 from crystalyard.sources.dataset_csv import DatasetArchive
 from crystalyard.sources.ledger import Ledger
+from crystalyard.sources.pattern_archive import PatternArchive
+from crystalyard.sources.releases import Releases
 from crystalyard.sources.saved_dataset import SavedDataset
 from crystalyard.sources.versions import KeyedTable, Snapshots
 from crystalyard.sources.work_queue import WorkQueue
@@ -50,10 +52,18 @@ class Workspace:
         """The stored CIFs, images and XY exports."""
         return ArtifactStore(self.spark, self.path("artifacts"))
 
+    def patterns(self) -> PatternArchive:
+        """The powder patterns that each run got."""
+        return PatternArchive(self.spark, self.path("pattern_requests"), self.artifacts().payloads)
+
     def dataset(self) -> SavedDataset:
         """The rows of all harvests and refreshes so far."""
         return SavedDataset(self.spark, self.path("dataset"))
 
+    def releases(self) -> Releases:
+        """The published changes of the accumulated dataset."""
+        return Releases(self.spark, self.path("releases"))
+
     def archive(self, name: str) -> DatasetArchive:
         """A collection of per-run CSV datasets."""
         return DatasetArchive(self.spark, self.path(name))

@@ -145,3 +145,33 @@ def test_each_subfolder_is_listed_once(spark, tmp_path, monkeypatch):
     listed = list_artifact_folder(spark, str(tmp_path)).where("modified_ns > 0")
     assert rows(listed.groupBy("kind").sum("n_bytes")) == [("cif", 50), ("image", 5)]
     assert sorted(re.findall(r"\w+$", log.read_text(), re.MULTILINE)) == ["cifs", "images"]
+
+
+def image_runs(*run_ids: int) -> list[dict]:
+    return [run(run_id, test_mode=True, test_ids=["7"], want_image=True) for run_id in run_ids]
+
+
+def test_a_pattern_that_many_runs_fetch_is_kept_once_and_never_shuffled(spark, inbox, workspace, as_if_large):
+    downloads = [download("7", "image", run_id=run_id) for run_id in range(20)]
+    folder, output = land(inbox, runs=image_runs(*range(21)), downloads=downloads * 2), Workspace(spark, workspace)
+    exported = artifacts.export_patterns(spark, folder, workspace=workspace)
+    assert not {"payload", "content", "body"} & shuffled_columns(exported)
+
+    written = saved_files(workspace, "pattern_requests") | saved_files(workspace, "artifacts", "payloads")
+    assert rows(artifacts.export_patterns(spark, folder, workspace=workspace)) == rows(exported)
+    artifacts.image_ingest(spark, folder, workspace=workspace)
+    assert saved_files(workspace, "pattern_requests") | saved_files(workspace, "artifacts", "payloads") == written
+    assert output.artifacts().payloads.load().count() == 1
+    expected = [*((run_id, downloads[0]["content"]) for run_id in range(20)), (20, None)]
+    assert rows(output.patterns().read().select("run_id", "payload")) == expected
+
+
+def test_a_request_counts_only_with_its_bytes_and_a_later_answer_replaces_it(spark, inbox, workspace):
+    folder = land(inbox, runs=image_runs(1), downloads=[download("7", "image", content=b"first")])
+    archive = Workspace(spark, workspace).patterns()
+    with crash_after(Payloads, "add"):
+        artifacts.export_patterns(spark, folder, workspace=workspace)
+    assert rows(archive.read()) == []
+    for later in ([], [download("7", "image", content=b"later", received_at=at(days=1))]):
+        artifacts.export_patterns(spark, land(inbox, downloads=later), workspace=workspace)
+        assert rows(archive.read().select("payload")) == [(b"later" if later else b"first",)]

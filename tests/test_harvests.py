@@ -56,6 +56,8 @@ def test_a_harvest_scans_each_response_table_once_and_runs_no_job_to_test_for_ro
     assert len(rows(harvests.full_harvest(spark, folder))) == 2
     assert len(rows(datasets.build_dataset(spark, folder))) == 1
     assert [counter.value for counter in n_read.values()] == [1, 1, 1, 1]
+    assert rows(harvests.harvest_campaign(spark, folder).select("command_no", "id")) == [(1, "1"), (1, "2"), (2, "2")]
+    assert [counter.value for counter in n_read.values()] == [2, 2, 2, 1]
 
 
 def test_a_harvest_can_be_limited_to_some_searches_and_kinds(spark, inbox, workspace):
@@ -192,7 +194,7 @@ def test_patterns_accumulate_and_outlive_a_later_failure(spark, tmp_path, worksp
     assert export("second", [second, refused], [download("7", "image", run_id=2, status=500)]) == [(2, "http_error")]
 
     output = Workspace(spark, workspace)
-    stored = output.keyed_table("patterns", "run_id bigint, params string, payload binary", ["run_id"]).load()
+    stored = output.patterns().read()
     assert rows(stored.selectExpr("run_id", "regexp_extract(params, 'width=([0-9]+)')", "payload")) == [
         (1, "10", b"\xff\xd87"),
         (2, "20", None),
