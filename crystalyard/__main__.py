@@ -60,6 +60,7 @@ _OPTIONS = {
     "length_limit": {"type": float, "help": "the share by which cell lengths may differ"},
     "angle_limit": {"type": float, "help": "the degrees by which cell angles may differ"},
     "batch_until": {"type": _instant, "help": "an ISO time, in UTC unless it says otherwise"},
+    "withdraw_unlisted": {"action": "store_true", "help": "remove the entries that the catalog lacks"},
     "batch_bytes": {"type": int, "help": "the most that a stream batch reads from a table"},
 }
 
