@@ -79,7 +79,10 @@ class SavedDataset:
         )
         is_same = F.col("old").dropFields("source").eqNullSafe(F.col("new").dropFields("source"))
         change = "IF(old IS NULL, 'added', IF(new IS NULL, 'withdrawn', 'revised')) AS change"
-        return old.join(new, "id", "full").where(~is_same).selectExpr("id", change, "old", "new")
+        # A full join would become a nested loop if a side is known to be empty, as before the first merge.
+        both = old.unionByName(new, allowMissingColumns=True).groupBy("id")
+        paired = both.agg(*(F.first(side, ignorenulls=True).alias(side) for side in ("old", "new")))
+        return paired.where(~is_same).selectExpr("id", change, "old", "new")
 
     def merge(self, entries: DataFrame, source: str) -> None:
         """Lay the given entries over the saved ones of their IDs, and keep all others. Each ID may come once.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from crystalyard.plans.revisions import release_dataset, revise_dataset
 from crystalyard.sources import files, saved_dataset
 from crystalyard.sources.workspace import Workspace
-from tests.compare import rows
+from tests.compare import rows, unscalable_steps
 from tests.stops import crash_after
 from tests.tables import entry, land
 from tests.test_saved_dataset import codes_in, entries
@@ -96,6 +96,7 @@ def test_one_changed_entry_is_found_in_one_bucket(spark, workspace):
     dataset.merge(entries(spark, {"7": 2}), "test")
     changes = dataset.changes(before, dataset.version())
     assert rows(changes.select("id", "change")) == [("7", "revised")] and len(changes.inputFiles()) == 2
+    assert not any(unscalable_steps(dataset.changes(since, before)) for since in (None, before))
 
 
 def test_every_change_is_in_one_release_despite_a_stop_and_a_copy_can_catch_up(spark, workspace):
