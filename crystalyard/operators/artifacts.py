@@ -11,7 +11,7 @@ from crystalyard.functions.ids import is_entry_id
 from crystalyard.functions.paths import artifact_path, run_folder
 from crystalyard.functions.payloads import fingerprint, payload
 from crystalyard.operators.responses import accepted_responses
-from crystalyard.operators.skew import lookup, newest, with_group_size
+from crystalyard.operators.skew import newest, sized_lookup, with_group_size
 from crystalyard.session import checkpoint
 
 ARTIFACT_KEY = ["id", "kind"]
@@ -71,7 +71,7 @@ def saved_files(downloads: DataFrame, runs: DataFrame) -> DataFrame:
         .distinct()
     )
     folders = runs.select("run_id", run_folder().alias("folder"))
-    placed = lookup(writes, folders, ["run_id"], "inner").select(
+    placed = sized_lookup(writes, folders, ["run_id"], "inner", costly_rows=True).select(
         F.concat_ws("/", "folder", artifact_path()).alias("path"), *writes.columns
     )
     per_id = newest(placed, ["path", "id"], ARRIVAL_ORDER, F.count("*").alias("n_own"))

@@ -13,7 +13,7 @@ from crystalyard.operators.ordering import SplitWindow
 from crystalyard.operators.responses import accepted_responses, download_outcomes
 from crystalyard.operators.runs import run_progress
 from crystalyard.operators.search import search_hits
-from crystalyard.operators.skew import lookup
+from crystalyard.operators.skew import lookup, sized_lookup
 from crystalyard.session import checkpoint
 
 QUOTA_DAYS = 30
@@ -56,8 +56,9 @@ def quota_stops(runs: DataFrame, searches: DataFrame, downloads: DataFrame, reco
         runs.select("run_id", "started_at", "test_mode", run_folder().alias("folder")).join(refusals, "run_id")
     )
     stop_times = stopped.select("run_id", "stopped_at")
-    own_downloads = lookup(downloads.where(is_structure_download()), stop_times, ["run_id"], "inner")
-    own_hits = search_hits(lookup(searches, stop_times, ["run_id"], "left_semi"))
+    structures = downloads.where(is_structure_download()).select("run_id", "response_id", "id", "received_at")
+    own_downloads = sized_lookup(structures, stop_times, ["run_id"], "inner")
+    own_hits = search_hits(sized_lookup(searches, stop_times, ["run_id"], "left_semi"))
     cifs = (
         own_downloads.selectExpr("run_id", "response_id", "received_at < stopped_at AS in_time")
         .distinct()

@@ -14,7 +14,7 @@ from crystalyard.functions.pattern_settings import parse_overrides, refused_key,
 from crystalyard.functions.payloads import payload
 from crystalyard.functions.sql_text import once
 from crystalyard.operators.artifacts import deciding_attempts, fingerprinted
-from crystalyard.operators.skew import lookup
+from crystalyard.operators.skew import sized_lookup
 
 PATTERN_KINDS = ("image", "xy")
 REQUEST_KEY = ["run_id", "id", "kind"]
@@ -48,7 +48,7 @@ def pattern_params(settings: DataFrame) -> DataFrame:
 def pattern_requests(work: DataFrame, settings: DataFrame) -> DataFrame:
     """One request per distinct ``run_id`` and well-formed ``id`` of ``work`` and usable kind."""
     usable = settings.where("refused_key IS NULL").selectExpr("run_id", "kind", "folder", _PARAMS)
-    return lookup(work.where(is_entry_id("id")), usable, ["run_id"], "inner").select(
+    return sized_lookup(work.where(is_entry_id("id")), usable, ["run_id"], "inner").select(
         *REQUEST_KEY, "params", F.concat_ws("/", "folder", artifact_path()).alias("path")
     )
 

@@ -16,7 +16,7 @@ from crystalyard.operators.ordering import SplitWindow, running_totals
 from crystalyard.operators.properties import formula_deliveries, newest_properties
 from crystalyard.operators.responses import search_outcomes
 from crystalyard.operators.search import search_hits
-from crystalyard.operators.skew import lookup, newest, repeat_rows, with_group_size
+from crystalyard.operators.skew import lookup, newest, repeat_rows, sized_lookup, with_group_size
 from crystalyard.operators.worklist import BATCH_SIZE, CHUNK_SIZE, counted_per_run, mark_pending
 from crystalyard.session import checkpoint, side_by_side
 
@@ -43,7 +43,7 @@ class RunDatasets:
         """The IDs that a path once held and holds no more, with the run that replaced them."""
         succession = SplitWindow(["dataset_path"], START_ORDER)
         writers = succession.following(succession.slice(self.writers), "run_id", "replaced_by")
-        held = lookup(
+        held = sized_lookup(
             self.counted.select("run_id", "dataset_path", "id", "reduced_formula"),
             writers.select("run_id", "started_at", "replaced_by"),
             ["run_id"],
@@ -69,7 +69,7 @@ def run_datasets(work: DataFrame, runs: DataFrame, chunks: DataFrame, elements:
         lambda: _work_and_writers(work, runs, chunks),
         lambda: checkpoint(per_spelling(with_reduced_formula, checkpoint(properties), elements, ["run_id", "id"])),
     )
-    candidates = lookup(work, writers, ["run_id"], "inner").where("pending OR keeps_all")
+    candidates = sized_lookup(work, writers, ["run_id"], "inner").where("pending OR keeps_all")
     rows = (
         lookup(candidates, properties, ["run_id", "id", "pending"])
         .where("keeps_all OR reduced_formula IS NOT NULL")
@@ -100,7 +100,7 @@ def consolidate(saved_rows: DataFrame, runs: DataFrame) -> DataFrame:
     ``n_runs`` and ``n_formulas`` show how many runs have the ID and how far they disagree.
     """
     rows = drop_invalid_formulas(saved_rows).select("run_id", *DATASET_COLUMNS).distinct()
-    dated = lookup(rows, runs.select(START_ORDER), ["run_id"], "inner")
+    dated = sized_lookup(rows, runs.select(START_ORDER), ["run_id"], "inner", costly_rows=True)
     per_formula = newest(dated, ["id", "reduced_formula"], START_ORDER, F.count("*").alias("n_agreeing"))
     counts = [F.sum("n_agreeing").alias("n_runs"), F.count("*").alias("n_formulas")]
     return newest(per_formula, ["id"], START_ORDER, *counts).select(*DATASET_COLUMNS, "run_id", "n_runs", "n_formulas")

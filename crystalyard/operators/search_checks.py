@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crystalyard.functions.paths import run_folder
 from crystalyard.operators.ordering import SplitWindow
 from crystalyard.operators.search import SEARCH_KEY, SEARCHED_COLLECTION
-from crystalyard.operators.skew import lookup
+from crystalyard.operators.skew import lookup, sized_lookup
 from crystalyard.session import checkpoint
 
 
@@ -38,7 +38,7 @@ def search_drift(hit_lists: DataFrame, runs: DataFrame) -> DataFrame:
     answers = hit_lists.where("size(ids) > 0")
     folders = runs.select("run_id", run_folder().alias("folder"))
     history = SplitWindow(["folder", *SEARCH_KEY], ["received_at", "response_id"])
-    in_order = history.slice(lookup(answers.drop("ids"), folders, ["run_id"], "inner"))
+    in_order = history.slice(sized_lookup(answers.drop("ids"), folders, ["run_id"], "inner"))
     id_sets = answers.selectExpr("response_id", "array_distinct(ids) AS ids")
     return (
         history.previous(in_order, "response_id", "previous_id")

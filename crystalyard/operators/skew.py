@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from crystalyard.operators.estimates import frequent_values
-from crystalyard.session import broadcast_limit, checkpoint, observing, task_count
+from crystalyard.session import broadcast_limit, checkpoint, observing, spill, task_count
 
 _ROW_OVERHEAD_BYTES = 16
 # Keys below this share are left to adaptive execution, which fixes the size of the sketch that finds the others.
@@ -76,6 +76,21 @@ def salted_lookup(
     return _lookup_with_salts(rows, table, on, how, shares, rows.columns)
 
 
+def sized_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", costly_rows: bool = False
+) -> DataFrame:
+    """``lookup`` in a table that is far smaller than ``rows`` but still grows, such as that of the runs.
+
+    The table is saved and weighed. If it fits, it is broadcast and the rows stay where they are; if not, their hot
+    keys are salted. Neither way needs adaptive execution. Salting reads the keys twice, so ``costly_rows``, which
+    are more than a plain scan, are then saved first.
+    """
+    found = counted(table)
+    if found.is_small:
+        return lookup(rows, found.hinted(), on, how)
+    return salted_lookup(spill(rows) if costly_rows else rows, found.hinted(), on, how)
+
+
 def per_distinct_value(
     rows: DataFrame, value: str, row_key: Sequence[str], derive: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crystalyard.functions.ids import is_entry_id, numeric_order
 from crystalyard.functions.outcomes import is_structure_download
 from crystalyard.operators.ordering import number_rows
-from crystalyard.operators.skew import lookup
+from crystalyard.operators.skew import lookup, sized_lookup
 
 # IDs per download session, per property request, and in a test run that names none.
 BATCH_SIZE = 1000
@@ -82,7 +82,8 @@ def counted_per_run(ids: DataFrame) -> DataFrame:
 def mark_pending(hits: DataFrame, runs: DataFrame, recorded: DataFrame) -> DataFrame:
     """The hits of listed normal runs. ``pending`` says that the ID was unrecorded at the start."""
     starts = runs.where("NOT test_mode").select("run_id", "started_at")
-    return lookup(lookup(hits, starts, ["run_id"], "inner"), recorded, ["id"]).selectExpr(
+    dated = sized_lookup(hits, starts, ["run_id"], "inner", costly_rows=True)
+    return lookup(dated, recorded, ["id"]).selectExpr(
         *hits.columns, "stored_at", "(in_ledger OR stored_at < started_at) IS NOT TRUE AS pending"
     )
 

@@ -10,7 +10,7 @@ from crystalyard.functions.times import utc_month
 from crystalyard.operators import artifacts, patterns
 from crystalyard.operators.artifacts import ARTIFACT_KEY
 from crystalyard.operators.patterns import PATTERN_KINDS
-from crystalyard.operators.skew import counted, lookup, newest
+from crystalyard.operators.skew import counted, newest, sized_lookup
 from crystalyard.plans.worklists import pattern_requests
 from crystalyard.session import side_by_side, spill
 from crystalyard.sources.landed import Landed
@@ -33,7 +33,8 @@ def pattern_reruns(spark: SparkSession, data_dir: str, *, workspace: str | None
     landed, output = Landed(spark, data_dir), Workspace(spark, workspace)
     store, downloads = output.artifacts(), artifacts.with_places(landed.downloads)
     answered = patterns.answered_requests(pattern_requests(spark, data_dir), downloads)
-    requests = spill(lookup(answered, landed.runs.select("run_id", "started_at"), ["run_id"], "inner"))
+    starts = landed.runs.select("run_id", "started_at")
+    requests = spill(sized_lookup(answered, starts, ["run_id"], "inner", costly_rows=True))
 
     def apply_months() -> None:
         successes = requests.where("outcome = 'ok'")

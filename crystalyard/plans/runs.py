@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crystalyard.operators import runs, worklist
 from crystalyard.operators.search import search_hits
-from crystalyard.operators.skew import lookup
+from crystalyard.operators.skew import sized_lookup
 from crystalyard.sources.landed import Landed
 from crystalyard.sources.workspace import Workspace
 
@@ -30,7 +30,7 @@ def preview_dataset(spark: SparkSession, data_dir: str, *, workspace: str | None
     """Carry out the test runs only, and archive each one's rows apart from the real datasets."""
     landed = Landed(spark, data_dir)
     test_runs = landed.runs.where("test_mode")
-    own_chunks = lookup(landed.chunks, test_runs.select("run_id"), ["run_id"], "left_semi")
+    own_chunks = sized_lookup(landed.chunks, test_runs.select("run_id"), ["run_id"], "left_semi")
     built = runs.run_datasets(_test_work(landed), test_runs, own_chunks, landed.elements)
     Workspace(spark, workspace).archive(PREVIEW_ARCHIVE).save(built.rows(), built.writers)
     return built.rows().drop("dataset_path")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from crystalyard.functions.tsv import STANDARD_PROPERTIES, Property
-from crystalyard.operators.skew import lookup
+from crystalyard.operators.skew import sized_lookup
 from crystalyard.session import observing, side_by_side, task_count
 from crystalyard.sources import files
 from crystalyard.sources.csv_records import csv_records
@@ -149,7 +149,7 @@ class DatasetArchive:
         rows = self._rows(folders := self.versions.current())
         if len(folders) > 1:
             last_saves = self._writers().groupBy("run_id").agg(F.max("version").alias("version"))
-            rows = lookup(rows, last_saves, ["run_id", "version"], "left_semi")
+            rows = sized_lookup(rows, last_saves, ["run_id", "version"], "left_semi", costly_rows=True)
         return rows.drop("version")
 
     def _rows(self, versions: Sequence[str], in_bucket: Column | None = None) -> DataFrame:

@@ -60,6 +60,16 @@ def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, skewed, con
     assert rows(sized.select("size").distinct()) == [(60,), (N_ROWS // 2,)]
 
 
+@pytest.mark.parametrize("costly_rows", [False, True])
+@pytest.mark.parametrize(("limit", "join"), [("1m", "BroadcastHashJoin"), ("1k", "SortMergeJoin")])
+def test_a_sized_lookup_is_balanced_whether_or_not_its_table_fits(spark, skewed, configure, limit, join, costly_rows):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": limit})
+    table = spark.range(500).selectExpr("id AS key", "-id AS value")
+    joined = skew.sized_lookup(skewed, table, ["key"], costly_rows=costly_rows)
+    assert join in physical_plan(joined) and largest_share(joined) < 0.25
+    assert rows(joined) == rows(skewed.join(table, "key", "left").select(joined.columns))
+
+
 def test_hot_keys_are_found_on_a_cluster_of_any_size(spark, skewed, configure):
     configure({"spark.sql.shuffle.partitions": "100000", "spark.sql.adaptive.coalescePartitions.enabled": "true"})
     salted = skew.salted_lookup(skewed.coalesce(2), spark.range(1).selectExpr("id AS key", "1 AS value"), ["key"])
