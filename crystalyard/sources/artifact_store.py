@@ -39,6 +39,14 @@ _ENTRY = {
 _REQUEST = ["params", "run_id", "started_at"]
 _CONTENT_KEY = ["sha256", "kind"]
 _PAYLOAD_SCHEMA = "sha256 string, payload binary, kind string"
+_TEXT = "IF(kind = 'image', NULL, make_valid_utf8(string(payload))) AS text"
+# Each row group gets a Bloom filter of its digests, as large as their number demands.
+_DIGEST_FILTER = {
+    "parquet.bloom.filter.enabled#sha256": "true",
+    "parquet.bloom.filter.fpp#sha256": "0.0002",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.candidates.number#sha256": "10",
+}
 
 
 class Payloads:
@@ -80,12 +88,26 @@ class Payloads:
         of the entries has, such as that of an error page, is salted.
         """
         key, is_wanted = F.concat_ws("/", *_CONTENT_KEY).alias("content_key"), F.col("kind").isin(*kinds)
-        text = F.expr("IF(kind = 'image', NULL, make_valid_utf8(string(payload))) AS text")
-        described = describe(self.load().where(is_wanted).select(key, "payload", text))
+        described = describe(self.load().where(is_wanted).select(key, "payload", F.expr(_TEXT)))
         kept = [name for name in entries.columns if name not in described.columns]
         keyed = entries.where(is_wanted).select(*kept, key)
         return salted_lookup(keyed, described, ["content_key"]).drop("content_key")
 
+    def attached_to(self, entries: DataFrame, kinds: Sequence[str]) -> DataFrame:
+        """The saved entries of some kinds, with their ``payload`` and ``text``.
+
+        Entries that fit a broadcast travel to the bytes, which then stay where they are read, and for a few hundred
+        entries only the row groups with their digests are decoded. With more, each distinct payload is shuffled once.
+        """
+        is_wanted = F.col("kind").isin(*kinds)
+        probe = Probe(entries.where(is_wanted), _CONTENT_KEY, weighed=entries.columns)
+        payloads = probe.filtering(self.load().where(is_wanted))
+        if probe.is_small:
+            attached = payloads.join(F.broadcast(probe.rows), _CONTENT_KEY)
+        else:
+            attached = salted_lookup(probe.rows, payloads.hint("merge"), _CONTENT_KEY, "inner")
+        return attached.select(*entries.columns, "payload", F.expr(_TEXT))
+
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return files.no_rows(self.spark, _PAYLOAD_SCHEMA)
@@ -150,9 +172,16 @@ class ArtifactStore:
             fetch = [] if sources is None else [lambda: self.payloads.add(changes, sources, origin)]
             self.table.upsert(changes.rows.select(*_ENTRY), *fetch)
 
-    def index(self) -> DataFrame:
-        """What is stored, without reading any payload."""
-        return self.table.load()
+    def index(self, among: DataFrame | None = None) -> DataFrame:
+        """What is stored, without reading any payload.
+
+        Given rows with distinct IDs, it is what is stored ``among`` them, joined to their other columns. Few IDs
+        read only their own buckets of a large manifest.
+        """
+        if among is None:
+            return self.table.load()
+        probe = Probe(among, ["id"])
+        return self.table.load(near=probe).join(probe.rows, "id")
 
     def structure_ids(self, among: DataFrame | None = None) -> DataFrame:
         """The IDs whose CIF is stored, of all or ``among`` some."""
@@ -163,9 +192,14 @@ class ArtifactStore:
         """The index of some kinds, with what ``describe`` makes of each payload; see ``Payloads.describing``."""
         return self.payloads.describing(self.index(), kinds, describe)
 
-    def read(self, *kinds: str) -> DataFrame:
-        """The artifacts of some kinds with their ``payload``. CIFs and XY exports also come as ``text``."""
-        return self.derive(kinds, lambda payloads: payloads)
+    def read(self, *kinds: str, among: DataFrame | None = None) -> DataFrame:
+        """The ``index`` of some kinds with each ``payload``. CIFs and XY exports also come as ``text``."""
+        return self.payloads.attached_to(self.index(among), kinds)
+
+    def verified(self) -> DataFrame:
+        """The index with ``is_intact``: whether the entry's bytes still have their digest, or null if they are gone."""
+        is_intact = "sha2(payload, 256) <=> substring_index(content_key, '/', 1) AS is_intact"
+        return self.derive(tuple(ARTIFACT_FILES), lambda payloads: payloads.selectExpr("content_key", is_intact))
 
     def manifest(self, kinds: Sequence[str] = tuple(ARTIFACT_FILES)) -> DataFrame:
         """The index with ``n_bytes`` and ``sha256`` of each payload as read back."""
@@ -182,4 +216,4 @@ def _stored(names: Sequence[str]) -> Column:
 
 
 def _write(payloads: DataFrame, folder: str) -> None:
-    payloads.write.partitionBy("kind").parquet(folder)
+    payloads.write.options(**_DIGEST_FILTER).partitionBy("kind").parquet(folder)

@@ -50,23 +50,24 @@ def read_buckets(spark: SparkSession, schema: str, folders: Iterable[str]) -> Da
 class Probe:
     """A batch of ``rows``, checkpointed, that is to be compared with saved data ``on`` some columns.
 
-    Saved data is indexed by the first of these. With a small batch it is also never shuffled.
+    Saved data is indexed by the first of these. With a small batch it is also never shuffled. ``is_small`` says
+    that these columns may be broadcast, or all that are ``weighed``.
     """
 
-    def __init__(self, rows: DataFrame, on: Sequence[str]):
+    def __init__(self, rows: DataFrame, on: Sequence[str], weighed: Sequence[str] = ()):
         self._on = list(on)
-        batch = counted(rows, weighed=on, buckets=F.collect_set(bucket_of(on[0], MOST_BUCKETS)))
+        batch = counted(rows, weighed=weighed or on, buckets=F.collect_set(bucket_of(on[0], MOST_BUCKETS)))
         self.rows, self.n_rows = batch.rows, batch.n_rows
-        self._is_small, self._buckets = batch.is_small, batch.metrics["buckets"]
+        self.is_small, self._buckets = batch.is_small, batch.metrics["buckets"]
 
     def matching(self, saved: DataFrame) -> DataFrame:
         """At least those of the saved rows that have a key of the batch."""
-        return saved.join(F.broadcast(self.rows.select(self._on)), self._on, "left_semi") if self._is_small else saved
+        return saved.join(F.broadcast(self.rows.select(self._on)), self._on, "left_semi") if self.is_small else saved
 
     def absent_from(self, saved: DataFrame) -> DataFrame:
         """The rows of the batch whose keys are not saved."""
         found = self.matching(saved.select(self._on)).distinct()
-        return self.rows.join(F.broadcast(found) if self._is_small else found, self._on, "left_anti")
+        return self.rows.join(F.broadcast(found) if self.is_small else found, self._on, "left_anti")
 
     def gains_by_index(self, n_bytes: int) -> bool:
         """Whether an index over so much data would spare most of it. The rows found are the same either way."""
@@ -80,7 +81,11 @@ class Probe:
         index = _built_index(saved, key, n_buckets, posixpath.join(indexes, f"{key}-{n_buckets}"))
         folders = (posixpath.join(index, f"{BUCKET}={bucket}") for bucket in self._buckets_among(n_buckets))
         rows = read_buckets(spark, saved.schema.toDDL(), (folder for folder in folders if files.exists(spark, folder)))
-        return rows.where(F.col(key).isin(self._listed_keys)) if self.n_rows <= _MOST_FILTERED_KEYS else rows
+        return self.filtering(rows)
+
+    def filtering(self, saved: DataFrame) -> DataFrame:
+        """At least the matching rows of a Parquet scan, which is told the keys if its Bloom filters can use them."""
+        return saved.where(F.col(self._on[0]).isin(self._listed_keys)) if self.n_rows <= _MOST_FILTERED_KEYS else saved
 
     def _buckets_among(self, n_buckets: int) -> set[int]:
         return {bucket % n_buckets for bucket in self._buckets}
