@@ -39,6 +39,8 @@ _OPTIONS = {
     "anions": {"nargs": "+", "help": "such as O-2 S-2"},
     "element_counts": {"nargs": "+", "type": int, "help": "such as 3 4"},
     "ids": {"nargs": "+", "help": "entry IDs"},
+    "formulas": {"nargs": "+", "help": "reduced formulas, such as SrTiO3"},
+    "csv_files": {"nargs": "+", "help": "datasets as CSV files or folders, oldest first"},
     "kinds": {"nargs": "+", "choices": list(ARTIFACT_FILES)},
     "wanted": {"nargs": "+", "type": _property, "help": "such as SpaceGroup CellVolume:double"},
     "image_overrides": {"help": 'image parameters as a JSON object, such as {"width": 600}'},

@@ -2,44 +2,25 @@
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from crystalyard.operators.skew import newest
 from crystalyard.sources import files
+from crystalyard.sources.followers import Follower
 from crystalyard.sources.saved_dataset import SCHEMA, SavedDataset
-from crystalyard.sources.versions import Versions
 
 _SCHEMA = f"{SCHEMA}, change string, version bigint"
-_RELEASED = "_dataset_version"
 
 
-class Releases:
-    """Each release is a Parquet folder that also names the state of the dataset that it leads to.
-
-    Its rows and that name come into force together. So wherever a job stops, every change is in exactly one release.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.versions = Versions(spark, path)
+class Releases(Follower):
+    """Each release has the entries that were added, revised or withdrawn since the one before."""
 
     def publish(self, dataset: SavedDataset) -> DataFrame:
         """Save the changes since the last release as the next one, and return it as read back."""
-        released, present = self.dataset_version(), dataset.version()
-        if released == present:
-            return self._read([])
-        with self.versions.create(covers_from=None) as folder:
-            dataset.changes(released, present).select("id", "new.*", "change").write.parquet(folder)
-            files.write_bytes(self.spark, posixpath.join(folder, _RELEASED), present.encode())
-        return self._read([folder])
-
-    def dataset_version(self) -> str | None:
-        """The state of the dataset that was last released. The next release reads it, so it must be retained."""
-        folder = self.versions.last()
-        return folder and files.read_bytes(self.spark, posixpath.join(folder, _RELEASED)).decode()
+        folder = self._follow(dataset, lambda changes: changes.select("id", "new.*", "change"))
+        return self._read([folder] if folder else [])
 
     def after(self, release: int = 0) -> DataFrame:
         """The rows of all later releases, each with its ``change`` and the number of its ``release``."""

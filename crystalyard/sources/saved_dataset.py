@@ -56,10 +56,13 @@ class SavedDataset:
         folder = self.versions.last()
         return folder and posixpath.basename(folder)
 
-    def entries(self) -> DataFrame:
-        """The saved entries. Later merges do not show in the returned frame."""
+    def entries(self, among: DataFrame | None = None) -> DataFrame:
+        """All saved entries, or those ``among`` some IDs, from their buckets alone. Later merges do not show."""
         layout = self._layout(self.version())
-        return self._read(layout, range(len(layout.versions)))
+        if among is None:
+            return self._read(layout, range(len(layout.versions)))
+        wanted = _with_buckets(among.select("id"), layout)
+        return self._read(layout, wanted.metrics["buckets"]).join(wanted.hinted(), "id", "left_semi")
 
     def rows(self) -> DataFrame:
         """The dataset itself, with one row per hit."""

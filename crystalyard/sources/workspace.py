@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crystalyard.session import scratch_folder
 from crystalyard.sources.artifact_store import ArtifactStore
 from crystalyard.sources.dataset_csv import DatasetArchive
+from crystalyard.sources.followers import Census
 from crystalyard.sources.ledger import Ledger
 from crystalyard.sources.pattern_archive import PatternArchive
 from crystalyard.sources.releases import Releases
@@ -64,6 +65,10 @@ class Workspace:
         """The published changes of the accumulated dataset."""
         return Releases(self.spark, self.path("releases"))
 
+    def census(self) -> Census:
+        """The accumulated dataset, counted by compound."""
+        return Census(self.spark, self.path("census"))
+
     def archive(self, name: str) -> DatasetArchive:
         """A collection of per-run CSV datasets."""
         return DatasetArchive(self.spark, self.path(name))
