@@ -3,7 +3,8 @@
 Vectors are rounded to integers, so every score is exact and the same on any machine. Each row is stored
 once with its one-bit code; see ``bit_codes``. Anchors and rows are cut into blocks by hash, whatever their
 labels or vectors, and each pair of blocks is a tile of bounded size that one task searches. A tile passes on only
-its own best matches. No broadcast is needed, and only the centre of the vectors is collected.
+its own best matches, and only those that reach the bar which a few pilot tiles have set. No broadcast is needed,
+and only the centre of the vectors is collected.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -74,7 +76,7 @@ def mine_hard_negatives(embeddings: DataFrame, is_anchor: Column, settings: Sett
         .groupBy(F.col("anchor_id").alias("vec_id"))
         .agg(F.collect_list("band").alias("bands"))
     )
-    return grid.search(grid.anchors.join(bands, "vec_id"), settings.negatives, same_label=False).selectExpr(
+    return grid.search(spill(grid.anchors.join(bands, "vec_id")), settings.negatives, same_label=False).selectExpr(
         "anchor_id",
         "band_id AS positive_id",
         "rank",
@@ -84,6 +86,14 @@ def mine_hard_negatives(embeddings: DataFrame, is_anchor: Column, settings: Sett
     )
 
 
+class _Axis(NamedTuple):
+    """A side of the grid: its column, the number of its blocks, and those of them that are searched now."""
+
+    name: str
+    n_blocks: int
+    searched: range
+
+
 class _Grid:
     """The stored rows with their codes, and the tiles in which anchors meet them."""
 
@@ -101,33 +111,63 @@ class _Grid:
         per_block = max(settings.block_components // len(self._coder.centre), 1)
         self._anchor_blocks = max(math.ceil(n_anchors / per_block), 1)
         to_fill_the_cluster = 2 * self._spark.sparkContext.defaultParallelism / self._anchor_blocks
-        self._row_blocks = math.ceil(max(n_rows / per_block, to_fill_the_cluster))
+        self._row_blocks = math.ceil(max(n_rows / per_block, to_fill_the_cluster, 2))
 
     def search(self, anchors: DataFrame, k: int, same_label: bool) -> DataFrame:
-        """For each of the ``bands`` of each anchor, the best ``k`` other rows that score within it."""
-        asked = self._tiled(anchors, ("anchor_block", self._anchor_blocks), ("row_block", self._row_blocks))
-        offered = self._tiled(self._rows, ("row_block", self._row_blocks), ("anchor_block", self._anchor_blocks))
+        """For each of the ``bands`` of each anchor, the best ``k`` other rows that score within it.
+
+        Of n row blocks, the root of n are searched first. No row below their k-th best score can be among the best
+        of all, so that score becomes the band's floor in the other blocks. Their intervals then rule out more, and
+        a band's matches add up to about 2k times the root of n, not k times n.
+        """
+        n_pilots = math.isqrt(self._row_blocks)
+        leaders = spill(_ranked(self._matches(anchors, range(n_pilots), k, same_label), k))
+        others = self._matches(_above(anchors, leaders, k), range(n_pilots, self._row_blocks), k, same_label)
+        return _ranked(others.unionByName(leaders.drop("rank")), k)
+
+    def _matches(self, anchors: DataFrame, row_blocks: range, k: int, same_label: bool) -> DataFrame:
+        """The best matches of each tile of some row blocks."""
+        anchor_axis = _Axis("anchor_block", self._anchor_blocks, range(self._anchor_blocks))
+        row_axis = _Axis("row_block", self._row_blocks, row_blocks)
+        asked, offered = self._tiled(anchors, anchor_axis, row_axis), self._tiled(self._rows, row_axis, anchor_axis)
         coder = self._coder
 
         def search_tile(some_anchors: pa.Table, some_rows: pa.Table) -> pa.Table:
             return _search_tile(coder, some_anchors, some_rows.sort_by("vec_id"), k, same_label)
 
-        matches = asked.cogroup(offered).applyInArrow(search_tile, ", ".join(f"{name} long" for name in _MATCH_COLUMNS))
-        best_first = Window.partitionBy("anchor_id", "band_id").orderBy(F.desc("score"), "vec_id")
-        return matches.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+        return asked.cogroup(offered).applyInArrow(search_tile, ", ".join(f"{name} long" for name in _MATCH_COLUMNS))
 
-    def _tiled(self, side: DataFrame, own: tuple[str, int], other: tuple[str, int]) -> GroupedData:
+    def _tiled(self, side: DataFrame, own: _Axis, other: _Axis) -> GroupedData:
         """Group a side by tile: each row is in one block of its ``own`` axis, and meets all of the ``other``."""
         # New aliases keep Spark from confusing the two sides, which come from one table.
         placed = side.select(
             *(F.col(name).alias(name) for name in side.columns),
-            F.pmod(F.xxhash64("vec_id"), F.lit(own[1])).cast("int").alias(own[0]),
-            F.explode(F.sequence(F.lit(0), F.lit(other[1] - 1))).alias(other[0]),
-        )
+            F.pmod(F.xxhash64("vec_id"), F.lit(own.n_blocks)).cast("int").alias(own.name),
+            F.explode(F.sequence(F.lit(other.searched[0]), F.lit(other.searched[-1]))).alias(other.name),
+        ).where(F.col(own.name).between(own.searched[0], own.searched[-1]))
         tile = ["anchor_block", "row_block"]
         return placed.repartition(task_count(self._spark), *tile).groupBy(*tile)
 
 
+def _ranked(matches: DataFrame, k: int) -> DataFrame:
+    best_first = Window.partitionBy("anchor_id", "band_id").orderBy(F.desc("score"), "vec_id")
+    return matches.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+
+
+def _above(anchors: DataFrame, leaders: DataFrame, k: int) -> DataFrame:
+    """The anchors, with the floor of each band that has ``k`` leaders raised to the score of the last."""
+    bars = (
+        leaders.where(F.col("rank") == k)
+        .groupBy(F.col("anchor_id").alias("vec_id"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("band_id", "score"))).alias("bars"))
+    )
+
+    def raised(band: Column) -> Column:
+        return band.withField("floor", F.greatest(band["floor"], F.try_element_at("bars", band["id"])))
+
+    return anchors.join(bars, "vec_id", "left").withColumn("bands", F.transform("bands", raised)).drop("bars")
+
+
 def _integer_vectors(embeddings: DataFrame, is_anchor: Column, scale: int) -> DataFrame:
     named = embeddings.select(
         F.col("vec_id").cast("long"), "label", "embedding", F.coalesce(is_anchor, F.lit(False)).alias("is_anchor")

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from crystalyard.llm import hard_negatives
 from crystalyard.llm.bit_codes import CodedBlock, Coder
 from crystalyard.llm.hard_negatives import Settings, mine_hard_negatives
 from tests.compare import rows, unscalable_steps
@@ -85,6 +86,21 @@ def test_small_tiles_a_hot_label_and_a_hot_vector_change_nothing(spark):
     assert mined(spark, embeddings, 5, settings, pa.string()) == every_pair(embeddings, 5, settings) != []
 
 
+def test_pilot_tiles_spare_the_others_most_of_their_matches(spark, monkeypatch):
+    def counting(matches, k):
+        passed_on.append(matches.count())
+        return ranked(matches, k)
+
+    passed_on, ranked = [], hard_negatives._ranked
+    monkeypatch.setattr(hard_negatives, "_ranked", counting)
+    points, clusters = clustered(10_000, 8, 2, 2.0)
+    embeddings = list(zip(range(10_000), points.tolist(), clusters.tolist()))
+    hundred_blocks = Settings(block_components=8 * 100)
+    triples = mined(spark, embeddings, 1000, hundred_blocks)
+    assert triples == every_pair(embeddings, 1000) and len(triples) == 500
+    assert sum(passed_on) < 30 * len(triples)
+
+
 def test_labels_that_most_tiles_lack_lose_no_positive(spark):
     points, clusters = clustered(400, 16, 150, 0.7)
     embeddings = list(zip(range(400), points.tolist(), clusters.tolist()))
