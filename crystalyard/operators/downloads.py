@@ -56,7 +56,7 @@ def quota_stops(runs: DataFrame, searches: DataFrame, downloads: DataFrame, reco
         runs.select("run_id", "started_at", "test_mode", run_folder().alias("folder")).join(refusals, "run_id")
     )
     stop_times = stopped.select("run_id", "stopped_at")
-    structures = downloads.where(is_structure_download()).select("run_id", "response_id", "id", "received_at")
+    structures = downloads.where(is_structure_download()).drop("body", "content")
     own_downloads = sized_lookup(structures, stop_times, ["run_id"], "inner")
     own_hits = search_hits(sized_lookup(searches, stop_times, ["run_id"], "left_semi"))
     cifs = (
