@@ -145,8 +145,9 @@ class _Grid:
             F.pmod(F.xxhash64("vec_id"), F.lit(own.n_blocks)).cast("int").alias(own.name),
             F.explode(F.sequence(F.lit(other.searched[0]), F.lit(other.searched[-1]))).alias(other.name),
         ).where(F.col(own.name).between(own.searched[0], own.searched[-1]))
-        tile = ["anchor_block", "row_block"]
-        return placed.repartition(task_count(self._spark), *tile).groupBy(*tile)
+        # Tiles are few and equally heavy, so they are dealt out in turn; hashing would leave many tasks idle.
+        numbered = placed.withColumn("tile", F.col("row_block") * self._anchor_blocks + F.col("anchor_block"))
+        return numbered.repartitionById(task_count(self._spark), "tile").groupBy("tile")
 
 
 def _ranked(matches: DataFrame, k: int) -> DataFrame:
