@@ -60,11 +60,12 @@ class PatternArchive:
 
     def read(self, kinds: Sequence[str] = PATTERN_KINDS) -> DataFrame:
         """The requests of some kinds with their ``payload``, null for a failure. XY exports also come as ``text``."""
-        return self._describing(self.table.load(), kinds, lambda payloads: payloads)
+        requests = self.table.load().where(F.col("kind").isin(*kinds))
+        return _where_delivered(requests, lambda delivered: self.payloads.attached_to(delivered, kinds))
 
     def manifest(self, requests: DataFrame) -> DataFrame:
         """Saved requests with ``n_bytes`` and ``sha256`` of each payload as read back."""
-        return self._describing(requests, PATTERN_KINDS, measure_payloads)
+        return _where_delivered(requests, lambda some: self.payloads.describing(some, PATTERN_KINDS, measure_payloads))
 
     def _save(self, changes: DataFrame, sources: DataFrame) -> None:
         is_delivered = F.col("outcome") == "ok"
@@ -73,13 +74,11 @@ class PatternArchive:
         if found.n_rows:
             self.table.upsert(found.rows.select(*_REQUEST), lambda: self.payloads.add(delivered, sources))
 
-    def _describing(
-        self, requests: DataFrame, kinds: Sequence[str], describe: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Failed requests have no digest, and pass the join by instead of meeting in one of its tasks."""
-        failed = requests.where(F.col("kind").isin(*kinds) & (F.col("outcome") != "ok"))
-        delivered = self.payloads.describing(requests.where("outcome = 'ok'"), kinds, describe)
-        return delivered.unionByName(failed, allowMissingColumns=True)
+
+def _where_delivered(requests: DataFrame, join: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Failed requests have no digest, and pass the join by instead of meeting in one of its tasks."""
+    delivered, failed = requests.where("outcome = 'ok'"), requests.where("outcome != 'ok'")
+    return join(delivered).unionByName(failed, allowMissingColumns=True)
 
 
 def _standing(request: Column) -> Column:
