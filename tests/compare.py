@@ -66,6 +66,18 @@ def rows_scanned(result: DataFrame) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "FileScan" in scan.toString())
 
 
+def rows_shuffled(result: DataFrame) -> int:
+    """Collect a result, and count the rows that its shuffles wrote. Adaptive execution must be off."""
+
+    def written(step) -> int:
+        own, children = step.metrics().get("shuffleRecordsWritten"), step.children()
+        below = sum(written(children.apply(number)) for number in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    result.toArrow()
+    return written(result._jdf.queryExecution().executedPlan())
+
+
 def unscalable_steps(result: DataFrame) -> list[str]:
     """The plan's products of tables, row-at-a-time Python and windows over a whole table."""
     global_window = r"Window .*\n.*Sort .*\n.*SinglePartition"

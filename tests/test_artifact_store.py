@@ -8,11 +8,12 @@ import re
 from pathlib import Path
 
 from crystalyard.plans import artifacts, harvests, reruns
+from crystalyard.sources import artifact_store
 from crystalyard.sources.artifact_folder import list_artifact_folder
 from crystalyard.sources.artifact_store import Payloads
 from crystalyard.sources.versions import KeyedTable
 from crystalyard.sources.workspace import Workspace
-from tests.compare import rows, shuffled_columns
+from tests.compare import rows, rows_shuffled, shuffled_columns
 from tests.stops import crash_after
 from tests.tables import at, download, land, run, search
 
@@ -128,6 +129,27 @@ def test_a_second_import_reads_only_new_and_changed_files(spark, inbox, tmp_path
     assert rows(store.manifest().select("id", "sha256"))[0] == ("1", hashlib.sha256(b"a\xff").hexdigest())
 
 
+def test_a_large_import_shuffles_only_contested_payloads(spark, inbox, tmp_path, workspace, configure, monkeypatch):
+    def recording(payloads, folder):
+        shuffled.append(rows_shuffled(payloads))
+        write(payloads, folder)
+
+    texts = {str(key): f"cif {key}" if key % 100 else "error page" for key in range(500)} | {"2": "landed"}
+    (tmp_path / "cifs").mkdir()
+    for key, text in texts.items():
+        (tmp_path / "cifs" / f"{key}.cif").write_text(text)
+    artifacts.cif_ingest(spark, land(inbox, downloads=[download("1", body="landed")]), workspace=workspace)
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "1k"})
+    shuffled, write = [], artifact_store._write
+    monkeypatch.setattr(artifact_store, "_write", recording)
+    artifacts.import_artifact_folder(spark, str(tmp_path), workspace=workspace)
+
+    store, expected = Workspace(spark, workspace).artifacts(), texts | {"1": "landed"}
+    assert rows(store.read("cif").select("id", "text")) == sorted(expected.items())
+    assert rows(store.payloads.load().selectExpr("string(payload)")) == sorted(set(zip(expected.values())))
+    assert len(shuffled) == 1 and shuffled[0] < 20
+
+
 def test_each_subfolder_is_listed_once(spark, tmp_path, monkeypatch):
     log, scandir = tmp_path / "listings", os.scandir
 
