@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 from collections import Counter
+from itertools import groupby
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -18,7 +19,7 @@ from crystalyard.sources.artifact_folder import write_artifact_folder
 from crystalyard.sources.dataset_csv import read_dataset_csv, write_dataset_csv
 from crystalyard.sources.ledger import ledger_ids, read_ledger_lines
 from crystalyard.sources.workspace import Workspace
-from tests.compare import bag, csv_records, rows
+from tests.compare import bag, csv_records, rows, shuffled_columns
 from tests.tables import at, download, land
 
 DATASET = "id string, collection_code bigint, structured_formula string, reduced_formula string"
@@ -151,6 +152,15 @@ def test_exported_files_are_described_as_they_lie_in_the_folder(spark, inbox, wo
     assert rows(manifest.select("path", "n_bytes")) == [("cifs/007.cif", 3), ("xy_exports/7_xy_export.csv", 0)]
 
 
+def test_an_export_visits_subfolders_in_turns_and_keeps_no_copy_of_the_payloads(spark, inbox, workspace):
+    downloads = [download(str(key), kind) for key in range(200) for kind in ("cif", "xy")]
+    manifest = artifacts.export_artifact_folder(spark, land(inbox, downloads=downloads), workspace=workspace)
+    assert not shuffled_columns(manifest) and "payload" not in spark.read.parquet(*manifest.inputFiles()).columns
+    assert len(list(groupby(manifest.toArrow()["kind"].to_pylist()))) > 100
+    expected = sorted((one["id"], one["kind"], hashlib.sha256(one["body"].encode()).hexdigest()) for one in downloads)
+    assert rows(manifest.select("id", "kind", "sha256")) == expected
+
+
 def test_the_store_keeps_bytes_and_only_newer_downloads_replace_them(spark, tmp_path, workspace):
     first = [
         download("007", body="é\r\n"),
