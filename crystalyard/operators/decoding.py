@@ -96,7 +96,7 @@ class Downloads:
     @classmethod
     def decode(cls, downloads: DataFrame, wanted: Counted) -> Downloads:
         """Read the landed attempts for the distinct ``wanted`` IDs."""
-        return cls(spill(deciding_downloads(downloads, wanted).select("*", *fingerprint("payload"))))
+        return cls(spill(deciding_downloads(downloads, wanted).select("*", *fingerprint("payload")), compact=True))
 
     def files(self) -> DataFrame:
         """The successes with their ``path``: both the entries and the sources for a store."""

@@ -53,8 +53,9 @@ def dataset_files(
     entries = output.dataset().entries(spark.range(1).select(_each(ids, "id")) if ids else None)
     if formulas:
         entries = entries.where(F.col("reduced_formula").isin(*formulas))
-    found = output.artifacts().read(*kinds, among=entries.select(DATASET_COLUMNS))
-    table = found.select(*DATASET_COLUMNS, "kind", "path", "params", "payload")
+    columns = [*DATASET_COLUMNS, "kind", "path", "params"]
+    found = output.artifacts().read(*kinds, among=entries.select(DATASET_COLUMNS), columns=columns)
+    table = found.select(*columns, "payload")
     saved = output.snapshots("dataset_files").save(table, partition_by=["kind"])
     output.report("missing_files", entries.select("id", _each(kinds, "kind")).join(saved, ARTIFACT_KEY, "left_anti"))
     return fingerprinted(saved.drop("params"))

@@ -105,7 +105,8 @@ class Payloads:
         if probe.is_small:
             attached = payloads.join(F.broadcast(probe.rows), _CONTENT_KEY)
         else:
-            attached = salted_lookup(probe.rows, payloads.hint("merge"), _CONTENT_KEY, "inner")
+            packed = salted_lookup(_packed(probe.rows), _packed(payloads).hint("merge"), _CONTENT_KEY, "inner")
+            attached = _unpacked(packed)
         return attached.select(*entries.columns, "payload", F.expr(_TEXT))
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
@@ -181,7 +182,7 @@ class ArtifactStore:
         if among is None:
             return self.table.load()
         probe = Probe(among, ["id"])
-        return self.table.load(near=probe).join(probe.rows, "id")
+        return _unpacked(_packed(self.table.load(near=probe)).join(probe.rows, "id"))
 
     def structure_ids(self, among: DataFrame | None = None) -> DataFrame:
         """The IDs whose CIF is stored, of all or ``among`` some."""
@@ -192,9 +193,15 @@ class ArtifactStore:
         """The index of some kinds, with what ``describe`` makes of each payload; see ``Payloads.describing``."""
         return self.payloads.describing(self.index(), kinds, describe)
 
-    def read(self, *kinds: str, among: DataFrame | None = None) -> DataFrame:
-        """The ``index`` of some kinds with each ``payload``. CIFs and XY exports also come as ``text``."""
-        return self.payloads.attached_to(self.index(among), kinds)
+    def read(self, *kinds: str, among: DataFrame | None = None, columns: Sequence[str] = ()) -> DataFrame:
+        """The ``index`` of some kinds with each ``payload``. CIFs and XY exports also come as ``text``.
+
+        Given ``columns`` of that index, only these are carried along, beside ``sha256`` and ``kind``.
+        """
+        entries = self.index(among)
+        if columns:
+            entries = entries.select(*dict.fromkeys([*columns, *_CONTENT_KEY]))
+        return self.payloads.attached_to(entries, kinds)
 
     def verified(self) -> DataFrame:
         """The index with ``is_intact``: whether the entry's bytes still have their digest, or null if they are gone."""

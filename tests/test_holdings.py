@@ -7,10 +7,12 @@ import random
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from crystalyard.plans import artifacts, harvests, holdings
 from crystalyard.sources import files, saved_dataset, versions
+from crystalyard.sources.artifact_store import Payloads
 from crystalyard.sources.workspace import Workspace
 from tests.compare import bag, rows, rows_scanned, shuffled_columns
 from tests.stops import crash_after
@@ -85,6 +87,25 @@ def test_the_files_of_chosen_entries_are_handed_out_byte_for_byte(spark, inbox,
     assert handed_out(ids=["2"], formulas=["FeO"]) == ([], [])
 
 
+def test_handing_out_many_files_moves_only_what_is_saved(spark, inbox, workspace, as_if_large, monkeypatch):
+    def recording(payloads, entries, kinds):
+        carried.update(entries.columns)
+        return attached_to(payloads, entries, kinds)
+
+    output = Workspace(spark, workspace)
+    artifacts.cif_ingest(spark, land(inbox, downloads=list(map(download, "123"))), workspace=workspace)
+    merge(output.dataset(), {key: (1, "Fe", 1) for key in "12"})
+    carried, attached_to = set(), Payloads.attached_to
+    monkeypatch.setattr(Payloads, "attached_to", recording)
+    handed_out = holdings.dataset_files(spark, workspace).select("id", "sha256")
+    assert "path" in carried and not {"response_id", "received_at", "source"} & carried
+
+    stored = rows(output.artifacts().index().select("id", "sha256"))
+    assert rows(handed_out) == stored[:2] and rows(output.artifacts().read("cif").select("id", "sha256")) == stored
+    saved = Path(workspace, "dataset_files").rglob("*.parquet")
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in saved} == {"ZSTD"}
+
+
 def test_reading_few_files_decodes_few_and_shuffles_none(spark, workspace, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
     store = Workspace(spark, workspace).artifacts()
