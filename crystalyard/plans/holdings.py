@@ -72,7 +72,7 @@ def audit_workspace(spark: SparkSession, data_dir: str) -> DataFrame:
     - ``unrecorded_file``, ``malformed_line``: the ledger is wrong, and ``ledger_rebuild`` mends it.
     """
     output = Workspace(spark, data_dir)
-    verified = spill(output.artifacts().verified().select(*ARTIFACT_KEY, "n_bytes", "is_intact"))
+    verified = spill(output.artifacts().verified([*ARTIFACT_KEY, "n_bytes"]))
     findings = audit_findings(ledger_entries(output.ledger().lines()), verified, output.dataset().entries())
     return output.snapshots("reports/audit").save(findings)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from crystalyard.functions.paths import ARTIFACT_FILES
 from crystalyard.operators.artifacts import ARRIVAL_ORDER, ARTIFACT_KEY, ORIGIN, fingerprinted, latest_artifacts
-from crystalyard.operators.skew import Counted, counted, salted_lookup
+from crystalyard.operators.skew import Counted, counted, salted_lookup, sized_lookup
 from crystalyard.session import compact_writer
 from crystalyard.sources import files
 from crystalyard.sources.key_index import Probe
@@ -109,6 +109,16 @@ class Payloads:
             attached = _unpacked(packed)
         return attached.select(*entries.columns, "payload", F.expr(_TEXT))
 
+    def faults(self, entries: DataFrame) -> DataFrame:
+        """Each ``sha256`` and ``kind`` whose bytes have changed (``is_intact`` is false) or that entries lack (null).
+
+        Bytes are hashed where they lie. Digests meet in one aggregation, so a frequent one makes no hot key.
+        """
+        hashed = self.load().selectExpr(*_CONTENT_KEY, "sha2(payload, 256) <=> sha256 AS is_intact")
+        mentions = _packed(hashed.unionByName(entries.select(_CONTENT_KEY), allowMissingColumns=True))
+        states = mentions.groupBy(_CONTENT_KEY).agg(F.bool_and("is_intact").alias("is_intact"))
+        return _unpacked(states.where("is_intact IS NOT TRUE"))
+
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return files.no_rows(self.spark, _PAYLOAD_SCHEMA)
@@ -160,10 +170,13 @@ class ArtifactStore:
         entries = entries.withColumns(unknown).select(*dict.fromkeys([*_ENTRY, *origin]))
         if self.table.exists():
             probe = Probe(entries, ARTIFACT_KEY)
-            rivals = self.table.load(near=probe).select(*ARTIFACT_KEY, F.struct("*").alias("stored"))
+            kinds = F.broadcast(probe.rows.select("kind").distinct())
+            rivals = self.table.load(near=probe, narrow=lambda rows: _packed(rows.join(kinds, "kind", "left_semi")))
+            rivals = rivals.select(*ARTIFACT_KEY, F.struct("*").alias("stored"))
             inherits = "params IS NULL AND sha256 = stored.sha256"
             entries = (
-                probe.rows.join(rivals, ARTIFACT_KEY, "left")
+                _unpacked(_packed(probe.rows).join(rivals, ARTIFACT_KEY, "left"))
+                .withColumn("stored", F.col("stored").withField("sha256", F.lower(F.hex("stored.sha256"))))
                 .where(F.isnull("stored") | replaces)
                 .withColumns({name: F.expr(f"IF({inherits}, stored.{name}, {name})") for name in _REQUEST})
                 .drop("stored")
@@ -203,10 +216,13 @@ class ArtifactStore:
             entries = entries.select(*dict.fromkeys([*columns, *_CONTENT_KEY]))
         return self.payloads.attached_to(entries, kinds)
 
-    def verified(self) -> DataFrame:
-        """The index with ``is_intact``: whether the entry's bytes still have their digest, or null if they are gone."""
-        is_intact = "unhex(sha2(payload, 256)) <=> substr(content_key, 1, 32) AS is_intact"
-        return self.derive(tuple(ARTIFACT_FILES), lambda payloads: payloads.selectExpr("content_key", is_intact))
+    def verified(self, columns: Sequence[str] = tuple(_ENTRY)) -> DataFrame:
+        """``columns`` of the index with ``is_intact``: whether the bytes still have their digest; null if gone."""
+        needed = list(dict.fromkeys([*ARTIFACT_KEY, "sha256", *columns, "version"]))
+        entries = self.table.load(narrow=lambda rows: _packed(rows.select(needed)))
+        faults = _packed(self.payloads.faults(self.table.unmerged())).withColumn("is_faulty", F.lit(True))
+        judged = sized_lookup(entries.where(F.col("kind").isin(*ARTIFACT_FILES)), faults, _CONTENT_KEY)
+        return _unpacked(judged).selectExpr(*columns, "IF(is_faulty, is_intact, true) AS is_intact")
 
     def manifest(self, kinds: Sequence[str] = tuple(ARTIFACT_FILES)) -> DataFrame:
         """The index with ``n_bytes`` and ``sha256`` of each payload as read back."""

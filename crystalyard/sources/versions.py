@@ -174,11 +174,18 @@ class KeyedTable:
         self.versions.fold(lambda some, target: self._write(self._merged(self._read(some), len(some)), target))
         return self._read([folder]).drop("version")
 
-    def load(self, near: Probe | None = None) -> DataFrame:
-        """The current rows, or at least those ``near`` a batch. Its columns must never change for a key."""
+    def load(self, near: Probe | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows, or at least those ``near`` a batch. Its columns must never change for a key.
+
+        ``narrow`` may drop or shrink columns before the versions are merged. It keeps the keys and ``version``.
+        """
         folders = self.versions.current()
         rows = self._read(folders) if near is None else near.matching(self.versions.near(near, self._read))
-        return self._merged(rows, len(folders))
+        return self._merged(narrow(rows) if narrow else rows, len(folders))
+
+    def unmerged(self) -> DataFrame:
+        """The current rows and maybe some that they replaced, as a plain scan."""
+        return self._read(self.versions.current()).drop("version")
 
     def _merged(self, rows: DataFrame, n_versions: int) -> DataFrame:
         return (newest(rows, self.keys, ["version"]) if n_versions > 1 else rows).drop("version")

@@ -14,9 +14,9 @@ from crystalyard.plans import artifacts, harvests, holdings
 from crystalyard.sources import files, saved_dataset, versions
 from crystalyard.sources.artifact_store import Payloads
 from crystalyard.sources.workspace import Workspace
-from tests.compare import bag, rows, rows_scanned, shuffled_columns
+from tests.compare import bag, rows, rows_scanned, rows_shuffled, shuffled_columns
 from tests.stops import crash_after
-from tests.tables import chunk, download, land, search
+from tests.tables import at, chunk, download, land, search
 
 ENTRY = "id string, collection_code bigint, structured_formula string, reduced_formula string, n_hits bigint"
 
@@ -124,6 +124,22 @@ def test_reading_few_files_decodes_few_and_shuffles_none(spark, workspace, confi
     assert max(n_rows for _, n_rows in rows(everything.groupBy(F.spark_partition_id()).count())) < 36_000 / 4
 
 
+def test_verifying_shuffles_the_index_once_and_ignores_replaced_files(spark, inbox, workspace, configure):
+    later = [download("0", body="new", received_at=at(days=1))]
+    for downloads in ([download(str(key)) for key in range(200)], later):
+        artifacts.cif_ingest(spark, land(inbox, downloads=downloads), workspace=workspace)
+    store = Workspace(spark, workspace).artifacts()
+    remains = store.payloads.load().where("string(payload) NOT IN ('cif 0\\n', 'cif 1\\n')")
+    with store.payloads.versions.create() as folder:
+        remains.write.partitionBy("kind").parquet(folder)
+
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "1k"})
+    verified = store.verified()
+    assert rows_shuffled(verified) <= 201
+    assert rows(verified.drop("is_intact")) == rows(store.index())
+    assert rows(verified.where("is_intact IS NOT TRUE").select("id", "is_intact")) == [("1", None)]
+
+
 def test_the_audit_names_every_disagreement_and_spares_sound_entries(spark, inbox, workspace):
     output = Workspace(spark, workspace)
     assert rows(holdings.audit_workspace(spark, workspace)) == []
