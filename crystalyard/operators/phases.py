@@ -9,7 +9,6 @@ linked pair of points as a witness. A phase that was determined a million times
 from __future__ import annotations
 
 import math
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +24,10 @@ KIND = ["reduced_formula", "space_group"]
 MARGIN = 1e-9
 POINTS_PER_BLOCK = 256
 
+_AXES = range(len(LENGTHS) + len(ANGLES))
 _PAIR = ["box", "other"]
+# In boxes. Wider tiles repeat fewer boxes, and compare more of them where they lie close.
+_TILE_WIDTH = 4.0
 
 
 def is_comparable() -> Column:
@@ -71,7 +73,7 @@ def _point(length_limit: float, angle_limit: float) -> Column:
 
 def _summary() -> list[Column]:
     """Aggregates of a box: its smallest ID as its ``name``, its ``n_points``, and the bounds ``low`` and ``high``."""
-    coordinates = [F.col("point")[axis] for axis in range(len(LENGTHS) + len(ANGLES))]
+    coordinates = [F.col("point")[axis] for axis in _AXES]
     return [
         F.min_by("id", F.struct(*numeric_order("id"))).alias("name"),
         F.count("*").alias("n_points"),
@@ -81,24 +83,36 @@ def _summary() -> list[Column]:
 
 
 def _neighbours(boxes: DataFrame) -> DataFrame:
-    """Each ``box`` with every ``other`` occupied one whose points come within reach, and that one's summary.
+    """Each ``box`` with the summary of every other occupied one whose points come within reach.
 
-    A box has 728 neighbours, nearly all empty. So lengths are matched first, and angles only where lengths were.
+    A box has 728 neighbours, nearly all empty, so they are not looked up one by one. Space is cut into coarser
+    *tiles*, and each box goes to those that it touches, which are fewer than four on average. Two neighbours
+    count in the tile of the lowest corner that they share. A tile has room for a fixed number of boxes.
     """
-    steps = F.lit([list(step) for step in product((-1.0, 0.0, 1.0), repeat=3)])
 
-    def around(corner: Column) -> Column:
-        moved = F.transform(steps, lambda step: F.zip_with(corner, step, lambda a, b: a + b))
-        return F.explode(F.array_distinct(moved))
-
-    lengths, angles = F.slice("box.corner", 1, 3), F.slice("box.corner", 4, 3)
-    of_kind = boxes.select("*", *(f"box.{name}" for name in KIND))
-    occupied = of_kind.select(*KIND, lengths.alias("lengths")).distinct()
-    by_lengths = lookup(of_kind.withColumn("lengths", around(lengths)), occupied, [*KIND, "lengths"], "left_semi")
-    other = F.struct(*KIND, F.concat("lengths", "angles").alias("corner"))
-    guesses = by_lengths.withColumn("angles", around(angles)).withColumn("other", other).where("other != box")
-    others = boxes.toDF("other", *(f"other_{name}" for name in boxes.columns[1:]))
-    return guesses.select(*boxes.columns, "other").join(others, "other").where(_reaches("low", "high"))
+    def rounded_down(value: Column, width: float = _TILE_WIDTH) -> Column:
+        return value - F.pmod(value, F.lit(width))
+
+    tiled, starts = boxes.select("box.*", "name", "low", "high"), [f"start_{axis}" for axis in _AXES]
+    for axis, start in enumerate(starts):
+        touched = (rounded_down(F.col("corner")[axis] + step) for step in (0, 1))
+        tiled = tiled.withColumn(start, F.explode(F.array_distinct(F.array(*touched))))
+    tiled = tiled.select(*KIND, "name", "low", "high", F.xxhash64(*KIND, *starts).alias("tile"))
+
+    # The two sides differ only in their names, and so share one shuffle.
+    own, other = (tiled.toDF(*(f"{side}_{name}" for name in tiled.columns)) for side in ("own", "other"))
+    corners = [[rounded_down(F.col(low)[axis], 1.0) for axis in _AXES] for low in ("own_low", "other_low")]
+    kind = [F.col(f"own_{name}").alias(name) for name in KIND]
+    meet = [
+        *(F.expr(f"own_{name} = other_{name}") for name in ("tile", *KIND)),
+        F.expr("own_name != other_name"),
+        _reaches("own_low", "own_high"),
+        *(F.abs(one - another) <= 1 for one, another in zip(*corners)),
+        F.col("own_tile") == F.xxhash64(*kind, *(rounded_down(F.greatest(*edges)) for edges in zip(*corners))),
+    ]
+    box = F.struct(*kind, F.array(*corners[0]).alias("corner")).alias("box")
+    pairs = own.join(other.hint("merge"), meet)
+    return pairs.select(box, F.col("own_name").alias("name"), "other_name", "other_low", "other_high")
 
 
 def _links(points: DataFrame, boxes: DataFrame, block_size: int) -> DataFrame:
@@ -130,8 +144,8 @@ def _links(points: DataFrame, boxes: DataFrame, block_size: int) -> DataFrame:
 
 
 def _reaches(low: str, high: str) -> Column:
-    gaps = f"transform(other_low, (bound, axis) -> greatest(bound - {high}[axis], {low}[axis] - other_high[axis]))"
-    return F.expr(f"array_max({gaps}) <= 1")
+    gaps = (f"other_low[{axis}] - {high}[{axis}], {low}[{axis}] - other_high[{axis}]" for axis in _AXES)
+    return F.expr(f"greatest({', '.join(gaps)}) <= 1")
 
 
 def _linked(one: str, another: str) -> str:
