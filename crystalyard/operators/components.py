@@ -10,7 +10,6 @@ which reaches much further than one step and saves most passes.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -44,8 +43,12 @@ def connected_members(memberships: DataFrame, edges_per_block: int = EDGES_PER_B
 def component_names(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK, seed: int = 0) -> DataFrame:
     """Each ``vertex`` of the edges ``(a, b)``, with a ``name`` that it shares with exactly its component."""
     edges = spill(edges.distinct())
-    n_blocks = math.ceil(edges.count() / edges_per_block)
-    offers = _names_within_blocks(edges.repartition(max(n_blocks, 1), "a", "b"), seed)
+    n_blocks = max(math.ceil(edges.count() / edges_per_block), 1)
+    blocks = edges.withColumn("block", F.pmod(F.hash("a", "b"), F.lit(n_blocks)))
+    offers = _names_within_blocks(blocks.repartition(n_blocks, "block"), seed)
+    if n_blocks == 1:
+        return spill(offers)
+
     lowest = F.expr(f"min(struct(xxhash64({seed}, name), name)).name AS name")
     chosen = spill(offers.groupBy("vertex").agg(lowest, F.expr("min(name) != max(name) AS contested")))
     names = chosen.drop("contested")
@@ -60,13 +63,13 @@ def component_names(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK, se
 
 
 def _names_within_blocks(blocks: DataFrame, seed: int) -> DataFrame:
-    """For each partition, its vertices with the lowest-hashing one that they are connected to."""
+    """For each ``block`` of edges, its vertices with the lowest-hashing one that they are connected to.
+
+    Blocks are groups and not partitions, so how far a pass reaches does not depend on how Spark deals out the rows.
+    """
 
     # Nested, so that it is shipped by value and executors need no copy of this package.
-    def name_vertices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if not (block := list(batches)):
-            return
-        edges = pd.concat(block)
+    def name_vertices(edges: pd.DataFrame) -> pd.DataFrame:
         codes, vertices = pd.factorize(np.concatenate([edges.a, edges.b]))
         hashes = np.empty(len(vertices), dtype=np.int64)
         hashes[codes] = np.concatenate([edges.hash_a, edges.hash_b])
@@ -79,7 +82,7 @@ def _names_within_blocks(blocks: DataFrame, seed: int) -> DataFrame:
             while (root[root] != root).any():
                 root = root[root]
             ends = root[ends]
-        yield pd.DataFrame({"vertex": vertices[by_hash], "name": vertices[by_hash[root]]})
+        return pd.DataFrame({"vertex": vertices[by_hash], "name": vertices[by_hash[root]]})
 
-    hashed = blocks.selectExpr("a", "b", f"xxhash64({seed}, a) AS hash_a", f"xxhash64({seed}, b) AS hash_b")
-    return hashed.mapInPandas(name_vertices, blocks.toDF("vertex", "name").schema)
+    hashed = blocks.selectExpr("block", "a", "b", f"xxhash64({seed}, a) AS hash_a", f"xxhash64({seed}, b) AS hash_b")
+    return hashed.groupBy("block").applyInPandas(name_vertices, blocks.selectExpr("a AS vertex", "b AS name").schema)

@@ -168,3 +168,15 @@ def test_components_stay_whole_if_a_block_is_split_over_tasks(spark, monkeypatch
     monkeypatch.setattr(components, "_names_within_blocks", lambda edges, seed: name_within(edges.repartition(3), seed))
     names = rows(components.component_names(spark.range(12).selectExpr("id AS a", "id + 1 AS b")))
     assert [vertex for vertex, _ in names] == list(range(13)) and len({name for _, name in names}) == 1
+
+
+def test_a_graph_that_fits_a_block_takes_one_pass_however_its_edges_are_dealt_out(spark, monkeypatch):
+    def scattered(blocks, seed):
+        passes.append(seed)
+        return name_within(blocks.repartition(16), seed)
+
+    passes, name_within = [], components._names_within_blocks
+    monkeypatch.setattr(components, "_names_within_blocks", scattered)
+    names = rows(components.component_names(spark.range(40).selectExpr("id AS a", "id + 1 AS b")))
+    assert [vertex for vertex, _ in names] == list(range(41)) and len({name for _, name in names}) == 1
+    assert passes == [0]
