@@ -63,6 +63,7 @@ _OPTIONS = {
     "angle_limit": {"type": float, "help": "the degrees by which cell angles may differ"},
     "batch_until": {"type": _instant, "help": "an ISO time, in UTC unless it says otherwise"},
     "withdraw_unlisted": {"action": "store_true", "help": "remove the entries that the catalog lacks"},
+    "save_work": {"action": "store_true", "help": "save a large work list instead of computing it twice"},
     "batch_bytes": {"type": int, "help": "the most that a stream batch reads from a table"},
 }
 

pattern_reruns: stop recomputing rows only to look at their keys

Symptom: pattern_reruns read 12.6 million rows and shuffled 712 MB for 0.08 GB of input.
Evidence: The search for hot keys built the work list a second time (2.5 million rows, 51 MB shuffled) and merged the manifest a second time (42 MB), each month rescanned its changes for their kinds, and the answered requests were saved and shuffled again (55 MB) to get their run's start.
Fix: Save the work list once, look for hot digests in the unmerged manifest, collect the kinds while a batch is checkpointed, and date the requests before their answers are joined.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2105 -> 1415 s, shuffle 7.21 -> 5.79 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 3.50 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 302 -> 268 MB; at 6 GB of input CPU 6682 -> 4814 s, shuffle 49.07 -> 38.46 GB, spill 0.00 -> 0.00 GB, read 26.97 -> 23.38 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 747 -> 747 MB; with hot keys, at 1 GB of input CPU 1426 -> 946 s, shuffle 5.23 -> 4.06 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 2.82 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 336 -> 260 MB.

@@ -45,10 +45,13 @@ def pattern_params(settings: DataFrame) -> DataFrame:
     return settings.selectExpr("run_id", "kind", f"inline(IF(refused_key IS NULL, settings, {error}))")
 
 
-def pattern_requests(work: DataFrame, settings: DataFrame) -> DataFrame:
-    """One request per distinct ``run_id`` and well-formed ``id`` of ``work`` and usable kind."""
+def pattern_requests(work: DataFrame, settings: DataFrame, save_work: bool = False) -> DataFrame:
+    """One request per distinct ``run_id`` and well-formed ``id`` of ``work`` and usable kind.
+
+    If the settings do not fit a broadcast, ``work`` is read twice; ``save_work`` then computes it only once.
+    """
     usable = settings.where("refused_key IS NULL").selectExpr("run_id", "kind", "folder", _PARAMS)
-    return sized_lookup(work.where(is_entry_id("id")), usable, ["run_id"], "inner").select(
+    return sized_lookup(work.where(is_entry_id("id")), usable, ["run_id"], "inner", costly_rows=save_work).select(
         *REQUEST_KEY, "params", F.concat_ws("/", "folder", artifact_path()).alias("path")
     )
 

@@ -62,16 +62,22 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", min_rows: int = _FEWEST_SALTED_ROWS
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    min_rows: int = _FEWEST_SALTED_ROWS,
+    drawn_from: DataFrame | None = None,
 ) -> DataFrame:
     """``lookup`` for rows that are not pre-aggregated, where one key can dominate at any size.
 
     A first pass over the keys finds those with over half a task's share and at least ``min_rows``
     rows; there are at most two thousand on any cluster. Only they are salted, each in proportion to
-    its share, and only their rows of ``table`` are repeated.
+    its share, and only their rows of ``table`` are repeated. If ``rows`` are a costly choice ``drawn_from``
+    a plain scan, that pass reads the scan instead, so the choice is made only once.
     """
-    tasks = task_count(rows.sparkSession)
-    frequent = frequent_values(rows.select(F.xxhash64(*on).alias("key")), "key", _hot_share(tasks)).collect()
+    tasks, keyed = task_count(rows.sparkSession), rows if drawn_from is None else drawn_from
+    frequent = frequent_values(keyed.select(F.xxhash64(*on).alias("key")), "key", _hot_share(tasks)).collect()
     shares = {row.key: row.est_rows / row.n_total for row in frequent if row.est_rows >= min_rows}
     return _lookup_with_salts(rows, table, on, how, shares, rows.columns)
 

@@ -32,9 +32,11 @@ def pattern_reruns(spark: SparkSession, data_dir: str, *, workspace: str | None
     """
     landed, output = Landed(spark, data_dir), Workspace(spark, workspace)
     store, downloads = output.artifacts(), artifacts.with_places(landed.downloads)
-    answered = patterns.answered_requests(pattern_requests(spark, data_dir), downloads)
     starts = landed.runs.select("run_id", "started_at")
-    requests = spill(sized_lookup(answered, starts, ["run_id"], "inner", costly_rows=True))
+    # Requests get their starts while they are narrow. The store names its own paths, whatever a run's folder is.
+    asked = pattern_requests(spark, data_dir, save_work=True).drop("path")
+    dated = sized_lookup(asked, starts, ["run_id"], "inner", costly_rows=True)
+    requests = spill(patterns.answered_requests(dated, downloads))
 
     def apply_months() -> None:
         successes = requests.where("outcome = 'ok'")

@@ -70,11 +70,11 @@ def pattern_params(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.pattern_params(patterns.pattern_settings(Landed(spark, data_dir).runs))
 
 
-def pattern_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def pattern_requests(spark: SparkSession, data_dir: str, *, save_work: bool = False) -> DataFrame:
     """One powder-pattern request per run, ID and wanted kind, with its parameters and target path."""
     landed = Landed(spark, data_dir)
     work = run_pending_ids(spark, data_dir).union(worklist.listed_ids(landed.runs, landed.ledger).distinct())
-    return patterns.pattern_requests(work, patterns.pattern_settings(landed.runs))
+    return patterns.pattern_requests(work, patterns.pattern_settings(landed.runs), save_work)
 
 
 def search_cover(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,19 +79,25 @@ class Payloads:
             self.versions.fold(lambda folders, target: _write(self._read(folders), target))
 
     def describing(
-        self, entries: DataFrame, kinds: Sequence[str], describe: Callable[[DataFrame], DataFrame]
+        self,
+        entries: DataFrame,
+        kinds: Sequence[str],
+        describe: Callable[[DataFrame], DataFrame],
+        unmerged: DataFrame | None = None,
     ) -> DataFrame:
         """The saved entries of some kinds, with what ``describe`` makes of their payloads.
 
         It gets each distinct payload once, as ``content_key``, ``payload`` and ``text``, and keeps that key.
         It runs where the payloads are read, so only its results are shuffled. A digest that a large share
-        of the entries has, such as that of an error page, is salted.
+        of the entries has, such as that of an error page, is salted. Given the ``unmerged`` versions of the
+        entries, such digests are looked for there, so the versions are merged only once.
         """
         key, is_wanted = F.expr("unhex(sha256) || binary(kind) AS content_key"), F.col("kind").isin(*kinds)
         described = describe(self.load().where(is_wanted).select(key, "payload", F.expr(_TEXT)))
         kept = [name for name in entries.columns if name not in described.columns]
         keyed = entries.where(is_wanted).select(*kept, key)
-        return salted_lookup(keyed, described, ["content_key"]).drop("content_key")
+        scanned = None if unmerged is None else unmerged.where(is_wanted).select(key)
+        return salted_lookup(keyed, described, ["content_key"], drawn_from=scanned).drop("content_key")
 
     def attached_to(self, entries: DataFrame, kinds: Sequence[str]) -> DataFrame:
         """The saved entries of some kinds, with their ``payload`` and ``text``.
@@ -169,9 +175,9 @@ class ArtifactStore:
         unknown = {name: F.lit(None).cast(kind) for name, kind in _ENTRY.items() if name not in entries.columns}
         entries = entries.withColumns(unknown).select(*dict.fromkeys([*_ENTRY, *origin]))
         if self.table.exists():
-            probe = Probe(entries, ARTIFACT_KEY)
-            kinds = F.broadcast(probe.rows.select("kind").distinct())
-            rivals = self.table.load(near=probe, narrow=lambda rows: _packed(rows.join(kinds, "kind", "left_semi")))
+            probe = Probe(entries, ARTIFACT_KEY, kinds=F.collect_set("kind"))
+            is_same_kind = F.col("kind").isin(probe.metrics["kinds"])
+            rivals = self.table.load(near=probe, narrow=lambda rows: _packed(rows.where(is_same_kind)))
             rivals = rivals.select(*ARTIFACT_KEY, F.struct("*").alias("stored"))
             inherits = "params IS NULL AND sha256 = stored.sha256"
             entries = (
@@ -204,7 +210,7 @@ class ArtifactStore:
 
     def derive(self, kinds: Sequence[str], describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The index of some kinds, with what ``describe`` makes of each payload; see ``Payloads.describing``."""
-        return self.payloads.describing(self.index(), kinds, describe)
+        return self.payloads.describing(self.index(), kinds, describe, self.table.unmerged())
 
     def read(self, *kinds: str, among: DataFrame | None = None, columns: Sequence[str] = ()) -> DataFrame:
         """The ``index`` of some kinds with each ``payload``. CIFs and XY exports also come as ``text``.

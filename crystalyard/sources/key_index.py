@@ -51,13 +51,13 @@ class Probe:
     """A batch of ``rows``, checkpointed, that is to be compared with saved data ``on`` some columns.
 
     Saved data is indexed by the first of these. With a small batch it is also never shuffled. ``is_small`` says
-    that these columns may be broadcast, or all that are ``weighed``.
+    that these columns may be broadcast, or all that are ``weighed``. ``metrics`` are aggregated in the same pass.
     """
 
-    def __init__(self, rows: DataFrame, on: Sequence[str], weighed: Sequence[str] = ()):
+    def __init__(self, rows: DataFrame, on: Sequence[str], weighed: Sequence[str] = (), **metrics: Column):
         self._on = list(on)
-        batch = counted(rows, weighed=weighed or on, buckets=F.collect_set(bucket_of(on[0], MOST_BUCKETS)))
-        self.rows, self.n_rows = batch.rows, batch.n_rows
+        batch = counted(rows, weighed=weighed or on, buckets=F.collect_set(bucket_of(on[0], MOST_BUCKETS)), **metrics)
+        self.rows, self.n_rows, self.metrics = batch.rows, batch.n_rows, batch.metrics
         self.is_small, self._buckets = batch.is_small, batch.metrics["buckets"]
 
     def matching(self, saved: DataFrame) -> DataFrame:

@@ -9,7 +9,9 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -66,6 +68,16 @@ def rows_scanned(result: DataFrame) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "FileScan" in scan.toString())
 
 
+def tallied(source: DataFrame, counter: Accumulator) -> DataFrame:
+    """The same rows. Each adds one to the counter whenever a job computes it."""
+
+    def tally() -> bool:
+        counter.add(1)
+        return True
+
+    return source.where(F.udf(tally, "boolean").asNondeterministic()())
+
+
 def rows_shuffled(result: DataFrame) -> int:
     """Collect a result, and count the rows that its shuffles wrote. Adaptive execution must be off."""
 
