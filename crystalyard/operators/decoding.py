harvest_campaign: let each step read only the downloads it needs

Symptom: harvest_campaign read 10.6 million rows for 0.08 GB of input, although it scans each landed table once.
Evidence: Every store and report scanned all 520,440 decoded downloads, 14 times in all, and the shared manifest was scanned and shuffled again for each command's description.
Fix: Partition the decoded downloads by kind and failure, in the order that their aggregation already gives, and describe all commands from one scan of the shared manifest.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1387 -> 1352 s, shuffle 5.36 -> 5.03 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 2.31 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4601 -> 4519 s, shuffle 32.57 -> 30.57 GB, spill 0.00 -> 0.00 GB, read 27.27 -> 14.17 GB, longest task 20 -> 27 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1357 -> 1329 s, shuffle 4.75 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 2.20 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -25,6 +25,8 @@ from crystalyard.operators.search import SEARCH_KEY
 from crystalyard.operators.skew import Counted, counted, newest
 from crystalyard.session import checkpoint, spill
 
+_DOWNLOAD_PARTS = ["kind", "failed"]
+
 
 @dataclass(frozen=True)
 class Searches:
@@ -95,20 +97,24 @@ class Downloads:
 
     @classmethod
     def decode(cls, downloads: DataFrame, wanted: Counted) -> Downloads:
-        """Read the landed attempts for the distinct ``wanted`` IDs."""
-        return cls(spill(deciding_downloads(downloads, wanted).select("*", *fingerprint("payload")), compact=True))
+        """Read the landed attempts for the distinct ``wanted`` IDs.
+
+        Each kind's files and failures are saved apart, so that a store or a report scans only its own.
+        """
+        deciding = deciding_downloads(downloads, wanted).select("*", *fingerprint("payload"))
+        return cls(spill(deciding, partition_by=_DOWNLOAD_PARTS, compact=True))
 
     def files(self) -> DataFrame:
         """The successes with their ``path``: both the entries and the sources for a store."""
-        return self.attempts.where("outcome = 'ok'").drop("run_id").withColumn("path", artifact_path())
+        return self.attempts.where("NOT failed").drop("run_id", "failed").withColumn("path", artifact_path())
 
     def failed(self) -> DataFrame:
         """The failed attempts, of any ID."""
-        return self.attempts.where("outcome != 'ok'")
+        return self.attempts.where("failed")
 
     def unused(self) -> DataFrame:
         """The failed attempts, with the ``problem``."""
-        return _problems(self.attempts, "kind", "response_id", "outcome")
+        return _problems(self.failed(), "kind", "response_id", "outcome")
 
 
 def deciding_downloads(downloads: DataFrame, wanted: Counted) -> DataFrame:
@@ -123,6 +129,7 @@ def deciding_downloads(downloads: DataFrame, wanted: Counted) -> DataFrame:
         *ARRIVAL_ORDER,
         "run_id",
         artifact_outcome().alias("outcome"),
+        (~succeeded()).alias("failed"),
         F.when(~succeeded(), F.col("response_id")).alias("failure"),
         F.when(succeeded(), payload()).alias("payload"),
     )
@@ -131,8 +138,9 @@ def deciding_downloads(downloads: DataFrame, wanted: Counted) -> DataFrame:
         attempts = attempts.where("wanted OR failure IS NOT NULL")
     else:
         markers = ids.withColumns({"kind": F.explode(F.lit(list(ARTIFACT_FILES))), "wanted": F.lit(True)})
-        attempts = attempts.unionByName(markers, allowMissingColumns=True)
-    latest = newest(attempts, [*ARTIFACT_KEY, "failure"], ARRIVAL_ORDER, F.bool_or("wanted").alias("marked"))
+        attempts = attempts.unionByName(markers.withColumn("failed", F.lit(False)), allowMissingColumns=True)
+    # Rows leave the aggregation in the order of its keys, so saving them in parts needs no second sort.
+    latest = newest(attempts, [*_DOWNLOAD_PARTS, "id", "failure"], ARRIVAL_ORDER, F.bool_or("wanted").alias("marked"))
     return latest.where("failure IS NOT NULL OR marked AND outcome = 'ok'").drop("failure", "wanted", "marked")
 
 
@@ -142,7 +150,7 @@ def unused_responses(searches: DataFrame, chunks: DataFrame, downloads: DataFram
         Searches(searches.withColumn("outcome", search_outcome()))
         .unused()
         .union(_problems(properties.checked_chunks(chunks), "'properties'", "chunk_id", "verdict"))
-        .union(Downloads(downloads.withColumn("outcome", artifact_outcome())).unused())
+        .union(Downloads(downloads.withColumns({"outcome": artifact_outcome(), "failed": ~succeeded()})).unused())
     )
 
 

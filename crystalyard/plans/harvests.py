@@ -250,10 +250,13 @@ def harvest_campaign(
         if folder not in saved_datasets or found.metrics["n_pending"]:
             saved_datasets[folder] = dataset
 
+    # No command's own filter reaches this scan, so Spark shuffles the shared manifest once for all of them.
+    structures = output.artifacts().index().where("kind = 'cif'")
+
     def describe(number: int, command: Command, folder: str, batches: DataFrame) -> DataFrame:
-        stored = output.artifacts().index().where("kind = 'cif'")
-        stored = stored.union(output.within(folder).artifacts().index().where("kind != 'cif'"))
+        stored = output.within(folder).artifacts().index().where("kind != 'cif'")
         stored = stored.where(F.col("kind").isin(*command.kinds))
+        stored = structures.union(stored) if "cif" in command.kinds else stored
         stored = stored.withColumn("path", F.concat(F.lit(posixpath.join(folder, "")), "path"))
         files = {"cif_path": _of_kinds("path", "cif"), "pattern": _of_kinds("struct(path, params)", *PATTERN_KINDS)}
         cells = null_properties(saved_datasets[folder], dataset_layout([SPACE_GROUP, CELL_VOLUME]))
