@@ -41,9 +41,12 @@ def malformed_deliveries(downloads: DataFrame) -> DataFrame:
     return malformed.select("response_id", "run_id", *ARTIFACT_KEY).distinct()
 
 
-def latest_artifacts(delivered: DataFrame) -> DataFrame:
-    """The last delivery per ID and kind, with its ``path``."""
-    return newest(delivered, ARTIFACT_KEY, ARRIVAL_ORDER).withColumn("path", artifact_path())
+def latest_artifacts(delivered: DataFrame, per: Sequence[str] = ARTIFACT_KEY) -> DataFrame:
+    """The last delivery per ID and kind, with its ``path``.
+
+    Deliveries of a single kind may be grouped ``per`` ID alone, so that a join on the ID needs no further shuffle.
+    """
+    return newest(delivered, per, ARRIVAL_ORDER).withColumn("path", artifact_path())
 
 
 def latest_files(delivered: DataFrame) -> DataFrame:

@@ -65,8 +65,8 @@ class Payloads:
         """Save what the entries refer to and the table lacks, from the rows of ``sources`` with their ``origin``.
 
         Payloads are picked by origin, not by digest, so bytes that a third of all rows share make no hot key.
-        They are not shuffled if the origins fit a broadcast. With more, sources that have a ``sha256`` are
-        shuffled only if it is repeated or unwanted, as long as those digests fit one. Otherwise all are, once.
+        They are not shuffled if the origins fit a broadcast. With more, sources that have a ``sha256`` still are
+        not, as long as the digests that are repeated or unwanted fit one. Otherwise all are, once.
         """
         if self.versions.last():
             probe = Probe(_one_per_content(entries.rows, origin), _CONTENT_KEY)
@@ -274,8 +274,13 @@ def _picked(entries: Counted, sources: DataFrame, origin: Sequence[str]) -> Data
     contested = counted(tags.where("NOT is_sole").select("tag"))
     if not contested.is_small:
         return by_origin(entries.rows, sources)
-    chosen = by_origin(*(rows.join(contested.hinted(), "tag", "left_semi") for rows in (wanted, offered)))
-    return offered.join(contested.hinted(), "tag", "left_anti").unionByName(chosen)
+    # Each contested digest has at most one chosen origin, so these are as few, and one pass picks all payloads.
+    chosen = _one_per_content(wanted.join(contested.hinted(), "tag", "left_semi"), origin).select(*origin)
+    return (
+        offered.join(contested.hinted().withColumn("is_contested", F.lit(True)), "tag", "left")
+        .join(F.broadcast(chosen.withColumn("is_chosen", F.lit(True))), list(origin), "left")
+        .where("is_contested IS NULL OR is_chosen")
+    )
 
 
 def _write(payloads: DataFrame, folder: str) -> None:

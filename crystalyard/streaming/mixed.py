@@ -9,8 +9,9 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crystalyard.functions.outcomes import is_structure_download, succeeded
 from crystalyard.operators import artifacts
-from crystalyard.operators.decoding import unused_responses
+from crystalyard.operators.decoding import Downloads, judged_downloads, unused_responses
 from crystalyard.operators.formulas import drop_invalid_formulas
 from crystalyard.plans.datasets import DEFAULT_ANIONS, DEFAULT_ELEMENT_COUNTS, HARVEST_FILE, reduced_pending_entries
 from crystalyard.plans.harvests import Command, Harvest
@@ -92,18 +93,22 @@ def _streaming_run(landed: Landed, pace: Pace, sitting: _Sitting) -> None:
     table = follow_pending_entries("entries", landed, sitting.own, shared.ledger().lines(), pace)
     pending = sitting.work_list.save(table.load().select("id", "n_hits"))
     shared.dataset().merge(drop_invalid_formulas(table.load()), sitting.source)
+    report = sitting.own.keyed_table("reports/unused_responses", _PROBLEMS, ["kind", "response_id"])
 
-    def store_structures(delivered: DataFrame, batch: int) -> None:
-        latest = Probe(artifacts.latest_artifacts(artifacts.fingerprinted(delivered)), ["id"])
-        wanted = latest.rows.join(table.load(near=latest), "id", "left_semi")
+    def save_downloads(attempts: DataFrame, batch: int) -> None:
+        """One pass hashes the CIFs and finds the failures. Only the bytes to store are fetched by another."""
+        seen = Probe(artifacts.fingerprinted(judged_downloads(attempts)), ["id"])
+        latest = artifacts.latest_artifacts(seen.rows.where("NOT failed").drop("run_id", "outcome", "failed"), ["id"])
+        wanted = latest.join(table.load(near=seen), "id", "left_semi")
+        delivered = artifacts.deliveries(attempts.where("kind = 'cif'"))
         store.upsert(wanted.withColumn("source", F.lit(sitting.source)), delivered)
+        report.upsert(Downloads(seen.rows).unused().distinct())
 
-    report = sitting.own.keyed_table("reports/unused_responses", _PROBLEMS, ["kind", "response_id"])
     streams = [landed.stream(f"{name}_responses", pace.max_bytes) for name in ("search", "property", "artifact")]
-    structures = artifacts.deliveries(artifacts.with_places(streams[-1]).where("kind = 'cif'"))
-    run_stream("structures", structures, store_structures, sitting.own, pace)
-    unused = unused_responses(*streams)
-    run_stream("unused_responses", unused, lambda some, batch: report.upsert(some.distinct()), sitting.own, pace)
+    attempts = artifacts.with_places(streams[-1]).where(is_structure_download() | ~succeeded())
+    run_stream("downloads", attempts, save_downloads, sitting.own, pace)
+    unused = unused_responses(*streams[:-1])
+    run_stream("unused_answers", unused, lambda some, batch: report.upsert(some.distinct()), sitting.own, pace)
     shared.ledger().record(store.structure_ids(among=pending))
 
 
